@@ -1,0 +1,131 @@
+"""Features of what is sold and who sells it: one row per product or seller."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopmood.functions.aggregates import WEIGHT, weighted
+from shopmood.functions.ratios import smoothed_ratio
+from shopmood.functions.scores import flag
+from shopmood.operators.joins import join_back, side_by_side
+from shopmood.operators.score_shape import score_shape
+from shopmood.operators.weighted_fact import WeightedFact
+from shopmood.sources.schemas import ITEMS, PRODUCTS
+
+PRODUCT_SIZE_COLUMNS = ("product_id", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+
+# Added to a denominator that may be 0.
+SMOOTHING = 1e-6
+
+_GRAMS = "product_weight_g"
+_REVIEW_FEATURES = ("mean", "std", "min", "max", "count", "skew", "kurt")
+
+
+def product_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
+    """Give 26 price, size and review features per sold product, over fact rows. ``products`` is cleaned."""
+    sales = _sized_items(fact, products).groupBy("product_id").agg(
+        weighted.mean("price").alias("prod_price_mean"),
+        weighted.std("price").alias("prod_price_std"),
+        F.max("price").alias("prod_price_max"),
+        F.min("price").alias("prod_price_min"),
+        weighted.mean(_GRAMS).alias("prod_weight_mean"),
+        weighted.std(_GRAMS).alias("prod_weight_std"),
+        F.max(_GRAMS).alias("prod_weight_max"),
+        F.min(_GRAMS).alias("prod_weight_min"),
+        weighted.mean("product_length_cm").alias("prod_length_mean"),
+        weighted.mean("product_height_cm").alias("prod_height_mean"),
+        weighted.mean("product_width_cm").alias("prod_width_mean"),
+        weighted.mean("volume").alias("prod_volume_mean"),
+        weighted.std("volume").alias("prod_volume_std"),
+        (weighted.total("is_heavy") / weighted.rows()).alias("prod_is_heavy"),
+    )
+    return _with_reviews(sales, fact, "product_id", "prod").withColumns(
+        {
+            "prod_price_per_weight": smoothed_ratio("prod_price_mean", "prod_weight_mean", SMOOTHING),
+            "prod_volume_per_weight": smoothed_ratio("prod_volume_mean", "prod_weight_mean", SMOOTHING),
+            "log_prod_price": F.log1p("prod_price_mean"),
+            "log_prod_weight": F.log1p("prod_weight_mean"),
+            "log_prod_volume": F.log1p("prod_volume_mean"),
+        }
+    )
+
+
+def seller_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
+    """Give 27 range, price, review, size and delivery features per seller, over fact rows."""
+    sales = _sized_items(fact, products).groupBy("seller_id").agg(
+        F.count_distinct("product_id").alias("seller_num_products"),
+        weighted.rows().alias("seller_total_orders"),
+        weighted.mean("price").alias("seller_avg_price"),
+        weighted.std("price").alias("seller_price_std"),
+        F.max("price").alias("seller_price_max"),
+        F.min("price").alias("seller_price_min"),
+        weighted.mean(_GRAMS).alias("seller_weight_mean"),
+        weighted.std(_GRAMS).alias("seller_weight_std"),
+        F.max(_GRAMS).alias("seller_weight_max"),
+        F.min(_GRAMS).alias("seller_weight_min"),
+        weighted.mean("delivery_time_days").alias("seller_avg_delivery"),
+        F.max("delivery_time_days").cast("double").alias("seller_max_delivery"),
+        weighted.mean("was_late").alias("seller_late_ratio"),
+        weighted.mean("volume").alias("seller_volume_mean"),
+        weighted.std("volume").alias("seller_volume_std"),
+    )
+    sizes_start = sales.columns.index("seller_weight_mean")
+    reviews = [f"seller_review_{name}" for name in _REVIEW_FEATURES]
+    features = _with_reviews(sales, fact, "seller_id", "seller")
+    return features.selectExpr(*sales.columns[:sizes_start], *reviews, *sales.columns[sizes_start:]).withColumns(
+        {
+            "seller_price_per_product": smoothed_ratio("seller_avg_price", "seller_num_products", SMOOTHING),
+            "seller_volume_per_weight": smoothed_ratio("seller_volume_mean", "seller_weight_mean", SMOOTHING),
+            "log_seller_avg_price": F.log1p("seller_avg_price"),
+            "log_seller_weight_mean": F.log1p("seller_weight_mean"),
+            "log_seller_volume_mean": F.log1p("seller_volume_mean"),
+        }
+    )
+
+
+def share_above_mean(rows: DataFrame, key: str, column: str, tolerance: float = 1e-7) -> DataFrame:
+    """Give each non-null key's ``units``, ``mean``, ``units_above`` that mean and their ``share_above``.
+
+    A missing value is a unit that is not above. The tolerance keeps rounding in the mean from deciding.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    counts = keyed.groupBy(key, F.col(column).alias("value")).agg(F.count("*").alias(WEIGHT))
+    means = counts.groupBy(key).agg(weighted.mean("value").alias("mean"))
+    shares = join_back(counts, means, [key]).groupBy(key).agg(
+        weighted.rows().alias("units"),
+        F.max("mean").alias("mean"),
+        weighted.count_flagged(flag(F.col("value") - F.col("mean") > tolerance)).alias("units_above"),
+    )
+    return shares.withColumn("share_above", F.col("units_above") / F.col("units"))
+
+
+def approx_seller_reach(items: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Count each seller's units, and estimate its distinct products and orders from sketches of bounded size.
+
+    A theta sketch is exact up to ``2 ** sketch_bits`` values and about 1% off beyond. It keeps the smallest
+    hashes, so neither row order nor repeats change it, and unlike HyperLogLog it is small for small sellers.
+    """
+    estimates = [
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), sketch_bits)).alias(name)
+        for name, key in (("approx_products", "product_id"), ("approx_orders", "order_id"))
+    ]
+    return items.where("seller_id IS NOT NULL").groupBy("seller_id").agg(F.count("*").alias("units"), *estimates)
+
+
+def _sized_items(fact: WeightedFact, products: DataFrame) -> DataFrame:
+    # Every sale of a product pairs with each of that product's rows, usually just one. So whether a row is
+    # heavier than the product's mean over fact rows can be read off the product table alone.
+    same_product = Window.partitionBy("product_id")
+    mean_grams = F.greatest(F.avg(_GRAMS).over(same_product), F.min(_GRAMS).over(same_product))
+    sizes = products.select(
+        *PRODUCT_SIZE_COLUMNS,
+        F.expr("product_length_cm * product_height_cm * product_width_cm AS volume"),
+        flag(F.col(_GRAMS) > mean_grams).alias("is_heavy"),
+    )
+    return fact.with_dimension(fact.rows(ITEMS), PRODUCTS, sizes)
+
+
+def _with_reviews(sales: DataFrame, fact: WeightedFact, key: str, prefix: str) -> DataFrame:
+    reviews = score_shape(fact.reviewed_items(), key).selectExpr(
+        key, *(f"review_{name} AS {prefix}_review_{name}" for name in _REVIEW_FEATURES)
+    )
+    return side_by_side(key, sales, reviews).fillna(0, [f"{prefix}_review_count"])

@@ -1,0 +1,99 @@
+"""Per-customer features and the master table made from them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from shopmood.functions.aggregates import weighted
+from shopmood.functions.ratios import smoothed_ratio
+from shopmood.operators.cleaning import fill_with_medians
+from shopmood.operators.columns import columns_of_type
+from shopmood.operators.joins import side_by_side
+from shopmood.operators.score_shape import score_shape
+from shopmood.operators.weighted_fact import WeightedFact
+from shopmood.sources.catalog import Catalog
+from shopmood.sources.schemas import ITEMS, MASTER_SCHEMA, ORDERS, PAYMENTS, REVIEWS
+from shopmood.sources.storage import materialize, scratch
+
+KEY = "customer_id"
+
+# Sums and counts, which are 0 rather than missing for a customer with nothing to add up.
+_ZERO_IF_NONE = [
+    "cust_total_spent",
+    "cust_num_products",
+    "cust_num_bad_reviews",
+    "cust_num_good_reviews",
+    "review_count",
+    "cust_payment_total",
+    "cust_payment_methods",
+]
+
+
+def customer_features(fact: WeightedFact) -> DataFrame:
+    """Give the master table's columns for each customer with an order, before gaps are filled.
+
+    As in the fact table, everything counts once per combination of an order's items, reviews and payments.
+    """
+    delivery = fact.orders.groupBy(KEY).agg(
+        weighted.rows().alias("cust_total_orders"),
+        weighted.mean("delivery_time_days").alias("cust_avg_delivery"),
+        weighted.mean("was_late").alias("cust_late_ratio"),
+        weighted.mean("delay_vs_estimated").alias("cust_avg_delay"),
+        F.max("delay_vs_estimated").cast("double").alias("cust_max_delay"),
+        F.min("delay_vs_estimated").cast("double").alias("cust_min_delay"),
+        weighted.mean("purchase_month").alias("cust_avg_month"),
+        weighted.mean("purchase_weekday").alias("cust_avg_weekday"),
+        weighted.mean("purchase_hour").alias("cust_avg_hour"),
+    )
+    spend = fact.rows(ITEMS).groupBy(KEY).agg(
+        weighted.total("price").alias("cust_total_spent"),
+        weighted.mean("price").alias("cust_avg_price"),
+        weighted.std("price").alias("cust_price_std"),
+        F.max("price").alias("cust_price_max"),
+        F.min("price").alias("cust_price_min"),
+        weighted.mean("freight_value").alias("cust_avg_freight"),
+        F.count_distinct("product_id").alias("cust_num_products"),
+    )
+    payments = fact.rows(PAYMENTS).groupBy(KEY).agg(
+        weighted.total("payment_value").alias("cust_payment_total"),
+        F.count_distinct("payment_type").cast("double").alias("cust_payment_methods"),
+        weighted.mean("payment_installments").alias("cust_installments_mean"),
+        F.max("payment_installments").alias("cust_installments_max"),
+    )
+    scores = score_shape(fact.rows(REVIEWS), KEY, latest="review_creation_date").withColumnsRenamed(
+        {f"review_{name}": f"cust_review_{name}" for name in ("mean", "std", "min", "max", "median", "skew", "kurt")}
+        | {"review_bad": "cust_num_bad_reviews", "review_good": "cust_num_good_reviews"}
+        | {"review_creation_date": "last_review_date"}
+    )
+    features = side_by_side(KEY, delivery, spend, scores, payments)
+    extremes = F.col("cust_num_bad_reviews") + F.col("cust_num_good_reviews")
+    derived = {
+        "ratio_good_bad_reviews": smoothed_ratio("cust_num_good_reviews", "cust_num_bad_reviews", 1),
+        "avg_spent_per_order": smoothed_ratio("cust_total_spent", "cust_total_orders", 1),
+        "log_total_spent": F.log1p("cust_total_spent"),
+        "log_avg_price": F.log1p("cust_avg_price"),
+        "log_avg_delivery": F.log1p("cust_avg_delivery"),
+        "review_range": F.col("cust_review_max") - F.col("cust_review_min"),
+        "review_ratio_extremes": smoothed_ratio(extremes, "review_count", 1),
+    }
+    return features.fillna(0, _ZERO_IF_NONE).withColumns(derived).selectExpr(*MASTER_SCHEMA.names)
+
+
+def stored_features(tables: Catalog, columns: Sequence[str] = tuple(MASTER_SCHEMA.names)) -> DataFrame:
+    """Clean raw tables and compute the wanted customer features once. Unwanted ones are never aggregated."""
+    with scratch(tables[ORDERS].sparkSession) as keep:
+        return materialize(customer_features(WeightedFact.cleaned(tables, keep)).selectExpr(*columns))
+
+
+def fill_features(features: DataFrame, fitted_on: DataFrame | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+    """Turn customer features into master rows by filling each numeric gap with its column's median."""
+    # The integer columns are counts and have no gaps.
+    columns = [name for name in columns_of_type(features, DoubleType) if name not in (*exclude, *_ZERO_IF_NONE)]
+    return fill_with_medians(features, columns, fitted_on)
+
+
+def master_table(tables: Catalog, columns: Sequence[str] = tuple(MASTER_SCHEMA.names)) -> DataFrame:
+    """Build the customer master table, or only some of its columns, from raw tables."""
+    return fill_features(stored_features(tables, columns))

@@ -1,0 +1,61 @@
+"""The exploration report of the master table: the table behind every statistic and chart."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.operators import correlations, distributions, satisfaction
+from shopmood.operators.ordering import top_ranked
+from shopmood.operators.quality import label_and_stack, null_ranking
+from shopmood.sources.catalog import for_each_table
+from shopmood.sources.schemas import SCORE
+from shopmood.sources.storage import scratch, store
+
+DELIVERY_MEASURES = ("cust_avg_delivery", "cust_late_ratio")
+
+
+def preview(master: DataFrame, rows: int = 20) -> DataFrame:
+    """Give the first rows in key order, numbered by ``position``."""
+    return top_ranked(master, ["customer_id"], rows, "position").selectExpr("position", *master.columns)
+
+
+def delivery_boxes_by_score(master: DataFrame) -> DataFrame:
+    """Give box statistics of each delivery ``measure`` at each unrounded ``score``."""
+    boxes = distributions.box_stats_by(master, SCORE, DELIVERY_MEASURES)
+    return boxes.withColumnsRenamed({"column_name": "measure", SCORE: "score"})
+
+
+def customer_histograms(master: DataFrame, bins: int = 30) -> DataFrame:
+    return distributions.histograms(master, bins).withColumnRenamed("rows", "customers")
+
+
+def write_report(master: DataFrame, features: DataFrame, folder: str) -> DataFrame:
+    """Write one table per section, replacing the previous report, and give each section's row count.
+
+    ``features`` are the master rows before filling. All sections read one columnar copy of the master table, so
+    they describe the same version of it even if it is replaced meanwhile.
+    """
+    spark = master.sparkSession
+    with scratch(spark) as keep:
+        master = keep(master)
+        quartiles = distributions.quartile_table(master)
+        sections = {
+            "master_preview": lambda: preview(master),
+            "master_null_ranking": lambda: null_ranking(features, master),
+            "describe_master": lambda: distributions.describe(master, quartiles),
+            "score_distribution": lambda: satisfaction.score_distribution(master),
+            "box_stats": lambda: distributions.box_stats(master, quartiles),
+            "target_correlations": lambda: correlations.target_correlations(master, SCORE),
+            "top_correlation_matrix": lambda: correlations.top_correlation_matrix(master, SCORE),
+            "period_satisfaction_counts": lambda: satisfaction.period_satisfaction_counts(master),
+            "monthly_score_pivot": lambda: satisfaction.monthly_score_pivot(master),
+            "box_stats_by_score": lambda: delivery_boxes_by_score(master),
+            "delivery_score_density": lambda: satisfaction.delivery_score_density(master),
+            "master_histograms": lambda: customer_histograms(master),
+        }
+
+        def write_section(name: str) -> DataFrame:
+            return store(sections[name](), f"{folder}/{name}.parquet").selectExpr("count(*) AS row_count")
+
+        counts = for_each_table(spark, sections, write_section, "write")
+        size = {"master_rows": F.lit(master.count()).cast("bigint"), "master_columns": F.lit(len(master.columns))}
+    return label_and_stack(counts, "section").withColumns(size)

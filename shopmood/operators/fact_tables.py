@@ -1,0 +1,56 @@
+"""The fact table written out row by row, plain or with the features of each row's product, seller and customer."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.operators.assortment import PRODUCT_SIZE_COLUMNS, product_features, seller_features
+from shopmood.operators.facts import HotKeys, attach_lookups, clean_for_joins, join_fact, with_delivery_times
+from shopmood.operators.payments import payment_features
+from shopmood.operators.weighted_fact import NEEDED_COLUMNS, WeightedFact, repeated_cleaned_keys
+from shopmood.session import run_together
+from shopmood.sources.catalog import Catalog, session_of
+from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from shopmood.sources.storage import scratch, store
+
+# Each table's join key, followed by what it contributes.
+_INPUTS = {
+    ORDERS: NEEDED_COLUMNS[ORDERS],
+    ITEMS: ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
+    REVIEWS: ("order_id", "review_id", "review_score", "review_creation_date"),
+    PAYMENTS: ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
+    PRODUCTS: ("product_id", "product_category_name", *PRODUCT_SIZE_COLUMNS[1:]),
+    SELLERS: ("seller_id", "seller_state"),
+    CUSTOMERS: ("customer_id", "customer_unique_id", "customer_state"),
+}
+_TIMES = ("delivery_time_days", "delay_vs_estimated", "was_late", "purchase_month", "purchase_weekday", "purchase_hour")
+
+
+def order_fact(tables: Catalog) -> DataFrame:
+    """Clean and join the seven raw fact tables. Every order stays, and every combination of matches is a row."""
+    return _fact_rows(*clean_for_joins(tables, _INPUTS))
+
+
+def write_enriched_fact(tables: Catalog, path: str) -> DataFrame:
+    """Write `order_fact` with all product, seller and payment features, which are attached before rows multiply."""
+    spark = session_of(tables)
+    with scratch(spark) as keep:
+        cleaned, hot = clean_for_joins(tables, _INPUTS, keep)
+        fact = WeightedFact.of({name: cleaned[name] for name in FEEDS}, repeated_cleaned_keys(tables, keep), hot, keep)
+        builds = {
+            PRODUCTS: lambda: keep(product_features(fact, cleaned[PRODUCTS])),
+            SELLERS: lambda: keep(seller_features(fact, cleaned[PRODUCTS])),
+            CUSTOMERS: lambda: keep(payment_features(fact, keep)),
+        }
+        features = run_together(spark, builds)
+        added = [name for table in features.values() for name in table.columns[1:]]
+        return store(_fact_rows(attach_lookups(cleaned, features, hot), hot, added), path)
+
+
+def _fact_rows(cleaned: Catalog, hot: HotKeys, added: Sequence[str] = ()) -> DataFrame:
+    joined = join_fact({**cleaned, ORDERS: with_delivery_times(cleaned[ORDERS])}, hot)
+    described = [column for name, columns in _INPUTS.items() if name != ORDERS for column in columns[1:]]
+    # Cleaning widens every number for its median, but positions are never missing.
+    positions = {name: F.col(name).cast("bigint") for name in ("order_item_id", "payment_sequential")}
+    return joined.withColumns(positions).selectExpr("order_id", "customer_id", *described, *_TIMES, *added)

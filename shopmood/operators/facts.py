@@ -1,0 +1,106 @@
+"""The order fact table: one row per combination of an order's items, reviews and payments."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.functions.scores import flag
+from shopmood.functions.times import elapsed_days, elapsed_hours
+from shopmood.operators.cleaning import clean_table, normalize_text
+from shopmood.operators.joins import HOT_KEY_ROWS, find_hot_keys, salted_join
+from shopmood.session import run_together
+from shopmood.sources.catalog import Catalog, session_of
+from shopmood.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from shopmood.sources.storage import Keep, materialize
+
+# When an order was placed, delivered and promised.
+DELIVERY_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+# The tables with several rows per order.
+ORDER_PARTS = (ITEMS, REVIEWS, PAYMENTS)
+# For each dimension, the table that points to it and the key they share.
+LOOKUPS = {PRODUCTS: (ITEMS, "product_id"), SELLERS: (ITEMS, "seller_id"), CUSTOMERS: (ORDERS, "customer_id")}
+
+
+class HotKeys(dict[tuple[str, str], frozenset[str]]):
+    """The hot values of each ``(table, key column)``; none where nothing is recorded."""
+
+    def __missing__(self, source: tuple[str, str]) -> frozenset[str]:
+        return frozenset()
+
+    def only(self, table: str) -> "HotKeys":
+        return HotKeys({source: values for source, values in self.items() if source[0] == table})
+
+
+def with_delivery_times(orders: DataFrame) -> DataFrame:
+    """Add days to delivery, days past the promise, lateness and the purchase calendar.
+
+    An order is late from a full 24 hours after the promised time; an undelivered one is not late.
+    """
+    purchased, delivered, promised = DELIVERY_TIMES
+    delay = elapsed_days(promised, delivered)
+    return orders.withColumns(
+        {
+            "delivery_time_days": elapsed_days(purchased, delivered),
+            "delay_vs_estimated": delay,
+            "was_late": flag(delay > 0),
+            "purchase_month": F.month(purchased),
+            "purchase_day": F.dayofmonth(purchased),
+            "purchase_weekday": F.weekday(purchased),
+            "purchase_hour": F.hour(purchased),
+        }
+    )
+
+
+def with_handling_delays(orders: DataFrame) -> DataFrame:
+    """Add the hours from purchase to approval and from approval to the carrier. The times must be parsed."""
+    return orders.withColumns(
+        {
+            "approval_delay": elapsed_hours("order_purchase_timestamp", "order_approved_at"),
+            "carrier_delay": elapsed_hours("order_approved_at", "order_delivered_carrier_date"),
+        }
+    )
+
+
+def hot_join_keys(tables: Catalog, cleaned: bool, hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    """Find the hot keys of every fact join in raw tables, spelled as after cleaning if ``cleaned``."""
+    candidates = [(name, "order_id") for name in (ORDERS, *ORDER_PARTS)] + list(LOOKUPS.values())
+    keys = {(name, key): tables[name].select(key) for name, key in candidates if name in tables}
+    if cleaned:
+        keys = {source: normalize_text(values) for source, values in keys.items()}
+    return HotKeys(find_hot_keys(keys, hot_rows))
+
+
+def clean_for_joins(
+    tables: Catalog, columns: Mapping[str, Sequence[str] | None], keep: Keep = materialize
+) -> tuple[dict[str, DataFrame], HotKeys]:
+    """Clean the given columns of raw tables, None meaning all, and find their hot keys in the meantime."""
+    steps = {name: partial(clean_table, tables[name], wanted, keep) for name, wanted in columns.items()}
+    cleaned = run_together(session_of(tables), {**steps, "hot keys": partial(hot_join_keys, tables, cleaned=True)})
+    hot = cleaned.pop("hot keys")
+    return cleaned, hot
+
+
+def attach_lookups(tables: Catalog, lookups: Catalog, hot: HotKeys) -> dict[str, DataFrame]:
+    """Left-join tables keyed like a dimension, and listed under its name, onto the items or orders."""
+    attached = dict(tables)
+    for dimension, lookup in lookups.items():
+        owner, key = LOOKUPS[dimension]
+        attached[owner] = salted_join(attached[owner], lookup, key, "left", hot_left=hot[owner, key])
+    return attached
+
+
+def join_fact(tables: Catalog, hot: HotKeys) -> DataFrame:
+    """Left-join the orders with whichever of the other six fact tables the catalog holds.
+
+    Dimensions are attached before rows multiply, and the joins on the order then share one partitioning. To
+    aggregate the result, use `WeightedFact`, which never multiplies the rows.
+    """
+    tables = attach_lookups(tables, {name: tables[name] for name in LOOKUPS if name in tables}, hot)
+    fact, hot_so_far = tables[ORDERS], hot[ORDERS, "order_id"]
+    for name in ORDER_PARTS:
+        if name in tables:
+            fact = salted_join(fact, tables[name], "order_id", "left", hot_so_far, hot[name, "order_id"])
+            hot_so_far |= hot[name, "order_id"]
+    return fact

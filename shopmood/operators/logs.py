@@ -1,0 +1,34 @@
+"""Severity of run log lines."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def severity(line: str = "line") -> Column:
+    """Class a line by the most severe level name in it. Case matters, so ``[WARN]`` and ``Error`` are ``other``."""
+    text = F.col(line)
+    return (
+        F.when(text.contains("ERROR") | text.contains("CRITICAL"), "error")
+        .when(text.contains("WARNING"), "warning")
+        .when(text.contains("INFO"), "info")
+        .otherwise("other")
+    )
+
+
+def severity_counts(lines: DataFrame) -> DataFrame:
+    """Count each log's lines per severity, and point to the first of them."""
+    return lines.groupBy("log_name", severity().alias("severity")).agg(
+        F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
+    )
+
+
+def run_health(lines: DataFrame) -> DataFrame:
+    """Give each log's line, error and warning counts and its latest error. The lines may be a stream."""
+    is_error = severity() == "error"
+    totals = lines.groupBy("log_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_error).alias("errors"),
+        F.count_if(severity() == "warning").alias("warnings"),
+        F.max(F.when(is_error, F.struct("line_id", "line"))).alias("latest"),
+    )
+    return totals.selectExpr("* EXCEPT (latest)", "latest.line_id AS last_error_line_id", "latest.line AS last_error")

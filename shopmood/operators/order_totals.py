@@ -1,0 +1,60 @@
+"""Totals at the natural grain, where each item, review and payment counts once for its order."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.functions.scores import detractor, satisfied
+from shopmood.functions.text import UNKNOWN
+from shopmood.functions.times import month_text
+from shopmood.operators.behaviour import VERY_LATE_AFTER_DAYS
+from shopmood.operators.facts import HotKeys, join_fact, with_delivery_times
+from shopmood.sources.catalog import Catalog
+from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
+
+
+def order_totals(tables: Catalog, hot: HotKeys) -> DataFrame:
+    """Give each cleaned order its delivery times and the counts and sums of the parts that the catalog holds."""
+    aggregates = {
+        ITEMS: {"item_count": F.count("*"), "total_spent": F.sum("price"), "total_freight": F.sum("freight_value")},
+        REVIEWS: {
+            "review_count": F.count("*"),
+            "scores": F.count("review_score"),
+            "score_total": F.sum("review_score"),
+            "good_scores": F.sum(satisfied("review_score")),
+            "bad_scores": F.sum(detractor("review_score")),
+        },
+        PAYMENTS: {"payment_count": F.count("*"), "total_paid": F.sum("payment_value")},
+    }
+    parts = {
+        part: tables[part].groupBy("order_id").agg(*(total.alias(name) for name, total in totals.items()))
+        for part, totals in aggregates.items()
+        if part in tables
+    }
+    joined = join_fact({ORDERS: with_delivery_times(tables[ORDERS]), **parts}, hot.only(ORDERS))
+    return joined.fillna(0, [name for part in parts for name in aggregates[part]])
+
+
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """Sum `order_totals` per customer. ``multiplied_spent`` is the spend as the fact table would count it."""
+    return orders.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        *(F.sum(name).alias(name) for name in ("item_count", "review_count", "payment_count")),
+        *(F.sum(name).alias(name) for name in ("total_spent", "total_freight", "total_paid")),
+        F.expr("try_divide(sum(score_total), sum(scores)) AS review_mean"),
+        F.avg("was_late").alias("late_ratio"),
+        F.expr("sum(total_spent * greatest(review_count, 1) * greatest(payment_count, 1)) AS multiplied_spent"),
+    )
+
+
+def satisfaction_by_delay(orders: DataFrame) -> DataFrame:
+    """Summarise the reviews in `order_totals` per purchase month and degree of lateness."""
+    delay = F.col("delay_vs_estimated")
+    band = F.when(delay <= 0, "on_time").when(delay <= VERY_LATE_AFTER_DAYS, "late").when(delay > 0, "very_late")
+    keys = {"purchase_month": month_text("order_purchase_timestamp"), "delay_band": band}
+    return orders.withColumns(keys).fillna(UNKNOWN, list(keys)).groupBy(*keys).agg(
+        F.count("*").alias("order_count"),
+        F.sum("scores").alias("review_count"),
+        F.expr("try_divide(sum(score_total), sum(scores)) AS score_mean"),
+        F.expr("try_divide(sum(good_scores), sum(scores)) AS share_positive"),
+        F.expr("try_divide(sum(bad_scores), sum(scores)) AS share_negative"),
+    )

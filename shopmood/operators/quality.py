@@ -1,0 +1,117 @@
+"""Data quality: column profiles, the completeness of features, and checks on the raw tables."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.functions.text import quoted, strip
+from shopmood.operators.cleaning import nan_to_null
+from shopmood.operators.columns import column_kind, stack, text_columns
+from shopmood.operators.ordering import top_ranked
+from shopmood.sources.catalog import Catalog
+from shopmood.sources.schemas import FEEDS, ORDERS, SCHEMAS
+
+# Families of customer features, by the prefixes of their names.
+CUSTOMER_FAMILIES = {
+    "customer_totals": ("cust_total",),
+    "customer_reviews": ("cust_review",),
+    "customer_delivery": ("cust_avg_delivery", "cust_late", "cust_avg_month"),
+    "customer_payments": ("cust_payment", "cust_installments"),
+    "customer_logs": ("log_",),
+    "target": ("cust_review_mean",),
+}
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Describe each column in one pass: its ``kind``, ``null_count`` and, for text, ``total_chars``.
+
+    Every row also carries the table's ``row_count`` and ``column_count``. NaN counts as null.
+    """
+    texts = text_columns(table)
+    nulls = [f"count_if({quoted(name)} IS NULL)" for name in table.columns]
+    chars = [f"coalesce(sum(length({quoted(name)})), 0)" if name in texts else "bigint(NULL)" for name in table.columns]
+    totals = nan_to_null(table).selectExpr(
+        "count(*) AS row_count", f"array({', '.join(nulls)}) AS nulls", f"array({', '.join(chars)}) AS chars"
+    )
+    kinds = F.lit([column_kind(field.dataType) for field in table.schema])
+    return totals.select("*", kinds.alias("kinds"), F.posexplode(F.lit(table.columns))).selectExpr(
+        "col AS column_name",
+        "kinds[pos] AS kind",
+        "row_count",
+        "size(kinds) AS column_count",
+        "nulls[pos] AS null_count",
+        "chars[pos] AS total_chars",
+    )
+
+
+def label_and_stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """Append like tables, with a first column that says which one each row came from."""
+    return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+
+
+def null_ranking(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rank a table's columns by their nulls before filling, beside the nulls left afterwards."""
+    nulls_before = profile_columns(before).selectExpr("column_name", "kind", "null_count AS nulls_before")
+    nulls_after = profile_columns(after).selectExpr("column_name", "null_count AS nulls_after")
+    columns = nulls_before.join(nulls_after, "column_name").withColumn("has_nulls", F.col("nulls_before") > 0)
+    return top_ranked(columns, [F.desc("nulls_before"), "column_name"], len(before.columns), "null_rank")
+
+
+def family_census(features: DataFrame, families: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Count the columns, rows and null cells of families of a feature table's columns, in one pass."""
+    rows = [
+        F.struct(
+            F.lit(family).alias("family"),
+            F.lit(len(columns)).cast("bigint").alias("feature_count"),
+            F.count("*").alias("entity_rows"),
+            F.expr(" + ".join(["0L", *(f"count_if({quoted(name)} IS NULL)" for name in columns)])).alias("null_cells"),
+        )
+        for family, columns in families.items()
+    ]
+    return features.agg(F.array(*rows).alias("families")).select(F.inline("families"))
+
+
+def feature_census(
+    products: DataFrame, sellers: DataFrame, payments: DataFrame, method_ratios: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Give `family_census` of all feature tables. Each payment method's ratio counts as one payment feature."""
+    by_prefix = {
+        family: [name for name in customers.columns if name.startswith(prefixes)]
+        for family, prefixes in CUSTOMER_FAMILIES.items()
+    }
+    entities = {"product": products, "seller": sellers, "payment": payments}
+    census = [family_census(table, {family: table.columns[1:]}) for family, table in entities.items()]
+    ratios = method_ratios.selectExpr(
+        "'payment' AS family", "count(DISTINCT payment_type) AS methods", "count(pay_ratio) AS ratios"
+    )
+    return stack([*census, family_census(customers, by_prefix), ratios]).fillna(0).groupBy("family").agg(
+        F.expr("sum(feature_count) + sum(methods) AS feature_count"),
+        F.expr("sum(entity_rows) AS entity_rows"),
+        F.expr("sum(null_cells) + sum(entity_rows) * sum(methods) - sum(ratios) AS null_cells"),
+    )
+
+
+def validate_tables(tables: Catalog) -> DataFrame:
+    """Count the ``violations`` of each check on each raw source table. A failed check stops nothing."""
+    checks = {}
+    for name, table in tables.items():
+        absent = len(set(SCHEMAS[name].names) - set(table.columns))
+        copies = nan_to_null(table).groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
+        checks[name] = copies.selectExpr(
+            "bigint(count(*) = 0) AS not_empty",
+            f"bigint({absent}) AS required_columns",
+            "coalesce(sum(_copies - 1), 0) AS no_repeated_rows",
+        ).unpivot([], None, "check_name", "violations")
+        if name in FEEDS and name != ORDERS:
+            checks[name] = checks[name].union(_rows_without_order(table, tables[ORDERS]))
+    return label_and_stack(checks).withColumn("passed", F.col("violations") == 0)
+
+
+def _rows_without_order(part: DataFrame, orders: DataFrame) -> DataFrame:
+    def rows_per_order(table: DataFrame) -> DataFrame:
+        order_id = strip("order_id") if "order_id" in table.columns else F.lit(None).cast("string")
+        return table.groupBy(order_id.alias("order_id")).count()
+
+    orphans = rows_per_order(part).join(rows_per_order(orders), "order_id", "left_anti")
+    return orphans.selectExpr("'order_exists' AS check_name", "coalesce(sum(count), 0) AS violations")

@@ -1,0 +1,164 @@
+"""Satisfaction indicators: CSAT, NPS and how scores are spread, overall and by segment."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopmood.functions.aggregates import correlation, unweighted, weighted
+from shopmood.functions.scores import SCORE_LEVELS, detractor, net_promoter, neutral, rounded_score, satisfied
+from shopmood.functions.text import UNKNOWN
+from shopmood.functions.times import period_start
+from shopmood.operators.columns import require_columns
+from shopmood.operators.joins import side_by_side
+from shopmood.operators.weighted_fact import WeightedFact
+from shopmood.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS, SCORE
+
+# The master columns whose correlation with the score is part of the headline record.
+SCORE_FACTORS = {
+    "corr_late_ratio": "cust_late_ratio",
+    "corr_avg_price": "cust_avg_price",
+    "corr_order_count": "cust_total_orders",
+}
+
+
+def satisfaction_kpis(master: DataFrame) -> DataFrame:
+    """Give the one-row headline record. Shares are fractions of customers, and NPS runs from -100 to 100.
+
+    A master table that is empty or lacks the score is rejected. A correlation with an absent column is null.
+    """
+    require_columns(master, [SCORE], "master table")
+    if master.isEmpty():
+        raise ValueError("The master table is empty")
+    correlations = [
+        (correlation(SCORE, factor) if factor in master.columns else F.lit(None).cast("double")).alias(name)
+        for name, factor in SCORE_FACTORS.items()
+    ]
+    customers, score_mean, csat, nps = _headline(SCORE)
+    return master.agg(
+        customers,
+        score_mean,
+        unweighted.std(SCORE).alias("score_std"),
+        csat,
+        nps,
+        F.avg(detractor(SCORE)).alias("share_negative"),
+        F.avg(neutral(SCORE)).alias("share_neutral"),
+        F.avg(satisfied(SCORE)).alias("share_positive"),
+        *correlations,
+    )
+
+
+def kpi_scorecard(kpis: DataFrame) -> DataFrame:
+    """Turn the headline record into five labelled values between -1 and 1."""
+    shown = ("csat", "nps", "share_positive", "share_neutral", "share_negative")
+    rows = [
+        F.struct(F.lit(name).alias("indicator"), F.lit(position).alias("position"), F.zeroifnull(name).alias("value"))
+        for position, name in enumerate(shown, start=1)
+    ]
+    return kpis.withColumn("nps", F.col("nps") / 100).select(F.inline(F.array(*rows)))
+
+
+def score_distribution(master: DataFrame) -> DataFrame:
+    """Count customers per rounded score from 1 to 5, empty scores included."""
+    counts = master.agg(F.array(*(F.count_if(rounded_score(SCORE) == level) for level in SCORE_LEVELS)).alias("counts"))
+    return counts.select(F.explode(F.map_from_arrays(F.lit(list(SCORE_LEVELS)), "counts")).alias("score", "customers"))
+
+
+def monthly_review_counts(master: DataFrame) -> DataFrame:
+    """Count all and satisfied customers per month of their last review."""
+    return _by_review_month(master).agg(F.count("*").alias("customers"), F.sum(satisfied(SCORE)).alias("satisfied"))
+
+
+def period_satisfaction_counts(master: DataFrame) -> DataFrame:
+    """Roll `monthly_review_counts` up to months, quarters and semesters."""
+    periods = [
+        F.struct(F.lit(kind).alias("period_kind"), period_start("review_month", kind).alias("period_start"))
+        for kind in ("month", "quarter", "semester")
+    ]
+    months = monthly_review_counts(master).select(F.inline(F.array(*periods)), "customers", "satisfied")
+    return months.groupBy("period_kind", "period_start").agg(
+        F.sum("customers").alias("customers"), F.sum("satisfied").alias("satisfied")
+    )
+
+
+def monthly_score_pivot(master: DataFrame) -> DataFrame:
+    """Count customers per month of their last review, with one column per rounded score."""
+    return _by_review_month(master).agg(
+        *(F.count_if(rounded_score(SCORE) == level).alias(f"score_{level}") for level in SCORE_LEVELS)
+    )
+
+
+def delivery_score_density(master: DataFrame) -> DataFrame:
+    """Count customers per whole day of mean delivery time and rounded score, with the score's share of that day."""
+    cells = master.dropna(subset=["cust_avg_delivery", SCORE]).groupBy(
+        F.floor("cust_avg_delivery").alias("delivery_days"), rounded_score(SCORE).alias("score")
+    )
+    day_total = F.sum("customers").over(Window.partitionBy("delivery_days"))
+    return cells.agg(F.count("*").alias("customers")).withColumn("share_of_day", F.col("customers") / day_total)
+
+
+def satisfaction_by_state(master: DataFrame, customers: DataFrame) -> DataFrame:
+    """Give the indicators, and the score's link with lateness, per state of the cleaned ``customers``."""
+    states = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    located = master.join(states, "customer_id", "left").fillna(UNKNOWN, ["customer_state"])
+    return located.groupBy("customer_state").agg(
+        *_headline(SCORE),
+        F.avg("cust_avg_delivery").alias("avg_delivery"),
+        F.avg("cust_late_ratio").alias("late_ratio"),
+        correlation(SCORE, "cust_late_ratio").alias("corr_late_ratio"),
+    )
+
+
+def satisfaction_by_category(fact: WeightedFact, products: DataFrame, translations: DataFrame) -> DataFrame:
+    """Give the indicators per product category, in English where a translation exists.
+
+    A customer counts in every category in which they reviewed something, with their mean score there.
+    """
+    english = translations.groupBy("product_category_name").agg(F.min("product_category_name_english").alias("english"))
+    categories = products.join(english, "product_category_name", "left").select(
+        "product_id", F.coalesce("english", "product_category_name").alias("category")
+    )
+    rows = fact.with_dimension(fact.reviewed_items(), PRODUCTS, categories).fillna(UNKNOWN, ["category"])
+    customers = rows.groupBy("category", "customer_id").agg(weighted.mean("review_score").alias("score"))
+    sales = rows.groupBy("category").agg(
+        F.count_distinct("product_id").alias("product_count"), weighted.mean("was_late").alias("late_ratio")
+    )
+    return side_by_side("category", customers.groupBy("category").agg(*_headline("score")), sales)
+
+
+def person_satisfaction(fact: WeightedFact, customers: DataFrame) -> DataFrame:
+    """Class each known person as satisfied, neutral or detractor over all their accounts; unreviewed, as none."""
+    person = "customer_unique_id"
+
+    def by_person(rows: DataFrame):
+        owned = fact.with_dimension(rows, CUSTOMERS, customers.select("customer_id", person))
+        return owned.where(F.col(person) != UNKNOWN).groupBy(person)
+
+    orders = by_person(fact.orders).agg(
+        F.count_distinct("customer_id").alias("accounts"),
+        F.count_distinct("order_id").alias("order_count"),
+        weighted.mean("was_late").alias("late_ratio"),
+    )
+    scores = by_person(fact.rows(REVIEWS)).agg(weighted.mean("review_score").alias("score_mean"))
+    return side_by_side(person, orders, scores).select(
+        person,
+        "accounts",
+        "order_count",
+        "score_mean",
+        "late_ratio",
+        satisfied("score_mean").alias("satisfied"),
+        neutral("score_mean").alias("neutral"),
+        detractor("score_mean").alias("detractor"),
+    )
+
+
+def _headline(score: str) -> list[Column]:
+    return [
+        F.count("*").alias("customers"),
+        F.avg(score).alias("score_mean"),
+        F.avg(satisfied(score)).alias("csat"),
+        F.avg(net_promoter(score)).alias("nps"),
+    ]
+
+
+def _by_review_month(master: DataFrame):
+    reviewed = master.dropna(subset=["last_review_date", SCORE])
+    return reviewed.groupBy(period_start("last_review_date", "month").alias("review_month"))

@@ -1,0 +1,60 @@
+"""The distribution of review scores per customer, product or seller."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopmood.functions.aggregates import WEIGHT, weighted
+from shopmood.functions.scores import detractor, satisfied
+from shopmood.operators.ordering import sum_all, sum_before
+from shopmood.operators.quantiles import ranked_quantile
+
+# Sample deviation, bias-corrected skewness and bias-corrected excess kurtosis: how many values each needs, and
+# its formula from the count n and the central moments.
+_SHAPE = {
+    "review_std": (2, "sqrt(m2 * n / (n - 1))"),
+    "review_skew": (3, "m3 / (m2 * sqrt(m2)) * sqrt(n * (n - 1)) / (n - 2)"),
+    "review_kurt": (4, "((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))"),
+}
+
+
+def score_shape(rows: DataFrame, key: str, latest: str | None = None) -> DataFrame:
+    """Describe each key's ``review_score`` over weighted rows, and keep the maximum of the column ``latest``.
+
+    The columns are ``review_`` followed by count, mean, min, max, median, bad, good, std, skew and kurt. The last
+    three are 0 for constants.
+
+    Rows are first counted per key and score. However many reviews a key has, the window that follows sees one row
+    for each point of the rating scale, and the moments are taken about the exact mean.
+    """
+    carried = [F.max(latest).alias(latest)] if latest else []
+    levels = rows.groupBy(key, F.col("review_score").cast("double").alias("value")).agg(
+        weighted.count("review_score").alias(WEIGHT), *carried
+    )
+    ascending = Window.partitionBy(key).orderBy("value")
+    ranked = levels.withColumns(
+        {
+            "weight_before": sum_before(WEIGHT, ascending),
+            "weight_total": sum_all(WEIGHT, ascending),
+            "value_total": sum_all(F.expr("weight * value"), ascending),
+        }
+    ).withColumn("d", F.expr("value - try_divide(value_total, weight_total)"))
+    moments = ranked.groupBy(key).agg(
+        F.expr("sum(weight) AS review_count"),
+        F.expr("try_divide(sum(weight * value), sum(weight)) AS review_mean"),
+        F.expr("min(value) AS review_min"),
+        F.expr("max(value) AS review_max"),
+        ranked_quantile(0.5).alias("review_median"),
+        weighted.count_flagged(detractor("value")).alias("review_bad"),
+        weighted.count_flagged(satisfied("value")).alias("review_good"),
+        F.expr("double(sum(weight)) AS n"),
+        F.expr("try_divide(sum(weight * d * d), sum(weight)) AS m2"),
+        F.expr("try_divide(sum(weight * d * d * d), sum(weight)) AS m3"),
+        F.expr("try_divide(sum(weight * d * d * d * d), sum(weight)) AS m4"),
+        *carried,
+    )
+    return moments.withColumns(
+        {
+            name: F.expr(f"CASE WHEN n < {needed} THEN NULL WHEN review_min = review_max THEN 0 ELSE {formula} END")
+            for name, (needed, formula) in _SHAPE.items()
+        }
+    ).drop("n", "m2", "m3", "m4")

@@ -1,0 +1,181 @@
+"""The order fact table, described by weights instead of being multiplied out.
+
+An order with i items, r reviews and p payments has i * r * p fact rows. Each of its items is in r * p of them,
+each review in i * p and each payment in i * r. A statistic over the fact table is therefore a weighted
+statistic over one source table, and costs i + r + p rows rather than their product.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.functions.aggregates import WEIGHT
+from shopmood.functions.text import quoted
+from shopmood.operators.cleaning import fill_numbers, nan_to_null, normalize_text, tidy_table
+from shopmood.operators.columns import stack
+from shopmood.operators.facts import DELIVERY_TIMES, LOOKUPS, HotKeys, hot_join_keys, with_delivery_times
+from shopmood.operators.joins import HOT_KEY_ROWS, salted_join
+from shopmood.operators.quantiles import column_medians
+from shopmood.session import run_together
+from shopmood.sources.catalog import Catalog
+from shopmood.sources.schemas import FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS
+from shopmood.sources.storage import Keep, materialize
+
+# The numbers that features are computed from, and all the source columns that they need.
+MEASURES = {
+    ITEMS: ("price", "freight_value"),
+    REVIEWS: ("review_score",),
+    PAYMENTS: ("payment_installments", "payment_value"),
+}
+NEEDED_COLUMNS = {
+    ORDERS: ("order_id", "customer_id", *DELIVERY_TIMES),
+    ITEMS: ("order_id", "product_id", "seller_id", *MEASURES[ITEMS]),
+    REVIEWS: ("order_id", "review_creation_date", *MEASURES[REVIEWS]),
+    PAYMENTS: ("order_id", "payment_type", *MEASURES[PAYMENTS]),
+}
+
+# How many rows a source row stands for once its dimensions are joined, before the joins on the order.
+COPIES = "copies"
+# An order's number of rows in each of its parts.
+PART_ROWS = {ITEMS: "item_rows", REVIEWS: "review_rows", PAYMENTS: "payment_rows"}
+
+
+@dataclass(frozen=True)
+class WeightedFact:
+    """``orders`` has each order's delivery times, its `PART_ROWS`, and its number of fact rows as ``weight``.
+
+    The fact table joins whichever of the seven tables the catalog holds: the orders and at least one part.
+    """
+
+    orders: DataFrame
+    parts: Catalog
+    repeats: Catalog
+    hot: HotKeys
+
+    @classmethod
+    def cleaned(cls, tables: Catalog, keep: Keep = materialize, hot_rows: int = HOT_KEY_ROWS) -> "WeightedFact":
+        """Describe the fact table over the cleaned form of raw tables."""
+        spark = tables[ORDERS].sparkSession
+
+        def tidy(name: str) -> DataFrame:
+            return keep(tidy_table(tables[name], NEEDED_COLUMNS[name]))
+
+        steps = {name: partial(tidy, name) for name in FEEDS if name in tables}
+        steps["repeats"] = partial(repeated_cleaned_keys, tables, keep)
+        steps["hot keys"] = partial(hot_join_keys, tables, cleaned=True, hot_rows=hot_rows)
+        feeds = run_together(spark, steps)
+        repeats, hot = feeds.pop("repeats"), feeds.pop("hot keys")
+        steps = {"fact": partial(cls.of, feeds, repeats, hot, keep), "medians": partial(measure_medians, feeds)}
+        fact, medians = run_together(spark, steps).values()
+        return fact.filled(medians)
+
+    @classmethod
+    def raw(cls, tables: Catalog, keep: Keep = materialize, hot_rows: int = HOT_KEY_ROWS) -> "WeightedFact":
+        """Describe the fact table over tables as they are: repeats count, and ids must match exactly."""
+        steps = {
+            "repeats": partial(repeated_keys, tables, keep),
+            "hot keys": partial(hot_join_keys, tables, cleaned=False, hot_rows=hot_rows),
+        }
+        repeats, hot = run_together(tables[ORDERS].sparkSession, steps).values()
+        feeds = {name: nan_to_null(tables[name].select(*NEEDED_COLUMNS[name])) for name in FEEDS if name in tables}
+        # Repeated orders would multiply their parts, and no salt spreads identical rows: count both instead.
+        for name in {ORDERS} | {name for (name, _), values in hot.items() if values}:
+            feeds[name] = feeds[name].groupBy(*NEEDED_COLUMNS[name]).agg(F.count("*").alias(COPIES))
+        return cls.of(feeds, repeats, hot, keep)
+
+    @classmethod
+    def of(cls, feeds: Catalog, repeats: Catalog, hot: HotKeys, keep: Keep = materialize) -> "WeightedFact":
+        """Weigh orders and their parts, given the `repeated_keys` of the dimensions that they join."""
+        feeds = {
+            name: rows if COPIES in rows.columns else rows.withColumn(COPIES, F.expr("1L"))
+            for name, rows in feeds.items()
+        }
+        for dimension, repeated in repeats.items():
+            owner, key = LOOKUPS[dimension]
+            joined = salted_join(feeds[owner], repeated, key, "left", hot_left=hot[owner, key])
+            feeds[owner] = joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(matches, 1)")).drop("matches")
+        orders = feeds.pop(ORDERS)
+        counts = [PART_ROWS[name] for name in feeds]
+        counted = salted_join(orders, _rows_per_order(feeds), "order_id", "left", hot_left=hot[ORDERS, "order_id"])
+        fact_rows = " * ".join([COPIES, *(f"greatest({count}, 1)" for count in counts)])
+        weighed = with_delivery_times(counted.fillna(0, counts)).withColumn(WEIGHT, F.expr(fact_rows))
+        return cls(keep(weighed.drop(COPIES)), feeds, repeats, hot)
+
+    def filled(self, medians: Mapping[str, float | None]) -> "WeightedFact":
+        """Fill the gaps in the `MEASURES`."""
+        parts = {
+            name: fill_numbers(rows, {measure: medians[measure] for measure in MEASURES[name]})
+            for name, rows in self.parts.items()
+        }
+        return replace(self, parts=parts)
+
+    def rows(self, part: str) -> DataFrame:
+        """Give the items, reviews or payments that have an order, with its columns and their own ``weight``."""
+        hot_parts, hot_orders = self.hot[part, "order_id"], self.hot[ORDERS, "order_id"]
+        joined = salted_join(self.parts[part], self.orders, "order_id", "inner", hot_parts, hot_orders)
+        return joined.withColumn(WEIGHT, F.expr(f"{COPIES} * ({WEIGHT} DIV {PART_ROWS[part]})")).drop(COPIES)
+
+    def reviewed_items(self) -> DataFrame:
+        """Give each item once per distinct score of its order, weighted by the fact rows that hold both."""
+        scored = self.parts[REVIEWS].where("review_score IS NOT NULL")
+        scores = scored.groupBy("order_id", "review_score").agg(F.sum(COPIES).alias("score_rows"))
+        joined = salted_join(self.rows(ITEMS), scores, "order_id", hot_left=self.hot[ITEMS, "order_id"])
+        return joined.withColumn(WEIGHT, F.expr(f"score_rows * ({WEIGHT} DIV review_rows)")).drop("score_rows")
+
+    def with_dimension(self, rows: DataFrame, dimension: str, attributes: DataFrame) -> DataFrame:
+        """Attach a dimension's columns to weighted rows, sharing a row's weight among the rows that match it."""
+        owner, key = LOOKUPS[dimension]
+        if dimension not in self.repeats:
+            return salted_join(rows, attributes, key, "left", hot_left=self.hot[owner, key])
+        counted = attributes.join(self.repeats[dimension], key, "left")
+        joined = salted_join(rows, counted, key, "left", hot_left=self.hot[owner, key])
+        return joined.withColumn(WEIGHT, F.expr(f"{WEIGHT} DIV coalesce(matches, 1)")).drop("matches")
+
+
+def measure_medians(feeds: Catalog) -> dict[str, float | None]:
+    """Take the exact medians of all `MEASURES` in one job, from tables that are free of repeats."""
+    measures = stack(feeds[name].select(*columns) for name, columns in MEASURES.items() if name in feeds)
+    return column_medians(measures, measures.columns)
+
+
+def repeated_keys(tables: Catalog, keep: Keep = materialize) -> dict[str, DataFrame]:
+    """List the keys that occur more than once in each dimension, with their ``matches``.
+
+    Only such keys change the number of fact rows, so these short lists are joined instead of the dimensions.
+    """
+    keys = {name: key for name, (_, key) in LOOKUPS.items() if name in tables}
+    if not keys:
+        return {}
+    tagged = stack(tables[name].selectExpr(f"'{name}' AS dimension", key) for name, key in keys.items())
+    repeated = keep(tagged.groupBy(*tagged.columns).agg(F.count("*").alias("matches")).where("matches > 1"))
+    return {name: repeated.where(f"dimension = '{name}'").select(key, "matches") for name, key in keys.items()}
+
+
+def repeated_cleaned_keys(tables: Catalog, keep: Keep = materialize) -> dict[str, DataFrame]:
+    """Give `repeated_keys` of the cleaned form of raw dimensions, leaving out those that have none.
+
+    Cleaning usually leaves keys unique. Comparing row digests per key shows that without shuffling whole rows.
+    """
+    keys = {name: key for name, (_, key) in LOOKUPS.items() if name in tables}
+    if not keys:
+        return {}
+
+    def digests(name: str) -> DataFrame:
+        fields = ", ".join(f"{column}, isnull({column})" for column in map(quoted, tables[name].columns))
+        return tables[name].selectExpr(
+            f"'{name}' AS dimension", f"string({keys[name]}) AS key", f"xxhash64({fields}) AS digest"
+        )
+
+    per_key = normalize_text(stack(map(digests, keys))).groupBy("dimension", "key")
+    ambiguous = per_key.agg(F.expr("min(digest) < max(digest) AS differs")).where("differs")
+    names = [row.dimension for row in ambiguous.select("dimension").distinct().collect()]
+    return repeated_keys({name: tidy_table(tables[name], [keys[name]]) for name in names}, keep)
+
+
+def _rows_per_order(parts: Catalog) -> DataFrame:
+    """Count each order's rows in all its parts with a single shuffle."""
+    counts = stack(rows.selectExpr("order_id", f"{COPIES} AS {PART_ROWS[name]}") for name, rows in parts.items())
+    return counts.groupBy("order_id").agg(*(F.sum(PART_ROWS[name]).alias(PART_ROWS[name]) for name in parts))

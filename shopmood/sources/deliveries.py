@@ -1,0 +1,86 @@
+"""Files delivered to the drop folder: which delivery is current, what changed, and how large each is.
+
+A delivery is one row of ``delivery_id``, ``file_name``, ``feed``, ``modified_at`` and the whole ``content``. A name
+may be delivered many times.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopmood.functions.scores import flag
+from shopmood.operators.ordering import SortedRanges
+from shopmood.sources.schemas import FEEDS
+
+# Of two deliveries of one name, the greater in these columns is the later.
+RECENCY = ("modified_at", "delivery_id")
+
+
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files now in a folder as deliveries.
+
+    A file belongs to the feed whose name it starts with. Content that is not UTF-8 is null, and the time is in
+    UTC. The id depends on name, time and bytes, so reading the same file again gives the same delivery.
+    """
+    name = F.col("_metadata.file_name")
+    since_epoch = F.col("modificationTime") - F.timestamp_seconds(F.lit(0))
+    return spark.read.format("binaryFile").load(folder).select(
+        F.xxhash64(name, "modificationTime", "content").alias("delivery_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.regexp_substr(name, F.lit(f"^(?:{'|'.join(FEEDS)})")).alias("feed"),
+        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
+def latest_per_file(deliveries: DataFrame, **facts: Column) -> DataFrame:
+    """Describe each name's current delivery. The facts are computed first, so no content is shuffled."""
+    latest = F.max(F.struct(*RECENCY, *(fact.alias(name) for name, fact in facts.items())))
+    described = deliveries.groupBy("file_name").agg(latest.alias("latest")).select("file_name", "latest.*")
+    return described.select("file_name", "delivery_id", "modified_at", *facts)
+
+
+def current_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Keep each name's latest delivery."""
+    return deliveries.join(latest_per_file(deliveries).select("delivery_id"), "delivery_id", "left_semi")
+
+
+def file_manifest(deliveries: DataFrame) -> DataFrame:
+    """Give the size in bytes, time and MD5 digest of each file as it stands now."""
+    return latest_per_file(deliveries, size_bytes=_size(), md5=F.md5("content"))
+
+
+def file_line_counts(deliveries: DataFrame) -> DataFrame:
+    """Count the physical lines of each current ``.csv`` file, less the header. Quoted line breaks count too."""
+    line_ends = F.regexp_count("content", F.lit(r"\r\n?|\n")).cast("bigint")
+    open_last_line = flag(~F.right("content", F.lit(1)).isin("", "\r", "\n"))
+    csv_files = deliveries.where(F.col("file_name").endswith(".csv"))
+    return latest_per_file(csv_files, data_lines=line_ends + open_last_line - 1).select("file_name", "data_lines")
+
+
+def file_change_history(deliveries: DataFrame) -> DataFrame:
+    """Mark each delivery ``new``, ``changed`` or ``unchanged`` against the previous one of its name.
+
+    Contents are compared by SHA-256 digest, so only a few bytes per delivery are sorted.
+    """
+    digests = deliveries.select("file_name", *RECENCY, F.sha2("content", 256).alias("digest"), _size().alias("size"))
+    previous = F.col("previous")
+    change = F.when(previous.isNull(), "new").when(previous.digest.eqNullSafe(F.col("digest")), "unchanged")
+    history = (
+        SortedRanges.of(digests, RECENCY, ["file_name"])
+        .with_previous("digest", "size")
+        .with_columns(change=change.otherwise("changed"), delivery=F.lit(1))
+        .with_columns(version=flag(F.col("change") != "unchanged"))
+        .with_running_totals("delivery", "version")
+    )
+    return history.rows().selectExpr(
+        "delivery_id",
+        "file_name",
+        "delivery_before + 1 AS delivery_no",
+        "change",
+        "version_before + version AS content_version",
+        "size - previous.size AS size_change",
+    )
+
+
+def _size() -> Column:
+    return F.octet_length("content").cast("bigint")

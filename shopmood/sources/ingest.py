@@ -1,0 +1,149 @@
+"""Checking delivered CSV files and turning their records into typed feed tables."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.functions import csv_text
+from shopmood.functions.text import null_if_missing, parse_decimal, parse_integer
+from shopmood.functions.times import parse_time
+from shopmood.operators.columns import stack
+from shopmood.operators.quality import label_and_stack, profile_columns
+from shopmood.sources.catalog import Catalog
+from shopmood.sources.deliveries import current_deliveries, latest_per_file
+from shopmood.sources.schemas import FEEDS, INTEGER, NUMBER, SCHEMAS, TIME
+from shopmood.sources.storage import scratch, store_all
+
+OK = "ok"
+
+_PARSERS = {INTEGER: parse_integer, NUMBER: parse_decimal, TIME: parse_time}
+_DELIVERY = ("delivery_id", "file_name", "feed", "modified_at")
+
+
+def check_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Add each delivery's ``status``, its ``header`` and, if it is ``ok``, the array of its data ``records``.
+
+    The status is the first that applies of ``unreadable``, ``unknown_feed``, ``malformed`` (a stray or unclosed
+    quote, or a record wider than the header), ``empty``, ``missing_column`` and ``ok``.
+    """
+    body, header, feed = F.col("body"), F.col("header"), F.col("feed")
+    required = F.coalesce(*(F.when(feed == name, F.lit(SCHEMAS[name].names)) for name in FEEDS))
+    status = (
+        F.when(body.isNull(), "unreadable")
+        .when(required.isNull(), "unknown_feed")
+        .when(~csv_text.is_well_formed(body) | csv_text.has_record_wider_than(body, F.size(header)), "malformed")
+        .when(F.size("lines") < 2, "empty")
+        .when(F.size(F.array_except(required, header)) > 0, "missing_column")
+        .otherwise(OK)
+    )
+    return (
+        deliveries.withColumn("body", csv_text.without_byte_order_mark(F.col("content")))
+        .withColumns({"header": csv_text.header_names(body), "lines": csv_text.records(body)})
+        .withColumn("status", status)
+        .withColumn("records", F.when(F.col("status") == OK, F.expr("slice(lines, 2, size(lines))")))
+        .drop("body", "lines")
+    )
+
+
+def validation_report(deliveries: DataFrame) -> DataFrame:
+    """Give every delivery's status, its number of data records if valid, and whether it is its name's latest."""
+    checked = check_deliveries(deliveries).selectExpr(
+        "delivery_id", "file_name", "status", "bigint(array_size(records)) AS records"
+    )
+    current = latest_per_file(deliveries).select("delivery_id", F.lit(True).alias("is_current"))
+    return checked.join(current, "delivery_id", "left").fillna({"is_current": False})
+
+
+def split_records(deliveries: DataFrame) -> DataFrame:
+    """Give one row per data record of a valid delivery, with its ``record_no``, ``header`` and raw ``fields``.
+
+    A faulty delivery gives a single row without a record, which keeps its ``content``.
+    """
+    exploded = check_deliveries(deliveries).select(
+        *_DELIVERY, "status", "header", F.when(F.col("status") != OK, F.col("content")).alias("content"), "records"
+    )
+    return exploded.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)").select(
+        *_DELIVERY,
+        "status",
+        "content",
+        F.expr("position + 1L AS record_no"),
+        "header",
+        csv_text.fields(F.col("record")).alias("fields"),
+    )
+
+
+def typed_records(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Map one feed's `split_records` onto its table's columns and types, by header name."""
+    columns = []
+    for field in SCHEMAS[feed]:
+        text = null_if_missing(F.col(field.name))
+        parse = _PARSERS.get(field.dataType)
+        columns.append((parse(text) if parse else text).alias(field.name))
+    valid = records.where((F.col("feed") == feed) & F.col("record_no").isNotNull())
+    return valid.select(*keep, *(_field(name).alias(name) for name in SCHEMAS[feed].names)).select(*keep, *columns)
+
+
+def names_an_order() -> Column:
+    """Tell whether a row of `split_records` is a record with an order id, and so fit to be stored."""
+    return null_if_missing(_field("order_id")).isNotNull()
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Give the records of valid files that name no order, as they were delivered."""
+    orphans = records.where(F.col("record_no").isNotNull() & ~names_an_order())
+    return orphans.select(*_DELIVERY, "record_no", "header", F.array_join("fields", ",").alias("record"))
+
+
+def faulty_files(records: DataFrame) -> DataFrame:
+    return records.where(F.col("status") != OK).select(*_DELIVERY, "status", "content")
+
+
+def read_feed(deliveries: DataFrame, feed: str) -> DataFrame:
+    """Give every record of a feed's current, valid files, with its ``file_name`` and ``record_no``."""
+    records = split_records(current_deliveries(deliveries).where(F.col("feed") == feed))
+    return typed_records(records, feed, keep=["file_name", "record_no"])
+
+
+@dataclass(frozen=True)
+class Ingested:
+    """What `ingest` wrote: a table per feed, every current file's status, and the rejected records."""
+
+    feeds: Catalog
+    files: DataFrame
+    rejected: DataFrame
+
+    def report(self) -> DataFrame:
+        """Give, per feed and column, the loaded ``files``, ``stored`` and ``rejected`` records, and nulls."""
+        events = [
+            self.files.where(F.col("status") == OK).selectExpr("feed", "1 AS files"),
+            self.rejected.selectExpr("feed", "1 AS rejected"),
+        ]
+        counts = stack(events).groupBy("feed").agg(F.sum("files").alias("files"), F.sum("rejected").alias("rejected"))
+        columns = label_and_stack({feed: profile_columns(table) for feed, table in self.feeds.items()}, "feed")
+        joined = columns.join(counts, "feed", "left").fillna(0, ["files", "rejected"])
+        return joined.selectExpr("feed", "column_name", "files", "row_count AS stored", "rejected", "null_count")
+
+
+def store_records(records: DataFrame, folder: str) -> Ingested:
+    """Write `split_records` as one table per feed, with faulty files and rejected records in quarantine."""
+    tables = {
+        **{feed: typed_records(records.where(names_an_order()), feed) for feed in FEEDS},
+        "files": records.where("coalesce(record_no, 1) = 1").select(*_DELIVERY, "status"),
+        "quarantined_files": faulty_files(records),
+        "quarantined_records": rejected_records(records),
+    }
+    stored = store_all(records.sparkSession, tables, folder)
+    return Ingested({feed: stored[feed] for feed in FEEDS}, stored["files"], stored["quarantined_records"])
+
+
+def ingest(deliveries: DataFrame, folder: str) -> Ingested:
+    """Parse each delivery once and `store_records`. The tables are replaced, so loading again doubles nothing."""
+    with scratch(deliveries.sparkSession) as keep:
+        return store_records(keep(split_records(deliveries)), folder)
+
+
+def _field(name: str) -> Column:
+    """Give the text under a header name, the first if it repeats; null if the record is too short."""
+    return csv_text.unquote(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
