@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopmood.functions.scores import flag
 from shopmood.functions.times import elapsed_days, elapsed_hours
 from shopmood.operators.cleaning import clean_table, normalize_text
-from shopmood.operators.joins import HOT_KEY_ROWS, find_hot_keys, salted_join
+from shopmood.operators.joins import find_hot_keys, salted_join
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog, session_of
 from shopmood.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
@@ -63,13 +63,13 @@ def with_handling_delays(orders: DataFrame) -> DataFrame:
     )
 
 
-def hot_join_keys(tables: Catalog, cleaned: bool, hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
+def hot_join_keys(tables: Catalog, cleaned: bool) -> HotKeys:
     """Find the hot keys of every fact join in raw tables, spelled as after cleaning if ``cleaned``."""
     candidates = [(name, "order_id") for name in (ORDERS, *ORDER_PARTS)] + list(LOOKUPS.values())
     keys = {(name, key): tables[name].select(key) for name, key in candidates if name in tables}
     if cleaned:
         keys = {source: normalize_text(values) for source, values in keys.items()}
-    return HotKeys(find_hot_keys(keys, hot_rows))
+    return HotKeys(find_hot_keys(keys))
 
 
 def clean_for_joins(

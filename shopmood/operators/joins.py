@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopmood.operators.columns import stack
 
-# A key with about this many rows is worth more than one task.
+# A key with about this many rows is worth more than one task. The session setting overrides the default.
 HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS_SETTING = "spark.shopmood.hotKeyRows"
 # Only the largest keys are salted. All others are joined as usual, where adaptive execution still splits them.
 MAX_HOT_KEYS = 512
 MAX_SLICES = 1024
@@ -16,11 +17,13 @@ MAX_SLICES = 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def find_hot_keys(keys: Mapping[Hashable, DataFrame], hot_rows: int = HOT_KEY_ROWS) -> dict[Hashable, frozenset[str]]:
-    """Find, as text, the values with about ``hot_rows`` rows or more in each of several one-column tables.
+def find_hot_keys(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, frozenset[str]]:
+    """Find, as text, the hot values in each of several one-column tables.
 
     A thin sample is enough, because the answer only decides how a join is spread and never what it returns.
     """
+    spark = next(iter(keys.values())).sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     samples = [
         table.sample(fraction, seed=0).toDF("key").selectExpr(f"{index} AS source", "string(key) AS key")

@@ -17,7 +17,7 @@ from shopmood.functions.text import quoted
 from shopmood.operators.cleaning import fill_numbers, nan_to_null, normalize_text, tidy_table
 from shopmood.operators.columns import stack
 from shopmood.operators.facts import DELIVERY_TIMES, LOOKUPS, HotKeys, hot_join_keys, with_delivery_times
-from shopmood.operators.joins import HOT_KEY_ROWS, salted_join
+from shopmood.operators.joins import salted_join
 from shopmood.operators.quantiles import column_medians
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
@@ -56,7 +56,7 @@ class WeightedFact:
     hot: HotKeys
 
     @classmethod
-    def cleaned(cls, tables: Catalog, keep: Keep = materialize, hot_rows: int = HOT_KEY_ROWS) -> "WeightedFact":
+    def cleaned(cls, tables: Catalog, keep: Keep = materialize) -> "WeightedFact":
         """Describe the fact table over the cleaned form of raw tables."""
         spark = tables[ORDERS].sparkSession
 
@@ -65,7 +65,7 @@ class WeightedFact:
 
         steps = {name: partial(tidy, name) for name in FEEDS if name in tables}
         steps["repeats"] = partial(repeated_cleaned_keys, tables, keep)
-        steps["hot keys"] = partial(hot_join_keys, tables, cleaned=True, hot_rows=hot_rows)
+        steps["hot keys"] = partial(hot_join_keys, tables, cleaned=True)
         feeds = run_together(spark, steps)
         repeats, hot = feeds.pop("repeats"), feeds.pop("hot keys")
         steps = {"fact": partial(cls.of, feeds, repeats, hot, keep), "medians": partial(measure_medians, feeds)}
@@ -73,11 +73,11 @@ class WeightedFact:
         return fact.filled(medians)
 
     @classmethod
-    def raw(cls, tables: Catalog, keep: Keep = materialize, hot_rows: int = HOT_KEY_ROWS) -> "WeightedFact":
+    def raw(cls, tables: Catalog, keep: Keep = materialize) -> "WeightedFact":
         """Describe the fact table over tables as they are: repeats count, and ids must match exactly."""
         steps = {
             "repeats": partial(repeated_keys, tables, keep),
-            "hot keys": partial(hot_join_keys, tables, cleaned=False, hot_rows=hot_rows),
+            "hot keys": partial(hot_join_keys, tables, cleaned=False),
         }
         repeats, hot = run_together(tables[ORDERS].sparkSession, steps).values()
         feeds = {name: nan_to_null(tables[name].select(*NEEDED_COLUMNS[name])) for name in FEEDS if name in tables}

@@ -7,8 +7,8 @@ SELECT
     clean_text(geolocation_state) AS geolocation_state
 FROM (
     SELECT DISTINCT * REPLACE (
-        if(isnan(geolocation_lat), NULL, geolocation_lat) AS geolocation_lat,
-        if(isnan(geolocation_lng), NULL, geolocation_lng) AS geolocation_lng
+        nan_to_null(geolocation_lat) AS geolocation_lat,
+        nan_to_null(geolocation_lng) AS geolocation_lng
     )
     FROM geolocation
 )

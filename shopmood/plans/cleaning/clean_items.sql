@@ -9,8 +9,8 @@ SELECT
     coalesce(freight_value, median(freight_value) OVER ()) AS freight_value
 FROM (
     SELECT DISTINCT * REPLACE (
-        if(isnan(price), NULL, price) AS price,
-        if(isnan(freight_value), NULL, freight_value) AS freight_value
+        nan_to_null(price) AS price,
+        nan_to_null(freight_value) AS freight_value
     )
     FROM order_items
 )

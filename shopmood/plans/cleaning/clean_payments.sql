@@ -7,7 +7,7 @@ SELECT
     coalesce(payment_value, median(payment_value) OVER ()) AS payment_value
 FROM (
     SELECT DISTINCT * REPLACE (
-        if(isnan(payment_value), NULL, payment_value) AS payment_value
+        nan_to_null(payment_value) AS payment_value
     )
     FROM order_payments
 )

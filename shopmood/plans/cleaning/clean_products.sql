@@ -9,10 +9,10 @@ SELECT
     coalesce(product_width_cm, median(product_width_cm) OVER ()) AS product_width_cm
 FROM (
     SELECT DISTINCT * REPLACE (
-        if(isnan(product_weight_g), NULL, product_weight_g) AS product_weight_g,
-        if(isnan(product_length_cm), NULL, product_length_cm) AS product_length_cm,
-        if(isnan(product_height_cm), NULL, product_height_cm) AS product_height_cm,
-        if(isnan(product_width_cm), NULL, product_width_cm) AS product_width_cm
+        nan_to_null(product_weight_g) AS product_weight_g,
+        nan_to_null(product_length_cm) AS product_length_cm,
+        nan_to_null(product_height_cm) AS product_height_cm,
+        nan_to_null(product_width_cm) AS product_width_cm
     )
     FROM products
 )

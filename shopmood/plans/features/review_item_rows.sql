@@ -1,6 +1,6 @@
 -- Raw orders of known customers, joined with their reviews, items and products.
 SELECT * REPLACE (
-    if(isnan(price), NULL, price) AS price, if(isnan(freight_value), NULL, freight_value) AS freight_value
+    nan_to_null(price) AS price, nan_to_null(freight_value) AS freight_value
 )
 FROM shop_orders
 LEFT JOIN order_reviews USING (order_id)

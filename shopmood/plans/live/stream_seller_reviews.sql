@@ -4,8 +4,8 @@ SELECT strip(seller_id) AS seller_id, count(*) AS seller_review_count,
     min(review_score) AS seller_review_min, max(review_score) AS seller_review_max
 FROM (
     SELECT DISTINCT * REPLACE (
-        if(isnan(price), NULL, price) AS price,
-        if(isnan(freight_value), NULL, freight_value) AS freight_value
+        nan_to_null(price) AS price,
+        nan_to_null(freight_value) AS freight_value
     )
     FROM order_items
 ) AS items

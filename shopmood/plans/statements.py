@@ -17,6 +17,8 @@ _SHORTHANDS = {
     "strip": _STRIP,
     "clean_text": f"coalesce({_STRIP}, 'unknown')",
     "read_time": f"try_cast(regexp_extract(regexp_replace({_STRIP}, '^0000', ''), {_TIME_TEXT}) AS TIMESTAMP)",
+    # Parquet statistics leave NaN out, and DuckDB then optimises isnan() away. Going through text is safe.
+    "nan_to_null": "nullif(replace({}::VARCHAR, '-nan', 'nan'), 'nan')::DOUBLE",
 }
 
 
@@ -34,5 +36,7 @@ def statement(name: str, folders: Sequence[Path] = (FOLDER,)) -> str:
 
     include(name)
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in texts.items())
-    expanded = re.sub(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)", lambda use: _SHORTHANDS[use[1]].format(use[2]), steps)
-    return f"WITH {expanded}\nSELECT * FROM {name}"
+    for shorthand, meaning in _SHORTHANDS.items():
+        for column in set(re.findall(rf"\b{shorthand}\(([\w.]+)\)", steps)):
+            steps = steps.replace(f"{shorthand}({column})", meaning.format(column))
+    return f"WITH {steps}\nSELECT * FROM {name}"
