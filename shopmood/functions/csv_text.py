@@ -9,19 +9,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_FILE = rf"\A(?>{_FIELD})(?:[,\r\n]{_FIELD})*+\z"
+# A whole file. The placeholder is the most commas that a record may have.
+_LINE = rf"(?>{_FIELD})(?:,{_FIELD}){{0,%1$d}}+"
+_FILE = rf"\A{_LINE}(?:[\r\n]{_LINE})*+\z"
 # In a well-formed file: a line that is not empty, continued over any line breaks inside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
-_NOT_A_SEPARATOR = r'"[^"]*+"|[^",\r\n]++'
 
 
 def without_byte_order_mark(content: Column) -> Column:
     return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
 
-def is_well_formed(content: Column) -> Column:
-    """Tell whether every quote opens a field, closes one or is doubled inside one."""
-    return content.rlike(_FILE)
+def is_well_formed(content: Column, width: Column) -> Column:
+    """Tell whether every quote opens, closes or is doubled inside a field, and no record has over ``width`` fields."""
+    return F.rlike(content, F.format_string(_FILE, F.greatest(width - 1, F.lit(0))))
 
 
 def records(content: Column) -> Column:
@@ -42,9 +43,3 @@ def unquote(field: Column) -> Column:
 def header_names(content: Column) -> Column:
     """Give the lower-cased names in the first record."""
     return F.transform(fields(F.lower(F.regexp_extract(content, _RECORD, 0))), unquote)
-
-
-def has_record_wider_than(content: Column, width: Column) -> Column:
-    """Tell whether a record of a well-formed file has more than ``width`` fields."""
-    separators = F.regexp_replace(content, _NOT_A_SEPARATOR, "")
-    return separators.contains(F.repeat(F.lit(","), width))

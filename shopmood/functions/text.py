@@ -49,12 +49,14 @@ def double_literal(value: float | None) -> str:
 
 def strip(text: Column | str) -> Column:
     """Remove all Unicode white space from both ends; Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most values are unpadded ASCII, and seeing that is several times cheaper than trimming by a character list.
+    return F.when(text.rlike(r"\A[!-~][ -~]*+(?<! )\z"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_missing(text: Column) -> Column:
     """Turn empty text and the missing-value words into null."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_WORDS}"), text), text)
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Choosing predictors and fitting their scaling and encoding on training rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from shopmood.functions.aggregates import unweighted
 from shopmood.functions.text import double_literal, quoted
 from shopmood.operators.columns import melt, numeric_columns, require_columns, text_columns
 from shopmood.sources.schemas import SCORE
-from shopmood.sources.storage import small_table, store
+from shopmood.sources.storage import materialize, small_table, store
 
 # Columns that all but state the score. Other review columns leak it too: see `leak_free_predictors`.
 LEAKING_COLUMNS = ("cust_review_std", "cust_num_good_reviews", "cust_num_bad_reviews")
@@ -20,6 +21,8 @@ LEAKING_COLUMNS = ("cust_review_std", "cust_num_good_reviews", "cust_num_bad_rev
 # A text column with more values than this is an id, which one-hot encoding cannot make useful.
 MAX_CATEGORIES = 100_000
 
+MIN_ROWS_PER_TRAINING_TASK = 10_000
+
 
 def score_predictors(master: DataFrame, target: str = SCORE, drop: Sequence[str] = LEAKING_COLUMNS) -> list[str]:
     """Name the numeric columns other than the target, which must be there, and ``drop``, which need not."""
@@ -98,5 +101,17 @@ def fit_preprocessing(train: DataFrame, predictors: Sequence[str]) -> PipelineMo
     return Pipeline(stages=stages).fit(train)
 
 
+def training_vectors(preprocessing: PipelineModel, train: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Store the training rows as ``features`` and the kept columns, ready for the many passes of a tree fit.
+
+    Every level of every tree is a Spark job, so a small table is gathered into few tasks.
+    """
+    vectors = materialize(preprocessing.transform(train).select("features", *keep))
+    rows = vectors.count()
+    if not rows:
+        raise ValueError("There are no rows to train on")
+    return vectors.coalesce(math.ceil(rows / MIN_ROWS_PER_TRAINING_TASK))
+
+
 def _suffixed(names: Sequence[str], suffix: str) -> list[str]:
     return [f"{name}__{suffix}" for name in names]

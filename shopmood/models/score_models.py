@@ -25,6 +25,8 @@ from shopmood.sources.storage import materialize, small_table, store
 
 log = logging.getLogger(__name__)
 
+FORECAST_TABLE = "forecast.parquet"
+
 
 @dataclass(frozen=True)
 class TuningReport:
@@ -54,7 +56,7 @@ def train_forecast(
     model, report = _tune_test_and_save(customers, score_predictors(master), search, folder)
     future = predict(model, in_split(customers, FUTURE))
     rows = future.select("customer_id", day_text("review_date").alias("review_day"), "actual", "predicted")
-    return Forecast(store(rows, f"{folder}/forecast.parquet"), sizes, report)
+    return Forecast(store(rows, f"{folder}/{FORECAST_TABLE}"), sizes, report)
 
 
 def train_with_holdout(
@@ -110,10 +112,10 @@ def measure_without_leaks(features: DataFrame, folder: str, setting: Boosting =
     model = TrainingSet(train, leak_free_predictors(features)).fit(setting)
     baseline = F.lit(_mean_score(train)).alias("baseline")
     tested = predict(model, in_split(customers, TEST)).select("customer_id", "actual", baseline, "predicted")
-    contenders = tested.selectExpr("actual", "predicted AS model", "baseline").unpivot("actual", None, "of", "predicted")
-    report = store(regression_metrics(contenders, by=["of"]), f"{folder}/test_metrics.parquet")
+    both = tested.selectExpr("actual", "predicted AS model", "baseline").unpivot("actual", None, "guess", "predicted")
+    report = store(regression_metrics(both, by=["guess"]), f"{folder}/test_metrics.parquet")
     for row in report.collect():
-        log.info("Test MSE of the %s: %s, R2 %s", row.of, row.mse, row.r2)
+        log.info("Test MSE of the %s: %s, R2 %s", row.guess, row.mse, row.r2)
     return tested
 
 

@@ -75,11 +75,11 @@ LEADERBOARD = {
 QUICK_FOLDS = 3
 QUICK_SCORE_MODEL = Boosting(trees=10, depth=4, rate=0.05)
 QUICK_CLASSIFIER = Boosting(trees=10, depth=6, rate=0.05)
-QUICK_BOOSTING_SEARCH = Search(grid(Boosting, trees=(10, 15), depth=(4,), rate=(0.1,)), QUICK_FOLDS)
+QUICK_BOOSTING_SEARCH = Search(grid(Boosting, trees=(10, 12), depth=(4,), rate=(0.1,)), QUICK_FOLDS)
 QUICK_FOREST_SEARCH = Search(grid(Forest, trees=(10,), depth=(4, 6)), QUICK_FOLDS)
 QUICK_LEADERBOARD = {
     "linear": LINEAR_SETTINGS,
     "forest": QUICK_FOREST_SEARCH.settings,
-    "shallow_boosting": grid(Boosting, trees=(10, 15), depth=(3,), rate=(0.1,)),
+    "shallow_boosting": grid(Boosting, trees=(10, 12), depth=(3,), rate=(0.1,)),
     "deep_boosting": QUICK_BOOSTING_SEARCH.settings,
 }

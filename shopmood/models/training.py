@@ -18,12 +18,11 @@ from shopmood.evaluation.regression import regression_metrics
 from shopmood.functions.aggregates import unweighted
 from shopmood.functions.text import double_literal
 from shopmood.models.least_squares import Moments, fit_least_squares, moments_by_part
-from shopmood.models.preprocessing import fit_preprocessing
+from shopmood.models.preprocessing import fit_preprocessing, training_vectors
 from shopmood.models.settings import SEED, Boosting, Forest, LeastSquares, Search, Setting
 from shopmood.models.splits import random_fold
 from shopmood.session import run_together
 from shopmood.sources.schemas import SCORE
-from shopmood.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +75,7 @@ class TrainingSet:
     def vectors(self) -> DataFrame:
         """The rows as stored feature vectors, which every tree fit starts from."""
         kept = [name for name in (self.target, "fold") if name in self.rows.columns]
-        vectors = materialize(self.preprocessing.transform(self.rows).select("features", *kept))
-        if vectors.isEmpty():
-            raise ValueError(f"There are no training rows with a {self.target}")
-        return vectors
+        return training_vectors(self.preprocessing, self.rows, kept)
 
     def fit(self, setting: Setting) -> PipelineModel:
         """Fit on all rows. The model includes its preprocessing and adds the column ``predicted``."""

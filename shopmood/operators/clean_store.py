@@ -11,7 +11,8 @@ from shopmood.functions.text import double_literal, quoted
 from shopmood.operators.cleaning import drop_repeats, fill_numbers, fill_text, parse_times, strip_text
 from shopmood.operators.columns import numeric_columns, text_columns
 from shopmood.operators.quantiles import column_medians
-from shopmood.sources.catalog import Catalog, for_each_table, session_of
+from shopmood.session import session_of
+from shopmood.sources.catalog import Catalog, for_each_table
 from shopmood.sources.storage import scratch, store
 
 log = logging.getLogger(__name__)

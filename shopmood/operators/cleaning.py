@@ -75,10 +75,13 @@ def tidy_table(table: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return normalize_text(distinct.selectExpr(*map(quoted, columns)) if columns else distinct)
 
 
-def clean_table(table: DataFrame, columns: Sequence[str] | None = None, keep: Keep = materialize) -> DataFrame:
-    """Apply `tidy_table`, then fill each numeric column's gaps with its exact median over the kept rows."""
+def clean_table(
+    table: DataFrame, columns: Sequence[str] | None = None, keep: Keep = materialize, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """Apply `tidy_table`, then fill each numeric column not in ``exclude`` with its median over the kept rows."""
     tidy = tidy_table(table, columns)
-    return fill_with_medians(keep(tidy)) if numeric_columns(tidy) else tidy
+    numbers = [name for name in numeric_columns(tidy) if name not in exclude]
+    return fill_with_medians(keep(tidy), numbers) if numbers else tidy
 
 
 def repair_dates(table: DataFrame, column: str, default: date | None = DEFAULT_REVIEW_DATE) -> DataFrame:

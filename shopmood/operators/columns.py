@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from shopmood.functions.text import quoted
+from shopmood.sources.storage import small_table
 
 
 def column_kind(data_type: DataType) -> str:
@@ -48,6 +49,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a summary of `melt`, which has no row for any column if the table is empty."""
+    names = small_table(summary.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(summary, "column_name", "left")
+
+
 def melt(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn numeric columns into rows of ``column_name`` and a double ``value``, nulls included.
 

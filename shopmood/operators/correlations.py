@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import Weighted, correlation, within_unit_range
 from shopmood.functions.text import quoted
-from shopmood.operators.columns import melt, numeric_columns
+from shopmood.operators.columns import for_every_column, melt, numeric_columns
 from shopmood.operators.ordering import top_ranked
 from shopmood.sources.storage import small_table
 
@@ -119,10 +119,11 @@ def top_correlation_matrix(table: DataFrame, target: str, top: int = 15) -> Data
     """Give the `correlation_matrix` of the columns most related to the target, either way, with their ranks."""
     order = [F.round(F.abs("r"), RANK_DECIMALS).desc_nulls_last(), "column_name"]
     ranking = [row.column_name for row in _with_target(table, target).orderBy(*order).take(top)]
-    ranks = [F.array_position(F.lit(ranking), F.col(f"column_{side}")).cast("int").alias(f"rank_{side}") for side in "ab"]
-    return correlation_matrix(table, ranking).select("column_a", "column_b", *ranks, "r")
+    ranks = {f"rank_{side}": F.array_position(F.lit(ranking), F.col(f"column_{side}")).cast("int") for side in "ab"}
+    return correlation_matrix(table, ranking).withColumns(ranks).select("column_a", "column_b", *ranks, "r")
 
 
 def _with_target(table: DataFrame, target: str) -> DataFrame:
-    values = melt(table.withColumn("_target", F.col(target)), numeric_columns(table), keep=["_target"])
-    return values.groupBy("column_name").agg(correlation("value", "_target").alias("r"))
+    columns = numeric_columns(table)
+    values = melt(table.withColumn("_target", F.col(target)), columns, keep=["_target"])
+    return for_every_column(values.groupBy("column_name").agg(correlation("value", "_target").alias("r")), columns)

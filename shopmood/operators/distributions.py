@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import Weighted, unweighted, weighted
 from shopmood.functions.scores import flag
-from shopmood.operators.columns import melt, numeric_columns
+from shopmood.operators.columns import for_every_column, melt, numeric_columns
 from shopmood.operators.joins import join_back
 from shopmood.operators.quantiles import QUARTILES, column_quantiles, group_quantiles, value_counts
 from shopmood.sources.storage import small_table
@@ -17,7 +17,7 @@ WHISKER_REACH = 1.5
 # A value this close to a fence, or this many bin widths below an edge, is on it; rounding must not decide.
 TOLERANCE = 1e-9
 # Approximate quantiles are off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
 
 
 def quartile_table(table: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def describe(table: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     summary = melt(table, numeric_columns(table)).groupBy("column_name").agg(
         *_summary(), unweighted.std("value").alias("std")
     )
-    described = _every_column(quartile_table(table) if quartiles is None else quartiles, summary)
+    described = _beside(quartile_table(table) if quartiles is None else quartiles, summary)
     return described.select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
@@ -44,9 +44,8 @@ def approx_describe(table: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFr
         F.count_if(F.isnull("value")).alias("null_count"),
         F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("quartiles"),
     )
-    names = small_table(table.sparkSession, [(name,) for name in columns], "column_name string")
     quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    described = _every_column(names, summary).fillna(0, ["null_count"])
+    described = for_every_column(summary, columns).fillna(0, ["value_count", "null_count"])
     return described.select("column_name", "value_count", "null_count", "mean", "min_value", *quartiles, "max_value")
 
 
@@ -55,7 +54,7 @@ def box_stats(table: DataFrame, quartiles: DataFrame | None = None) -> DataFrame
     quartiles = quartile_table(table) if quartiles is None else quartiles
     # The quartile table has one row per column.
     values = melt(table, numeric_columns(table)).join(F.broadcast(quartiles), "column_name")
-    boxes = _every_column(quartiles, values.groupBy("column_name").agg(*_whiskers(unweighted)))
+    boxes = _beside(quartiles, values.groupBy("column_name").agg(*_whiskers(unweighted)))
     return _in_box_order(boxes.fillna(0, ["outliers"]), ["column_name"])
 
 
@@ -99,9 +98,8 @@ def _summary() -> list[Column]:
     ]
 
 
-def _every_column(columns: DataFrame, summary: DataFrame) -> DataFrame:
-    """List every column, also for a table without rows."""
-    return columns.join(summary, "column_name", "left").fillna(0, ["value_count"])
+def _beside(quartiles: DataFrame, summary: DataFrame) -> DataFrame:
+    return quartiles.join(summary, "column_name", "left").fillna(0, ["value_count"])
 
 
 def _whiskers(rows: Weighted) -> list[Column]:

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopmood.operators.assortment import PRODUCT_SIZE_COLUMNS, product_features, seller_features
 from shopmood.operators.facts import HotKeys, attach_lookups, clean_for_joins, join_fact, with_delivery_times
 from shopmood.operators.payments import payment_features
 from shopmood.operators.weighted_fact import NEEDED_COLUMNS, WeightedFact, repeated_cleaned_keys
-from shopmood.session import run_together
-from shopmood.sources.catalog import Catalog, session_of
+from shopmood.session import run_together, session_of
+from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from shopmood.sources.storage import scratch, store
 
@@ -51,6 +50,4 @@ def write_enriched_fact(tables: Catalog, path: str) -> DataFrame:
 def _fact_rows(cleaned: Catalog, hot: HotKeys, added: Sequence[str] = ()) -> DataFrame:
     joined = join_fact({**cleaned, ORDERS: with_delivery_times(cleaned[ORDERS])}, hot)
     described = [column for name, columns in _INPUTS.items() if name != ORDERS for column in columns[1:]]
-    # Cleaning widens every number for its median, but positions are never missing.
-    positions = {name: F.col(name).cast("bigint") for name in ("order_item_id", "payment_sequential")}
-    return joined.withColumns(positions).selectExpr("order_id", "customer_id", *described, *_TIMES, *added)
+    return joined.selectExpr("order_id", "customer_id", *described, *_TIMES, *added)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shopmood.functions.scores import flag
 from shopmood.functions.times import elapsed_days, elapsed_hours
 from shopmood.operators.cleaning import clean_table, normalize_text
-from shopmood.operators.joins import find_hot_keys, salted_join
-from shopmood.session import run_together
-from shopmood.sources.catalog import Catalog, session_of
+from shopmood.operators.joins import Slices, find_hot_keys, salted_join
+from shopmood.session import run_together, session_of
+from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from shopmood.sources.storage import Keep, materialize
 
@@ -22,12 +22,15 @@ ORDER_PARTS = (ITEMS, REVIEWS, PAYMENTS)
 # For each dimension, the table that points to it and the key they share.
 LOOKUPS = {PRODUCTS: (ITEMS, "product_id"), SELLERS: (ITEMS, "seller_id"), CUSTOMERS: (ORDERS, "customer_id")}
 
+# Columns that name rather than measure. Even if they are numbers, they keep their type and get no median.
+_IDENTIFIERS = ("order_id", "product_id", "seller_id", "customer_id", "order_item_id", "payment_sequential")
 
-class HotKeys(dict[tuple[str, str], frozenset[str]]):
+
+class HotKeys(dict[tuple[str, str], Slices]):
     """The hot values of each ``(table, key column)``; none where nothing is recorded."""
 
-    def __missing__(self, source: tuple[str, str]) -> frozenset[str]:
-        return frozenset()
+    def __missing__(self, source: tuple[str, str]) -> Slices:
+        return {}
 
     def only(self, table: str) -> "HotKeys":
         return HotKeys({source: values for source, values in self.items() if source[0] == table})
@@ -67,16 +70,14 @@ def hot_join_keys(tables: Catalog, cleaned: bool) -> HotKeys:
     """Find the hot keys of every fact join in raw tables, spelled as after cleaning if ``cleaned``."""
     candidates = [(name, "order_id") for name in (ORDERS, *ORDER_PARTS)] + list(LOOKUPS.values())
     keys = {(name, key): tables[name].select(key) for name, key in candidates if name in tables}
-    if cleaned:
-        keys = {source: normalize_text(values) for source, values in keys.items()}
-    return HotKeys(find_hot_keys(keys))
+    return HotKeys(find_hot_keys(keys, normalize_text if cleaned else None))
 
 
 def clean_for_joins(
     tables: Catalog, columns: Mapping[str, Sequence[str] | None], keep: Keep = materialize
 ) -> tuple[dict[str, DataFrame], HotKeys]:
     """Clean the given columns of raw tables, None meaning all, and find their hot keys in the meantime."""
-    steps = {name: partial(clean_table, tables[name], wanted, keep) for name, wanted in columns.items()}
+    steps = {name: partial(clean_table, tables[name], wanted, keep, _IDENTIFIERS) for name, wanted in columns.items()}
     cleaned = run_together(session_of(tables), {**steps, "hot keys": partial(hot_join_keys, tables, cleaned=True)})
     hot = cleaned.pop("hot keys")
     return cleaned, hot
@@ -102,5 +103,5 @@ def join_fact(tables: Catalog, hot: HotKeys) -> DataFrame:
     for name in ORDER_PARTS:
         if name in tables:
             fact = salted_join(fact, tables[name], "order_id", "left", hot_so_far, hot[name, "order_id"])
-            hot_so_far |= hot[name, "order_id"]
+            hot_so_far = {**hot[name, "order_id"], **hot_so_far}
     return fact

@@ -1,38 +1,49 @@
 """Equi-joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Collection, Hashable, Mapping, Sequence
+import math
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmood.functions.text import quoted
 from shopmood.operators.columns import stack
+from shopmood.session import session_of
 
 # A key with about this many rows is worth more than one task. The session setting overrides the default.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.shopmood.hotKeyRows"
 # Only the largest keys are salted. All others are joined as usual, where adaptive execution still splits them.
 MAX_HOT_KEYS = 512
-MAX_SLICES = 1024
+
+# Hot values of a key, as text, each with the number of slices to deal its rows into.
+Slices = Mapping[str, int]
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def find_hot_keys(keys: Mapping[Hashable, DataFrame]) -> dict[Hashable, frozenset[str]]:
-    """Find, as text, the hot values in each of several one-column tables.
+def find_hot_keys(
+    keys: Mapping[Hashable, DataFrame], respell: Callable[[DataFrame], DataFrame] | None = None
+) -> dict[Hashable, Slices]:
+    """Find the hot values in each of several one-column tables, after an optional ``respell`` step.
 
-    A thin sample is enough, because the answer only decides how a join is spread and never what it returns.
+    A thin sample is enough, because the answer only decides how a join is spread and never what it returns. A
+    table's hot values share its slices in proportion to their rows.
     """
-    spark = next(iter(keys.values())).sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    hot_rows = int(session_of(keys).conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    samples = [
-        table.sample(fraction, seed=0).toDF("key").selectExpr(f"{index} AS source", "string(key) AS key")
+    sampled = stack(
+        table.sample(fraction, seed=0).selectExpr(f"{index} AS source", f"string({quoted(table.columns[0])}) AS key")
         for index, table in enumerate(keys.values())
-    ]
-    counts = stack(samples).groupBy("source", "key").count()
+    )
+    counts = (respell(sampled) if respell else sampled).groupBy("source", "key").count()
     hot = counts.where(f"key IS NOT NULL AND count >= {hot_rows * fraction}")
     largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {name: frozenset(row.key for row in largest if row.source == index) for index, name in enumerate(keys)}
+    budget, found = _slice_budget(sampled), {}
+    for index, name in enumerate(keys):
+        rows = {row.key: row["count"] for row in largest if row.source == index}
+        found[name] = {value: math.ceil(budget * count / sum(rows.values())) for value, count in rows.items()}
+    return found
 
 
 def salted_join(
@@ -40,8 +51,8 @@ def salted_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    hot_left: Collection[str] = (),
-    hot_right: Collection[str] = (),
+    hot_left: Slices | None = None,
+    hot_right: Slices | None = None,
 ) -> DataFrame:
     """Give the rows of ``left.join(right, key, how)`` for an inner or left join, spreading hot keys over tasks.
 
@@ -51,22 +62,19 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    slices = _slice_count(left)
     salts = []
     if hot_right:
         salts.append("_right_slice")
-        is_hot = _is_among(key, hot_right)
-        right = right.withColumn("_right_slice", F.when(is_hot, _slice(right.columns, slices)).otherwise(0))
+        right = right.withColumn("_right_slice", _slice(right.columns, _slices_of(key, hot_right)))
         # Copying left rows only to slices that hold a match keeps a left join from inventing unmatched rows.
-        # The list has at most one row per hot key and slice.
-        occupied = right.where(is_hot).select(key, "_right_slice").distinct()
+        # The list has at most one row per slice, and the slices are bounded by `find_hot_keys`.
+        occupied = right.where(_slices_of(key, hot_right) > 1).select(key, "_right_slice").distinct()
         left = left.join(F.broadcast(occupied), key, "left").fillna({"_right_slice": 0})
     if hot_left:
         salts.append("_left_slice")
-        is_hot = _is_among(key, hot_left)
-        left = left.withColumn("_left_slice", F.when(is_hot, _slice(left.columns, slices)).otherwise(0))
-        last_slice = F.when(is_hot, slices - 1).otherwise(0)
-        right = right.withColumn("_left_slice", F.explode(F.sequence(F.lit(0), last_slice)))
+        slices = _slices_of(key, hot_left)
+        left = left.withColumn("_left_slice", _slice(left.columns, slices))
+        right = right.withColumn("_left_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
@@ -82,18 +90,21 @@ def side_by_side(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
 
 def join_back(counts: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Attach a group's statistics to each of its distinct values, in ``value``, spreading every group over tasks."""
-    sliced = counts.withColumn("_slice", _slice(["value"], _slice_count(counts)))
+    sliced = counts.withColumn("_slice", _slice(["value"], F.lit(_slice_budget(counts))))
     per_slice = sliced.select(*groups, "_slice").distinct().join(per_group, list(groups))
     return sliced.join(per_slice, [*groups, "_slice"]).drop("_slice")
 
 
-def _slice_count(table: DataFrame) -> int:
-    return min(MAX_SLICES, 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _slice_budget(table: DataFrame) -> int:
+    """Give a few slices per shuffle partition, so that hashing fills all partitions about evenly."""
+    return 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slice(columns: Sequence[str], slices: int) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(slices)).cast("int")
+def _slices_of(key: str, hot: Slices) -> Column:
+    value = F.col(key).cast("string")
+    per_value = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(value.isin(*hot), per_value[value]).otherwise(1)
 
 
-def _is_among(key: str, values: Collection[str]) -> Column:
-    return F.col(key).cast("string").isin(sorted(values))
+def _slice(columns: Sequence[str], slices: Column) -> Column:
+    return F.when(slices > 1, F.pmod(F.xxhash64(*map(quoted, columns)), slices).cast("int")).otherwise(0)

@@ -22,6 +22,12 @@ def load_source_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     return report.select("table_name", "column_name", "row_count", "null_count", "total_chars")
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each source table, the quickest sign of a short or doubled export."""
+    tables = read_catalog(spark, data_dir)
+    return quality.label_and_stack({name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()})
+
+
 def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw tables for emptiness, absent columns, repeated rows and rows without an order."""
     return quality.validate_tables(read_catalog(spark, data_dir))

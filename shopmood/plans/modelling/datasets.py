@@ -95,7 +95,7 @@ def encode_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = Scaling.fit(train, ["payment_value", "payment_installments"]).apply(payments)
     return scaled.select(
         "order_id",
-        F.col("payment_sequential").cast("bigint"),
+        "payment_sequential",
         "payment_type",
         "is_train",
         F.col("payment_value").alias("scaled_value"),

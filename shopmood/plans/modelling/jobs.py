@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmood.evaluation.regression import daily_comparison
 from shopmood.models import classifiers, score_models, settings
 from shopmood.models.preprocessing import score_predictors
 from shopmood.models.settings import Boosting, Search, Setting
@@ -17,7 +18,7 @@ from shopmood.models.training import TrainingSet, predict, save_model
 from shopmood.operators.behaviour import behaviour_matrix, customer_labels
 from shopmood.plans.inputs import LABEL_TABLES, master, output_folder, raw_fact, stored_master, unfilled_features
 from shopmood.session import run_together
-from shopmood.sources.storage import materialize, store
+from shopmood.sources.storage import exists, materialize, store
 
 FULL_SIZE = {
     "satisfaction_run": {"search": settings.FORECAST_SEARCH},
@@ -30,6 +31,7 @@ FULL_SIZE = {
     "dissatisfaction_classifier": {"setting": settings.CLASSIFIER},
     "churn_classifier": {"setting": settings.CLASSIFIER},
     "dissatisfaction_feature_ranking": {"setting": settings.CLASSIFIER},
+    "churn_feature_ranking": {"setting": settings.CLASSIFIER},
     "compare_feature_importances": {"setting": settings.CLASSIFIER},
 }
 
@@ -46,6 +48,14 @@ def train_score_forecast(
     return score_models.train_forecast(stored_master(spark, data_dir, folder, master_path), folder, search).rows
 
 
+def forecast_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the forecast in ``output_dir`` with actual scores day by day, training first if there is none."""
+    folder = output_folder(spark, output_dir)
+    if not exists(spark, f"{folder}/{score_models.FORECAST_TABLE}/_SUCCESS"):
+        train_score_forecast(spark, data_dir, folder)
+    return daily_comparison(spark.read.parquet(f"{folder}/{score_models.FORECAST_TABLE}"))
+
+
 def train_forest_with_holdout(
     spark: SparkSession,
     data_dir: str,
@@ -137,20 +147,30 @@ def dissatisfaction_feature_ranking(
     spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.QUICK_CLASSIFIER
 ) -> DataFrame:
     """Rank purchase, payment and delivery behaviour by its importance for predicting dissatisfaction."""
-    behaviour = materialize(behaviour_matrix(raw_fact(spark, data_dir)))
-    return classifiers.rank_features(behaviour, "dissatisfied", top, setting)
+    return classifiers.rank_features(_behaviour(spark, data_dir), "dissatisfied", top, setting)
+
+
+def churn_feature_ranking(
+    spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.QUICK_CLASSIFIER
+) -> DataFrame:
+    """Rank purchase, payment and delivery behaviour by its importance for predicting churn."""
+    return classifiers.rank_features(_behaviour(spark, data_dir), "churn_flag", top, setting)
 
 
 def compare_feature_importances(
     spark: SparkSession, data_dir: str, top: int = 30, setting: Boosting = settings.QUICK_CLASSIFIER
 ) -> DataFrame:
     """Compare which behaviour predicts dissatisfaction and which predicts churn."""
-    behaviour = materialize(behaviour_matrix(raw_fact(spark, data_dir)))
+    behaviour = _behaviour(spark, data_dir)
     labels = {"dissatisfied": "dissatisfied", "churn": "churn_flag"}
     fits = {name: partial(classifiers.rank_features, behaviour, label, top, setting) for name, label in labels.items()}
     return classifiers.compare_rankings(run_together(spark, fits))
 
 
+def _behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(behaviour_matrix(raw_fact(spark, data_dir)))
+
+
 def _classifier(spark: SparkSession, data_dir: str, output_dir: str | None, label: str, setting: Boosting) -> DataFrame:
     customers = materialize(customer_labels(raw_fact(spark, data_dir, LABEL_TABLES)))
     folder = f"{output_folder(spark, output_dir)}/{label}"

@@ -26,6 +26,11 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.score_distribution(master(spark, data_dir, SCORE))
 
 
+def monthly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all and satisfied customers per month of their last review."""
+    return satisfaction.monthly_review_counts(master(spark, data_dir, SCORE, "last_review_date"))
+
+
 def period_satisfaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all and satisfied customers per month, quarter and semester of their last review."""
     return satisfaction.period_satisfaction_counts(master(spark, data_dir, SCORE, "last_review_date"))

@@ -7,9 +7,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.session import run_together
+from shopmood.session import run_together, session_of
 from shopmood.sources.csv_files import read_export, write_csv
-from shopmood.sources.schemas import SCHEMAS, SOURCE_TABLES
+from shopmood.sources.folders import read_drop_folder, read_log_folder
+from shopmood.sources.schemas import DELIVERIES, RUN_LOG, SCHEMAS, SOURCE_TABLES
 from shopmood.sources.storage import exists, materialize
 
 log = logging.getLogger(__name__)
@@ -17,28 +18,27 @@ log = logging.getLogger(__name__)
 Catalog = Mapping[str, DataFrame]
 Result = TypeVar("Result")
 
+_FOLDER_READERS = {DELIVERIES: read_drop_folder, RUN_LOG: read_log_folder}
+
 
 class TableError(RuntimeError):
     """A step failed for one table of a catalog."""
 
 
-def session_of(tables: Catalog) -> SparkSession:
-    return next(iter(tables.values())).sparkSession
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<name>.parquet`` or else ``<name>.csv`` in a folder.
+    """Open ``<name>.parquet``, else ``<name>.csv``, else for deliveries and logs the plain files in ``<name>``.
 
     An export is converted to Parquet first: CSV with quoted line breaks cannot be split or pruned, so it is
     parsed only once.
     """
-    parquet = f"{folder}/{name}.parquet"
-    if exists(spark, parquet):
-        return spark.read.parquet(parquet)
-    export = f"{folder}/{name}.csv"
-    if exists(spark, export):
-        return materialize(read_export(spark, export, SCHEMAS[name]))
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    path = f"{folder}/{name}"
+    if exists(spark, f"{path}.parquet"):
+        return spark.read.parquet(f"{path}.parquet")
+    if exists(spark, f"{path}.csv"):
+        return materialize(read_export(spark, f"{path}.csv", SCHEMAS[name]))
+    if name in _FOLDER_READERS and exists(spark, path):
+        return _FOLDER_READERS[name](spark, path)
+    raise FileNotFoundError(f"{folder} holds no table {name}")
 
 
 def read_catalog(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:

@@ -51,7 +51,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    first = spark.read.text(path, lineSep="\n").first()
+    first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
     if first is None:
         raise ValueError(f"{path} has no header")
     line = first.value.removeprefix("\ufeff")

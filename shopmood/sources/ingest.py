@@ -33,7 +33,7 @@ def check_deliveries(deliveries: DataFrame) -> DataFrame:
     status = (
         F.when(body.isNull(), "unreadable")
         .when(required.isNull(), "unknown_feed")
-        .when(~csv_text.is_well_formed(body) | csv_text.has_record_wider_than(body, F.size(header)), "malformed")
+        .when(~csv_text.is_well_formed(body, F.size(header)), "malformed")
         .when(F.size("lines") < 2, "empty")
         .when(F.size(F.array_except(required, header)) > 0, "missing_column")
         .otherwise(OK)
@@ -76,13 +76,13 @@ def split_records(deliveries: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
     """Map one feed's `split_records` onto its table's columns and types, by header name."""
-    columns = []
-    for field in SCHEMAS[feed]:
-        text = null_if_missing(F.col(field.name))
-        parse = _PARSERS.get(field.dataType)
-        columns.append((parse(text) if parse else text).alias(field.name))
+    schema = SCHEMAS[feed]
     valid = records.where((F.col("feed") == feed) & F.col("record_no").isNotNull())
-    return valid.select(*keep, *(_field(name).alias(name) for name in SCHEMAS[feed].names)).select(*keep, *columns)
+    texts = valid.select(*keep, *(_field(name).alias(name) for name in schema.names))
+    present = texts.withColumns({name: null_if_missing(F.col(name)) for name in schema.names})
+    return present.withColumns(
+        {field.name: _PARSERS[field.dataType](field.name) for field in schema if field.dataType in _PARSERS}
+    )
 
 
 def names_an_order() -> Column:

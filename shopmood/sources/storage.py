@@ -20,6 +20,9 @@ from shopmood.session import run_together
 # Computes a table once and returns it in a form that is cheap to read again.
 Keep = Callable[[DataFrame], DataFrame]
 
+# Intermediate tables are mostly ids and amounts, where building dictionaries takes a third of the write time.
+_SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may leave it unset."""
@@ -39,12 +42,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def store(table: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def store(table: DataFrame, path: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Write a table as Parquet, replacing an earlier one, and return the written rows.
 
     Passing ``spark`` reads them in that session, which takes a micro-batch out of its stream's fixed settings.
     """
-    table.write.parquet(path, mode="overwrite")
+    table.write.options(**options).parquet(path, mode="overwrite")
     return (spark or table.sparkSession).read.schema(table.schema).parquet(path)
 
 
@@ -57,7 +60,7 @@ def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str)
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it on shared storage until the application ends."""
     folder = fresh_folder(table.sparkSession, "table")
-    stored = store(table, folder)
+    stored = store(table, folder, **_SHORT_LIVED)
     files, path = _locate(table.sparkSession, folder)
     files.deleteOnExit(path)
     return stored
@@ -70,7 +73,7 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
     files, path = _locate(spark, folder)
     files.mkdirs(path)
     try:
-        yield lambda table: store(table, f"{folder}/{uuid.uuid4().hex}", spark)
+        yield lambda table: store(table, f"{folder}/{uuid.uuid4().hex}", spark, **_SHORT_LIVED)
     finally:
         files.delete(path, True)
 

@@ -8,28 +8,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmood.sources.snapshots import Snapshots, upsert
-from shopmood.sources.storage import exists
+from shopmood.sources.storage import exists, store
 
 # Takes a micro-batch and its number.
 ApplyBatch = Callable[[DataFrame, int], None]
 
 
 def open_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that arrive in a folder as a stream."""
-    reader = spark.readStream.schema(schema)
+    """Read the Parquet files that arrive in or below a folder as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def backfill_stream(history: DataFrame, schema: StructType, folder: str, batches: int) -> DataFrame:
     """Seed an arrival folder with an existing table, and open it as a stream of about ``batches`` batches.
 
-    The folder is seeded only once. Files added to it later are read after the history.
+    The table is copied once, to the subfolder ``history``. Files added to the folder later are read after it.
     """
-    spark = history.sparkSession
-    if not exists(spark, f"{folder}/_SUCCESS"):
-        rows_per_file = math.ceil(history.count() / batches)
-        history.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    spark, seed = history.sparkSession, f"{folder}/history"
+    if not exists(spark, f"{seed}/_SUCCESS"):
+        store(history, seed, maxRecordsPerFile=str(math.ceil(history.count() / batches)))
+    files = len(spark.read.schema(schema).parquet(seed).inputFiles())
     return open_stream(spark, folder, schema, math.ceil(files / batches))
 
 

@@ -7,7 +7,7 @@ from shopmood.operators.columns import stack
 from shopmood.sources.deliveries import RECENCY, current_deliveries
 from shopmood.sources.ingest import names_an_order, split_records, store_records
 from shopmood.sources.snapshots import Snapshots
-from shopmood.sources.storage import store
+from shopmood.sources.storage import exists, store, touch
 from shopmood.streaming.arrivals import catch_up, publishing
 
 
@@ -35,7 +35,10 @@ def follow_deliveries(deliveries: DataFrame, folder: str) -> DataFrame | None:
     files = snapshots.read("files")
     if files is None:
         return None
-    store_records(records_in_force(spark, folder), f"{folder}/tables")
+    up_to_date = f"{folder}/tables/_VERSION_{snapshots.latest()}"
+    if not exists(spark, up_to_date):
+        store_records(records_in_force(spark, folder), f"{folder}/tables")
+        touch(spark, up_to_date)
     return files.drop("modified_at")
 
 

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # This zone's clocks skipped midnight, which exposes any time that leaks through the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -147,8 +147,9 @@ def awkward_tables(seed: int = 7, orders: int = 90) -> Tables:
         GEOLOCATION: [point() for _ in range(40)] + [{}],
     }
     repeated = {name: rows + draw.choices(rows, k=len(rows) // 6) + [rows[2]] * 4 for name, rows in tables.items()}
+    english = {"casa": "house", " casa": "home", "jardim": "yard"}
     return repeated | {
-        TRANSLATIONS: [row(TRANSLATIONS, *names) for names in (("casa", "house"), (" casa", "home"), ("jardim", "yard"))],
+        TRANSLATIONS: [row(TRANSLATIONS, *names) for names in english.items()],
         DELIVERIES: awkward_deliveries(),
         RUN_LOG: [row(RUN_LOG, number, pick("a.log", "a.log", "b.log"), pick(*_LOG_LINES)) for number in range(60)]
         + [row(RUN_LOG, 60, "quiet.log", "nothing happened")],

@@ -1,9 +1,10 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shopmood.plans.statements import statement
 from shopmood.sources.schemas import SCHEMAS
 
 
@@ -59,6 +61,17 @@ def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(folder: str, name: str) -> pa.Table:
+    """Run one of the library's SQL statements over a folder of tables."""
+    return duckdb_views(folder).sql(statement(name)).to_arrow_table()
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(table: DataFrame) -> list[tuple]:
     """Give a small table's rows in a fixed order."""
     return sorted(map(tuple, table.collect()), key=_sort_key)

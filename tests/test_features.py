@@ -10,11 +10,10 @@ from shopmood.operators.satisfaction import satisfaction_kpis
 from shopmood.operators.weighted_fact import WeightedFact
 from shopmood.plans.features import jobs
 from shopmood.plans.inputs import BEHAVIOUR_TABLES, LABEL_TABLES
-from shopmood.plans.statements import statement
 from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, SCORE
 from tests import marketplace
-from tests.support import assert_same_rows, duckdb_views, spark_table, tuples
+from tests.support import assert_same_rows, physical_plan, spark_table, stated, tuples
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +47,12 @@ def test_features_count_every_combination_of_items_and_payments(fact):
     assert customers.customer_features(fact).orderBy("customer_id").select(*expected).toArrow().to_pydict() == expected
 
 
+def test_unwanted_features_are_never_computed(fact):
+    plan = physical_plan(customers.customer_features(fact).select(SCORE))
+    assert "review_score" in plan
+    assert not any(column in plan for column in ("price", "payment_value", "delivery_time_days"))
+
+
 def test_unused_payment_methods_have_no_row(fact):
     assert tuples(payment_method_ratios(fact)) == [
         ("c1", "credit_card", 2, 0.5),
@@ -103,12 +108,14 @@ def test_an_order_with_billions_of_combinations_is_never_multiplied_out(tables):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("names", "stated"), [(LABEL_TABLES, "review_item_rows"), (BEHAVIOUR_TABLES, "behaviour_rows")])
-def test_any_subset_of_raw_tables_can_be_joined(spark, awkward_dir, names, stated):
+@pytest.mark.parametrize(
+    ("names", "name"), [(LABEL_TABLES, "review_item_rows"), (BEHAVIOUR_TABLES, "behaviour_rows")]
+)
+def test_any_subset_of_raw_tables_can_be_joined(spark, awkward_dir, names, name):
     raw = read_catalog(spark, awkward_dir, names)
     columns = ["order_id", "customer_id", "review_id", "order_item_id", "product_category_name"]
     joined = facts.join_fact(raw, facts.hot_join_keys(raw, cleaned=False)).where("customer_id IS NOT NULL")
-    expected = duckdb_views(awkward_dir).sql(statement(stated)).to_arrow_table().select(columns)
+    expected = stated(awkward_dir, name).select(columns)
     assert_same_rows(joined.select(*columns), expected)
 
 

@@ -8,11 +8,12 @@ from datetime import datetime
 import pytest
 
 from shopmood.plans.intake import jobs
-from shopmood.sources import deliveries, ingest
-from shopmood.sources.schemas import DELIVERIES, FEEDS, ORDERS, PAYMENTS, REVIEWS, SCHEMAS, TIME
+from shopmood.sources import ingest
+from shopmood.sources.catalog import read_table
+from shopmood.sources.schemas import DELIVERIES, FEEDS, ORDERS, PAYMENTS, REVIEWS, RUN_LOG, SCHEMAS, TIME
 from tests import slow_ingest
 from tests.marketplace import header, row
-from tests.support import assert_same_rows, read_rows, spark_table, tuples
+from tests.support import assert_same_rows, read_rows, session_settings, spark_table, tuples
 
 BOTH_FOLDERS = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"], indirect=True)
 
@@ -104,7 +105,8 @@ def test_ingest_stores_quarantines_and_doubles_nothing(spark, awkward_dir, tmp_p
     for feed in FEEDS:
         read, stored = list(expected_records(files, feed)), slow_ingest.stored_records(files, feed)
         assert_same_rows(read_rows(written, feed), stored)
-        counts = {"files": len({r["file_name"] for r in read}), "stored": len(stored), "rejected": len(read) - len(stored)}
+        loaded = {record["file_name"] for record in read}
+        counts = {"files": len(loaded), "stored": len(stored), "rejected": len(read) - len(stored)}
         expected += [
             {"feed": feed, "column_name": name, **counts, "null_count": sum(r[name] is None for r in stored)}
             for name in SCHEMAS[feed].names
@@ -120,15 +122,26 @@ def test_ingest_stores_quarantines_and_doubles_nothing(spark, awkward_dir, tmp_p
 
 def test_drop_folder_files_become_deliveries(spark, tmp_path):
     content = f"\ufeff{header(PAYMENTS)}\r\no1,1,voucher,1,2.5\r\n".encode()
+    (tmp_path / DELIVERIES).mkdir()
     # Made-up files: a valid one, one that is not UTF-8, and one of no feed.
     for name, data in (("order_payments 1.csv", content), ("order_items_2.csv", b"\xff\xfe"), ("notes.csv", b"a\nb")):
-        (tmp_path / name).write_bytes(data)
-        os.utime(tmp_path / name, (1_500_000_000, 1_500_000_000))
-    landed = deliveries.read_drop_folder(spark, str(tmp_path))
-    assert tuples(ingest.validation_report(landed).select("file_name", "status")) == [
+        (tmp_path / DELIVERIES / name).write_bytes(data)
+        os.utime(tmp_path / DELIVERIES / name, (1_514_764_800, 1_514_764_800))
+    assert tuples(jobs.validate_landed_files(spark, str(tmp_path)).select("file_name", "status")) == [
         ("notes.csv", "unknown_feed"),
         ("order_items_2.csv", "unreadable"),
         ("order_payments 1.csv", "ok"),
     ]
-    manifest = deliveries.file_manifest(landed.where(f"feed = '{PAYMENTS}'")).select("modified_at", "size_bytes", "md5")
-    assert tuples(manifest) == [(datetime(2017, 7, 14, 2, 40), len(content), hashlib.md5(content).hexdigest())]
+    manifest = jobs.file_manifest(spark, str(tmp_path)).select("file_name", "modified_at", "size_bytes", "md5")
+    assert tuples(manifest)[-1][1:] == (datetime(2018, 1, 1), len(content), hashlib.md5(content).hexdigest())
+
+
+def test_log_files_keep_their_line_order_when_read_in_blocks(spark, tmp_path):
+    # Made-up log lines.
+    logs = {"long.log": [f"INFO step {number}" if number % 7 else "" for number in range(500)], "short.log": ["ERROR"]}
+    (tmp_path / RUN_LOG).mkdir()
+    for name, lines in logs.items():
+        (tmp_path / RUN_LOG / name).write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_table(spark, str(tmp_path), RUN_LOG).toPandas().sort_values("line_id")
+    assert read.groupby("log_name")["line"].agg(list).to_dict() == logs

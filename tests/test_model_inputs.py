@@ -24,7 +24,8 @@ def test_a_period_includes_the_whole_of_its_last_day(spark):
     split = splits.forecast_split(master).select("customer_id", "split", "was_repaired")
     assert tuples(split) == [(1, "train", False), (2, "test", False), (3, "future", True)]
     assert splits.forecast_split(master, default_date=None).count() == 2
-    assert splits.split_sizes(splits.holdout_split(master), splits.HOLDOUT_PERIODS) == {"train": 2, "test": 0, "holdout": 0}
+    sizes = splits.split_sizes(splits.holdout_split(master), splits.HOLDOUT_PERIODS)
+    assert sizes == {"train": 2, "test": 0, "holdout": 0}
 
 
 @pytest.mark.parametrize("split", [splits.random_split, splits.stratified_split])
@@ -93,7 +94,8 @@ def test_scaling_uses_the_population_deviation_and_can_be_kept(spark, tmp_path):
 
 def test_features_are_scaled_numbers_then_categories(spark):
     columns = "n int, x double, method string"
-    model = preprocessing.fit_preprocessing(small_table(spark, [(0, 1.0, "b"), (1, 3.0, "a")], columns), ["method", "x"])
+    train = small_table(spark, [(0, 1.0, "b"), (1, 3.0, "a")], columns)
+    model = preprocessing.fit_preprocessing(train, ["method", "x"])
     unseen = small_table(spark, [(0, 1.0, "a"), (1, 4.0, "b"), (2, None, "z"), (3, 2.0, None)], columns)
     vectors = [row.features.toArray().tolist() for row in model.transform(unseen).orderBy("n").collect()]
     assert vectors == [[-1, 1, 0], [2, 0, 1], [0, 0, 0], [0, 0, 0]]

@@ -16,7 +16,7 @@ from shopmood.models.settings import FORECAST_SEARCH, Boosting, Search, grid
 from shopmood.models.training import TrainingSet, predict
 from shopmood.plans.modelling import jobs
 from shopmood.sources.master_file import read_master, write_master
-from shopmood.sources.schemas import SCORE
+from shopmood.sources.schemas import ORDERS, SCORE
 from shopmood.sources.storage import materialize
 from tests.support import assert_same_rows, read_rows, tuples
 
@@ -101,8 +101,8 @@ def test_too_few_customers_give_no_cross_validation(sample_master, tmp_path):
 
 def test_settings_that_share_a_fit_score_as_if_fitted_alone(planted):
     rows = planted.withColumn("fold", splits.random_fold(2))
-    predictors, short = ["signal", "other"], Boosting(trees=2, depth=2, rate=0.1)
-    shared = TrainingSet(rows, predictors, "churn_flag").cross_validate([short, Boosting(trees=4, depth=2, rate=0.1)])[0]
+    predictors, (short, long) = ["signal", "other"], grid(Boosting, trees=(2, 4), depth=(2,), rate=(0.1,))
+    shared = TrainingSet(rows, predictors, "churn_flag").cross_validate([short, long])[0]
     alone = []
     for fold in range(2):
         model = TrainingSet(rows.where(f"fold != {fold}"), predictors, "churn_flag").fit(short)
@@ -123,7 +123,9 @@ def test_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, master_pa
     assert squared_error(reviewed["actual"], reviewed["predicted"]) < squared_error(reviewed["actual"], mean) / 2
 
     reloaded = score_models.score_with_model(read_master(spark, master_path), f"{tmp_path}/model")
-    assert set(tuples(forecast.select("customer_id", "predicted"))) <= set(tuples(reloaded.select("customer_id", "predicted")))
+    assert rows["predicted"].to_dict().items() <= dict(reloaded.select("customer_id", "predicted").collect()).items()
+    daily = jobs.forecast_by_day(spark, "unused", str(tmp_path)).selectExpr("string(review_day)", "predicted_mean")
+    assert dict(daily.collect()) == pytest.approx(rows.groupby("review_day")["predicted"].mean().to_dict())
     (report,) = read_rows(tmp_path, "tuning_report")
     assert json.loads(report["best_params"])["trees"] >= 10
     assert min(report["cv_r2"], report["test_r2"]) > 0.5
@@ -187,7 +189,7 @@ def test_a_saved_model_predicts_exactly_as_before(spark, sample_dir, sample_mast
 
 def test_leak_free_model_is_measured_beside_the_training_mean(spark, sample_dir, tmp_path):
     rows = jobs.leak_free_score_model(spark, sample_dir, str(tmp_path), TINY).toPandas()
-    reported = {row["of"]: row["mse"] for row in read_rows(f"{tmp_path}/leak_free", "test_metrics")}
+    reported = {row["guess"]: row["mse"] for row in read_rows(f"{tmp_path}/leak_free", "test_metrics")}
     assert rows["baseline"].nunique() == 1
     assert reported["baseline"] == pytest.approx(squared_error(rows["actual"], rows["baseline"]))
     assert reported["model"] == pytest.approx(squared_error(rows["actual"], rows["predicted"]))
@@ -225,7 +227,7 @@ def test_classifier_copes_with_a_single_class(planted, label):
 @pytest.mark.parametrize("job", [jobs.dissatisfaction_classifier, jobs.churn_classifier])
 def test_classifier_jobs_score_every_customer_of_awkward_data(spark, awkward_dir, job):
     rows = job(spark, awkward_dir, setting=TINY).toPandas()
-    assert set(rows["customer_id"]) == {order["customer_id"] for order in read_rows(awkward_dir, "shop_orders")} - {None}
+    assert set(rows["customer_id"]) == {order["customer_id"] for order in read_rows(awkward_dir, ORDERS)} - {None}
     assert rows["probability"].between(0, 1).all()
     assert (rows["predicted"] == (rows["probability"] > 0.5)).all()
 
@@ -235,14 +237,16 @@ def test_importances_point_to_the_planted_causes(planted):
     shares = {row.feature: row.importance for row in ranking.orderBy("importance_rank").collect()}
     assert next(iter(shares)) == "signal"
     assert (sum(shares.values()), shares["flat"]) == (pytest.approx(1), 0)
-    rankings = {"a": ranking.where("importance_rank = 1"), "b": classifiers.rank_features(planted, "churn_flag", 1, TINY)}
+    churn = classifiers.rank_features(planted, "churn_flag", top=1, setting=TINY)
+    rankings = {"a": ranking.where("importance_rank = 1"), "b": churn}
     compared = classifiers.compare_rankings(rankings).selectExpr("feature", "importance_a > 0", "importance_b > 0")
     assert tuples(compared) == [("other", False, True), ("signal", True, False)]
 
 
-def test_importance_jobs_cover_all_behaviour_features(spark, sample_dir):
-    ranking = jobs.dissatisfaction_feature_ranking(spark, sample_dir, setting=TINY).toPandas().set_index("feature")
+def test_importance_jobs_agree_and_cover_all_behaviour_features(spark, sample_dir):
     compared = jobs.compare_feature_importances(spark, sample_dir, setting=TINY).toPandas().set_index("feature")
-    assert list(ranking["importance_rank"]) == list(range(1, 19))
     assert list(compared.sum()) == pytest.approx([1, 1])
-    assert compared["importance_dissatisfied"].to_dict() == pytest.approx(ranking["importance"].to_dict())
+    for job, name in ((jobs.dissatisfaction_feature_ranking, "dissatisfied"), (jobs.churn_feature_ranking, "churn")):
+        ranking = job(spark, sample_dir, setting=TINY).toPandas().set_index("feature")
+        assert list(ranking["importance_rank"]) == list(range(1, 19))
+        assert compared[f"importance_{name}"].to_dict() == pytest.approx(ranking["importance"].to_dict())

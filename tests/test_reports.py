@@ -5,12 +5,11 @@ import pytest
 
 from shopmood.cli import JOBS, main
 from shopmood.operators.quality import validate_tables
-from shopmood.plans.statements import statement
 from shopmood.sources.catalog import TableError, export_catalog, read_catalog
 from shopmood.sources.master_file import read_master
 from shopmood.sources.schemas import INTEGER, ITEMS, NUMBER, ORDERS, SCHEMAS, SOURCE_TABLES
 from tests import marketplace
-from tests.support import assert_same_rows, duckdb_views, read_rows, tuples, write_tables
+from tests.support import assert_same_rows, read_rows, stated, tuples, write_tables
 
 CLEANED_AS = dict(
     zip(
@@ -21,10 +20,6 @@ CLEANED_AS = dict(
 )
 
 
-def stated(folder, name):
-    return duckdb_views(folder).sql(statement(name)).to_arrow_table()
-
-
 def distinct_values(folder, table, column):
     """Give a column of a table's distinct rows, with NaN as None."""
     rows = {tuple(value if value == value else None for value in row.values()) for row in read_rows(folder, table)}

@@ -96,7 +96,7 @@ def test_rows_are_numbered_across_ranges(skewed):
 def test_salted_join_equals_plain_join(spark, how, hot_left, hot_right):
     left = small_table(spark, enumerate([1] * 40 + [2, 2, 3, 5, None]), "a int, k int")
     right = small_table(spark, enumerate([1] * 7 + [2] * 50 + [4, 5, None]), "b int, k int")
-    joined = salted_join(left, right, "k", how, set(hot_left), set(hot_right))
+    joined = salted_join(left, right, "k", how, dict.fromkeys(hot_left, 5), dict.fromkeys(hot_right, 16))
     assert_same_rows(joined, left.join(right, "k", how))
 
 
@@ -104,7 +104,7 @@ def test_a_hot_key_is_found_and_spread_over_tasks(spark):
     facts = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS k")
     lookup = spark.range(600_000).selectExpr("id AS k")
     hot = find_hot_keys({"facts": facts.select("k"), "lookup": lookup})
-    assert hot == {"facts": {"7"}, "lookup": set()}
+    assert hot == {"facts": {"7": 32}, "lookup": {}}
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(facts.join(lookup, "k")) > 0.4
         assert largest_task_share(salted_join(facts, lookup, "k", hot_left=hot["facts"])) < 0.2

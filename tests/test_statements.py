@@ -1,18 +1,23 @@
 """Every job that has a SQL statement returns the same rows as that statement does in DuckDB."""
 
+import re
+
 import pytest
 
 from shopmood.cli import JOBS
-from shopmood.plans.statements import FOLDER, statement
+from shopmood.plans.statements import FOLDER
 from shopmood.sources.schemas import ITEMS, PAYMENTS, REVIEWS
 from tests import marketplace
-from tests.support import assert_same_rows, duckdb_views, write_tables
+from tests.support import assert_same_rows, physical_plan, stated, write_tables
 
 STATED_JOBS = sorted(JOBS.keys() & {path.stem for path in FOLDER.rglob("*.sql")})
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set|percentile")
 
 
 def assert_matches_statement(spark, name, folder):
-    assert_same_rows(JOBS[name](spark, folder), duckdb_views(folder).sql(statement(name)).to_arrow_table())
+    result = JOBS[name](spark, folder)
+    assert not UNSCALABLE.search(physical_plan(result))
+    assert_same_rows(result, stated(folder, name))
 
 
 @pytest.mark.usefixtures("features_built_once")

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopmood.cli import JOBS
-from shopmood.plans.statements import statement
 from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, ORDERS, REVIEWS, RUN_LOG
 from shopmood.sources.snapshots import Snapshots
@@ -15,15 +14,11 @@ from shopmood.streaming import master_refresh
 from shopmood.streaming.master_refresh import MasterStore
 from tests import marketplace, slow_ingest
 from tests.marketplace import row
-from tests.support import arrow_table, assert_same_rows, duckdb_views, read_rows, spark_table, write_tables
+from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, write_tables
 
 TABLES = marketplace.awkward_tables()
 
 
-def stated(folder, name):
-    return duckdb_views(folder).sql(statement(name)).to_arrow_table()
-
-
 def fail_once_at_publication(monkeypatch, version, after):
     """Stand in for a machine that is lost just before, or just after, it publishes a version."""
     publish = Snapshots.publish
@@ -128,7 +123,8 @@ def test_a_small_refresh_recomputes_only_touched_customers(spark, monkeypatch, t
         refresh(arrivals)
         tables |= {feed: tables[feed] + rows for feed, rows in arrivals.items()}
         assert recomputed[-1] == touched
-        assert_same_rows(master_store.master(), stated(write_tables(tmp_path / str(number), tables), "build_master_table"))
+        so_far = write_tables(tmp_path / str(number), tables)
+        assert_same_rows(master_store.master(), stated(so_far, "build_master_table"))
 
 
 def test_rows_ahead_of_any_order_leave_an_empty_master_table(spark, tmp_path):
