@@ -36,6 +36,10 @@ class Weighted:
         """Average a column; the mean of a constant is exactly that constant."""
         return F.expr(f"if({_is_constant(column)}, double(min({quoted(column)})), {self._mean(column)})")
 
+    def whole_mean(self, column: str) -> Column:
+        """Average whole numbers or halves. Their sums are exact, so this needs half the state of `mean`."""
+        return F.expr(self._mean(column))
+
     def co_moment(self, first: str, second: str) -> Column:
         """Sum the products of two columns' distances from their means. Both must be null in the same rows."""
         return F.expr(self._co_moment(first, second))

@@ -47,24 +47,26 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def strip(text: Column | str) -> Column:
+def strip(column: str) -> Column:
     """Remove all Unicode white space from both ends; Spark's ``trim`` removes only spaces."""
-    text = F.col(text) if isinstance(text, str) else text
-    # Most values are unpadded ASCII, and seeing that is several times cheaper than trimming by a character list.
-    return F.when(text.rlike(r"\A[!-~][ -~]*+(?<! )\z"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    text = quoted(column)
+    # Most values start and end with a visible ASCII character. Seeing that is far cheaper than trimming by a list.
+    unpadded = f"{text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN binary('!') AND binary('~')"
+    return F.expr(f"if({unpadded}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def null_if_missing(text: Column) -> Column:
     """Turn empty text and the missing-value words into null."""
-    return F.when(~F.array_contains(F.expr(f"array{MISSING_WORDS}"), text), text)
+    too_long = F.octet_length(text) > max(map(len, MISSING_WORDS))
+    return F.when(too_long | ~F.array_contains(F.expr(f"array{MISSING_WORDS}"), text), text)
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(column: str) -> Column:
     """Read an optional minus and digits, perhaps padded. Anything else, or an overflow, is null."""
-    return F.regexp_extract(strip(text), r"\A-?[0-9]+\z", 0).try_cast("bigint")
+    return F.regexp_extract(strip(column), r"\A-?[0-9]+\z", 0).try_cast("bigint")
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(column: str) -> Column:
     """Read a plain decimal such as ``-12.50``, perhaps padded. Anything else, or an overflow, is null."""
-    number = F.regexp_extract(strip(text), r"\A-?[0-9]+(?:\.[0-9]+)?\z", 0).try_cast("double")
+    number = F.regexp_extract(strip(column), r"\A-?[0-9]+(?:\.[0-9]+)?\z", 0).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)

@@ -10,9 +10,9 @@ from shopmood.functions.text import quoted, strip
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(column: str) -> Column:
     """Read a real ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``, perhaps padded. Anything else is null."""
-    return F.regexp_extract(strip(text), _TIME_TEXT, 0).try_cast("timestamp_ntz")
+    return F.regexp_extract(strip(column), _TIME_TEXT, 0).try_cast("timestamp_ntz")
 
 
 def time_literal(moment: date | datetime) -> Column:

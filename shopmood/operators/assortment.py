@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmood.functions.aggregates import WEIGHT, weighted
+from shopmood.functions.aggregates import WEIGHT, unweighted, weighted
 from shopmood.functions.ratios import smoothed_ratio
 from shopmood.functions.scores import flag
 from shopmood.operators.joins import join_back, side_by_side
@@ -12,33 +12,39 @@ from shopmood.operators.weighted_fact import WeightedFact
 from shopmood.sources.schemas import ITEMS, PRODUCTS
 
 PRODUCT_SIZE_COLUMNS = ("product_id", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+# The fact columns that each table is computed from.
+PRODUCT_INPUTS = ("order_id", "product_id", "price", "review_score")
+SELLER_INPUTS = (*PRODUCT_INPUTS, "seller_id", "delivery_time_days", "was_late")
 
 # Added to a denominator that may be 0.
 SMOOTHING = 1e-6
 
 _GRAMS = "product_weight_g"
-_REVIEW_FEATURES = ("mean", "std", "min", "max", "count", "skew", "kurt")
+_VOLUME = "product_length_cm * product_height_cm * product_width_cm AS volume"
 
 
 def product_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
     """Give 26 price, size and review features per sold product, over fact rows. ``products`` is cleaned."""
-    sales = _sized_items(fact, products).groupBy("product_id").agg(
+    sales = fact.rows(ITEMS).groupBy("product_id").agg(
+        weighted.rows().alias("rows"),
         weighted.mean("price").alias("prod_price_mean"),
         weighted.std("price").alias("prod_price_std"),
         F.max("price").alias("prod_price_max"),
         F.min("price").alias("prod_price_min"),
-        weighted.mean(_GRAMS).alias("prod_weight_mean"),
-        weighted.std(_GRAMS).alias("prod_weight_std"),
-        F.max(_GRAMS).alias("prod_weight_max"),
-        F.min(_GRAMS).alias("prod_weight_min"),
-        weighted.mean("product_length_cm").alias("prod_length_mean"),
-        weighted.mean("product_height_cm").alias("prod_height_mean"),
-        weighted.mean("product_width_cm").alias("prod_width_mean"),
-        weighted.mean("volume").alias("prod_volume_mean"),
-        weighted.std("volume").alias("prod_volume_std"),
-        (weighted.total("is_heavy") / weighted.rows()).alias("prod_is_heavy"),
     )
-    return _with_reviews(sales, fact, "product_id", "prod").withColumns(
+    reviews = score_shape(fact.reviewed_items(), "product_id")
+    features = side_by_side("product_id", sales, _product_sizes(products), reviews).selectExpr(
+        "product_id",
+        *("prod_price_mean", "prod_price_std", "prod_price_max", "prod_price_min"),
+        "prod_weight_mean",
+        "sqrt(try_divide(weight_variance * rows, rows - 1)) AS prod_weight_std",
+        *("prod_weight_max", "prod_weight_min", "prod_length_mean", "prod_height_mean", "prod_width_mean"),
+        "prod_volume_mean",
+        "sqrt(try_divide(volume_variance * rows, rows - 1)) AS prod_volume_std",
+        "coalesce(heavy_share, 0) AS prod_is_heavy",
+        *_review_features("prod"),
+    )
+    return features.withColumns(
         {
             "prod_price_per_weight": smoothed_ratio("prod_price_mean", "prod_weight_mean", SMOOTHING),
             "prod_volume_per_weight": smoothed_ratio("prod_volume_mean", "prod_weight_mean", SMOOTHING),
@@ -51,27 +57,38 @@ def product_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
 
 def seller_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
     """Give 27 range, price, review, size and delivery features per seller, over fact rows."""
-    sales = _sized_items(fact, products).groupBy("seller_id").agg(
-        F.count_distinct("product_id").alias("seller_num_products"),
-        weighted.rows().alias("seller_total_orders"),
+    sales = fact.rows(ITEMS).groupBy("seller_id").agg(
         weighted.mean("price").alias("seller_avg_price"),
         weighted.std("price").alias("seller_price_std"),
         F.max("price").alias("seller_price_max"),
         F.min("price").alias("seller_price_min"),
+        weighted.whole_mean("delivery_time_days").alias("seller_avg_delivery"),
+        F.max("delivery_time_days").cast("double").alias("seller_max_delivery"),
+        weighted.whole_mean("was_late").alias("seller_late_ratio"),
+    )
+    # Sizes are looked up once per seller and product instead of once per sale.
+    offers = fact.rows(ITEMS).groupBy("seller_id", "product_id").agg(weighted.rows().alias(WEIGHT))
+    ranges = offers.groupBy("seller_id").agg(
+        F.count("product_id").alias("seller_num_products"), weighted.rows().alias("seller_total_orders")
+    )
+    sized = fact.with_dimension(offers, PRODUCTS, products.selectExpr("product_id", _GRAMS, _VOLUME))
+    sizes = sized.groupBy("seller_id").agg(
         weighted.mean(_GRAMS).alias("seller_weight_mean"),
         weighted.std(_GRAMS).alias("seller_weight_std"),
         F.max(_GRAMS).alias("seller_weight_max"),
         F.min(_GRAMS).alias("seller_weight_min"),
-        weighted.mean("delivery_time_days").alias("seller_avg_delivery"),
-        F.max("delivery_time_days").cast("double").alias("seller_max_delivery"),
-        weighted.mean("was_late").alias("seller_late_ratio"),
         weighted.mean("volume").alias("seller_volume_mean"),
         weighted.std("volume").alias("seller_volume_std"),
     )
-    sizes_start = sales.columns.index("seller_weight_mean")
-    reviews = [f"seller_review_{name}" for name in _REVIEW_FEATURES]
-    features = _with_reviews(sales, fact, "seller_id", "seller")
-    return features.selectExpr(*sales.columns[:sizes_start], *reviews, *sales.columns[sizes_start:]).withColumns(
+    reviews = score_shape(fact.reviewed_items(), "seller_id")
+    features = side_by_side("seller_id", sales, ranges, sizes, reviews).selectExpr(
+        *("seller_id", "seller_num_products", "seller_total_orders"),
+        *("seller_avg_price", "seller_price_std", "seller_price_max", "seller_price_min"),
+        *_review_features("seller"),
+        *("seller_weight_mean", "seller_weight_std", "seller_weight_max", "seller_weight_min"),
+        *("seller_avg_delivery", "seller_max_delivery", "seller_late_ratio", "seller_volume_mean", "seller_volume_std"),
+    )
+    return features.withColumns(
         {
             "seller_price_per_product": smoothed_ratio("seller_avg_price", "seller_num_products", SMOOTHING),
             "seller_volume_per_weight": smoothed_ratio("seller_volume_mean", "seller_weight_mean", SMOOTHING),
@@ -111,21 +128,28 @@ def approx_seller_reach(items: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return items.where("seller_id IS NOT NULL").groupBy("seller_id").agg(F.count("*").alias("units"), *estimates)
 
 
-def _sized_items(fact: WeightedFact, products: DataFrame) -> DataFrame:
-    # Every sale of a product pairs with each of that product's rows, usually just one. So whether a row is
-    # heavier than the product's mean over fact rows can be read off the product table alone.
+def _product_sizes(products: DataFrame) -> DataFrame:
+    """Describe each product's rows in the product table, usually just one.
+
+    Every sale pairs with each of those rows alike, so their means and variances are those over the fact rows.
+    """
     same_product = Window.partitionBy("product_id")
     mean_grams = F.greatest(F.avg(_GRAMS).over(same_product), F.min(_GRAMS).over(same_product))
-    sizes = products.select(
-        *PRODUCT_SIZE_COLUMNS,
-        F.expr("product_length_cm * product_height_cm * product_width_cm AS volume"),
-        flag(F.col(_GRAMS) > mean_grams).alias("is_heavy"),
+    sizes = products.select(*PRODUCT_SIZE_COLUMNS, F.expr(_VOLUME), flag(F.col(_GRAMS) > mean_grams).alias("is_heavy"))
+    return sizes.groupBy("product_id").agg(
+        unweighted.mean(_GRAMS).alias("prod_weight_mean"),
+        unweighted.population_variance(_GRAMS).alias("weight_variance"),
+        F.max(_GRAMS).alias("prod_weight_max"),
+        F.min(_GRAMS).alias("prod_weight_min"),
+        *(F.avg(f"product_{side}_cm").alias(f"prod_{side}_mean") for side in ("length", "height", "width")),
+        unweighted.mean("volume").alias("prod_volume_mean"),
+        unweighted.population_variance("volume").alias("volume_variance"),
+        F.avg("is_heavy").alias("heavy_share"),
     )
-    return fact.with_dimension(fact.rows(ITEMS), PRODUCTS, sizes)
 
 
-def _with_reviews(sales: DataFrame, fact: WeightedFact, key: str, prefix: str) -> DataFrame:
-    reviews = score_shape(fact.reviewed_items(), key).selectExpr(
-        key, *(f"review_{name} AS {prefix}_review_{name}" for name in _REVIEW_FEATURES)
-    )
-    return side_by_side(key, sales, reviews).fillna(0, [f"{prefix}_review_count"])
+def _review_features(prefix: str) -> list[str]:
+    """Name the columns of a left-joined `score_shape` after their owner."""
+    measures = {name: f"review_{name}" for name in ("mean", "std", "min", "max", "count", "skew", "kurt")}
+    measures["count"] = "coalesce(review_count, 0)"
+    return [f"{measure} AS {prefix}_review_{name}" for name, measure in measures.items()]

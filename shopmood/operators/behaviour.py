@@ -9,22 +9,31 @@ from pyspark.sql import functions as F
 from shopmood.functions.aggregates import weighted
 from shopmood.functions.scores import detractor, dissatisfied, flag
 from shopmood.functions.times import elapsed_days, time_literal
+from shopmood.operators.customers import KEY, variety
 from shopmood.operators.joins import side_by_side
-from shopmood.operators.payments import PAYMENT_METHODS, payment_method_counts
-from shopmood.operators.weighted_fact import WeightedFact
-from shopmood.sources.schemas import ITEMS, PAYMENTS, REVIEWS
+from shopmood.operators.weighted_fact import WeightedFact, is_part, per_order
+from shopmood.sources.schemas import REVIEWS
 
 LABELS = ("dissatisfied", "churn_flag")
 BASIC_PREDICTORS = ("total_orders", "avg_order_value", "avg_freight", "num_products")
 
+# The methods that the marketplace offers.
+PAYMENT_METHODS = ("bank_slip", "credit_card", "debit_card", "voucher", "wallet")
 # The day from which recency is counted.
 DEFAULT_AS_OF = date(2025, 11, 17)
 # A delivery more than this many days past the promise is very late.
 VERY_LATE_AFTER_DAYS = 3
 
+# The fact columns that each table is computed from.
+_PURCHASES = (KEY, "product_id", "price", "freight_value")
+LABEL_INPUTS = (*_PURCHASES, "review_score")
+DELAY_INPUTS = (KEY, "delay_vs_estimated")
+METHOD_COUNT_INPUTS = (KEY, "payment_type")
+ACTIVITY_INPUTS = (*_PURCHASES, "payment_type", "order_purchase_timestamp", "order_delivered_customer_date")
+BEHAVIOUR_INPUTS = (*ACTIVITY_INPUTS, "delay_vs_estimated", "review_score")
+
 _VOLUME = ("total_orders", "total_spent", "total_freight", "num_products", "num_payment_types")
 _RECENCY = ("days_since_last_order", "customer_lifetime", "avg_days_between_orders")
-_DELAYS = ("avg_delivery_delay", "late_delivery_count")
 
 
 def customer_labels(fact: WeightedFact) -> DataFrame:
@@ -33,30 +42,41 @@ def customer_labels(fact: WeightedFact) -> DataFrame:
     ``dissatisfied`` marks any order not scored 4 or 5, an unreviewed one included. ``churn_flag`` marks any score
     of 2 or less.
     """
-    return _purchases(fact).select("customer_id", *LABELS, *BASIC_PREDICTORS)
+    purchases = _per_customer(
+        fact,
+        **_labels(),
+        total_orders=per_order.rows(),
+        avg_order_value=weighted.mean("price"),
+        avg_freight=weighted.mean("freight_value"),
+    )
+    return side_by_side(KEY, purchases, variety(fact, num_products="product_id")).fillna(0, ["num_products"])
 
 
 def customer_delays(fact: WeightedFact) -> DataFrame:
     """Give each customer's mean days past the promise, 0 if nothing was delivered, and very late fact rows."""
-    return _orders(fact).select("customer_id", *_DELAYS).fillna(0)
+    return _per_customer(fact, **_delays()).fillna(0)
+
+
+def payment_method_counts(fact: WeightedFact, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
+    """Count each paying customer's fact rows per method, in zero-filled columns, with one for all other methods."""
+    return _per_customer(fact, "payment_type", **_method_counts(methods))
 
 
 def customer_activity(fact: WeightedFact, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give spend, variety, recency and lifetime per customer. A lifetime runs from first purchase to last delivery."""
-    return _activity(fact, as_of).select("customer_id", *_VOLUME, "first_order_date", "last_order_date", *_RECENCY)
+    return _activity(fact, as_of).selectExpr(KEY, *_VOLUME, "first_order_date", "last_order_date", *_RECENCY)
 
 
 def behaviour_matrix(
     fact: WeightedFact, as_of: date = DEFAULT_AS_OF, methods: Sequence[str] = PAYMENT_METHODS
 ) -> DataFrame:
     """Give purchase, payment and delivery behaviour with both labels per customer, every gap filled with 0."""
-    counts = payment_method_counts(fact, methods)
-    matrix = side_by_side("customer_id", _activity(fact, as_of), counts).select(
-        "customer_id",
+    habits = _method_counts(methods) | _delays()
+    matrix = _activity(fact, as_of, **habits, **_labels()).select(
+        KEY,
         *_VOLUME,
         *_RECENCY,
-        *counts.columns[1:],
-        *_DELAYS,
+        *habits,
         F.try_divide("total_spent", "num_products").alias("avg_price_per_product"),
         F.try_divide("total_freight", "num_products").alias("avg_freight_per_product"),
         *LABELS,
@@ -64,46 +84,46 @@ def behaviour_matrix(
     return matrix.fillna(0)
 
 
-def _per_customer(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    return rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*aggregates)
+def _per_customer(fact: WeightedFact, *required: str, **aggregates: Column) -> DataFrame:
+    rows = fact.matched.where(" AND ".join(f"{name} IS NOT NULL" for name in (KEY, *required)))
+    return rows.groupBy(KEY).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
-def _orders(fact: WeightedFact) -> DataFrame:
-    return _per_customer(
-        fact.orders,
-        weighted.rows().alias("total_orders"),
-        F.min("order_purchase_timestamp").alias("first_order_date"),
-        F.max("order_delivered_customer_date").alias("last_order_date"),
-        weighted.mean("delay_vs_estimated").alias("avg_delivery_delay"),
-        weighted.count_flagged(flag(F.col("delay_vs_estimated") > VERY_LATE_AFTER_DAYS)).alias("late_delivery_count"),
-        F.max(flag(F.col("review_rows") == 0)).alias("any_unreviewed"),
-    )
+def _labels() -> dict[str, Column]:
+    unreviewed = flag(F.col("review_rows") == 0)
+    return {
+        "dissatisfied": F.max(F.when(is_part(REVIEWS), dissatisfied("review_score")).otherwise(unreviewed)),
+        "churn_flag": F.max(detractor("review_score")),
+    }
 
 
-def _purchases(fact: WeightedFact) -> DataFrame:
-    items = _per_customer(
-        fact.rows(ITEMS),
-        weighted.total("price").alias("total_spent"),
-        weighted.total("freight_value").alias("total_freight"),
-        weighted.mean("price").alias("avg_order_value"),
-        weighted.mean("freight_value").alias("avg_freight"),
-        F.count_distinct("product_id").alias("num_products"),
-    )
-    reviews = _per_customer(
-        fact.rows(REVIEWS),
-        F.max(dissatisfied("review_score")).alias("any_poor"),
-        F.max(detractor("review_score")).alias("churn_flag"),
-    )
-    joined = side_by_side("customer_id", _orders(fact), items, reviews)
-    filled = joined.fillna(0, ["total_spent", "total_freight", "num_products", "churn_flag"])
-    return filled.withColumn("dissatisfied", F.greatest("any_unreviewed", "any_poor"))
+def _delays() -> dict[str, Column]:
+    return {
+        "avg_delivery_delay": per_order.whole_mean("delay_vs_estimated"),
+        "late_delivery_count": per_order.count_flagged(flag(F.col("delay_vs_estimated") > VERY_LATE_AFTER_DAYS)),
+    }
+
 
+def _method_counts(methods: Sequence[str]) -> dict[str, Column]:
+    method = F.col("payment_type")
+    matches = {name: method == name for name in methods} | {"other": ~method.isin(*methods)}
+    return {f"payment_count_{name}": weighted.count_flagged(flag(match)) for name, match in matches.items()}
 
-def _activity(fact: WeightedFact, as_of: date) -> DataFrame:
-    methods = _per_customer(fact.rows(PAYMENTS), F.count_distinct("payment_type").alias("num_payment_types"))
-    joined = side_by_side("customer_id", _purchases(fact), methods).fillna(0, ["num_payment_types"])
+
+def _activity(fact: WeightedFact, as_of: date, **further: Column) -> DataFrame:
+    totals = _per_customer(
+        fact,
+        total_orders=per_order.rows(),
+        total_spent=weighted.total("price"),
+        total_freight=weighted.total("freight_value"),
+        first_order_date=F.min("order_purchase_timestamp"),
+        last_order_date=F.max("order_delivered_customer_date"),
+        as_of=time_literal(as_of),
+        **further,
+    )
+    distinct = variety(fact, num_products="product_id", num_payment_types="payment_type")
     lifetime = elapsed_days("first_order_date", "last_order_date")
-    return joined.withColumn("as_of", time_literal(as_of)).withColumns(
+    return side_by_side(KEY, totals, distinct).fillna(0, distinct.columns[1:]).withColumns(
         {
             "days_since_last_order": elapsed_days("last_order_date", "as_of"),
             "customer_lifetime": lifetime,

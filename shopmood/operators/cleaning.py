@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from shopmood.functions.digests import row_digest
 from shopmood.functions.text import UNKNOWN, double_literal, quoted, strip
 from shopmood.functions.times import day_text, month_text, parse_time, semester, time_literal
 from shopmood.operators.columns import columns_of_type, names_containing, numeric_columns, text_columns
@@ -23,7 +24,7 @@ DEFAULT_REVIEW_DATE = date(2018, 7, 15)
 def nan_to_null(table: DataFrame) -> DataFrame:
     """Make null the only form of a missing number; to Spark, NaN is greater than every number."""
     floats = columns_of_type(table, DoubleType, FloatType)
-    return table.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
+    return table.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats}) if floats else table
 
 
 def drop_repeats(table: DataFrame) -> DataFrame:
@@ -34,11 +35,11 @@ def drop_repeats(table: DataFrame) -> DataFrame:
 def parse_times(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn text columns that hold times, by default chosen by name, into times; null where unreadable."""
     columns = names_containing(text_columns(table), TIME_NAME_PARTS) if columns is None else columns
-    return table.withColumns({name: parse_time(quoted(name)) for name in columns})
+    return table.withColumns({name: parse_time(name) for name in columns}) if columns else table
 
 
 def strip_text(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: strip(quoted(name)) for name in text_columns(table)})
+    return table.withColumns({name: strip(name) for name in text_columns(table)})
 
 
 def normalize_text(table: DataFrame) -> DataFrame:
@@ -75,6 +76,11 @@ def tidy_table(table: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return normalize_text(distinct.selectExpr(*map(quoted, columns)) if columns else distinct)
 
 
+def identified(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Tidy some columns, but leave dropping repeats to a later shuffle, by the ``digest`` of the whole raw row."""
+    return normalize_text(nan_to_null(table).select(*columns, row_digest(table.columns)))
+
+
 def clean_table(
     table: DataFrame, columns: Sequence[str] | None = None, keep: Keep = materialize, exclude: Sequence[str] = ()
 ) -> DataFrame:

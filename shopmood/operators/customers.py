@@ -1,6 +1,7 @@
 """Per-customer features and the master table made from them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,92 +9,132 @@ from pyspark.sql.types import DoubleType
 
 from shopmood.functions.aggregates import weighted
 from shopmood.functions.ratios import smoothed_ratio
+from shopmood.functions.scores import detractor, satisfied
 from shopmood.operators.cleaning import fill_with_medians
 from shopmood.operators.columns import columns_of_type
 from shopmood.operators.joins import side_by_side
 from shopmood.operators.score_shape import score_shape
-from shopmood.operators.weighted_fact import WeightedFact
+from shopmood.operators.weighted_fact import WeightedFact, per_order
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.schemas import ITEMS, MASTER_SCHEMA, ORDERS, PAYMENTS, REVIEWS
+from shopmood.sources.schemas import MASTER_SCHEMA, NUMBER, ORDERS, REVIEWS
 from shopmood.sources.storage import materialize, scratch
 
 KEY = "customer_id"
+MASTER_COLUMNS = tuple(MASTER_SCHEMA.names)
 
-# Sums and counts, which are 0 rather than missing for a customer with nothing to add up.
-_ZERO_IF_NONE = [
+# Features that are one aggregate, each with the fact columns that it takes.
+_AGGREGATED = {
+    "cust_total_orders": (per_order.rows,),
+    "cust_total_spent": (weighted.total, "price"),
+    "cust_avg_price": (weighted.mean, "price"),
+    "cust_price_std": (weighted.std, "price"),
+    "cust_price_max": (F.max, "price"),
+    "cust_price_min": (F.min, "price"),
+    "cust_avg_freight": (weighted.mean, "freight_value"),
+    "cust_review_mean": (weighted.whole_mean, "review_score"),
+    "cust_review_min": (F.min, "review_score"),
+    "cust_review_max": (F.max, "review_score"),
+    "cust_num_bad_reviews": (lambda score: weighted.count_flagged(detractor(score)), "review_score"),
+    "cust_num_good_reviews": (lambda score: weighted.count_flagged(satisfied(score)), "review_score"),
+    "review_count": (weighted.count, "review_score"),
+    "cust_avg_delivery": (per_order.whole_mean, "delivery_time_days"),
+    "cust_late_ratio": (per_order.whole_mean, "was_late"),
+    "cust_avg_delay": (per_order.whole_mean, "delay_vs_estimated"),
+    "cust_max_delay": (F.max, "delay_vs_estimated"),
+    "cust_min_delay": (F.min, "delay_vs_estimated"),
+    "cust_avg_month": (per_order.whole_mean, "purchase_month"),
+    "cust_avg_weekday": (per_order.whole_mean, "purchase_weekday"),
+    "cust_avg_hour": (per_order.whole_mean, "purchase_hour"),
+    "cust_payment_total": (weighted.total, "payment_value"),
+    "cust_installments_mean": (weighted.whole_mean, "payment_installments"),
+    "cust_installments_max": (F.max, "payment_installments"),
+    "last_review_date": (F.max, "review_creation_date"),
+}
+# Features that count a fact column's distinct values.
+_DISTINCT = {"cust_num_products": "product_id", "cust_payment_methods": "payment_type"}
+# Features that need the whole distribution of a customer's scores.
+_SHAPED = ("cust_review_std", "cust_review_median", "cust_review_skew", "cust_review_kurt")
+
+_ratio = partial(smoothed_ratio, smoothing=1)
+# Features that follow from others, each with the features that it takes.
+_DERIVED = {
+    "ratio_good_bad_reviews": (_ratio, "cust_num_good_reviews", "cust_num_bad_reviews"),
+    "avg_spent_per_order": (_ratio, "cust_total_spent", "cust_total_orders"),
+    "log_total_spent": (F.log1p, "cust_total_spent"),
+    "log_avg_price": (F.log1p, "cust_avg_price"),
+    "log_avg_delivery": (F.log1p, "cust_avg_delivery"),
+    "review_range": (F.try_subtract, "cust_review_max", "cust_review_min"),
+    "review_ratio_extremes": (
+        lambda bad, good, reviews: _ratio(F.col(bad) + F.col(good), reviews),
+        *("cust_num_bad_reviews", "cust_num_good_reviews", "review_count"),
+    ),
+}
+# Fractional features that every customer has. The integer ones are counts and have no gaps either.
+_NEVER_MISSING = (
     "cust_total_spent",
-    "cust_num_products",
-    "cust_num_bad_reviews",
-    "cust_num_good_reviews",
-    "review_count",
+    "cust_late_ratio",
     "cust_payment_total",
     "cust_payment_methods",
-]
+    "ratio_good_bad_reviews",
+    "avg_spent_per_order",
+    "review_ratio_extremes",
+)
 
 
-def customer_features(fact: WeightedFact) -> DataFrame:
-    """Give the master table's columns for each customer with an order, before gaps are filled.
+def customer_features(fact: WeightedFact, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
+    """Give the master table's columns, or some of them, for each customer with an order, before gaps are filled.
 
     As in the fact table, everything counts once per combination of an order's items, reviews and payments.
     """
-    delivery = fact.orders.groupBy(KEY).agg(
-        weighted.rows().alias("cust_total_orders"),
-        weighted.mean("delivery_time_days").alias("cust_avg_delivery"),
-        weighted.mean("was_late").alias("cust_late_ratio"),
-        weighted.mean("delay_vs_estimated").alias("cust_avg_delay"),
-        F.max("delay_vs_estimated").cast("double").alias("cust_max_delay"),
-        F.min("delay_vs_estimated").cast("double").alias("cust_min_delay"),
-        weighted.mean("purchase_month").alias("cust_avg_month"),
-        weighted.mean("purchase_weekday").alias("cust_avg_weekday"),
-        weighted.mean("purchase_hour").alias("cust_avg_hour"),
-    )
-    spend = fact.rows(ITEMS).groupBy(KEY).agg(
-        weighted.total("price").alias("cust_total_spent"),
-        weighted.mean("price").alias("cust_avg_price"),
-        weighted.std("price").alias("cust_price_std"),
-        F.max("price").alias("cust_price_max"),
-        F.min("price").alias("cust_price_min"),
-        weighted.mean("freight_value").alias("cust_avg_freight"),
-        F.count_distinct("product_id").alias("cust_num_products"),
-    )
-    payments = fact.rows(PAYMENTS).groupBy(KEY).agg(
-        weighted.total("payment_value").alias("cust_payment_total"),
-        F.count_distinct("payment_type").cast("double").alias("cust_payment_methods"),
-        weighted.mean("payment_installments").alias("cust_installments_mean"),
-        F.max("payment_installments").alias("cust_installments_max"),
-    )
-    scores = score_shape(fact.rows(REVIEWS), KEY, latest="review_creation_date").withColumnsRenamed(
-        {f"review_{name}": f"cust_review_{name}" for name in ("mean", "std", "min", "max", "median", "skew", "kurt")}
-        | {"review_bad": "cust_num_bad_reviews", "review_good": "cust_num_good_reviews"}
-        | {"review_creation_date": "last_review_date"}
+    wanted = _with_ingredients(columns)
+    aggregates = [compute(*inputs).alias(name) for name, (compute, *inputs) in _AGGREGATED.items() if name in wanted]
+    tables = [fact.matched.groupBy(KEY).agg(*aggregates)]
+    counted = {name: column for name, column in _DISTINCT.items() if name in wanted}
+    if counted:
+        tables.append(variety(fact, **counted))
+    if wanted.intersection(_SHAPED):
+        shapes = score_shape(fact.rows(REVIEWS), KEY)
+        tables.append(shapes.selectExpr(KEY, *(f"{name.removeprefix('cust_')} AS {name}" for name in _SHAPED)))
+    derived = {name: compute(*inputs) for name, (compute, *inputs) in _DERIVED.items() if name in wanted}
+    features = side_by_side(KEY, *tables).withColumns(derived | {name: F.zeroifnull(name) for name in counted})
+    doubles = {name: f"double({name}) AS {name}" for name in columns if MASTER_SCHEMA[name].dataType == NUMBER}
+    return features.selectExpr(*(doubles.get(name, name) for name in columns))
+
+
+def variety(fact: WeightedFact, **columns: str) -> DataFrame:
+    """Count each customer's distinct values of an item column, a payment column, or one of each, under new names."""
+    # No row is both an item and a payment, so the distinct combinations are the distinct values.
+    values = fact.matched.select(KEY, *columns.values()).dropna(how="all", subset=list(columns.values())).distinct()
+    return values.groupBy(KEY).agg(*(F.count(column).alias(name) for name, column in columns.items()))
+
+
+def feature_inputs(columns: Sequence[str] = MASTER_COLUMNS) -> set[str]:
+    """Name the fact columns that some of the `customer_features` are computed from."""
+    sources = (
+        {name: inputs for name, (_, *inputs) in _AGGREGATED.items()}
+        | {name: [column] for name, column in _DISTINCT.items()}
+        | {name: ["review_score"] for name in _SHAPED}
     )
-    features = side_by_side(KEY, delivery, spend, scores, payments)
-    extremes = F.col("cust_num_bad_reviews") + F.col("cust_num_good_reviews")
-    derived = {
-        "ratio_good_bad_reviews": smoothed_ratio("cust_num_good_reviews", "cust_num_bad_reviews", 1),
-        "avg_spent_per_order": smoothed_ratio("cust_total_spent", "cust_total_orders", 1),
-        "log_total_spent": F.log1p("cust_total_spent"),
-        "log_avg_price": F.log1p("cust_avg_price"),
-        "log_avg_delivery": F.log1p("cust_avg_delivery"),
-        "review_range": F.col("cust_review_max") - F.col("cust_review_min"),
-        "review_ratio_extremes": smoothed_ratio(extremes, "review_count", 1),
-    }
-    return features.fillna(0, _ZERO_IF_NONE).withColumns(derived).selectExpr(*MASTER_SCHEMA.names)
-
-
-def stored_features(tables: Catalog, columns: Sequence[str] = tuple(MASTER_SCHEMA.names)) -> DataFrame:
-    """Clean raw tables and compute the wanted customer features once. Unwanted ones are never aggregated."""
+    return {KEY}.union(*(sources.get(name, ()) for name in _with_ingredients(columns)))
+
+
+def stored_features(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
+    """Clean raw tables and compute the wanted customer features once. What only others need is never shuffled."""
     with scratch(tables[ORDERS].sparkSession) as keep:
-        return materialize(customer_features(WeightedFact.cleaned(tables, keep)).selectExpr(*columns))
+        return materialize(customer_features(WeightedFact.cleaned(tables, feature_inputs(columns), keep), columns))
 
 
 def fill_features(features: DataFrame, fitted_on: DataFrame | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """Turn customer features into master rows by filling each numeric gap with its column's median."""
-    # The integer columns are counts and have no gaps.
-    columns = [name for name in columns_of_type(features, DoubleType) if name not in (*exclude, *_ZERO_IF_NONE)]
+    columns = [name for name in columns_of_type(features, DoubleType) if name not in (*exclude, *_NEVER_MISSING)]
     return fill_with_medians(features, columns, fitted_on)
 
 
-def master_table(tables: Catalog, columns: Sequence[str] = tuple(MASTER_SCHEMA.names)) -> DataFrame:
+def master_table(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
     """Build the customer master table, or only some of its columns, from raw tables."""
     return fill_features(stored_features(tables, columns))
+
+
+def _with_ingredients(columns: Sequence[str]) -> set[str]:
+    """Add the features that the derived ones take, and the row count, which gives every customer a row."""
+    return {"cust_total_orders", *columns}.union(*(_DERIVED[name][1:] for name in columns if name in _DERIVED))

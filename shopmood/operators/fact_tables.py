@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopmood.operators.assortment import PRODUCT_SIZE_COLUMNS, product_features, seller_features
-from shopmood.operators.facts import HotKeys, attach_lookups, clean_for_joins, join_fact, with_delivery_times
-from shopmood.operators.payments import payment_features
-from shopmood.operators.weighted_fact import NEEDED_COLUMNS, WeightedFact, repeated_cleaned_keys
+from shopmood.operators.assortment import PRODUCT_SIZE_COLUMNS, SELLER_INPUTS, product_features, seller_features
+from shopmood.operators.facts import DELIVERY_FEATURES, attach_lookups, clean_for_joins, join_fact, with_delivery_times
+from shopmood.operators.keys import HotKeys, repeated_cleaned_keys
+from shopmood.operators.payments import PAYMENT_INPUTS, payment_features
+from shopmood.operators.weighted_fact import NEEDED_COLUMNS, WeightedFact
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
@@ -23,7 +24,6 @@ _INPUTS = {
     SELLERS: ("seller_id", "seller_state"),
     CUSTOMERS: ("customer_id", "customer_unique_id", "customer_state"),
 }
-_TIMES = ("delivery_time_days", "delay_vs_estimated", "was_late", "purchase_month", "purchase_weekday", "purchase_hour")
 
 
 def order_fact(tables: Catalog) -> DataFrame:
@@ -36,7 +36,8 @@ def write_enriched_fact(tables: Catalog, path: str) -> DataFrame:
     spark = session_of(tables)
     with scratch(spark) as keep:
         cleaned, hot = clean_for_joins(tables, _INPUTS, keep)
-        fact = WeightedFact.of({name: cleaned[name] for name in FEEDS}, repeated_cleaned_keys(tables, keep), hot, keep)
+        feeds, repeats = {name: cleaned[name] for name in FEEDS}, repeated_cleaned_keys(tables, keep)
+        fact = WeightedFact.of(feeds, repeats, hot, (*SELLER_INPUTS, *PAYMENT_INPUTS), keep)
         builds = {
             PRODUCTS: lambda: keep(product_features(fact, cleaned[PRODUCTS])),
             SELLERS: lambda: keep(seller_features(fact, cleaned[PRODUCTS])),
@@ -50,4 +51,4 @@ def write_enriched_fact(tables: Catalog, path: str) -> DataFrame:
 def _fact_rows(cleaned: Catalog, hot: HotKeys, added: Sequence[str] = ()) -> DataFrame:
     joined = join_fact({**cleaned, ORDERS: with_delivery_times(cleaned[ORDERS])}, hot)
     described = [column for name, columns in _INPUTS.items() if name != ORDERS for column in columns[1:]]
-    return joined.selectExpr("order_id", "customer_id", *described, *_TIMES, *added)
+    return joined.selectExpr("order_id", "customer_id", *described, *DELIVERY_FEATURES, *added)

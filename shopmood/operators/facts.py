@@ -8,34 +8,29 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.scores import flag
 from shopmood.functions.times import elapsed_days, elapsed_hours
-from shopmood.operators.cleaning import clean_table, normalize_text
-from shopmood.operators.joins import Slices, find_hot_keys, salted_join
+from shopmood.operators.cleaning import clean_table
+from shopmood.operators.joins import salted_join
+from shopmood.operators.keys import LOOKUPS, ORDER_PARTS, HotKeys, hot_join_keys
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from shopmood.sources.schemas import ORDERS
 from shopmood.sources.storage import Keep, materialize
 
-# When an order was placed, delivered and promised.
+# When an order was placed, delivered and promised, and what the fact table derives from that.
 DELIVERY_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
-# The tables with several rows per order.
-ORDER_PARTS = (ITEMS, REVIEWS, PAYMENTS)
-# For each dimension, the table that points to it and the key they share.
-LOOKUPS = {PRODUCTS: (ITEMS, "product_id"), SELLERS: (ITEMS, "seller_id"), CUSTOMERS: (ORDERS, "customer_id")}
+DELIVERY_FEATURES = (
+    "delivery_time_days",
+    "delay_vs_estimated",
+    "was_late",
+    "purchase_month",
+    "purchase_weekday",
+    "purchase_hour",
+)
 
 # Columns that name rather than measure. Even if they are numbers, they keep their type and get no median.
 _IDENTIFIERS = ("order_id", "product_id", "seller_id", "customer_id", "order_item_id", "payment_sequential")
 
 
-class HotKeys(dict[tuple[str, str], Slices]):
-    """The hot values of each ``(table, key column)``; none where nothing is recorded."""
-
-    def __missing__(self, source: tuple[str, str]) -> Slices:
-        return {}
-
-    def only(self, table: str) -> "HotKeys":
-        return HotKeys({source: values for source, values in self.items() if source[0] == table})
-
-
 def with_delivery_times(orders: DataFrame) -> DataFrame:
     """Add days to delivery, days past the promise, lateness and the purchase calendar.
 
@@ -66,13 +61,6 @@ def with_handling_delays(orders: DataFrame) -> DataFrame:
     )
 
 
-def hot_join_keys(tables: Catalog, cleaned: bool) -> HotKeys:
-    """Find the hot keys of every fact join in raw tables, spelled as after cleaning if ``cleaned``."""
-    candidates = [(name, "order_id") for name in (ORDERS, *ORDER_PARTS)] + list(LOOKUPS.values())
-    keys = {(name, key): tables[name].select(key) for name, key in candidates if name in tables}
-    return HotKeys(find_hot_keys(keys, normalize_text if cleaned else None))
-
-
 def clean_for_joins(
     tables: Catalog, columns: Mapping[str, Sequence[str] | None], keep: Keep = materialize
 ) -> tuple[dict[str, DataFrame], HotKeys]:
@@ -99,9 +87,9 @@ def join_fact(tables: Catalog, hot: HotKeys) -> DataFrame:
     aggregate the result, use `WeightedFact`, which never multiplies the rows.
     """
     tables = attach_lookups(tables, {name: tables[name] for name in LOOKUPS if name in tables}, hot)
-    fact, hot_so_far = tables[ORDERS], hot[ORDERS, "order_id"]
+    fact, joined = tables[ORDERS], [ORDERS]
     for name in ORDER_PARTS:
         if name in tables:
-            fact = salted_join(fact, tables[name], "order_id", "left", hot_so_far, hot[name, "order_id"])
-            hot_so_far = {**hot[name, "order_id"], **hot_so_far}
+            fact = salted_join(fact, tables[name], "order_id", "left", hot.orders_in(*joined), hot.orders_in(name))
+            joined.append(name)
     return fact

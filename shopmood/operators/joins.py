@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from shopmood.functions.text import quoted
 from shopmood.operators.columns import stack
 from shopmood.session import session_of
+from shopmood.sources.storage import is_small, small_table
 
-# A key with about this many rows is worth more than one task. The session setting overrides the default.
-HOT_KEY_ROWS = 100_000
+# A key with fewer rows than about this is never worth a second task. The session setting overrides the default.
+HOT_KEY_ROWS = 25_000
 HOT_KEY_ROWS_SETTING = "spark.shopmood.hotKeyRows"
-# Only the largest keys are salted. All others are joined as usual, where adaptive execution still splits them.
-MAX_HOT_KEYS = 512
 
-# Hot values of a key, as text, each with the number of slices to deal its rows into.
-Slices = Mapping[str, int]
+# Hot values of a key, as text, each with the number of slices to deal its rows into. Null may be hot too.
+Slices = Mapping[str | None, int]
 
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def find_hot_keys(
@@ -27,8 +26,9 @@ def find_hot_keys(
 ) -> dict[Hashable, Slices]:
     """Find the hot values in each of several one-column tables, after an optional ``respell`` step.
 
-    A thin sample is enough, because the answer only decides how a join is spread and never what it returns. A
-    table's hot values share its slices in proportion to their rows.
+    A value is hot if it has `HOT_KEY_ROWS` rows and would fill a quarter of an average shuffle partition. So a
+    table has at most four hot values per partition, and they share its slices in proportion to their rows. A thin
+    sample is enough, because the answer only decides how work is spread and never what it returns.
     """
     hot_rows = int(session_of(keys).conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -36,16 +36,25 @@ def find_hot_keys(
         table.sample(fraction, seed=0).selectExpr(f"{index} AS source", f"string({quoted(table.columns[0])}) AS key")
         for index, table in enumerate(keys.values())
     )
-    counts = (respell(sampled) if respell else sampled).groupBy("source", "key").count()
-    hot = counts.where(f"key IS NOT NULL AND count >= {hot_rows * fraction}")
-    largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    budget, found = _slice_budget(sampled), {}
+    budget = _slice_budget(sampled)
+    groups = (respell(sampled) if respell else sampled).groupingSets([["source", "key"], ["source"]], "source", "key")
+    counts = groups.agg(F.expr("grouping(key) = 1 AS is_total"), F.expr("count(*) AS rows"))
+    largest = counts.where(f"rows >= {hot_rows * fraction}").orderBy(F.desc("rows")).take(len(keys) * (budget + 1))
+    totals, found = {row.source: row.rows for row in largest if row.is_total}, {}
     for index, name in enumerate(keys):
-        rows = {row.key: row["count"] for row in largest if row.source == index}
-        found[name] = {value: math.ceil(budget * count / sum(rows.values())) for value, count in rows.items()}
+        candidates = (row for row in largest if row.source == index and not row.is_total)
+        hot = {row.key: row.rows for row in candidates if row.rows * budget >= totals.get(index, 0)}
+        together = sum(hot.values())
+        found[name] = {value: math.ceil(budget * rows / together) for value, rows in hot.items()}
     return found
 
 
+def split_off_hot(rows: DataFrame, key: str, hot: Slices) -> tuple[DataFrame, DataFrame]:
+    """Give the rows with an ordinary key, and those with a hot one."""
+    listed = _listed(rows, hot)
+    return rows.join(listed, _is_listed(key), "left_anti"), rows.join(listed, _is_listed(key), "left_semi")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -57,24 +66,24 @@ def salted_join(
     """Give the rows of ``left.join(right, key, how)`` for an inner or left join, spreading hot keys over tasks.
 
     The rows of a key that is hot on one side are dealt into slices, and its rows on the other side are copied to
-    each slice. Slices come from the rows' content, so a retried task deals them the same way. Without hot keys
-    this is the plain join.
+    each slice. Slices are hashes, so a retried task deals its rows the same way. Without hot keys this is the
+    plain join, as it is for hot left keys if the right side is small enough for Spark to broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     salts = []
     if hot_right:
         salts.append("_right_slice")
-        right = right.withColumn("_right_slice", _slice(right.columns, _slices_of(key, hot_right)))
+        right = _with_slice(right, key, hot_right, "_right_slice", _dealt(*map(quoted, right.columns)))
         # Copying left rows only to slices that hold a match keeps a left join from inventing unmatched rows.
         # The list has at most one row per slice, and the slices are bounded by `find_hot_keys`.
-        occupied = right.where(_slices_of(key, hot_right) > 1).select(key, "_right_slice").distinct()
+        occupied = split_off_hot(right, key, hot_right)[1].select(key, "_right_slice").distinct()
         left = left.join(F.broadcast(occupied), key, "left").fillna({"_right_slice": 0})
-    if hot_left:
+    if hot_left and not is_small(right):
         salts.append("_left_slice")
-        slices = _slices_of(key, hot_left)
-        left = left.withColumn("_left_slice", _slice(left.columns, slices))
-        right = right.withColumn("_left_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        # The task's number parts even rows that are exact copies.
+        left = _with_slice(left, key, hot_left, "_left_slice", _dealt("spark_partition_id()", *map(quoted, left.columns)))
+        right = _with_slice(right, key, hot_left, "_left_slice", F.expr("explode(sequence(0, _slices - 1))"))
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
@@ -88,9 +97,9 @@ def side_by_side(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def join_back(counts: DataFrame, per_group: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Attach a group's statistics to each of its distinct values, in ``value``, spreading every group over tasks."""
-    sliced = counts.withColumn("_slice", _slice(["value"], F.lit(_slice_budget(counts))))
+def join_back(counts: DataFrame, per_group: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
+    """Attach a group's statistics to each of its distinct values, spreading every group over tasks."""
+    sliced = counts.withColumn("_slice", F.expr(f"pmod(xxhash64({quoted(value)}), {_slice_budget(counts)})"))
     per_slice = sliced.select(*groups, "_slice").distinct().join(per_group, list(groups))
     return sliced.join(per_slice, [*groups, "_slice"]).drop("_slice")
 
@@ -100,11 +109,20 @@ def _slice_budget(table: DataFrame) -> int:
     return 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slices_of(key: str, hot: Slices) -> Column:
-    value = F.col(key).cast("string")
-    per_value = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(value.isin(*hot), per_value[value]).otherwise(1)
+def _listed(rows: DataFrame, hot: Slices) -> DataFrame:
+    """Give the hot values as a table to broadcast. `find_hot_keys` bounds their number."""
+    return F.broadcast(small_table(rows.sparkSession, hot.items(), "_hot_value string, _slices int"))
+
+
+def _is_listed(key: str) -> Column:
+    return F.expr(f"string({quoted(key)}) <=> _hot_value")
+
+
+def _with_slice(rows: DataFrame, key: str, hot: Slices, name: str, choice: Column) -> DataFrame:
+    """Add a column that ``choice`` computes from ``_slices``, the number of slices of the row's key."""
+    counted = rows.join(_listed(rows, hot), _is_listed(key), "left").fillna({"_slices": 1})
+    return counted.withColumn(name, choice).drop("_hot_value", "_slices")
 
 
-def _slice(columns: Sequence[str], slices: Column) -> Column:
-    return F.when(slices > 1, F.pmod(F.xxhash64(*map(quoted, columns)), slices).cast("int")).otherwise(0)
+def _dealt(*inputs: str) -> Column:
+    return F.expr(f"if(_slices > 1, int(pmod(xxhash64({', '.join(inputs)}), _slices)), 0)")

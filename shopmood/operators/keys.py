@@ -1,0 +1,88 @@
+"""How the fact tables point to each other, and which of their keys need care: the hot and the repeated ones."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmood.functions.digests import DIGEST, row_digest
+from shopmood.operators.cleaning import normalize_text, tidy_table
+from shopmood.operators.columns import stack
+from shopmood.operators.joins import Slices, find_hot_keys
+from shopmood.session import run_together, session_of
+from shopmood.sources.catalog import Catalog
+from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from shopmood.sources.storage import Keep, materialize
+
+# The tables with several rows per order.
+ORDER_PARTS = (ITEMS, REVIEWS, PAYMENTS)
+# For each dimension, the table that points to it and the key they share.
+LOOKUPS = {PRODUCTS: (ITEMS, "product_id"), SELLERS: (ITEMS, "seller_id"), CUSTOMERS: (ORDERS, "customer_id")}
+
+
+class HotKeys(dict[tuple[str, str], Slices]):
+    """The hot values of each ``(table, key column)``; none where nothing is recorded."""
+
+    def __missing__(self, source: tuple[str, str]) -> Slices:
+        return {}
+
+    def only(self, table: str) -> "HotKeys":
+        return HotKeys({source: values for source, values in self.items() if source[0] == table})
+
+    def orders_in(self, *tables: str) -> Slices:
+        """Give the orders that are hot in any of the tables, each with the most slices that one asks for."""
+        entries = [entry for table in tables for entry in self[table, "order_id"].items()]
+        return dict(sorted(entries, key=lambda entry: entry[1]))
+
+
+def inspect_keys(tables: Catalog, cleaned: bool, keep: Keep = materialize) -> tuple[Catalog, HotKeys]:
+    """Find the repeated dimension keys and the hot join keys of raw tables, as after cleaning if ``cleaned``."""
+    steps = {
+        "repeats": partial(repeated_cleaned_keys if cleaned else repeated_keys, tables, keep),
+        "hot keys": partial(hot_join_keys, tables, cleaned),
+    }
+    repeats, hot = run_together(session_of(tables), steps).values()
+    return repeats, hot
+
+
+def hot_join_keys(tables: Catalog, cleaned: bool) -> HotKeys:
+    """Find the hot keys of every fact join in raw tables, spelled as after cleaning if ``cleaned``."""
+    candidates = [(name, "order_id") for name in FEEDS] + list(LOOKUPS.values())
+    keys = {(name, key): tables[name].select(key) for name, key in candidates if name in tables}
+    return HotKeys(find_hot_keys(keys, normalize_text if cleaned else None))
+
+
+def repeated_keys(tables: Catalog, keep: Keep = materialize) -> dict[str, DataFrame]:
+    """List the keys that occur more than once in each dimension, with their ``matches``.
+
+    Only such keys change the number of fact rows, so these short lists are joined instead of the dimensions.
+    """
+    keys = _dimension_keys(tables)
+    if not keys:
+        return {}
+    tagged = stack(tables[name].selectExpr(f"'{name}' AS dimension", key) for name, key in keys.items())
+    repeated = keep(tagged.groupBy(*tagged.columns).agg(F.count("*").alias("matches")).where("matches > 1"))
+    return {name: repeated.where(f"dimension = '{name}'").select(key, "matches") for name, key in keys.items()}
+
+
+def repeated_cleaned_keys(tables: Catalog, keep: Keep = materialize) -> dict[str, DataFrame]:
+    """Give `repeated_keys` of the cleaned form of raw dimensions, leaving out those that have none.
+
+    Cleaning usually leaves keys unique. Comparing row digests per key shows that without shuffling whole rows.
+    """
+    keys = _dimension_keys(tables)
+    if not keys:
+        return {}
+
+    def digests(name: str) -> DataFrame:
+        tags = (F.expr(f"'{name}' AS dimension"), F.expr(f"string({keys[name]}) AS key"))
+        return tables[name].select(*tags, row_digest(tables[name].columns))
+
+    per_key = normalize_text(stack(map(digests, keys))).groupBy("dimension", "key")
+    ambiguous = per_key.agg(F.expr(f"min({DIGEST}.low) < max({DIGEST}.low) AS differs")).where("differs")
+    names = [row.dimension for row in ambiguous.select("dimension").distinct().collect()]
+    return repeated_keys({name: tidy_table(tables[name], [keys[name]]) for name in names}, keep)
+
+
+def _dimension_keys(tables: Catalog) -> dict[str, str]:
+    return {name: key for name, (_, key) in LOOKUPS.items() if name in tables}

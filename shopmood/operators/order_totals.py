@@ -7,7 +7,8 @@ from shopmood.functions.scores import detractor, satisfied
 from shopmood.functions.text import UNKNOWN
 from shopmood.functions.times import month_text
 from shopmood.operators.behaviour import VERY_LATE_AFTER_DAYS
-from shopmood.operators.facts import HotKeys, join_fact, with_delivery_times
+from shopmood.operators.facts import join_fact, with_delivery_times
+from shopmood.operators.keys import HotKeys
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
 

@@ -1,20 +1,23 @@
 """Running totals, row numbers and previous values over groups too large for one task.
 
-A window function sends a whole group, or with no group the whole table, through a single task. Here the rows
-are cut into sorted ranges instead. Each range gets its own window, and what crosses a range boundary is
-carried over through a small table.
+A window function sends a whole group, or with no group the whole table, through a single task. Here a hot group
+or the whole table is cut into sorted ranges instead. Each range gets its own window, and what crosses a range
+boundary is carried over through a small table. Other groups get a plain window.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopmood.operators.joins import find_hot_keys, split_off_hot
 from shopmood.sources.storage import Keep, materialize
 
 _RANGE = "_range"
 _GROUP = "_group"
+# The range of every group that is not cut.
+_WHOLE = -1
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,19 @@ class SortedRanges:
     def of(
         cls, rows: DataFrame, order: Sequence[str], groups: Sequence[str] = (), keep: Keep = materialize
     ) -> "SortedRanges":
-        # Range bounds are sampled anew on every run of a plan, so the assignment is written down once.
-        ranged = keep(rows.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
-        return cls(ranged.withColumn(_GROUP, F.struct(*groups) if groups else F.lit(0)), order)
+        def cut(large: DataFrame) -> DataFrame:
+            # Range bounds are sampled anew on every run of a plan, so the assignment is written down once.
+            return keep(large.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
+
+        if not groups:
+            return cls(cut(rows).withColumn(_GROUP, F.lit(0)), order)
+        hashed = keep(rows).withColumn(_GROUP, F.xxhash64(*groups))
+        hot = find_hot_keys({_GROUP: hashed.select(_GROUP)})[_GROUP]
+        ranged = hashed.withColumn(_RANGE, F.lit(_WHOLE))
+        if hot:
+            ordinary, large = split_off_hot(ranged, _GROUP, hot)
+            ranged = ordinary.unionByName(cut(large))
+        return cls(ranged.withColumn(_GROUP, F.struct(*groups)), order)
 
     def rows(self) -> DataFrame:
         return self.ranged.drop(_RANGE, _GROUP)
@@ -40,7 +53,7 @@ class SortedRanges:
 
     def with_running_totals(self, *amounts: str) -> "SortedRanges":
         """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``, over all."""
-        per_range = self.ranged.groupBy(_GROUP, _RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+        per_range = self._by_range().agg(*(F.sum(name).alias(name) for name in amounts))
         across, within = Window.partitionBy(_GROUP).orderBy(_RANGE), self._within_range()
         carried, totals = [], {}
         for name in amounts:
@@ -54,11 +67,14 @@ class SortedRanges:
     def with_previous(self, *columns: str) -> "SortedRanges":
         """Add the struct ``previous`` with the columns of the group's preceding row; null for its first."""
         values = F.struct(*columns)
-        per_range = self.ranged.groupBy(_GROUP, _RANGE).agg(F.max_by(values, F.struct(*self.order)).alias("last"))
+        per_range = self._by_range().agg(F.max_by(values, F.struct(*self.order)).alias("last"))
         carry = F.lag("last").over(Window.partitionBy(_GROUP).orderBy(_RANGE))
         previous = F.coalesce(F.lag(values).over(self._within_range()), "_carry")
         return self._carry_over(per_range, carry, {"previous": previous})
 
+    def _by_range(self) -> GroupedData:
+        return self.ranged.where(f"{_RANGE} != {_WHOLE}").groupBy(_GROUP, _RANGE)
+
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(_RANGE, _GROUP).orderBy(*self.order)
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shopmood.functions.aggregates import WEIGHT, Weighted
 from shopmood.operators.columns import melt
 from shopmood.operators.ordering import SortedRanges, sum_all, sum_before
-from shopmood.sources.storage import Keep, materialize, small_table
+from shopmood.sources.storage import Keep, is_small, materialize, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Cells per power of two in the first scan, and parts per cell in later ones. At this width, amounts in cents
-# below about 1,000 get a cell each, so one scan settles them however many rows there are.
+# The parts that a scan splits a cell into. The first scan sees every row, and splits each power of two by only the
+# square root of this, so that a task sends on a few thousand counts per column however many rows it reads.
 RESOLUTION = 65_536
 
 
@@ -46,8 +46,9 @@ def column_quantiles(
     """Compute exact quantiles of whole columns, skipping null and NaN; None for a column without values.
 
     A scan counts the values in narrow cells and keeps the few cells that hold a wanted position. Cells that
-    still hide their value are split again by a further scan. Nothing is sorted, only cell counts are shuffled,
-    and at the default resolution four scans exhaust the 52 bits of a double.
+    still hide their value are split again by a further scan. Only cell counts are shuffled and sorted. At the
+    default resolution two scans settle amounts in cents, and four exhaust the 52 bits of a double. In a small
+    table every value gets a cell of its own, so one scan is enough.
     """
     values: dict[tuple[str, int], float] = {}
     totals: dict[str, int] = {}
@@ -111,8 +112,9 @@ def _first_cells(
     table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], resolution: int
 ) -> list[_Cell]:
     # A logarithmic grid needs no earlier pass for the column's range and is not blunted by outliers.
+    grid = ["value"] if is_small(table) else ["value > 0", f"rint(log2(abs(value)) * {math.isqrt(resolution)})"]
     values = melt(table, columns).where("value IS NOT NULL AND NOT isnan(value)")
-    cells = _count_cells(values, "column_name", "signum(value)", f"rint(log2(abs(value)) * {resolution})")
+    cells = _count_cells(values, "column_name", *grid)
     ascending = Window.partitionBy("column_name").orderBy("low")
     ranked = cells.withColumns({"before": sum_before("size", ascending), "total": sum_all("size", ascending)})
     return _wanted_cells(ranked, probabilities)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmood.functions.aggregates import correlation, unweighted, weighted
+from shopmood.functions.aggregates import WEIGHT, correlation, unweighted, weighted
 from shopmood.functions.scores import SCORE_LEVELS, detractor, net_promoter, neutral, rounded_score, satisfied
 from shopmood.functions.text import UNKNOWN
 from shopmood.functions.times import period_start
@@ -11,6 +11,7 @@ from shopmood.operators.columns import require_columns
 from shopmood.operators.joins import side_by_side
 from shopmood.operators.weighted_fact import WeightedFact
 from shopmood.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS, SCORE
+from shopmood.sources.storage import materialize
 
 # The master columns whose correlation with the score is part of the headline record.
 SCORE_FACTORS = {
@@ -18,6 +19,9 @@ SCORE_FACTORS = {
     "corr_avg_price": "cust_avg_price",
     "corr_order_count": "cust_total_orders",
 }
+# The fact columns that the category and person reports are computed from.
+PERSON_INPUTS = ("order_id", "customer_id", "review_score", "was_late")
+CATEGORY_INPUTS = (*PERSON_INPUTS, "product_id")
 
 
 def satisfaction_kpis(master: DataFrame) -> DataFrame:
@@ -116,10 +120,11 @@ def satisfaction_by_category(fact: WeightedFact, products: DataFrame, translatio
     categories = products.join(english, "product_category_name", "left").select(
         "product_id", F.coalesce("english", "product_category_name").alias("category")
     )
-    rows = fact.with_dimension(fact.reviewed_items(), PRODUCTS, categories).fillna(UNKNOWN, ["category"])
-    customers = rows.groupBy("category", "customer_id").agg(weighted.mean("review_score").alias("score"))
+    sold = fact.with_dimension(fact.reviewed_items(), PRODUCTS, categories).fillna(UNKNOWN, ["category"])
+    rows = materialize(sold.select("category", "customer_id", "product_id", "review_score", "was_late", WEIGHT))
+    customers = rows.groupBy("category", "customer_id").agg(weighted.whole_mean("review_score").alias("score"))
     sales = rows.groupBy("category").agg(
-        F.count_distinct("product_id").alias("product_count"), weighted.mean("was_late").alias("late_ratio")
+        F.count_distinct("product_id").alias("product_count"), weighted.whole_mean("was_late").alias("late_ratio")
     )
     return side_by_side("category", customers.groupBy("category").agg(*_headline("score")), sales)
 
@@ -135,9 +140,9 @@ def person_satisfaction(fact: WeightedFact, customers: DataFrame) -> DataFrame:
     orders = by_person(fact.orders).agg(
         F.count_distinct("customer_id").alias("accounts"),
         F.count_distinct("order_id").alias("order_count"),
-        weighted.mean("was_late").alias("late_ratio"),
+        weighted.whole_mean("was_late").alias("late_ratio"),
     )
-    scores = by_person(fact.rows(REVIEWS)).agg(weighted.mean("review_score").alias("score_mean"))
+    scores = by_person(fact.rows(REVIEWS)).agg(weighted.whole_mean("review_score").alias("score_mean"))
     return side_by_side(person, orders, scores).select(
         person,
         "accounts",

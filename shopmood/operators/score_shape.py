@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import WEIGHT, weighted
-from shopmood.functions.scores import detractor, satisfied
 from shopmood.operators.ordering import sum_all, sum_before
 from shopmood.operators.quantiles import ranked_quantile
 
@@ -17,18 +16,17 @@ _SHAPE = {
 }
 
 
-def score_shape(rows: DataFrame, key: str, latest: str | None = None) -> DataFrame:
-    """Describe each key's ``review_score`` over weighted rows, and keep the maximum of the column ``latest``.
+def score_shape(rows: DataFrame, key: str) -> DataFrame:
+    """Describe each key's ``review_score`` over weighted rows.
 
-    The columns are ``review_`` followed by count, mean, min, max, median, bad, good, std, skew and kurt. The last
-    three are 0 for constants.
+    The columns are ``review_`` followed by count, mean, min, max, median, std, skew and kurt. The last three are 0
+    for constants.
 
     Rows are first counted per key and score. However many reviews a key has, the window that follows sees one row
     for each point of the rating scale, and the moments are taken about the exact mean.
     """
-    carried = [F.max(latest).alias(latest)] if latest else []
-    levels = rows.groupBy(key, F.col("review_score").cast("double").alias("value")).agg(
-        weighted.count("review_score").alias(WEIGHT), *carried
+    levels = rows.groupBy(key, F.expr("double(review_score) AS value")).agg(
+        weighted.count("review_score").alias(WEIGHT)
     )
     ascending = Window.partitionBy(key).orderBy("value")
     ranked = levels.withColumns(
@@ -44,13 +42,10 @@ def score_shape(rows: DataFrame, key: str, latest: str | None = None) -> DataFra
         F.expr("min(value) AS review_min"),
         F.expr("max(value) AS review_max"),
         ranked_quantile(0.5).alias("review_median"),
-        weighted.count_flagged(detractor("value")).alias("review_bad"),
-        weighted.count_flagged(satisfied("value")).alias("review_good"),
         F.expr("double(sum(weight)) AS n"),
         F.expr("try_divide(sum(weight * d * d), sum(weight)) AS m2"),
         F.expr("try_divide(sum(weight * d * d * d), sum(weight)) AS m3"),
         F.expr("try_divide(sum(weight * d * d * d * d), sum(weight)) AS m4"),
-        *carried,
     )
     return moments.withColumns(
         {

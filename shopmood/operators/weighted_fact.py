@@ -2,127 +2,150 @@
 
 An order with i items, r reviews and p payments has i * r * p fact rows. Each of its items is in r * p of them,
 each review in i * p and each payment in i * r. A statistic over the fact table is therefore a weighted
-statistic over one source table, and costs i + r + p rows rather than their product.
+statistic over the source rows, and costs i + r + p rows rather than their product.
+
+One shuffle by order serves to drop repeats, count the parts and attach them to their order. Orders too large for
+one task are set apart first and reach the same result by aggregation and a salted join.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmood.functions.aggregates import WEIGHT
-from shopmood.functions.text import quoted
-from shopmood.operators.cleaning import fill_numbers, nan_to_null, normalize_text, tidy_table
+from shopmood.functions.aggregates import WEIGHT, Weighted
+from shopmood.functions.digests import DIGEST
+from shopmood.functions.text import double_literal
+from shopmood.operators.cleaning import identified, nan_to_null
 from shopmood.operators.columns import stack
-from shopmood.operators.facts import DELIVERY_TIMES, LOOKUPS, HotKeys, hot_join_keys, with_delivery_times
-from shopmood.operators.joins import salted_join
+from shopmood.operators.facts import DELIVERY_FEATURES, DELIVERY_TIMES, with_delivery_times
+from shopmood.operators.joins import salted_join, split_off_hot
+from shopmood.operators.keys import LOOKUPS, ORDER_PARTS, HotKeys, inspect_keys
 from shopmood.operators.quantiles import column_medians
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from shopmood.sources.storage import Keep, materialize
 
-# The numbers that features are computed from, and all the source columns that they need.
-MEASURES = {
-    ITEMS: ("price", "freight_value"),
-    REVIEWS: ("review_score",),
-    PAYMENTS: ("payment_installments", "payment_value"),
-}
+# The source columns that features are computed from, and the numbers among them whose gaps cleaning fills.
 NEEDED_COLUMNS = {
     ORDERS: ("order_id", "customer_id", *DELIVERY_TIMES),
-    ITEMS: ("order_id", "product_id", "seller_id", *MEASURES[ITEMS]),
-    REVIEWS: ("order_id", "review_creation_date", *MEASURES[REVIEWS]),
-    PAYMENTS: ("order_id", "payment_type", *MEASURES[PAYMENTS]),
+    ITEMS: ("order_id", "product_id", "seller_id", "price", "freight_value"),
+    REVIEWS: ("order_id", "review_creation_date", "review_score"),
+    PAYMENTS: ("order_id", "payment_type", "payment_installments", "payment_value"),
+}
+MEASURES = {
+    "price": ITEMS,
+    "freight_value": ITEMS,
+    "review_score": REVIEWS,
+    "payment_installments": PAYMENTS,
+    "payment_value": PAYMENTS,
 }
+# Every column that a weighted fact table can carry. Each one left out saves shuffling and storing it.
+FACT_COLUMNS = frozenset(DELIVERY_FEATURES).union(*NEEDED_COLUMNS.values())
 
-# How many rows a source row stands for once its dimensions are joined, before the joins on the order.
 COPIES = "copies"
+ORDER_WEIGHT = "order_weight"
+# Aggregates of an order's own columns over its fact rows.
+per_order = Weighted(ORDER_WEIGHT)
+
 # An order's number of rows in each of its parts.
-PART_ROWS = {ITEMS: "item_rows", REVIEWS: "review_rows", PAYMENTS: "payment_rows"}
+_PART_ROWS = {ITEMS: "item_rows", REVIEWS: "review_rows", PAYMENTS: "payment_rows"}
 
 
 @dataclass(frozen=True)
 class WeightedFact:
-    """``orders`` has each order's delivery times, its `PART_ROWS`, and its number of fact rows as ``weight``.
+    """The join of whichever of the seven fact tables a catalog holds: the orders and at least one part.
+
+    A row of ``table`` is an item, review or payment beside its order, or either of the two alone; other parts'
+    columns are null. Three counts say what it stands for, and each is null where it does not apply:
 
-    The fact table joins whichever of the seven tables the catalog holds: the orders and at least one part.
+    - ``weight``: the fact rows that hold this item, review or payment.
+    - ``order_weight``: the fact rows of the order. Just one of an order's rows has it.
+    - ``copies``: the source rows, times their matches in the dimensions. Where several orders share an id, just
+      one of the source row's appearances has it.
     """
 
-    orders: DataFrame
-    parts: Catalog
+    table: DataFrame
     repeats: Catalog
     hot: HotKeys
 
     @classmethod
-    def cleaned(cls, tables: Catalog, keep: Keep = materialize) -> "WeightedFact":
+    def cleaned(
+        cls, tables: Catalog, columns: Collection[str] = FACT_COLUMNS, keep: Keep = materialize
+    ) -> "WeightedFact":
         """Describe the fact table over the cleaned form of raw tables."""
-        spark = tables[ORDERS].sparkSession
-
-        def tidy(name: str) -> DataFrame:
-            return keep(tidy_table(tables[name], NEEDED_COLUMNS[name]))
-
-        steps = {name: partial(tidy, name) for name in FEEDS if name in tables}
-        steps["repeats"] = partial(repeated_cleaned_keys, tables, keep)
-        steps["hot keys"] = partial(hot_join_keys, tables, cleaned=True)
-        feeds = run_together(spark, steps)
-        repeats, hot = feeds.pop("repeats"), feeds.pop("hot keys")
-        steps = {"fact": partial(cls.of, feeds, repeats, hot, keep), "medians": partial(measure_medians, feeds)}
-        fact, medians = run_together(spark, steps).values()
-        return fact.filled(medians)
+        feeds = {name: identified(tables[name], NEEDED_COLUMNS[name]) for name in FEEDS if name in tables}
+        fact = cls.of(feeds, *inspect_keys(tables, True, keep), columns, keep)
+        return fact.filled(measure_medians(fact.table.where(f"{COPIES} IS NOT NULL")))
 
     @classmethod
-    def raw(cls, tables: Catalog, keep: Keep = materialize) -> "WeightedFact":
+    def raw(cls, tables: Catalog, columns: Collection[str] = FACT_COLUMNS, keep: Keep = materialize) -> "WeightedFact":
         """Describe the fact table over tables as they are: repeats count, and ids must match exactly."""
-        steps = {
-            "repeats": partial(repeated_keys, tables, keep),
-            "hot keys": partial(hot_join_keys, tables, cleaned=False),
-        }
-        repeats, hot = run_together(tables[ORDERS].sparkSession, steps).values()
         feeds = {name: nan_to_null(tables[name].select(*NEEDED_COLUMNS[name])) for name in FEEDS if name in tables}
-        # Repeated orders would multiply their parts, and no salt spreads identical rows: count both instead.
-        for name in {ORDERS} | {name for (name, _), values in hot.items() if values}:
-            feeds[name] = feeds[name].groupBy(*NEEDED_COLUMNS[name]).agg(F.count("*").alias(COPIES))
-        return cls.of(feeds, repeats, hot, keep)
+        return cls.of(feeds, *inspect_keys(tables, False, keep), columns, keep)
 
     @classmethod
-    def of(cls, feeds: Catalog, repeats: Catalog, hot: HotKeys, keep: Keep = materialize) -> "WeightedFact":
-        """Weigh orders and their parts, given the `repeated_keys` of the dimensions that they join."""
-        feeds = {
-            name: rows if COPIES in rows.columns else rows.withColumn(COPIES, F.expr("1L"))
-            for name, rows in feeds.items()
-        }
+    def of(
+        cls,
+        feeds: Catalog,
+        repeats: Catalog,
+        hot: HotKeys,
+        columns: Collection[str] = FACT_COLUMNS,
+        keep: Keep = materialize,
+    ) -> "WeightedFact":
+        """Weigh orders and their parts, given `inspect_keys`. Rows that share a ``digest`` count once."""
+        feeds = {name: rows.selectExpr("*", f"1L AS {COPIES}") for name, rows in feeds.items()}
         for dimension, repeated in repeats.items():
             owner, key = LOOKUPS[dimension]
             joined = salted_join(feeds[owner], repeated, key, "left", hot_left=hot[owner, key])
             feeds[owner] = joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(matches, 1)")).drop("matches")
-        orders = feeds.pop(ORDERS)
-        counts = [PART_ROWS[name] for name in feeds]
-        counted = salted_join(orders, _rows_per_order(feeds), "order_id", "left", hot_left=hot[ORDERS, "order_id"])
-        fact_rows = " * ".join([COPIES, *(f"greatest({count}, 1)" for count in counts)])
-        weighed = with_delivery_times(counted.fillna(0, counts)).withColumn(WEIGHT, F.expr(fact_rows))
-        return cls(keep(weighed.drop(COPIES)), feeds, repeats, hot)
+
+        def narrowed(rows: DataFrame, *tags: str) -> DataFrame:
+            carried = {"order_id", DIGEST, COPIES, *columns}
+            return rows.selectExpr(*(name for name in rows.columns if name in carried), *tags)
+
+        orders = narrowed(with_delivery_times(feeds.pop(ORDERS)))
+        parts = stack(narrowed(rows, f"{ORDER_PARTS.index(name)}Y AS part") for name, rows in feeds.items())
+        hot_orders = hot.orders_in(*FEEDS)
+        if not hot_orders:
+            return cls(keep(_weighed(_paired_in_one_shuffle(orders, parts), columns)), repeats, hot)
+        ordinary, large = zip(*(split_off_hot(rows, "order_id", hot_orders) for rows in (orders, parts)), strict=True)
+        steps = {
+            "ordinary": lambda: keep(_weighed(_paired_in_one_shuffle(*ordinary), columns)),
+            "hot": lambda: keep(_weighed(_paired_across_tasks(*large, hot, keep), columns)),
+        }
+        return cls(stack(run_together(orders.sparkSession, steps).values()), repeats, hot)
 
     def filled(self, medians: Mapping[str, float | None]) -> "WeightedFact":
-        """Fill the gaps in the `MEASURES`."""
-        parts = {
-            name: fill_numbers(rows, {measure: medians[measure] for measure in MEASURES[name]})
-            for name, rows in self.parts.items()
+        """Fill the gaps in the `MEASURES`, each in the rows of its own part."""
+        fills = {
+            name: F.when(is_part(MEASURES[name]), F.expr(f"coalesce(double({name}), {double_literal(median)})"))
+            for name, median in medians.items()
         }
-        return replace(self, parts=parts)
+        return replace(self, table=self.table.withColumns(fills))
+
+    @property
+    def matched(self) -> DataFrame:
+        """The rows that are part of the fact table, which is all but the parts without an order."""
+        return self.table.where(f"{WEIGHT} IS NOT NULL OR {ORDER_WEIGHT} IS NOT NULL")
+
+    @property
+    def orders(self) -> DataFrame:
+        """One row per order, whose ``weight`` is its number of fact rows."""
+        return self.table.where(f"{ORDER_WEIGHT} IS NOT NULL").withColumn(WEIGHT, F.col(ORDER_WEIGHT))
 
     def rows(self, part: str) -> DataFrame:
         """Give the items, reviews or payments that have an order, with its columns and their own ``weight``."""
-        hot_parts, hot_orders = self.hot[part, "order_id"], self.hot[ORDERS, "order_id"]
-        joined = salted_join(self.parts[part], self.orders, "order_id", "inner", hot_parts, hot_orders)
-        return joined.withColumn(WEIGHT, F.expr(f"{COPIES} * ({WEIGHT} DIV {PART_ROWS[part]})")).drop(COPIES)
+        return self.table.where(is_part(part)).where(f"{WEIGHT} IS NOT NULL")
 
     def reviewed_items(self) -> DataFrame:
         """Give each item once per distinct score of its order, weighted by the fact rows that hold both."""
-        scored = self.parts[REVIEWS].where("review_score IS NOT NULL")
+        scored = self.table.where("review_score IS NOT NULL").where(is_part(REVIEWS))
         scores = scored.groupBy("order_id", "review_score").agg(F.sum(COPIES).alias("score_rows"))
-        joined = salted_join(self.rows(ITEMS), scores, "order_id", hot_left=self.hot[ITEMS, "order_id"])
+        items = self.rows(ITEMS).drop("review_score")
+        joined = salted_join(items, scores, "order_id", hot_left=self.hot.orders_in(ORDERS, ITEMS))
         return joined.withColumn(WEIGHT, F.expr(f"score_rows * ({WEIGHT} DIV review_rows)")).drop("score_rows")
 
     def with_dimension(self, rows: DataFrame, dimension: str, attributes: DataFrame) -> DataFrame:
@@ -135,47 +158,68 @@ class WeightedFact:
         return joined.withColumn(WEIGHT, F.expr(f"{WEIGHT} DIV coalesce(matches, 1)")).drop("matches")
 
 
-def measure_medians(feeds: Catalog) -> dict[str, float | None]:
-    """Take the exact medians of all `MEASURES` in one job, from tables that are free of repeats."""
-    measures = stack(feeds[name].select(*columns) for name, columns in MEASURES.items() if name in feeds)
-    return column_medians(measures, measures.columns)
+def is_part(name: str) -> Column:
+    """Tell whether a row of a weighted fact table holds a row of the named source table."""
+    return F.expr(f"part = {ORDER_PARTS.index(name)}")
 
 
-def repeated_keys(tables: Catalog, keep: Keep = materialize) -> dict[str, DataFrame]:
-    """List the keys that occur more than once in each dimension, with their ``matches``.
-
-    Only such keys change the number of fact rows, so these short lists are joined instead of the dimensions.
-    """
-    keys = {name: key for name, (_, key) in LOOKUPS.items() if name in tables}
-    if not keys:
-        return {}
-    tagged = stack(tables[name].selectExpr(f"'{name}' AS dimension", key) for name, key in keys.items())
-    repeated = keep(tagged.groupBy(*tagged.columns).agg(F.count("*").alias("matches")).where("matches > 1"))
-    return {name: repeated.where(f"dimension = '{name}'").select(key, "matches") for name, key in keys.items()}
+def measure_medians(rows: DataFrame) -> dict[str, float | None]:
+    """Take the exact medians of whichever `MEASURES` some rows have, all at once."""
+    return column_medians(rows, [name for name in MEASURES if name in rows.columns])
 
 
-def repeated_cleaned_keys(tables: Catalog, keep: Keep = materialize) -> dict[str, DataFrame]:
-    """Give `repeated_keys` of the cleaned form of raw dimensions, leaving out those that have none.
+def _paired_in_one_shuffle(orders: DataFrame, parts: DataFrame) -> DataFrame:
+    """Put each distinct part beside each distinct order with its id, and count the order's parts.
 
-    Cleaning usually leaves keys unique. Comparing row digests per key shows that without shuffling whole rows.
+    ``first_part`` is false in all but one of an order's rows, and ``first_order`` in all but one of a part's. No
+    order may be hot, so each of the windows holds a small part of a task's rows.
     """
-    keys = {name: key for name, (_, key) in LOOKUPS.items() if name in tables}
-    if not keys:
-        return {}
-
-    def digests(name: str) -> DataFrame:
-        fields = ", ".join(f"{column}, isnull({column})" for column in map(quoted, tables[name].columns))
-        return tables[name].selectExpr(
-            f"'{name}' AS dimension", f"string({keys[name]}) AS key", f"xxhash64({fields}) AS digest"
-        )
-
-    per_key = normalize_text(stack(map(digests, keys))).groupBy("dimension", "key")
-    ambiguous = per_key.agg(F.expr("min(digest) < max(digest) AS differs")).where("differs")
-    names = [row.dimension for row in ambiguous.select("dimension").distinct().collect()]
-    return repeated_keys({name: tidy_table(tables[name], [keys[name]]) for name in names}, keep)
-
-
-def _rows_per_order(parts: Catalog) -> DataFrame:
-    """Count each order's rows in all its parts with a single shuffle."""
-    counts = stack(rows.selectExpr("order_id", f"{COPIES} AS {PART_ROWS[name]}") for name, rows in parts.items())
-    return counts.groupBy("order_id").agg(*(F.sum(PART_ROWS[name]).alias(PART_ROWS[name]) for name in parts))
+    same_order = Window.partitionBy("order_id")
+
+    def merged(rows: DataFrame, first: str) -> DataFrame:
+        by_content = same_order.orderBy(DIGEST if DIGEST in rows.columns else rows.columns)
+        numbers = {"_row": F.row_number().over(by_content), "_first_equal": F.rank().over(by_content)}
+        if DIGEST not in rows.columns:
+            numbers[COPIES] = F.sum(COPIES).over(by_content.rangeBetween(Window.currentRow, Window.currentRow))
+        return rows.withColumns(numbers).where("_row = _first_equal").selectExpr(*rows.columns, f"_row = 1 AS {first}")
+
+    counts = {name: count.over(same_order) for name, count in _part_counts().items()}
+    orders = merged(orders, "first_order").withColumnRenamed(COPIES, "order_copies").drop(DIGEST)
+    return merged(parts, "first_part").drop(DIGEST).withColumns(counts).join(orders.hint("merge"), "order_id", "full")
+
+
+def _paired_across_tasks(orders: DataFrame, parts: DataFrame, hot: HotKeys, keep: Keep) -> DataFrame:
+    """Do the same for hot orders. Their number is bounded, so tables with one row for each are broadcast."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        copies = F.max(COPIES) if DIGEST in rows.columns else F.sum(COPIES)
+        return rows.groupBy(*rows.drop(COPIES).columns).agg(copies.alias(COPIES))
+
+    orders, parts = keep(merged(orders)).withColumn("_row", F.struct("*")), merged(parts).drop(DIGEST)
+    firsts = orders.groupBy("order_id").agg(F.min("_row").alias("_first"))
+    orders = (
+        orders.join(F.broadcast(firsts), "order_id", "left")
+        .withColumn("first_order", F.expr("_row = _first"))
+        .withColumnRenamed(COPIES, "order_copies")
+        .drop("_row", "_first", DIGEST)
+    )
+    pairs = salted_join(parts, orders, "order_id", "left", hot.orders_in(*ORDER_PARTS), hot.orders_in(ORDERS))
+    counts = parts.groupBy("order_id").agg(*(count.alias(name) for name, count in _part_counts().items()))
+    return stack([pairs.withColumn("first_part", F.lit(False)), orders]).join(F.broadcast(counts), "order_id", "left")
+
+
+def _part_counts() -> dict[str, Column]:
+    return {count: F.sum(F.when(is_part(name), F.col(COPIES))) for name, count in _PART_ROWS.items()}
+
+
+def _weighed(pairs: DataFrame, columns: Collection[str]) -> DataFrame:
+    fact_rows = " * ".join(["order_copies", *(f"coalesce({count}, 1)" for count in _PART_ROWS.values())])
+    own_count = " ".join(f"WHEN {ORDER_PARTS.index(name)} THEN {count}" for name, count in _PART_ROWS.items())
+    return pairs.selectExpr(
+        *(name for name in pairs.columns if name in columns),
+        "part",
+        "coalesce(review_rows, 0) AS review_rows",
+        f"{COPIES} * ({fact_rows} DIV CASE part {own_count} END) AS {WEIGHT}",
+        f"if(first_part IS FALSE, NULL, {fact_rows}) AS {ORDER_WEIGHT}",
+        f"if(first_order IS FALSE, NULL, {COPIES}) AS {COPIES}",
+    )

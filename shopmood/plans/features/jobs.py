@@ -1,16 +1,21 @@
 """Build the fact table and the features of products, sellers and customers."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.operators import assortment, behaviour, customers, fact_tables, facts, payments, quality
-from shopmood.operators.assortment import PRODUCT_SIZE_COLUMNS
 from shopmood.operators.cleaning import nan_to_null, parse_times, strip_text
 from shopmood.operators.order_totals import customer_totals, order_totals
-from shopmood.operators.weighted_fact import NEEDED_COLUMNS
-from shopmood.plans.inputs import LABEL_TABLES, cleaned_fact, cleaned_fact_with, output_folder, raw_fact
+from shopmood.operators.weighted_fact import FACT_COLUMNS, NEEDED_COLUMNS
+from shopmood.plans import inputs
+from shopmood.plans.inputs import cleaned_fact, cleaned_fact_with, output_folder, raw_fact
 from shopmood.sources.catalog import read_catalog, read_table
 from shopmood.sources.schemas import FACT_TABLES, FEEDS, ITEMS, ORDERS, PRODUCTS
 
+_PRODUCT_SIZES = {PRODUCTS: assortment.PRODUCT_SIZE_COLUMNS}
+
 
 def order_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order's delivery time, lateness, approval and carrier delays and purchase calendar."""
@@ -49,12 +54,12 @@ def enriched_order_fact(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 26 price, size and review features per sold product."""
-    return assortment.product_features(*cleaned_fact_with(spark, data_dir, {PRODUCTS: PRODUCT_SIZE_COLUMNS}))
+    return assortment.product_features(*cleaned_fact_with(spark, data_dir, assortment.PRODUCT_INPUTS, _PRODUCT_SIZES))
 
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 27 range, price, review, size and delivery features per seller."""
-    return assortment.seller_features(*cleaned_fact_with(spark, data_dir, {PRODUCTS: PRODUCT_SIZE_COLUMNS}))
+    return assortment.seller_features(*cleaned_fact_with(spark, data_dir, assortment.SELLER_INPUTS, _PRODUCT_SIZES))
 
 
 def seller_share_above_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +76,17 @@ def approx_seller_distinct_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 11 payment value, instalment and method features per customer."""
-    return payments.payment_features(cleaned_fact(spark, data_dir))
+    return payments.payment_features(cleaned_fact(spark, data_dir, payments.PAYMENT_INPUTS))
 
 
 def payment_method_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's mix of payment methods, for whatever methods the data holds."""
-    return payments.payment_method_ratios(cleaned_fact(spark, data_dir))
+    return payments.payment_method_ratios(cleaned_fact(spark, data_dir, payments.PAYMENT_INPUTS))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 38 spend, review, delivery, timing and payment features per customer, before gaps are filled."""
-    return customers.customer_features(cleaned_fact(spark, data_dir))
+    return customers.customer_features(cleaned_fact(spark, data_dir, customers.feature_inputs()))
 
 
 def customer_totals_natural_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def customer_totals_natural_grain(spark: SparkSession, data_dir: str) -> DataFra
 
 def feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and completeness of each family of features."""
-    fact, products = cleaned_fact_with(spark, data_dir, {PRODUCTS: PRODUCT_SIZE_COLUMNS})
+    fact, products = cleaned_fact_with(spark, data_dir, FACT_COLUMNS, _PRODUCT_SIZES)
     return quality.feature_census(
         assortment.product_features(fact, products),
         assortment.seller_features(fact, products),
@@ -103,24 +108,26 @@ def feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dissatisfaction and churn labels with four basic predictors, straight from the raw tables."""
-    return behaviour.customer_labels(raw_fact(spark, data_dir, LABEL_TABLES))
+    return inputs.labelled_customers(spark, data_dir)
 
 
-def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_activity(spark: SparkSession, data_dir: str, as_of: date = behaviour.DEFAULT_AS_OF) -> DataFrame:
     """Give spend, variety, recency and lifetime per customer, straight from the raw tables."""
-    return behaviour.customer_activity(raw_fact(spark, data_dir))
+    return behaviour.customer_activity(raw_fact(spark, data_dir, behaviour.ACTIVITY_INPUTS), as_of)
 
 
 def customer_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's mean delivery delay and count of very late rows, straight from the raw tables."""
-    return behaviour.customer_delays(raw_fact(spark, data_dir))
+    return behaviour.customer_delays(raw_fact(spark, data_dir, behaviour.DELAY_INPUTS))
 
 
-def payment_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_method_counts(
+    spark: SparkSession, data_dir: str, methods: Sequence[str] = behaviour.PAYMENT_METHODS
+) -> DataFrame:
     """Give a zero-filled table of paying customers by method, straight from the raw tables."""
-    return payments.payment_method_counts(raw_fact(spark, data_dir))
+    return behaviour.payment_method_counts(raw_fact(spark, data_dir, behaviour.METHOD_COUNT_INPUTS), methods)
 
 
-def behaviour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_matrix(spark: SparkSession, data_dir: str, as_of: date = behaviour.DEFAULT_AS_OF) -> DataFrame:
     """Give the zero-filled behaviour table, with both labels, that the importance models train on."""
-    return behaviour.behaviour_matrix(raw_fact(spark, data_dir))
+    return inputs.customer_behaviour(spark, data_dir, as_of)

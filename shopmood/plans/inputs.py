@@ -1,11 +1,19 @@
 """The first steps that many jobs share."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmood.operators.behaviour import (
+    BEHAVIOUR_INPUTS,
+    DEFAULT_AS_OF,
+    LABEL_INPUTS,
+    behaviour_matrix,
+    customer_labels,
+)
 from shopmood.operators.cleaning import clean_table
 from shopmood.operators.customers import fill_features, stored_features
 from shopmood.operators.weighted_fact import WeightedFact
@@ -28,22 +36,34 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def cleaned_fact(spark: SparkSession, data_dir: str) -> WeightedFact:
-    return WeightedFact.cleaned(read_catalog(spark, data_dir, FACT_TABLES))
+def cleaned_fact(spark: SparkSession, data_dir: str, columns: Collection[str]) -> WeightedFact:
+    return WeightedFact.cleaned(read_catalog(spark, data_dir, FACT_TABLES), columns)
 
 
-def cleaned_fact_with(spark: SparkSession, data_dir: str, lookups: Mapping[str, Sequence[str] | None]) -> tuple:
+def cleaned_fact_with(
+    spark: SparkSession, data_dir: str, columns: Collection[str], lookups: Mapping[str, Sequence[str] | None]
+) -> tuple:
     """Give `cleaned_fact`, followed by the named columns of some further tables, cleaned in the meantime."""
 
     def clean(name: str) -> DataFrame:
         return clean_table(read_table(spark, data_dir, name), lookups[name])
 
-    steps = {"fact": partial(cleaned_fact, spark, data_dir)} | {name: partial(clean, name) for name in lookups}
+    steps = {"fact": partial(cleaned_fact, spark, data_dir, columns)} | {name: partial(clean, name) for name in lookups}
     return tuple(run_together(spark, steps).values())
 
 
-def raw_fact(spark: SparkSession, data_dir: str, names: Sequence[str] = BEHAVIOUR_TABLES) -> WeightedFact:
-    return WeightedFact.raw(read_catalog(spark, data_dir, names))
+def raw_fact(
+    spark: SparkSession, data_dir: str, columns: Collection[str], names: Sequence[str] = BEHAVIOUR_TABLES
+) -> WeightedFact:
+    return WeightedFact.raw(read_catalog(spark, data_dir, names), columns)
+
+
+def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_labels(raw_fact(spark, data_dir, LABEL_INPUTS, LABEL_TABLES))
+
+
+def customer_behaviour(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return behaviour_matrix(raw_fact(spark, data_dir, BEHAVIOUR_INPUTS), as_of)
 
 
 def unfilled_features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -11,13 +11,12 @@ from shopmood.models.preprocessing import Scaling, fit_categories, one_hot, scor
 from shopmood.models.score_models import fill_from_training
 from shopmood.models.settings import SEED
 from shopmood.models.splits import FORECAST_PERIODS, HOLDOUT_PERIODS, TEST_SHARE, TRAIN, Periods, in_split
-from shopmood.operators.behaviour import customer_labels
 from shopmood.operators.cleaning import DEFAULT_REVIEW_DATE
 from shopmood.operators.columns import stack
 from shopmood.operators.facts import clean_for_joins
 from shopmood.operators.joins import salted_join
 from shopmood.operators.ordering import number_rows
-from shopmood.plans.inputs import LABEL_TABLES, master, output_folder, raw_fact, unfilled_features
+from shopmood.plans.inputs import labelled_customers, master, output_folder, unfilled_features
 from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import ORDERS, PAYMENTS, SCORE
 from shopmood.sources.storage import materialize, store_all
@@ -57,7 +56,7 @@ def stratified_split_weights(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Split each churn class at random, and give the weights that balance the training set."""
-    labels = customer_labels(raw_fact(spark, data_dir, LABEL_TABLES)).selectExpr("customer_id", "churn_flag AS label")
+    labels = labelled_customers(spark, data_dir).selectExpr("customer_id", "churn_flag AS label")
     return splits.with_class_weights(splits.stratified_split(materialize(labels), test_share=test_share, seed=seed))
 
 

@@ -15,8 +15,14 @@ from shopmood.models.preprocessing import score_predictors
 from shopmood.models.settings import Boosting, Search, Setting
 from shopmood.models.splits import TRAIN, forecast_split, in_split
 from shopmood.models.training import TrainingSet, predict, save_model
-from shopmood.operators.behaviour import behaviour_matrix, customer_labels
-from shopmood.plans.inputs import LABEL_TABLES, master, output_folder, raw_fact, stored_master, unfilled_features
+from shopmood.plans.inputs import (
+    customer_behaviour,
+    labelled_customers,
+    master,
+    output_folder,
+    stored_master,
+    unfilled_features,
+)
 from shopmood.session import run_together
 from shopmood.sources.storage import exists, materialize, store
 
@@ -168,10 +174,10 @@ def compare_feature_importances(
 
 
 def _behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(behaviour_matrix(raw_fact(spark, data_dir)))
+    return materialize(customer_behaviour(spark, data_dir))
 
 
 def _classifier(spark: SparkSession, data_dir: str, output_dir: str | None, label: str, setting: Boosting) -> DataFrame:
-    customers = materialize(customer_labels(raw_fact(spark, data_dir, LABEL_TABLES)))
+    customers = materialize(labelled_customers(spark, data_dir))
     folder = f"{output_folder(spark, output_dir)}/{label}"
     return classifiers.train_classifier(customers, label, folder, setting=setting)

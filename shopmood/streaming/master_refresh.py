@@ -7,19 +7,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmood.operators.cleaning import drop_repeats, normalize_text
+from shopmood.functions.digests import DIGEST
+from shopmood.operators.cleaning import identified
 from shopmood.operators.columns import stack
-from shopmood.operators.customers import customer_features, fill_features
-from shopmood.operators.facts import ORDER_PARTS, HotKeys, hot_join_keys
+from shopmood.operators.customers import KEY, customer_features, feature_inputs, fill_features
 from shopmood.operators.joins import salted_join
+from shopmood.operators.keys import ORDER_PARTS, HotKeys, hot_join_keys, repeated_cleaned_keys
 from shopmood.operators.satisfaction import satisfaction_kpis
-from shopmood.operators.weighted_fact import (
-    MEASURES,
-    NEEDED_COLUMNS,
-    WeightedFact,
-    measure_medians,
-    repeated_cleaned_keys,
-)
+from shopmood.operators.weighted_fact import MEASURES, NEEDED_COLUMNS, WeightedFact, measure_medians
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.deliveries import current_deliveries
@@ -40,8 +35,9 @@ Medians = Mapping[str, float | None]
 class MasterStore:
     """A master table in a folder that always equals a fresh build from all the rows it has been given.
 
-    Each refresh appends the raw rows not seen before, recomputes the customers that they touch, and publishes
-    features, master table and indicators together. The dimensions must stay the same.
+    Each refresh appends the rows not seen before to a history, recomputes the customers that they touch, and
+    publishes features, master table and indicators together. A small refresh scans the history but never shuffles
+    it. The dimensions must stay the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Catalog, rebuild_share: float = REBUILD_SHARE):
@@ -64,17 +60,18 @@ class MasterStore:
 
     def refresh(self, arrivals: Catalog) -> None:
         """Take in raw rows of the four feeds. Rows seen before change nothing, so repeating a refresh is safe."""
+        self.apply(as_one_feed(arrivals))
+
+    def apply(self, arrived: DataFrame) -> None:
+        """`refresh` from rows that are already in the form of `as_one_feed`."""
         version = self.version() + 1
-        appends = {feed: partial(self._append_unseen, feed, arrivals[feed], version) for feed in FEEDS}
-        run_together(self.spark, appends)
-        rows = {feed: self._rows(feed, version) for feed in FEEDS}
-        versions = stack(table.select("version") for table in rows.values())
-        new_rows, all_rows = versions.selectExpr(f"count_if(version = {version})", "count(*)").first()
-        log.info("%d of %d source rows are new", new_rows, all_rows)
-        if version and not new_rows:
-            return
         with scratch(self.spark) as keep:
-            features = self._write_features(rows, version, new_rows < all_rows * self._rebuild_share, keep)
+            history = self._append_unseen(arrived, version, keep)
+            new_rows, all_rows = history.selectExpr(f"count_if(version = {version})", "count(*)").first()
+            log.info("%d of %d source rows are new", new_rows, all_rows)
+            if version and not new_rows:
+                return
+            features = self._write_features(history, version, new_rows < all_rows * self._rebuild_share, keep)
         # Any changed customer can move a fill median, so filling is redone for all. It is a scan, not a shuffle.
         tables = {"master": fill_features(features)}
         if not features.isEmpty():
@@ -86,60 +83,59 @@ class MasterStore:
     def _repeats(self) -> Catalog:
         return repeated_cleaned_keys(self._dimensions)
 
-    def _rows(self, feed: str, version: int) -> DataFrame:
-        """Give a feed's distinct raw rows up to a version, each with the ``version`` that brought it."""
-        columns = f"{SCHEMAS[feed].toDDL()}, version INT"
-        return self.spark.read.schema(columns).parquet(f"{self.folder}/rows/{feed}").where(f"version <= {version}")
+    def _append_unseen(self, arrived: DataFrame, version: int, keep: Keep) -> DataFrame:
+        """Give all distinct rows so far, each with the ``version`` that brought it."""
+
+        def history(last: int) -> DataFrame:
+            reader = self.spark.read.schema(f"{arrived.schema.toDDL()}, version INT")
+            return reader.parquet(f"{self.folder}/history").where(f"version <= {last}")
 
-    def _append_unseen(self, feed: str, arrived: DataFrame, version: int) -> None:
-        names = SCHEMAS[feed].names
-        unseen = drop_repeats(arrived.selectExpr(*names))
+        unseen = arrived.distinct()
         if version:
-            whole_row = F.struct(*names).alias("row")
-            candidates = unseen.select(whole_row)
-            # Matching the stored rows first lets a small batch be broadcast, so that they are only scanned.
-            known = self._rows(feed, version - 1).select(whole_row).join(candidates, "row", "left_semi")
-            unseen = candidates.join(known, "row", "left_anti").select("row.*")
-        store(unseen, f"{self.folder}/rows/{feed}/version={version}")
-
-    def _write_features(self, rows: Catalog, version: int, few_are_new: bool, keep: Keep) -> DataFrame:
+            candidates = keep(unseen)
+            # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
+            known = history(version - 1).select(DIGEST).join(candidates, DIGEST, "left_semi")
+            unseen = candidates.join(known, DIGEST, "left_anti")
+        store(unseen, f"{self.folder}/history/version={version}")
+        return history(version)
+
+    def _write_features(self, history: DataFrame, version: int, few_are_new: bool, keep: Keep) -> DataFrame:
+        feeds = _by_feed(history)
         steps = {
-            "medians": partial(measure_medians, rows),
-            "hot keys": partial(hot_join_keys, rows, cleaned=True),
+            "medians": partial(measure_medians, history),
+            "hot keys": partial(hot_join_keys, feeds, cleaned=False),
             "repeats": lambda: self._repeats,
         }
         medians, hot, repeats = run_together(self.spark, steps).values()
-        feeds = {feed: normalize_text(rows[feed].select(*NEEDED_COLUMNS[feed], "version")) for feed in FEEDS}
         stored = self._snapshots.read("features") if few_are_new else None
         if stored is not None:
-            feeds = _rows_of_customers(feeds, self._touched_orders(feeds, medians, version), hot, keep)
-        fact = WeightedFact.of({feed: table.drop("version") for feed, table in feeds.items()}, repeats, hot, keep)
+            feeds = _rows_of_customers(history, self._touched_orders(history, medians, version), hot, keep)
+        fact = WeightedFact.of(feeds, repeats, hot, feature_inputs(), keep)
         tables = {
-            "features": upsert(stored, customer_features(fact.filled(medians)), "customer_id"),
+            "features": upsert(stored, customer_features(fact.filled(medians)), KEY),
             "medians": small_table(self.spark, medians.items(), "measure string, median double").coalesce(1),
         }
         return self._snapshots.write(version, tables)["features"]
 
-    def _touched_orders(self, feeds: Catalog, medians: Medians, version: int) -> DataFrame:
+    def _touched_orders(self, history: DataFrame, medians: Medians, version: int) -> DataFrame:
         """List the orders with a new row, or with a gap in a measure whose median has moved."""
         earlier = dict(self._snapshots.read("medians").collect())
-        touched = []
-        for feed, table in feeds.items():
-            refilled = [f"{name} IS NULL" for name in MEASURES.get(feed, ()) if medians[name] != earlier[name]]
-            touched.append(table.where(" OR ".join([f"version = {version}", *refilled])).select("order_id"))
-        return stack(touched).distinct()
+        moved = [name for name in MEASURES if medians[name] != earlier[name]]
+        refilled = [f"feed = '{MEASURES[name]}' AND {name} IS NULL" for name in moved]
+        return history.where(" OR ".join([f"version = {version}", *refilled])).select("order_id").distinct()
 
 
-def follow_feeds(streams: Catalog, master_store: MasterStore) -> DataFrame | None:
-    """Refresh a master table from streams of the four feeds, one batch of all four at a time, and return it."""
-    together = stack(streams[feed].select(F.struct("*").alias(feed)) for feed in FEEDS)
+def as_one_feed(feeds: Catalog) -> DataFrame:
+    """Append tables or streams of the four feeds, keeping their name, a row digest and what features need."""
+    return stack(
+        identified(feeds[feed].to(SCHEMAS[feed]), NEEDED_COLUMNS[feed]).withColumn("feed", F.lit(feed))
+        for feed in FEEDS
+    )
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        with scratch(master_store.spark) as keep:
-            arrived = keep(batch)
-            master_store.refresh({feed: arrived.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in FEEDS})
 
-    catch_up(together, master_store.folder, apply_batch)
+def follow_feeds(streams: Catalog, master_store: MasterStore) -> DataFrame | None:
+    """Refresh a master table from streams of the four feeds, one batch of all four at a time, and return it."""
+    catch_up(as_one_feed(streams), master_store.folder, lambda batch, _: master_store.apply(batch))
     return master_store.master()
 
 
@@ -162,14 +158,17 @@ def merge_deliveries(deliveries: DataFrame, master_store: MasterStore) -> DataFr
     return master_store.master()
 
 
-def _rows_of_customers(feeds: Catalog, orders: DataFrame, hot: HotKeys, keep: Keep) -> dict[str, DataFrame]:
-    """Narrow the feeds to everything that belongs to the customers of some orders."""
+def _by_feed(rows: DataFrame) -> dict[str, DataFrame]:
+    return {feed: rows.where(f"feed = '{feed}'").selectExpr(*NEEDED_COLUMNS[feed], DIGEST) for feed in FEEDS}
+
+
+def _rows_of_customers(history: DataFrame, orders: DataFrame, hot: HotKeys, keep: Keep) -> dict[str, DataFrame]:
+    """Narrow the history to everything that belongs to the customers of some orders, feed by feed."""
 
-    def matching(feed: str, keys: DataFrame, key: str) -> DataFrame:
-        return salted_join(feeds[feed], keys, key, hot_left=hot[feed, key])
+    def orders_matching(keys: DataFrame, key: str) -> DataFrame:
+        return salted_join(_by_feed(history)[ORDERS], keep(keys), key, hot_left=hot[ORDERS, key])
 
-    customers = keep(matching(ORDERS, keep(orders), "order_id").select("customer_id").distinct())
-    their_orders = keep(matching(ORDERS, customers, "customer_id"))
-    order_ids = their_orders.select("order_id").distinct()
-    parts = {feed: partial(keep, matching(feed, order_ids, "order_id")) for feed in ORDER_PARTS}
-    return {ORDERS: their_orders, **run_together(orders.sparkSession, parts)}
+    their_orders = keep(orders_matching(orders_matching(orders, "order_id").select(KEY).distinct(), KEY))
+    parts, order_ids = history.where(f"feed != '{ORDERS}'"), their_orders.select("order_id").distinct()
+    their_parts = keep(salted_join(parts, order_ids, "order_id", hot_left=hot.orders_in(*ORDER_PARTS)))
+    return _by_feed(their_parts) | {ORDERS: their_orders}

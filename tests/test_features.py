@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmood.operators import behaviour, customers, facts
 from shopmood.operators.assortment import approx_seller_reach
+from shopmood.operators.keys import hot_join_keys
 from shopmood.operators.payments import payment_method_ratios
 from shopmood.operators.satisfaction import satisfaction_kpis
 from shopmood.operators.weighted_fact import WeightedFact
@@ -114,7 +115,7 @@ def test_an_order_with_billions_of_combinations_is_never_multiplied_out(tables):
 def test_any_subset_of_raw_tables_can_be_joined(spark, awkward_dir, names, name):
     raw = read_catalog(spark, awkward_dir, names)
     columns = ["order_id", "customer_id", "review_id", "order_item_id", "product_category_name"]
-    joined = facts.join_fact(raw, facts.hot_join_keys(raw, cleaned=False)).where("customer_id IS NOT NULL")
+    joined = facts.join_fact(raw, hot_join_keys(raw, cleaned=False)).where("customer_id IS NOT NULL")
     expected = stated(awkward_dir, name).select(columns)
     assert_same_rows(joined.select(*columns), expected)
 
