@@ -33,15 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     job = JOBS[options.job]
-    accepted = inspect.signature(job).parameters
-    if options.master_path and "master_path" not in accepted:
-        parser.error(f"{options.job} does not run from a stored master table")
     if options.full and options.job not in modelling.FULL_SIZE:
         parser.error(f"{options.job} has only one size")
-    paths = {"output_dir": options.output, "master_path": options.master_path}
-    keywords = {name: path for name, path in paths.items() if name in accepted}
-    if options.full:
-        keywords |= modelling.FULL_SIZE[options.job]
+    keywords = dict(modelling.FULL_SIZE[options.job]) if options.full else {}
+    if "output_dir" in inspect.signature(job).parameters:
+        keywords["output_dir"] = options.output
 
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("shopmood").setLevel(logging.INFO)
@@ -57,8 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         prog="shopmood", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("data_dir", help="folder of source tables, as <table>.parquet or <table>.csv")
+    parser.add_argument("data_dir", help="folder of source tables, as Parquet or CSV, or with a stored master table")
     parser.add_argument("--output", help="folder for the job's outputs and its result")
-    parser.add_argument("--master-path", help="train from this stored master table instead of building one")
     parser.add_argument("--full", action="store_true", help="train full-size models and grids, which takes hours")
     return parser

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmood.features.score_shape import score_shape
+from shopmood.features.weighted_fact import WeightedFact
 from shopmood.functions.aggregates import WEIGHT, unweighted, weighted
 from shopmood.functions.ratios import smoothed_ratio
 from shopmood.functions.scores import flag
 from shopmood.operators.joins import join_back, side_by_side
-from shopmood.operators.score_shape import score_shape
-from shopmood.operators.weighted_fact import WeightedFact
 from shopmood.sources.schemas import ITEMS, PRODUCTS
 
 PRODUCT_SIZE_COLUMNS = ("product_id", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
@@ -35,10 +35,17 @@ def product_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
     reviews = score_shape(fact.reviewed_items(), "product_id")
     features = side_by_side("product_id", sales, _product_sizes(products), reviews).selectExpr(
         "product_id",
-        *("prod_price_mean", "prod_price_std", "prod_price_max", "prod_price_min"),
+        "prod_price_mean",
+        "prod_price_std",
+        "prod_price_max",
+        "prod_price_min",
         "prod_weight_mean",
         "sqrt(try_divide(weight_variance * rows, rows - 1)) AS prod_weight_std",
-        *("prod_weight_max", "prod_weight_min", "prod_length_mean", "prod_height_mean", "prod_width_mean"),
+        "prod_weight_max",
+        "prod_weight_min",
+        "prod_length_mean",
+        "prod_height_mean",
+        "prod_width_mean",
         "prod_volume_mean",
         "sqrt(try_divide(volume_variance * rows, rows - 1)) AS prod_volume_std",
         "coalesce(heavy_share, 0) AS prod_is_heavy",
@@ -82,11 +89,23 @@ def seller_features(fact: WeightedFact, products: DataFrame) -> DataFrame:
     )
     reviews = score_shape(fact.reviewed_items(), "seller_id")
     features = side_by_side("seller_id", sales, ranges, sizes, reviews).selectExpr(
-        *("seller_id", "seller_num_products", "seller_total_orders"),
-        *("seller_avg_price", "seller_price_std", "seller_price_max", "seller_price_min"),
+        "seller_id",
+        "seller_num_products",
+        "seller_total_orders",
+        "seller_avg_price",
+        "seller_price_std",
+        "seller_price_max",
+        "seller_price_min",
         *_review_features("seller"),
-        *("seller_weight_mean", "seller_weight_std", "seller_weight_max", "seller_weight_min"),
-        *("seller_avg_delivery", "seller_max_delivery", "seller_late_ratio", "seller_volume_mean", "seller_volume_std"),
+        "seller_weight_mean",
+        "seller_weight_std",
+        "seller_weight_max",
+        "seller_weight_min",
+        "seller_avg_delivery",
+        "seller_max_delivery",
+        "seller_late_ratio",
+        "seller_volume_mean",
+        "seller_volume_std",
     )
     return features.withColumns(
         {

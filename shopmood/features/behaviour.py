@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmood.features.customers import KEY, variety
+from shopmood.features.weighted_fact import WeightedFact, is_part, per_order
 from shopmood.functions.aggregates import weighted
 from shopmood.functions.scores import detractor, dissatisfied, flag
 from shopmood.functions.times import elapsed_days, time_literal
-from shopmood.operators.customers import KEY, variety
 from shopmood.operators.joins import side_by_side
-from shopmood.operators.weighted_fact import WeightedFact, is_part, per_order
 from shopmood.sources.schemas import REVIEWS
 
 LABELS = ("dissatisfied", "churn_flag")

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from shopmood.features.score_shape import score_shape
+from shopmood.features.weighted_fact import WeightedFact, per_order
 from shopmood.functions.aggregates import weighted
 from shopmood.functions.ratios import smoothed_ratio
 from shopmood.functions.scores import detractor, satisfied
 from shopmood.operators.cleaning import fill_with_medians
 from shopmood.operators.columns import columns_of_type
 from shopmood.operators.joins import side_by_side
-from shopmood.operators.score_shape import score_shape
-from shopmood.operators.weighted_fact import WeightedFact, per_order
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import MASTER_SCHEMA, NUMBER, ORDERS, REVIEWS
 from shopmood.sources.storage import materialize, scratch
@@ -66,7 +66,9 @@ _DERIVED = {
     "review_range": (F.try_subtract, "cust_review_max", "cust_review_min"),
     "review_ratio_extremes": (
         lambda bad, good, reviews: _ratio(F.col(bad) + F.col(good), reviews),
-        *("cust_num_bad_reviews", "cust_num_good_reviews", "review_count"),
+        "cust_num_bad_reviews",
+        "cust_num_good_reviews",
+        "review_count",
     ),
 }
 # Fractional features that every customer has. The integer ones are counts and have no gaps either.

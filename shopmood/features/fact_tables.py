@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopmood.operators.assortment import PRODUCT_SIZE_COLUMNS, SELLER_INPUTS, product_features, seller_features
-from shopmood.operators.facts import DELIVERY_FEATURES, attach_lookups, clean_for_joins, join_fact, with_delivery_times
-from shopmood.operators.keys import HotKeys, repeated_cleaned_keys
-from shopmood.operators.payments import PAYMENT_INPUTS, payment_features
-from shopmood.operators.weighted_fact import NEEDED_COLUMNS, WeightedFact
+from shopmood.features.assortment import PRODUCT_SIZE_COLUMNS, SELLER_INPUTS, product_features, seller_features
+from shopmood.features.facts import DELIVERY_FEATURES, attach_lookups, clean_for_joins, join_fact, with_delivery_times
+from shopmood.features.keys import HotKeys, repeated_cleaned_keys
+from shopmood.features.payments import PAYMENT_INPUTS, payment_features
+from shopmood.features.weighted_fact import NEEDED_COLUMNS, WeightedFact
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS

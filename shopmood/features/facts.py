@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmood.features.keys import LOOKUPS, ORDER_PARTS, HotKeys, hot_join_keys
 from shopmood.functions.scores import flag
 from shopmood.functions.times import elapsed_days, elapsed_hours
 from shopmood.operators.cleaning import clean_table
 from shopmood.operators.joins import salted_join
-from shopmood.operators.keys import LOOKUPS, ORDER_PARTS, HotKeys, hot_join_keys
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import ORDERS

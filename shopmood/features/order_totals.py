@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmood.features.customers import fill_features
+from shopmood.features.facts import DELIVERY_TIMES, join_fact, with_delivery_times
+from shopmood.features.keys import HotKeys
 from shopmood.functions.scores import detractor, satisfied
-from shopmood.functions.text import UNKNOWN
-from shopmood.functions.times import month_text
-from shopmood.operators.behaviour import VERY_LATE_AFTER_DAYS
-from shopmood.operators.facts import join_fact, with_delivery_times
-from shopmood.operators.keys import HotKeys
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
+from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, SCORE
+from shopmood.sources.storage import materialize
+
+# The source columns that the totals are computed from.
+TOTAL_INPUTS = {
+    ORDERS: ("order_id", "customer_id", *DELIVERY_TIMES),
+    ITEMS: ("order_id", "price", "freight_value"),
+    REVIEWS: ("order_id", "review_score"),
+    PAYMENTS: ("order_id", "payment_value"),
+}
 
 
 def order_totals(tables: Catalog, hot: HotKeys) -> DataFrame:
@@ -47,15 +54,12 @@ def customer_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def satisfaction_by_delay(orders: DataFrame) -> DataFrame:
-    """Summarise the reviews in `order_totals` per purchase month and degree of lateness."""
-    delay = F.col("delay_vs_estimated")
-    band = F.when(delay <= 0, "on_time").when(delay <= VERY_LATE_AFTER_DAYS, "late").when(delay > 0, "very_late")
-    keys = {"purchase_month": month_text("order_purchase_timestamp"), "delay_band": band}
-    return orders.withColumns(keys).fillna(UNKNOWN, list(keys)).groupBy(*keys).agg(
-        F.count("*").alias("order_count"),
-        F.sum("scores").alias("review_count"),
-        F.expr("try_divide(sum(score_total), sum(scores)) AS score_mean"),
-        F.expr("try_divide(sum(good_scores), sum(scores)) AS share_positive"),
-        F.expr("try_divide(sum(bad_scores), sum(scores)) AS share_negative"),
+def natural_grain_master(totals: DataFrame) -> DataFrame:
+    """Turn `customer_totals` into the master columns behind the headline record, filling gaps with medians."""
+    features = totals.selectExpr(
+        f"review_mean AS {SCORE}",
+        "late_ratio AS cust_late_ratio",
+        "try_divide(total_spent, item_count) AS cust_avg_price",
+        "order_count AS cust_total_orders",
     )
+    return fill_features(materialize(features))

@@ -10,18 +10,19 @@ one task are set apart first and reach the same result by aggregation and a salt
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmood.features.facts import DELIVERY_FEATURES, DELIVERY_TIMES, with_delivery_times
+from shopmood.features.keys import LOOKUPS, ORDER_PARTS, HotKeys, inspect_keys
 from shopmood.functions.aggregates import WEIGHT, Weighted
 from shopmood.functions.digests import DIGEST
 from shopmood.functions.text import double_literal
 from shopmood.operators.cleaning import identified, nan_to_null
 from shopmood.operators.columns import stack
-from shopmood.operators.facts import DELIVERY_FEATURES, DELIVERY_TIMES, with_delivery_times
-from shopmood.operators.joins import salted_join, split_off_hot
-from shopmood.operators.keys import LOOKUPS, ORDER_PARTS, HotKeys, inspect_keys
+from shopmood.operators.joins import is_hot, salted_join
 from shopmood.operators.quantiles import column_medians
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
@@ -59,7 +60,8 @@ class WeightedFact:
     """The join of whichever of the seven fact tables a catalog holds: the orders and at least one part.
 
     A row of ``table`` is an item, review or payment beside its order, or either of the two alone; other parts'
-    columns are null. Three counts say what it stands for, and each is null where it does not apply:
+    columns are null. A part none of whose columns were asked for is only counted. Three counts say what a row
+    stands for, and each is null where it does not apply:
 
     - ``weight``: the fact rows that hold this item, review or payment.
     - ``order_weight``: the fact rows of the order. Just one of an order's rows has it.
@@ -96,27 +98,14 @@ class WeightedFact:
         keep: Keep = materialize,
     ) -> "WeightedFact":
         """Weigh orders and their parts, given `inspect_keys`. Rows that share a ``digest`` count once."""
-        feeds = {name: rows.selectExpr("*", f"1L AS {COPIES}") for name, rows in feeds.items()}
-        for dimension, repeated in repeats.items():
-            owner, key = LOOKUPS[dimension]
-            joined = salted_join(feeds[owner], repeated, key, "left", hot_left=hot[owner, key])
-            feeds[owner] = joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(matches, 1)")).drop("matches")
-
-        def narrowed(rows: DataFrame, *tags: str) -> DataFrame:
-            carried = {"order_id", DIGEST, COPIES, *columns}
-            return rows.selectExpr(*(name for name in rows.columns if name in carried), *tags)
-
-        orders = narrowed(with_delivery_times(feeds.pop(ORDERS)))
-        parts = stack(narrowed(rows, f"{ORDER_PARTS.index(name)}Y AS part") for name, rows in feeds.items())
+        orders, parts = _orders_and_parts(_with_copies(feeds, repeats, hot), columns)
+        is_wanted = is_part(*(name for name in ORDER_PARTS if not set(NEEDED_COLUMNS[name][1:]).isdisjoint(columns)))
         hot_orders = hot.orders_in(*FEEDS)
-        if not hot_orders:
-            return cls(keep(_weighed(_paired_in_one_shuffle(orders, parts), columns)), repeats, hot)
-        ordinary, large = zip(*(split_off_hot(rows, "order_id", hot_orders) for rows in (orders, parts)), strict=True)
-        steps = {
-            "ordinary": lambda: keep(_weighed(_paired_in_one_shuffle(*ordinary), columns)),
-            "hot": lambda: keep(_weighed(_paired_across_tasks(*large, hot, keep), columns)),
-        }
-        return cls(stack(run_together(orders.sparkSession, steps).values()), repeats, hot)
+        is_large = is_hot("order_id", hot_orders)
+        pairs = [_paired_in_one_shuffle(orders.where(~is_large), parts.where(~is_large), is_wanted)]
+        if hot_orders:
+            pairs.append(_paired_across_tasks(orders.where(is_large), parts.where(is_large), is_wanted, hot, keep))
+        return cls(keep(stack(_weighed(rows, columns) for rows in pairs)), repeats, hot)
 
     def filled(self, medians: Mapping[str, float | None]) -> "WeightedFact":
         """Fill the gaps in the `MEASURES`, each in the rows of its own part."""
@@ -158,9 +147,9 @@ class WeightedFact:
         return joined.withColumn(WEIGHT, F.expr(f"{WEIGHT} DIV coalesce(matches, 1)")).drop("matches")
 
 
-def is_part(name: str) -> Column:
-    """Tell whether a row of a weighted fact table holds a row of the named source table."""
-    return F.expr(f"part = {ORDER_PARTS.index(name)}")
+def is_part(*names: str) -> Column:
+    """Tell whether a row of a weighted fact table holds a row of one of the named source tables."""
+    return F.col("part").isin([ORDER_PARTS.index(name) for name in names])
 
 
 def measure_medians(rows: DataFrame) -> dict[str, float | None]:
@@ -168,8 +157,29 @@ def measure_medians(rows: DataFrame) -> dict[str, float | None]:
     return column_medians(rows, [name for name in MEASURES if name in rows.columns])
 
 
-def _paired_in_one_shuffle(orders: DataFrame, parts: DataFrame) -> DataFrame:
-    """Put each distinct part beside each distinct order with its id, and count the order's parts.
+def _with_copies(feeds: Catalog, repeats: Catalog, hot: HotKeys) -> dict[str, DataFrame]:
+    """Add ``copies``: the number of rows that joining the dimensions would make of each row."""
+    counted = {name: rows.selectExpr("*", f"1L AS {COPIES}") for name, rows in feeds.items()}
+    for dimension, repeated in repeats.items():
+        owner, key = LOOKUPS[dimension]
+        joined = salted_join(counted[owner], repeated, key, "left", hot_left=hot[owner, key])
+        counted[owner] = joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(matches, 1)")).drop("matches")
+    return counted
+
+
+def _orders_and_parts(feeds: Catalog, columns: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """Narrow the feeds to the wanted columns, and append all but the orders under the number of their ``part``."""
+    carried = {"order_id", DIGEST, COPIES, *columns}
+
+    def narrowed(rows: DataFrame, *tags: str) -> DataFrame:
+        return rows.selectExpr(*(name for name in rows.columns if name in carried), *tags)
+
+    parts = (narrowed(feeds[name], f"{number} AS part") for number, name in enumerate(ORDER_PARTS) if name in feeds)
+    return narrowed(with_delivery_times(feeds[ORDERS])), stack(parts)
+
+
+def _paired_in_one_shuffle(orders: DataFrame, parts: DataFrame, is_wanted: Column) -> DataFrame:
+    """Put each distinct, wanted part beside each distinct order with its id, and count all the order's parts.
 
     ``first_part`` is false in all but one of an order's rows, and ``first_order`` in all but one of a part's. No
     order may be hot, so each of the windows holds a small part of a task's rows.
@@ -181,31 +191,36 @@ def _paired_in_one_shuffle(orders: DataFrame, parts: DataFrame) -> DataFrame:
         numbers = {"_row": F.row_number().over(by_content), "_first_equal": F.rank().over(by_content)}
         if DIGEST not in rows.columns:
             numbers[COPIES] = F.sum(COPIES).over(by_content.rangeBetween(Window.currentRow, Window.currentRow))
-        return rows.withColumns(numbers).where("_row = _first_equal").selectExpr(*rows.columns, f"_row = 1 AS {first}")
+        distinct = rows.withColumns(numbers).where("_row = _first_equal")
+        return distinct.selectExpr(*rows.columns, f"_row = 1 AS {first}").drop(DIGEST)
 
     counts = {name: count.over(same_order) for name, count in _part_counts().items()}
-    orders = merged(orders, "first_order").withColumnRenamed(COPIES, "order_copies").drop(DIGEST)
-    return merged(parts, "first_part").drop(DIGEST).withColumns(counts).join(orders.hint("merge"), "order_id", "full")
+    parts = merged(parts, "first_part").withColumns(counts).where(is_wanted | F.col("first_part"))
+    orders = merged(orders, "first_order").withColumnRenamed(COPIES, "order_copies")
+    return parts.join(orders.hint("merge"), "order_id", "full")
 
 
-def _paired_across_tasks(orders: DataFrame, parts: DataFrame, hot: HotKeys, keep: Keep) -> DataFrame:
+def _paired_across_tasks(orders: DataFrame, parts: DataFrame, is_wanted: Column, hot: HotKeys, keep: Keep) -> DataFrame:
     """Do the same for hot orders. Their number is bounded, so tables with one row for each are broadcast."""
 
     def merged(rows: DataFrame) -> DataFrame:
         copies = F.max(COPIES) if DIGEST in rows.columns else F.sum(COPIES)
-        return rows.groupBy(*rows.drop(COPIES).columns).agg(copies.alias(COPIES))
+        return keep(rows.groupBy(*rows.drop(COPIES).columns).agg(copies.alias(COPIES)))
 
-    orders, parts = keep(merged(orders)).withColumn("_row", F.struct("*")), merged(parts).drop(DIGEST)
-    firsts = orders.groupBy("order_id").agg(F.min("_row").alias("_first"))
+    merges = {"orders": partial(merged, orders), "parts": partial(merged, parts)}
+    orders, parts = run_together(orders.sparkSession, merges).values()
+    whole_row = F.struct(*orders.columns)
+    firsts = orders.groupBy("order_id").agg(F.min(whole_row).alias("_first"))
     orders = (
         orders.join(F.broadcast(firsts), "order_id", "left")
-        .withColumn("first_order", F.expr("_row = _first"))
+        .withColumn("first_order", whole_row == F.col("_first"))
         .withColumnRenamed(COPIES, "order_copies")
-        .drop("_row", "_first", DIGEST)
+        .drop("_first", DIGEST)
     )
-    pairs = salted_join(parts, orders, "order_id", "left", hot.orders_in(*ORDER_PARTS), hot.orders_in(ORDERS))
+    wanted = parts.where(is_wanted).drop(DIGEST).withColumn("first_part", F.lit(False))
+    pairs = salted_join(wanted, orders, "order_id", "left", hot.orders_in(*ORDER_PARTS), hot.orders_in(ORDERS))
     counts = parts.groupBy("order_id").agg(*(count.alias(name) for name, count in _part_counts().items()))
-    return stack([pairs.withColumn("first_part", F.lit(False)), orders]).join(F.broadcast(counts), "order_id", "left")
+    return stack([pairs, orders]).join(F.broadcast(counts), "order_id", "left")
 
 
 def _part_counts() -> dict[str, Column]:

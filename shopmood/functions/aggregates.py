@@ -28,6 +28,10 @@ class Weighted:
         """Count the rows whose 0/1 flag is set."""
         return F.coalesce(F.sum(flag * F.expr(self._weight)), F.lit(0))
 
+    def share(self, flag: Column) -> Column:
+        """Average an integer expression that is never null, such as a 0/1 flag."""
+        return F.try_divide(self.count_flagged(flag), self.rows())
+
     def total(self, column: str) -> Column:
         """Sum a column; the sum of no values is 0."""
         return F.expr(f"coalesce({self._total(column)}, 0)")

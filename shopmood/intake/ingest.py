@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from shopmood.functions import csv_text
 from shopmood.functions.text import null_if_missing, parse_decimal, parse_integer
 from shopmood.functions.times import parse_time
-from shopmood.operators.columns import stack
-from shopmood.operators.quality import label_and_stack, profile_columns
+from shopmood.intake.deliveries import current_deliveries, latest_per_file
+from shopmood.operators.columns import label_and_stack, stack
+from shopmood.operators.profiles import profile_columns
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.deliveries import current_deliveries, latest_per_file
 from shopmood.sources.schemas import FEEDS, INTEGER, NUMBER, SCHEMAS, TIME
 from shopmood.sources.storage import scratch, store_all
 

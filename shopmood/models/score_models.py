@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmood.evaluation.regression import regression_metrics
+from shopmood.features.customers import fill_features
 from shopmood.functions.times import day_text
 from shopmood.models import settings, splits
 from shopmood.models.preprocessing import leak_free_predictors, score_predictors
 from shopmood.models.settings import Boosting, LeastSquares, Search, Setting
 from shopmood.models.splits import FUTURE, HOLDOUT, TEST, TRAIN, Periods, in_split
 from shopmood.models.training import TrainingSet, best_trial, predict, save_model, tune
-from shopmood.operators.customers import fill_features
 from shopmood.operators.ordering import number_rows
 from shopmood.session import run_together
 from shopmood.sources.csv_files import write_csv

@@ -1 +1 @@
-"""Functions from tables to tables: cleaning, joining, features, indicators and statistics."""
+"""Functions from tables to tables that suit any table: cleaning, skew-proof joins and windows, and statistics."""

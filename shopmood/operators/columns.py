@@ -1,9 +1,10 @@
 """Choosing and reshaping columns by their type or name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from shopmood.functions.text import quoted
@@ -49,6 +50,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def label_and_stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """Append like tables, with a first column that says which one each row came from."""
+    return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+
+
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete a summary of `melt`, which has no row for any column if the table is empty."""
     names = small_table(summary.sparkSession, [(name,) for name in columns], "column_name string")

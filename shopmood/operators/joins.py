@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of a table."""
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shopmood.functions.text import quoted
 from shopmood.operators.columns import stack
 from shopmood.session import session_of
-from shopmood.sources.storage import is_small, small_table
 
 # A key with fewer rows than about this is never worth a second task. The session setting overrides the default.
 HOT_KEY_ROWS = 25_000
@@ -19,6 +18,9 @@ HOT_KEY_ROWS_SETTING = "spark.shopmood.hotKeyRows"
 Slices = Mapping[str | None, int]
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_LEFT_SLICE, _RIGHT_SLICE, _IS_MATCH = "_left_slice", "_right_slice", "_is_match"
+# The slices of a hot key are numbered from 1. All rows of any other key have this number.
+_UNSLICED = 0
 
 
 def find_hot_keys(
@@ -36,23 +38,26 @@ def find_hot_keys(
         table.sample(fraction, seed=0).selectExpr(f"{index} AS source", f"string({quoted(table.columns[0])}) AS key")
         for index, table in enumerate(keys.values())
     )
+    if respell:
+        sampled = respell(sampled)
+    counts = sampled.groupingSets([["source", "key"], ["source"]], "source", "key").agg(
+        F.expr("grouping(key) = 1 AS is_total"), F.expr("count(*) AS rows")
+    )
     budget = _slice_budget(sampled)
-    groups = (respell(sampled) if respell else sampled).groupingSets([["source", "key"], ["source"]], "source", "key")
-    counts = groups.agg(F.expr("grouping(key) = 1 AS is_total"), F.expr("count(*) AS rows"))
     largest = counts.where(f"rows >= {hot_rows * fraction}").orderBy(F.desc("rows")).take(len(keys) * (budget + 1))
-    totals, found = {row.source: row.rows for row in largest if row.is_total}, {}
-    for index, name in enumerate(keys):
-        candidates = (row for row in largest if row.source == index and not row.is_total)
-        hot = {row.key: row.rows for row in candidates if row.rows * budget >= totals.get(index, 0)}
-        together = sum(hot.values())
-        found[name] = {value: math.ceil(budget * rows / together) for value, rows in hot.items()}
-    return found
+    totals = {row.source: row.rows for row in largest if row.is_total}
+    hot = [row for row in largest if not row.is_total and row.rows * budget >= totals.get(row.source, 0)]
+    return {
+        name: _share_slices({row.key: row.rows for row in hot if row.source == index}, budget)
+        for index, name in enumerate(keys)
+    }
 
 
-def split_off_hot(rows: DataFrame, key: str, hot: Slices) -> tuple[DataFrame, DataFrame]:
-    """Give the rows with an ordinary key, and those with a hot one."""
-    listed = _listed(rows, hot)
-    return rows.join(listed, _is_listed(key), "left_anti"), rows.join(listed, _is_listed(key), "left_semi")
+def is_hot(key: str, hot: Collection[str | None]) -> Column:
+    """Tell whether a row's key is one of the hot values. The answer is never null, so its negation is the rest."""
+    text = F.col(quoted(key)).cast("string")
+    listed = text.isin([value for value in hot if value is not None]).eqNullSafe(True)
+    return listed | text.isNull() if None in hot else listed
 
 
 def salted_join(
@@ -67,24 +72,27 @@ def salted_join(
 
     The rows of a key that is hot on one side are dealt into slices, and its rows on the other side are copied to
     each slice. Slices are hashes, so a retried task deals its rows the same way. Without hot keys this is the
-    plain join, as it is for hot left keys if the right side is small enough for Spark to broadcast.
+    plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
-    salts = []
+    keys = [key]
+    if hot_right:
+        # Only keys that have a match are copied. The list has one row per slice, which `find_hot_keys` bounds.
+        matched = right.where(is_hot(key, hot_right)).select(key).distinct()
+        slices = matched.withColumn(_RIGHT_SLICE, _every_slice(key, hot_right))
+        left = left.join(F.broadcast(slices), key, "left").fillna({_RIGHT_SLICE: _UNSLICED})
+        right = right.withColumns({_RIGHT_SLICE: _one_slice(key, hot_right), _IS_MATCH: F.lit(True)})
+        keys.append(_RIGHT_SLICE)
+    if hot_left:
+        left = left.withColumn(_LEFT_SLICE, _one_slice(key, hot_left))
+        right = right.withColumn(_LEFT_SLICE, _every_slice(key, hot_left))
+        keys.append(_LEFT_SLICE)
+    joined = left.join(right, keys, how)
     if hot_right:
-        salts.append("_right_slice")
-        right = _with_slice(right, key, hot_right, "_right_slice", _dealt(*map(quoted, right.columns)))
-        # Copying left rows only to slices that hold a match keeps a left join from inventing unmatched rows.
-        # The list has at most one row per slice, and the slices are bounded by `find_hot_keys`.
-        occupied = split_off_hot(right, key, hot_right)[1].select(key, "_right_slice").distinct()
-        left = left.join(F.broadcast(occupied), key, "left").fillna({"_right_slice": 0})
-    if hot_left and not is_small(right):
-        salts.append("_left_slice")
-        # The task's number parts even rows that are exact copies.
-        left = _with_slice(left, key, hot_left, "_left_slice", _dealt("spark_partition_id()", *map(quoted, left.columns)))
-        right = _with_slice(right, key, hot_left, "_left_slice", F.expr("explode(sequence(0, _slices - 1))"))
-    return left.join(right, [key, *salts], how).drop(*salts)
+        # A copy that finds its own slice empty is not an unmatched row.
+        joined = joined.where(f"{_IS_MATCH} OR {_RIGHT_SLICE} = {_UNSLICED}")
+    return joined.drop(_LEFT_SLICE, _RIGHT_SLICE, _IS_MATCH)
 
 
 def side_by_side(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -109,20 +117,23 @@ def _slice_budget(table: DataFrame) -> int:
     return 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _listed(rows: DataFrame, hot: Slices) -> DataFrame:
-    """Give the hot values as a table to broadcast. `find_hot_keys` bounds their number."""
-    return F.broadcast(small_table(rows.sparkSession, hot.items(), "_hot_value string, _slices int"))
+def _share_slices(rows: Mapping[str | None, int], budget: int) -> Slices:
+    """Share slices in proportion to rows, rounding up to powers of two so that there are few different counts."""
+    total = sum(rows.values())
+    return {value: 2 ** math.ceil(math.log2(max(budget * count / total, 1))) for value, count in rows.items()}
 
 
-def _is_listed(key: str) -> Column:
-    return F.expr(f"string({quoted(key)}) <=> _hot_value")
+def _slice_count(key: str, hot: Slices) -> Column:
+    """Give the number of slices of a row's key, by one set lookup per different count; null unless it is hot."""
+    tiers = {count: [value for value in hot if hot[value] == count] for count in set(hot.values())}
+    return F.coalesce(*(F.when(is_hot(key, values), count) for count, values in tiers.items()))
 
 
-def _with_slice(rows: DataFrame, key: str, hot: Slices, name: str, choice: Column) -> DataFrame:
-    """Add a column that ``choice`` computes from ``_slices``, the number of slices of the row's key."""
-    counted = rows.join(_listed(rows, hot), _is_listed(key), "left").fillna({"_slices": 1})
-    return counted.withColumn(name, choice).drop("_hot_value", "_slices")
+def _one_slice(key: str, hot: Slices) -> Column:
+    # The task's number parts even rows that are exact copies.
+    drawn = F.pmod(F.hash(F.spark_partition_id(), "*"), _slice_count(key, hot)) + 1
+    return F.coalesce(drawn, F.lit(_UNSLICED))
 
 
-def _dealt(*inputs: str) -> Column:
-    return F.expr(f"if(_slices > 1, int(pmod(xxhash64({', '.join(inputs)}), _slices)), 0)")
+def _every_slice(key: str, hot: Slices) -> Column:
+    return F.explode(F.coalesce(F.sequence(F.lit(1), _slice_count(key, hot)), F.lit([_UNSLICED])))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopmood.operators.joins import find_hot_keys, split_off_hot
+from shopmood.operators.joins import find_hot_keys, is_hot
 from shopmood.sources.storage import Keep, materialize
 
 _RANGE = "_range"
@@ -41,8 +41,8 @@ class SortedRanges:
         hot = find_hot_keys({_GROUP: hashed.select(_GROUP)})[_GROUP]
         ranged = hashed.withColumn(_RANGE, F.lit(_WHOLE))
         if hot:
-            ordinary, large = split_off_hot(ranged, _GROUP, hot)
-            ranged = ordinary.unionByName(cut(large))
+            is_large = is_hot(_GROUP, hot)
+            ranged = ranged.where(~is_large).unionByName(cut(ranged.where(is_large)))
         return cls(ranged.withColumn(_GROUP, F.struct(*groups)), order)
 
     def rows(self) -> DataFrame:

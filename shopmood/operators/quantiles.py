@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import WEIGHT, Weighted
-from shopmood.operators.columns import melt
+from shopmood.functions.text import double_literal, quoted
 from shopmood.operators.ordering import SortedRanges, sum_all, sum_before
-from shopmood.sources.storage import Keep, is_small, materialize, small_table
+from shopmood.sources.storage import Keep, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -47,8 +47,7 @@ def column_quantiles(
 
     A scan counts the values in narrow cells and keeps the few cells that hold a wanted position. Cells that
     still hide their value are split again by a further scan. Only cell counts are shuffled and sorted. At the
-    default resolution two scans settle amounts in cents, and four exhaust the 52 bits of a double. In a small
-    table every value gets a cell of its own, so one scan is enough.
+    default resolution two scans settle amounts in cents, and four exhaust the 52 bits of a double.
     """
     values: dict[tuple[str, int], float] = {}
     totals: dict[str, int] = {}
@@ -111,40 +110,44 @@ def _positions_inside(cell: _Cell, probabilities: Sequence[float]) -> set[int]:
 def _first_cells(
     table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], resolution: int
 ) -> list[_Cell]:
+    values = _numbered_values(table, columns).where("value IS NOT NULL AND NOT isnan(value)")
     # A logarithmic grid needs no earlier pass for the column's range and is not blunted by outliers.
-    grid = ["value"] if is_small(table) else ["value > 0", f"rint(log2(abs(value)) * {math.isqrt(resolution)})"]
-    values = melt(table, columns).where("value IS NOT NULL AND NOT isnan(value)")
-    cells = _count_cells(values, "column_name", *grid)
-    ascending = Window.partitionBy("column_name").orderBy("low")
+    cells = _count_cells(values, "value > 0", f"rint(ln(abs(value)) * {math.isqrt(resolution) / math.log(2)}D)")
+    ascending = Window.partitionBy("source").orderBy("low")
     ranked = cells.withColumns({"before": sum_before("size", ascending), "total": sum_all("size", ascending)})
-    return _wanted_cells(ranked, probabilities)
+    return _wanted_cells(ranked, columns, probabilities)
 
 
 def _split_cells(
     table: DataFrame, parents: Sequence[_Cell], probabilities: Sequence[float], resolution: int
 ) -> list[_Cell]:
-    spans = small_table(
-        table.sparkSession,
-        [(cell.column_name, cell.low, cell.high, cell.before, cell.total) for cell in parents],
-        "column_name string, start double, stop double, skipped bigint, total bigint",
-    )
-    values = melt(table, sorted({cell.column_name for cell in parents}))
-    # There are at most two spans per column and probability.
-    inside = values.join(F.broadcast(spans), "column_name").where("value BETWEEN start AND stop")
-    part = f"floor((value - start) / (stop - start) * {resolution})"
-    cells = _count_cells(inside, "column_name", "skipped", "total", part)
-    ascending = Window.partitionBy("column_name", "skipped").orderBy("low")
-    return _wanted_cells(cells.withColumn("before", F.col("skipped") + sum_before("size", ascending)), probabilities)
+    def of_parent(field: str) -> str:
+        return f"array({', '.join(double_literal(getattr(parent, field)) for parent in parents)})[source]"
+
+    columns = [parent.column_name for parent in parents]
+    start, stop, skipped, total = map(of_parent, ("low", "high", "before", "total"))
+    inside = _numbered_values(table, columns).where(f"value BETWEEN {start} AND {stop}")
+    cells = _count_cells(inside, f"floor((value - {start}) / ({stop} - {start}) * {resolution})")
+    before = F.expr(f"bigint({skipped})") + sum_before("size", Window.partitionBy("source").orderBy("low"))
+    ranked = cells.withColumns({"before": before, "total": F.expr(f"bigint({total})")})
+    return _wanted_cells(ranked, columns, probabilities)
+
+
+def _numbered_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each ``value`` of some columns with its ``source``, the column's place in the list."""
+    doubles = ", ".join(f"double({quoted(name)})" for name in columns)
+    return table.selectExpr(f"posexplode(array({doubles})) AS (source, value)")
 
 
 def _count_cells(values: DataFrame, *cell_key: str) -> DataFrame:
-    return values.groupBy(*map(F.expr, cell_key)).agg(
+    return values.groupBy("source", *map(F.expr, cell_key)).agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
     )
 
 
-def _wanted_cells(ranked: DataFrame, probabilities: Sequence[float]) -> list[_Cell]:
+def _wanted_cells(ranked: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[_Cell]:
     """Fetch the one or two cells around each wanted position."""
     positions = [f"{probability!r}D * (total - 1)" for probability in probabilities]
     wanted = " OR ".join(f"(before <= ceil({at}) AND floor({at}) < before + size)" for at in positions)
-    return [_Cell(*row) for row in ranked.where(wanted).selectExpr(*_Cell._fields).collect()]
+    rows = ranked.where(wanted).selectExpr("source", "low", "high", "size", "before", "total").collect()
+    return [_Cell(columns[source], *bounds) for source, *bounds in rows]

@@ -1,5 +1,7 @@
 """Ready-made jobs. Each takes a session and the folder of source tables, and returns its result as a DataFrame.
 
+A job that needs only the master table also accepts a folder with a stored one, so that it is built just once.
+
 Jobs that write take an ``output_dir`` and replace their earlier outputs in it. Without one they use a new folder
 below ``spark.checkpoint.dir``. Where plain SQL can state a job's result, that statement lies beside the job.
 """

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.operators import quality
 from shopmood.operators.clean_store import clean_catalog
 from shopmood.operators.cleaning import clean_table, drop_repeats, repair_dates, with_review_calendar
-from shopmood.operators.columns import lowercase_columns
+from shopmood.operators.columns import label_and_stack, lowercase_columns
 from shopmood.operators.distributions import approx_describe
+from shopmood.operators.profiles import profile_columns
 from shopmood.plans.inputs import output_folder
+from shopmood.reports import quality
 from shopmood.sources.catalog import export_catalog, for_each_table, load_catalog, read_catalog, read_table
 from shopmood.sources.schemas import GEOLOCATION, ITEMS, PAYMENTS, PRODUCTS, REVIEWS
 from shopmood.sources.storage import store
@@ -18,14 +19,14 @@ def load_source_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = f"{output_folder(spark, output_dir)}/exports"
     export_catalog(read_catalog(spark, data_dir), folder)
     tables, _ = load_catalog(spark, folder)
-    report = quality.label_and_stack({name: quality.profile_columns(table) for name, table in tables.items()})
+    report = label_and_stack({name: profile_columns(table) for name, table in tables.items()})
     return report.select("table_name", "column_name", "row_count", "null_count", "total_chars")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each source table, the quickest sign of a short or doubled export."""
     tables = read_catalog(spark, data_dir)
-    return quality.label_and_stack({name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()})
+    return label_and_stack({name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()})
 
 
 def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +39,16 @@ def source_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
     tables, folder = read_catalog(spark, data_dir), output_folder(spark, output_dir)
 
     def profile(name: str) -> DataFrame:
-        summary = quality.profile_columns(lowercase_columns(tables[name])).drop("total_chars")
+        summary = profile_columns(lowercase_columns(tables[name])).drop("total_chars")
         return store(summary, f"{folder}/profiles/{name}.parquet")
 
-    return quality.label_and_stack(for_each_table(spark, tables, profile, "profile"))
+    return label_and_stack(for_each_table(spark, tables, profile, "profile"))
 
 
 def clean_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned form of all nine tables, and report per column what changed."""
     cleaned = clean_catalog(read_catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/cleaned")
-    return quality.label_and_stack({name: table.report() for name, table in cleaned.items()})
+    return label_and_stack({name: table.report() for name, table in cleaned.items()})
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +76,5 @@ def repair_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fill_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every numeric source column's fill median in a single pass over the distinct rows."""
     tables = read_catalog(spark, data_dir, (ITEMS, PAYMENTS, REVIEWS, PRODUCTS, GEOLOCATION))
-    described = quality.label_and_stack({name: approx_describe(drop_repeats(table)) for name, table in tables.items()})
+    described = label_and_stack({name: approx_describe(drop_repeats(table)) for name, table in tables.items()})
     return described.selectExpr("table_name", "column_name", "value_count", "null_count", "median AS approx_median")

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.operators import correlations, distributions, exploration
+from shopmood.features.customers import fill_features
+from shopmood.operators import correlations, distributions
 from shopmood.operators.columns import names_containing
-from shopmood.operators.customers import fill_features
-from shopmood.operators.quality import null_ranking
 from shopmood.plans.inputs import master, output_folder, unfilled_features
+from shopmood.reports import exploration
+from shopmood.reports.quality import null_ranking
 from shopmood.sources.master_file import write_master
 from shopmood.sources.schemas import MASTER_SCHEMA, SCORE
 

@@ -5,14 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.operators import assortment, behaviour, customers, fact_tables, facts, payments, quality
+from shopmood.features import assortment, behaviour, customers, fact_tables, facts, payments
+from shopmood.features.weighted_fact import FACT_COLUMNS
 from shopmood.operators.cleaning import nan_to_null, parse_times, strip_text
-from shopmood.operators.order_totals import customer_totals, order_totals
-from shopmood.operators.weighted_fact import FACT_COLUMNS, NEEDED_COLUMNS
 from shopmood.plans import inputs
 from shopmood.plans.inputs import cleaned_fact, cleaned_fact_with, output_folder, raw_fact
+from shopmood.reports import quality
 from shopmood.sources.catalog import read_catalog, read_table
-from shopmood.sources.schemas import FACT_TABLES, FEEDS, ITEMS, ORDERS, PRODUCTS
+from shopmood.sources.schemas import FACT_TABLES, ITEMS, ORDERS, PRODUCTS
 
 _PRODUCT_SIZES = {PRODUCTS: assortment.PRODUCT_SIZE_COLUMNS}
 
@@ -44,11 +44,26 @@ def enriched_order_fact(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write the fact table with all product, seller and payment features, and give its main columns."""
     path = f"{output_folder(spark, output_dir)}/enriched_fact.parquet"
     return fact_tables.write_enriched_fact(read_catalog(spark, data_dir, FACT_TABLES), path).select(
-        *("order_id", "customer_id", "order_item_id", "product_id", "seller_id", "review_id", "payment_sequential"),
-        *("price", "review_score"),
-        *("prod_price_mean", "prod_volume_mean", "prod_review_mean", "prod_review_count"),
-        *("seller_num_products", "seller_total_orders", "seller_review_mean", "seller_late_ratio"),
-        *("pay_total", "pay_median", "pay_num_methods"),
+        "order_id",
+        "customer_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        "review_id",
+        "payment_sequential",
+        "price",
+        "review_score",
+        "prod_price_mean",
+        "prod_volume_mean",
+        "prod_review_mean",
+        "prod_review_count",
+        "seller_num_products",
+        "seller_total_orders",
+        "seller_review_mean",
+        "seller_late_ratio",
+        "pay_total",
+        "pay_median",
+        "pay_num_methods",
     )
 
 
@@ -91,7 +106,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_totals_natural_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's true order, spend and payment totals, beside the master table's multiplied spend."""
-    return customer_totals(order_totals(*facts.clean_for_joins(read_catalog(spark, data_dir, FEEDS), NEEDED_COLUMNS)))
+    return inputs.natural_totals(spark, data_dir)
 
 
 def feature_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.operators.behaviour import (
-    BEHAVIOUR_INPUTS,
-    DEFAULT_AS_OF,
-    LABEL_INPUTS,
-    behaviour_matrix,
-    customer_labels,
-)
+from shopmood.features.behaviour import BEHAVIOUR_INPUTS, DEFAULT_AS_OF, LABEL_INPUTS, behaviour_matrix, customer_labels
+from shopmood.features.customers import fill_features, stored_features
+from shopmood.features.facts import clean_for_joins
+from shopmood.features.order_totals import TOTAL_INPUTS, customer_totals, order_totals
+from shopmood.features.weighted_fact import WeightedFact
 from shopmood.operators.cleaning import clean_table
-from shopmood.operators.customers import fill_features, stored_features
-from shopmood.operators.weighted_fact import WeightedFact
 from shopmood.session import run_together
-from shopmood.sources.catalog import read_catalog, read_table
-from shopmood.sources.master_file import read_master, write_master
-from shopmood.sources.schemas import CUSTOMERS, FACT_TABLES, ITEMS, MASTER_SCHEMA, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
-from shopmood.sources.storage import fresh_folder
+from shopmood.sources.catalog import has_table, read_catalog, read_table
+from shopmood.sources.master_file import MASTER_FILE, read_master, write_master
+from shopmood.sources.schemas import (
+    CUSTOMERS,
+    FACT_TABLES,
+    FEEDS,
+    ITEMS,
+    MASTER_SCHEMA,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+)
+from shopmood.sources.storage import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -66,16 +72,29 @@ def customer_behaviour(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     return behaviour_matrix(raw_fact(spark, data_dir, BEHAVIOUR_INPUTS), as_of)
 
 
+def natural_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned, hot = clean_for_joins(read_catalog(spark, data_dir, FEEDS), TOTAL_INPUTS)
+    return customer_totals(order_totals(cleaned, hot))
+
+
 def unfilled_features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Compute the named customer features, by default all."""
     return stored_features(read_catalog(spark, data_dir, FACT_TABLES), columns or MASTER_SCHEMA.names)
 
 
 def master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Compute the named columns of the master table, by default all."""
-    return fill_features(unfilled_features(spark, data_dir, *columns))
+    """Give the named columns of the master table, by default all.
+
+    They are computed from the folder's source tables. A folder without orders, such as the output of an earlier
+    job, must hold a stored master table instead.
+    """
+    if has_table(spark, data_dir, ORDERS):
+        return fill_features(unfilled_features(spark, data_dir, *columns))
+    log.info("%s holds no %s, so its stored master table is used", data_dir, ORDERS)
+    return materialize(read_master(spark, f"{data_dir}/{MASTER_FILE}")).select(*(columns or MASTER_SCHEMA.names))
 
 
-def stored_master(spark: SparkSession, data_dir: str, folder: str, master_path: str | None) -> DataFrame:
-    """Open the master table at ``master_path``; without one, build it and store it in ``folder`` first."""
-    return read_master(spark, master_path) if master_path else write_master(master(spark, data_dir), folder)
+def stored_master(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Give the whole `master` table. One that had to be computed is stored in ``folder`` and read back."""
+    customers = master(spark, data_dir)
+    return write_master(customers, folder) if has_table(spark, data_dir, ORDERS) else customers

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmood.intake import deliveries, ingest
 from shopmood.operators.cleaning import parse_times
-from shopmood.operators.logs import severity_counts
 from shopmood.plans.inputs import output_folder
-from shopmood.sources import deliveries, ingest
+from shopmood.reports.logs import severity_counts
 from shopmood.sources.catalog import read_table
 from shopmood.sources.schemas import DELIVERIES, ORDERS, REVIEWS, RUN_LOG
 from shopmood.sources.storage import store

@@ -1,7 +1,7 @@
 """Start a continuously maintained table from the stored history, or bring it up to date.
 
-The first run copies each source table into an arrival folder, ``<job folder>/arrivals/<table>``, and streams it in
-several batches. Later runs with the same ``output_dir`` read only the Parquet files added there since.
+The first run streams each source table in several batches. Later runs with the same ``output_dir`` read only the
+Parquet files added since: to the table's own folder or, if it was a single file, to ``<job folder>/arrivals/<table>``.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.plans.inputs import output_folder
-from shopmood.sources.catalog import Catalog, for_each_table, read_catalog, read_table
-from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, REVIEWS, RUN_LOG, SCHEMAS
-from shopmood.streaming.arrivals import backfill_stream
+from shopmood.sources.catalog import Catalog, for_each_table, read_catalog
+from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, REVIEWS, RUN_LOG
+from shopmood.streaming.arrivals import open_stream
 from shopmood.streaming.file_ingest import follow_deliveries
 from shopmood.streaming.master_refresh import MasterStore, follow_feeds
 from shopmood.streaming.running_totals import follow_monthly_satisfaction, follow_run_logs
@@ -64,6 +64,6 @@ def stream_log_severity(
 
 def _streams(spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, batches: int) -> Catalog:
     def open_table(name: str) -> DataFrame:
-        return backfill_stream(read_table(spark, data_dir, name), SCHEMAS[name], f"{folder}/arrivals/{name}", batches)
+        return open_stream(spark, data_dir, name, f"{folder}/arrivals/{name}", batches)
 
     return for_each_table(spark, names, open_table, "stream")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmood.features.facts import clean_for_joins
 from shopmood.models import splits
 from shopmood.models.preprocessing import Scaling, fit_categories, one_hot, score_predictors
 from shopmood.models.score_models import fill_from_training
@@ -13,7 +14,6 @@ from shopmood.models.settings import SEED
 from shopmood.models.splits import FORECAST_PERIODS, HOLDOUT_PERIODS, TEST_SHARE, TRAIN, Periods, in_split
 from shopmood.operators.cleaning import DEFAULT_REVIEW_DATE
 from shopmood.operators.columns import stack
-from shopmood.operators.facts import clean_for_joins
 from shopmood.operators.joins import salted_join
 from shopmood.operators.ordering import number_rows
 from shopmood.plans.inputs import labelled_customers, master, output_folder, unfilled_features

@@ -1,7 +1,7 @@
 """Train, compare and apply models of the customer score, of dissatisfaction and of churn.
 
 The jobs default to the small settings of `shopmood.models.settings`; `FULL_SIZE` holds the arguments for a
-full-size run. Those that take a ``master_path`` can run alone from a stored master table.
+full-size run. The score models also run alone from a stored master table, if given its folder as ``data_dir``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,15 +43,11 @@ FULL_SIZE = {
 
 
 def train_score_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    master_path: str | None = None,
-    search: Search = settings.QUICK_BOOSTING_SEARCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.QUICK_BOOSTING_SEARCH
 ) -> DataFrame:
     """Tune boosted trees for the score on past customers, test them, and forecast the latest two months."""
     folder = output_folder(spark, output_dir)
-    return score_models.train_forecast(stored_master(spark, data_dir, folder, master_path), folder, search).rows
+    return score_models.train_forecast(stored_master(spark, data_dir, folder), folder, search).rows
 
 
 def forecast_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,28 +59,20 @@ def forecast_by_day(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def train_forest_with_holdout(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    master_path: str | None = None,
-    search: Search = settings.QUICK_FOREST_SEARCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.QUICK_FOREST_SEARCH
 ) -> DataFrame:
     """Tune, test and save a random forest for the score, and set the last quarter aside unscored."""
     folder = output_folder(spark, output_dir)
-    customers = stored_master(spark, data_dir, folder, master_path)
+    customers = stored_master(spark, data_dir, folder)
     return score_models.train_with_holdout(customers, f"{folder}/forest", search)
 
 
 def train_boosted_with_holdout(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    master_path: str | None = None,
-    search: Search = settings.QUICK_BOOSTING_SEARCH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.QUICK_BOOSTING_SEARCH
 ) -> DataFrame:
     """Tune, test and save boosted trees for the score, and set the last quarter aside unscored."""
     folder = output_folder(spark, output_dir)
-    customers = stored_master(spark, data_dir, folder, master_path)
+    customers = stored_master(spark, data_dir, folder)
     return score_models.train_with_holdout(customers, f"{folder}/boosted", search)
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.operators import order_totals, satisfaction
+from shopmood.features import order_totals
+from shopmood.features.facts import clean_for_joins
 from shopmood.operators.cleaning import tidy_table
-from shopmood.operators.facts import clean_for_joins
-from shopmood.operators.weighted_fact import NEEDED_COLUMNS
-from shopmood.plans.inputs import cleaned_fact_with, master
+from shopmood.plans.inputs import cleaned_fact_with, master, natural_totals
+from shopmood.reports import satisfaction
 from shopmood.sources.catalog import read_catalog, read_table
 from shopmood.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, REVIEWS, SCORE, TRANSLATIONS
 
@@ -16,6 +16,11 @@ def satisfaction_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return satisfaction.satisfaction_kpis(master(spark, data_dir, SCORE, *satisfaction.SCORE_FACTORS.values()))
 
 
+def natural_grain_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the headline record with each order, item and review counted once, to show the fact table's bias."""
+    return satisfaction.satisfaction_kpis(order_totals.natural_grain_master(natural_totals(spark, data_dir)))
+
+
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five headline indicators as labelled values on one scale."""
     return satisfaction.kpi_scorecard(satisfaction.satisfaction_kpis(master(spark, data_dir, SCORE)))
@@ -62,9 +67,9 @@ def satisfaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satisfaction_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether late delivery goes with low scores: review results per purchase month and degree of lateness."""
-    columns = {ORDERS: NEEDED_COLUMNS[ORDERS], REVIEWS: ("order_id", "review_score")}
+    columns = {name: order_totals.TOTAL_INPUTS[name] for name in (ORDERS, REVIEWS)}
     cleaned, hot = clean_for_joins(read_catalog(spark, data_dir, columns), columns)
-    return order_totals.satisfaction_by_delay(order_totals.order_totals(cleaned, hot))
+    return satisfaction.satisfaction_by_delay(order_totals.order_totals(cleaned, hot))
 
 
 def person_satisfaction_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.operators import correlations, distributions, satisfaction
+from shopmood.operators import correlations, distributions
 from shopmood.operators.ordering import top_ranked
-from shopmood.operators.quality import label_and_stack, null_ranking
+from shopmood.reports import satisfaction
+from shopmood.reports.quality import label_and_stack, null_ranking
 from shopmood.sources.catalog import for_each_table
 from shopmood.sources.schemas import SCORE
 from shopmood.sources.storage import scratch, store

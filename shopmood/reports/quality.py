@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.text import quoted, strip
 from shopmood.operators.cleaning import nan_to_null
-from shopmood.operators.columns import column_kind, stack, text_columns
+from shopmood.operators.columns import label_and_stack, stack
 from shopmood.operators.ordering import top_ranked
+from shopmood.operators.profiles import profile_columns
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import FEEDS, ORDERS, SCHEMAS
 
@@ -23,33 +24,6 @@ CUSTOMER_FAMILIES = {
 }
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Describe each column in one pass: its ``kind``, ``null_count`` and, for text, ``total_chars``.
-
-    Every row also carries the table's ``row_count`` and ``column_count``. NaN counts as null.
-    """
-    texts = text_columns(table)
-    nulls = [f"count_if({quoted(name)} IS NULL)" for name in table.columns]
-    chars = [f"coalesce(sum(length({quoted(name)})), 0)" if name in texts else "bigint(NULL)" for name in table.columns]
-    totals = nan_to_null(table).selectExpr(
-        "count(*) AS row_count", f"array({', '.join(nulls)}) AS nulls", f"array({', '.join(chars)}) AS chars"
-    )
-    kinds = F.lit([column_kind(field.dataType) for field in table.schema])
-    return totals.select("*", kinds.alias("kinds"), F.posexplode(F.lit(table.columns))).selectExpr(
-        "col AS column_name",
-        "kinds[pos] AS kind",
-        "row_count",
-        "size(kinds) AS column_count",
-        "nulls[pos] AS null_count",
-        "chars[pos] AS total_chars",
-    )
-
-
-def label_and_stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """Append like tables, with a first column that says which one each row came from."""
-    return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
-
-
 def null_ranking(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rank a table's columns by their nulls before filling, beside the nulls left afterwards."""
     nulls_before = profile_columns(before).selectExpr("column_name", "kind", "null_count AS nulls_before")

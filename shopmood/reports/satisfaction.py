@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmood.features.behaviour import VERY_LATE_AFTER_DAYS
+from shopmood.features.weighted_fact import WeightedFact
 from shopmood.functions.aggregates import WEIGHT, correlation, unweighted, weighted
 from shopmood.functions.scores import SCORE_LEVELS, detractor, net_promoter, neutral, rounded_score, satisfied
 from shopmood.functions.text import UNKNOWN
-from shopmood.functions.times import period_start
+from shopmood.functions.times import month_text, period_start
 from shopmood.operators.columns import require_columns
 from shopmood.operators.joins import side_by_side
-from shopmood.operators.weighted_fact import WeightedFact
 from shopmood.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS, SCORE
 from shopmood.sources.storage import materialize
 
@@ -129,6 +130,20 @@ def satisfaction_by_category(fact: WeightedFact, products: DataFrame, translatio
     return side_by_side("category", customers.groupBy("category").agg(*_headline("score")), sales)
 
 
+def satisfaction_by_delay(orders: DataFrame) -> DataFrame:
+    """Summarise the reviews in `order_totals` per purchase month and degree of lateness."""
+    delay = F.col("delay_vs_estimated")
+    band = F.when(delay <= 0, "on_time").when(delay <= VERY_LATE_AFTER_DAYS, "late").when(delay > 0, "very_late")
+    keys = {"purchase_month": month_text("order_purchase_timestamp"), "delay_band": band}
+    return orders.withColumns(keys).fillna(UNKNOWN, list(keys)).groupBy(*keys).agg(
+        F.count("*").alias("order_count"),
+        F.sum("scores").alias("review_count"),
+        F.expr("try_divide(sum(score_total), sum(scores)) AS score_mean"),
+        F.expr("try_divide(sum(good_scores), sum(scores)) AS share_positive"),
+        F.expr("try_divide(sum(bad_scores), sum(scores)) AS share_negative"),
+    )
+
+
 def person_satisfaction(fact: WeightedFact, customers: DataFrame) -> DataFrame:
     """Class each known person as satisfied, neutral or detractor over all their accounts; unreviewed, as none."""
     person = "customer_unique_id"

@@ -41,6 +41,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{folder} holds no table {name}")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return exists(spark, f"{folder}/{name}.parquet") or exists(spark, f"{folder}/{name}.csv")
+
+
 def read_catalog(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Open several tables of a folder, by name."""
     return for_each_table(spark, names, partial(read_table, spark, folder), "read")
@@ -49,11 +53,11 @@ def read_catalog(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE
 def load_catalog(
     spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Return the tables and their row counts, or fail if any is absent, unreadable or lacks a column."""
+    """Return the tables and their row counts, or fail if any is absent, unreadable or unlike its schema."""
     tables = read_catalog(spark, folder, names)
 
     def count_rows(name: str) -> int:
-        rows = tables[name].selectExpr(*SCHEMAS[name].names).count()
+        rows = tables[name].selectExpr(*SCHEMAS[name].names).to(SCHEMAS[name]).count()
         log.info("Loaded %s: %d rows", name, rows)
         return rows
 

@@ -9,10 +9,12 @@ from shopmood.sources.schemas import MASTER_SCHEMA
 
 log = logging.getLogger(__name__)
 
+MASTER_FILE = "master_table.csv"
+
 
 def write_master(master: DataFrame, folder: str) -> DataFrame:
-    """Write ``master_table.csv`` in a folder, replacing an earlier one, and return the written rows."""
-    path = f"{folder}/master_table.csv"
+    """Write the master table in a folder, replacing an earlier one, and return the written rows."""
+    path = f"{folder}/{MASTER_FILE}"
     write_csv(master, path)
     log.info("Wrote the master table to %s: %d rows, %d columns", path, master.count(), len(master.columns))
     return read_master(master.sparkSession, path)

@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from shopmood.sources.storage import list_names, store_all, touch
+from shopmood.sources.storage import list_names, store, store_all, touch
 
 
 class Snapshots:
@@ -30,13 +31,30 @@ class Snapshots:
 
     def write(self, version: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables of a version that is not yet published, and return the written rows."""
-        if version <= self.latest():
-            raise ValueError(f"Version {version} of {self._folder} is already published")
+        self._require_unpublished(version)
         return store_all(self._spark, tables, f"{self._folder}/version-{version}")
 
+    def write_one(self, version: int, name: str, table: DataFrame) -> DataFrame:
+        return self.write(version, {name: table})[name]
+
+    def append(self, version: int, name: str, rows: DataFrame) -> DataFrame:
+        """Write a version's rows of a table that only grows, and return `appended`. Earlier rows are not copied."""
+        self._require_unpublished(version)
+        store(rows, f"{self._folder}/{name}/version={version}")
+        return self.appended(version, name, rows.schema)
+
+    def appended(self, version: int, name: str, schema: StructType) -> DataFrame:
+        """Give the rows of a growing table up to a version, each with the ``version`` that brought it."""
+        reader = self._spark.read.schema(StructType([*schema, StructField("version", IntegerType())]))
+        return reader.parquet(f"{self._folder}/{name}").where(f"version <= {version}")
+
     def publish(self, version: int) -> None:
         touch(self._spark, f"{self._folder}/published/{version}")
 
+    def _require_unpublished(self, version: int) -> None:
+        if version <= self.latest():
+            raise ValueError(f"Version {version} of {self._folder} is already published")
+
 
 def upsert(stored: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
     """Replace the stored rows whose key is among the changes, and add the other changes."""

@@ -85,12 +85,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Tell whether a table passes the size check by which Spark broadcasts one side of a join."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _locate(spark, location)
     return files.exists(path)

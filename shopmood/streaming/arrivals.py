@@ -1,40 +1,56 @@
 """Opening tables as streams, and working through what has arrived."""
 
+import logging
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shopmood.sources.catalog import read_table
+from shopmood.sources.schemas import SCHEMAS
 from shopmood.sources.snapshots import Snapshots, upsert
 from shopmood.sources.storage import exists, store
 
+log = logging.getLogger(__name__)
+
 # Takes a micro-batch and its number.
 ApplyBatch = Callable[[DataFrame, int], None]
 
 
-def open_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that arrive in or below a folder as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+def open_stream(spark: SparkSession, data_dir: str, name: str, arrivals: str, batches: int) -> DataFrame:
+    """Open a source table as a stream whose present rows take about ``batches`` batches.
 
+    A table of several Parquet files is followed where it lies. A single file or an export can neither grow nor be
+    read in batches, so it is split once into ``<arrivals>/history``, and later files belong in ``arrivals``.
+    """
+    location, seed = f"{data_dir}/{name}.parquet", f"{arrivals}/history"
+    reader = spark.readStream.schema(SCHEMAS[name])
 
-def backfill_stream(history: DataFrame, schema: StructType, folder: str, batches: int) -> DataFrame:
-    """Seed an arrival folder with an existing table, and open it as a stream of about ``batches`` batches.
+    def files_in(folder: str) -> int:
+        return len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()) if exists(spark, folder) else 0
 
-    The table is copied once, to the subfolder ``history``. Files added to the folder later are read after it.
-    """
-    spark, seed = history.sparkSession, f"{folder}/history"
-    if not exists(spark, f"{seed}/_SUCCESS"):
-        store(history, seed, maxRecordsPerFile=str(math.ceil(history.count() / batches)))
-    files = len(spark.read.schema(schema).parquet(seed).inputFiles())
-    return open_stream(spark, folder, schema, math.ceil(files / batches))
+    files = files_in(location)
+    if files < 2 or exists(spark, seed):
+        if not exists(spark, f"{seed}/_SUCCESS"):
+            history = read_table(spark, data_dir, name)
+            store(history, seed, maxRecordsPerFile=str(math.ceil(history.count() / batches)))
+        location, files = arrivals, files_in(seed)
+        reader = reader.option("recursiveFileLookup", True)
+    log.info("Following %s in %s", name, location)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(location)
 
 
-def row_digest() -> Column:
-    """Identify a whole row by 32 bytes, which is all that a stream must remember to recognise a re-sent one."""
-    return F.unhex(F.sha2(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once, in the batch that first brings it. The mode must be ``update``.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before the shuffle.
+    There is no watermark, so that no row is too late, and the state holds every distinct row.
+    """
+    # In a stream, the current time is the time of the batch. It is checkpointed, and the same after a restart.
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def catch_up(stream: DataFrame, folder: str, apply_batch: ApplyBatch, output_mode: str = "append") -> None:
@@ -66,8 +82,8 @@ def maintain_table(totals: DataFrame, folder: str, name: str, key: str) -> DataF
     snapshots = Snapshots(totals.sparkSession, folder)
 
     def write_version(batch: DataFrame, version: int) -> None:
-        changes = snapshots.write(version, {"changes": batch})["changes"]
-        snapshots.write(version, {name: upsert(snapshots.read(name), changes, key)})
+        changes = snapshots.write_one(version, "changes", batch)
+        snapshots.write_one(version, name, upsert(snapshots.read(name), changes, key))
 
     catch_up(totals, folder, publishing(snapshots, write_version), "update")
     return snapshots.read(name)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmood.intake.deliveries import RECENCY, current_deliveries
+from shopmood.intake.ingest import names_an_order, split_records, store_records
 from shopmood.operators.columns import stack
-from shopmood.sources.deliveries import RECENCY, current_deliveries
-from shopmood.sources.ingest import names_an_order, split_records, store_records
 from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import exists, store, touch
 from shopmood.streaming.arrivals import catch_up, publishing
@@ -29,7 +29,7 @@ def follow_deliveries(deliveries: DataFrame, folder: str) -> DataFrame | None:
         files = entries.groupBy("file_name").agg(
             F.sum("deliveries").alias("deliveries"), F.max(F.struct(*RECENCY, "status", "stored")).alias("latest")
         )
-        snapshots.write(version, {"files": files.select("file_name", "deliveries", "latest.*")})
+        snapshots.write_one(version, "files", files.select("file_name", "deliveries", "latest.*"))
 
     catch_up(deliveries, folder, publishing(snapshots, write_version))
     files = snapshots.read("files")

@@ -7,21 +7,21 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmood.features.customers import KEY, customer_features, feature_inputs, fill_features
+from shopmood.features.keys import ORDER_PARTS, HotKeys, hot_join_keys, repeated_cleaned_keys
+from shopmood.features.weighted_fact import MEASURES, NEEDED_COLUMNS, WeightedFact, measure_medians
 from shopmood.functions.digests import DIGEST
+from shopmood.intake.deliveries import current_deliveries
+from shopmood.intake.ingest import ingest
 from shopmood.operators.cleaning import identified
 from shopmood.operators.columns import stack
-from shopmood.operators.customers import KEY, customer_features, feature_inputs, fill_features
 from shopmood.operators.joins import salted_join
-from shopmood.operators.keys import ORDER_PARTS, HotKeys, hot_join_keys, repeated_cleaned_keys
-from shopmood.operators.satisfaction import satisfaction_kpis
-from shopmood.operators.weighted_fact import MEASURES, NEEDED_COLUMNS, WeightedFact, measure_medians
+from shopmood.reports.satisfaction import satisfaction_kpis
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.deliveries import current_deliveries
-from shopmood.sources.ingest import ingest
 from shopmood.sources.schemas import FEEDS, ORDERS, SCHEMAS
 from shopmood.sources.snapshots import Snapshots, upsert
-from shopmood.sources.storage import Keep, scratch, small_table, store
+from shopmood.sources.storage import Keep, scratch, small_table
 from shopmood.streaming.arrivals import catch_up
 
 log = logging.getLogger(__name__)
@@ -85,19 +85,13 @@ class MasterStore:
 
     def _append_unseen(self, arrived: DataFrame, version: int, keep: Keep) -> DataFrame:
         """Give all distinct rows so far, each with the ``version`` that brought it."""
-
-        def history(last: int) -> DataFrame:
-            reader = self.spark.read.schema(f"{arrived.schema.toDDL()}, version INT")
-            return reader.parquet(f"{self.folder}/history").where(f"version <= {last}")
-
         unseen = arrived.distinct()
         if version:
             candidates = keep(unseen)
+            digests = self._snapshots.appended(version - 1, "history", arrived.schema).select(DIGEST)
             # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
-            known = history(version - 1).select(DIGEST).join(candidates, DIGEST, "left_semi")
-            unseen = candidates.join(known, DIGEST, "left_anti")
-        store(unseen, f"{self.folder}/history/version={version}")
-        return history(version)
+            unseen = candidates.join(digests.join(candidates, DIGEST, "left_semi"), DIGEST, "left_anti")
+        return self._snapshots.append(version, "history", unseen)
 
     def _write_features(self, history: DataFrame, version: int, few_are_new: bool, keep: Keep) -> DataFrame:
         feeds = _by_feed(history)

@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmood.functions.aggregates import WEIGHT, weighted
+from shopmood.functions.digests import row_digest
 from shopmood.functions.scores import net_promoter, satisfied
 from shopmood.functions.text import UNKNOWN
 from shopmood.functions.times import month_text, parse_time
-from shopmood.operators.logs import run_health
-from shopmood.streaming.arrivals import maintain_table, row_digest
+from shopmood.reports.logs import run_health
+from shopmood.sources.snapshots import Snapshots
+from shopmood.streaming.arrivals import catch_up, first_arrivals, maintain_table, publishing
+from shopmood.streaming.score_counts import add_scores
 
 
 def follow_monthly_satisfaction(reviews: DataFrame, folder: str) -> DataFrame | None:
-    """Keep CSAT and NPS per review month current.
-
-    No review is too late and a re-sent one counts once however long after, so there is no watermark. The state is
-    one digest per review, spread evenly over the executors.
-    """
-    month = F.coalesce(month_text(parse_time("review_creation_date")), F.lit(UNKNOWN))
-    scored = reviews.where("review_score IS NOT NULL")
-    identified = scored.select(row_digest().alias("digest"), month.alias("review_month"), "review_score")
-    first_seen = identified.dropDuplicates(["digest"])
-    months = first_seen.groupBy("review_month").agg(
-        F.count("*").alias("review_count"),
-        F.avg("review_score").alias("score_mean"),
-        F.avg(satisfied("review_score")).alias("csat"),
-        F.avg(net_promoter("review_score")).alias("nps"),
-    )
-    return maintain_table(months, folder, "monthly_satisfaction", "review_month")
+    """Keep CSAT and NPS per review month current. No review is too late, and a re-sent one counts once."""
+    snapshots = Snapshots(reviews.sparkSession, folder)
+    month = F.coalesce(month_text(parse_time("review_creation_date")), F.lit(UNKNOWN)).alias("review_month")
+    scored = reviews.where("review_score IS NOT NULL").select(row_digest(reviews.columns), month, "review_score")
+    indicators = {
+        "review_count": weighted.rows(),
+        "score_mean": weighted.whole_mean("review_score"),
+        "csat": weighted.share(satisfied("review_score")),
+        "nps": weighted.share(net_promoter("review_score")),
+    }
+
+    def write_version(batch: DataFrame, version: int) -> None:
+        scores = batch.withColumn(WEIGHT, F.lit(1))
+        add_scores(snapshots, version, scores, "monthly_satisfaction", "review_month", **indicators)
+
+    catch_up(first_arrivals(scored), folder, publishing(snapshots, write_version), "update")
+    return snapshots.read("monthly_satisfaction")
 
 
 def follow_run_logs(lines: DataFrame, folder: str) -> DataFrame | None:

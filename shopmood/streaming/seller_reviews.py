@@ -4,65 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import WEIGHT, weighted
-from shopmood.functions.text import strip
-from shopmood.operators.cleaning import nan_to_null
+from shopmood.operators.cleaning import identified
 from shopmood.operators.columns import stack
 from shopmood.operators.joins import find_hot_keys, salted_join
-from shopmood.sources.snapshots import Snapshots, upsert
-from shopmood.sources.storage import store
-from shopmood.streaming.arrivals import catch_up, publishing, row_digest
+from shopmood.sources.snapshots import Snapshots
+from shopmood.streaming.arrivals import catch_up, first_arrivals, publishing
+from shopmood.streaming.score_counts import add_scores
 
 
 def follow_seller_reviews(items: DataFrame, reviews: DataFrame, folder: str) -> DataFrame | None:
     """Keep the count, mean, deviation and extremes of the scores that each seller's items received current.
 
-    A stream-to-stream join would hold every row as state forever and emit each item and review pair of an order.
-    Instead, each batch is reduced to counts per order and stored, and only the pairs that it adds are counted.
+    A stream-to-stream join would emit each item and review pair of an order, all in one task. Instead, each batch
+    is reduced to counts per order and stored, and only the pairs that it adds are counted.
     """
     spark = items.sparkSession
     snapshots = Snapshots(spark, folder)
-    sold = _events(nan_to_null(items).where("seller_id IS NOT NULL"), "seller_id")
-    scored = _events(reviews.where("review_score IS NOT NULL"), "review_score")
-    events = stack([sold.withColumn("seller_id", strip("seller_id")), scored]).dropDuplicates(["digest"])
+    sold = identified(items.where("seller_id IS NOT NULL"), ["order_id", "seller_id"])
+    scored = identified(reviews.where("review_score IS NOT NULL"), ["order_id", "review_score"])
+    features = {
+        "seller_review_count": weighted.rows(),
+        "seller_review_mean": weighted.mean("review_score"),
+        "seller_review_std": weighted.std("review_score"),
+        "seller_review_min": F.min("review_score"),
+        "seller_review_max": F.max("review_score"),
+    }
 
     def write_version(batch: DataFrame, version: int) -> None:
-        store(batch.groupBy("order_id", "seller_id", "review_score").count(), f"{folder}/history/batch={version}")
-        history = spark.read.parquet(f"{folder}/history").where(f"batch <= {version}")
-        added = snapshots.write(version, {"added": _added_pairs(history, version)})["added"]
-        earlier = snapshots.read("score_counts")
-        counts = added if earlier is None else _per_seller_and_score(earlier.union(added))
-        changed = _features(counts.join(added, "seller_id", "left_semi"))
-        features = upsert(snapshots.read("seller_reviews"), changed, "seller_id")
-        snapshots.write(version, {"score_counts": counts, "seller_reviews": features})
+        counts = batch.groupBy("order_id", "seller_id", "review_score").count()
+        history = snapshots.append(version, "history", counts)
+        add_scores(snapshots, version, _added_pairs(history, version), "seller_reviews", "seller_id", **features)
 
-    catch_up(events, folder, publishing(snapshots, write_version))
+    catch_up(first_arrivals(stack([sold, scored])), folder, publishing(snapshots, write_version), "update")
     return snapshots.read("seller_reviews")
 
 
-def _events(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(row_digest().alias("digest"), strip("order_id").alias("order_id"), column)
-
-
 def _added_pairs(history: DataFrame, version: int) -> DataFrame:
-    """Count the pairs of a new item with any review, and of an earlier item with a new review."""
-    items = history.where("seller_id IS NOT NULL").selectExpr("order_id", "seller_id", "count AS items", "batch")
-    scores = history.where("seller_id IS NULL").selectExpr("order_id", "review_score", "count AS reviews", "batch")
+    """Weigh the pairs of a new item with any review, and of an earlier item with a new review."""
+    items = history.where("seller_id IS NOT NULL").selectExpr("order_id", "seller_id", "count AS items", "version")
+    scores = history.where("seller_id IS NULL").selectExpr("order_id", "review_score", "count AS reviews", "version")
     hot = find_hot_keys({"orders": items.select("order_id")})["orders"]
-    is_new = F.col("batch") == version
+    is_new = F.col("version") == version
     sides = [(items.where(is_new), scores), (items.where(~is_new), scores.where(is_new))]
-    pairs = stack(salted_join(left.drop("batch"), right, "order_id", hot_left=hot) for left, right in sides)
-    return _per_seller_and_score(pairs.withColumn(WEIGHT, F.expr("items * reviews")))
-
-
-def _per_seller_and_score(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("seller_id", "review_score").agg(F.sum(WEIGHT).alias(WEIGHT))
-
-
-def _features(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("seller_id").agg(
-        weighted.rows().alias("seller_review_count"),
-        weighted.mean("review_score").alias("seller_review_mean"),
-        weighted.std("review_score").alias("seller_review_std"),
-        F.min("review_score").alias("seller_review_min"),
-        F.max("review_score").alias("seller_review_max"),
-    )
+    pairs = stack(salted_join(left.drop("version"), right, "order_id", hot_left=hot) for left, right in sides)
+    return pairs.withColumn(WEIGHT, F.expr("items * reviews"))

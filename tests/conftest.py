@@ -12,7 +12,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries never repay large pages or the JVM's optimising compiler.
         "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # This zone's clocks skipped midnight, which exposes any time that leaks through the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -34,8 +36,14 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_master(spark, sample_dir):
-    return inputs.master(spark, sample_dir)
+def busy_dir(tmp_path_factory):
+    """The awkward marketplace with enough customers to train on."""
+    return write_tables(tmp_path_factory.mktemp("busy"), marketplace.awkward_tables(orders=1500))
+
+
+@pytest.fixture(scope="session")
+def busy_master(spark, busy_dir):
+    return inputs.master(spark, busy_dir)
 
 
 @pytest.fixture

@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopmood.operators import behaviour, customers, facts
-from shopmood.operators.assortment import approx_seller_reach
-from shopmood.operators.keys import hot_join_keys
-from shopmood.operators.payments import payment_method_ratios
-from shopmood.operators.satisfaction import satisfaction_kpis
-from shopmood.operators.weighted_fact import WeightedFact
+from shopmood.features import behaviour, customers, facts
+from shopmood.features.assortment import approx_seller_reach
+from shopmood.features.keys import hot_join_keys
+from shopmood.features.payments import payment_method_ratios
+from shopmood.features.weighted_fact import WeightedFact
 from shopmood.plans.features import jobs
 from shopmood.plans.inputs import BEHAVIOUR_TABLES, LABEL_TABLES
+from shopmood.reports.satisfaction import satisfaction_kpis
 from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, SCORE
 from tests import marketplace

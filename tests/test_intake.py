@@ -7,8 +7,8 @@ from datetime import datetime
 
 import pytest
 
+from shopmood.intake import ingest
 from shopmood.plans.intake import jobs
-from shopmood.sources import ingest
 from shopmood.sources.catalog import read_table
 from shopmood.sources.schemas import DELIVERIES, FEEDS, ORDERS, PAYMENTS, REVIEWS, RUN_LOG, SCHEMAS, TIME
 from tests import slow_ingest

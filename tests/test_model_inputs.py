@@ -61,27 +61,27 @@ def test_random_folds_are_even_within_the_training_set(spark):
 
 
 @pytest.mark.usefixtures("features_built_once")
-def test_random_split_job_keeps_and_reports_dated_customers(spark, sample_dir, sample_master, caplog):
+def test_random_split_job_keeps_and_reports_dated_customers(spark, busy_dir, busy_master, caplog):
     with caplog.at_level("INFO", "shopmood"):
-        drawn = datasets.random_split(spark, sample_dir)
-    dated = sample_master.dropna(subset=["last_review_date"])
+        drawn = datasets.random_split(spark, busy_dir)
+    dated = busy_master.dropna(subset=["last_review_date"])
     expected = dated.select("customer_id", F.year("last_review_date"), F.month("last_review_date"), SCORE)
     assert tuples(drawn.drop("split")) == tuples(expected)
-    assert f"Dropped {sample_master.count() - dated.count()} customers" in caplog.text
+    assert f"Dropped {busy_master.count() - dated.count()} customers" in caplog.text
 
 
-def test_stratified_split_job_balances_churn(spark, sample_dir):
-    rows = datasets.stratified_split_weights(spark, sample_dir).toPandas()
+def test_stratified_split_job_balances_churn(spark, busy_dir):
+    rows = datasets.stratified_split_weights(spark, busy_dir).toPandas()
     assert rows["customer_id"].is_unique
     assert rows.query("label == 1")["weight"].sum() == pytest.approx(len(rows.query("label == 0 and split == 'train'")))
 
 
-def test_predictors_need_the_target_but_not_the_dropped_columns(sample_master):
-    assert len(preprocessing.score_predictors(sample_master.drop("cust_review_std"))) == 33
-    assert len(preprocessing.score_predictors(sample_master, drop=())) == 36
-    assert len(preprocessing.leak_free_predictors(sample_master)) == 24
+def test_predictors_need_the_target_but_not_the_dropped_columns(busy_master):
+    assert len(preprocessing.score_predictors(busy_master.drop("cust_review_std"))) == 33
+    assert len(preprocessing.score_predictors(busy_master, drop=())) == 36
+    assert len(preprocessing.leak_free_predictors(busy_master)) == 24
     with pytest.raises(ValueError, match=SCORE):
-        preprocessing.score_predictors(sample_master.drop(SCORE))
+        preprocessing.score_predictors(busy_master.drop(SCORE))
 
 
 def test_scaling_uses_the_population_deviation_and_can_be_kept(spark, tmp_path):

@@ -15,7 +15,7 @@ from shopmood.models.preprocessing import leak_free_predictors
 from shopmood.models.settings import FORECAST_SEARCH, Boosting, Search, grid
 from shopmood.models.training import TrainingSet, predict
 from shopmood.plans.modelling import jobs
-from shopmood.sources.master_file import read_master, write_master
+from shopmood.sources.master_file import MASTER_FILE, read_master, write_master
 from shopmood.sources.schemas import ORDERS, SCORE
 from shopmood.sources.storage import materialize
 from tests.support import assert_same_rows, read_rows, tuples
@@ -38,15 +38,15 @@ def smallest_least_squares(train, scored, predictors, fit_intercept=True):
 
 
 @pytest.fixture(scope="module")
-def by_period(sample_master):
-    return splits.forecast_split(sample_master).toArrow().to_pandas().set_index("customer_id").sort_index()
+def by_period(busy_master):
+    return splits.forecast_split(busy_master).toArrow().to_pandas().set_index("customer_id").sort_index()
 
 
 @pytest.fixture(scope="module")
-def master_path(sample_master, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("master")
-    write_master(sample_master, str(folder))
-    return f"{folder}/master_table.csv"
+def master_dir(busy_master, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("master"))
+    write_master(busy_master, folder)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -60,28 +60,28 @@ def planted(spark):
     )
 
 
-def test_linear_baseline_equals_numpy(spark, sample_dir, sample_master, by_period):
-    fitted = jobs.linear_score_model(spark, sample_dir).toPandas().set_index("customer_id").sort_index()
+def test_linear_baseline_equals_numpy(spark, busy_dir, busy_master, by_period):
+    fitted = jobs.linear_score_model(spark, busy_dir).toPandas().set_index("customer_id").sort_index()
     train, scored = by_period.query("split == 'train'"), by_period.query("split != 'future'")
-    expected = smallest_least_squares(train, scored, leak_free_predictors(sample_master))
+    expected = smallest_least_squares(train, scored, leak_free_predictors(busy_master))
     np.testing.assert_allclose(fitted["predicted"], expected, atol=1e-7)
 
 
-def test_collinear_predictors_get_the_smallest_fit(sample_master, by_period):
-    predictors, few = leak_free_predictors(sample_master), by_period.head(12)
-    model = fit_least_squares(sample_master.where(F.col("customer_id").isin(list(few.index))), predictors, SCORE)
-    fitted = dict(model.transform(sample_master).select("customer_id", "predicted").collect())
+def test_collinear_predictors_get_the_smallest_fit(busy_master, by_period):
+    predictors, few = leak_free_predictors(busy_master), by_period.head(12)
+    model = fit_least_squares(busy_master.where(F.col("customer_id").isin(list(few.index))), predictors, SCORE)
+    fitted = dict(model.transform(busy_master).select("customer_id", "predicted").collect())
     expected = smallest_least_squares(few, by_period, predictors)
     np.testing.assert_allclose([fitted[key] for key in expected.index], expected, atol=1e-6)
 
 
-def test_without_training_scores_the_linear_prediction_is_null(sample_master):
-    unscored = sample_master.withColumn(SCORE, F.lit(None).cast("double"))
+def test_without_training_scores_the_linear_prediction_is_null(busy_master):
+    unscored = busy_master.withColumn(SCORE, F.lit(None).cast("double"))
     assert tuples(score_models.linear_baseline(unscored).select("predicted").distinct()) == [(None,)]
 
 
-def test_linear_cross_validation_equals_refitting_each_fold(spark, sample_dir, sample_master, by_period, tmp_path):
-    train, predictors = by_period.query("split == 'train'"), leak_free_predictors(sample_master)
+def test_linear_cross_validation_equals_refitting_each_fold(spark, busy_dir, busy_master, by_period, tmp_path):
+    train, predictors = by_period.query("split == 'train'"), leak_free_predictors(busy_master)
     folds = [train.iloc[rows] for rows in np.array_split(np.arange(len(train)), 5)]
     expected = []
     for intercept in (True, False):
@@ -89,14 +89,14 @@ def test_linear_cross_validation_equals_refitting_each_fold(spark, sample_dir, s
         errors = np.array([squared_error(fold[SCORE], values) for fold, values in zip(folds, fitted, strict=True)])
         r2 = 1 - errors / [fold[SCORE].var(ddof=0) for fold in folds]
         expected.append({"fit_intercept": intercept, "cv_mse": errors.mean(), "cv_r2": r2.mean(), "is_best": intercept})
-    assert_same_rows(jobs.cross_validated_grid_search(spark, sample_dir, str(tmp_path)), expected, tolerance=1e-7)
-    refitted = score_models.score_with_model(splits.forecast_split(sample_master), f"{tmp_path}/linear/model")
+    assert_same_rows(jobs.cross_validated_grid_search(spark, busy_dir, str(tmp_path)), expected, tolerance=1e-7)
+    refitted = score_models.score_with_model(splits.forecast_split(busy_master), f"{tmp_path}/linear/model")
     residual = refitted.where("split = 'train'").selectExpr("avg(actual - predicted)").first()[0]
     assert residual == pytest.approx(0, abs=1e-9)
 
 
-def test_too_few_customers_give_no_cross_validation(sample_master, tmp_path):
-    assert score_models.tune_linear_baseline(sample_master.limit(4), str(tmp_path)).isEmpty()
+def test_too_few_customers_give_no_cross_validation(busy_master, tmp_path):
+    assert score_models.tune_linear_baseline(busy_master.limit(4), str(tmp_path)).isEmpty()
 
 
 def test_settings_that_share_a_fit_score_as_if_fitted_alone(planted):
@@ -114,15 +114,15 @@ def test_the_full_grid_has_every_combination():
     assert len(set(FORECAST_SEARCH.settings)) == 48
 
 
-def test_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, master_path, by_period, tmp_path):
-    forecast = jobs.train_score_forecast(spark, "unused", str(tmp_path), master_path)
+def test_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, master_dir, by_period, tmp_path):
+    forecast = jobs.train_score_forecast(spark, master_dir, str(tmp_path))
     rows = forecast.toPandas().set_index("customer_id").sort_index()
     future = by_period.query("split == 'future'")
     assert rows["review_day"].to_dict() == future["review_date"].dt.strftime("%Y-%m-%d").to_dict()
     reviewed, mean = rows[~future["was_repaired"]], by_period.query("split == 'train'")[SCORE].mean()
     assert squared_error(reviewed["actual"], reviewed["predicted"]) < squared_error(reviewed["actual"], mean) / 2
 
-    reloaded = score_models.score_with_model(read_master(spark, master_path), f"{tmp_path}/model")
+    reloaded = score_models.score_with_model(read_master(spark, f"{master_dir}/{MASTER_FILE}"), f"{tmp_path}/model")
     assert rows["predicted"].to_dict().items() <= dict(reloaded.select("customer_id", "predicted").collect()).items()
     daily = jobs.forecast_by_day(spark, "unused", str(tmp_path)).selectExpr("string(review_day)", "predicted_mean")
     assert dict(daily.collect()) == pytest.approx(rows.groupby("review_day")["predicted"].mean().to_dict())
@@ -133,19 +133,19 @@ def test_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, master_pa
 
 def test_forecast_stops_without_a_readable_master_table(spark, tmp_path):
     with pytest.raises(AnalysisException):
-        jobs.train_score_forecast(spark, "unused", str(tmp_path), f"{tmp_path}/absent.csv")
-    (tmp_path / "other.csv").write_text("a,b\n1,2\n")
-    with pytest.raises(Exception, match="other.csv"):
-        jobs.train_score_forecast(spark, "unused", str(tmp_path), f"{tmp_path}/other.csv")
+        jobs.train_score_forecast(spark, str(tmp_path), str(tmp_path))
+    (tmp_path / MASTER_FILE).write_text("a,b\n1,2\n")
+    with pytest.raises(Exception, match=MASTER_FILE):
+        jobs.train_score_forecast(spark, str(tmp_path), str(tmp_path))
     assert not (tmp_path / "model").exists()
 
 
-def test_scores_of_later_customers_do_not_enter_the_fit(sample_master, tmp_path):
+def test_scores_of_later_customers_do_not_enter_the_fit(busy_master, tmp_path):
     search = Search(grid(Boosting, trees=(1, 2), depth=(2,), rate=(0.1,), row_share=(0.8,), column_share=(0.8,)), 2)
-    scrambled = sample_master.withColumn(SCORE, F.expr(f"if(last_review_date < '2018-02-01', {SCORE}, -99)"))
+    scrambled = busy_master.withColumn(SCORE, F.expr(f"if(last_review_date < '2018-02-01', {SCORE}, -99)"))
     first, second = (
         score_models.train_forecast(master.coalesce(1), str(tmp_path / name), search).rows.drop("actual")
-        for name, master in (("plain", sample_master), ("scrambled", scrambled))
+        for name, master in (("plain", busy_master), ("scrambled", scrambled))
     )
     assert_same_rows(first, second)
 
@@ -153,9 +153,9 @@ def test_scores_of_later_customers_do_not_enter_the_fit(sample_master, tmp_path)
 @pytest.mark.parametrize(
     ("job", "name"), [(jobs.train_forest_with_holdout, "forest"), (jobs.train_boosted_with_holdout, "boosted")]
 )
-def test_holdout_stays_unscored_and_is_exported(spark, sample_master, master_path, tmp_path, job, name):
-    rows = job(spark, "unused", str(tmp_path), master_path).toPandas()
-    customers = splits.holdout_split(sample_master)
+def test_holdout_stays_unscored_and_is_exported(spark, busy_master, master_dir, tmp_path, job, name):
+    rows = job(spark, master_dir, str(tmp_path)).toPandas()
+    customers = splits.holdout_split(busy_master)
     train = customers.where("split = 'train'").select(SCORE).toPandas()[SCORE]
     test = rows.query("split == 'test'")
     assert len(rows) == customers.count() - len(train)
@@ -167,28 +167,28 @@ def test_holdout_stays_unscored_and_is_exported(spark, sample_master, master_pat
     assert "predicted" in PipelineModel.load(f"{tmp_path}/{name}/model").transform(exported).columns
 
 
-def test_leaderboard_tests_and_saves_only_the_winner(spark, sample_dir, sample_master, tmp_path):
-    rows = jobs.model_leaderboard(spark, sample_dir, str(tmp_path)).collect()
+def test_leaderboard_tests_and_saves_only_the_winner(spark, busy_dir, busy_master, tmp_path):
+    rows = jobs.model_leaderboard(spark, busy_dir, str(tmp_path)).collect()
     assert {row.family for row in rows} == {"linear", "forest", "shallow_boosting", "deep_boosting"}
     (winner,) = [row for row in rows if row.is_best]
     assert winner.cv_mse == min(row.cv_mse for row in rows)
     assert winner.cv_r2 > 0.5
     assert all(row.test_mse is None for row in rows if not row.is_best)
-    customers = splits.random_split(splits.dated_customers(sample_master))
+    customers = splits.random_split(splits.dated_customers(busy_master))
     reloaded = score_models.score_with_model(splits.in_split(customers, "test"), f"{tmp_path}/leaderboard/model")
     assert regression_metrics(reloaded).first()[1:] == pytest.approx((winner.test_mse, winner.test_r2))
     assert winner.customers == customers.count()
 
 
-def test_a_saved_model_predicts_exactly_as_before(spark, sample_dir, sample_master):
-    rows = jobs.score_with_saved_model(spark, sample_dir).toPandas()
-    assert len(rows) == sample_master.count()
+def test_a_saved_model_predicts_exactly_as_before(spark, busy_dir, busy_master):
+    rows = jobs.score_with_saved_model(spark, busy_dir).toPandas()
+    assert len(rows) == busy_master.count()
     assert (rows["predicted"] == rows["predicted_before_save"]).all()
     assert squared_error(rows["actual"], rows["predicted"]) < rows["actual"].var() / 2
 
 
-def test_leak_free_model_is_measured_beside_the_training_mean(spark, sample_dir, tmp_path):
-    rows = jobs.leak_free_score_model(spark, sample_dir, str(tmp_path), TINY).toPandas()
+def test_leak_free_model_is_measured_beside_the_training_mean(spark, busy_dir, tmp_path):
+    rows = jobs.leak_free_score_model(spark, busy_dir, str(tmp_path), TINY).toPandas()
     reported = {row["guess"]: row["mse"] for row in read_rows(f"{tmp_path}/leak_free", "test_metrics")}
     assert rows["baseline"].nunique() == 1
     assert reported["baseline"] == pytest.approx(squared_error(rows["actual"], rows["baseline"]))
@@ -196,8 +196,8 @@ def test_leak_free_model_is_measured_beside_the_training_mean(spark, sample_dir,
     assert reported["model"] > reported["baseline"] / 2, "only a leak could predict the score this well"
 
 
-def test_learning_curve_falls_on_training_rows(spark, sample_dir, by_period):
-    curve = jobs.boosting_round_errors(spark, sample_dir, Boosting(trees=12, depth=3, rate=0.1)).toPandas()
+def test_learning_curve_falls_on_training_rows(spark, busy_dir, by_period):
+    curve = jobs.boosting_round_errors(spark, busy_dir, Boosting(trees=12, depth=3, rate=0.1)).toPandas()
     train, test = (by_period.query(f"split == '{name}'")[SCORE] for name in ("train", "test"))
     assert list(curve["trees"]) == list(range(1, 13))
     assert curve["train_mse"].is_monotonic_decreasing
@@ -243,10 +243,10 @@ def test_importances_point_to_the_planted_causes(planted):
     assert tuples(compared) == [("other", False, True), ("signal", True, False)]
 
 
-def test_importance_jobs_agree_and_cover_all_behaviour_features(spark, sample_dir):
-    compared = jobs.compare_feature_importances(spark, sample_dir, setting=TINY).toPandas().set_index("feature")
+def test_importance_jobs_agree_and_cover_all_behaviour_features(spark, busy_dir):
+    compared = jobs.compare_feature_importances(spark, busy_dir, setting=TINY).toPandas().set_index("feature")
     assert list(compared.sum()) == pytest.approx([1, 1])
     for job, name in ((jobs.dissatisfaction_feature_ranking, "dissatisfied"), (jobs.churn_feature_ranking, "churn")):
-        ranking = job(spark, sample_dir, setting=TINY).toPandas().set_index("feature")
+        ranking = job(spark, busy_dir, setting=TINY).toPandas().set_index("feature")
         assert list(ranking["importance_rank"]) == list(range(1, 19))
         assert compared[f"importance_{name}"].to_dict() == pytest.approx(ranking["importance"].to_dict())

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shopmood.cli import JOBS, main
-from shopmood.operators.quality import validate_tables
+from shopmood.reports.quality import validate_tables
 from shopmood.sources.catalog import TableError, export_catalog, read_catalog
 from shopmood.sources.master_file import read_master
 from shopmood.sources.schemas import INTEGER, ITEMS, NUMBER, ORDERS, SCHEMAS, SOURCE_TABLES
@@ -70,9 +70,9 @@ def test_approximate_medians_are_within_their_rank_error(spark, awkward_dir):
 
 
 @pytest.mark.usefixtures("features_built_once")
-def test_approximate_profile_is_within_its_rank_error(spark, sample_dir):
-    features = stated(sample_dir, "customer_features")
-    rows = JOBS["approx_describe_features"](spark, sample_dir).collect()
+def test_approximate_profile_is_within_its_rank_error(spark, busy_dir):
+    features = stated(busy_dir, "customer_features")
+    rows = JOBS["approx_describe_features"](spark, busy_dir).collect()
     assert len(rows) == 37
     for row in rows:
         values = features[row.column_name].drop_null().to_pylist()
@@ -83,33 +83,38 @@ def test_approximate_profile_is_within_its_rank_error(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("features_built_once")
-def test_exploration_sections_hold_the_rows_of_their_jobs(spark, sample_dir, tmp_path):
-    sections = JOBS["master_eda_report"](spark, sample_dir, str(tmp_path)).collect()
-    customers = len(stated(sample_dir, "build_master_table"))
+def test_exploration_sections_hold_the_rows_of_their_jobs(spark, busy_dir, tmp_path):
+    sections = JOBS["master_eda_report"](spark, busy_dir, str(tmp_path)).collect()
+    customers = len(stated(busy_dir, "build_master_table"))
     assert len(sections) == 12
     for section in sections:
-        expected = stated(sample_dir, section.section)
+        expected = stated(busy_dir, section.section)
         assert_same_rows(read_rows(f"{tmp_path}/exploration", section.section), expected)
         assert section[1:] == (len(expected), customers, 39)
 
 
-def test_whole_run_from_csv_exports_replaces_the_leftovers_of_a_stopped_one(spark, sample_dir, tmp_path):
+def test_whole_run_from_csv_exports(spark, sample_dir, tmp_path):
     exports, output = str(tmp_path / "exports"), tmp_path / "output"
     export_catalog(read_catalog(spark, sample_dir), exports)
+    assert_complete_run(spark, JOBS["satisfaction_run"](spark, exports, str(output)).first(), sample_dir, output)
+
+
+def test_whole_run_replaces_the_leftovers_of_a_stopped_one(spark, busy_dir, tmp_path):
     for leftover in ("master_table.csv", "forecast.parquet", "model"):
-        (output / leftover).mkdir(parents=True)
+        (tmp_path / leftover).mkdir()
         # Made-up remains of a run that stopped while writing.
-        (output / leftover / "part-0").write_text("half written")
+        (tmp_path / leftover / "part-0").write_text("half written")
+    assert_complete_run(spark, JOBS["satisfaction_run"](spark, busy_dir, str(tmp_path)).first(), busy_dir, tmp_path)
 
-    summary = JOBS["satisfaction_run"](spark, exports, str(output)).first()
 
-    sizes, kpis = stated(sample_dir, "table_sizes").to_pydict(), stated(sample_dir, "satisfaction_kpis").to_pylist()[0]
-    splits = stated(sample_dir, "temporal_split")["split"].to_pylist()
+def assert_complete_run(spark, summary, data_dir, output):
+    sizes, kpis = stated(data_dir, "table_sizes").to_pydict(), stated(data_dir, "satisfaction_kpis").to_pylist()[0]
+    splits = stated(data_dir, "temporal_split")["split"].to_pylist()
     expected = (sum(sizes["rows_in"]), sum(sizes["rows_out"]), kpis["customers"], kpis["csat"], kpis["nps"])
     assert summary[:8] == pytest.approx((*expected, *map(splits.count, ("train", "test", "future"))))
     assert summary.test_r2 > 0.5
     assert len(read_rows(output, "forecast")) == summary.future_rows
-    assert_same_rows(read_master(spark, f"{output}/master_table.csv"), stated(sample_dir, "build_master_table"))
+    assert_same_rows(read_master(spark, f"{output}/master_table.csv"), stated(data_dir, "build_master_table"))
     reports = {
         "kpis": "satisfaction_kpis",
         "scorecard": "kpi_scorecard",
@@ -117,7 +122,7 @@ def test_whole_run_from_csv_exports_replaces_the_leftovers_of_a_stopped_one(spar
         "correlations": "correlation_matrix",
     }
     for table, name in reports.items():
-        assert_same_rows(read_rows(output, table), stated(sample_dir, name))
+        assert_same_rows(read_rows(output, table), stated(data_dir, name))
 
 
 def test_whole_run_writes_nothing_if_a_table_is_absent(spark, tmp_path):

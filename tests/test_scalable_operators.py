@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopmood.features.score_shape import score_shape
 from shopmood.operators.correlations import correlation_matrix
-from shopmood.operators.joins import find_hot_keys, salted_join
+from shopmood.operators.joins import find_hot_keys, is_hot, salted_join
 from shopmood.operators.ordering import SortedRanges, number_rows
 from shopmood.operators.quantiles import QUARTILES, column_medians, column_quantiles, group_quantiles, value_counts
-from shopmood.operators.score_shape import score_shape
 from shopmood.sources.storage import small_table
 from tests.support import assert_same_rows, session_settings, tuples
 
@@ -108,6 +108,13 @@ def test_a_hot_key_is_found_and_spread_over_tasks(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(facts.join(lookup, "k")) > 0.4
         assert largest_task_share(salted_join(facts, lookup, "k", hot_left=hot["facts"])) < 0.2
+        assert largest_task_share(salted_join(lookup, facts, "k", "left", hot_right=hot["facts"])) < 0.2
+
+
+@pytest.mark.parametrize("hot", [[], [None], ["hot"], ["hot", None, *(f"g{n}" for n in range(20))]])
+def test_hot_and_ordinary_rows_make_up_the_whole_table(skewed, hot):
+    marked = skewed.select("g", is_hot("g", hot)).distinct().collect()
+    assert all(found is (group in hot) for group, found in marked)
 
 
 def test_score_shape_equals_pandas(spark):

@@ -63,6 +63,13 @@ def test_one_bad_table_fails_the_whole_load_by_name(spark, tmp_path, content):
     assert read_catalog(spark, str(tmp_path), [PAYMENTS])[PAYMENTS].count() == 1
 
 
+def test_a_column_of_the_wrong_type_fails_the_load(spark, tmp_path):
+    payments = spark_table(spark, PAYMENTS, [{"order_id": "o1"}])
+    payments.withColumn("payment_value", payments["order_id"]).write.parquet(f"{tmp_path}/{PAYMENTS}.parquet")
+    with pytest.raises(TableError, match="payment_value"):
+        load_catalog(spark, str(tmp_path), [PAYMENTS])
+
+
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
     files = storage.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -36,6 +36,18 @@ def test_job_that_builds_only_some_master_columns(spark, awkward_dir):
     assert_matches_statement(spark, "satisfaction_kpis", awkward_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_job_that_only_counts_the_items_of_hot_orders(spark, awkward_dir):
+    assert_matches_statement(spark, "temporal_split", awkward_dir)
+
+
+@pytest.mark.usefixtures("features_built_once")
+def test_jobs_run_from_a_stored_master_table(spark, awkward_dir, tmp_path):
+    JOBS["build_master_table"](spark, awkward_dir, str(tmp_path))
+    for name in ("satisfaction_kpis", "describe_master", "temporal_split"):
+        assert_same_rows(JOBS[name](spark, str(tmp_path)), stated(awkward_dir, name))
+
+
 @pytest.fixture(scope="module")
 def hollow_dir(tmp_path_factory):
     """A marketplace without a single payment, score or price."""

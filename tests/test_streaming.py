@@ -62,6 +62,17 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, monkeypatch, tm
     assert_same_rows(result, stated(awkward_dir, name))
 
 
+def test_a_folder_of_files_is_followed_in_place(spark, awkward_dir, tmp_path):
+    reviews, table = TABLES[REVIEWS], tmp_path / "input" / f"{REVIEWS}.parquet"
+    table.mkdir(parents=True)
+    for landing in ({"a": reviews[:40], "b": reviews[30:80]}, {"c": reviews[80:], "again": reviews[:1] * 500}):
+        for name, rows in landing.items():
+            pq.write_table(arrow_table(REVIEWS, rows), table / f"{name}.parquet")
+        result = JOBS["stream_monthly_satisfaction"](spark, str(table.parent), str(tmp_path / "output"))
+    assert_same_rows(result, stated(awkward_dir, "stream_monthly_satisfaction"))
+    assert not list((tmp_path / "output").rglob("arrivals")), "the table was copied"
+
+
 def test_master_stream_resumes_and_rewrites_its_indicators(spark, awkward_dir, monkeypatch, tmp_path):
     result, folder = run_in_two_parts(spark, monkeypatch, tmp_path, "refresh_master_stream", FEEDS, fail_after=True)
     master_store = MasterStore(spark, str(folder), {})
