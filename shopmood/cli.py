@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+import shopmood
 from shopmood.plans.cleaning import jobs as cleaning
 from shopmood.plans.exploration import jobs as exploration
 from shopmood.plans.features import jobs as features
@@ -28,32 +30,49 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# A job's parameter becomes an option if it has one of these types.
+_OPTION_TYPES = {
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    job = JOBS[options.job]
-    if options.full and options.job not in modelling.FULL_SIZE:
-        parser.error(f"{options.job} has only one size")
-    keywords = dict(modelling.FULL_SIZE[options.job]) if options.full else {}
-    if "output_dir" in inspect.signature(job).parameters:
-        keywords["output_dir"] = options.output
+    options = vars(_parser().parse_args(arguments))
+    name, output = options.pop("job"), options.pop("output")
+    if options.pop("full", False):
+        options |= modelling.FULL_SIZE[name]
+    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+        options["output_dir"] = output
 
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("shopmood").setLevel(logging.INFO)
-    result = job(build_session(), options.data_dir, **keywords)
-    if options.output:
-        result = store(result, f"{options.output}/results/{options.job}.parquet")
+    result = JOBS[name](build_session(), **options)
+    if output:
+        result = store(result, f"{output}/results/{name}.parquet")
     result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
-    parser = argparse.ArgumentParser(
-        prog="shopmood", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("data_dir", help="folder of source tables, as Parquet or CSV, or with a stored master table")
-    parser.add_argument("--output", help="folder for the job's outputs and its result")
-    parser.add_argument("--full", action="store_true", help="train full-size models and grids, which takes hours")
+    parser = argparse.ArgumentParser(prog="shopmood", description=shopmood.__doc__)
+    commands = parser.add_subparsers(title="jobs", dest="job", metavar="job", required=True)
+    for name, job in JOBS.items():
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.add_argument("data_dir", help="folder of source tables, or with a stored master table")
+        command.add_argument("--output", help="folder for the job's outputs and its result")
+        if name in modelling.FULL_SIZE:
+            command.add_argument("--full", action="store_true", help="train full-size models, which can take hours")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.annotation in _OPTION_TYPES:
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    default=parameter.default,
+                    help="default: %(default)s",
+                    **_OPTION_TYPES[parameter.annotation],
+                )
     return parser

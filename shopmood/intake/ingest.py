@@ -126,7 +126,7 @@ class Ingested:
         return joined.selectExpr("feed", "column_name", "files", "row_count AS stored", "rejected", "null_count")
 
 
-def store_records(records: DataFrame, folder: str) -> Ingested:
+def store_records(records: DataFrame, folder: str, partition: str = "") -> Ingested:
     """Write `split_records` as one table per feed, with faulty files and rejected records in quarantine."""
     tables = {
         **{feed: typed_records(records.where(names_an_order()), feed) for feed in FEEDS},
@@ -134,7 +134,7 @@ def store_records(records: DataFrame, folder: str) -> Ingested:
         "quarantined_files": faulty_files(records),
         "quarantined_records": rejected_records(records),
     }
-    stored = store_all(records.sparkSession, tables, folder)
+    stored = store_all(records.sparkSession, tables, folder, partition)
     return Ingested({feed: stored[feed] for feed in FEEDS}, stored["files"], stored["quarantined_records"])
 
 

@@ -56,7 +56,9 @@ def train_forecast(
     model, report = _tune_test_and_save(customers, score_predictors(master), search, folder)
     future = predict(model, in_split(customers, FUTURE))
     rows = future.select("customer_id", day_text("review_date").alias("review_day"), "actual", "predicted")
-    return Forecast(store(rows, f"{folder}/{FORECAST_TABLE}"), sizes, report)
+    written = store(rows, f"{folder}/{FORECAST_TABLE}")
+    log.info("Wrote the forecast: %d rows", sizes[FUTURE])
+    return Forecast(written, sizes, report)
 
 
 def train_with_holdout(

@@ -82,10 +82,10 @@ def salted_join(
         matched = right.where(is_hot(key, hot_right)).select(key).distinct()
         slices = matched.withColumn(_RIGHT_SLICE, _every_slice(key, hot_right))
         left = left.join(F.broadcast(slices), key, "left").fillna({_RIGHT_SLICE: _UNSLICED})
-        right = right.withColumns({_RIGHT_SLICE: _one_slice(key, hot_right), _IS_MATCH: F.lit(True)})
+        right = right.withColumns({_RIGHT_SLICE: _one_slice(right, key, hot_right), _IS_MATCH: F.lit(True)})
         keys.append(_RIGHT_SLICE)
     if hot_left:
-        left = left.withColumn(_LEFT_SLICE, _one_slice(key, hot_left))
+        left = left.withColumn(_LEFT_SLICE, _one_slice(left, key, hot_left))
         right = right.withColumn(_LEFT_SLICE, _every_slice(key, hot_left))
         keys.append(_LEFT_SLICE)
     joined = left.join(right, keys, how)
@@ -129,9 +129,10 @@ def _slice_count(key: str, hot: Slices) -> Column:
     return F.coalesce(*(F.when(is_hot(key, values), count) for count, values in tiers.items()))
 
 
-def _one_slice(key: str, hot: Slices) -> Column:
-    # The task's number parts even rows that are exact copies.
-    drawn = F.pmod(F.hash(F.spark_partition_id(), "*"), _slice_count(key, hot)) + 1
+def _one_slice(rows: DataFrame, key: str, hot: Slices) -> Column:
+    # The task's number parts even exact copies. Fractions are left out, since a retried sum may round differently.
+    exact = (quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double"))
+    drawn = F.pmod(F.hash(F.spark_partition_id(), *exact), _slice_count(key, hot)) + 1
     return F.coalesce(drawn, F.lit(_UNSLICED))
 
 

@@ -1,9 +1,17 @@
 """Load, check, profile and clean the nine source tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.operators.clean_store import clean_catalog
-from shopmood.operators.cleaning import clean_table, drop_repeats, repair_dates, with_review_calendar
+from shopmood.operators.cleaning import (
+    DEFAULT_REVIEW_DATE,
+    clean_table,
+    drop_repeats,
+    repair_dates,
+    with_review_calendar,
+)
 from shopmood.operators.columns import label_and_stack, lowercase_columns
 from shopmood.operators.distributions import approx_describe
 from shopmood.operators.profiles import profile_columns
@@ -66,10 +74,10 @@ def clean_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(read_table(spark, data_dir, GEOLOCATION))
 
 
-def repair_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_review_dates(spark: SparkSession, data_dir: str, default_date: date = DEFAULT_REVIEW_DATE) -> DataFrame:
     """Give every review a real date, the default one where its own is unreadable, and that date's calendar parts."""
     reviews = read_table(spark, data_dir, REVIEWS).select("review_id", "order_id", "review_creation_date")
-    repaired = repair_dates(reviews, "review_creation_date")
+    repaired = repair_dates(reviews, "review_creation_date", default_date)
     return with_review_calendar(repaired).drop("review_creation_date")
 
 

@@ -51,10 +51,12 @@ def store(table: DataFrame, path: str, spark: SparkSession | None = None, **opti
     return (spark or table.sparkSession).read.schema(table.schema).parquet(path)
 
 
-def store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """`store` several tables at once, each as ``<name>.parquet`` in a folder."""
-    writes = {name: partial(store, table, f"{folder}/{name}.parquet", spark) for name, table in tables.items()}
-    return run_together(spark, writes)
+def store_all(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, partition: str = ""
+) -> dict[str, DataFrame]:
+    """`store` several tables at once, each as ``<name>.parquet`` in a folder or as one partition folder of that."""
+    paths = {name: f"{folder}/{name}.parquet/{partition}".rstrip("/") for name in tables}
+    return run_together(spark, {name: partial(store, tables[name], path, spark) for name, path in paths.items()})
 
 
 def materialize(table: DataFrame) -> DataFrame:

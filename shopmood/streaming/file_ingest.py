@@ -1,48 +1,62 @@
 """Loading CSV files as they land, a newer delivery replacing the records of an older one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmood.intake.deliveries import RECENCY, current_deliveries
 from shopmood.intake.ingest import names_an_order, split_records, store_records
 from shopmood.operators.columns import stack
+from shopmood.session import run_together
 from shopmood.sources.snapshots import Snapshots
-from shopmood.sources.storage import exists, store, touch
+from shopmood.sources.storage import list_names, touch
 from shopmood.streaming.arrivals import catch_up, publishing
 
 
 def follow_deliveries(deliveries: DataFrame, folder: str) -> DataFrame | None:
     """Load arriving deliveries, and give each file's ``deliveries``, current delivery, status and stored records.
 
-    A batch is parsed once and its records are appended. Publishing the register of files then replaces a file's
-    records in one step, whatever order its deliveries came in. Once caught up, the records in force are written
-    to ``tables`` as the feed and quarantine tables of a batch load.
+    A batch is parsed once and its records are appended. The register of files then says which delivery of each is
+    in force, whatever order they came in. Once caught up, the records in force are written to ``tables`` as the
+    feed and quarantine tables of a batch load, partitioned by the ``batch`` that brought them.
     """
-    spark = deliveries.sparkSession
-    snapshots = Snapshots(spark, folder)
+    snapshots = Snapshots(deliveries.sparkSession, folder)
 
     def write_version(batch: DataFrame, version: int) -> None:
-        records = store(split_records(current_deliveries(batch)), f"{folder}/records/batch={version}", spark)
-        outcomes = records.groupBy("file_name", *RECENCY, "status").agg(F.count_if(names_an_order()).alias("stored"))
+        records = snapshots.append(version, "records", split_records(current_deliveries(batch)))
+        per_delivery = records.where(f"version = {version}").groupBy("file_name", *RECENCY, "status", "version")
+        outcomes = per_delivery.agg(F.count_if(names_an_order()).alias("stored"))
         sources = [outcomes, batch.selectExpr("file_name", "1L AS deliveries"), snapshots.read("files")]
         entries = stack(source for source in sources if source is not None)
         files = entries.groupBy("file_name").agg(
-            F.sum("deliveries").alias("deliveries"), F.max(F.struct(*RECENCY, "status", "stored")).alias("latest")
+            F.sum("deliveries").alias("deliveries"),
+            F.max(F.struct(*RECENCY, "status", "stored", "version")).alias("latest"),
         )
         snapshots.write_one(version, "files", files.select("file_name", "deliveries", "latest.*"))
 
     catch_up(deliveries, folder, publishing(snapshots, write_version))
-    files = snapshots.read("files")
+    files, latest = snapshots.read("files"), snapshots.latest()
     if files is None:
         return None
-    up_to_date = f"{folder}/tables/_VERSION_{snapshots.latest()}"
-    if not exists(spark, up_to_date):
-        store_records(records_in_force(spark, folder), f"{folder}/tables")
-        touch(spark, up_to_date)
-    return files.drop("modified_at")
+    _update_tables(snapshots.appended(latest, "records", split_records(deliveries).schema), files, latest, folder)
+    return files.drop("modified_at", "version")
+
 
+def _update_tables(records: DataFrame, files: DataFrame, latest: int, folder: str) -> None:
+    """Write the partitions of new batches, and rewrite only those earlier ones that have lost a file since.
 
-def records_in_force(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the `split_records` of every file's current delivery, as of the last published batch."""
-    current = Snapshots(spark, folder).read("files").select("delivery_id")
-    return spark.read.parquet(f"{folder}/records").join(current, "delivery_id", "left_semi").drop("batch")
+    A batch can lose files but never gain one, so the number still in force tells whether its partition is stale.
+    """
+    spark = records.sparkSession
+    files_in_force = dict(files.groupBy("version").count().collect())
+    states = {batch: f"batch-{batch}-with-{files_in_force.get(batch, 0)}-files" for batch in range(latest + 1)}
+    written = set(list_names(spark, f"{folder}/written"))
+
+    def rewrite(batch: int) -> None:
+        of_batch = F.col("version") == batch
+        in_force = records.where(of_batch).join(files.where(of_batch), "delivery_id", "left_semi")
+        store_records(in_force, f"{folder}/tables", f"batch={batch}")
+        touch(spark, f"{folder}/written/{states[batch]}")
+
+    run_together(spark, {batch: partial(rewrite, batch) for batch, state in states.items() if state not in written})

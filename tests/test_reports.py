@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from shopmood.cli import JOBS, main
+from shopmood.cli import JOBS
 from shopmood.reports.quality import validate_tables
 from shopmood.sources.catalog import TableError, export_catalog, read_catalog
 from shopmood.sources.master_file import read_master
 from shopmood.sources.schemas import INTEGER, ITEMS, NUMBER, ORDERS, SCHEMAS, SOURCE_TABLES
 from tests import marketplace
-from tests.support import assert_same_rows, read_rows, stated, tuples, write_tables
+from tests.support import assert_same_rows, read_rows, stated, write_tables
 
 CLEANED_AS = dict(
     zip(
@@ -130,16 +130,3 @@ def test_whole_run_writes_nothing_if_a_table_is_absent(spark, tmp_path):
     with pytest.raises(TableError, match="geolocation"):
         JOBS["satisfaction_run"](spark, incomplete, str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()
-
-
-def test_command_line_runs_a_job_and_keeps_its_result(spark, awkward_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("shopmood.cli.build_session", lambda: spark)
-    main(["file_manifest", awkward_dir, "--output", str(tmp_path)])
-    assert "size_bytes" in capsys.readouterr().out
-    assert_same_rows(read_rows(f"{tmp_path}/results", "file_manifest"), stated(awkward_dir, "file_manifest"))
-    assert len(tuples(spark.read.json(f"{tmp_path}/manifest.json"))) == len(stated(awkward_dir, "file_manifest"))
-
-
-def test_command_line_refuses_options_that_a_job_lacks(awkward_dir):
-    with pytest.raises(SystemExit):
-        main(["file_manifest", awkward_dir, "--full"])

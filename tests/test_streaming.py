@@ -1,5 +1,6 @@
 """Maintained tables equal a fresh build, whatever the batches, and across failures and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from shopmood.cli import JOBS
 from shopmood.sources.catalog import read_catalog
-from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, ORDERS, REVIEWS, RUN_LOG
+from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, RUN_LOG
 from shopmood.sources.snapshots import Snapshots
 from shopmood.streaming import master_refresh
 from shopmood.streaming.master_refresh import MasterStore
 from tests import marketplace, slow_ingest
-from tests.marketplace import row
+from tests.marketplace import header, row
 from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, write_tables
 
 TABLES = marketplace.awkward_tables()
@@ -91,6 +92,24 @@ def test_a_newer_delivery_replaces_the_records_of_an_older_one(spark, awkward_di
     assert_files_in_force(result, tmp_path / "live_files")
 
 
+def test_a_later_run_rewrites_only_the_batch_that_lost_a_file(spark, tmp_path):
+    def delivery(number, name, content):
+        return row(DELIVERIES, number, name, PAYMENTS, datetime(2018, 1, number), content)
+
+    def written_files():
+        return set((folder / "tables" / f"{PAYMENTS}.parquet").rglob("*.parquet"))
+
+    first = [delivery(number, f"{number}.csv", f"{header(PAYMENTS)}\no{number},1") for number in (1, 2)]
+    data_dir, folder = write_tables(tmp_path / "input", {DELIVERIES: first}), tmp_path / "live_files"
+    JOBS["stream_file_ingest"](spark, data_dir, str(tmp_path), batches=2)
+    before = written_files()
+    unreadable = arrow_table(DELIVERIES, [delivery(3, "1.csv", None)])
+    pq.write_table(unreadable, folder / "arrivals" / DELIVERIES / "late.parquet")
+    JOBS["stream_file_ingest"](spark, data_dir, str(tmp_path), batches=2)
+    assert [payment["order_id"] for payment in read_rows(folder / "tables", PAYMENTS)] == ["o2"]
+    assert len({file.parent for file in before & written_files()}) == 1
+
+
 def assert_files_in_force(result, folder):
     deliveries = TABLES[DELIVERIES]
     expected = [
@@ -105,7 +124,8 @@ def assert_files_in_force(result, folder):
     ]
     assert_same_rows(result, expected)
     for feed in FEEDS:
-        assert_same_rows(read_rows(f"{folder}/tables", feed), slow_ingest.stored_records(deliveries, feed))
+        stored = pq.read_table(f"{folder}/tables/{feed}.parquet").drop_columns("batch")
+        assert_same_rows(stored, slow_ingest.stored_records(deliveries, feed))
     assert len(read_rows(f"{folder}/tables", "quarantined_files")) == sum(file["status"] != "ok" for file in expected)
 
 
