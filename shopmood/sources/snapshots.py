@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopmood.sources.storage import list_names, store, store_all, touch
 
@@ -18,21 +17,21 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def latest(self) -> int:
         """Give the newest published version, counted from 0; -1 if there is none."""
-        return max(map(int, list_names(self._spark, f"{self._folder}/published")), default=-1)
+        return max(map(int, list_names(self._spark, f"{self.folder}/published")), default=-1)
 
     def read(self, name: str) -> DataFrame | None:
         """Give a table of the newest version, or None before the first."""
         version = self.latest()
-        return self._spark.read.parquet(f"{self._folder}/version-{version}/{name}.parquet") if version >= 0 else None
+        return self._spark.read.parquet(f"{self.folder}/version-{version}/{name}.parquet") if version >= 0 else None
 
     def write(self, version: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables of a version that is not yet published, and return the written rows."""
         self._require_unpublished(version)
-        return store_all(self._spark, tables, f"{self._folder}/version-{version}")
+        return store_all(self._spark, tables, f"{self.folder}/version-{version}")
 
     def write_one(self, version: int, name: str, table: DataFrame) -> DataFrame:
         return self.write(version, {name: table})[name]
@@ -40,20 +39,19 @@ class Snapshots:
     def append(self, version: int, name: str, rows: DataFrame) -> DataFrame:
         """Write a version's rows of a table that only grows, and return `appended`. Earlier rows are not copied."""
         self._require_unpublished(version)
-        store(rows, f"{self._folder}/{name}/version={version}")
-        return self.appended(version, name, rows.schema)
+        store(rows, f"{self.folder}/{name}/version={version}")
+        return self.appended(version, name)
 
-    def appended(self, version: int, name: str, schema: StructType) -> DataFrame:
+    def appended(self, version: int, name: str) -> DataFrame:
         """Give the rows of a growing table up to a version, each with the ``version`` that brought it."""
-        reader = self._spark.read.schema(StructType([*schema, StructField("version", IntegerType())]))
-        return reader.parquet(f"{self._folder}/{name}").where(f"version <= {version}")
+        return self._spark.read.parquet(f"{self.folder}/{name}").where(f"version <= {version}")
 
     def publish(self, version: int) -> None:
-        touch(self._spark, f"{self._folder}/published/{version}")
+        touch(self._spark, f"{self.folder}/published/{version}")
 
     def _require_unpublished(self, version: int) -> None:
         if version <= self.latest():
-            raise ValueError(f"Version {version} of {self._folder} is already published")
+            raise ValueError(f"Version {version} of {self.folder} is already published")
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:

@@ -39,7 +39,7 @@ def follow_deliveries(deliveries: DataFrame, folder: str) -> DataFrame | None:
     files, latest = snapshots.read("files"), snapshots.latest()
     if files is None:
         return None
-    _update_tables(snapshots.appended(latest, "records", split_records(deliveries).schema), files, latest, folder)
+    _update_tables(snapshots.appended(latest, "records"), files, latest, folder)
     return files.drop("modified_at", "version")
 
 

@@ -1,10 +1,12 @@
 """Keeping the master table and its indicators current as orders, items, reviews and payments arrive."""
 
 import logging
+import time
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.features.customers import KEY, customer_features, feature_inputs, fill_features
@@ -28,16 +30,18 @@ log = logging.getLogger(__name__)
 
 # Once this share of all rows is new, finding the customers that they touch costs more than it saves.
 REBUILD_SHARE = 0.05
+# While further batches are waiting, the master table is published about this often.
+BACKLOG_INTERVAL = timedelta(minutes=15)
 
 Medians = Mapping[str, float | None]
 
 
 class MasterStore:
-    """A master table in a folder that always equals a fresh build from all the rows it has been given.
+    """A master table in a folder that always equals a fresh build from all the rows that it covers.
 
-    Each refresh appends the rows not seen before to a history, recomputes the customers that they touch, and
-    publishes features, master table and indicators together. A small refresh scans the history but never shuffles
-    it. The dimensions must stay the same.
+    `take_in` appends the rows not seen before to a history. `publish` recomputes the customers that they touch, and
+    replaces features, master table and indicators together, under the number of the history's version. A small
+    refresh scans the history but never shuffles it. The dimensions must stay the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Catalog, rebuild_share: float = REBUILD_SHARE):
@@ -45,78 +49,82 @@ class MasterStore:
         self.folder = folder
         self._dimensions = dimensions
         self._rebuild_share = rebuild_share
-        self._snapshots = Snapshots(spark, folder)
+        self._history = Snapshots(spark, f"{folder}/history")
+        self._results = Snapshots(spark, folder)
 
     def version(self) -> int:
-        return self._snapshots.latest()
+        return self._results.latest()
 
     def master(self) -> DataFrame | None:
-        return self._snapshots.read("master")
+        return self._results.read("master")
 
     def kpis(self) -> DataFrame | None:
         """Give the headline record, or None until there is a customer."""
         master = self.master()
-        return None if master is None or master.isEmpty() else self._snapshots.read("kpis")
+        return None if master is None or master.isEmpty() else self._results.read("kpis")
 
     def refresh(self, arrivals: Catalog) -> None:
-        """Take in raw rows of the four feeds. Rows seen before change nothing, so repeating a refresh is safe."""
-        self.apply(as_one_feed(arrivals))
+        """Take in raw rows of the four feeds and publish. Rows seen before change nothing, so repeating is safe."""
+        self.take_in(as_one_feed(arrivals))
+        self.publish()
 
-    def apply(self, arrived: DataFrame) -> None:
-        """`refresh` from rows that are already in the form of `as_one_feed`."""
-        version = self.version() + 1
+    def take_in(self, arrived: DataFrame) -> None:
+        """Add the unseen rows of `as_one_feed` to the history."""
+        version, unseen = self._history.latest() + 1, arrived.distinct()
         with scratch(self.spark) as keep:
-            history = self._append_unseen(arrived, version, keep)
-            new_rows, all_rows = history.selectExpr(f"count_if(version = {version})", "count(*)").first()
-            log.info("%d of %d source rows are new", new_rows, all_rows)
-            if version and not new_rows:
-                return
-            features = self._write_features(history, version, new_rows < all_rows * self._rebuild_share, keep)
+            if version:
+                candidates, digests = keep(unseen), self._history.appended(version - 1, "rows").select(DIGEST)
+                # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
+                unseen = candidates.join(digests.join(candidates, DIGEST, "left_semi"), DIGEST, "left_anti")
+            added = self._history.append(version, "rows", unseen).where(f"version = {version}")
+        if not version or not added.isEmpty():
+            self._history.publish(version)
+
+    def publish(self) -> None:
+        """Bring the master table and its indicators up to date with the history, if they are behind."""
+        version = self._history.latest()
+        if version == self.version():
+            return
+        with scratch(self.spark) as keep:
+            features = self._upsert_features(version, keep)
         # Any changed customer can move a fill median, so filling is redone for all. It is a scan, not a shuffle.
         tables = {"master": fill_features(features)}
         if not features.isEmpty():
             tables["kpis"] = satisfaction_kpis(tables["master"])
-        self._snapshots.write(version, tables)
-        self._snapshots.publish(version)
+        self._results.write(version, tables)
+        self._results.publish(version)
 
     @cached_property
     def _repeats(self) -> Catalog:
         return repeated_cleaned_keys(self._dimensions)
 
-    def _append_unseen(self, arrived: DataFrame, version: int, keep: Keep) -> DataFrame:
-        """Give all distinct rows so far, each with the ``version`` that brought it."""
-        unseen = arrived.distinct()
-        if version:
-            candidates = keep(unseen)
-            digests = self._snapshots.appended(version - 1, "history", arrived.schema).select(DIGEST)
-            # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
-            unseen = candidates.join(digests.join(candidates, DIGEST, "left_semi"), DIGEST, "left_anti")
-        return self._snapshots.append(version, "history", unseen)
-
-    def _write_features(self, history: DataFrame, version: int, few_are_new: bool, keep: Keep) -> DataFrame:
+    def _upsert_features(self, version: int, keep: Keep) -> DataFrame:
+        history, is_new = self._history.appended(version, "rows"), F.col("version") > self.version()
         feeds = _by_feed(history)
         steps = {
+            "sizes": history.agg(F.count_if(is_new), F.count("*")).first,
             "medians": partial(measure_medians, history),
             "hot keys": partial(hot_join_keys, feeds, cleaned=False),
             "repeats": lambda: self._repeats,
         }
-        medians, hot, repeats = run_together(self.spark, steps).values()
-        stored = self._snapshots.read("features") if few_are_new else None
+        (new_rows, all_rows), medians, hot, repeats = run_together(self.spark, steps).values()
+        log.info("%d of %d source rows are new", new_rows, all_rows)
+        stored = self._results.read("features") if new_rows < all_rows * self._rebuild_share else None
         if stored is not None:
-            feeds = _rows_of_customers(history, self._touched_orders(history, medians, version), hot, keep)
+            touched = history.where(is_new | self._is_refilled(medians)).select("order_id").distinct()
+            feeds = _rows_of_customers(history, touched, hot, keep)
         fact = WeightedFact.of(feeds, repeats, hot, feature_inputs(), keep)
         tables = {
             "features": upsert(stored, customer_features(fact.filled(medians)), KEY),
             "medians": small_table(self.spark, medians.items(), "measure string, median double").coalesce(1),
         }
-        return self._snapshots.write(version, tables)["features"]
+        return self._results.write(version, tables)["features"]
 
-    def _touched_orders(self, history: DataFrame, medians: Medians, version: int) -> DataFrame:
-        """List the orders with a new row, or with a gap in a measure whose median has moved."""
-        earlier = dict(self._snapshots.read("medians").collect())
+    def _is_refilled(self, medians: Medians) -> Column:
+        """Tell whether a row of the history has a gap in a measure whose median has moved."""
+        earlier = dict(self._results.read("medians").collect())
         moved = [name for name in MEASURES if medians[name] != earlier[name]]
-        refilled = [f"feed = '{MEASURES[name]}' AND {name} IS NULL" for name in moved]
-        return history.where(" OR ".join([f"version = {version}", *refilled])).select("order_id").distinct()
+        return F.expr(" OR ".join(f"feed = '{MEASURES[name]}' AND {name} IS NULL" for name in moved) or "false")
 
 
 def as_one_feed(feeds: Catalog) -> DataFrame:
@@ -127,9 +135,22 @@ def as_one_feed(feeds: Catalog) -> DataFrame:
     )
 
 
-def follow_feeds(streams: Catalog, master_store: MasterStore) -> DataFrame | None:
-    """Refresh a master table from streams of the four feeds, one batch of all four at a time, and return it."""
-    catch_up(as_one_feed(streams), master_store.folder, lambda batch, _: master_store.apply(batch))
+def follow_feeds(streams: Catalog, master_store: MasterStore, every: timedelta = BACKLOG_INTERVAL) -> DataFrame | None:
+    """Refresh a master table from streams of the four feeds, one batch of all four at a time, and return it.
+
+    Publishing refills every customer, so in a backlog it waits for ``every`` to pass or for the last batch.
+    """
+    published = time.monotonic()
+
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        nonlocal published
+        master_store.take_in(batch)
+        if time.monotonic() - published >= every.total_seconds():
+            master_store.publish()
+            published = time.monotonic()
+
+    catch_up(as_one_feed(streams), master_store.folder, apply_batch)
+    master_store.publish()
     return master_store.master()
 
 
@@ -147,7 +168,7 @@ def merge_deliveries(deliveries: DataFrame, master_store: MasterStore) -> DataFr
     loaded = ingest(waiting, f"{master_store.folder}/merges/loaded-{merge}")
     master_store.refresh(loaded.feeds)
     entries = loaded.files.withColumn("merge", F.lit(merge))
-    register.write(merge, {"deliveries": upsert(handled, entries, "delivery_id")})
+    register.write_one(merge, "deliveries", upsert(handled, entries, "delivery_id"))
     register.publish(merge)
     return master_store.master()
 

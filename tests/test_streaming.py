@@ -1,6 +1,6 @@
 """Maintained tables equal a fresh build, whatever the batches, and across failures and restarts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,8 @@ from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, RUN_LOG
 from shopmood.sources.snapshots import Snapshots
 from shopmood.streaming import master_refresh
-from shopmood.streaming.master_refresh import MasterStore
+from shopmood.streaming.arrivals import open_stream
+from shopmood.streaming.master_refresh import MasterStore, follow_feeds
 from tests import marketplace, slow_ingest
 from tests.marketplace import header, row
 from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, write_tables
@@ -20,14 +21,15 @@ from tests.support import arrow_table, assert_same_rows, read_rows, spark_table,
 TABLES = marketplace.awkward_tables()
 
 
-def fail_once_at_publication(monkeypatch, version, after):
-    """Stand in for a machine that is lost just before, or just after, it publishes a version."""
+def fail_once_at_publication(monkeypatch, version, after, folder=None):
+    """Stand in for a machine that is lost just before, or just after, it publishes a version in a folder, or any."""
     publish = Snapshots.publish
 
     def failing(snapshots, number):
-        if number != version or after:
+        is_lost = number == version and folder in (None, snapshots.folder)
+        if after or not is_lost:
             publish(snapshots, number)
-        if number == version:
+        if is_lost:
             monkeypatch.setattr(Snapshots, "publish", publish)
             raise ConnectionError("made-up failure")
 
@@ -82,6 +84,14 @@ def test_master_stream_resumes_and_rewrites_its_indicators(spark, awkward_dir, m
     assert master_store.version() == 1, "the repeated batch brought no new rows"
 
 
+def test_a_backlog_can_be_published_batch_by_batch(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input", marketplace.four_orders())
+    streams = {feed: open_stream(spark, data_dir, feed, str(tmp_path / feed), batches=2) for feed in FEEDS}
+    master = follow_feeds(streams, MasterStore(spark, str(tmp_path / "store"), {}), every=timedelta(0))
+    assert_same_rows(master, stated(data_dir, "build_master_table"))
+    assert [read_rows(tmp_path / "store" / f"version-{n}", "kpis")[0]["customers"] for n in (0, 1)] == [2, 4]
+
+
 def test_an_older_delivery_arriving_late_replaces_nothing(spark, monkeypatch, tmp_path):
     result, folder = run_in_two_parts(spark, monkeypatch, tmp_path, "stream_file_ingest", [DELIVERIES], False)
     assert_files_in_force(result, folder)
@@ -171,7 +181,7 @@ def test_merge_survives_a_stop_and_is_not_applied_twice(spark, awkward_dir, monk
 
     master_store = MasterStore(spark, f"{tmp_path}/output/master_store", {})
     before = stated(awkward_dir, "build_master_table")
-    fail_once_at_publication(monkeypatch, 1, after=False)
+    fail_once_at_publication(monkeypatch, 1, after=False, folder=master_store.folder)
     with pytest.raises(ConnectionError):
         merge()
     assert_same_rows(master_store.master(), before)
