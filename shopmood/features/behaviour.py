@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmood.features.customers import KEY, variety
-from shopmood.features.weighted_fact import WeightedFact, is_part, per_order
+from shopmood.features.weighing import is_part
+from shopmood.features.weighted_fact import WeightedFact, per_order
 from shopmood.functions.aggregates import weighted
 from shopmood.functions.scores import detractor, dissatisfied, flag
 from shopmood.functions.times import elapsed_days, time_literal

@@ -69,12 +69,14 @@ def enriched_order_fact(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 26 price, size and review features per sold product."""
-    return assortment.product_features(*cleaned_fact_with(spark, data_dir, assortment.PRODUCT_INPUTS, _PRODUCT_SIZES))
+    fact, cleaned = cleaned_fact_with(spark, data_dir, assortment.PRODUCT_INPUTS, _PRODUCT_SIZES)
+    return assortment.product_features(fact, cleaned[PRODUCTS])
 
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 27 range, price, review, size and delivery features per seller."""
-    return assortment.seller_features(*cleaned_fact_with(spark, data_dir, assortment.SELLER_INPUTS, _PRODUCT_SIZES))
+    fact, cleaned = cleaned_fact_with(spark, data_dir, assortment.SELLER_INPUTS, _PRODUCT_SIZES)
+    return assortment.seller_features(fact, cleaned[PRODUCTS])
 
 
 def seller_share_above_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +113,10 @@ def customer_totals_natural_grain(spark: SparkSession, data_dir: str) -> DataFra
 
 def feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and completeness of each family of features."""
-    fact, products = cleaned_fact_with(spark, data_dir, FACT_COLUMNS, _PRODUCT_SIZES)
+    fact, cleaned = cleaned_fact_with(spark, data_dir, FACT_COLUMNS, _PRODUCT_SIZES)
     return quality.feature_census(
-        assortment.product_features(fact, products),
-        assortment.seller_features(fact, products),
+        assortment.product_features(fact, cleaned[PRODUCTS]),
+        assortment.seller_features(fact, cleaned[PRODUCTS]),
         payments.payment_features(fact),
         payments.payment_method_ratios(fact),
         customers.customer_features(fact),

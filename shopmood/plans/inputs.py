@@ -14,7 +14,7 @@ from shopmood.features.order_totals import TOTAL_INPUTS, customer_totals, order_
 from shopmood.features.weighted_fact import WeightedFact
 from shopmood.operators.cleaning import clean_table
 from shopmood.session import run_together
-from shopmood.sources.catalog import has_table, read_catalog, read_table
+from shopmood.sources.catalog import Catalog, has_table, read_catalog, read_table
 from shopmood.sources.master_file import MASTER_FILE, read_master, write_master
 from shopmood.sources.schemas import (
     CUSTOMERS,
@@ -48,14 +48,15 @@ def cleaned_fact(spark: SparkSession, data_dir: str, columns: Collection[str]) -
 
 def cleaned_fact_with(
     spark: SparkSession, data_dir: str, columns: Collection[str], lookups: Mapping[str, Sequence[str] | None]
-) -> tuple:
-    """Give `cleaned_fact`, followed by the named columns of some further tables, cleaned in the meantime."""
+) -> tuple[WeightedFact, Catalog]:
+    """Give `cleaned_fact`, and the named columns of some further tables, cleaned in the meantime."""
 
     def clean(name: str) -> DataFrame:
         return clean_table(read_table(spark, data_dir, name), lookups[name])
 
     steps = {"fact": partial(cleaned_fact, spark, data_dir, columns)} | {name: partial(clean, name) for name in lookups}
-    return tuple(run_together(spark, steps).values())
+    results = run_together(spark, steps)
+    return results.pop("fact"), results
 
 
 def raw_fact(

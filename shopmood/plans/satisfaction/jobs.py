@@ -61,8 +61,8 @@ def satisfaction_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def satisfaction_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the indicators per product category, under its English name."""
     lookups = {PRODUCTS: ("product_id", "product_category_name"), TRANSLATIONS: None}
-    fact, products, translations = cleaned_fact_with(spark, data_dir, satisfaction.CATEGORY_INPUTS, lookups)
-    return satisfaction.satisfaction_by_category(fact, products, translations)
+    fact, cleaned = cleaned_fact_with(spark, data_dir, satisfaction.CATEGORY_INPUTS, lookups)
+    return satisfaction.satisfaction_by_category(fact, cleaned[PRODUCTS], cleaned[TRANSLATIONS])
 
 
 def satisfaction_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,5 @@ def satisfaction_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_satisfaction_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each person as satisfied, neutral or detractor across all their customer accounts."""
     lookups = {CUSTOMERS: ("customer_id", "customer_unique_id")}
-    return satisfaction.person_satisfaction(*cleaned_fact_with(spark, data_dir, satisfaction.PERSON_INPUTS, lookups))
+    fact, cleaned = cleaned_fact_with(spark, data_dir, satisfaction.PERSON_INPUTS, lookups)
+    return satisfaction.person_satisfaction(fact, cleaned[CUSTOMERS])

@@ -1,17 +1,17 @@
 """Satisfaction indicators: CSAT, NPS and how scores are spread, overall and by segment."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shopmood.features.behaviour import VERY_LATE_AFTER_DAYS
-from shopmood.features.weighted_fact import WeightedFact
+from shopmood.features.weighted_fact import WeightedFact, per_order
 from shopmood.functions.aggregates import WEIGHT, correlation, unweighted, weighted
 from shopmood.functions.scores import SCORE_LEVELS, detractor, net_promoter, neutral, rounded_score, satisfied
 from shopmood.functions.text import UNKNOWN
 from shopmood.functions.times import month_text, period_start
 from shopmood.operators.columns import require_columns
 from shopmood.operators.joins import side_by_side
-from shopmood.sources.schemas import CUSTOMERS, PRODUCTS, REVIEWS, SCORE
+from shopmood.sources.schemas import CUSTOMERS, PRODUCTS, SCORE
 from shopmood.sources.storage import materialize
 
 # The master columns whose correlation with the score is part of the headline record.
@@ -147,26 +147,16 @@ def satisfaction_by_delay(orders: DataFrame) -> DataFrame:
 def person_satisfaction(fact: WeightedFact, customers: DataFrame) -> DataFrame:
     """Class each known person as satisfied, neutral or detractor over all their accounts; unreviewed, as none."""
     person = "customer_unique_id"
-
-    def by_person(rows: DataFrame):
-        owned = fact.with_dimension(rows, CUSTOMERS, customers.select("customer_id", person))
-        return owned.where(F.col(person) != UNKNOWN).groupBy(person)
-
-    orders = by_person(fact.orders).agg(
+    owned = fact.with_dimension(fact.matched, CUSTOMERS, customers.select("customer_id", person))
+    people = owned.where(F.col(person) != UNKNOWN).groupBy(person)
+    totals = people.agg(
         F.count_distinct("customer_id").alias("accounts"),
         F.count_distinct("order_id").alias("order_count"),
-        weighted.whole_mean("was_late").alias("late_ratio"),
+        weighted.whole_mean("review_score").alias("score_mean"),
+        per_order.whole_mean("was_late").alias("late_ratio"),
     )
-    scores = by_person(fact.rows(REVIEWS)).agg(weighted.whole_mean("review_score").alias("score_mean"))
-    return side_by_side(person, orders, scores).select(
-        person,
-        "accounts",
-        "order_count",
-        "score_mean",
-        "late_ratio",
-        satisfied("score_mean").alias("satisfied"),
-        neutral("score_mean").alias("neutral"),
-        detractor("score_mean").alias("detractor"),
+    return totals.withColumns(
+        {"satisfied": satisfied("score_mean"), "neutral": neutral("score_mean"), "detractor": detractor("score_mean")}
     )
 
 
@@ -179,6 +169,6 @@ def _headline(score: str) -> list[Column]:
     ]
 
 
-def _by_review_month(master: DataFrame):
+def _by_review_month(master: DataFrame) -> GroupedData:
     reviewed = master.dropna(subset=["last_review_date", SCORE])
     return reviewed.groupBy(period_start("last_review_date", "month").alias("review_month"))

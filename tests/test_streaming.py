@@ -147,7 +147,7 @@ def test_a_small_refresh_recomputes_only_touched_customers(spark, monkeypatch, t
     recomputed, customer_features = [], master_refresh.customer_features
 
     def recording(fact):
-        recomputed.append({order.customer_id for order in fact.orders.collect()})
+        recomputed.append({part.customer_id for part in fact.matched.collect()})
         return customer_features(fact)
 
     def refresh(arrivals):
