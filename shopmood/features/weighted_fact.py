@@ -114,7 +114,7 @@ class WeightedFact:
 
     def rows(self, part: str) -> DataFrame:
         """Give the items, reviews or payments that have an order, with its columns and their own ``weight``."""
-        return self.table.where(is_part(part)).where(f"{WEIGHT} IS NOT NULL")
+        return self.table.where(is_part(part)).where(f"{WEIGHT} IS NOT NULL").drop(ORDER_WEIGHT)
 
     def reviewed_items(self) -> DataFrame:
         """Give each item once per distinct score of its order, weighted by the fact rows that hold both."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.text import quoted
 from shopmood.operators.columns import stack
-from shopmood.session import session_of
+from shopmood.session import session_of, shuffle_partitions
 
 # A key with fewer rows than about this is never worth a second task. The session setting overrides the default.
 HOT_KEY_ROWS = 25_000
@@ -114,7 +114,7 @@ def join_back(counts: DataFrame, per_group: DataFrame, groups: Sequence[str], va
 
 def _slice_budget(table: DataFrame) -> int:
     """Give a few slices per shuffle partition, so that hashing fills all partitions about evenly."""
-    return 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(table)
 
 
 def _share_slices(rows: Mapping[str | None, int], budget: int) -> Slices:

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopmood.operators.joins import find_hot_keys, is_hot
+from shopmood.session import shuffle_partitions
 from shopmood.sources.storage import Keep, materialize
 
+# A row's range, counted from 0. Groups that are not cut are dealt among negative numbers instead.
 _RANGE = "_range"
 _GROUP = "_group"
-# The range of every group that is not cut.
-_WHOLE = -1
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class SortedRanges:
             return cls(cut(rows).withColumn(_GROUP, F.lit(0)), order)
         hashed = keep(rows).withColumn(_GROUP, F.xxhash64(*groups))
         hot = find_hot_keys({_GROUP: hashed.select(_GROUP)})[_GROUP]
-        ranged = hashed.withColumn(_RANGE, F.lit(_WHOLE))
+        ranged = hashed.withColumn(_RANGE, F.expr(f"int(-1 - pmod({_GROUP}, {shuffle_partitions(rows)}))"))
         if hot:
             is_large = is_hot(_GROUP, hot)
             ranged = ranged.where(~is_large).unionByName(cut(ranged.where(is_large)))
@@ -73,7 +73,7 @@ class SortedRanges:
         return self._carry_over(per_range, carry, {"previous": previous})
 
     def _by_range(self) -> GroupedData:
-        return self.ranged.where(f"{_RANGE} != {_WHOLE}").groupBy(_GROUP, _RANGE)
+        return self.ranged.where(f"{_RANGE} >= 0").groupBy(_GROUP, _RANGE)
 
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(_RANGE, _GROUP).orderBy(*self.order)
@@ -82,7 +82,9 @@ class SortedRanges:
         # Only a range's first and last group can continue elsewhere, so this holds at most two rows per range.
         carries = per_range.select(_GROUP, _RANGE, carry.alias("_carry")).where(F.col("_carry").isNotNull())
         joined = self.ranged.join(F.broadcast(carries), [_GROUP, _RANGE], "left")
-        return replace(self, ranged=joined.withColumns(columns).drop("_carry"))
+        # Left to hash the ranges, Spark would give some tasks several of them and others none.
+        dealt = joined.repartitionById(shuffle_partitions(joined), _RANGE)
+        return replace(self, ranged=dealt.withColumns(columns).drop("_carry"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:

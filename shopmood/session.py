@@ -39,6 +39,10 @@ def session_of(tables: Mapping[Hashable, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 # Takes a micro-batch and its number.
 ApplyBatch = Callable[[DataFrame, int], None]
 
+# By default, Spark silently skips an arriving file whose time is a week before that of the newest it has read.
+_ANY_AGE = "36500d"
+
 
 def open_stream(spark: SparkSession, data_dir: str, name: str, arrivals: str, batches: int) -> DataFrame:
     """Open a source table as a stream whose present rows take about ``batches`` batches.
@@ -25,7 +28,7 @@ def open_stream(spark: SparkSession, data_dir: str, name: str, arrivals: str, ba
     read in batches, so it is split once into ``<arrivals>/history``, and later files belong in ``arrivals``.
     """
     location, seed = f"{data_dir}/{name}.parquet", f"{arrivals}/history"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
 
     def files_in(folder: str) -> int:
         return len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()) if exists(spark, folder) else 0

@@ -81,13 +81,14 @@ def test_ranges_equal_window_functions_and_split_the_hot_group(skewed):
     )
     totals = ranges.with_running_totals("x")
     assert_same_rows(totals.with_previous("n", "x").rows(), expected)
-    assert largest_task_share(totals.rows().where("g = 'hot' AND x_before IS NOT NULL")) < 0.7
+    assert largest_task_share(totals.rows().where("g = 'hot' AND x_before != 0")) < 0.4
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_are_numbered_across_ranges(skewed):
     numbered = number_rows(skewed, ["n"]).select("n", "position", "row_total")
     assert tuples(numbered) == [(n, n + 1, 900) for n in range(900)]
+    assert largest_task_share(numbered.where("position > 0")) < 0.2
 
 
 @pytest.mark.usefixtures("as_if_large")

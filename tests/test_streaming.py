@@ -1,5 +1,6 @@
 """Maintained tables equal a fresh build, whatever the batches, and across failures and restarts."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from tests.marketplace import header, row
 from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, write_tables
 
 TABLES = marketplace.awkward_tables()
+YEARS_AGO = datetime(2018, 1, 1).timestamp()
 
 
 def fail_once_at_publication(monkeypatch, version, after, folder=None):
@@ -37,7 +39,7 @@ def fail_once_at_publication(monkeypatch, version, after, folder=None):
 
 
 def run_in_two_parts(spark, monkeypatch, tmp_path, name, streamed, fail_after):
-    """Stream the later half of the rows, then all other rows with a failure, then restart."""
+    """Stream the later half of the rows, then the others from an old file and with a failure, then restart."""
     later = {table: TABLES[table][len(TABLES[table]) // 2 :] for table in streamed}
     data_dir, output = write_tables(tmp_path / "input", TABLES | later), str(tmp_path / "output")
     JOBS[name](spark, data_dir, output, batches=1)
@@ -45,6 +47,7 @@ def run_in_two_parts(spark, monkeypatch, tmp_path, name, streamed, fail_after):
     for table in streamed:
         earlier = arrow_table(table, TABLES[table][: len(TABLES[table]) // 2])
         pq.write_table(earlier, folder / "arrivals" / table / "late.parquet")
+        os.utime(folder / "arrivals" / table / "late.parquet", (YEARS_AGO, YEARS_AGO))
     fail_once_at_publication(monkeypatch, 1, fail_after)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         JOBS[name](spark, data_dir, output, batches=1)
