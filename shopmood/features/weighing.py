@@ -16,6 +16,7 @@ from shopmood.functions.aggregates import WEIGHT
 from shopmood.functions.digests import DIGEST
 from shopmood.operators.columns import stack
 from shopmood.operators.joins import is_hot, salted_join
+from shopmood.operators.ordering import sum_all
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS
@@ -73,30 +74,35 @@ def _paired_in_one_shuffle(orders: DataFrame, parts: DataFrame, is_wanted: Colum
     ``first_part`` is false in all but one of an order's rows, and ``first_order`` in all but one of a part's. No
     order may be hot, so each of the windows holds a small part of a task's rows.
     """
-    same_order = Window.partitionBy("order_id")
+    same_order = Window.partitionBy("order_id").orderBy("order_id")
+    if DIGEST in orders.columns:
+        orders, parts = _without_repeats(orders, "first_order"), _without_repeats(parts, "first_part")
+    else:
+        # Equal orders are merged, so that they do not multiply their parts. Equal parts do no such harm.
+        is_first = F.row_number().over(same_order) == 1
+        orders = _merged(orders.repartition("order_id")).withColumn("first_order", is_first)
+        parts = parts.withColumn("first_part", is_first)
+    counted = parts.withColumns({name: sum_all(copies, same_order) for name, copies in _part_copies().items()})
+    orders = orders.withColumnRenamed(COPIES, "order_copies")
+    return counted.where(is_wanted | F.col("first_part")).join(orders.hint("merge"), "order_id", "full")
 
-    def merged(rows: DataFrame, first: str) -> DataFrame:
-        by_content = same_order.orderBy(DIGEST if DIGEST in rows.columns else rows.columns)
-        numbers = {"_row": F.row_number().over(by_content), "_first_equal": F.rank().over(by_content)}
-        if DIGEST not in rows.columns:
-            numbers[COPIES] = F.sum(COPIES).over(by_content.rangeBetween(Window.currentRow, Window.currentRow))
-        distinct = rows.withColumns(numbers).where("_row = _first_equal")
-        return distinct.selectExpr(*rows.columns, f"_row = 1 AS {first}").drop(DIGEST)
 
-    counts = {name: count.over(same_order) for name, count in _part_counts().items()}
-    parts = merged(parts, "first_part").withColumns(counts).where(is_wanted | F.col("first_part"))
-    orders = merged(orders, "first_order").withColumnRenamed(COPIES, "order_copies")
-    return parts.join(orders.hint("merge"), "order_id", "full")
+def _without_repeats(rows: DataFrame, first: str) -> DataFrame:
+    """Drop rows whose digest came before in their order, and mark each order's first row."""
+    ordered = rows.withColumn("_previous", F.lag(DIGEST).over(Window.partitionBy("order_id").orderBy(DIGEST)))
+    distinct = ordered.where(f"_previous IS DISTINCT FROM {DIGEST}")
+    return distinct.withColumn(first, F.isnull("_previous")).drop(DIGEST, "_previous")
 
 
-def _paired_across_tasks(orders: DataFrame, parts: DataFrame, is_wanted: Column, hot: HotKeys, keep: Keep) -> DataFrame:
-    """Do the same for hot orders. Their number is bounded, so tables with one row for each are broadcast."""
+def _merged(rows: DataFrame) -> DataFrame:
+    """Let one row stand for all equal ones. With a digest they are repeats and count once; otherwise they add up."""
+    copies = F.max(COPIES) if DIGEST in rows.columns else F.sum(COPIES)
+    return rows.groupBy(*rows.drop(COPIES).columns).agg(copies.alias(COPIES))
 
-    def merged(rows: DataFrame) -> DataFrame:
-        copies = F.max(COPIES) if DIGEST in rows.columns else F.sum(COPIES)
-        return keep(rows.groupBy(*rows.drop(COPIES).columns).agg(copies.alias(COPIES)))
 
-    merges = {"orders": partial(merged, orders), "parts": partial(merged, parts)}
+def _paired_across_tasks(orders: DataFrame, parts: DataFrame, is_wanted: Column, hot: HotKeys, keep: Keep) -> DataFrame:
+    """Do the same for hot orders. Their number is bounded, so tables with one row for each are broadcast."""
+    merges = {"orders": partial(keep, _merged(orders)), "parts": partial(keep, _merged(parts))}
     orders, parts = run_together(orders.sparkSession, merges).values()
     whole_row = F.struct(*orders.columns)
     firsts = orders.groupBy("order_id").agg(F.min(whole_row).alias("_first"))
@@ -108,12 +114,13 @@ def _paired_across_tasks(orders: DataFrame, parts: DataFrame, is_wanted: Column,
     )
     wanted = parts.where(is_wanted).drop(DIGEST).withColumn("first_part", F.lit(False))
     pairs = salted_join(wanted, orders, "order_id", "left", hot.orders_in(*ORDER_PARTS), hot.orders_in(ORDERS))
-    counts = parts.groupBy("order_id").agg(*(count.alias(name) for name, count in _part_counts().items()))
+    counts = parts.groupBy("order_id").agg(*(F.sum(copies).alias(name) for name, copies in _part_copies().items()))
     return stack([pairs, orders]).join(F.broadcast(counts), "order_id", "left")
 
 
-def _part_counts() -> dict[str, Column]:
-    return {count: F.sum(F.when(is_part(name), F.col(COPIES))) for name, count in _PART_ROWS.items()}
+def _part_copies() -> dict[str, Column]:
+    """Give what each row adds to each of its order's counts."""
+    return {count: F.when(is_part(name), F.col(COPIES)) for name, count in _PART_ROWS.items()}
 
 
 def _weighed(pairs: DataFrame, columns: Collection[str]) -> DataFrame:

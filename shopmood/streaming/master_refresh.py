@@ -174,7 +174,7 @@ def merge_deliveries(deliveries: DataFrame, master_store: MasterStore) -> DataFr
 
 
 def _by_feed(rows: DataFrame) -> dict[str, DataFrame]:
-    return {feed: rows.where(f"feed = '{feed}'").selectExpr(*NEEDED_COLUMNS[feed], DIGEST) for feed in FEEDS}
+    return {feed: rows.where(f"feed = '{feed}'").selectExpr(*NEEDED_COLUMNS[feed]) for feed in FEEDS}
 
 
 def _rows_of_customers(history: DataFrame, orders: DataFrame, hot: HotKeys, keep: Keep) -> dict[str, DataFrame]:
