@@ -6,27 +6,30 @@ new words are sent through it, and the ids are put together by array operations.
 
 import os
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shopmood.llm.ragged import Ragged
+from shopmood.llm.ragged import Ragged, prefix_sums
 
 # Token ids in binary columns are little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
 # The words that one Python worker remembers, and the bytes of the longest.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 400_000, 48
+REMEMBERED_WORDS, REMEMBERED_BYTES = 320_000, 48
 
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL, _WORDS_PER_TEXT = 64, 128
+
+# Words that can be strung together without affecting each other, and whose length survives normalisation.
+_PLAIN_WORD = "^[ \n][!-~À-ÿ]+$"
 
 # Made up to show whether a tokenizer joins or alters anything across the places where texts are cut.
-_PROBE = "It's one of the\ttests,  isn't it?\n\nYes... 12 34.5 a  b　\nÉ é ΟΔΟΣ. 漢字 (x), y;\r\n end "
+_PROBE = "It's one of the\ttests,  isn't it?\n\nYes... 12 34.5 a\xa0 b　\nÉ é ΟΔΟΣ. 漢字 (x), y;\r\n end "
 
 
 def _byte_class(members: bytes | range) -> np.ndarray:
@@ -68,12 +71,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_by_word(probe).values, self._encode_whole([_PROBE]).values)
-
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        vocabulary, word_end = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.largest_id = max(vocabulary.values())
+        # A byte-level vocabulary writes one character for each byte, and these two for a space and a line break.
+        self._visible_bytes = np.zeros(self.largest_id + 1, np.int64)
+        for token, id_ in vocabulary.items():
+            self._visible_bytes[id_] = len(token.removesuffix(word_end or "").lstrip("ĠĊ"))
+        by_word = self._encode_by_word(pa.array([_PROBE, _PROBE[::-1]]))
+        self.by_word = np.array_equal(by_word.values, self._encode_whole([_PROBE, _PROBE[::-1]]).values)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
@@ -82,30 +87,49 @@ class Encoder:
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
         ids, lengths = [], []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            part = texts[start : start + _WORDS_PER_CALL]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            part = texts[start : start + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 ids += encoding.ids
                 lengths.append(len(encoding))
         return Ragged.from_lengths(np.array(ids, TOKEN_ID), np.array(lengths, np.int64))
 
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """Encode many words as one text, which is several times faster, and tell them apart by counting bytes."""
+        data = Ragged.from_strings(words)
+        strung = Ragged(data.values, np.append(data.offsets[:-1:_WORDS_PER_TEXT], data.offsets[-1]))
+        ids = self._encode_whole(strung.to_binary().cast(pa.string()).to_pylist()).values
+        reached, wanted = prefix_sums(self._visible_bytes[ids]), prefix_sums(data.lengths - 1)
+        offsets = np.searchsorted(reached, wanted)
+        if offsets[-1] == len(ids) and np.array_equal(reached[offsets], wanted):
+            return Ragged(ids, offsets)
+        return self._encode_whole(words.to_pylist())
+
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         data = Ragged.from_strings(texts)
         numbers, distinct = data.chunks(_word_gaps(data.values))
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode_whole([words[place].decode() for place in new]).to_binary()
-        for place, ids in zip(new, encoded.to_numpy(zero_copy_only=False), strict=True):
-            packed[place] = ids
-            if len(words[place]) <= REMEMBERED_BYTES:
-                self._known[words[place]] = ids
+        words = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(packed, None))
+        unknown = distinct.take(new).cast(pa.string())
+        plain = pc.match_substring_regex(unknown, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        packed[new[plain]] = _as_bytes(self._encode_plain(unknown.filter(plain)))
+        packed[new[~plain]] = _as_bytes(self._encode_whole(unknown.filter(~plain).to_pylist()))
+        short = new[pc.binary_length(unknown).to_numpy() <= REMEMBERED_BYTES]
+        self._remember(words[short], packed[short])
+        table = Ragged.from_strings(pa.array(packed, pa.large_binary()))
+        return numbers.expand(Ragged(table.values.view(TOKEN_ID), table.offsets // TOKEN_ID.itemsize))
+
+    def _remember(self, words: np.ndarray, packed: np.ndarray) -> None:
+        self._known.update(zip(words, packed, strict=True))
         if len(self._known) > REMEMBERED_WORDS:
             # Frequent words were met early, so the latest make room.
-            for word in list(islice(self._known, REMEMBERED_WORDS * 3 // 4, None)):
-                del self._known[word]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
-        return numbers.expand(Ragged.from_lengths(np.frombuffer(b"".join(packed), TOKEN_ID), lengths))
+            for _ in range(len(self._known) - REMEMBERED_WORDS * 7 // 8):
+                self._known.popitem()
+
+
+def _as_bytes(ids: Ragged) -> np.ndarray:
+    return ids.to_binary().to_numpy(zero_copy_only=False)
 
 
 def _word_gaps(data: np.ndarray) -> np.ndarray:
