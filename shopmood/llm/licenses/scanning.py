@@ -6,6 +6,7 @@ by the bytes that they save, and the best are then aligned with the block word b
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
@@ -29,9 +30,12 @@ CUES = "licen[cs]|copyright|rights|permission|redistribut|software|(?:available|
 # its words is missing or added.
 MIN_SAVING, MAX_DIFFERENCE = 0.2, 0.15
 
-# An alignment ends at a gap of more words than this.
+# A passage may be longer than its template by this many words on each side of its longest exact run.
 MAX_GAP = 12
 
+# Characters that a word may take up on average, however it is indented or marked as a comment.
+_ROOM_PER_WORD = 12
+
 _CUE = re.compile(CUES, re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _WORDS = pa.list_(pa.string())
@@ -65,7 +69,7 @@ def license_notices(text: Column | str, templates: Sequence[Template] = TEMPLATE
 
     Each has ``start`` and exclusive ``end`` in code points, ``license``, ``terms``, the relative ``saving`` and the
     words that are ``missing`` or ``added``. Case, punctuation and line breaks do not count. Where several templates
-    fit one passage, that with the most agreeing words wins, then the greater saving, then the earlier template.
+    fit one passage, that with the most agreeing words wins, then the greater saving.
     """
     for template in templates:
         if template.terms not in TERMS or not _CUE.search(template.wording):
@@ -100,9 +104,11 @@ class Scanner:
         self._wordings = [_plain_words(_WORD.findall(template.wording)) for template in templates]
         self._plain = _compressor(None)
         self._compressors = [_compressor(_as_bytes(words)) for words in self._wordings]
-        self._full_savings = [self._savings(words)[number] for number, words in enumerate(self._wordings)]
-        # Room for the longest wording, however it is indented or marked as a comment.
-        self._reach = 2 * max((len(template.wording) for template in templates), default=1)
+        self._full_savings = [max(*self._savings(words, [n]), 1) for n, words in enumerate(self._wordings)]
+        # In a long block, noise would drown the few bytes that a short wording saves. So blocks come in sizes.
+        self._by_reach = defaultdict(list)
+        for number, words in enumerate(self._wordings):
+            self._by_reach[2 ** (len(words) + MAX_GAP).bit_length()].append(number)
 
     def notices(self, text: str) -> list[Notice]:
         found = []
@@ -112,51 +118,46 @@ class Scanner:
                 found.append(notice._replace(start=tokens[notice.start].start(), end=tokens[notice.end - 1].end()))
         return sorted(found)
 
-    def rank(self, block: list[str]) -> list[tuple[float, int]]:
-        """The relative savings and numbers of the templates that shrink a block enough, best first."""
-        shares = (saved / max(full, 1) for saved, full in zip(self._savings(block), self._full_savings, strict=True))
-        winners = [(share, number) for number, share in enumerate(shares) if share >= MIN_SAVING]
-        return sorted(winners, key=lambda winner: -winner[0])
+    def rank(self, block: list[str], numbers: Sequence[int]) -> list[tuple[float, int]]:
+        """The relative savings and numbers of those templates that shrink a block enough, best first."""
+        savings = zip(self._savings(block, numbers), numbers, strict=True)
+        shares = [(saved / self._full_savings[number], number) for saved, number in savings]
+        return sorted((share for share in shares if share[0] >= MIN_SAVING), key=lambda share: -share[0])
 
     def _regions(self, text: str) -> list[list[int]]:
-        regions = []
+        regions, reach = [], _ROOM_PER_WORD * max(self._by_reach, default=0)
         for cue in _CUE.finditer(text):
-            if not regions or cue.start() - self._reach > regions[-1][1]:
-                regions.append([max(cue.start() - self._reach, 0), 0])
-            regions[-1][1] = cue.end() + self._reach
+            if not regions or cue.start() - reach > regions[-1][1]:
+                regions.append([max(cue.start() - reach, 0), 0])
+            regions[-1][1] = cue.end() + reach
         return regions
 
     def _search(self, words: list[str]) -> Iterator[Notice]:
-        """Slide a block over a region, so that every notice lies wholly in one that it starts in the first half of."""
-        step = 2 * max(map(len, self._wordings), default=1)
-        for offset in range(0, len(words), step):
-            block = words[offset : offset + 2 * step]
-            while notice := self._best_notice(block):
-                taken = [""] * (notice.end - notice.start)
-                block[notice.start : notice.end] = taken
-                if notice.start < step:
-                    words[offset + notice.start : offset + notice.end] = taken
-                    yield notice._replace(start=offset + notice.start, end=offset + notice.end)
-
-    def _best_notice(self, block: list[str]) -> Notice | None:
-        if not _CUE.search(" ".join(block)):
-            return None
-        present = set(block)
-        confirmed = []
-        for saving, number in self.rank(block):
-            wording, template = self._wordings[number], self._templates[number]
-            if sum(word not in present for word in wording) <= MAX_DIFFERENCE * len(wording):
-                confirmed += [
-                    Notice(start, end, template.license, template.terms, saving, missing, added)
-                    for start, end, missing, added in _alignments(wording, block)
-                    if _is_harmless(wording, missing, added) and "not" not in block[max(start - 1, 0) : start]
-                ]
-        return max(confirmed, key=_agreement, default=None)
-
-    def _savings(self, words: list[str]) -> list[int]:
+        cues = set(filter(_CUE.search, set(words)))
+        for place, word in enumerate(words):
+            if word in cues and (notice := max(self._confirmed(words, place), key=_agreement, default=None)):
+                words[notice.start : notice.end] = [""] * (notice.end - notice.start)
+                yield notice
+
+    def _confirmed(self, words: list[str], cue: int) -> Iterator[Notice]:
+        """The notices that the word at ``cue`` could be part of."""
+        for reach, numbers in self._by_reach.items():
+            low = max(cue - reach, 0)
+            block = words[low : cue + reach]
+            present = set(block)
+            for saving, number in self.rank(block, numbers):
+                wording, template = self._wordings[number], self._templates[number]
+                if sum(word not in present for word in wording) > MAX_DIFFERENCE * len(wording):
+                    continue
+                for start, end, missing, added in _alignments(wording, block):
+                    denied = "not" in block[max(start - 1, 0) : start]
+                    if start <= cue - low < end and _is_harmless(wording, missing, added) and not denied:
+                        yield Notice(low + start, low + end, template.license, template.terms, saving, missing, added)
+
+    def _savings(self, words: list[str], numbers: Sequence[int]) -> list[int]:
         data = _as_bytes(words)
         size = len(self._plain.compress(data))
-        return [size - len(compressor.compress(data)) for compressor in self._compressors]
+        return [size - len(self._compressors[number].compress(data)) for number in numbers]
 
 
 @lru_cache(maxsize=1)
@@ -193,8 +194,8 @@ def _is_harmless(wording: list[str], missing: list[str], added: list[str]) -> bo
     return few and DECISIVE_WORDS.isdisjoint(missing + added) and not any(word[0].isdigit() for word in missing)
 
 
-def _agreement(notice: Notice) -> int:
-    return notice.end - notice.start - 2 * len(notice.added) - len(notice.missing)
+def _agreement(notice: Notice) -> tuple[int, float]:
+    return notice.end - notice.start - 2 * len(notice.added) - len(notice.missing), notice.saving
 
 
 def _plain_words(words: list[str]) -> list[str]:
