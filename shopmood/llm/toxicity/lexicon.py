@@ -90,7 +90,8 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     )
     # A stem that is mostly one word says nothing about others that happen to start alike.
     usable = terms.where((F.col("purity") >= MIN_PURITY) & (F.col("varied") | ~F.col("term").endswith("*")))
-    purity = dict(usable.orderBy(F.desc("purity"), "term").limit(max_terms).select("term", "purity").collect())
+    purest = usable.orderBy(F.desc("purity"), F.length("term").desc(), "term").limit(max_terms)
+    purity = dict(purest.select("term", "purity").collect())
     if not purity:
         return Lexicon()
     find_votes = partial(_find_votes, terms=list(purity))
@@ -128,7 +129,7 @@ def _explaining_terms(votes: pa.Table, purity: dict[str, float]) -> list[str]:
     while queue:
         _, number = heapq.heappop(queue)
         gain = purity[terms[number]] * (given[number] @ say[documents[number]])
-        if gain < MIN_VOTES:
+        if gain < MIN_VOTES or any(_overlap(terms[number], other) for other in chosen):
             continue
         if queue and (-gain, number) > queue[0]:
             heapq.heappush(queue, (-gain, number))
@@ -138,6 +139,10 @@ def _explaining_terms(votes: pa.Table, purity: dict[str, float]) -> list[str]:
     return chosen
 
 
+def _overlap(one: str, other: str) -> bool:
+    return any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in ((one, other), (other, one)))
+
+
 def _distinct_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     numbers, tokens = tokenize(texts)
     pairs = np.sort(numbers.owners() * len(tokens) + numbers.values)

@@ -16,9 +16,12 @@ from shopmood.llm.toxicity.grammar import TRIGGERS, GrammarWeights, Symbol, Tran
 from shopmood.llm.toxicity.lexicon import Lexicon, learn_lexicon, tokenize
 
 # Weights of 1, of the clauses' total score and of that score per hundred words, for use before any label is seen.
-PRIOR_CALIBRATION = (-5.0, 3.0, 1.0)
+PRIOR_CALIBRATION = (-5.0, 4.0, 1.5)
 PRIOR_STIFFNESS = 0.3
 
+# Counted on top of a text's own words, so that the faintest match does not make a very short text toxic.
+_PADDING_WORDS = 20
+
 _ASSESSMENT = "score double, evidence double, words long, clauses array<struct<clause:string,weight:double>>"
 
 
@@ -113,5 +116,5 @@ def _sentences_with_triggers(symbols: np.ndarray) -> np.ndarray:
 
 
 def _features(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
-    density = 100 * evidence / np.maximum(words, 1)
+    density = 100 * evidence / (words + _PADDING_WORDS)
     return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(density)])
