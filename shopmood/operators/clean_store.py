@@ -2,18 +2,18 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.functions.text import double_literal, quoted
+from shopmood.functions.text import quoted
 from shopmood.operators.cleaning import drop_repeats, fill_numbers, fill_text, parse_times, strip_text
-from shopmood.operators.columns import numeric_columns, text_columns
+from shopmood.operators.columns import label_and_stack, numeric_columns, text_columns
 from shopmood.operators.quantiles import column_medians
-from shopmood.session import session_of
+from shopmood.session import counting, session_of
 from shopmood.sources.catalog import Catalog, for_each_table
-from shopmood.sources.storage import scratch, store
+from shopmood.sources.storage import scratch, small_table, store
 
 log = logging.getLogger(__name__)
 
@@ -28,37 +28,60 @@ class CleanedTable:
     gaps: Mapping[str, int]
     medians: Mapping[str, float | None]
 
-    def report(self) -> DataFrame:
-        """Give, per column, the rows before and after, the values filled and left null, and the distinct values."""
-        fillable = {*text_columns(self.rows), *(name for name, median in self.medians.items() if median is not None)}
-        columns = []
-        for name, gaps in self.gaps.items():
-            filled = gaps if name in fillable else 0
-            facts = (
-                f"{self.rows_in}L AS rows_in",
-                f"{self.rows_out}L AS rows_out",
-                f"{filled}L AS filled",
-                f"{gaps - filled}L AS nulls_left",
-                f"count(DISTINCT {quoted(name)}) AS distinct_values",
-                f"{double_literal(self.medians.get(name))} AS fill_median",
-            )
-            columns.append(F.struct(F.lit(name).alias("column_name"), *map(F.expr, facts)))
-        return self.rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def clean_catalog(tables: Catalog, folder: str) -> dict[str, CleanedTable]:
-    """Clean every table as `clean_table` does and write it as ``<name>.parquet``, replacing an earlier one."""
+
+def clean_catalog(tables: Catalog, folder: str, sizes: Mapping[str, int] | None = None) -> dict[str, CleanedTable]:
+    """Clean every table as `clean_table` does and write it as ``<name>.parquet``, replacing an earlier one.
+
+    Nothing is written until every value of every table has been read. Row counts given as ``sizes`` are reused.
+    """
     spark = session_of(tables)
+    with scratch(spark) as keep:
 
-    def clean(name: str) -> CleanedTable:
-        with scratch(spark) as keep:
-            parsed = keep(strip_text(parse_times(drop_repeats(tables[name]))))
-            nulls = (f"count_if({quoted(column)} IS NULL)" for column in parsed.columns)
-            rows_out, *gaps = parsed.selectExpr("count(*)", *nulls).first()
+        def prepare(name: str) -> CleanedTable:
+            tidy = strip_text(parse_times(drop_repeats(tables[name])))
+            parsed, rows_out, nulls = counting(keep, tidy, *(F.isnull(quoted(column)) for column in tidy.columns))
             medians = column_medians(parsed, numeric_columns(parsed))
-            rows = store(fill_numbers(fill_text(parsed), medians), f"{folder}/{name}.parquet")
-        rows_in = tables[name].count()
-        log.info("Cleaned %s: kept %d of %d rows", name, rows_out, rows_in)
-        return CleanedTable(rows, rows_in, rows_out, dict(zip(rows.columns, gaps, strict=True)), medians)
+            rows_in, gaps = sizes[name] if sizes else tables[name].count(), dict(zip(tidy.columns, nulls, strict=True))
+            return CleanedTable(fill_numbers(fill_text(parsed), medians), rows_in, rows_out, gaps, medians)
+
+        def write(name: str) -> CleanedTable:
+            table = replace(prepared[name], rows=store(prepared[name].rows, f"{folder}/{name}.parquet"))
+            log.info("Cleaned %s: kept %d of %d rows", name, table.rows_out, table.rows_in)
+            return table
+
+        prepared = for_each_table(spark, tables, prepare, "clean")
+        return for_each_table(spark, tables, write, "store")
+
+
+def cleaning_report(cleaned: Mapping[str, CleanedTable]) -> DataFrame:
+    """Give, per column, the rows before and after, the values filled and left null, and the distinct values."""
+    tables = {name: table.rows for name, table in cleaned.items()}
+    distinct, rows = _distinct_counts(tables), []
+    for name, table in cleaned.items():
+        for column, gaps in table.gaps.items():
+            median = table.medians.get(column)
+            filled = gaps if median is not None or column in text_columns(table.rows) else 0
+            counts = (table.rows_in, table.rows_out, filled, gaps - filled, distinct.get((name, column), 0))
+            rows.append((name, column, *counts, median))
+    columns = (
+        "table_name string, column_name string, rows_in bigint, rows_out bigint, filled bigint, nulls_left bigint, "
+        "distinct_values bigint, fill_median double"
+    )
+    return small_table(session_of(tables), rows, columns)
+
+
+def _distinct_counts(tables: Catalog) -> dict[tuple[str, str], int]:
+    """Count the distinct values of all columns in one shuffle. Each value travels in the field for its type."""
+    kinds = sorted({kind for table in tables.values() for _, kind in table.dtypes})
+
+    def cell(place: int, column: str, kind: str) -> str:
+        fields = (f"CAST({column if other == kind else 'NULL'} AS {other}) AS v{n}" for n, other in enumerate(kinds))
+        return f"struct({place} AS place, {column} IS NOT NULL AS present, {', '.join(fields)})"
+
+    def cells(table: DataFrame) -> DataFrame:
+        structs = (cell(place, quoted(column), kind) for place, (column, kind) in enumerate(table.dtypes))
+        return table.selectExpr(f"inline(array({', '.join(structs)}))").where("present").drop("present")
 
-    return for_each_table(spark, tables, clean, "clean")
+    values = label_and_stack({name: cells(table) for name, table in tables.items()}).distinct()
+    counts = values.groupBy("table_name", "place").count().collect()
+    return {(name, tables[name].columns[place]): count for name, place, count in counts}

@@ -22,6 +22,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # square root of this, so that a task sends on a few thousand counts per column however many rows it reads.
 RESOLUTION = 65_536
 
+_ROWS = "_rows"
+
 
 class _Cell(NamedTuple):
     """The ``size`` values of a column from ``low`` to ``high``, which follow ``before`` of its ``total``."""
@@ -41,14 +43,20 @@ class _Cell(NamedTuple):
 
 
 def column_quantiles(
-    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], resolution: int = RESOLUTION
+    table: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    resolution: int = RESOLUTION,
+    weight: str | None = None,
 ) -> dict[str, list[float | None]]:
     """Compute exact quantiles of whole columns, skipping null and NaN; None for a column without values.
 
     A scan counts the values in narrow cells and keeps the few cells that hold a wanted position. Cells that
     still hide their value are split again by a further scan. Only cell counts are shuffled and sorted. At the
-    default resolution two scans settle amounts in cents, and four exhaust the 52 bits of a double.
+    default resolution two scans settle amounts in cents, and four exhaust the 52 bits of a double. With a ``weight``
+    column, each row stands for that many.
     """
+    table = table.withColumn(_ROWS, F.col(weight) if weight else F.lit(1))
     values: dict[tuple[str, int], float] = {}
     totals: dict[str, int] = {}
     cells = _first_cells(table, columns, probabilities, resolution) if columns else []
@@ -74,8 +82,8 @@ def column_quantiles(
     return {name: [quantile(name, probability) for probability in probabilities] for name in columns}
 
 
-def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return {name: median for name, (median,) in column_quantiles(table, columns, [0.5]).items()}
+def column_medians(table: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, float | None]:
+    return {name: median for name, (median,) in column_quantiles(table, columns, [0.5], weight=weight).items()}
 
 
 def value_counts(rows: DataFrame, groups: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
@@ -136,12 +144,12 @@ def _split_cells(
 def _numbered_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each ``value`` of some columns with its ``source``, the column's place in the list."""
     doubles = ", ".join(f"double({quoted(name)})" for name in columns)
-    return table.selectExpr(f"posexplode(array({doubles})) AS (source, value)")
+    return table.selectExpr(f"posexplode(array({doubles})) AS (source, value)", _ROWS)
 
 
 def _count_cells(values: DataFrame, *cell_key: str) -> DataFrame:
     return values.groupBy("source", *map(F.expr, cell_key)).agg(
-        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr(f"sum({_ROWS}) AS size")
     )
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.operators.clean_store import clean_catalog
+from shopmood.operators.clean_store import clean_catalog, cleaning_report
 from shopmood.operators.cleaning import (
     DEFAULT_REVIEW_DATE,
     clean_table,
@@ -56,7 +56,7 @@ def source_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
 def clean_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned form of all nine tables, and report per column what changed."""
     cleaned = clean_catalog(read_catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/cleaned")
-    return label_and_stack({name: table.report() for name, table in cleaned.items()})
+    return cleaning_report(cleaned)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

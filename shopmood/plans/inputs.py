@@ -27,7 +27,8 @@ from shopmood.sources.schemas import (
     PRODUCTS,
     REVIEWS,
 )
-from shopmood.sources.storage import fresh_folder, materialize
+from shopmood.sources.snapshots import Snapshots
+from shopmood.sources.storage import file_status, fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,9 @@ log = logging.getLogger(__name__)
 LABEL_TABLES = (ORDERS, REVIEWS, ITEMS, PRODUCTS)
 BEHAVIOUR_TABLES = (*LABEL_TABLES, CUSTOMERS, PAYMENTS)
 
+# Where in an output folder the merged and the streamed master table are kept.
+MERGED_MASTER, LIVE_MASTER = "master_store", "live_master"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     folder = output_dir or fresh_folder(spark, "output")
@@ -87,15 +91,24 @@ def master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Give the named columns of the master table, by default all.
 
     They are computed from the folder's source tables. A folder without orders, such as the output of an earlier
-    job, must hold a stored master table instead.
+    job, must hold a built, merged or streamed master table instead; of several, the latest is used.
     """
     if has_table(spark, data_dir, ORDERS):
         return fill_features(unfilled_features(spark, data_dir, *columns))
-    log.info("%s holds no %s, so its stored master table is used", data_dir, ORDERS)
-    return materialize(read_master(spark, f"{data_dir}/{MASTER_FILE}")).select(*(columns or MASTER_SCHEMA.names))
+    return _latest_master(spark, data_dir).select(*(columns or MASTER_SCHEMA.names))
 
 
 def stored_master(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Give the whole `master` table. One that had to be computed is stored in ``folder`` and read back."""
     customers = master(spark, data_dir)
     return write_master(customers, folder) if has_table(spark, data_dir, ORDERS) else customers
+
+
+def _latest_master(spark: SparkSession, folder: str) -> DataFrame:
+    stores = [Snapshots(spark, f"{folder}/{name}") for name in (MERGED_MASTER, LIVE_MASTER)]
+    newest = max(stores, key=lambda store: store.published_at() or 0)
+    path = f"{folder}/{MASTER_FILE}"
+    built = file_status(spark, f"{path}/_SUCCESS") or file_status(spark, path)
+    is_refreshed = (newest.published_at() or 0) > (built.modified_ms if built else 0)
+    log.info("%s holds no %s, so the master table in %s is used", folder, ORDERS, newest.folder if is_refreshed else path)
+    return newest.read("master") if is_refreshed else materialize(read_master(spark, path))

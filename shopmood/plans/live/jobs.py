@@ -1,17 +1,18 @@
 """Start a continuously maintained table from the stored history, or bring it up to date.
 
-The first run streams each source table in several batches. Later runs with the same ``output_dir`` read only the
-Parquet files added since: to the table's own folder or, if it was a single file, to ``<job folder>/arrivals/<table>``.
+The first run streams each source table in batches of about ``batch_bytes``; a table that is a single file takes at
+least ``batches`` of them. Later runs with the same ``output_dir`` read only what has been added to a table's folder
+since. Until a first file has arrived there is no table, and the jobs give None.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.plans.inputs import output_folder
+from shopmood.plans.inputs import LIVE_MASTER, output_folder
 from shopmood.sources.catalog import Catalog, for_each_table, read_catalog
 from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, REVIEWS, RUN_LOG
-from shopmood.streaming.arrivals import open_stream
+from shopmood.streaming.arrivals import BATCH_BYTES, open_stream
 from shopmood.streaming.file_ingest import follow_deliveries
 from shopmood.streaming.master_refresh import MasterStore, follow_feeds
 from shopmood.streaming.running_totals import follow_monthly_satisfaction, follow_run_logs
@@ -21,49 +22,73 @@ BACKFILL_BATCHES = 3
 
 
 def refresh_master_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame | None:
     """Keep the master table and its indicators current as orders, items, reviews and payments arrive."""
-    folder = f"{output_folder(spark, output_dir)}/live_master"
-    streams = _streams(spark, data_dir, FEEDS, folder, batches)
+    folder = f"{output_folder(spark, output_dir)}/{LIVE_MASTER}"
+    streams = _streams(spark, data_dir, FEEDS, folder, batches, batch_bytes)
     return follow_feeds(streams, MasterStore(spark, folder, read_catalog(spark, data_dir, DIMENSIONS)))
 
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame | None:
     """Load CSV files as they land, replacing a file's records when a newer delivery of it arrives."""
     folder = f"{output_folder(spark, output_dir)}/live_files"
-    return follow_deliveries(_streams(spark, data_dir, [DELIVERIES], folder, batches)[DELIVERIES], folder)
+    streams = _streams(spark, data_dir, [DELIVERIES], folder, batches, batch_bytes)
+    return follow_deliveries(streams[DELIVERIES], folder)
 
 
 def stream_monthly_satisfaction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame | None:
     """Keep monthly CSAT and NPS current over arriving reviews, late and re-sent ones included."""
     folder = f"{output_folder(spark, output_dir)}/live_months"
-    return follow_monthly_satisfaction(_streams(spark, data_dir, [REVIEWS], folder, batches)[REVIEWS], folder)
+    streams = _streams(spark, data_dir, [REVIEWS], folder, batches, batch_bytes)
+    return follow_monthly_satisfaction(streams[REVIEWS], folder)
 
 
 def stream_seller_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame | None:
     """Keep each seller's review features current from items and reviews, whichever arrives first."""
     folder = f"{output_folder(spark, output_dir)}/live_sellers"
-    streams = _streams(spark, data_dir, [ITEMS, REVIEWS], folder, batches)
+    streams = _streams(spark, data_dir, [ITEMS, REVIEWS], folder, batches, batch_bytes)
     return follow_seller_reviews(streams[ITEMS], streams[REVIEWS], folder)
 
 
 def stream_log_severity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame | None:
     """Follow the run logs as they grow: each run's errors and warnings and its latest error line."""
     folder = f"{output_folder(spark, output_dir)}/live_logs"
-    return follow_run_logs(_streams(spark, data_dir, [RUN_LOG], folder, batches)[RUN_LOG], folder)
+    return follow_run_logs(_streams(spark, data_dir, [RUN_LOG], folder, batches, batch_bytes)[RUN_LOG], folder)
 
 
-def _streams(spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, batches: int) -> Catalog:
+def _streams(
+    spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, batches: int, batch_bytes: int
+) -> Catalog:
     def open_table(name: str) -> DataFrame:
-        return open_stream(spark, data_dir, name, f"{folder}/arrivals/{name}", batches)
+        return open_stream(spark, data_dir, name, folder, batches, batch_bytes)
 
     return for_each_table(spark, names, open_table, "stream")

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
@@ -24,6 +25,11 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs share their first stages, so generated code is worth keeping between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No row is ever too late, so stream state grows with the data and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -43,6 +49,20 @@ def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def counting(
+    write: Callable[[DataFrame], Result], table: DataFrame, *conditions: Column
+) -> tuple[Result, int, list[int]]:
+    """Write a table, and count its rows and those that meet each condition on the way, without a further scan.
+
+    The counts come from the writing tasks, of which Spark accepts just one attempt each.
+    """
+    observation = Observation()
+    counts = {f"count{place}": F.count_if(test) for place, test in enumerate([F.lit(True), *conditions])}
+    written = write(table.observe(observation, *(count.alias(name) for name, count in counts.items())))
+    rows, *meeting = map(observation.get.__getitem__, counts)
+    return written, rows, meeting
+
+
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.session import run_together, session_of
 from shopmood.sources.csv_files import read_export, write_csv
-from shopmood.sources.folders import read_drop_folder, read_log_folder
-from shopmood.sources.schemas import DELIVERIES, RUN_LOG, SCHEMAS, SOURCE_TABLES
+from shopmood.sources.folders import FOLDER_READERS
+from shopmood.sources.schemas import SCHEMAS, SOURCE_TABLES
 from shopmood.sources.storage import exists, materialize
 
 log = logging.getLogger(__name__)
@@ -18,8 +18,6 @@ log = logging.getLogger(__name__)
 Catalog = Mapping[str, DataFrame]
 Result = TypeVar("Result")
 
-_FOLDER_READERS = {DELIVERIES: read_drop_folder, RUN_LOG: read_log_folder}
-
 
 class TableError(RuntimeError):
     """A step failed for one table of a catalog."""
@@ -36,8 +34,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.parquet(f"{path}.parquet")
     if exists(spark, f"{path}.csv"):
         return materialize(read_export(spark, f"{path}.csv", SCHEMAS[name]))
-    if name in _FOLDER_READERS and exists(spark, path):
-        return _FOLDER_READERS[name](spark, path)
+    if name in FOLDER_READERS and exists(spark, path):
+        return FOLDER_READERS[name](spark, path)
     raise FileNotFoundError(f"{folder} holds no table {name}")
 
 

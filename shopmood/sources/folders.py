@@ -1,19 +1,26 @@
 """Folders of plain files, read as the tables of deliveries and of log lines."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmood.sources.schemas import FEEDS
+from shopmood.sources.schemas import DELIVERIES, FEEDS, RUN_LOG
+from shopmood.sources.storage import FileStatus, list_files, small_table
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files now in a folder, each of up to 2 GB, as deliveries.
+def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus] | None = None) -> DataFrame:
+    """Read the files now in a folder, or ``only`` some, each of up to 2 GB, as deliveries.
 
     A file belongs to the feed whose name it starts with. Content that is not UTF-8 is null, and the time is in
-    UTC. The id depends on name, time and bytes, so reading the same file again gives the same delivery. Spark does
-    not list files of no bytes.
+    UTC. The id depends on name, time and bytes, so reading the same file again gives the same delivery.
     """
-    files = spark.read.format("binaryFile").load(folder)
+    filled = spark.read.format("binaryFile").load(_paths(folder, only)).select("path", "modificationTime", "content")
+    # Spark's readers pass over a file of no bytes, so those come from the listing.
+    listed = list_files(spark, folder) if only is None else only
+    empty = small_table(spark, [(file.name, file.modified_ms) for file in listed if not file.size], "path string, ms long")
+    files = filled.union(empty.select("path", F.timestamp_millis("ms"), F.lit(b"")))
     name = F.substring_index("path", "/", -1)
     return files.select(
         F.xxhash64(name, "modificationTime", "content").alias("delivery_id"),
@@ -24,13 +31,13 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read log files as lines whose ``line_id`` rises within each log, with gaps.
+def read_log_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus] | None = None) -> DataFrame:
+    """Read log files, or ``only`` some, as lines whose ``line_id`` rises within each log, with gaps.
 
     A long log is read in several blocks. Every line takes at least a byte, so a block's byte offset plus a line's
     number within the block keeps the order without bringing the log into one task.
     """
-    lines = spark.read.text(folder).selectExpr(
+    lines = spark.read.text(_paths(folder, only)).selectExpr(
         "_metadata.file_name AS log_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS read_order",
@@ -38,3 +45,13 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     number = F.row_number().over(Window.partitionBy("log_name", "block_start").orderBy("read_order"))
     return lines.select((F.col("block_start") + number).alias("line_id"), "log_name", "line")
+
+
+FOLDER_READERS = {DELIVERIES: read_drop_folder, RUN_LOG: read_log_folder}
+
+
+def _paths(folder: str, only: Sequence[FileStatus] | None) -> list[str]:
+    if only is None:
+        return [folder]
+    # Spark takes a path for a pattern.
+    return [f"{folder}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.name) for file in only]

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.sources.storage import list_names, store, store_all, touch
+from shopmood.sources.storage import file_status, list_names, store, store_all, touch
 
 
 class Snapshots:
@@ -23,6 +23,11 @@ class Snapshots:
         """Give the newest published version, counted from 0; -1 if there is none."""
         return max(map(int, list_names(self._spark, f"{self.folder}/published")), default=-1)
 
+    def published_at(self) -> int | None:
+        """Give the time of the newest publication in milliseconds, or None before the first."""
+        marker = file_status(self._spark, f"{self.folder}/published/{self.latest()}")
+        return marker and marker.modified_ms
+
     def read(self, name: str) -> DataFrame | None:
         """Give a table of the newest version, or None before the first."""
         version = self.latest()
@@ -36,10 +41,17 @@ class Snapshots:
     def write_one(self, version: int, name: str, table: DataFrame) -> DataFrame:
         return self.write(version, {name: table})[name]
 
-    def append(self, version: int, name: str, rows: DataFrame) -> DataFrame:
-        """Write a version's rows of a table that only grows, and return `appended`. Earlier rows are not copied."""
+    def append(self, version: int, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+        """Write a version's rows of a table that only grows, and return `appended`. Earlier rows are not copied.
+
+        With an integer column as ``partition``, readers can skip the files of the values that they do not need.
+        """
         self._require_unpublished(version)
-        store(rows, f"{self.folder}/{name}/version={version}")
+        path = f"{self.folder}/{name}/version={version}"
+        rows.write.parquet(path, mode="overwrite", partitionBy=partition)
+        if partition and not any(entry.startswith(partition) for entry in list_names(self._spark, path)):
+            # Without a single file, the table would have no columns.
+            store(rows.limit(0).drop(partition), f"{path}/{partition}=0")
         return self.appended(version, name)
 
     def appended(self, version: int, name: str) -> DataFrame:

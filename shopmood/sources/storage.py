@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,15 @@ from shopmood.session import run_together
 Keep = Callable[[DataFrame], DataFrame]
 
 # Intermediate tables are mostly ids and amounts, where building dictionaries takes a third of the write time.
-_SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+# Only their writer reads them, so they need no mark of success either.
+_SHORT_LIVED = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+class FileStatus(NamedTuple):
+    name: str
+    size: int
+    modified_ms: int
+    is_folder: bool
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -98,12 +107,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
 
 
+def file_status(spark: SparkSession, location: str) -> FileStatus | None:
+    """Describe a file or a folder; None if it is absent."""
+    files, path = _locate(spark, location)
+    return _described(files.getFileStatus(path)) if files.exists(path) else None
+
+
+def list_files(spark: SparkSession, folder: str) -> list[FileStatus]:
+    """Describe the files of a folder, empty ones included. As in Spark, names that start with _ or . are hidden."""
+    files, path = _locate(spark, folder)
+    return [file for file in map(_described, files.listStatus(path)) if not file.is_folder and file.name[0] not in "_."]
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     files, path = _locate(spark, location)
     files.create(path, False).close()
 
 
+def _described(status) -> FileStatus:
+    return FileStatus(status.getPath().getName(), status.getLen(), status.getModificationTime(), status.isDirectory())
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

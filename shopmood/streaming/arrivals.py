@@ -6,11 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shopmood.sources.catalog import read_table
+from shopmood.sources.csv_files import read_export
+from shopmood.sources.folders import FOLDER_READERS
 from shopmood.sources.schemas import SCHEMAS
-from shopmood.sources.snapshots import Snapshots, upsert
-from shopmood.sources.storage import exists, store
+from shopmood.sources.snapshots import Snapshots
+from shopmood.sources.storage import FileStatus, exists, file_status, list_files, list_names, small_table, store, touch
 
 log = logging.getLogger(__name__)
 
@@ -20,28 +23,56 @@ ApplyBatch = Callable[[DataFrame, int], None]
 # By default, Spark silently skips an arriving file whose time is a week before that of the newest it has read.
 _ANY_AGE = "36500d"
 
+# A batch takes files until it has about this many bytes of each table.
+BATCH_BYTES = 1 << 30
 
-def open_stream(spark: SparkSession, data_dir: str, name: str, arrivals: str, batches: int) -> DataFrame:
-    """Open a source table as a stream whose present rows take about ``batches`` batches.
+# Numbers the times that a plain folder was read. A file that has changed is read again whole.
+READING = "reading"
 
-    A table of several Parquet files is followed where it lies. A single file or an export can neither grow nor be
-    read in batches, so it is split once into ``<arrivals>/history``, and later files belong in ``arrivals``.
-    """
-    location, seed = f"{data_dir}/{name}.parquet", f"{arrivals}/history"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
 
-    def files_in(folder: str) -> int:
-        return len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()) if exists(spark, folder) else 0
+class SourceChangedError(RuntimeError):
+    """A stream's source is no longer the one that its checkpoint describes."""
 
-    files = files_in(location)
-    if files < 2 or exists(spark, seed):
-        if not exists(spark, f"{seed}/_SUCCESS"):
-            history = read_table(spark, data_dir, name)
-            store(history, seed, maxRecordsPerFile=str(math.ceil(history.count() / batches)))
-        location, files = arrivals, files_in(seed)
-        reader = reader.option("recursiveFileLookup", True)
-    log.info("Following %s in %s", name, location)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(location)
+
+def open_stream(
+    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 1, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Open a source table as a stream for the job in ``folder``. How depends only on the kind of path.
+
+    A folder of Parquet or CSV files is followed where it lies. Of a plain folder of deliveries or logs, the new and
+    the changed files are read. A single file cannot be read in batches, so it is cut once into at least ``batches``
+    pieces; if it changes afterwards, the stream fails instead of ignoring that.
+    """
+    suffixes = (".parquet", ".csv", "") if name in FOLDER_READERS else (".parquet", ".csv")
+    source = next(filter(None, (file_status(spark, f"{data_dir}/{name}{suffix}") for suffix in suffixes)), None)
+    if source is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    location, arrivals = f"{data_dir}/{source.name}", f"{folder}/arrivals/{name}"
+    identity = "folder" if source.is_folder else f"{source.size}-bytes-at-{source.modified_ms}"
+    require_unchanged(spark, f"{folder}/sources/{name}", f"{source.name}-{identity}")
+    log.info("Following %s", location)
+
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
+    if not source.is_folder:
+        if not exists(spark, f"{arrivals}/_SUCCESS"):
+            rows, pieces = read_table(spark, data_dir, name), max(batches, math.ceil(source.size / batch_bytes))
+            store(rows, arrivals, maxRecordsPerFile=str(math.ceil(rows.count() / pieces)))
+        return reader.option("maxFilesPerTrigger", 1).parquet(arrivals)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if source.name.endswith(".parquet"):
+        return reader.parquet(location)
+    if source.name.endswith(".csv"):
+        return read_export(spark, location, SCHEMAS[name], reader)
+    return _follow_plain_files(spark, location, name, arrivals, reader)
+
+
+def require_unchanged(spark: SparkSession, folder: str, identity: str) -> None:
+    """Record in a folder what a maintained table is built on, and fail if that was something else before."""
+    recorded = list_names(spark, folder)
+    if not recorded:
+        touch(spark, f"{folder}/{identity}")
+    elif identity not in recorded:
+        raise SourceChangedError(f"{folder} began with {recorded[0]} but now meets {identity}; use a new output folder")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -80,13 +111,20 @@ def publishing(snapshots: Snapshots, write_version: ApplyBatch) -> ApplyBatch:
     return apply_batch
 
 
-def maintain_table(totals: DataFrame, folder: str, name: str, key: str) -> DataFrame | None:
-    """Upsert the rows of a streaming aggregate that each batch changes into a stored table, and return it."""
-    snapshots = Snapshots(totals.sparkSession, folder)
+def _follow_plain_files(
+    spark: SparkSession, location: str, name: str, arrivals: str, reader: DataStreamReader
+) -> DataFrame:
+    """Store the rows of the files that are new or have changed, and stream those.
 
-    def write_version(batch: DataFrame, version: int) -> None:
-        changes = snapshots.write_one(version, "changes", batch)
-        snapshots.write_one(version, name, upsert(snapshots.read(name), changes, key))
-
-    catch_up(totals, folder, publishing(snapshots, write_version), "update")
-    return snapshots.read(name)
+    Spark's file streams know a file by its name alone, so they would miss a file delivered again or a log that grew.
+    """
+    readings = Snapshots(spark, arrivals)
+    earlier, number = readings.read("files"), readings.latest() + 1
+    listing = small_table(spark, list_files(spark, location), "name string, size long, ms long, is_folder boolean")
+    changed = [FileStatus(*row) for row in (listing if earlier is None else listing.subtract(earlier)).collect()]
+    if changed or not number:
+        readings.append(number, "rows", FOLDER_READERS[name](spark, location, changed))
+        readings.write_one(number, "files", listing)
+        readings.publish(number)
+    schema = readings.appended(number, "rows").schema
+    return reader.schema(schema).parquet(f"{arrivals}/rows").withColumnRenamed("version", READING)

@@ -6,25 +6,22 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.features.customers import KEY, customer_features, feature_inputs, fill_features
-from shopmood.features.keys import ORDER_PARTS, HotKeys, hot_join_keys, repeated_cleaned_keys
-from shopmood.features.weighted_fact import MEASURES, NEEDED_COLUMNS, WeightedFact, measure_medians
-from shopmood.functions.digests import DIGEST
-from shopmood.intake.deliveries import current_deliveries
-from shopmood.intake.ingest import ingest
-from shopmood.operators.cleaning import identified
-from shopmood.operators.columns import stack
-from shopmood.operators.joins import salted_join
+from shopmood.features.keys import hot_join_keys, repeated_cleaned_keys
+from shopmood.features.weighted_fact import MEASURES, WeightedFact
+from shopmood.functions.aggregates import WEIGHT
+from shopmood.operators.columns import melt, stack
+from shopmood.operators.quantiles import column_medians
 from shopmood.reports.satisfaction import satisfaction_kpis
 from shopmood.session import run_together
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.schemas import FEEDS, ORDERS, SCHEMAS
-from shopmood.sources.snapshots import Snapshots, upsert
+from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import Keep, scratch, small_table
 from shopmood.streaming.arrivals import catch_up
+from shopmood.streaming.history import History, as_one_feed, by_feed, in_force
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +36,10 @@ Medians = Mapping[str, float | None]
 class MasterStore:
     """A master table in a folder that always equals a fresh build from all the rows that it covers.
 
-    `take_in` appends the rows not seen before to a history. `publish` recomputes the customers that they touch, and
-    replaces features, master table and indicators together, under the number of the history's version. A small
-    refresh scans the history but never shuffles it. The dimensions must stay the same.
+    `take_in` records what changes in a history. `publish` recomputes the customers that this touches, and replaces
+    features, master table and indicators together, under the number of the history's version. Medians come from
+    running counts, so a small refresh reads only the history's buckets of its customers. Only when a median moves are
+    all rows with a gap in that measure sought. The dimensions must stay the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Catalog, rebuild_share: float = REBUILD_SHARE):
@@ -49,7 +47,7 @@ class MasterStore:
         self.folder = folder
         self._dimensions = dimensions
         self._rebuild_share = rebuild_share
-        self._history = Snapshots(spark, f"{folder}/history")
+        self._history = History(spark, f"{folder}/history")
         self._results = Snapshots(spark, folder)
 
     def version(self) -> int:
@@ -69,20 +67,12 @@ class MasterStore:
         self.publish()
 
     def take_in(self, arrived: DataFrame) -> None:
-        """Add the unseen rows of `as_one_feed` to the history."""
-        version, unseen = self._history.latest() + 1, arrived.distinct()
-        with scratch(self.spark) as keep:
-            if version:
-                candidates, digests = keep(unseen), self._history.appended(version - 1, "rows").select(DIGEST)
-                # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
-                unseen = candidates.join(digests.join(candidates, DIGEST, "left_semi"), DIGEST, "left_anti")
-            added = self._history.append(version, "rows", unseen).where(f"version = {version}")
-        if not version or not added.isEmpty():
-            self._history.publish(version)
+        """Record rows of `as_one_feed` in the history, each in its ``state``."""
+        self._history.record(arrived)
 
     def publish(self) -> None:
         """Bring the master table and its indicators up to date with the history, if they are behind."""
-        version = self._history.latest()
+        version = self._history.version()
         if version == self.version():
             return
         with scratch(self.spark) as keep:
@@ -99,40 +89,38 @@ class MasterStore:
         return repeated_cleaned_keys(self._dimensions)
 
     def _upsert_features(self, version: int, keep: Keep) -> DataFrame:
-        history, is_new = self._history.appended(version, "rows"), F.col("version") > self.version()
-        feeds = _by_feed(history)
-        steps = {
-            "sizes": history.agg(F.count_if(is_new), F.count("*")).first,
-            "medians": partial(measure_medians, history),
-            "hot keys": partial(hot_join_keys, feeds, cleaned=False),
-            "repeats": lambda: self._repeats,
-        }
-        (new_rows, all_rows), medians, hot, repeats = run_together(self.spark, steps).values()
-        log.info("%d of %d source rows are new", new_rows, all_rows)
-        stored = self._results.read("features") if new_rows < all_rows * self._rebuild_share else None
-        if stored is not None:
-            touched = history.where(is_new | self._is_refilled(medians)).select("order_id").distinct()
-            feeds = _rows_of_customers(history, touched, hot, keep)
-        fact = WeightedFact.of(feeds, repeats, hot, feature_inputs(), keep)
-        tables = {
-            "features": upsert(stored, customer_features(fact.filled(medians)), KEY),
-            "medians": small_table(self.spark, medians.items(), "measure string, median double").coalesce(1),
-        }
-        return self._results.write(version, tables)["features"]
-
-    def _is_refilled(self, medians: Medians) -> Column:
-        """Tell whether a row of the history has a gap in a measure whose median has moved."""
-        earlier = dict(self._results.read("medians").collect())
-        moved = [name for name in MEASURES if medians[name] != earlier[name]]
-        return F.expr(" OR ".join(f"feed = '{MEASURES[name]}' AND {name} IS NULL" for name in moved) or "false")
-
-
-def as_one_feed(feeds: Catalog) -> DataFrame:
-    """Append tables or streams of the four feeds, keeping their name, a row digest and what features need."""
-    return stack(
-        identified(feeds[feed].to(SCHEMAS[feed]), NEEDED_COLUMNS[feed]).withColumn("feed", F.lit(feed))
-        for feed in FEEDS
-    )
+        entries = self._history.entries()
+        new = entries.where(F.col("version") > self.version())
+        steps = {"size": new.count, "medians": partial(self._medians, new, version), "repeats": lambda: self._repeats}
+        new_entries, medians, repeats = run_together(self.spark, steps).values()
+        before = self._results.read("totals").first() if self.version() >= 0 else Row(entries=0)
+        all_entries = before.entries + new_entries
+        log.info("%d of %d changes to source rows are new", new_entries, all_entries)
+
+        touched = None
+        if new_entries < all_entries * self._rebuild_share:
+            moved = [name for name in MEASURES if medians[name] != before[name]]
+            refilled = [entries.where(f"feed = '{MEASURES[name]}' AND {name} IS NULL") for name in moved]
+            touched, entries = self._history.of_customers(stack([new, *refilled]), keep)
+        feeds = by_feed(in_force(entries, keep))
+        fact = WeightedFact.of(feeds, repeats, hot_join_keys(by_feed(entries), cleaned=False), feature_inputs(), keep)
+        features = customer_features(fact.filled(medians))
+        if touched is not None:
+            # A touched customer may have lost its last order, and an order id may be shared with an untouched one.
+            untouched = self._results.read("features").join(touched, KEY, "left_anti")
+            features = untouched.unionByName(features.join(touched, KEY, "left_semi"))
+        columns = ", ".join(["entries bigint", *(f"{name} double" for name in medians)])
+        totals = small_table(self.spark, [(all_entries, *medians.values())], columns)
+        return self._results.write(version, {"features": features, "totals": totals})["features"]
+
+    def _medians(self, new: DataFrame, version: int) -> Medians:
+        """Add new entries to the running count of each value of each measure, and take the medians from that."""
+        changes = melt(new.withColumnRenamed("change", WEIGHT), list(MEASURES), [WEIGHT]).where("value IS NOT NULL")
+        both = stack(counts for counts in (changes, self._results.read("value_counts")) if counts is not None)
+        summed = both.groupBy("column_name", "value").agg(F.sum(WEIGHT).alias(WEIGHT)).where(f"{WEIGHT} > 0")
+        measures = (F.when(F.col("column_name") == name, F.col("value")).alias(name) for name in MEASURES)
+        counts = self._results.write_one(version, "value_counts", summed).select(WEIGHT, *measures)
+        return column_medians(counts, list(MEASURES), WEIGHT)
 
 
 def follow_feeds(streams: Catalog, master_store: MasterStore, every: timedelta = BACKLOG_INTERVAL) -> DataFrame | None:
@@ -152,38 +140,3 @@ def follow_feeds(streams: Catalog, master_store: MasterStore, every: timedelta =
     catch_up(as_one_feed(streams), master_store.folder, apply_batch)
     master_store.publish()
     return master_store.master()
-
-
-def merge_deliveries(deliveries: DataFrame, master_store: MasterStore) -> DataFrame:
-    """Merge the current deliveries that were not handled before into a master table, and return it.
-
-    Each merge leaves its loaded and quarantined tables under ``merges``, with a register of the deliveries handled
-    so far. Records only add up: a later delivery of a file does not withdraw what an earlier one brought.
-    """
-    register = Snapshots(master_store.spark, f"{master_store.folder}/merges")
-    handled, merge = register.read("deliveries"), register.latest() + 1
-    waiting = current_deliveries(deliveries)
-    if handled is not None:
-        waiting = waiting.join(handled.select("delivery_id"), "delivery_id", "left_anti")
-    loaded = ingest(waiting, f"{master_store.folder}/merges/loaded-{merge}")
-    master_store.refresh(loaded.feeds)
-    entries = loaded.files.withColumn("merge", F.lit(merge))
-    register.write_one(merge, "deliveries", upsert(handled, entries, "delivery_id"))
-    register.publish(merge)
-    return master_store.master()
-
-
-def _by_feed(rows: DataFrame) -> dict[str, DataFrame]:
-    return {feed: rows.where(f"feed = '{feed}'").selectExpr(*NEEDED_COLUMNS[feed]) for feed in FEEDS}
-
-
-def _rows_of_customers(history: DataFrame, orders: DataFrame, hot: HotKeys, keep: Keep) -> dict[str, DataFrame]:
-    """Narrow the history to everything that belongs to the customers of some orders, feed by feed."""
-
-    def orders_matching(keys: DataFrame, key: str) -> DataFrame:
-        return salted_join(_by_feed(history)[ORDERS], keep(keys), key, hot_left=hot[ORDERS, key])
-
-    their_orders = keep(orders_matching(orders_matching(orders, "order_id").select(KEY).distinct(), KEY))
-    parts, order_ids = history.where(f"feed != '{ORDERS}'"), their_orders.select("order_id").distinct()
-    their_parts = keep(salted_join(parts, order_ids, "order_id", hot_left=hot.orders_in(*ORDER_PARTS)))
-    return _by_feed(their_parts) | {ORDERS: their_orders}

@@ -9,6 +9,7 @@ from shopmood.operators.columns import stack
 from shopmood.operators.joins import find_hot_keys, salted_join
 from shopmood.sources.snapshots import Snapshots
 from shopmood.streaming.arrivals import catch_up, first_arrivals, publishing
+from shopmood.streaming.buckets import BUCKET, Buckets
 from shopmood.streaming.score_counts import add_scores
 
 
@@ -16,10 +17,11 @@ def follow_seller_reviews(items: DataFrame, reviews: DataFrame, folder: str) ->
     """Keep the count, mean, deviation and extremes of the scores that each seller's items received current.
 
     A stream-to-stream join would emit each item and review pair of an order, all in one task. Instead, each batch
-    is reduced to counts per order and stored, and only the pairs that it adds are counted.
+    is reduced to counts per order and stored, and only the pairs that it adds are counted, from the buckets
+    of its own orders.
     """
     spark = items.sparkSession
-    snapshots = Snapshots(spark, folder)
+    snapshots, buckets = Snapshots(spark, folder), Buckets(spark, folder)
     sold = identified(items.where("seller_id IS NOT NULL"), ["order_id", "seller_id"])
     scored = identified(reviews.where("review_score IS NOT NULL"), ["order_id", "review_score"])
     features = {
@@ -32,8 +34,9 @@ def follow_seller_reviews(items: DataFrame, reviews: DataFrame, folder: str) ->
 
     def write_version(batch: DataFrame, version: int) -> None:
         counts = batch.groupBy("order_id", "seller_id", "review_score").count()
-        history = snapshots.append(version, "history", counts)
-        add_scores(snapshots, version, _added_pairs(history, version), "seller_reviews", "seller_id", **features)
+        history = snapshots.append(version, "history", counts.withColumn(BUCKET, buckets.of("order_id")), BUCKET)
+        nearby = buckets.holding(history, history.where(f"version = {version}"), "order_id")
+        add_scores(snapshots, version, _added_pairs(nearby, version), "seller_reviews", "seller_id", **features)
 
     catch_up(first_arrivals(stack([sold, scored])), folder, publishing(snapshots, write_version), "update")
     return snapshots.read("seller_reviews")

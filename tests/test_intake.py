@@ -136,6 +136,14 @@ def test_drop_folder_files_become_deliveries(spark, tmp_path):
     assert tuples(manifest)[-1][1:] == (datetime(2018, 1, 1), len(content), hashlib.md5(content).hexdigest())
 
 
+def test_a_file_of_no_bytes_is_in_every_listing(spark, tmp_path):
+    (tmp_path / DELIVERIES).mkdir()
+    (tmp_path / DELIVERIES / "order_items.csv").touch()
+    assert jobs.validate_landed_files(spark, str(tmp_path)).first().status == "empty"
+    assert jobs.file_manifest(spark, str(tmp_path)).first()[-2:] == (0, hashlib.md5().hexdigest())
+    assert tuples(jobs.file_line_counts(spark, str(tmp_path))) == [("order_items.csv", -1)]
+
+
 def test_log_files_keep_their_line_order_when_read_in_blocks(spark, tmp_path):
     # Made-up log lines.
     logs = {"long.log": [f"INFO step {number}" if number % 7 else "" for number in range(500)], "short.log": ["ERROR"]}

@@ -1,15 +1,17 @@
 """Jobs that write several tables, and the approximate profiles."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shopmood.cli import JOBS
+from shopmood.models.settings import QUICK_BOOSTING_SEARCH
 from shopmood.reports.quality import validate_tables
 from shopmood.sources.catalog import TableError, export_catalog, read_catalog
 from shopmood.sources.master_file import read_master
 from shopmood.sources.schemas import INTEGER, ITEMS, NUMBER, ORDERS, SCHEMAS, SOURCE_TABLES
 from tests import marketplace
-from tests.support import assert_same_rows, read_rows, stated, write_tables
+from tests.support import assert_same_rows, read_rows, stated, tuples, write_tables
 
 CLEANED_AS = dict(
     zip(
@@ -96,7 +98,8 @@ def test_exploration_sections_hold_the_rows_of_their_jobs(spark, busy_dir, tmp_p
 def test_whole_run_from_csv_exports(spark, sample_dir, tmp_path):
     exports, output = str(tmp_path / "exports"), tmp_path / "output"
     export_catalog(read_catalog(spark, sample_dir), exports)
-    assert_complete_run(spark, JOBS["satisfaction_run"](spark, exports, str(output)).first(), sample_dir, output)
+    summary = JOBS["satisfaction_run"](spark, exports, str(output), QUICK_BOOSTING_SEARCH).first()
+    assert_complete_run(spark, summary, sample_dir, output)
 
 
 def test_whole_run_replaces_the_leftovers_of_a_stopped_one(spark, busy_dir, tmp_path):
@@ -104,7 +107,8 @@ def test_whole_run_replaces_the_leftovers_of_a_stopped_one(spark, busy_dir, tmp_
         (tmp_path / leftover).mkdir()
         # Made-up remains of a run that stopped while writing.
         (tmp_path / leftover / "part-0").write_text("half written")
-    assert_complete_run(spark, JOBS["satisfaction_run"](spark, busy_dir, str(tmp_path)).first(), busy_dir, tmp_path)
+    summary = JOBS["satisfaction_run"](spark, busy_dir, str(tmp_path), QUICK_BOOSTING_SEARCH).first()
+    assert_complete_run(spark, summary, busy_dir, tmp_path)
 
 
 def assert_complete_run(spark, summary, data_dir, output):
@@ -130,3 +134,21 @@ def test_whole_run_writes_nothing_if_a_table_is_absent(spark, tmp_path):
     with pytest.raises(TableError, match="geolocation"):
         JOBS["satisfaction_run"](spark, incomplete, str(tmp_path / "output"))
     assert not (tmp_path / "output").exists()
+
+
+def test_whole_run_writes_nothing_if_a_page_is_damaged(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input", marketplace.awkward_tables())
+    path = tmp_path / "input" / f"{ITEMS}.parquet"
+    page = pq.read_metadata(path).row_group(0).column(2).data_page_offset
+    # Made-up damage that leaves the footer, and with it the row count, readable.
+    with path.open("r+b") as file:
+        file.seek(page)
+        file.write(b"\xff" * 16)
+    with pytest.raises(TableError, match=f"table {ITEMS}"):
+        JOBS["satisfaction_run"](spark, data_dir, str(tmp_path / "output"), QUICK_BOOSTING_SEARCH)
+    assert not (tmp_path / "output").exists()
+
+
+def test_cleaning_empty_tables_counts_nothing(spark, tmp_path):
+    report = JOBS["clean_source_tables"](spark, write_tables(tmp_path, dict.fromkeys(SOURCE_TABLES, [])))
+    assert tuples(report.drop("table_name", "column_name").distinct()) == [(0, 0, 0, 0, 0, None)]

@@ -9,18 +9,35 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopmood.cli import JOBS
-from shopmood.sources.catalog import read_catalog
+from shopmood.models.settings import Boosting, Search
+from shopmood.plans.inputs import master
+from shopmood.reports.logs import run_health
+from shopmood.sources.catalog import read_catalog, read_table
 from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, RUN_LOG
 from shopmood.sources.snapshots import Snapshots
 from shopmood.streaming import master_refresh
-from shopmood.streaming.arrivals import open_stream
+from shopmood.streaming.arrivals import SourceChangedError, open_stream
+from shopmood.streaming.buckets import Buckets
 from shopmood.streaming.master_refresh import MasterStore, follow_feeds
 from tests import marketplace, slow_ingest
 from tests.marketplace import header, row
-from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, write_tables
+from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, tuples, write_tables
 
 TABLES = marketplace.awkward_tables()
 YEARS_AGO = datetime(2018, 1, 1).timestamp()
+ONE_TREE = Search([Boosting(trees=1, depth=2, rate=0.1)], folds=2)
+
+
+def land(data_dir, table, name, rows):
+    """Add a file to a table that is a folder."""
+    folder = Path(data_dir) / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"{name}.parquet")
+    return folder / f"{name}.parquet"
+
+
+def delivery(number, name, feed, *records):
+    return row(DELIVERIES, number, name, feed, datetime(2018, 1, number), "\n".join([header(feed), *records]))
 
 
 def fail_once_at_publication(monkeypatch, version, after, folder=None):
@@ -40,14 +57,14 @@ def fail_once_at_publication(monkeypatch, version, after, folder=None):
 
 def run_in_two_parts(spark, monkeypatch, tmp_path, name, streamed, fail_after):
     """Stream the later half of the rows, then the others from an old file and with a failure, then restart."""
-    later = {table: TABLES[table][len(TABLES[table]) // 2 :] for table in streamed}
-    data_dir, output = write_tables(tmp_path / "input", TABLES | later), str(tmp_path / "output")
+    static = {table: rows for table, rows in TABLES.items() if table not in streamed}
+    data_dir, output = write_tables(tmp_path / "input", static), str(tmp_path / "output")
+    for table in streamed:
+        land(data_dir, table, "first", TABLES[table][len(TABLES[table]) // 2 :])
     JOBS[name](spark, data_dir, output, batches=1)
     (folder,) = Path(output).iterdir()
     for table in streamed:
-        earlier = arrow_table(table, TABLES[table][: len(TABLES[table]) // 2])
-        pq.write_table(earlier, folder / "arrivals" / table / "late.parquet")
-        os.utime(folder / "arrivals" / table / "late.parquet", (YEARS_AGO, YEARS_AGO))
+        os.utime(land(data_dir, table, "late", TABLES[table][: len(TABLES[table]) // 2]), (YEARS_AGO, YEARS_AGO))
     fail_once_at_publication(monkeypatch, 1, fail_after)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         JOBS[name](spark, data_dir, output, batches=1)
@@ -71,7 +88,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, monkeypatch, tm
 def test_a_folder_of_files_is_followed_in_place(spark, awkward_dir, tmp_path):
     reviews, table = TABLES[REVIEWS], tmp_path / "input" / f"{REVIEWS}.parquet"
     table.mkdir(parents=True)
-    for landing in ({"a": reviews[:40], "b": reviews[30:80]}, {"c": reviews[80:], "again": reviews[:1] * 500}):
+    for landing in ({}, {"a": reviews[:40], "b": reviews[30:80]}, {"c": reviews[80:], "again": reviews[:1] * 500}):
         for name, rows in landing.items():
             pq.write_table(arrow_table(REVIEWS, rows), table / f"{name}.parquet")
         result = JOBS["stream_monthly_satisfaction"](spark, str(table.parent), str(tmp_path / "output"))
@@ -79,19 +96,67 @@ def test_a_folder_of_files_is_followed_in_place(spark, awkward_dir, tmp_path):
     assert not list((tmp_path / "output").rglob("arrivals")), "the table was copied"
 
 
+def test_every_stream_can_start_on_an_empty_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input", {name: TABLES[name] for name in DIMENSIONS})
+    for table in (*FEEDS, DELIVERIES, RUN_LOG):
+        (tmp_path / "input" / f"{table}.parquet").mkdir()
+    assert [job(spark, data_dir) for name, job in JOBS.items() if "stream" in name] == [None] * 5
+
+
+def test_a_folder_of_exports_is_followed_in_bounded_batches(spark, tmp_path):
+    (tmp_path / f"{REVIEWS}.csv").mkdir()
+    for scores in ([5], [1, 3]):
+        for score in scores:
+            (tmp_path / f"{REVIEWS}.csv" / f"{score}.csv").write_text(f"{header(REVIEWS)}\nr,o,{score}.0,,,2018-01-05,\n")
+        result = JOBS["stream_monthly_satisfaction"](spark, str(tmp_path), str(tmp_path), batch_bytes=1)
+    assert result.first()[:3] == ("2018-01", 3, 3)
+    assert Snapshots(spark, f"{tmp_path}/live_months").latest() == 2
+
+
+def test_new_and_growing_logs_are_followed(spark, tmp_path):
+    (tmp_path / RUN_LOG).mkdir()
+    # Made-up log lines; one is still half written at the second run.
+    for writes in ({}, {"a.log": "WARNING slow\nERR"}, {"a.log": "OR disk\nINFO done\n", "b[1].log": "INFO\n"}):
+        for name, text in writes.items():
+            with (tmp_path / RUN_LOG / name).open("a") as log:
+                log.write(text)
+        result = JOBS["stream_log_severity"](spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(result, run_health(read_table(spark, str(tmp_path), RUN_LOG)))
+    assert tuples(result.select("line_count", "errors", "last_error")) == [(1, 0, None), (3, 1, "ERROR disk")]
+
+
+def test_a_drop_folder_is_followed_through_new_rewritten_and_empty_files(spark, tmp_path):
+    (tmp_path / DELIVERIES).mkdir()
+    one, two = f"{header(PAYMENTS)}\no1,1", f"{header(PAYMENTS)}\no1,1\no2,1"
+    for files in ({}, {"a": one}, {"a": two, "b": one, "c": ""}):
+        for name, content in files.items():
+            (tmp_path / DELIVERIES / f"{PAYMENTS} {name}.csv").write_text(content)
+        result = JOBS["stream_file_ingest"](spark, str(tmp_path), str(tmp_path))
+    assert [file[1:] for file in tuples(result.drop("delivery_id"))] == [(2, "ok", 2), (1, "ok", 1), (1, "empty", 0)]
+
+
+def test_a_single_file_that_changes_stops_its_stream(spark, tmp_path):
+    open_stream(spark, write_tables(tmp_path, {RUN_LOG: TABLES[RUN_LOG][:5]}), RUN_LOG, f"{tmp_path}/job")
+    with pytest.raises(SourceChangedError):
+        open_stream(spark, write_tables(tmp_path, {RUN_LOG: TABLES[RUN_LOG]}), RUN_LOG, f"{tmp_path}/job")
+
+
 def test_master_stream_resumes_and_rewrites_its_indicators(spark, awkward_dir, monkeypatch, tmp_path):
     result, folder = run_in_two_parts(spark, monkeypatch, tmp_path, "refresh_master_stream", FEEDS, fail_after=True)
     master_store = MasterStore(spark, str(folder), {})
     assert_same_rows(result, stated(awkward_dir, "build_master_table"))
     assert_same_rows(master_store.kpis(), stated(awkward_dir, "satisfaction_kpis"))
     assert master_store.version() == 1, "the repeated batch brought no new rows"
+    assert_same_rows(JOBS["satisfaction_kpis"](spark, str(folder.parent)), master_store.kpis())
+    forecast = JOBS["train_score_forecast"](spark, str(folder.parent), search=ONE_TREE)
+    assert forecast.count() == stated(awkward_dir, "temporal_split")["split"].to_pylist().count("future")
 
 
 def test_a_backlog_can_be_published_batch_by_batch(spark, tmp_path):
     data_dir = write_tables(tmp_path / "input", marketplace.four_orders())
     streams = {feed: open_stream(spark, data_dir, feed, str(tmp_path / feed), batches=2) for feed in FEEDS}
-    master = follow_feeds(streams, MasterStore(spark, str(tmp_path / "store"), {}), every=timedelta(0))
-    assert_same_rows(master, stated(data_dir, "build_master_table"))
+    result = follow_feeds(streams, MasterStore(spark, str(tmp_path / "store"), {}), every=timedelta(0))
+    assert_same_rows(result, stated(data_dir, "build_master_table"))
     assert [read_rows(tmp_path / "store" / f"version-{n}", "kpis")[0]["customers"] for n in (0, 1)] == [2, 4]
 
 
@@ -106,19 +171,16 @@ def test_a_newer_delivery_replaces_the_records_of_an_older_one(spark, awkward_di
 
 
 def test_a_later_run_rewrites_only_the_batch_that_lost_a_file(spark, tmp_path):
-    def delivery(number, name, content):
-        return row(DELIVERIES, number, name, PAYMENTS, datetime(2018, 1, number), content)
-
     def written_files():
         return set((folder / "tables" / f"{PAYMENTS}.parquet").rglob("*.parquet"))
 
-    first = [delivery(number, f"{number}.csv", f"{header(PAYMENTS)}\no{number},1") for number in (1, 2)]
-    data_dir, folder = write_tables(tmp_path / "input", {DELIVERIES: first}), tmp_path / "live_files"
-    JOBS["stream_file_ingest"](spark, data_dir, str(tmp_path), batches=2)
+    data_dir, folder = str(tmp_path / "input"), tmp_path / "live_files"
+    for number in (1, 2):
+        land(data_dir, DELIVERIES, number, [delivery(number, f"{number}.csv", PAYMENTS, f"o{number},1")])
+    JOBS["stream_file_ingest"](spark, data_dir, str(tmp_path), batch_bytes=1)
     before = written_files()
-    unreadable = arrow_table(DELIVERIES, [delivery(3, "1.csv", None)])
-    pq.write_table(unreadable, folder / "arrivals" / DELIVERIES / "late.parquet")
-    JOBS["stream_file_ingest"](spark, data_dir, str(tmp_path), batches=2)
+    land(data_dir, DELIVERIES, "late", [delivery(3, "1.csv", PAYMENTS) | {"content": None}])
+    JOBS["stream_file_ingest"](spark, data_dir, str(tmp_path), batch_bytes=1)
     assert [payment["order_id"] for payment in read_rows(folder / "tables", PAYMENTS)] == ["o2"]
     assert len({file.parent for file in before & written_files()}) == 1
 
@@ -171,6 +233,59 @@ def test_a_small_refresh_recomputes_only_touched_customers(spark, monkeypatch, t
         assert_same_rows(master_store.master(), stated(so_far, "build_master_table"))
 
 
+def test_a_one_order_refresh_reads_only_its_bucket_of_the_history(spark, tmp_path):
+    def feeds(tables):
+        return {feed: spark_table(spark, feed, tables.get(feed, [])) for feed in FEEDS}
+
+    tables = marketplace.four_orders()
+    tables[ORDERS] += [row(ORDERS, f"x{number}", f"d{number}") for number in range(60)]
+    master_store = MasterStore(spark, str(tmp_path), {})
+    master_store.refresh(feeds(tables))
+    arrival = {REVIEWS: [row(REVIEWS, "r9", "o2", 3)]}
+    own = feeds(arrival)[REVIEWS].select(Buckets(spark, f"{tmp_path}/history").of("order_id")).first()[0]
+    # Made-up damage, so that reading another bucket fails. Spark takes the columns from the first file.
+    others = [file for file in sorted(tmp_path.glob("history/rows/*/*/*.parquet"))[1:] if f"={own}" not in file.parent.name]
+    for file in others:
+        file.write_text("unreadable")
+    master_store.refresh(feeds(arrival))
+    enlarged = write_tables(tmp_path / "enlarged", tables | {REVIEWS: tables[REVIEWS] + arrival[REVIEWS]})
+    assert len(others) >= 6
+    assert_same_rows(master_store.master(), stated(enlarged, "build_master_table"))
+
+
+def test_superseded_deliveries_are_withdrawn_and_the_model_follows(spark, tmp_path):
+    tables = marketplace.four_orders()
+    for number in range(300):
+        tables[ORDERS].append(row(ORDERS, f"x{number}", f"d{number}"))
+        tables[REVIEWS].append(row(REVIEWS, "r", f"x{number}", number % 5 + 1, None, None, "2017-05-01"))
+    in_source, in_both = "o2,1,bank_slip,1,132", "o3,7,voucher,1,7"
+    first = [
+        delivery(1, "corrected", PAYMENTS, "o1,3,voucher,1,9000"),
+        delivery(2, "shortened", PAYMENTS, "o4,1,wallet,1,1", "o4,2,wallet,1,2", in_source, in_both),
+        delivery(3, "damaged", ORDERS, "n1,passing customer"),
+        delivery(4, "steady", PAYMENTS, in_both),
+    ]
+    later = [
+        delivery(5, "corrected", PAYMENTS, "o1,3,voucher,1,90"),
+        delivery(6, "shortened", PAYMENTS, "o4,1,wallet,1,1"),
+        delivery(7, "damaged", ORDERS, 'n1,"cut off'),
+        delivery(8, "new order", ORDERS, "n2,lasting customer"),
+    ]
+    output = str(tmp_path / "output")
+    merged = JOBS["merge_files_into_master"](spark, write_tables(tmp_path / "first", tables | {DELIVERIES: first}), output)
+    assert tuples(merged.where("is_new").select("customer_id")) == [("passing customer",)]
+
+    data_dir = write_tables(tmp_path / "later", tables | {DELIVERIES: first + later})
+    summary = JOBS["scheduled_refresh"](spark, data_dir, output, ONE_TREE).first()
+    landed = {feed: tables[feed] + slow_ingest.stored_records(first + later, feed) for feed in FEEDS}
+    enlarged = write_tables(tmp_path / "enlarged", tables | landed)
+    assert_same_rows(master(spark, output), stated(enlarged, "build_master_table"))
+    assert_same_rows(JOBS["satisfaction_kpis"](spark, output), stated(enlarged, "satisfaction_kpis"))
+    assert (summary.customers, summary.new_customers, summary.total_paid) == (305, 1, 2 * 255 + 132 + 51 + 1)
+    forecast = {customer["customer_id"] for customer in read_rows(output, "forecast")}
+    assert "lasting customer" in forecast and len(forecast) == summary.future_rows
+
+
 def test_rows_ahead_of_any_order_leave_an_empty_master_table(spark, tmp_path):
     master_store = MasterStore(spark, str(tmp_path), {})
     master_store.refresh({feed: spark_table(spark, feed, [] if feed == ORDERS else TABLES[feed]) for feed in FEEDS})
