@@ -2,9 +2,10 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shopmood.functions.text import null_if_missing, quoted, strip
 
@@ -30,28 +31,43 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_STRICT_READING).csv(path, schema, lineSep="\n", nullValue="\uffff")
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, stream: DataStreamReader | None = None
+) -> DataFrame:
     """Read another system's CSV export, a file or a folder of like files, with declared column types.
 
     The header may start with a byte-order mark, use any case and order, and name further columns, which pass
-    through as text. Missing-value words are null, as are numbers and times that cannot be read. An absent
-    column fails at once, and a record of the wrong length when the rows are read.
+    through as text. Missing-value words are null, as are times that cannot be read. An integer may be written like
+    ``5.0``. An absent column fails at once; a record of the wrong length or a garbled number fails when it is read.
+    With ``stream``, a folder is followed, and may still be empty.
     """
-    names, line_end = _header(spark, path)
+    names, line_end = _header(spark, path, schema.names if stream else None)
     absent = [name for name in schema.names if name not in names]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     text_schema = StructType([StructField(name, StringType()) for name in names])
     # Left to detect the line end itself, Spark would also turn a CRLF inside a quoted field into LF.
-    texts = spark.read.options(**_STRICT_READING).csv(path, text_schema, lineSep=line_end)
+    texts = (stream or spark.read).options(**_STRICT_READING).csv(path, text_schema, lineSep=line_end)
     present = texts.withColumns({name: null_if_missing(F.col(quoted(name))) for name in names})
-    return present.withColumns(
-        {field.name: strip(field.name).try_cast(field.dataType) for field in schema if field.dataType != StringType()}
-    )
+    return present.withColumns({field.name: _typed(field) for field in schema if field.dataType != StringType()})
 
 
-def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+def _typed(field: StructField) -> Column:
+    text = null_if_missing(strip(field.name))
+    value = text.try_cast(field.dataType)
+    if field.dataType == TimestampNTZType():
+        return value
+    if field.dataType == LongType():
+        exact = text.try_cast("decimal(38, 19)")
+        value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+    complaint = F.concat(F.lit(f"Column {field.name} needs a {field.dataType.simpleString()} but holds "), text)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
+def _header(spark: SparkSession, path: str, default: list[str] | None) -> tuple[list[str], str]:
     first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    if first is None and default:
+        return default, "\n"
     if first is None:
         raise ValueError(f"{path} has no header")
     line = first.value.removeprefix("\ufeff")

@@ -41,7 +41,7 @@ def test_export_with_byte_order_mark_crlf_and_an_extra_column(spark, tmp_path):
     lines = [
         '\ufeff"Payment_Value",note,ORDER_ID,payment_sequential,payment_type,payment_installments',
         '2.5,"a\r\nb", o1,1,"N/A",NULL',
-        '"12,50",,o2,2, NA,3',
+        ' nan ,,o2,2.0, NA,3e0',
     ]
     path.write_bytes("\r\n".join(lines).encode())
     table = read_export(spark, str(path), SCHEMAS[PAYMENTS])
@@ -63,6 +63,15 @@ def test_one_bad_table_fails_the_whole_load_by_name(spark, tmp_path, content):
     assert read_catalog(spark, str(tmp_path), [PAYMENTS])[PAYMENTS].count() == 1
 
 
+@pytest.mark.parametrize(
+    ("record", "column"), [('o1,1,voucher,1,"12,50"', "payment_value"), ("o1,1,voucher,1.5,2", "payment_installments")]
+)
+def test_a_garbled_number_fails_the_load_by_table_and_column(spark, tmp_path, record, column):
+    (tmp_path / f"{PAYMENTS}.csv").write_text(f"{header(PAYMENTS)}\n{record}\n")
+    with pytest.raises(TableError, match=f"(?s)table {PAYMENTS}.*Column {column}"):
+        load_catalog(spark, str(tmp_path), [PAYMENTS])
+
+
 def test_a_column_of_the_wrong_type_fails_the_load(spark, tmp_path):
     payments = spark_table(spark, PAYMENTS, [{"order_id": "o1"}])
     payments.withColumn("payment_value", payments["order_id"]).write.parquet(f"{tmp_path}/{PAYMENTS}.parquet")
