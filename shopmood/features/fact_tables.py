@@ -1,18 +1,27 @@
 """The fact table written out row by row, plain or with the features of each row's product, seller and customer."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shopmood.features.assortment import PRODUCT_SIZE_COLUMNS, SELLER_INPUTS, product_features, seller_features
-from shopmood.features.facts import DELIVERY_FEATURES, attach_lookups, clean_for_joins, join_fact, with_delivery_times
+from shopmood.features.facts import (
+    DELIVERY_FEATURES,
+    OrderSizes,
+    attach_lookups,
+    clean_for_joins,
+    join_fact,
+    largest_orders,
+    with_delivery_times,
+)
 from shopmood.features.keys import HotKeys, repeated_cleaned_keys
-from shopmood.features.payments import PAYMENT_INPUTS, payment_features
+from shopmood.features.payments import PAYMENT_INPUTS, payment_features, payment_mix
 from shopmood.features.weighted_fact import NEEDED_COLUMNS, WeightedFact
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
-from shopmood.sources.storage import scratch, store
+from shopmood.sources.storage import Keep, materialize, scratch, store
 
 # Each table's join key, followed by what it contributes.
 _INPUTS = {
@@ -28,14 +37,17 @@ _INPUTS = {
 
 def order_fact(tables: Catalog) -> DataFrame:
     """Clean and join the seven raw fact tables. Every order stays, and every combination of matches is a row."""
-    return _fact_rows(*clean_for_joins(tables, _INPUTS))
+    return _fact_rows(*_prepared(tables, materialize))
 
 
-def write_enriched_fact(tables: Catalog, path: str) -> DataFrame:
-    """Write `order_fact` with all product, seller and payment features, which are attached before rows multiply."""
+def write_enriched_fact(tables: Catalog, path: str, with_payment_mix: bool = False) -> DataFrame:
+    """Write `order_fact` with all product, seller and payment features, which are attached before rows multiply.
+
+    On request, each row also gets the map ``pay_ratios`` of its customer's `payment_mix`.
+    """
     spark = session_of(tables)
     with scratch(spark) as keep:
-        cleaned, hot = clean_for_joins(tables, _INPUTS, keep)
+        cleaned, hot, largest = _prepared(tables, keep)
         feeds, repeats = {name: cleaned[name] for name in FEEDS}, repeated_cleaned_keys(tables, keep)
         fact = WeightedFact.of(feeds, repeats, hot, (*SELLER_INPUTS, *PAYMENT_INPUTS), keep)
         builds = {
@@ -44,11 +56,19 @@ def write_enriched_fact(tables: Catalog, path: str) -> DataFrame:
             CUSTOMERS: lambda: keep(payment_features(fact, keep)),
         }
         features = run_together(spark, builds)
+        if with_payment_mix:
+            features[CUSTOMERS] = keep(features[CUSTOMERS].join(payment_mix(fact), "customer_id", "left"))
         added = [name for table in features.values() for name in table.columns[1:]]
-        return store(_fact_rows(attach_lookups(cleaned, features, hot), hot, added), path)
+        return store(_fact_rows(attach_lookups(cleaned, features, hot), hot, largest, added), path)
+
+
+def _prepared(tables: Catalog, keep: Keep) -> tuple[Catalog, HotKeys, OrderSizes]:
+    steps = {"cleaned": partial(clean_for_joins, tables, _INPUTS, keep), "largest": partial(largest_orders, tables)}
+    (cleaned, hot), largest = run_together(session_of(tables), steps).values()
+    return cleaned, hot, largest
 
 
-def _fact_rows(cleaned: Catalog, hot: HotKeys, added: Sequence[str] = ()) -> DataFrame:
-    joined = join_fact({**cleaned, ORDERS: with_delivery_times(cleaned[ORDERS])}, hot)
+def _fact_rows(cleaned: Catalog, hot: HotKeys, largest: OrderSizes, added: Sequence[str] = ()) -> DataFrame:
+    joined = join_fact({**cleaned, ORDERS: with_delivery_times(cleaned[ORDERS])}, hot, largest)
     described = [column for name, columns in _INPUTS.items() if name != ORDERS for column in columns[1:]]
     return joined.selectExpr("order_id", "customer_id", *described, *DELIVERY_FEATURES, *added)

@@ -1,5 +1,6 @@
 """The order fact table: one row per combination of an order's items, reviews and payments."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from shopmood.features.keys import LOOKUPS, ORDER_PARTS, HotKeys, hot_join_keys
 from shopmood.functions.scores import flag
 from shopmood.functions.times import elapsed_days, elapsed_hours
-from shopmood.operators.cleaning import clean_table
-from shopmood.operators.joins import salted_join
+from shopmood.operators.cleaning import clean_table, normalize_text
+from shopmood.operators.joins import find_large_products, multiplying_join, salted_join
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import ORDERS
@@ -27,6 +28,9 @@ DELIVERY_FEATURES = (
     "purchase_hour",
 )
 
+# For some orders, their rows in each of `ORDER_PARTS`.
+OrderSizes = Mapping[str, Sequence[int]]
+
 # Columns that name rather than measure. Even if they are numbers, they keep their type and get no median.
 _IDENTIFIERS = ("order_id", "product_id", "seller_id", "customer_id", "order_item_id", "payment_sequential")
 
@@ -80,16 +84,23 @@ def attach_lookups(tables: Catalog, lookups: Catalog, hot: HotKeys) -> dict[str,
     return attached
 
 
-def join_fact(tables: Catalog, hot: HotKeys) -> DataFrame:
+def largest_orders(tables: Catalog) -> OrderSizes:
+    """Find the orders of raw tables that have the most combinations of items, reviews and payments."""
+    return find_large_products({name: tables[name].select("order_id") for name in ORDER_PARTS}, normalize_text)
+
+
+def join_fact(tables: Catalog, hot: HotKeys, largest: OrderSizes | None = None) -> DataFrame:
     """Left-join the orders with whichever of the other six fact tables the catalog holds.
 
     Dimensions are attached before rows multiply, and the joins on the order then share one partitioning. To
-    aggregate the result, use `WeightedFact`, which never multiplies the rows.
+    aggregate the result, use `WeightedFact`, which never multiplies the rows. The combinations of each of the
+    `largest_orders` are spread over all tasks.
     """
     tables = attach_lookups(tables, {name: tables[name] for name in LOOKUPS if name in tables}, hot)
     fact, joined = tables[ORDERS], [ORDERS]
-    for name in ORDER_PARTS:
+    for place, name in enumerate(ORDER_PARTS):
         if name in tables:
-            fact = salted_join(fact, tables[name], "order_id", "left", hot.orders_in(*joined), hot.orders_in(name))
+            sizes = {order: (math.prod(rows[:place]), rows[place]) for order, rows in (largest or {}).items()}
+            fact = multiplying_join(fact, tables[name], "order_id", sizes, hot.orders_in(*joined), hot.orders_in(name))
             joined.append(name)
     return fact

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.functions.text import quoted
@@ -18,6 +18,8 @@ HOT_KEY_ROWS_SETTING = "spark.shopmood.hotKeyRows"
 Slices = Mapping[str | None, int]
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# Where a join multiplies, copies are cheap beside its output, so there are this many times the usual slices.
+_FINER_FOR_PRODUCTS = 8
 _LEFT_SLICE, _RIGHT_SLICE, _IS_MATCH = "_left_slice", "_right_slice", "_is_match"
 # The slices of a hot key are numbered from 1. All rows of any other key have this number.
 _UNSLICED = 0
@@ -32,7 +34,7 @@ def find_hot_keys(
     table has at most four hot values per partition, and they share its slices in proportion to their rows. A thin
     sample is enough, because the answer only decides how work is spread and never what it returns.
     """
-    hot_rows = int(session_of(keys).conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(session_of(keys))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = stack(
         table.sample(fraction, seed=0).selectExpr(f"{index} AS source", f"string({quoted(table.columns[0])}) AS key")
@@ -53,6 +55,41 @@ def find_hot_keys(
     }
 
 
+def find_large_products(
+    keys: Mapping[Hashable, DataFrame], respell: Callable[[DataFrame], DataFrame] | None = None
+) -> dict[str, list[int]]:
+    """Find the values that make the most rows when one-column tables are left-joined, with their rows in each.
+
+    A few hundred rows in each table can multiply to millions, which no sample would show, so all are counted. At most
+    four values per shuffle partition are listed; any other makes less than a quarter of a partition's share.
+    """
+    tagged = stack(
+        table.selectExpr(f"{index} AS source", f"string({quoted(table.columns[0])}) AS key")
+        for index, table in enumerate(keys.values())
+    )
+    counts = (F.expr(f"greatest(count_if(source = {index}), 1) AS rows{index}") for index in range(len(keys)))
+    sizes = (respell(tagged) if respell else tagged).groupBy("key").agg(*counts)
+    product = F.expr(" * ".join(f"double({name})" for name in sizes.columns[1:]))
+    largest = sizes.where(product >= _hot_key_rows(sizes.sparkSession)).orderBy(product.desc())
+    return {key: rows for key, *rows in largest.take(_slice_budget(sizes))}
+
+
+def multiplying_join(
+    left: DataFrame, right: DataFrame, key: str, sizes: Mapping[str, tuple[int, int]], *hot: Slices
+) -> DataFrame:
+    """Left-join like `salted_join`, and also spread the keys whose rows on the two sides, ``sizes``, multiply.
+
+    Such a key's larger side is sliced, in proportion to the rows that it makes.
+    """
+    least = _hot_key_rows(left.sparkSession)
+    products = {value: math.prod(sides) for value, sides in sizes.items() if math.prod(sides) >= least}
+    slices = [{value: count for value, count in side.items() if value not in products} for side in hot]
+    for value, share in _share_slices(products, _FINER_FOR_PRODUCTS * _slice_budget(left)).items():
+        larger = max(sizes[value])
+        slices[sizes[value].index(larger)][value] = min(share, 2 ** (larger.bit_length() - 1))
+    return salted_join(left, right, key, "left", *slices, pinned=bool(products))
+
+
 def is_hot(key: str, hot: Collection[str | None]) -> Column:
     """Tell whether a row's key is one of the hot values. The answer is never null, so its negation is the rest."""
     text = F.col(quoted(key)).cast("string")
@@ -67,12 +104,13 @@ def salted_join(
     how: str = "inner",
     hot_left: Slices | None = None,
     hot_right: Slices | None = None,
+    pinned: bool = False,
 ) -> DataFrame:
     """Give the rows of ``left.join(right, key, how)`` for an inner or left join, spreading hot keys over tasks.
 
     The rows of a key that is hot on one side are dealt into slices, and its rows on the other side are copied to
     each slice. Slices are hashes, so a retried task deals its rows the same way. Without hot keys this is the
-    plain join.
+    plain join. ``pinned`` keeps the slices apart even if they are small, when Spark would put them back in one task.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
@@ -88,6 +126,8 @@ def salted_join(
         left = left.withColumn(_LEFT_SLICE, _one_slice(left, key, hot_left))
         right = right.withColumn(_LEFT_SLICE, _every_slice(key, hot_left))
         keys.append(_LEFT_SLICE)
+    if pinned:
+        left = left.repartition(shuffle_partitions(left), *keys)
     joined = left.join(right, keys, how)
     if hot_right:
         # A copy that finds its own slice empty is not an unmatched row.
@@ -112,6 +152,10 @@ def join_back(counts: DataFrame, per_group: DataFrame, groups: Sequence[str], va
     return sliced.join(per_slice, [*groups, "_slice"]).drop("_slice")
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
 def _slice_budget(table: DataFrame) -> int:
     """Give a few slices per shuffle partition, so that hashing fills all partitions about evenly."""
     return 4 * shuffle_partitions(table)

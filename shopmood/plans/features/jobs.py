@@ -67,6 +67,19 @@ def enriched_order_fact(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def fact_payment_mix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    methods: Sequence[str] = behaviour.PAYMENT_METHODS,
+) -> DataFrame:
+    """Write the enriched fact table with each customer's share of every payment method, and give some as columns."""
+    path = f"{output_folder(spark, output_dir)}/enriched_fact.parquet"
+    written = fact_tables.write_enriched_fact(read_catalog(spark, data_dir, FACT_TABLES), path, with_payment_mix=True)
+    ids = ("order_id", "customer_id", "order_item_id", "review_id", "payment_sequential", "payment_type")
+    return written.select(*ids, *payments.ratio_columns(methods))
+
+
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 26 price, size and review features per sold product."""
     fact, cleaned = cleaned_fact_with(spark, data_dir, assortment.PRODUCT_INPUTS, _PRODUCT_SIZES)

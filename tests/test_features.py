@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopmood.features import behaviour, customers, facts
+from shopmood.features import behaviour, customers, fact_tables, facts
 from shopmood.features.assortment import approx_seller_reach
 from shopmood.features.keys import hot_join_keys
 from shopmood.features.payments import payment_method_ratios
@@ -14,7 +14,7 @@ from shopmood.reports.satisfaction import satisfaction_kpis
 from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, SCORE
 from tests import marketplace
-from tests.support import assert_same_rows, physical_plan, spark_table, stated, tuples
+from tests.support import assert_same_rows, physical_plan, session_settings, spark_table, stated, tuples
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,19 @@ def test_an_order_with_billions_of_combinations_is_never_multiplied_out(tables):
     assert (features.cust_review_median, features.cust_price_std) == (3, 0)
 
 
+@pytest.mark.parametrize(("items", "payments", "broadcast_limit"), [(2000, 2000, "-1"), (300, 900, "10m")])
+def test_the_combinations_of_one_order_are_spread_over_all_tasks(spark, tables, items, payments, broadcast_limit):
+    rows = marketplace.four_orders()
+    rows[ITEMS] += [marketplace.row(ITEMS, " o4", number, "p1", "s1") for number in range(items)]
+    rows[PAYMENTS] += [marketplace.row(PAYMENTS, "o4", number) for number in range(payments)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        fact = fact_tables.order_fact(tables | {name: spark_table(spark, name, rows[name]) for name in (ITEMS, PAYMENTS)})
+        pair = F.expr(f"sum(if(order_id = 'o4', order_item_id * {payments} + payment_sequential, 0))")
+        _, sizes, pairs = zip(*fact.groupBy(F.spark_partition_id()).agg(F.count("*"), pair).collect())
+    assert (sum(sizes), sum(pairs)) == (items * payments + 6, sum(range(items * payments)))
+    assert max(sizes) <= 2 * sum(sizes) / 8
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("names", "name"), [(LABEL_TABLES, "review_item_rows"), (BEHAVIOUR_TABLES, "behaviour_rows")]
