@@ -44,14 +44,17 @@ _OPTION_TYPES = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
-    if options.pop("full", False):
-        options |= modelling.FULL_SIZE[name]
+    if options.pop("quick", False):
+        options |= modelling.QUICK[name]
     if "output_dir" in inspect.signature(JOBS[name]).parameters:
         options["output_dir"] = output
 
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("shopmood").setLevel(logging.INFO)
     result = JOBS[name](build_session(), **options)
+    if result is None:
+        print("Nothing has arrived yet.")
+        return
     if output:
         result = store(result, f"{output}/results/{name}.parquet")
     result.show(truncate=40)
@@ -65,8 +68,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of source tables, or with a stored master table")
         command.add_argument("--output", help="folder for the job's outputs and its result")
-        if name in modelling.FULL_SIZE:
-            command.add_argument("--full", action="store_true", help="train full-size models, which can take hours")
+        if name in modelling.QUICK:
+            command.add_argument("--quick", action="store_true", help="train small models; full ones can take hours")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in _OPTION_TYPES:
                 command.add_argument(

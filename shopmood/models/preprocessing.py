@@ -6,21 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import unweighted
 from shopmood.functions.text import double_literal, quoted
 from shopmood.operators.columns import melt, numeric_columns, require_columns, text_columns
+from shopmood.operators.ordering import number_rows
+from shopmood.session import counting
 from shopmood.sources.schemas import SCORE
 from shopmood.sources.storage import materialize, small_table, store
 
 # Columns that all but state the score. Other review columns leak it too: see `leak_free_predictors`.
 LEAKING_COLUMNS = ("cust_review_std", "cust_num_good_reviews", "cust_num_bad_reviews")
 
-# A text column with more values than this is an id, which one-hot encoding cannot make useful.
-MAX_CATEGORIES = 100_000
-
 MIN_ROWS_PER_TRAINING_TASK = 10_000
 
 
@@ -64,18 +63,18 @@ class Scaling:
         return table.withColumns({name: F.expr(self.sql(name)) for name in self.moments})
 
 
-def fit_categories(train: DataFrame, column: str) -> list[str]:
-    """List a text column's training values in code point order."""
-    rows = train.select(column).dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has over {MAX_CATEGORIES} values and cannot be one-hot encoded")
-    return sorted(value for (value,) in rows)
+def fit_categories(train: DataFrame, column: str) -> DataFrame:
+    """Store a text column's training values, each with its ``position`` from 1 in code point order."""
+    return materialize(number_rows(train.select(column).dropna().distinct(), [column]).select(column, "position"))
 
 
-def one_hot(column: str, categories: Sequence[str]) -> Column:
-    """Give one 0/1 entry per category; all zeros for a value that is none of them."""
-    known = F.lit(list(categories)).cast("array<string>")
-    return F.transform(known, lambda category: category.eqNullSafe(F.col(column)).cast("int"))
+def with_one_hot(table: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add ``one_hot``, with a 0/1 entry for each of `fit_categories`; all zeros for a value that is none of them."""
+    zeros = F.array_repeat(F.lit(0), categories.count())
+    entries = F.transform(zeros, lambda _, index: F.col("_position").eqNullSafe(index + 1).cast("int"))
+    # Both sides can be shuffled on their own, so Spark splits a hot category if there are too many to broadcast.
+    placed = table.join(categories.withColumnRenamed("position", "_position"), categories.columns[0], "left")
+    return placed.select(*map(quoted, table.columns), entries.alias("one_hot"))
 
 
 def fit_preprocessing(train: DataFrame, predictors: Sequence[str]) -> PipelineModel:
@@ -106,8 +105,7 @@ def training_vectors(preprocessing: PipelineModel, train: DataFrame, keep: Seque
 
     Every level of every tree is a Spark job, so a small table is gathered into few tasks.
     """
-    vectors = materialize(preprocessing.transform(train).select("features", *keep))
-    rows = vectors.count()
+    vectors, rows, _ = counting(materialize, preprocessing.transform(train).select("features", *keep))
     if not rows:
         raise ValueError("There are no rows to train on")
     return vectors.coalesce(math.ceil(rows / MIN_ROWS_PER_TRAINING_TASK))

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -61,6 +62,32 @@ def train_forecast(
     return Forecast(written, sizes, report)
 
 
+def compare_boosting_settings(master: DataFrame, folder: str, search: Search = settings.FORECAST_SEARCH) -> DataFrame:
+    """Cross-validate every boosting setting on contiguous folds of past customers, then refit, save and test the best.
+
+    Of equally good settings, that with the smallest column share wins, then rate, depth, trees and row share.
+    """
+    customers = splits.forecast_split(master)
+    train = _with_contiguous_folds(in_split(customers, TRAIN), search.folds)
+    training, train_rows = TrainingSet(train, score_predictors(master)), train.count()
+    ordered = sorted(search.settings, key=attrgetter("column_share", "rate", "depth", "trees", "row_share"))
+    log.info("Comparing on %d folds of %d customers: %s", search.folds, train_rows, ordered)
+    trials = training.cross_validate(ordered, measure_fit=True)
+    best = best_trial(trials)
+    log.info("Best setting: %s, with cross-validated MSE %s and R2 %s", best.setting, best.mse, best.r2)
+    test_mse, _ = _test_and_save(training.fit(best.setting), customers, folder)
+    rows = [
+        (*astuple(trial.setting), search.folds, train_rows, trial.fit_mse, trial.mse, trial.r2)
+        + ((True, test_mse) if trial is best else (False, None))
+        for trial in trials
+    ]
+    columns = (
+        "trees int, depth int, rate double, row_share double, column_share double, folds int, train_rows bigint, "
+        "fit_mse double, cv_mse double, cv_r2 double, is_best boolean, test_mse double"
+    )
+    return store(small_table(master.sparkSession, rows, columns).coalesce(1), f"{folder}/trials.parquet")
+
+
 def train_with_holdout(
     master: DataFrame, folder: str, search: Search, periods: Periods = splits.HOLDOUT_PERIODS
 ) -> DataFrame:
@@ -135,8 +162,7 @@ def linear_baseline(master: DataFrame) -> DataFrame:
 
 def tune_linear_baseline(master: DataFrame, folder: str, folds: int = 5) -> DataFrame:
     """Cross-validate `linear_baseline` with and without an intercept on contiguous folds, and save the better."""
-    numbered = number_rows(in_split(splits.forecast_split(master), TRAIN), ["customer_id"])
-    train = materialize(numbered.withColumn("fold", splits.contiguous_fold(folds)))
+    train = _with_contiguous_folds(in_split(splits.forecast_split(master), TRAIN), folds)
     rows = []
     if train.count() >= folds:
         training = TrainingSet(train, leak_free_predictors(master))
@@ -165,6 +191,10 @@ def learning_curve(master: DataFrame, setting: Boosting = settings.LEARNING_CURV
     return small_table(master.sparkSession, rows, columns)
 
 
+def _with_contiguous_folds(customers: DataFrame, folds: int) -> DataFrame:
+    return materialize(number_rows(customers, ["customer_id"]).withColumn("fold", splits.contiguous_fold(folds)))
+
+
 def _tune_test_and_save(
     customers: DataFrame, predictors: Sequence[str], search: Search, folder: str
 ) -> tuple[PipelineModel, TuningReport]:

@@ -71,15 +71,17 @@ LEADERBOARD = {
     "deep_boosting": grid(Boosting, trees=(200, 400, 600), depth=(4, 6, 8), rate=(0.05, 0.1, 0.2)),
 }
 
-# Small settings, for a first answer in seconds rather than hours.
+# Small settings, for a first answer in seconds rather than hours. No job uses them unless it is asked to.
 QUICK_FOLDS = 3
 QUICK_SCORE_MODEL = Boosting(trees=10, depth=4, rate=0.05)
 QUICK_CLASSIFIER = Boosting(trees=10, depth=6, rate=0.05)
-QUICK_BOOSTING_SEARCH = Search(grid(Boosting, trees=(10, 12), depth=(4,), rate=(0.1,)), QUICK_FOLDS)
+QUICK_BOOSTING_SEARCH = Search(grid(Boosting, trees=(12,), depth=(4,), rate=(0.05, 0.1)), QUICK_FOLDS)
 QUICK_FOREST_SEARCH = Search(grid(Forest, trees=(10,), depth=(4, 6)), QUICK_FOLDS)
 QUICK_LEADERBOARD = {
     "linear": LINEAR_SETTINGS,
     "forest": QUICK_FOREST_SEARCH.settings,
-    "shallow_boosting": grid(Boosting, trees=(10, 12), depth=(3,), rate=(0.1,)),
+    "shallow_boosting": grid(Boosting, trees=(12,), depth=(3,), rate=(0.1, 0.2)),
     "deep_boosting": QUICK_BOOSTING_SEARCH.settings,
 }
+# The full numbers of trees at both rates, but one depth, no sampling and two folds: minutes rather than hours.
+NARROW_FORECAST_SEARCH = Search(grid(Boosting, trees=(400, 600), depth=(4,), rate=(0.05, 0.1)), folds=2)

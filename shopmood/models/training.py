@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 
 _MLLIB_MAX_DEPTH = 30
 
-# The mean squared error of each setting on each fold.
-_Errors = dict[tuple[Setting, int], float]
+# The mean squared error of each setting on each fold and, where it was measured, on the rows that it was fitted to.
+_Errors = dict[tuple[Setting, int], tuple[float, float | None]]
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class Trial:
     setting: Setting
     mse: float | None
     r2: float | None
+    fit_mse: float | None = None
 
 
 def best_trial(trials: Iterable[Trial]) -> Trial:
@@ -51,7 +52,6 @@ def boosting_parameters(setting: Boosting) -> dict:
     return {
         "maxIter": setting.trees,
         "maxDepth": setting.depth,
-        "stepSize": setting.rate,
         "subsamplingRate": setting.row_share,
         "featureSubsetStrategy": "all" if setting.column_share == 1 else str(setting.column_share),
         "seed": SEED,
@@ -84,21 +84,25 @@ class TrainingSet:
         stages = [*self.preprocessing.stages, self._fit_trees(setting, self.vectors)]
         return PipelineModel([*stages, self._within_target_range()] if isinstance(setting, Forest) else stages)
 
-    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """Score every setting on the same folds. With fewer than two folds there are no errors to report."""
+    def cross_validate(self, settings: Sequence[Setting], measure_fit: bool = False) -> list[Trial]:
+        """Score every setting on the same folds. With fewer than two folds there are no errors to report.
+
+        With ``measure_fit``, boosted models are also scored on the rows that they were fitted to.
+        """
         variances = dict(self.rows.groupBy("fold").agg(unweighted.population_variance(self.target)).collect())
         folds = sorted(variances) if len(variances) > 1 else []
-        errors = self._fold_errors(settings, folds) if folds else {}
+        errors = self._fold_errors(settings, folds, measure_fit) if folds else {}
         return [
             Trial(
                 setting,
-                _mean([errors[setting, fold] for fold in folds]),
-                _mean([1 - errors[setting, fold] / variances[fold] for fold in folds if variances[fold]]),
+                _mean(errors[setting, fold][0] for fold in folds),
+                _mean(1 - errors[setting, fold][0] / variances[fold] for fold in folds if variances[fold]),
+                _mean(errors[setting, fold][1] for fold in folds),
             )
             for setting in settings
         ]
 
-    def _fold_errors(self, settings: Sequence[Setting], folds: Sequence[int]) -> _Errors:
+    def _fold_errors(self, settings: Sequence[Setting], folds: Sequence[int], measure_fit: bool) -> _Errors:
         """Run all fits side by side. A shorter boosting run is the start of a longer one, so they share a fit."""
         linear = [setting for setting in settings if isinstance(setting, LeastSquares)]
         shared_fits = defaultdict(list)
@@ -107,7 +111,7 @@ class TrainingSet:
                 shared_fits[replace(setting, trees=0) if isinstance(setting, Boosting) else setting].append(setting)
         actions = [partial(self._linear_errors, linear)] if linear else []
         for group in shared_fits.values():
-            actions += [partial(self._tree_errors, group, self.vectors, fold) for fold in folds]
+            actions += [partial(self._tree_errors, group, self.vectors, fold, measure_fit) for fold in folds]
         results = run_together(self.rows.sparkSession, dict(enumerate(actions)))
         return {key: error for errors in results.values() for key, error in errors.items()}
 
@@ -117,21 +121,25 @@ class TrainingSet:
         for fold, held_out in folds.items():
             others = Moments.merge([moments for other, moments in folds.items() if other != fold])
             for setting in settings:
-                errors[setting, fold] = held_out.squared_error(others.solve(setting.fit_intercept))
+                errors[setting, fold] = held_out.squared_error(others.solve(setting.fit_intercept)), None
         return errors
 
-    def _tree_errors(self, group: Sequence[Boosting | Forest], vectors: DataFrame, fold: int) -> _Errors:
+    def _tree_errors(
+        self, group: Sequence[Boosting | Forest], vectors: DataFrame, fold: int, measure_fit: bool
+    ) -> _Errors:
         longest = max(group, key=lambda setting: setting.trees)
-        model = self._fit_trees(longest, vectors.where(f"fold != {fold}"))
-        held_out = vectors.where(f"fold = {fold}")
+        fitted, held_out = vectors.where(f"fold != {fold}"), vectors.where(f"fold = {fold}")
+        model = self._fit_trees(longest, fitted)
         if isinstance(longest, Forest):
-            return {(longest, fold): regression_metrics(predict(model, held_out, self.target)).first().mse}
-        by_length = model.evaluateEachIteration(held_out, "squared")
-        return {(setting, fold): by_length[setting.trees - 1] for setting in group}
+            return {(longest, fold): (regression_metrics(predict(model, held_out, self.target)).first().mse, None)}
+        unseen = model.evaluateEachIteration(held_out, "squared")
+        seen = model.evaluateEachIteration(fitted, "squared") if measure_fit else [None] * longest.trees
+        return {(setting, fold): (unseen[setting.trees - 1], seen[setting.trees - 1]) for setting in group}
 
     def _fit_trees(self, setting: Boosting | Forest, vectors: DataFrame) -> Transformer:
         if isinstance(setting, Boosting):
-            learner = GBTRegressor(**boosting_parameters(setting))
+            # MLlib fits each tree to twice the residuals.
+            learner = GBTRegressor(**boosting_parameters(setting), stepSize=setting.rate / 2)
         else:
             learner = RandomForestRegressor(
                 numTrees=setting.trees,
@@ -169,5 +177,6 @@ def save_model(model: PipelineModel, folder: str) -> str:
     return path
 
 
-def _mean(values: Sequence[float]) -> float | None:
-    return fmean(values) if values else None
+def _mean(values: Iterable[float | None]) -> float | None:
+    known = [value for value in values if value is not None]
+    return fmean(known) if known else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmood.features.facts import clean_for_joins
 from shopmood.models import splits
-from shopmood.models.preprocessing import Scaling, fit_categories, one_hot, score_predictors
+from shopmood.models.preprocessing import Scaling, fit_categories, score_predictors, with_one_hot
 from shopmood.models.score_models import fill_from_training
 from shopmood.models.settings import SEED
 from shopmood.models.splits import FORECAST_PERIODS, HOLDOUT_PERIODS, TEST_SHARE, TRAIN, Periods, in_split
@@ -92,14 +92,14 @@ def encode_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = materialize(marked.fillna({"is_train": False}))
     train = payments.where("is_train")
     scaled = Scaling.fit(train, ["payment_value", "payment_installments"]).apply(payments)
-    return scaled.select(
+    return with_one_hot(scaled, fit_categories(train, "payment_type")).select(
         "order_id",
         "payment_sequential",
         "payment_type",
         "is_train",
         F.col("payment_value").alias("scaled_value"),
         F.col("payment_installments").alias("scaled_installments"),
-        one_hot("payment_type", fit_categories(train, "payment_type")).alias("one_hot"),
+        "one_hot",
     )
 
 

@@ -1,7 +1,7 @@
 """Train, compare and apply models of the customer score, of dissatisfaction and of churn.
 
-The jobs default to the small settings of `shopmood.models.settings`; `FULL_SIZE` holds the arguments for a
-full-size run. The score models also run alone from a stored master table, if given its folder as ``data_dir``.
+The jobs default to full-size models, which can take hours; `QUICK` holds the arguments for a first, small
+run. The score models also run alone from a stored master table, if given its folder as ``data_dir``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,40 +26,53 @@ from shopmood.plans.inputs import (
 from shopmood.session import run_together
 from shopmood.sources.storage import exists, materialize, store
 
-FULL_SIZE = {
-    "satisfaction_run": {"search": settings.FORECAST_SEARCH},
-    "train_score_forecast": {"search": settings.FORECAST_SEARCH},
-    "train_forest_with_holdout": {"search": settings.FOREST_SEARCH},
-    "train_boosted_with_holdout": {"search": settings.BOOSTING_SEARCH},
-    "model_leaderboard": {"families": settings.LEADERBOARD, "folds": settings.LEADERBOARD_FOLDS},
-    "leak_free_score_model": {"setting": settings.SCORE_MODEL},
-    "score_with_saved_model": {"setting": settings.SCORE_MODEL},
-    "dissatisfaction_classifier": {"setting": settings.CLASSIFIER},
-    "churn_classifier": {"setting": settings.CLASSIFIER},
-    "dissatisfaction_feature_ranking": {"setting": settings.CLASSIFIER},
-    "churn_feature_ranking": {"setting": settings.CLASSIFIER},
-    "compare_feature_importances": {"setting": settings.CLASSIFIER},
+QUICK = {
+    "satisfaction_run": {"search": settings.QUICK_BOOSTING_SEARCH},
+    "scheduled_refresh": {"search": settings.QUICK_BOOSTING_SEARCH},
+    "train_score_forecast": {"search": settings.QUICK_BOOSTING_SEARCH},
+    "forecast_by_day": {"search": settings.QUICK_BOOSTING_SEARCH},
+    "tune_score_model": {"search": settings.NARROW_FORECAST_SEARCH},
+    "train_forest_with_holdout": {"search": settings.QUICK_FOREST_SEARCH},
+    "train_boosted_with_holdout": {"search": settings.QUICK_BOOSTING_SEARCH},
+    "model_leaderboard": {"families": settings.QUICK_LEADERBOARD, "folds": settings.QUICK_FOLDS},
+    "leak_free_score_model": {"setting": settings.QUICK_SCORE_MODEL},
+    "score_with_saved_model": {"setting": settings.QUICK_SCORE_MODEL},
+    "dissatisfaction_classifier": {"setting": settings.QUICK_CLASSIFIER},
+    "churn_classifier": {"setting": settings.QUICK_CLASSIFIER},
+    "dissatisfaction_feature_ranking": {"setting": settings.QUICK_CLASSIFIER},
+    "churn_feature_ranking": {"setting": settings.QUICK_CLASSIFIER},
+    "compare_feature_importances": {"setting": settings.QUICK_CLASSIFIER},
 }
 
 
 def train_score_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.QUICK_BOOSTING_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.FORECAST_SEARCH
 ) -> DataFrame:
     """Tune boosted trees for the score on past customers, test them, and forecast the latest two months."""
     folder = output_folder(spark, output_dir)
     return score_models.train_forecast(stored_master(spark, data_dir, folder), folder, search).rows
 
 
-def forecast_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_score_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.FORECAST_SEARCH
+) -> DataFrame:
+    """Give the errors of every setting of the boosted score model, and refit, save and test the best."""
+    folder = f"{output_folder(spark, output_dir)}/tuning"
+    return score_models.compare_boosting_settings(master(spark, data_dir), folder, search)
+
+
+def forecast_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.FORECAST_SEARCH
+) -> DataFrame:
     """Compare the forecast in ``output_dir`` with actual scores day by day, training first if there is none."""
     folder = output_folder(spark, output_dir)
     if not exists(spark, f"{folder}/{score_models.FORECAST_TABLE}/_SUCCESS"):
-        train_score_forecast(spark, data_dir, folder)
+        train_score_forecast(spark, data_dir, folder, search)
     return daily_comparison(spark.read.parquet(f"{folder}/{score_models.FORECAST_TABLE}"))
 
 
 def train_forest_with_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.QUICK_FOREST_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.FOREST_SEARCH
 ) -> DataFrame:
     """Tune, test and save a random forest for the score, and set the last quarter aside unscored."""
     folder = output_folder(spark, output_dir)
@@ -68,7 +81,7 @@ def train_forest_with_holdout(
 
 
 def train_boosted_with_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.QUICK_BOOSTING_SEARCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.BOOSTING_SEARCH
 ) -> DataFrame:
     """Tune, test and save boosted trees for the score, and set the last quarter aside unscored."""
     folder = output_folder(spark, output_dir)
@@ -80,8 +93,8 @@ def model_leaderboard(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    families: Mapping[str, Sequence[Setting]] = settings.QUICK_LEADERBOARD,
-    folds: int = settings.QUICK_FOLDS,
+    families: Mapping[str, Sequence[Setting]] = settings.LEADERBOARD,
+    folds: int = settings.LEADERBOARD_FOLDS,
 ) -> DataFrame:
     """Tune four model families for the score, pick the best by cross-validation, test it and save it."""
     folder = f"{output_folder(spark, output_dir)}/leaderboard"
@@ -89,7 +102,7 @@ def model_leaderboard(
 
 
 def leak_free_score_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.QUICK_SCORE_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.SCORE_MODEL
 ) -> DataFrame:
     """Measure honest model quality, by predicting the score without any predictor derived from reviews."""
     folder = f"{output_folder(spark, output_dir)}/leak_free"
@@ -97,7 +110,7 @@ def leak_free_score_model(
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.QUICK_SCORE_MODEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.SCORE_MODEL
 ) -> DataFrame:
     """Fit and save a score model, reload it, and write every customer's score beside the unsaved model's."""
     customers, folder = master(spark, data_dir), f"{output_folder(spark, output_dir)}/scoring"
@@ -124,35 +137,35 @@ def boosting_round_errors(spark: SparkSession, data_dir: str, setting: Boosting
 
 
 def dissatisfaction_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.QUICK_CLASSIFIER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.CLASSIFIER
 ) -> DataFrame:
     """Fit and evaluate a class-weighted classifier of customers with any order not scored 4 or 5."""
     return _classifier(spark, data_dir, output_dir, "dissatisfied", setting)
 
 
 def churn_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.QUICK_CLASSIFIER
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.CLASSIFIER
 ) -> DataFrame:
     """Fit and evaluate a class-weighted classifier of customers who ever scored 2 or less."""
     return _classifier(spark, data_dir, output_dir, "churn_flag", setting)
 
 
 def dissatisfaction_feature_ranking(
-    spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.QUICK_CLASSIFIER
+    spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.CLASSIFIER
 ) -> DataFrame:
     """Rank purchase, payment and delivery behaviour by its importance for predicting dissatisfaction."""
     return classifiers.rank_features(_behaviour(spark, data_dir), "dissatisfied", top, setting)
 
 
 def churn_feature_ranking(
-    spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.QUICK_CLASSIFIER
+    spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.CLASSIFIER
 ) -> DataFrame:
     """Rank purchase, payment and delivery behaviour by its importance for predicting churn."""
     return classifiers.rank_features(_behaviour(spark, data_dir), "churn_flag", top, setting)
 
 
 def compare_feature_importances(
-    spark: SparkSession, data_dir: str, top: int = 30, setting: Boosting = settings.QUICK_CLASSIFIER
+    spark: SparkSession, data_dir: str, top: int = 30, setting: Boosting = settings.CLASSIFIER
 ) -> DataFrame:
     """Compare which behaviour predicts dissatisfaction and which predicts churn."""
     behaviour = _behaviour(spark, data_dir)

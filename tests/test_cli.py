@@ -5,7 +5,8 @@ import inspect
 import pytest
 
 from shopmood.cli import JOBS, main
-from shopmood.plans.modelling.jobs import FULL_SIZE
+from shopmood.models.settings import Boosting, Forest, Search, grid
+from shopmood.plans.modelling.jobs import QUICK
 from tests.support import assert_same_rows, read_rows, stated, tuples
 
 
@@ -24,7 +25,7 @@ def test_command_line_runs_a_job_and_keeps_its_result(spark, awkward_dir, tmp_pa
 
 def test_command_line_refuses_options_that_a_job_lacks(awkward_dir):
     with pytest.raises(SystemExit):
-        main(["file_manifest", awkward_dir, "--full"])
+        main(["file_manifest", awkward_dir, "--quick"])
 
 
 @pytest.mark.usefixtures("shared_session")
@@ -40,6 +41,40 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-def test_full_size_arguments_suit_their_jobs():
-    for name, arguments in FULL_SIZE.items():
+def test_quick_arguments_suit_their_jobs():
+    for name, arguments in QUICK.items():
         inspect.signature(JOBS[name]).bind("session", "folder", **arguments)
+
+
+def test_training_jobs_default_to_full_size():
+    def default(job, parameter):
+        return inspect.signature(JOBS[job]).parameters[parameter].default
+
+    shares = {"row_share": (0.8, 1), "column_share": (0.8, 1)}
+    forecast = Search(grid(Boosting, trees=(400, 600), depth=(4, 6, 8), rate=(0.05, 0.1), **shares), 5)
+    others = {
+        "train_forest_with_holdout": Search(grid(Forest, trees=(200, 300), depth=(10, 20)), 3),
+        "train_boosted_with_holdout": Search(grid(Boosting, trees=(200, 400), depth=(4, 6), rate=(0.05, 0.1)), 3),
+        "leak_free_score_model": Boosting(400, 4, 0.05),
+        "score_with_saved_model": Boosting(400, 4, 0.05),
+    }
+    for job in QUICK.keys() - {"model_leaderboard"}:
+        (parameter,) = QUICK[job]
+        usual = forecast if parameter == "search" else Boosting(300, 6, 0.05)
+        assert default(job, parameter) == others.get(job, usual), job
+    assert default("model_leaderboard", "folds") == 5
+    assert [len(family) for family in default("model_leaderboard", "families").values()] == [2, 9, 9, 27]
+
+
+@pytest.mark.usefixtures("shared_session")
+def test_command_line_passes_small_settings_only_on_request(monkeypatch):
+    given = []
+
+    def job(spark, data_dir, **options):
+        """Stands in for a training job."""
+        given.append(options)
+
+    monkeypatch.setitem(JOBS, "churn_classifier", job)
+    main(["churn_classifier", "folder"])
+    main(["churn_classifier", "folder", "--quick"])
+    assert given == [{}, QUICK["churn_classifier"]]

@@ -104,4 +104,12 @@ def test_features_are_scaled_numbers_then_categories(spark):
 def test_one_hot_without_categories_is_empty(spark):
     payments = small_table(spark, [("a",)], "method string")
     categories = preprocessing.fit_categories(payments.limit(0), "method")
-    assert payments.select(preprocessing.one_hot("method", categories)).first()[0] == []
+    assert preprocessing.with_one_hot(payments, categories).first().one_hot == []
+
+
+def test_one_hot_takes_any_number_of_categories(spark):
+    categories = preprocessing.fit_categories(spark.range(120_000).selectExpr("lpad(id, 6, '0') AS method"), "method")
+    payments = small_table(spark, [("110000",), ("unseen",), (None,)], "method string")
+    encoded = preprocessing.with_one_hot(payments, categories)
+    found = encoded.selectExpr("method", "size(one_hot)", "array_position(one_hot, 1)")
+    assert tuples(found) == [("110000", 120_000, 110_001), ("unseen", 120_000, 0), (None, 120_000, 0)]

@@ -12,7 +12,7 @@ from shopmood.evaluation.regression import regression_metrics
 from shopmood.models import classifiers, score_models, splits
 from shopmood.models.least_squares import fit_least_squares
 from shopmood.models.preprocessing import leak_free_predictors
-from shopmood.models.settings import FORECAST_SEARCH, Boosting, Search, grid
+from shopmood.models.settings import FORECAST_SEARCH, QUICK_BOOSTING_SEARCH, QUICK_SCORE_MODEL, Boosting, Search, grid
 from shopmood.models.training import TrainingSet, predict
 from shopmood.plans.modelling import jobs
 from shopmood.sources.master_file import MASTER_FILE, read_master, write_master
@@ -110,12 +110,31 @@ def test_settings_that_share_a_fit_score_as_if_fitted_alone(planted):
     assert (shared.mse, shared.r2) == pytest.approx(np.mean(alone, axis=0))
 
 
+def test_each_later_tree_adds_the_rate_times_its_fit(spark):
+    # The first stump settles the strong cause. Each later one removes a tenth of the weak one: 0.81 of the error stays.
+    rows = spark.range(400).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b").selectExpr("*", "double(10 * a + b) AS y")
+    training = TrainingSet(rows, ["a", "b"], "y")
+    booster = training.fit(Boosting(trees=4, depth=1, rate=0.1)).stages[-1]
+    assert list(booster.evaluateEachIteration(training.vectors, "squared")) == pytest.approx(0.25 * 0.81 ** np.arange(4))
+
+
+def test_tuning_reports_every_setting_and_tests_the_saved_best(spark, master_dir, busy_master, by_period, tmp_path):
+    search = Search(grid(Boosting, trees=(2, 4), depth=(3,), rate=(0.05, 0.1)), 2)
+    rows = jobs.tune_score_model(spark, master_dir, str(tmp_path), search).orderBy("rate", "trees").toPandas()
+    assert len(rows) == 4 and set(rows["train_rows"]) == {len(by_period.query("split == 'train'"))}
+    assert (rows.groupby("rate")["fit_mse"].diff().dropna() < 0).all() and (rows["cv_r2"] > 0.5).all()
+    assert list(rows.index[rows["is_best"]]) == list(rows["test_mse"].dropna().index) == [rows["cv_mse"].idxmin()]
+    test = splits.in_split(splits.forecast_split(busy_master), "test")
+    reloaded = regression_metrics(score_models.score_with_model(test, f"{tmp_path}/tuning/model")).first()
+    assert reloaded.mse == pytest.approx(rows["test_mse"].max())
+
+
 def test_the_full_grid_has_every_combination():
     assert len(set(FORECAST_SEARCH.settings)) == 48
 
 
 def test_forecast_beats_the_mean_and_its_saved_model_repeats_it(spark, master_dir, by_period, tmp_path):
-    forecast = jobs.train_score_forecast(spark, master_dir, str(tmp_path))
+    forecast = jobs.train_score_forecast(spark, master_dir, str(tmp_path), QUICK_BOOSTING_SEARCH)
     rows = forecast.toPandas().set_index("customer_id").sort_index()
     future = by_period.query("split == 'future'")
     assert rows["review_day"].to_dict() == future["review_date"].dt.strftime("%Y-%m-%d").to_dict()
@@ -154,7 +173,7 @@ def test_scores_of_later_customers_do_not_enter_the_fit(busy_master, tmp_path):
     ("job", "name"), [(jobs.train_forest_with_holdout, "forest"), (jobs.train_boosted_with_holdout, "boosted")]
 )
 def test_holdout_stays_unscored_and_is_exported(spark, busy_master, master_dir, tmp_path, job, name):
-    rows = job(spark, master_dir, str(tmp_path)).toPandas()
+    rows = job(spark, master_dir, str(tmp_path), **jobs.QUICK[job.__name__]).toPandas()
     customers = splits.holdout_split(busy_master)
     train = customers.where("split = 'train'").select(SCORE).toPandas()[SCORE]
     test = rows.query("split == 'test'")
@@ -168,7 +187,7 @@ def test_holdout_stays_unscored_and_is_exported(spark, busy_master, master_dir,
 
 
 def test_leaderboard_tests_and_saves_only_the_winner(spark, busy_dir, busy_master, tmp_path):
-    rows = jobs.model_leaderboard(spark, busy_dir, str(tmp_path)).collect()
+    rows = jobs.model_leaderboard(spark, busy_dir, str(tmp_path), **jobs.QUICK["model_leaderboard"]).collect()
     assert {row.family for row in rows} == {"linear", "forest", "shallow_boosting", "deep_boosting"}
     (winner,) = [row for row in rows if row.is_best]
     assert winner.cv_mse == min(row.cv_mse for row in rows)
@@ -181,7 +200,7 @@ def test_leaderboard_tests_and_saves_only_the_winner(spark, busy_dir, busy_maste
 
 
 def test_a_saved_model_predicts_exactly_as_before(spark, busy_dir, busy_master):
-    rows = jobs.score_with_saved_model(spark, busy_dir).toPandas()
+    rows = jobs.score_with_saved_model(spark, busy_dir, setting=QUICK_SCORE_MODEL).toPandas()
     assert len(rows) == busy_master.count()
     assert (rows["predicted"] == rows["predicted_before_save"]).all()
     assert squared_error(rows["actual"], rows["predicted"]) < rows["actual"].var() / 2
