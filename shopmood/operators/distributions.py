@@ -10,6 +10,7 @@ from shopmood.functions.scores import flag
 from shopmood.operators.columns import for_every_column, melt, numeric_columns
 from shopmood.operators.joins import join_back
 from shopmood.operators.quantiles import QUARTILES, column_quantiles, group_quantiles, value_counts
+from shopmood.session import run_together
 from shopmood.sources.storage import small_table
 
 # Whiskers reach at most this many interquartile ranges past the box.
@@ -32,8 +33,14 @@ def describe(table: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     summary = melt(table, numeric_columns(table)).groupBy("column_name").agg(
         *_summary(), unweighted.std("value").alias("std")
     )
-    described = _beside(quartile_table(table) if quartiles is None else quartiles, summary)
-    return described.select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+    steps = {"summary": summary.collect, "quartiles": lambda: (quartiles or quartile_table(table)).collect()}
+    summaries, quartile_rows = run_together(table.sparkSession, steps).values()
+    found, rows = {name: facts for name, *facts in summaries}, []
+    for name, *values in quartile_rows:
+        count, mean, low, high, std = found.get(name, (0, None, None, None, None))
+        rows.append((name, count, mean, std, low, *values, high))
+    measures = ", ".join(f"{name} double" for name in ("mean", "std", "min_value", *QUARTILES, "max_value"))
+    return small_table(table.sparkSession, rows, f"column_name string, value_count bigint, {measures}")
 
 
 def approx_describe(table: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

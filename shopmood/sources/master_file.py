@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmood.session import counting
 from shopmood.sources.csv_files import read_csv, write_csv
 from shopmood.sources.schemas import MASTER_SCHEMA
 
@@ -15,8 +16,8 @@ MASTER_FILE = "master_table.csv"
 def write_master(master: DataFrame, folder: str) -> DataFrame:
     """Write the master table in a folder, replacing an earlier one, and return the written rows."""
     path = f"{folder}/{MASTER_FILE}"
-    write_csv(master, path)
-    log.info("Wrote the master table to %s: %d rows, %d columns", path, master.count(), len(master.columns))
+    _, rows, _ = counting(lambda table: write_csv(table, path), master)
+    log.info("Wrote the master table to %s: %d rows, %d columns", path, rows, len(master.columns))
     return read_master(master.sparkSession, path)
 
 
