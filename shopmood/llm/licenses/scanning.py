@@ -17,18 +17,19 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from shopmood.llm.licenses.templates import DECISIVE_WORDS, SYNONYMS, TEMPLATES, TERMS, Template
 from shopmood.llm.tables import text_or_empty
 from shopmood.llm.tasks import batch_column
 
 # Every template holds one of these, so text far from all of them is no candidate.
-CUES = "licen[cs]|copyright|rights|permission|redistribut|software|(?:available|distributed|published|released)\\W+under"
+CUES = (
+    r"licen[cs]|copyright|rights|permission|redistribut|software|(?:available|distributed|published|released)\W+under"
+)
 
 # A template is aligned if it saves this share of what it saves on itself, and confirmed if no more than this share of
 # its words is missing or added.
-MIN_SAVING, MAX_DIFFERENCE = 0.2, 0.15
+MIN_SAVING, MAX_DIFFERENCE = 0.3, 0.15
 
 # A passage may be longer than its template by this many words on each side of its longest exact run.
 MAX_GAP = 12
@@ -36,6 +37,11 @@ MAX_GAP = 12
 # Characters that a word may take up on average, however it is indented or marked as a comment.
 _ROOM_PER_WORD = 12
 
+# With these settings zstandard leaves literals uncoded. A Huffman table can vary by more than a short notice saves.
+_MATCHES_ONLY = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=15, hash_log=12
+)
+
 _CUE = re.compile(CUES, re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _WORDS = pa.list_(pa.string())
@@ -75,7 +81,7 @@ def license_notices(text: Column | str, templates: Sequence[Template] = TEMPLATE
         if template.terms not in TERMS or not _CUE.search(template.wording):
             raise ValueError(f"The template of {template.license} needs known terms, and a word that matches {CUES}")
     scan = partial(_scan_batch, templates=tuple(templates))
-    return batch_column(scan, from_arrow_type(_NOTICES).simpleString(), text_or_empty(text))
+    return batch_column(scan, _NOTICES, text_or_empty(text))
 
 
 def scan_licenses(
@@ -208,4 +214,4 @@ def _as_bytes(words: list[str]) -> bytes:
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=raw, write_content_size=False, write_dict_id=False)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=_MATCHES_ONLY)

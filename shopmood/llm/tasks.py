@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shopmood.llm.ragged import list_lengths
 
@@ -26,12 +27,12 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: st
 
 
 def batch_column(
-    work: Callable[..., pa.Array], result_type: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
+    work: Callable[..., pa.Array], result_type: str | pa.DataType, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Make a column from a function of Arrow arrays. The first input, a text or a list, sizes the slices."""
     share_library(SparkSession.active())
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(result_type if isinstance(result_type, str) else from_arrow_type(result_type))
     def apply(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in _slices(map(pa.RecordBatch.from_struct_array, structs), "input0", slice_bytes):
             yield work(*batch.columns)
