@@ -4,7 +4,7 @@ Each inverted list is divided into blocks of sets of one size, sorted by the pos
 first entry that stands too late to reach the needed overlap ends its block.
 
 Only pivots probe that index. A set that is very like a pivot has all its partners near the pivot too, because Jaccard
-distance obeys the triangle inequality. Its overlaps are the pivot's, corrected for the few shingles in which it differs.
+distance obeys the triangle inequality. Its overlaps are the pivot's, corrected for the few shingles that differ.
 """
 
 import math

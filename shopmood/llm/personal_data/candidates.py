@@ -16,14 +16,18 @@ _STRICT_NUMBERS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _LOOSE_NUMBERS = {
-    "phone": re.compile(r"(?<![\w.+-])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4})\b"),
+    "phone": re.compile(
+        r"(?<![\w.+-])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|0\d{1,4}(?:[ /-]\d{2,8}){1,4})\b"
+    ),
     "national_id": re.compile(r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", re.ASCII),
     "iban": re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", re.ASCII),
     "birth_date": re.compile(r"\b(?:\d\d?[./]\d\d?[./](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)\b", re.ASCII),
     "address": re.compile(r"\b\d{1,5}(?: [A-Z][a-z]{1,20}){2,4}\b", re.ASCII),
 }
 _DIGIT = re.compile("[0-9]")
-_SPELLED_EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63})+")
+_SPELLED_EMAIL = re.compile(
+    r"(?<![\w.+-])[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63})+"
+)
 # Looking ahead for the second word lets it start the next pair as well, as in "Dear Jane Doe".
 _TWO_NAMES = re.compile(r"[A-ZÀ-ÖØ-Þ](?<!\w.)[a-zß-öø-ÿ]{1,20}(?=( [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20})\b)")
 

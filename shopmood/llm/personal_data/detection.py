@@ -15,10 +15,10 @@ from shopmood.llm.tables import text_or_empty
 from shopmood.llm.tasks import Batches, batch_column, map_batches
 
 _OBSERVED = len(LABELERS) + len(TRAITS)
-_FINDINGS = "struct<spans:array<struct<kind:string,start:long,end:long,certain:boolean,probability:double>>,redacted:string>"
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "certain": pa.bool_(), "probability": pa.float64()}
 )
+_FINDINGS = pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()})
 
 
 def fit_span_classifier(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
@@ -72,7 +72,7 @@ def _inspect(batch: pa.Array, classifier: SpanClassifier, threshold: float) -> p
         spans = _classify(text, classifier, threshold)
         listed = sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
         findings.append(([(*span, spans[span]) for span in listed], _blank_out(text, listed)))
-    return pa.array(findings, pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()}))
+    return pa.array(findings, _FINDINGS)
 
 
 def _classify(text: str, classifier: SpanClassifier, threshold: float) -> dict[Span, float]:

@@ -63,7 +63,7 @@ def sample_pieces(
 
 
 def decoded_text(piece_ids: Column | str, model_path: str) -> Column:
-    """The text that pieces spell. A null list and null, control or unknown ids spell nothing, and broken UTF-8 U+FFFD."""
+    """The text that pieces spell. Nulls, control ids and unknown ids spell nothing; broken UTF-8 becomes U+FFFD."""
     model = broadcast_file(SparkSession.active(), model_path)
 
     def decode(lists: pa.Array) -> pa.Array:

@@ -77,7 +77,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read back ``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and ``ids``, packed as unsigned 32-bit."""
     manifest = read_manifest(spark, folder)
     dealt = manifest.repartitionById(shuffle_partitions(manifest), manifest["shard"].cast("int"))
-    return map_batches(dealt, partial(_read_shards, folder=folder), "doc_id long, start long, n_tokens long, ids binary")
+    read = partial(_read_shards, folder=folder)
+    return map_batches(dealt, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def open_shard(folder: str, shard: int, width: int) -> tuple[np.ndarray, Ragged]:

@@ -71,12 +71,12 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 def _shapes(rules: DataFrame) -> Column:
     """The distinct pairs of a rule's label count and path length. No expression of another shape can match."""
-    oversized = (F.col("labels") > MAX_RULE_LABELS) | (F.col("path_length") > MAX_RULE_PATH)
-    shape = F.when(~oversized, F.to_json(F.struct("labels", "path_length")))
-    shapes = [row[0] for row in rules.select(shape).distinct().collect()]
-    if None in shapes:
+    limits = {"labels": MAX_RULE_LABELS, "path_length": MAX_RULE_PATH}
+    bounded = (F.least(name, F.lit(limit + 1)).alias(name) for name, limit in limits.items())
+    shapes = sorted(rules.select(*bounded).distinct().collect())
+    if any(shape[name] > limit for shape in shapes for name, limit in limits.items()):
         raise ValueError(f"A rule may have {MAX_RULE_LABELS} host labels and a path of {MAX_RULE_PATH} characters")
-    return F.from_json(F.lit(f"[{','.join(sorted(shapes))}]"), "array<struct<labels:int,path_length:int>>")
+    return F.arrays_zip(*(F.lit([shape[name] for shape in shapes]).cast("array<int>").alias(name) for name in limits))
 
 
 def _expressions(shapes: Column) -> Column:

@@ -76,5 +76,6 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
         return np.array(ids, "<u4").tobytes()
 
     rows = [(1, 2, 1, binary(7)), (1, 0, 2, binary(5, 6)), (2, 0, 4, binary(1, 2, 3, 4))]
-    sequences = assemble_sequences(small_table(spark, rows, "sequence_id long, offset long, length long, ids binary"), 9, 6)
+    pieces = small_table(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    sequences = assemble_sequences(pieces, pad_id=9, capacity=6)
     assert tuples(sequences) == [(1, 3, [0, 2], binary(5, 6, 7, 9, 9, 9)), (2, 4, [0], binary(1, 2, 3, 4))]

@@ -23,6 +23,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a@.+- ()0é٣", "a@b.c", "25", "256", "1.2", "0000", "4111111111111111"]
 
 REDACTIONS = {
     "😀 Write to a.b@mail.example.com.": "😀 Write to [EMAIL].",
@@ -56,7 +57,7 @@ def classifier(spark, sample_dir):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@.+- ()0é٣", "a@b.c", "25", "256", "1.2", "0000", "4111111111111111"]), max_size=20))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20))
 def test_certain_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in candidates(text) if span.certain] == list(plain_spans(text))

@@ -18,6 +18,10 @@ def vectors(spark, rows):
     return small_table(spark, rows, "vec_id long, vector array<long>").selectExpr("*", "1 AS id", "2 AS shard")
 
 
+def integers(shape, most):
+    return arrays(np.int64, shape, elements=st.integers(-most, most))
+
+
 def brute_force(asking, rows, k):
     for query_id, query in asking:
         scored = sorted((-sum(a * b for a, b in zip(query, vector)), id_) for id_, vector in rows if id_ != query_id)
@@ -29,7 +33,7 @@ def test_query_matches_its_statement(spark, sample_dir):
 
 
 @settings(deadline=None)
-@given(*(arrays(np.int64, shape, elements=st.integers(-most, most)) for shape, most in [((4, 6), 9), ((6, 9), 9), (4, 99)]))
+@given(integers((4, 6), 9), integers((6, 9), 9), integers(4, 99))
 def test_pruning_loses_no_pair_above_the_threshold(weights, postings, thresholds):
     scores = weights @ postings
     expected = [(*pair, scores[pair]) for pair in zip(*np.nonzero(scores > thresholds[:, None]))]

@@ -47,7 +47,7 @@ def test_colliding_hash_prefixes_are_not_confirmed(spark):
 
 
 def test_ties_irregular_rules_and_repeated_rows(spark):
-    rules = [("A.b", "/", "allow"), ("b", "/xy", "block"), ("b", "/xy", "block"), ("c", None, "allow"), (None, "/", "x")]
+    rules = [("A.b", "/", "allow"), *[("b", "/xy", "block")] * 2, ("c", None, "allow"), (None, "/", "x")]
     pages = [(1, "s://a.b/xyz"), (1, "s://a.b/xyz"), (2, "s://a.b/"), (3, "s://d/"), (None, "s://c")]
     result = judged(spark, pages, rules, default="review").select("page_id", "verdict")
     assert tuples(result) == [(1, "block"), (1, "block"), (2, "allow"), (3, "review"), (None, "allow")]
