@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of a table."""
 
 import math
+import re
 from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,7 +176,7 @@ def _slice_count(key: str, hot: Slices) -> Column:
 
 def _one_slice(rows: DataFrame, key: str, hot: Slices) -> Column:
     # The task's number parts even exact copies. Fractions are left out, since a retried sum may round differently.
-    exact = (quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double"))
+    exact = (quoted(name) for name, kind in rows.dtypes if not re.search("float|double|map<", kind))
     drawn = F.pmod(F.hash(F.spark_partition_id(), *exact), _slice_count(key, hot)) + 1
     return F.coalesce(drawn, F.lit(_UNSLICED))
 
