@@ -110,5 +110,5 @@ def _latest_master(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/{MASTER_FILE}"
     built = file_status(spark, f"{path}/_SUCCESS") or file_status(spark, path)
     is_refreshed = (newest.published_at() or 0) > (built.modified_ms if built else 0)
-    log.info("%s holds no %s, so the master table in %s is used", folder, ORDERS, newest.folder if is_refreshed else path)
+    log.info("There are no %s, so the master table in %s is used", ORDERS, newest.folder if is_refreshed else path)
     return newest.read("master") if is_refreshed else materialize(read_master(spark, path))

@@ -19,7 +19,8 @@ def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus
     filled = spark.read.format("binaryFile").load(_paths(folder, only)).select("path", "modificationTime", "content")
     # Spark's readers pass over a file of no bytes, so those come from the listing.
     listed = list_files(spark, folder) if only is None else only
-    empty = small_table(spark, [(file.name, file.modified_ms) for file in listed if not file.size], "path string, ms long")
+    unread = [(file.name, file.modified_ms) for file in listed if not file.size]
+    empty = small_table(spark, unread, "path string, ms long")
     files = filled.union(empty.select("path", F.timestamp_millis("ms"), F.lit(b"")))
     name = F.substring_index("path", "/", -1)
     return files.select(

@@ -46,8 +46,8 @@ class History:
                 rows = keep(rows)
                 # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
                 known = self._buckets.holding(self.entries(), rows, "order_id").join(rows, DIGEST, "left_semi")
-                last = known.groupBy(DIGEST).agg(F.expr("max(version) AS replaces"), F.expr("max_by(state, version) AS was"))
-                rows = rows.join(last, DIGEST, "left").fillna({"was": WITHDRAWN})
+                last = F.max("version").alias("replaces"), F.max_by("state", "version").alias("was")
+                rows = rows.join(known.groupBy(DIGEST).agg(*last), DIGEST, "left").fillna({"was": WITHDRAWN})
             else:
                 rows = rows.selectExpr("*", "int(NULL) AS replaces", f"{WITHDRAWN} AS was")
             change = F.expr(f"int(state != {WITHDRAWN}) - int(was != {WITHDRAWN})")

@@ -1,10 +1,10 @@
 import pytest
 
-from shopmood.operators.joins import HOT_KEY_ROWS_SETTING
 from shopmood.plans import inputs
 from shopmood.session import build_session
 from tests import marketplace
-from tests.support import sample_folder, session_settings, write_tables
+from tests.job_runs import shared_features
+from tests.support import AS_IF_LARGE, sample_folder, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,30 +48,10 @@ def busy_master(spark, busy_dir):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths of large data on small data: salted keys, shuffled joins and several ranges."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
-@pytest.fixture(scope="session")
-def built_features():
-    return {}
-
-
 @pytest.fixture
-def features_built_once(monkeypatch, built_features):
-    """Let jobs share the customer features of a data folder instead of each building the same ones."""
-    build = inputs.stored_features
-
-    def stored_features(tables, columns):
-        files = tuple(file for table in tables.values() for file in table.inputFiles())
-        if files not in built_features:
-            built_features[files] = build(tables)
-        return built_features[files].select(*columns)
-
-    monkeypatch.setattr(inputs, "stored_features", stored_features)
+def features_built_once(monkeypatch):
+    monkeypatch.setattr(inputs, "stored_features", shared_features)

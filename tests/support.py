@@ -1,10 +1,9 @@
 """Helpers that the tests share."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,9 +12,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shopmood.operators.joins import HOT_KEY_ROWS_SETTING
 from shopmood.plans.statements import statement
 from shopmood.sources.schemas import SCHEMAS
 
+# These make small data take the paths of large data: salted keys, shuffled joins and several ranges.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -67,9 +74,7 @@ def stated(folder: str, name: str) -> pa.Table:
 
 
 def physical_plan(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
-    return text.getvalue()
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
 def tuples(table: DataFrame) -> list[tuple]:

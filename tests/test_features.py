@@ -113,8 +113,9 @@ def test_the_combinations_of_one_order_are_spread_over_all_tasks(spark, tables,
     rows = marketplace.four_orders()
     rows[ITEMS] += [marketplace.row(ITEMS, " o4", number, "p1", "s1") for number in range(items)]
     rows[PAYMENTS] += [marketplace.row(PAYMENTS, "o4", number) for number in range(payments)]
+    enlarged = {name: spark_table(spark, name, rows[name]) for name in (ITEMS, PAYMENTS)}
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        fact = fact_tables.order_fact(tables | {name: spark_table(spark, name, rows[name]) for name in (ITEMS, PAYMENTS)})
+        fact = fact_tables.order_fact(tables | enlarged)
         pair = F.expr(f"sum(if(order_id = 'o4', order_item_id * {payments} + payment_sequential, 0))")
         _, sizes, pairs = zip(*fact.groupBy(F.spark_partition_id()).agg(F.count("*"), pair).collect())
     assert (sum(sizes), sum(pairs)) == (items * payments + 6, sum(range(items * payments)))

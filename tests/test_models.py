@@ -115,7 +115,8 @@ def test_each_later_tree_adds_the_rate_times_its_fit(spark):
     rows = spark.range(400).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b").selectExpr("*", "double(10 * a + b) AS y")
     training = TrainingSet(rows, ["a", "b"], "y")
     booster = training.fit(Boosting(trees=4, depth=1, rate=0.1)).stages[-1]
-    assert list(booster.evaluateEachIteration(training.vectors, "squared")) == pytest.approx(0.25 * 0.81 ** np.arange(4))
+    errors = booster.evaluateEachIteration(training.vectors, "squared")
+    assert list(errors) == pytest.approx(0.25 * 0.81 ** np.arange(4))
 
 
 def test_tuning_reports_every_setting_and_tests_the_saved_best(spark, master_dir, busy_master, by_period, tmp_path):

@@ -8,44 +8,57 @@ from shopmood.cli import JOBS
 from shopmood.plans.statements import FOLDER
 from shopmood.sources.schemas import ITEMS, PAYMENTS, REVIEWS
 from tests import marketplace
-from tests.support import assert_same_rows, physical_plan, stated, write_tables
+from tests.job_runs import run_jobs, selected_jobs
+from tests.support import AS_IF_LARGE, assert_same_rows, session_settings, stated, write_tables
 
 STATED_JOBS = sorted(JOBS.keys() & {path.stem for path in FOLDER.rglob("*.sql")})
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set|percentile")
 
 
-def assert_matches_statement(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_same_rows(result, stated(folder, name))
+def assert_matches_statement(runs, name, folder):
+    rows, plans = runs[name].result()
+    # That job's list has one entry for each payment method of a customer, which is just what it is to write.
+    assert set(UNSCALABLE.findall("".join(plans))) == ({"collect_list"} if name == "fact_payment_mix" else set())
+    assert_same_rows(rows, stated(folder, name))
 
 
-@pytest.mark.usefixtures("features_built_once")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_sample_data(spark, sample_dir, name):
-    assert_matches_statement(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_jobs(spark, selected_jobs(request), sample_dir)
 
 
-@pytest.mark.usefixtures("features_built_once", "as_if_large")
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_awkward_data_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_statement(spark, name, awkward_dir)
+def test_job_on_sample_data(sample_runs, sample_dir, name):
+    assert_matches_statement(sample_runs, name, sample_dir)
 
 
-def test_job_that_builds_only_some_master_columns(spark, awkward_dir):
-    assert_matches_statement(spark, "satisfaction_kpis", awkward_dir)
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """The awkward marketplace once more, so that no features built without hot keys are reused for it."""
+    return write_tables(tmp_path_factory.mktemp("hot"), marketplace.awkward_tables())
+
+
+@pytest.fixture(scope="module")
+def hot_runs(request, spark, hot_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_jobs(spark, selected_jobs(request), hot_dir)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_job_that_only_counts_the_items_of_hot_orders(spark, awkward_dir):
-    assert_matches_statement(spark, "temporal_split", awkward_dir)
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_on_awkward_data_with_hot_keys(hot_runs, hot_dir, name):
+    assert_matches_statement(hot_runs, name, hot_dir)
+
+
+def test_job_that_builds_only_some_master_columns(spark, awkward_dir):
+    assert_matches_statement(run_jobs(spark, ["satisfaction_kpis"], awkward_dir), "satisfaction_kpis", awkward_dir)
 
 
 @pytest.mark.usefixtures("features_built_once")
 def test_jobs_run_from_a_stored_master_table(spark, awkward_dir, tmp_path):
     JOBS["build_master_table"](spark, awkward_dir, str(tmp_path))
-    for name in ("satisfaction_kpis", "describe_master", "temporal_split"):
-        assert_same_rows(JOBS[name](spark, str(tmp_path)), stated(awkward_dir, name))
+    runs = run_jobs(spark, ("satisfaction_kpis", "describe_master", "temporal_split"), str(tmp_path))
+    for name in runs:
+        assert_matches_statement(runs, name, awkward_dir)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +71,11 @@ def hollow_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hollow"), tables)
 
 
-@pytest.mark.usefixtures("features_built_once")
+@pytest.fixture(scope="module")
+def hollow_runs(request, spark, hollow_dir):
+    return run_jobs(spark, selected_jobs(request), hollow_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -71,7 +88,8 @@ def hollow_dir(tmp_path_factory):
         "master_histograms",
         "top_correlation_matrix",
         "preprocess_master_table",
+        "encode_payment_features",
     ],
 )
-def test_job_on_empty_tables_and_columns(spark, hollow_dir, name):
-    assert_matches_statement(spark, name, hollow_dir)
+def test_job_on_empty_tables_and_columns(hollow_runs, hollow_dir, name):
+    assert_matches_statement(hollow_runs, name, hollow_dir)

@@ -107,7 +107,8 @@ def test_a_folder_of_exports_is_followed_in_bounded_batches(spark, tmp_path):
     (tmp_path / f"{REVIEWS}.csv").mkdir()
     for scores in ([5], [1, 3]):
         for score in scores:
-            (tmp_path / f"{REVIEWS}.csv" / f"{score}.csv").write_text(f"{header(REVIEWS)}\nr,o,{score}.0,,,2018-01-05,\n")
+            export = f"{header(REVIEWS)}\nr,o,{score}.0,,,2018-01-05,\n"
+            (tmp_path / f"{REVIEWS}.csv" / f"{score}.csv").write_text(export)
         result = JOBS["stream_monthly_satisfaction"](spark, str(tmp_path), str(tmp_path), batch_bytes=1)
     assert result.first()[:3] == ("2018-01", 3, 3)
     assert Snapshots(spark, f"{tmp_path}/live_months").latest() == 2
@@ -244,7 +245,8 @@ def test_a_one_order_refresh_reads_only_its_bucket_of_the_history(spark, tmp_pat
     arrival = {REVIEWS: [row(REVIEWS, "r9", "o2", 3)]}
     own = feeds(arrival)[REVIEWS].select(Buckets(spark, f"{tmp_path}/history").of("order_id")).first()[0]
     # Made-up damage, so that reading another bucket fails. Spark takes the columns from the first file.
-    others = [file for file in sorted(tmp_path.glob("history/rows/*/*/*.parquet"))[1:] if f"={own}" not in file.parent.name]
+    _, *files = sorted(tmp_path.glob("history/rows/*/*/*.parquet"))
+    others = [file for file in files if file.parent.name != f"bucket={own}"]
     for file in others:
         file.write_text("unreadable")
     master_store.refresh(feeds(arrival))
@@ -271,8 +273,8 @@ def test_superseded_deliveries_are_withdrawn_and_the_model_follows(spark, tmp_pa
         delivery(7, "damaged", ORDERS, 'n1,"cut off'),
         delivery(8, "new order", ORDERS, "n2,lasting customer"),
     ]
-    output = str(tmp_path / "output")
-    merged = JOBS["merge_files_into_master"](spark, write_tables(tmp_path / "first", tables | {DELIVERIES: first}), output)
+    data_dir, output = write_tables(tmp_path / "first", tables | {DELIVERIES: first}), str(tmp_path / "output")
+    merged = JOBS["merge_files_into_master"](spark, data_dir, output)
     assert tuples(merged.where("is_new").select("customer_id")) == [("passing customer",)]
 
     data_dir = write_tables(tmp_path / "later", tables | {DELIVERIES: first + later})
