@@ -101,6 +101,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """Spell out where Spark takes a path to be, for libraries that know nothing of its default file system."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder; none if it is absent."""
     files, path = _locate(spark, folder)
