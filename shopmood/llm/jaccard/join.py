@@ -39,8 +39,8 @@ def find_near_copies(
     Words are divided by ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes. A text
     of fewer words is one shingle. A null or blank text has none and links with nothing. A repeated row is a copy like
     any other, and rows without an id are left out. Different texts should not share an id; if they do, they count as
-    one node of the graph. A task holds two blocks of about ``block_shingles`` at a time. ``cell_bits`` sizes the table
-    of shingle frequencies; neither changes the result.
+    one node of the graph, and a link with it may be counted for each. A task holds two blocks of about
+    ``block_shingles`` at a time. ``cell_bits`` sizes the table of shingle frequencies; neither changes the result.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
     included) and ``n_links`` (the other rows that it links with directly).
@@ -99,7 +99,8 @@ def _join_tiles(
     # Whole sets are larger than their texts, so only those that have a candidate are made again.
     trips = visits.groupBy("set_id", "block").agg(F.collect_set("other").alias("others"))
     trips = trips.join(sets.select("set_id", "copies"), "set_id")
-    travellers = trips.join(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
+    # A repeated row is already among its set's copies, and must not travel twice.
+    travellers = trips.join(texts.withColumnRenamed("doc_id", "set_id"), "set_id").distinct()
 
     def with_shingles(batches: Batches) -> Batches:
         for batch in batches:
