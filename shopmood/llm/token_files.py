@@ -29,7 +29,7 @@ from shopmood.llm.tasks import Batches, map_batches
 from shopmood.llm.tokenizing import TOKEN_ID, Encoder, broadcast_file, encoder
 from shopmood.operators.ordering import sum_before
 from shopmood.session import shuffle_partitions
-from shopmood.sources.storage import list_names
+from shopmood.sources.storage import full_uri, list_names
 
 OFFSET, DOC_ID = np.dtype("<u8"), np.dtype("<i8")
 
@@ -58,7 +58,7 @@ def write_token_files(
     width = 2 if max(Encoder(definition.value).largest_id, end_id) < 2**16 else 4
     texts = identified_texts(docs, id_column, text_column)
     ranged = texts.repartitionByRange(shards or shuffle_partitions(docs), "doc_id").sortWithinPartitions(*texts.columns)
-    write = partial(_write_shard, folder=folder, definition=definition, end_id=end_id, width=width)
+    write = partial(_write_shard, folder=full_uri(spark, folder), definition=definition, end_id=end_id, width=width)
     with stored_steps(spark) as keep:
         written = keep(map_batches(ranged, write, "shard long, width long, documents long, tokens long"))
         # This window sees one row for each shard.
@@ -77,7 +77,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read back ``doc_id``, ``start`` in the whole corpus, ``n_tokens`` and ``ids``, packed as unsigned 32-bit."""
     manifest = read_manifest(spark, folder)
     dealt = manifest.repartitionById(shuffle_partitions(manifest), manifest["shard"].cast("int"))
-    read = partial(_read_shards, folder=folder)
+    read = partial(_read_shards, folder=full_uri(spark, folder))
     return map_batches(dealt, read, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -62,7 +62,7 @@ def test_query_reads_back_every_document(spark, sample_dir):
 
 @pytest.mark.parametrize(("end_id", "width"), [(0, 2), (70_000, 4)])
 def test_files_are_flat_integers_in_id_order(spark, tmp_path, end_id, width):
-    path, folder = vocabulary_file("byte_bpe_50k.json"), tmp_path / "tokens"
+    path, folder = vocabulary_file("byte_bpe_50k.json"), tmp_path / "token files"
     manifest = write_token_files(documents(spark, irregular_rows()), str(folder), path, end_id, shards=4).collect()
     rows = sorted((doc_id, text or "") for doc_id, text in irregular_rows() if doc_id is not None)
     encoded = plain_ids(path, [text for _, text in rows], end_id)
