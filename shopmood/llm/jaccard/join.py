@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmood.llm.components import connected_components
-from shopmood.llm.jaccard.shingles import Shingler
+from shopmood.llm.jaccard.cores import core_links, find_cores
+from shopmood.llm.jaccard.shingles import Shingler, signed_lists
 from shopmood.llm.jaccard.skipping import partners
-from shopmood.llm.jaccard.tiles import plan_tiles, prefix_lengths
+from shopmood.llm.jaccard.tiles import deal_blocks, find_families, plan_tiles, prefix_lengths, shared_entries
 from shopmood.llm.ragged import Ragged
 from shopmood.llm.tables import identified_texts, keep_ids, stored_steps
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.session import shuffle_partitions
-from shopmood.sources.storage import materialize
+from shopmood.sources.storage import Keep, materialize
 
 _TILES_PER_BATCH = 256
 
@@ -57,8 +58,7 @@ def find_near_copies(
         sets = keep(
             equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
         )
-        visits = keep(plan_tiles(sets, similarity, block_shingles, keep))
-        linked = keep(_join_tiles(texts, sets, visits, shingler, similarity))
+        linked = keep(_link_sets(texts, sets, shingler, similarity, block_shingles, keep))
 
         groups = connected_components(linked.selectExpr("set_id AS a", "root AS b"), keep)
         links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -88,10 +88,22 @@ def _describe(batches: Batches, shingler: Shingler, threshold: Fraction) -> Batc
         prefixes = sets.filter(sets.positions() < np.repeat(prefix_lengths(sets.lengths, threshold), sets.lengths))
         digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "size": sets.lengths, "digest": digests, "prefix": _signed_lists(prefixes)}
+            {"doc_id": batch["doc_id"], "size": sets.lengths, "digest": digests, "prefix": signed_lists(prefixes)}
         )
 
 
+def _link_sets(
+    texts: DataFrame, sets: DataFrame, shingler: Shingler, threshold: Fraction, block_shingles: int, keep: Keep
+) -> DataFrame:
+    """The links within cores, and all others from the tiles."""
+    texts = texts.withColumnRenamed("doc_id", "set_id")
+    shared = shared_entries(sets, keep)
+    members = find_families(shared, threshold, block_shingles, keep)
+    cores = keep(find_cores(members, texts, shingler, threshold, keep))
+    visits = keep(plan_tiles(shared, deal_blocks(members, cores, block_shingles, keep), threshold, keep))
+    return core_links(cores, sets, keep).unionByName(_join_tiles(texts, sets, visits, shingler, threshold))
+
+
 def _join_tiles(
     texts: DataFrame, sets: DataFrame, visits: DataFrame, shingler: Shingler, threshold: Fraction
 ) -> DataFrame:
@@ -100,14 +112,8 @@ def _join_tiles(
     trips = visits.groupBy("set_id", "block").agg(F.collect_set("other").alias("others"))
     trips = trips.join(sets.select("set_id", "copies"), "set_id")
     # A repeated row is already among its set's copies, and must not travel twice.
-    travellers = trips.join(texts.withColumnRenamed("doc_id", "set_id"), "set_id").distinct()
-
-    def with_shingles(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.drop_columns("text").append_column("shingles", _signed_lists(shingler.sets(batch["text"])))
-
-    columns = "set_id long, block long, others array<long>, copies long, shingles array<long>"
-    shingled = map_batches(travellers, with_shingles, columns).where(F.size("shingles") > 0)
+    travellers = trips.join(texts, "set_id").distinct()
+    shingled = shingler.with_shingles(travellers).where(F.size("shingles") > 0)
     tile = F.concat_ws(":", F.least("block", "other"), F.greatest("block", "other"))
     # 0 within one block, and otherwise -1 for the lower block and 1 for the higher.
     side = (F.col("block") > F.col("other")).cast("int") - (F.col("block") < F.col("other")).cast("int")
@@ -148,7 +154,3 @@ def _whole_tiles(batches: Batches) -> Batches:
 
     for _, tile in groupby(parts(), itemgetter(0)):
         yield pa.concat_batches([part for _, part in tile])
-
-
-def _signed_lists(sets: Ragged) -> pa.Array:
-    return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()

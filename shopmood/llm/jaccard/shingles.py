@@ -45,6 +45,21 @@ class Shingler:
             ranked[row].sort()
         return ranked.filter((ranked.positions() == 0) | (ranked.values != np.roll(ranked.values, 1)))
 
+    def with_shingles(self, rows: DataFrame) -> DataFrame:
+        """Replace the column ``text`` by its set, ``shingles``."""
+
+        def replace(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.drop_columns("text").append_column("shingles", signed_lists(self.sets(batch["text"])))
+
+        others = "".join(f"{name} {kind}, " for name, kind in rows.drop("text").dtypes)
+        return map_batches(rows, replace, f"{others}shingles array<long>")
+
+
+def signed_lists(sets: Ragged) -> pa.Array:
+    """The same bits as signed numbers, since Spark has no others."""
+    return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
 
 def shingle_hashes(texts: pa.Array, words: int) -> Ragged:
     """Hash every run of ``words`` words, with A-Z in lower case. A shorter text is one shingle, a blank one none."""

@@ -4,13 +4,13 @@ Two similar sets share several shingles early in their prefixes. Sets whose long
 family, and a family is dealt into blocks of bounded size. A set then probes its lists block by block: one summary row
 tells it whether any set of a block has a fitting size and holds the shingle early enough, and otherwise the block is
 skipped. A tile is a pair of blocks, and receives only the sets that found the other block. Any two sets can meet in
-just one tile, so nothing is counted twice.
+just one tile, so nothing is counted twice. A family's core has blocks of its own, which never meet each other.
 """
 
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmood.sources.storage import Keep
@@ -27,38 +27,65 @@ def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.minimum(sizes, sizes - least_overlap + SHARED_IN_PREFIX)
 
 
-def plan_tiles(sets: DataFrame, threshold: Fraction, block_shingles: int, keep: Keep) -> DataFrame:
-    """From ``set_id``, ``size`` and ``prefix``, list each set with its ``block`` and every ``other`` it must meet."""
+def shared_entries(sets: DataFrame, keep: Keep) -> DataFrame:
+    """From ``set_id``, ``size`` and ``prefix``, give the entries of all inverted lists with a ``length`` above 1."""
     entries = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "shingle"))
-    # Each side of these joins is a stored table, so Spark can split the list of a very frequent shingle.
+    # Each side of a join here is a stored table, so Spark can split the list of a very frequent shingle.
     lists = keep(entries.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1"))
-    shared = keep(entries.join(lists, "shingle"))
-    blocks = _deal_blocks(shared, threshold, block_shingles, keep)
+    return keep(entries.join(lists, "shingle"))
 
+
+def find_families(shared: DataFrame, threshold: Fraction, block_shingles: int, keep: Keep) -> DataFrame:
+    """Give each set that could have a partner its ``family``. It is ``crowded`` if a list of it outgrows a block."""
+    longest = F.max(F.struct("length", "shingle")).alias("longest")
+    per_set = shared.groupBy("set_id", "size").agg(longest, F.count("*").alias("shared"))
+    members = keep(per_set.where(_enough_shared(threshold)).select("set_id", "size", "longest.*"))
+    crowded = F.col("length") * _load() > block_shingles
+    # A variant that has lost its kin's longest list follows the majority of its own.
+    choices = members.where(crowded).select("set_id", F.col("shingle").alias("family"))
+    votes = shared.where(crowded).join(choices, "set_id").groupBy("shingle", "family").count()
+    usual = keep(votes.groupBy("shingle").agg(F.max(F.struct("count", "family"))["family"].alias("family")))
+    family = F.coalesce("family", "shingle").alias("family")
+    return members.join(usual, "shingle", "left").select("set_id", "size", family, crowded.alias("crowded"))
+
+
+def deal_blocks(members: DataFrame, cores: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
+    """Give each member its ``block``, and as ``core`` its family if it lies in that family's core."""
+    placed = keep(members.join(cores.withColumn("core", F.col("family")), ["set_id", "family"], "left"))
+    placed = placed.withColumn("outside", F.isnull("core"))
+    parts = keep(placed.groupBy("family", "outside").agg(F.ceil(F.sum(_load()) / block_shingles).alias("blocks")))
+    block = F.xxhash64("family", "outside", F.pmod(F.xxhash64("set_id"), "blocks"))
+    return placed.join(parts, ["family", "outside"]).select("set_id", "core", block.alias("block"))
+
+
+def plan_tiles(shared: DataFrame, blocks: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """List each set with its ``block`` and every ``other`` that it must meet."""
     # The largest partner for which enough of the set is left at this position.
     above, below = threshold.numerator, threshold.denominator
     reach = f"(least(size, size - position + {SHARED_IN_PREFIX - 1}) * {above + below} - size * {above}) div {above}"
-    probes = keep(shared.join(blocks, "set_id").selectExpr("shingle", "set_id", "block", "size", f"{reach} AS reach"))
+    probes = shared.join(blocks, "set_id").selectExpr("shingle", "set_id", "core", "block", "size", f"{reach} AS reach")
+    probes = keep(probes)
     summaries = keep(
-        probes.groupBy("shingle", F.col("block").alias("other")).agg(
+        probes.groupBy("shingle", F.col("core").alias("other_core"), F.col("block").alias("other")).agg(
             F.count("*").alias("sets"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
         )
     )
-    hits = probes.join(summaries, "shingle").where(
-        "size <= most_reach AND least_size <= reach AND (other != block OR sets > 1)"
-    )
+    # As a struct, the null of sets outside all cores equals itself.
+    hits = probes.withColumn("core", F.struct("core")).join(_offers(summaries), ["shingle", "core"])
+    hits = hits.where("size <= most_reach AND least_size <= reach AND (other != block OR sets > 1)")
     met = hits.groupBy("set_id", "size", "block", "other").agg(F.count("*").alias("shared"))
     return met.where(_enough_shared(threshold)).select("set_id", "block", "other")
 
 
-def _deal_blocks(shared: DataFrame, threshold: Fraction, block_shingles: int, keep: Keep) -> DataFrame:
-    longest = F.max(F.struct("length", "shingle"))["shingle"]
-    per_set = shared.groupBy("set_id", "size").agg(longest.alias("family"), F.count("*").alias("shared"))
-    members = keep(per_set.where(_enough_shared(threshold)))
-    load = F.sum(F.greatest("size", F.lit(LEAST_LOAD)))
-    families = keep(members.groupBy("family").agg(F.ceil(load / block_shingles).alias("blocks")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return members.join(families, "family").select("set_id", block.alias("block"))
+def _offers(summaries: DataFrame) -> DataFrame:
+    """Address the summaries to each ``core`` but their own, so that a core never even reads those of its blocks."""
+    readers = summaries.select("shingle", F.col("other_core").alias("core")).dropna().distinct()
+    for_cores = summaries.join(readers, "shingle").where("core IS DISTINCT FROM other_core")
+    return summaries.unionByName(for_cores, allowMissingColumns=True).withColumn("core", F.struct("core"))
+
+
+def _load() -> Column:
+    return F.greatest("size", F.lit(LEAST_LOAD))
 
 
 def _enough_shared(threshold: Fraction) -> str:
