@@ -18,12 +18,15 @@ class Buckets:
     def __init__(self, spark: SparkSession, folder: str):
         if not list_names(spark, f"{folder}/buckets"):
             touch(spark, f"{folder}/buckets/{int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))}")
-        (self._count,) = map(int, list_names(spark, f"{folder}/buckets"))
+        (self.count,) = map(int, list_names(spark, f"{folder}/buckets"))
 
     def of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._count)).cast("int")
+        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
+
+    def numbers(self, keys: DataFrame, key: str) -> set[int]:
+        """The buckets in which some keys can be."""
+        return {number for (number,) in keys.select(self.of(key)).distinct().collect()}
 
     def holding(self, table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
         """Narrow a table that is stored by the buckets of ``key`` to those in which some keys can be."""
-        numbers = [number for (number,) in keys.select(self.of(key)).distinct().collect()]
-        return table.where(F.col(BUCKET).isin(numbers))
+        return table.where(F.col(BUCKET).isin(self.numbers(keys, key)))

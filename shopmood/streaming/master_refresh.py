@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import cached_property, partial
 
@@ -21,6 +21,7 @@ from shopmood.sources.catalog import Catalog
 from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import Keep, scratch, small_table
 from shopmood.streaming.arrivals import catch_up
+from shopmood.streaming.buckets import BUCKET, Buckets
 from shopmood.streaming.history import History, as_one_feed, by_feed, in_force
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,9 @@ class MasterStore:
 
     `take_in` records what changes in a history. `publish` recomputes the customers that this touches, and replaces
     features, master table and indicators together, under the number of the history's version. Medians come from
-    running counts, so a small refresh reads only the history's buckets of its customers. Only when a median moves are
-    all rows with a gap in that measure sought. The dimensions must stay the same.
+    running counts, so a small refresh reads only its customers' buckets of the history, and rewrites only their buckets
+    of the features. Only when a median moves are all rows with a gap in that measure sought. The dimensions must stay
+    the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Catalog, rebuild_share: float = REBUILD_SHARE):
@@ -105,13 +107,24 @@ class MasterStore:
         feeds = by_feed(in_force(entries, keep))
         fact = WeightedFact.of(feeds, repeats, hot_join_keys(by_feed(entries), cleaned=False), feature_inputs(), keep)
         features = customer_features(fact.filled(medians))
+        buckets = Buckets(self.spark, self.folder)
+        written_by = [version] * buckets.count
         if touched is not None:
+            rewritten = buckets.numbers(touched, KEY)
+            written_by = [version if bucket in rewritten else old for bucket, old in enumerate(before.written_by)]
+            neighbours = self._features(before.written_by).where(F.col(BUCKET).isin(rewritten)).drop(BUCKET)
             # A touched customer may have lost its last order, and an order id may be shared with an untouched one.
-            untouched = self._results.read("features").join(touched, KEY, "left_anti")
-            features = untouched.unionByName(features.join(touched, KEY, "left_semi"))
-        columns = ", ".join(["entries bigint", *(f"{name} double" for name in medians)])
-        totals = small_table(self.spark, [(all_entries, *medians.values())], columns)
-        return self._results.write(version, {"features": features, "totals": totals})["features"]
+            features = neighbours.join(touched, KEY, "left_anti").unionByName(features.join(touched, KEY, "left_semi"))
+        self._results.append(version, "features", features.withColumn(BUCKET, buckets.of(KEY)), BUCKET)
+        columns = ", ".join(["entries bigint", "written_by array<int>", *(f"{name} double" for name in medians)])
+        totals = small_table(self.spark, [(all_entries, written_by, *medians.values())], columns)
+        self._results.write_one(version, "totals", totals)
+        return self._features(written_by).drop(BUCKET)
+
+    def _features(self, written_by: Sequence[int]) -> DataFrame:
+        """Read each bucket of the features from the version that last wrote it."""
+        is_current = f"version = array({', '.join(map(str, written_by))})[{BUCKET}]"
+        return self._results.appended(max(written_by), "features").where(is_current).drop("version")
 
     def _medians(self, new: DataFrame, version: int) -> Medians:
         """Add new entries to the running count of each value of each measure, and take the medians from that."""

@@ -255,6 +255,29 @@ def test_a_one_order_refresh_reads_only_its_bucket_of_the_history(spark, tmp_pat
     assert_same_rows(master_store.master(), stated(enlarged, "build_master_table"))
 
 
+def test_a_small_refresh_rewrites_one_bucket_of_the_features_even_after_a_stop(spark, monkeypatch, tmp_path):
+    tables = marketplace.four_orders()
+    tables[ORDERS] += [row(ORDERS, f"more{number}", f"buyer{number}") for number in range(100)]
+    dimensions = read_catalog(spark, write_tables(tmp_path / "input", tables), DIMENSIONS)
+    master_store = MasterStore(spark, str(tmp_path / "store"), dimensions)
+    master_store.refresh({feed: spark_table(spark, feed, tables[feed]) for feed in FEEDS})
+    latest = row(ORDERS, "latest", "buyer7")
+    arrivals = {feed: spark_table(spark, feed, [latest] if feed == ORDERS else []) for feed in FEEDS}
+
+    def stop(_features):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(master_refresh, "fill_features", stop)
+        master_store.refresh(arrivals)
+    master_store.publish()
+
+    written = [list((tmp_path / "store" / "features" / f"version={version}").glob("bucket=*")) for version in (0, 1)]
+    assert list(map(len, written)) == [8, 1]
+    enlarged = write_tables(tmp_path / "enlarged", tables | {ORDERS: [*tables[ORDERS], latest]})
+    assert_same_rows(master_store.master(), stated(enlarged, "build_master_table"))
+
+
 def test_superseded_deliveries_are_withdrawn_and_the_model_follows(spark, tmp_path):
     tables = marketplace.four_orders()
     for number in range(300):
