@@ -1,5 +1,6 @@
 """Documents as sorted sets of 64-bit shingle hashes, rare shingles first."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,11 +10,14 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopmood.llm.ragged import Ragged, scramble, split_words
 from shopmood.llm.tasks import Batches, map_batches
 
+# Counts travel in slabs of this many cells, since a task has one for nearly every cell.
+SLAB_CELLS = 256
+_SLABS = "slab long, counts binary"
+
 
 @dataclass(frozen=True)
 class Shingler:
@@ -30,10 +34,9 @@ class Shingler:
     @classmethod
     def fit(cls, texts: DataFrame, words: int, cell_bits: int) -> "Shingler":
         """Count the shingles of all texts. At most ``2 ** cell_bits`` counts are collected and broadcast."""
-        counted = map_batches(texts.select("text"), partial(_count, words=words, bits=cell_bits), "cell long, n long")
-        totals = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(1 << cell_bits, np.int64)
-        counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+        counted = map_batches(texts.select("text"), partial(_count, words=words, bits=cell_bits), _SLABS)
+        totals = map_batches(counted.repartition("slab"), partial(_add, bits=cell_bits), _SLABS).toArrow()
+        counts = _summed(totals.to_batches(), cell_bits).ravel()
         ranks = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
         return cls(words, cell_bits, texts.sparkSession.sparkContext.broadcast(ranks))
 
@@ -75,8 +78,28 @@ def shingle_hashes(texts: pa.Array, words: int) -> Ragged:
 
 
 def _count(batches: Batches, words: int, bits: int) -> Batches:
-    counts = np.zeros(1 << bits, np.int64)
+    counts = _summed([], bits)
+    for batch in batches:
+        cells = shingle_hashes(batch["text"], words).values >> np.uint64(64 - bits)
+        np.add.at(counts.ravel(), cells.astype(np.intp), np.uint64(1))
+    yield _packed(counts)
+
+
+def _add(batches: Batches, bits: int) -> Batches:
+    yield _packed(_summed(batches, bits))
+
+
+def _packed(counts: np.ndarray) -> pa.RecordBatch:
+    """The slabs that are not all zero, each in the narrowest integers that hold it."""
+    slabs = np.flatnonzero(counts.any(axis=1))
+    narrowed = [slab.astype(np.min_scalar_type(slab.max())).tobytes() for slab in counts[slabs]]
+    return pa.record_batch({"slab": slabs, "counts": pa.array(narrowed, pa.binary())})
+
+
+def _summed(batches: Iterable[pa.RecordBatch], bits: int) -> np.ndarray:
+    width = min(SLAB_CELLS, 1 << bits)
+    totals = np.zeros(1 << bits, np.uint64).reshape(-1, width)
     for batch in batches:
-        np.add.at(counts, (shingle_hashes(batch["text"], words).values >> np.uint64(64 - bits)).astype(np.intp), 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts[cells]})
+        for slab, counts in zip(batch["slab"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            totals[slab] += np.frombuffer(counts, f"u{len(counts) // width}")
+    return totals
