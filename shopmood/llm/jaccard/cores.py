@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmood.llm.jaccard.shingles import Shingler
 from shopmood.llm.ragged import Ragged
+from shopmood.llm.tables import with_texts
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.sources.storage import Keep
 
@@ -28,7 +29,7 @@ VOTERS = 15
 
 def find_cores(members: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction, keep: Keep) -> DataFrame:
     """Give ``set_id`` and ``family`` of those ``crowded`` members of families that lie in a core."""
-    crowd = keep(members.where("crowded").select("set_id", "size", "family").join(texts, "set_id"))
+    crowd = keep(with_texts(members.where("crowded").select("set_id", "size", "family"), texts, "set_id", keep))
     paired = crowd.join(keep(_centres(crowd, shingler)), "family")
     # The sizes alone rule out most other sets, so a long centre never travels with a short text.
     centre_size = F.size("centre").cast("long")

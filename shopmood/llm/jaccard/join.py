@@ -18,7 +18,7 @@ from shopmood.llm.jaccard.shingles import Shingler, signed_lists
 from shopmood.llm.jaccard.skipping import partners
 from shopmood.llm.jaccard.tiles import deal_blocks, find_families, plan_tiles, prefix_lengths, shared_entries
 from shopmood.llm.ragged import Ragged
-from shopmood.llm.tables import identified_texts, keep_ids, stored_steps
+from shopmood.llm.tables import identified_texts, keep_ids, stored_steps, with_texts
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.session import shuffle_partitions
 from shopmood.sources.storage import Keep, materialize
@@ -101,18 +101,18 @@ def _link_sets(
     members = find_families(shared, threshold, block_shingles, keep)
     cores = keep(find_cores(members, texts, shingler, threshold, keep))
     visits = keep(plan_tiles(shared, deal_blocks(members, cores, block_shingles, keep), threshold, keep))
-    return core_links(cores, sets, keep).unionByName(_join_tiles(texts, sets, visits, shingler, threshold))
+    return core_links(cores, sets, keep).unionByName(_join_tiles(texts, sets, visits, shingler, threshold, keep))
 
 
 def _join_tiles(
-    texts: DataFrame, sets: DataFrame, visits: DataFrame, shingler: Shingler, threshold: Fraction
+    texts: DataFrame, sets: DataFrame, visits: DataFrame, shingler: Shingler, threshold: Fraction, keep: Keep
 ) -> DataFrame:
     """For each linked set of a tile, the rows it ``links`` with there and the smallest set it reaches, as ``root``."""
     # Whole sets are larger than their texts, so only those that have a candidate are made again.
     trips = visits.groupBy("set_id", "block").agg(F.collect_set("other").alias("others"))
-    trips = trips.join(sets.select("set_id", "copies"), "set_id")
+    trips = keep(trips.join(sets.select("set_id", "copies"), "set_id"))
     # A repeated row is already among its set's copies, and must not travel twice.
-    travellers = trips.join(texts, "set_id").distinct()
+    travellers = with_texts(trips, texts, "set_id", keep).distinct()
     shingled = shingler.with_shingles(travellers).where(F.size("shingles") > 0)
     tile = F.concat_ws(":", F.least("block", "other"), F.greatest("block", "other"))
     # 0 within one block, and otherwise -1 for the lower block and 1 for the higher.

@@ -33,6 +33,14 @@ def keep_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     return single.join(ids.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
+def with_texts(rows: DataFrame, texts: DataFrame, key: str, keep: Keep) -> DataFrame:
+    """Join some rows with their texts.
+
+    Their keys are stored alone first. Spark broadcasts them if they are few, and then shuffles only the wanted texts.
+    """
+    return rows.join(texts.join(keep(rows.select(key).distinct()), key, "left_semi"), key)
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that writes a step's result to shared storage, where it lasts for the ``with`` block.
