@@ -11,34 +11,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.llm.tables import identified_texts, keep_ids
+from shopmood.llm.tables import keep_rows, keyed_texts
 from shopmood.sources.storage import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+FAN_IN = 8
 
 # A digest alone never merges two entries: their length and an unrelated second hash must verify it.
 _IDENTITY = ["digest", "bytes", "witness"]
 
 
 def find_exact_copies(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = 8
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = FAN_IN
 ) -> DataFrame:
     """Group the documents whose texts are identical once ASCII white space is deleted, and choose one of each group.
 
     The longest original text stays, then the smallest id; of repeated rows exactly one does. Null, empty and blank
-    texts are all equal. Rows without an id are left out. ``fan_in`` runs are merged at a time.
+    texts are all equal. A null id counts as the largest, and different texts under one id are different documents.
+    ``fan_in`` runs are merged at a time.
 
     Returns for each row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``, the SHA-256 of the text
     without white space.
     """
-    if fan_in < 2:
-        raise ValueError("A merge needs at least two runs")
-    leaves = materialize(_fingerprints(identified_texts(docs, id_column, text_column)))
+    leaves = materialize(_fingerprints(keyed_texts(docs, id_column, text_column)))
     # Stored, the root is joined through an exchange of its own, which lets Spark split the rows of a hot digest.
     root = materialize(merge_runs(leaves, fan_in))
     return leaves.join(root, _IDENTITY).select(
-        "claim.doc_id",
-        F.col("best.doc_id").alias("keep_id"),
+        "claim.key.doc_id",
+        F.col("best.key.doc_id").alias("keep_id"),
         "group_size",
         (F.col("claim.row") == F.col("best.row")).alias("kept"),
         "digest",
@@ -46,12 +46,15 @@ def find_exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Keep the documents that `find_exact_copies` chooses, with all their columns and one row for each id."""
-    return keep_ids(docs, find_exact_copies(docs, id_column, text_column).where("kept"), id_column)
+    """Keep the documents that `find_exact_copies` chooses, with all their columns."""
+    leaves = materialize(_fingerprints(keyed_texts(docs, id_column, text_column)))
+    return keep_rows(docs, merge_runs(leaves, FAN_IN).select("best.key"), id_column, text_column)
 
 
 def merge_runs(leaves: DataFrame, fan_in: int) -> DataFrame:
     """Merge numbered runs level by level into one row for each text, with its ``best`` claim and ``group_size``."""
+    if fan_in < 2:
+        raise ValueError("A merge needs at least two runs")
     last_run = leaves.agg(F.max("run")).first()[0] or 0
     runs = leaves.select("run", *_IDENTITY, F.col("claim").alias("best"), F.lit(1).alias("group_size"))
     while True:
@@ -64,9 +67,9 @@ def merge_runs(leaves: DataFrame, fan_in: int) -> DataFrame:
 
 
 def _fingerprints(texts: DataFrame) -> DataFrame:
-    measured = texts.select("doc_id", F.length("text").alias("length"), _without_white_space("text").alias("bare"))
+    measured = texts.select("key", F.length("text").alias("length"), _without_white_space("text").alias("bare"))
     # The smallest claim wins.
-    claim = F.struct((-F.col("length")).alias("shortness"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    claim = F.struct((-F.col("length")).alias("shortness"), "key", F.monotonically_increasing_id().alias("row"))
     return measured.select(
         F.spark_partition_id().alias("run"),
         F.unhex(F.sha2("bare", 256)).alias("digest"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shopmood.llm.jaccard.shingles import Shingler
 from shopmood.llm.ragged import Ragged
-from shopmood.llm.tables import with_texts
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.sources.storage import Keep
 
@@ -27,16 +26,14 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 VOTERS = 15
 
 
-def find_cores(members: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction, keep: Keep) -> DataFrame:
-    """Give ``set_id`` and ``family`` of those ``crowded`` members of families that lie in a core."""
-    crowd = keep(with_texts(members.where("crowded").select("set_id", "size", "family"), texts, "set_id", keep))
+def find_cores(crowd: DataFrame, shingler: Shingler, threshold: Fraction, keep: Keep) -> DataFrame:
+    """Of sets with their ``size`` and ``text``, give ``set_id`` and ``family`` of those that lie in a core."""
     paired = crowd.join(keep(_centres(crowd, shingler)), "family")
     # The sizes alone rule out most other sets, so a long centre never travels with a short text.
     centre_size = F.size("centre").cast("long")
     fitting = paired.where(_is_close(F.lit(0), F.abs(F.col("size") - centre_size), centre_size, threshold))
     compare = partial(_compare, shingler=shingler, threshold=threshold)
-    compared = map_batches(fitting, compare, "set_id long, family long, close boolean")
-    return compared.groupBy("set_id", "family").agg(F.every("close").alias("close")).where("close").drop("close")
+    return map_batches(fitting, compare, "set_id long, family long")
 
 
 def core_links(cores: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
@@ -62,7 +59,7 @@ def _compare(batches: Batches, shingler: Shingler, threshold: Fraction) -> Batch
         common = (np.intersect1d(sets[row], centres[row].view(np.uint64), True) for row in range(len(sets)))
         overlaps = np.fromiter(map(len, common), np.int64, len(sets))
         close = _is_close(centres.lengths - overlaps, sets.lengths - overlaps, centres.lengths, threshold)
-        yield pa.record_batch({"set_id": batch["set_id"], "family": batch["family"], "close": close})
+        yield pa.record_batch({"set_id": batch["set_id"], "family": batch["family"]}).filter(close)
 
 
 def _is_close(lacking: Counts, added: Counts, centre_size: Counts, threshold: Fraction) -> Counts:

@@ -18,11 +18,13 @@ from shopmood.llm.jaccard.shingles import Shingler, signed_lists
 from shopmood.llm.jaccard.skipping import partners
 from shopmood.llm.jaccard.tiles import deal_blocks, find_families, plan_tiles, prefix_lengths, shared_entries
 from shopmood.llm.ragged import Ragged
-from shopmood.llm.tables import identified_texts, keep_ids, stored_steps, with_texts
+from shopmood.llm.tables import keep_rows, keyed_texts, stored_steps, with_texts
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.session import shuffle_partitions
 from shopmood.sources.storage import Keep, materialize
 
+BLOCK_SHINGLES, CELL_BITS = 1 << 18, 20
+
 _TILES_PER_BATCH = 256
 
 
@@ -32,54 +34,70 @@ def find_near_copies(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_shingles: int = 1 << 18,
-    cell_bits: int = 20,
+    block_shingles: int = BLOCK_SHINGLES,
+    cell_bits: int = CELL_BITS,
 ) -> DataFrame:
     """Link all documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are divided by ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes. A text
     of fewer words is one shingle. A null or blank text has none and links with nothing. A repeated row is a copy like
-    any other, and rows without an id are left out. Different texts should not share an id; if they do, they count as
-    one node of the graph, and a link with it may be counted for each. A task holds two blocks of about
-    ``block_shingles`` at a time. ``cell_bits`` sizes the table of shingle frequencies; neither changes the result.
+    any other, a null id counts as the largest, and different texts under one id are different documents. A task holds
+    two blocks of about ``block_shingles`` at a time. ``cell_bits`` sizes the table of shingle frequencies; neither
+    changes the result.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
     included) and ``n_links`` (the other rows that it links with directly).
     """
+    found = _group_texts(keyed_texts(docs, id_column, text_column), words, threshold, block_shingles, cell_bits)
+    return found.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+
+
+def drop_near_copies(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Keep the document with the smallest id of each group of `find_near_copies`, once and with all its columns.
+
+    Among several texts with that id, the lowest hash decides.
+    """
+    found = _group_texts(keyed_texts(docs, id_column, text_column), words, threshold, BLOCK_SHINGLES, CELL_BITS)
+    return keep_rows(docs, found.where("key = leader"), id_column, text_column)
+
+
+def _group_texts(texts: DataFrame, words: int, threshold: float, block_shingles: int, cell_bits: int) -> DataFrame:
+    """Give each row's ``key``, ``n_shingles`` and ``n_links``, and the smallest key of its group as ``leader``."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
-    texts = identified_texts(docs, id_column, text_column)
-    with stored_steps(docs.sparkSession) as keep:
+    with stored_steps(texts.sparkSession) as keep:
         shingler = Shingler.fit(texts, words, cell_bits)
         describe = partial(_describe, shingler=shingler, threshold=similarity)
-        described = keep(map_batches(texts, describe, "doc_id long, size long, digest binary, prefix array<long>"))
+        columns = f"key {dict(texts.dtypes)['key']}, size long, digest binary, prefix array<long>"
+        described = keep(map_batches(texts, describe, columns))
         equal = described.where("size > 0").groupBy("digest", "size")
-        sets = keep(
-            equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
-        )
+        sets = equal.agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
+        # These numbers are written before anything uses them, so a repeated task cannot change them.
+        sets = keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
         linked = keep(_link_sets(texts, sets, shingler, similarity, block_shingles, keep))
 
-        groups = connected_components(linked.selectExpr("set_id AS a", "root AS b"), keep)
         links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-        outcomes = sets.select("digest", "set_id", "copies").join(links, "set_id", "left")
-        outcomes = outcomes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        outcomes = sets.join(links, "set_id", "left").join(_leaders(sets, linked, keep), "set_id", "left")
+        outcomes = outcomes.select("digest", "copies", "links", F.coalesce("leader", "key").alias("leader"))
         return materialize(
             described.join(outcomes, "digest", "left").select(
-                "doc_id",
+                "key",
                 F.col("size").alias("n_shingles"),
-                F.coalesce("component", "set_id", "doc_id").alias("component_id"),
+                F.coalesce("leader", "key").alias("leader"),
                 (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
             )
         )
 
 
-def drop_near_copies(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Keep the document with the smallest id of each group of `find_near_copies`, once and with all its columns."""
-    found = find_near_copies(docs, words, threshold, id_column, text_column)
-    return keep_ids(docs, found.where("doc_id = component_id"), id_column)
+def _leaders(sets: DataFrame, linked: DataFrame, keep: Keep) -> DataFrame:
+    """Give each linked set the smallest key that it reaches, as ``leader``."""
+    groups = connected_components(linked.selectExpr("set_id AS a", "root AS b"), keep)
+    members = keep(groups.withColumnRenamed("node", "set_id").join(sets.select("set_id", "key"), "set_id"))
+    leaders = keep(members.groupBy("component").agg(F.min("key").alias("leader")))
+    return members.join(leaders, "component").select("set_id", "leader")
 
 
 def _describe(batches: Batches, shingler: Shingler, threshold: Fraction) -> Batches:
@@ -88,7 +106,7 @@ def _describe(batches: Batches, shingler: Shingler, threshold: Fraction) -> Batc
         prefixes = sets.filter(sets.positions() < np.repeat(prefix_lengths(sets.lengths, threshold), sets.lengths))
         digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "size": sets.lengths, "digest": digests, "prefix": signed_lists(prefixes)}
+            {"key": batch["key"], "size": sets.lengths, "digest": digests, "prefix": signed_lists(prefixes)}
         )
 
 
@@ -96,10 +114,10 @@ def _link_sets(
     texts: DataFrame, sets: DataFrame, shingler: Shingler, threshold: Fraction, block_shingles: int, keep: Keep
 ) -> DataFrame:
     """The links within cores, and all others from the tiles."""
-    texts = texts.withColumnRenamed("doc_id", "set_id")
     shared = shared_entries(sets, keep)
     members = find_families(shared, threshold, block_shingles, keep)
-    cores = keep(find_cores(members, texts, shingler, threshold, keep))
+    crowd = members.where("crowded").select("set_id", "size", "family").join(sets.select("set_id", "key"), "set_id")
+    cores = keep(find_cores(keep(with_texts(crowd, texts, keep)), shingler, threshold, keep))
     visits = keep(plan_tiles(shared, deal_blocks(members, cores, block_shingles, keep), threshold, keep))
     return core_links(cores, sets, keep).unionByName(_join_tiles(texts, sets, visits, shingler, threshold, keep))
 
@@ -110,10 +128,8 @@ def _join_tiles(
     """For each linked set of a tile, the rows it ``links`` with there and the smallest set it reaches, as ``root``."""
     # Whole sets are larger than their texts, so only those that have a candidate are made again.
     trips = visits.groupBy("set_id", "block").agg(F.collect_set("other").alias("others"))
-    trips = keep(trips.join(sets.select("set_id", "copies"), "set_id"))
-    # A repeated row is already among its set's copies, and must not travel twice.
-    travellers = with_texts(trips, texts, "set_id", keep).distinct()
-    shingled = shingler.with_shingles(travellers).where(F.size("shingles") > 0)
+    travellers = with_texts(trips.join(sets.select("set_id", "key", "copies"), "set_id"), texts, keep)
+    shingled = shingler.with_shingles(travellers)
     tile = F.concat_ws(":", F.least("block", "other"), F.greatest("block", "other"))
     # 0 within one block, and otherwise -1 for the lower block and 1 for the higher.
     side = (F.col("block") > F.col("other")).cast("int") - (F.col("block") < F.col("other")).cast("int")

@@ -21,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.llm.tables import identified_texts
+from shopmood.llm.tables import plain_texts
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.llm.tokenizing import TOKEN_ID, broadcast_file, encoder
 
@@ -33,7 +33,7 @@ _SCHEMA = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.bina
 
 
 class Piece(NamedTuple):
-    doc_id: int
+    doc_id: int | None
     doc_tokens: int
     start: int
     ids: np.ndarray
@@ -62,8 +62,8 @@ def pack_documents(
     """Encode every document, add ``end_id``, and place each id in exactly one sequence of at most ``capacity`` ids.
 
     All sequences but one of each task are filled to ``min_fill``, give or take a token for each piece; at 0, no piece
-    is cut to suit its class. A null or empty text is just the end id, a long one spans several sequences, repeated rows
-    are each packed, and rows without an id are left out. The same partitions always give the same sequences.
+    is cut to suit its class. A null or empty text is just the end id, and a long one spans several sequences. Repeated
+    rows and rows without an id are packed like any other. The same partitions always give the same sequences.
 
     Returns for each piece ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``, ``sequence_id``
     (unique, not consecutive), ``offset`` within the sequence, ``size_class`` and ``ids``, packed as unsigned 32-bit.
@@ -77,7 +77,7 @@ def pack_documents(
         new_packer=partial(HarmonicPacker, capacity, classes, min_fill),
     )
     # Shuffled rows may reach a repeated task in another order.
-    texts = identified_texts(docs, id_column, text_column).sortWithinPartitions("doc_id", "text")
+    texts = plain_texts(docs, id_column, text_column).sortWithinPartitions("doc_id", "text")
     return map_batches(texts, pack, ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary")
 
 
@@ -103,7 +103,7 @@ class HarmonicPacker:
         self._open: dict[int, list[Piece]] = defaultdict(list)
         self._room = capacity
 
-    def add(self, doc_id: int, ids: np.ndarray) -> Iterator[Packed]:
+    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[Packed]:
         rest = Piece(doc_id, len(ids), 0, ids)
         while len(rest.ids):
             piece, rest = rest.cut(self._next_length(len(rest.ids)))

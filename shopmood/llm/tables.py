@@ -19,26 +19,38 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Reduce documents to ``doc_id`` and ``text``, neither of them null."""
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    return texts.where(F.col("doc_id").isNotNull())
+def plain_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Reduce documents to ``doc_id`` and a ``text`` that is never null."""
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """Keep one row, with all its columns, for each ``doc_id`` of ``ids``. Of several, the lowest hash stays."""
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string"))))
+def row_key(id_column: str, text_column: str) -> Column:
+    """Tells a document from all but its repeats, even if its id is null or shared. Keys sort by id, a null one last."""
+    doc_id, text_hash = F.col(id_column).cast("long"), F.xxhash64(text_or_empty(text_column))
+    return F.struct(F.isnull(doc_id).alias("nameless"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Reduce documents to their `row_key`, as ``key``, and a ``text`` that is never null."""
+    return docs.select(row_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text"))
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Keep one row, with all its columns, for each ``key`` of ``keys``. Of several, the lowest hash stays."""
+    rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = rows.withColumn("place", place).where("place = 1")
-    return single.join(ids.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    return single.join(keys.select("key"), "key", "left_semi").select("row.*")
 
 
-def with_texts(rows: DataFrame, texts: DataFrame, key: str, keep: Keep) -> DataFrame:
-    """Join some rows with their texts.
+def with_texts(rows: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+    """Replace the ``key`` of some rows by its ``text`` among `keyed_texts`.
 
-    Their keys are stored alone first. Spark broadcasts them if they are few, and then shuffles only the wanted texts.
+    Their ids are stored alone first. Spark broadcasts them if they are few, and then shuffles only the wanted texts.
     """
-    return rows.join(texts.join(keep(rows.select(key).distinct()), key, "left_semi"), key)
+    rows, number = keep(rows), F.zeroifnull("key.doc_id").alias("number")
+    wanted = texts.select("*", number).join(keep(rows.select(number).distinct()), "number", "left_semi")
+    return rows.join(wanted.drop("number").dropDuplicates(["key"]), "key").drop("key")
 
 
 @contextmanager

@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 
 from shopmood.llm.ragged import Ragged
-from shopmood.llm.tables import identified_texts, stored_steps
+from shopmood.llm.tables import plain_texts, stored_steps
 from shopmood.llm.tasks import Batches, map_batches
 from shopmood.llm.tokenizing import TOKEN_ID, Encoder, broadcast_file, encoder
 from shopmood.operators.ordering import sum_before
@@ -56,7 +56,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     definition = broadcast_file(spark, tokenizer_path)
     width = 2 if max(Encoder(definition.value).largest_id, end_id) < 2**16 else 4
-    texts = identified_texts(docs, id_column, text_column)
+    texts = plain_texts(docs, id_column, text_column).dropna(subset="doc_id")
     ranged = texts.repartitionByRange(shards or shuffle_partitions(docs), "doc_id").sortWithinPartitions(*texts.columns)
     write = partial(_write_shard, folder=full_uri(spark, folder), definition=definition, end_id=end_id, width=width)
     with stored_steps(spark) as keep:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmood.llm.logistic import fit_logistic, sigmoid
 from shopmood.llm.ragged import Ragged, ranges
-from shopmood.llm.tables import identified_texts, stored_steps, text_or_empty
+from shopmood.llm.tables import plain_texts, stored_steps, text_or_empty
 from shopmood.llm.tasks import batch_column
 from shopmood.llm.toxicity.grammar import TRIGGERS, GrammarWeights, Symbol, Transducer, build_grammar
 from shopmood.llm.toxicity.lexicon import Lexicon, learn_lexicon, tokenize
@@ -96,7 +96,7 @@ def fit_toxicity(
     known = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
     known = known.dropna().groupBy("doc_id").agg((F.max("label") > 0).alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = identified_texts(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
+    labelled = plain_texts(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
     with stored_steps(docs.sparkSession) as keep:
         examples = keep(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
         model = ToxicityModel(learn_lexicon(examples, max_terms), build_grammar(weights))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from shopmood.sources.storage import small_table
 
 # Names that the operators use for their own columns.
-CLASHING = "block digest found host id ids kept place prefix rank row run score set_id shard size start".split()
+CLASHING = "block digest found host id ids kept key place prefix rank row run score set_id shard size start".split()
 
 ODD_TEXTS = [
     None,

@@ -28,9 +28,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     stages = [read_table(spark, f"{tmp_path}/out", name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     kept = [stage.orderBy("doc_id").collect() for stage in stages]
-    expected = [[None, 1, 2, 3, 5, 6, 6, 7, 8], [2, 3, 5, 6, 7], [2, 5, 6, 7], [2, 5, 6, 7]]
+    expected = [[None, 1, 2, 3, 5, 6, 6, 7, 8], [None, 2, 3, 5, 6, 7], [None, 2, 5, 6, 7], [None, 2, 5, 6, 7]]
     assert [[row.doc_id for row in stage] for stage in kept] == expected
-    texts = [f"{story}  ", "Write to [EMAIL] today", long, None]
+    texts = ["nameless", f"{story}  ", "Write to [EMAIL] today", long, None]
     assert [(row.text, row.n_chars) for row in kept[-1]] == [(text, text and len(text)) for text in texts]
     packed = [b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id) for doc_id in expected[-1]]
     encoded = plain_ids(vocabulary_file("word_bpe_49k.json"), texts, 1)

@@ -38,7 +38,16 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     docs = documents(spark, irregular_rows())
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept.select("doc_id", "text")) == sorted({row for row in irregular_rows()[2:] if row[0] is not None})
+    assert tuples(kept) == tuples(documents(spark, set(irregular_rows()[2:])))
+
+
+def test_null_and_shared_ids_lose_no_text_and_save_no_copy(spark):
+    stay = [(1, "a"), *((2, f"own {number}") for number in range(5)), (None, "alone"), (None, "l o n g e r")]
+    go = [(2, "a"), (None, "a"), (None, "alone"), (3, "longer")]
+    docs = documents(spark, stay + go)
+    assert tuples(drop_exact_copies(docs)) == tuples(documents(spark, stay))
+    dropped = find_exact_copies(docs).where("NOT kept").select("doc_id", "keep_id", "group_size")
+    assert tuples(dropped) == [(2, 1, 3), (3, None, 2), (None, 1, 3), (None, None, 2)]
 
 
 def test_empty_table(spark):

@@ -59,8 +59,8 @@ def test_query_covers_documents_and_sequences_without_gaps(spark, sample_dir):
 
 
 def test_irregular_rows_over_several_tasks(spark):
-    path, rows = vocabulary_file("word_bpe_49k.json"), [row for row in irregular_rows() if row[0] is not None]
-    pieces = pack_documents(documents(spark, irregular_rows()), path, 1, capacity=64).collect()
+    path, rows = vocabulary_file("word_bpe_49k.json"), irregular_rows()
+    pieces = pack_documents(documents(spark, rows), path, 1, capacity=64).collect()
     found, expected = defaultdict(Counter), defaultdict(Counter)
     for piece in pieces:
         found[piece.doc_id].update(enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start))
