@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns that they were given. A null text counts as empty throughout, extra columns are carried along,
-and an empty table stays empty.
+and an empty table stays empty. No row goes merely because its id is null or shared with another text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of texts that differ only in white space, then the smallest id. Rows without an id go."""
+    """Keep the longest of texts that differ only in white space, then the smallest id."""
     return drop_exact_copies(docs)
 
 
