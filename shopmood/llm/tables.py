@@ -1,14 +1,19 @@
 """Selecting documents, and storing the steps of a long job."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmood.sources.storage import Keep, scratch
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A written step is never recomputed, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python lies several times outside the heap, and is worked on in smaller slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,14 +60,9 @@ def with_texts(rows: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Keep]:
-    """Yield a function that writes a step's result to shared storage, where it lasts for the ``with`` block.
-
-    A written step is never recomputed, so Spark is told to release its shuffle files as soon as it ends.
-    """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with scratch(spark) as keep:
-            yield keep
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    """Yield a function that writes a step's result to shared storage, where it lasts for the ``with`` block."""
+    with ExitStack() as stack:
+        for name, value in _STEP_SETTINGS.items():
+            stack.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield stack.enter_context(scratch(spark))
