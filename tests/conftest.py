@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # This zone's clocks skipped midnight, which exposes any time that leaks through the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
