@@ -4,6 +4,6 @@ Nothing else in the library depends on this subpackage. Its operators share thes
 
 - A null text is an empty text, and texts of any length are processed whole.
 - Every row is a document of its own, so a repeated row is simply a copy.
-- Operators that relate documents to each other name them by an integer id, and leave out rows without one.
+- Operators that relate documents to each other name them by an integer id, which may be null or shared.
 - Only the named columns are read, so other columns cannot clash with the result's. An empty table gives no rows.
 """

@@ -4,7 +4,7 @@ The folder holds one shard for each range of ids, all numbers little-endian:
 
 - ``shard-N.tokens``: the ids of its documents in id order, unsigned, of 16 bits if the vocabulary allows or else 32;
 - ``shard-N.offsets``: unsigned 64-bit, where each document starts in the shard, and lastly where the shard ends;
-- ``shard-N.docs``: signed 64-bit, the id of each document;
+- ``shard-N.docs``: signed 64-bit, the id of each document, except for those at the end that have none;
 - ``manifest.parquet``: each shard's sizes and its bases, the prefix sums that place it in the whole corpus.
 
 A file gets its name only once it is complete, a repeated task writes the same bytes, and the manifest is written last.
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shopmood.llm.ragged import Ragged
 from shopmood.llm.tables import plain_texts, stored_steps
@@ -34,6 +35,7 @@ from shopmood.sources.storage import full_uri, list_names
 OFFSET, DOC_ID = np.dtype("<u8"), np.dtype("<i8")
 
 _TOKENS_PER_BATCH = 1 << 20
+_SHARD_SIZES = "shard long, width long, documents long, nameless long, tokens long"
 
 
 def write_token_files(
@@ -48,19 +50,20 @@ def write_token_files(
     """Encode every document, add ``end_id``, and write the ids in order of document id. Returns the manifest.
 
     ``folder`` is a path or a URI that PyArrow can write to from every executor, and must hold nothing yet. A null or
-    empty text is just the end id. Rows that share an id are all written, in text order, and rows without one are left
-    out. There are at most ``shards`` shards, by default as many as shuffle partitions, and none for an empty table.
+    empty text is just the end id. Rows that share an id are all written, in text order, and rows without one come
+    last. There are at most ``shards`` shards, by default as many as shuffle partitions, and none for an empty table.
     """
     spark = docs.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     definition = broadcast_file(spark, tokenizer_path)
     width = 2 if max(Encoder(definition.value).largest_id, end_id) < 2**16 else 4
-    texts = plain_texts(docs, id_column, text_column).dropna(subset="doc_id")
-    ranged = texts.repartitionByRange(shards or shuffle_partitions(docs), "doc_id").sortWithinPartitions(*texts.columns)
+    texts, by_id = plain_texts(docs, id_column, text_column), F.asc_nulls_last("doc_id")
+    # The opening of the text lets the rows of one id, or of none, spread over several shards.
+    ranged = texts.repartitionByRange(shards or shuffle_partitions(docs), by_id, F.substring("text", 1, 64))
     write = partial(_write_shard, folder=full_uri(spark, folder), definition=definition, end_id=end_id, width=width)
     with stored_steps(spark) as keep:
-        written = keep(map_batches(ranged, write, "shard long, width long, documents long, tokens long"))
+        written = keep(map_batches(ranged.sortWithinPartitions(by_id, "text"), write, _SHARD_SIZES))
         # This window sees one row for each shard.
         in_order = Window.orderBy("shard")
         bases = {"document_base": sum_before("documents", in_order), "token_base": sum_before("tokens", in_order)}
@@ -69,7 +72,10 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each shard: its number, the bytes of an id, its documents and tokens, and those of all before it."""
+    """One row for each shard: its number, the bytes of an id, its documents and tokens, and those of all before it.
+
+    ``nameless`` counts the shard's last documents, which have no id.
+    """
     return spark.read.parquet(f"{folder}/manifest.parquet")
 
 
@@ -102,7 +108,7 @@ def _write_shard(batches: Batches, folder: str, definition: Broadcast, end_id: i
     shard = TaskContext.get().partitionId()
     files, stem = _locate(folder, shard)
     files.create_dir(os.path.dirname(stem))
-    documents = tokens = 0
+    documents = nameless = tokens = 0
     with (
         _published(files, f"{stem}.tokens") as token_file,
         _published(files, f"{stem}.offsets") as offset_file,
@@ -113,14 +119,17 @@ def _write_shard(batches: Batches, folder: str, definition: Broadcast, end_id: i
             ids = encoder(definition.value).encode(batch["text"], end_id)
             token_file.write(ids.values.astype(f"<u{width}"))
             offset_file.write((tokens + ids.offsets[1:]).astype(OFFSET))
-            id_file.write(batch["doc_id"].to_numpy().astype(DOC_ID))
+            id_file.write(batch["doc_id"].drop_null().to_numpy().astype(DOC_ID))
+            nameless += batch["doc_id"].null_count
             documents, tokens = documents + len(ids), tokens + len(ids.values)
-    yield pa.record_batch({"shard": [shard], "width": [width], "documents": [documents], "tokens": [tokens]})
+    sizes = {"shard": shard, "width": width, "documents": documents, "nameless": nameless, "tokens": tokens}
+    yield pa.RecordBatch.from_pylist([sizes])
 
 
 def _read_shards(manifests: Batches, folder: str) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifests):
-        doc_ids, tokens = open_shard(folder, entry["shard"], entry["width"])
+        named, tokens = open_shard(folder, entry["shard"], entry["width"])
+        doc_ids = pa.concat_arrays([pa.array(named), pa.nulls(entry["nameless"], pa.int64())])
         if not len(doc_ids) == len(tokens) == entry["documents"] or len(tokens.values) != entry["tokens"]:
             raise OSError(f"Shard {entry['shard']} of {folder} does not match the manifest")
         start = 0

@@ -64,7 +64,7 @@ def test_query_reads_back_every_document(spark, sample_dir):
 def test_files_are_flat_integers_in_id_order(spark, tmp_path, end_id, width):
     path, folder = vocabulary_file("byte_bpe_50k.json"), tmp_path / "token files"
     manifest = write_token_files(documents(spark, irregular_rows()), str(folder), path, end_id, shards=4).collect()
-    rows = sorted((doc_id, text or "") for doc_id, text in irregular_rows() if doc_id is not None)
+    rows = sorted(irregular_rows(), key=lambda row: (row[0] is None, row[0], row[1] or ""))
     encoded = plain_ids(path, [text for _, text in rows], end_id)
     flat = np.concatenate([np.memmap(file, f"<u{width}", "r") for file in sorted(folder.glob("*.tokens"))])
     assert len(manifest) > 1 and flat.tolist() == [id_ for ids in encoded for id_ in ids]
@@ -78,6 +78,17 @@ def test_files_are_flat_integers_in_id_order(spark, tmp_path, end_id, width):
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in read] == encoded
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_rows_of_one_id_spread_over_the_shards_in_text_order(spark, tmp_path, doc_id):
+    path, texts = vocabulary_file("byte_bpe_50k.json"), [prose(seed, 20) for seed in range(200)]
+    docs = documents(spark, [(doc_id, text) for text in texts])
+    manifest = write_token_files(docs, str(tmp_path), path, 0, shards=4).collect()
+    assert max(shard.documents for shard in manifest) < 80
+    read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert {row.doc_id for row in read} == {doc_id}
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in read] == plain_ids(path, sorted(texts), 0)
+
+
 def test_empty_table_and_a_used_folder(spark, tmp_path):
     arguments = documents(spark, []), tmp_path.as_uri(), vocabulary_file("byte_bpe_50k.json"), 0
     write_token_files(*arguments)
