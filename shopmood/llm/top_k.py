@@ -63,11 +63,12 @@ def top_k_search(
     shards = max(math.ceil(candidates.count() / block_rows), math.ceil(spark.sparkContext.defaultParallelism / blocks))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = rows.withColumns({own: F.pmod(F.xxhash64("id"), F.lit(own_count)), "is_query": F.lit(own == "block")})
+        place = F.pmod(F.xxhash64("id", "vector"), F.lit(own_count))
+        placed = rows.withColumns({own: place, "is_query": F.lit(own == "block")})
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
     cells = dealt(queries, "block", blocks, "shard", shards).unionByName(
-        dealt(candidates, "shard", shards, "block", blocks)
+        dealt(_listable(candidates, k), "shard", shards, "block", blocks)
     )
     found = cells.groupBy("block", "shard").applyInArrow(
         lambda cell: _search_cell(cell, k, skip_same_id), "query_id long, vec_id long, score long"
@@ -148,6 +149,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.select(id_.alias("id"), vector.alias("vector")).where(complete)
 
 
+def _listable(candidates: DataFrame, k: int) -> DataFrame:
+    """No list has room for more than ``k`` repeats of a row, so a row that comes very often cannot flood its shard."""
+    counted = candidates.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
+    return counted.select("id", F.explode(F.array_repeat("vector", F.col("copies"))).alias("vector"))
+
+
 def _as_matrix(rows: pa.Table, terms: int) -> tuple[np.ndarray, np.ndarray]:
     vectors = Ragged.from_lists(rows["vector"].combine_chunks())
     matrix = np.zeros((len(vectors), terms), np.int64)

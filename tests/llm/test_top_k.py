@@ -57,6 +57,21 @@ def test_shards_and_blocks_with_ties_copies_and_unequal_lengths(spark):
     assert tuples(found) == sorted(brute_force(asking, rows, 4))
 
 
+def test_a_frequent_id_or_row_floods_no_task(spark, monkeypatch):
+    search = top_k._search_cell
+
+    def search_small_cell(cell, *settings):
+        if len(cell) > 150:
+            raise MemoryError(f"A task received {len(cell)} rows")
+        return search(cell, *settings)
+
+    monkeypatch.setattr(top_k, "_search_cell", search_small_cell)
+    rows = [(id_, [id_ % 7, -1]) for id_ in range(400)] + [(1, [n % 20, -n]) for n in range(400)] + [(2, [9, 9])] * 400
+    asking = [(-1, [1, 1]), (-2, [1, 0]), (1, [0, -1]), (2, [1, 1])]
+    found = top_k_search(vectors(spark, asking), vectors(spark, rows), block_rows=100)
+    assert tuples(found) == sorted(brute_force(asking, rows, 5))
+
+
 def test_few_candidates_incomplete_rows_and_scores_beyond_doubles(spark):
     rows = [(1, [2**29 + 1, 1]), (2, [2**29 + 1, -3]), (3, [-1, 0])]
     table = vectors(spark, [*rows, (4, None), (5, [1, None]), (None, [9, 9])])
