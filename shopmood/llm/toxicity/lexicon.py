@@ -1,9 +1,9 @@
 """From text to the grammar's symbols, and learning which words insult."""
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.llm.ragged import Ragged, split_words
-from shopmood.llm.tasks import Batches, map_batches
+from shopmood.llm.ragged import Ragged, list_lengths, split_words
+from shopmood.llm.tasks import Batches, batch_column, map_batches
 from shopmood.llm.toxicity.grammar import Symbol
+from shopmood.sources.storage import Keep, small_table
 
 # Words with a fixed part in the grammar, in English, German, French and Spanish, and punctuation.
 FIXED_WORDS = {
@@ -44,8 +45,12 @@ MIN_PURITY, DOUBT = 0.6, 2
 # keep a share of their value for each stronger term in the same document.
 MOST_VOTES, MIN_VOTES, UNEXPLAINED_SHARE = 3, 1.5, 0.6
 
+# Candidates are fetched from Spark in portions of this size, as often as it takes. The size changes no result.
+TERMS_PER_FETCH, VOTES_PER_FETCH = 20_000, 1_000_000
+
 _FIXED = {word: symbol for symbol, words in FIXED_WORDS.items() for word in words.split()}
 _SINGLE_MARK = r"([^\pL\pN\pM']|^'|'$)"
+_VOTES = "term string, votes array<struct<family:long,given:double>>"
 
 
 @dataclass(frozen=True)
@@ -74,13 +79,14 @@ def tokenize(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     return numbers.expand(parts), tokens
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """Find the words and stems that explain why examples (``doc_id``, ``text``, ``toxic``) are toxic.
+def learn_lexicon(examples: DataFrame, keep: Keep) -> Lexicon:
+    """Find the words and stems that explain why examples (``text``, ``toxic``, ``family``, ``share``) are toxic.
 
-    Spark counts all words and keeps the ``max_terms`` purest terms. These are then taken up strongest first, and each
-    lowers the say of its documents, so that a rare word which merely stands near real insults is left out.
+    Spark counts all words and stores, with ``keep``, the votes for every term that is pure enough. These are then taken
+    up strongest first, and each lowers the say of its documents, so that a rare word which merely stands near real
+    insults is left out. Every example counts by its share, which makes a family of near copies one document.
     """
-    words = map_batches(examples, _count_words, "word string, toxic long, total long")
+    words = map_batches(examples, _count_words, "word string, toxic double, total double")
     words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("term")
@@ -90,57 +96,126 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     )
     # A stem that is mostly one word says nothing about others that happen to start alike.
     usable = terms.where((F.col("purity") >= MIN_PURITY) & (F.col("varied") | ~F.col("term").endswith("*")))
-    purest = usable.orderBy(F.desc("purity"), F.length("term").desc(), "term").limit(max_terms)
-    purity = dict(purest.select("term", "purity").collect())
-    if not purity:
-        return Lexicon()
-    find_votes = partial(_find_votes, terms=list(purity))
-    votes = map_batches(examples.where("toxic"), find_votes, "term long, doc_id long, votes long").toArrow()
-    return Lexicon({term: purity[term] for term in _explaining_terms(votes, purity)})
+    toxic = examples.where("toxic")
+    votes = map_batches(toxic, _find_votes, _VOTES).join(usable, "term").select("term", "purity", F.inline("votes"))
+    votes = votes.groupBy("term", "purity", "family").agg(F.sum("given").alias("given")).groupBy("term", "purity")
+    candidates = votes.agg(F.sort_array(F.collect_list(F.struct("family", "given"))).alias("votes"))
+    families = np.unique(toxic.select("family").toArrow()["family"].to_numpy())
+    return Lexicon(_explaining_terms(keep(candidates.where(F.size("votes") > 1)), families))
+
+
+class _Candidate(NamedTuple):
+    term: str
+    purity: float
+    voters: np.ndarray
+    given: np.ndarray
+
+
+class _Explanation:
+    """The terms chosen so far with their purity, and the say that they leave to each of the sorted ``families``."""
+
+    def __init__(self, families: np.ndarray):
+        self.chosen: dict[str, float] = {}
+        self._chosen_stems: set[str] = set()
+        self._families, self._say = families, np.ones(len(families))
+
+    def gains(self, votes: pa.Array, terms: pa.Array, purities: pa.Array) -> pa.Array:
+        return pa.array(map(self._gain, self._candidates(votes, terms, purities)), pa.float64())
+
+    def take_up(self, fetched: pa.Table, rival: tuple | None) -> None:
+        """Choose the best of the leading candidates, and go on while they rank before the best of all others."""
+        candidates = {each.term: each for batch in fetched.to_batches() for each in self._candidates(*batch.columns)}
+        queue = sorted(_rank(self._gain(each), each.purity, each.term) for each in candidates.values())
+        self._choose(candidates[heapq.heappop(queue)[-1]])
+        # Gains only fall, so a term whose fresh gain still leads the queue and the rival is the best.
+        while queue and (rival is None or queue[0] < rival):
+            earlier = heapq.heappop(queue)
+            candidate = candidates[earlier[-1]]
+            if (gain := self._gain(candidate)) < MIN_VOTES:
+                continue
+            if (fresh := _rank(gain, candidate.purity, candidate.term)) > earlier:
+                heapq.heappush(queue, fresh)
+            else:
+                self._choose(candidate)
+
+    def _candidates(self, votes: pa.Array, terms: pa.Array, purities: pa.Array) -> Iterator[_Candidate]:
+        families, counts = (column.to_numpy() for column in votes.flatten().flatten())
+        voters = Ragged.from_lengths(np.searchsorted(self._families, families), list_lengths(votes))
+        given = Ragged(counts, voters.offsets)
+        for row, (term, purity) in enumerate(zip(terms.to_pylist(), purities.to_pylist(), strict=True)):
+            yield _Candidate(term, purity, voters[row], given[row])
+
+    def _gain(self, candidate: _Candidate) -> float:
+        """A term gains nothing if it is chosen, is a stem of a chosen term, or begins with a chosen stem."""
+        term, purity, voters, given = candidate
+        if term in self._chosen_stems or any(each in self.chosen for each in (term, *_stems(term))):
+            return 0.0
+        return purity * float((given * self._say[voters]).sum())
+
+    def _choose(self, candidate: _Candidate) -> None:
+        self.chosen[candidate.term] = candidate.purity
+        self._chosen_stems.update(_stems(candidate.term))
+        self._say[candidate.voters] *= UNEXPLAINED_SHARE**candidate.given
 
 
 def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         rows, numbers, tokens = _distinct_tokens(batch["text"])
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        toxic, total = (np.bincount(some, minlength=len(tokens)) for some in (numbers[is_toxic], numbers))
+        shares = batch["share"].to_numpy()[rows]
+        toxic, total = (np.bincount(numbers, some, len(tokens)) for some in (shares * is_toxic, shares))
         is_free_word = (_places(tokens, list(_FIXED)) < 0) & pc.utf8_is_alnum(tokens).to_numpy(zero_copy_only=False)
         yield pa.record_batch({"word": tokens, "toxic": toxic, "total": total}).filter(is_free_word)
 
 
-def _find_votes(batches: Batches, terms: list[str]) -> Batches:
+def _find_votes(batches: Batches) -> Batches:
     for batch in batches:
         rows, numbers, tokens = _distinct_tokens(batch["text"])
-        found = _find_terms(tokens, terms)[:, numbers]
-        pairs, votes = np.unique((rows * len(terms) + found)[found >= 0], return_counts=True)
-        doc_ids = batch["doc_id"].take(pairs // len(terms))
-        yield pa.record_batch({"term": pairs % len(terms), "doc_id": doc_ids, "votes": np.minimum(votes, MOST_VOTES)})
-
-
-def _explaining_terms(votes: pa.Table, purity: dict[str, float]) -> list[str]:
-    votes, terms = votes.sort_by([("term", "ascending"), ("doc_id", "ascending")]), list(purity)
-    doc_ids, voters = np.unique(votes["doc_id"].to_numpy(), return_inverse=True)
-    documents = Ragged.from_lengths(voters, np.bincount(votes["term"].to_numpy(), minlength=len(terms)))
-    given = Ragged(votes["votes"].to_numpy(), documents.offsets)
-    say = np.ones(len(doc_ids))
-    # Gains only fall, so a term whose fresh gain still leads the queue is the best.
-    queue = [(-np.inf, number) for number in np.flatnonzero(documents.lengths > 1)]
-    chosen = []
-    while queue:
-        _, number = heapq.heappop(queue)
-        gain = purity[terms[number]] * (given[number] @ say[documents[number]])
-        if gain < MIN_VOTES or any(_overlap(terms[number], other) for other in chosen):
-            continue
-        if queue and (-gain, number) > queue[0]:
-            heapq.heappush(queue, (-gain, number))
-        else:
-            chosen.append(terms[number])
-            say[documents[number]] *= UNEXPLAINED_SHARE ** given[number]
-    return chosen
-
-
-def _overlap(one: str, other: str) -> bool:
-    return any(stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in ((one, other), (other, one)))
+        for terms in (tokens, *(_stem_terms(tokens, length) for length in STEM_LENGTHS)):
+            encoded = terms.dictionary_encode()
+            found = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[numbers]
+            pairs, counts = np.unique((found * len(batch) + rows)[found >= 0], return_counts=True)
+            owners, voters = np.divmod(pairs, len(batch))
+            given = np.minimum(counts, MOST_VOTES) * batch["share"].to_numpy()[voters]
+            votes = pa.record_batch({"family": batch["family"].take(voters), "given": given})
+            lengths = np.bincount(owners, minlength=len(encoded.dictionary))
+            by_term = Ragged.from_lengths(votes.to_struct_array(), lengths)
+            yield pa.record_batch({"term": encoded.dictionary, "votes": by_term.to_lists()})
+
+
+def _explaining_terms(candidates: DataFrame, families: np.ndarray) -> dict[str, float]:
+    """Let Spark rank all candidates by their current gain, and take up the leaders, until none has `MIN_VOTES`."""
+    explanation, columns = _Explanation(families), [F.col(name) for name in ("votes", "term", "purity")]
+    while True:
+        gain = batch_column(explanation.gains, "double", *columns)
+        ranked = candidates.select(gain.alias("gain"), "purity", "term", F.size("votes").alias("size"))
+        ranked = ranked.where(F.col("gain") >= MIN_VOTES)
+        ranked = ranked.orderBy(F.desc("gain"), F.desc("purity"), F.length("term").desc(), "term")
+        leaders = ranked.limit(TERMS_PER_FETCH + 1).collect()
+        if not leaders:
+            return explanation.chosen
+        sizes = np.cumsum([leader.size for leader in leaders[:TERMS_PER_FETCH]])
+        count = max(np.searchsorted(sizes, VOTES_PER_FETCH, "right"), 1)
+        wanted = small_table(candidates.sparkSession, [(leader.term,) for leader in leaders[:count]], "term string")
+        rival = next((_rank(other.gain, other.purity, other.term) for other in leaders[count:]), None)
+        explanation.take_up(candidates.join(F.broadcast(wanted), "term").select(*columns).toArrow(), rival)
+        if rival is None:
+            return explanation.chosen
+
+
+def _rank(gain: float, purity: float, term: str) -> tuple[float, float, int, str]:
+    return -gain, -purity, -len(term), term
+
+
+def _stems(term: str) -> list[str]:
+    word = term.removesuffix("*")
+    return [f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)]
+
+
+def _stem_terms(words: pa.Array, length: int) -> pa.Array:
+    """Each word's stem of that length; null for a shorter word."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
 def _distinct_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

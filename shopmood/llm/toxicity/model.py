@@ -12,6 +12,7 @@ from shopmood.llm.logistic import fit_logistic, sigmoid
 from shopmood.llm.ragged import Ragged, ranges
 from shopmood.llm.tables import plain_texts, stored_steps, text_or_empty
 from shopmood.llm.tasks import batch_column
+from shopmood.llm.toxicity.families import with_families
 from shopmood.llm.toxicity.grammar import TRIGGERS, GrammarWeights, Symbol, Transducer, build_grammar
 from shopmood.llm.toxicity.lexicon import Lexicon, learn_lexicon, tokenize
 
@@ -85,13 +86,13 @@ def fit_toxicity(
     label_column: str = "toxic",
     weights: GrammarWeights = GrammarWeights(),
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn insults, and how much evidence makes a document toxic, from ``labels`` of 0 and 1 for some ids.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id, and at most ``max_terms`` insults learned.
+    At most ``max_examples`` labels are used, chosen by a hash of the id. Any word of their texts may be learned.
     Labels that are null or match no document are ignored. An id or a text that comes again counts once, as toxic if
-    any of its labels is. Without labels the result is the model of the fixed words.
+    any of its labels is, and near copies of one label share the weight of one text. Without labels the result is the
+    model of the fixed words.
     """
     known = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label"))
     known = known.dropna().groupBy("doc_id").agg((F.max("label") > 0).alias("toxic"))
@@ -99,9 +100,10 @@ def fit_toxicity(
     labelled = plain_texts(docs, id_column, text_column).join(F.broadcast(sample), "doc_id")
     with stored_steps(docs.sparkSession) as keep:
         examples = keep(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
-        model = ToxicityModel(learn_lexicon(examples, max_terms), build_grammar(weights))
-        assessed = examples.select(F.col("toxic").cast("int"), toxicity("text", model).alias("found"))
-        cases = assessed.groupBy("toxic", "found.evidence", "found.words").count().toArrow()
+        examples = with_families(examples)
+        model = ToxicityModel(learn_lexicon(examples, keep), build_grammar(weights))
+        assessed = examples.select(F.col("toxic").cast("int"), "share", toxicity("text", model).alias("found"))
+        cases = assessed.groupBy("toxic", "found.evidence", "found.words").agg(F.sum("share").alias("count")).toArrow()
     cases = cases.sort_by([(name, "ascending") for name in cases.column_names])
     toxic, evidence, words, counts = (column.to_numpy() for column in cases.columns)
     calibration = fit_logistic(_features(evidence, words), toxic, counts, np.array(PRIOR_CALIBRATION), PRIOR_STIFFNESS)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopmood.llm import queries
-from shopmood.llm.toxicity import GrammarWeights, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from shopmood.llm.toxicity import GrammarWeights, ToxicityModel, drop_toxic, fit_toxicity, lexicon, score_toxicity
 from shopmood.llm.toxicity.grammar import Symbol, cascade
 from shopmood.sources.storage import small_table
 from tests.llm.corpus import documents, irregular_rows, prose
@@ -64,6 +64,45 @@ def test_learned_words_and_stems_carry_over_to_new_texts(spark):
     assert [found["score"] >= 0.5 for found in model.assess(pa.array(texts)).to_pylist()] == [True, True, False]
 
 
+def fit_beside_near_copies(spark, copies, words):
+    """Fit to short texts, every fifth of them rude, and to the near copies of one long rude text."""
+    generator, rows = random.Random(2), []
+    for doc_id in range(200):
+        rude = generator.choices(["grumpf", "zorgle", *(f"plonk{end}" for end in "abcdefgh")], k=3 * (doc_id % 5 == 0))
+        rows.append((doc_id, " ".join([prose(doc_id, 60), *rude])))
+    original = f"{prose(500, words)} You idiot."
+    rows += [(1000 + number, f"{original} Copy {number}") for number in range(copies)]
+    labels = [(doc_id, int(doc_id % 5 == 0 or doc_id >= 1000)) for doc_id, _ in rows]
+    return fit_toxicity(documents(spark, rows), small_table(spark, labels, "doc_id long, toxic int"))
+
+
+def test_near_copies_of_a_long_toxic_text_push_out_no_insult(spark):
+    model = fit_beside_near_copies(spark, copies=400, words=4000)
+    symbols, _ = model.lexicon.look_up(pa.array(["grumpf", "zorgle", "plonkz"]))
+    assert symbols.tolist() == [Symbol.INSULT] * 3
+    texts = [f"{prose(900, 50)} Zorgle, {prose(901, 9)} grumpf plonkz", prose(903, 60)]
+    assert [found["score"] >= 0.5 for found in model.assess(pa.array(texts)).to_pylist()] == [True, False]
+    single = fit_beside_near_copies(spark, copies=1, words=4000)
+    assert model.lexicon.learned == pytest.approx(single.lexicon.learned, rel=1e-3)
+    assert model.calibration == pytest.approx(single.calibration, rel=1e-3)
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    insults = [f"{zlib.crc32(str(number).encode()):08x}" for number in range(2500)]
+    docs = documents(spark, enumerate(f"{other} {insult}" for insult in insults for other in ("you", "such", "total")))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "1 AS toxic"))
+    assert set(model.lexicon.look_up(pa.array(insults))[0]) == {Symbol.INSULT}
+
+
+@pytest.mark.parametrize(("setting", "size"), [("TERMS_PER_FETCH", 3), ("VOTES_PER_FETCH", 1)])
+def test_the_size_of_a_fetch_changes_no_model(spark, monkeypatch, setting, size):
+    at_once = fit_beside_near_copies(spark, copies=8, words=100)
+    monkeypatch.setattr(lexicon, setting, size)
+    in_portions = fit_beside_near_copies(spark, copies=8, words=100)
+    assert len(at_once.lexicon.learned) >= 3
+    assert in_portions == at_once and list(in_portions.lexicon.learned) == list(at_once.lexicon.learned)
+
+
 def test_held_out_accuracy_without_held_out_labels(spark, tmp_path):
     folder = sample_folder("sf0.01")
     labels = read_rows(folder, "labels")
