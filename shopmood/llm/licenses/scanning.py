@@ -2,7 +2,8 @@
 
 Blocks around legal words are compressed once with each template as a raw zstandard dictionary. Templates are ranked
 by the bytes that they save, and the best are then aligned with the block word by word, because a single word such as
-"not" or a version number hardly changes a size but does change the license.
+"not" or a version number hardly changes a size but does change the license. Fillers such as "the" do the opposite,
+so they are left out of both templates and blocks.
 """
 
 import re
@@ -18,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.llm.licenses.templates import DECISIVE_WORDS, SYNONYMS, TEMPLATES, TERMS, Template
+from shopmood.llm.licenses.templates import DECISIVE_WORDS, FILLERS, SYNONYMS, TEMPLATES, TERMS, Template
 from shopmood.llm.tables import text_or_empty
 from shopmood.llm.tasks import batch_column
 
@@ -28,12 +29,15 @@ CUES = (
 )
 
 # A template is aligned if it saves this share of what it saves on itself, and confirmed if no more than this share of
-# its words is missing or added.
+# its words is missing or added. Fillers count as neither.
 MIN_SAVING, MAX_DIFFERENCE = 0.3, 0.15
 
 # A passage may be longer than its template by this many words on each side of its longest exact run.
 MAX_GAP = 12
 
+# A template of up to this many words takes no filler, which would make plain prose of it: "all the rights reserved".
+SET_PHRASE_WORDS = 3
+
 # Characters that a word may take up on average, however it is indented or marked as a comment.
 _ROOM_PER_WORD = 12
 
@@ -44,6 +48,8 @@ _MATCHES_ONLY = zstandard.ZstdCompressionParameters(
 
 _CUE = re.compile(CUES, re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_FILLERS = [filler.split() for filler in FILLERS]
+_FILLER_STARTS = {filler[0] for filler in _FILLERS}
 _WORDS = pa.list_(pa.string())
 _NOTICES = pa.list_(
     pa.struct(
@@ -70,12 +76,23 @@ class Notice(NamedTuple):
     added: list[str]
 
 
+class _Match(NamedTuple):
+    """A passage, among words without fillers, that template ``number`` fits."""
+
+    start: int
+    end: int
+    number: int
+    agreement: int
+    saving: float
+
+
 def license_notices(text: Column | str, templates: Sequence[Template] = TEMPLATES) -> Column:
     """The notices of a text in order; none for a null or empty one.
 
     Each has ``start`` and exclusive ``end`` in code points, ``license``, ``terms``, the relative ``saving`` and the
-    words that are ``missing`` or ``added``. Case, punctuation and line breaks do not count. Where several templates
-    fit one passage, that with the most agreeing words wins, then the greater saving.
+    words that are ``missing`` or ``added``. Case, punctuation and line breaks do not count. Fillers such as "the" and
+    "terms of" are listed among the differences, but speak only against a set phrase of up to three words. Where
+    several templates fit one passage, that with the most agreeing words wins, then the greater saving.
     """
     for template in templates:
         if template.terms not in TERMS or not _CUE.search(template.wording):
@@ -107,25 +124,37 @@ class Scanner:
 
     def __init__(self, templates: Sequence[Template]):
         self._templates = templates
-        self._wordings = [_plain_words(_WORD.findall(template.wording)) for template in templates]
+        self._whole_wordings = [_plain_words(_WORD.findall(template.wording)) for template in templates]
+        self._wordings = [_without_fillers(words) for words in self._whole_wordings]
         self._plain = _compressor(None)
         self._compressors = [_compressor(_as_bytes(words)) for words in self._wordings]
         self._full_savings = [max(*self._savings(words, [n]), 1) for n, words in enumerate(self._wordings)]
         # In a long block, noise would drown the few bytes that a short wording saves. So blocks come in sizes.
         self._by_reach = defaultdict(list)
-        for number, words in enumerate(self._wordings):
+        for number, words in enumerate(self._whole_wordings):
             self._by_reach[2 ** (len(words) + MAX_GAP).bit_length()].append(number)
 
     def notices(self, text: str) -> list[Notice]:
         found = []
         for start, end in self._regions(text):
             tokens = list(_WORD.finditer(text, start, end))
-            for notice in self._search(_plain_words([token[0] for token in tokens])):
-                found.append(notice._replace(start=tokens[notice.start].start(), end=tokens[notice.end - 1].end()))
+            words = _plain_words([token[0] for token in tokens])
+            places = _telling_places(words)
+            for match in self._search([words[place] for place in places]):
+                template, wording = self._templates[match.number], self._whole_wordings[match.number]
+                first, last = _with_outer_fillers(wording, words, places[match.start], places[match.end - 1])
+                missing, added = _differences(wording, words[first : last + 1])
+                if added and len(wording) <= SET_PHRASE_WORDS:
+                    continue
+                span = tokens[first].start(), tokens[last].end()
+                found.append(Notice(*span, template.license, template.terms, match.saving, missing, added))
         return sorted(found)
 
     def rank(self, block: list[str], numbers: Sequence[int]) -> list[tuple[float, int]]:
         """The relative savings and numbers of those templates that shrink a block enough, best first."""
+        return self._rank(_without_fillers(block), numbers)
+
+    def _rank(self, block: list[str], numbers: Sequence[int]) -> list[tuple[float, int]]:
         savings = zip(self._savings(block, numbers), numbers, strict=True)
         shares = [(saved / self._full_savings[number], number) for saved, number in savings]
         return sorted((share for share in shares if share[0] >= MIN_SAVING), key=lambda share: -share[0])
@@ -138,27 +167,28 @@ class Scanner:
             regions[-1][1] = cue.end() + reach
         return regions
 
-    def _search(self, words: list[str]) -> Iterator[Notice]:
+    def _search(self, words: list[str]) -> Iterator[_Match]:
         cues = set(filter(_CUE.search, set(words)))
         for place, word in enumerate(words):
-            if word in cues and (notice := max(self._confirmed(words, place), key=_agreement, default=None)):
-                words[notice.start : notice.end] = [""] * (notice.end - notice.start)
-                yield notice
+            if word in cues and (match := max(self._confirmed(words, place), key=_merit, default=None)):
+                words[match.start : match.end] = [""] * (match.end - match.start)
+                yield match
 
-    def _confirmed(self, words: list[str], cue: int) -> Iterator[Notice]:
+    def _confirmed(self, words: list[str], cue: int) -> Iterator[_Match]:
         """The notices that the word at ``cue`` could be part of."""
         for reach, numbers in self._by_reach.items():
             low = max(cue - reach, 0)
             block = words[low : cue + reach]
             present = set(block)
-            for saving, number in self.rank(block, numbers):
-                wording, template = self._wordings[number], self._templates[number]
-                if sum(word not in present for word in wording) > MAX_DIFFERENCE * len(wording):
+            for saving, number in self._rank(block, numbers):
+                wording, allowed = self._wordings[number], MAX_DIFFERENCE * len(self._whole_wordings[number])
+                if sum(word not in present for word in wording) > allowed:
                     continue
                 for start, end, missing, added in _alignments(wording, block):
                     denied = "not" in block[max(start - 1, 0) : start]
-                    if start <= cue - low < end and _is_harmless(wording, missing, added) and not denied:
-                        yield Notice(low + start, low + end, template.license, template.terms, saving, missing, added)
+                    if start <= cue - low < end and _is_harmless(missing, added, allowed) and not denied:
+                        agreement = end - start - 2 * len(added) - len(missing)
+                        yield _Match(low + start, low + end, number, agreement, saving)
 
     def _savings(self, words: list[str], numbers: Sequence[int]) -> list[int]:
         data = _as_bytes(words)
@@ -195,13 +225,46 @@ def _alignments(wording: list[str], block: list[str]) -> Iterator[tuple[int, int
         block[anchor.b : anchor.b + anchor.size] = [""] * anchor.size
 
 
-def _is_harmless(wording: list[str], missing: list[str], added: list[str]) -> bool:
-    few = len(missing) + len(added) <= MAX_DIFFERENCE * len(wording)
+def _is_harmless(missing: list[str], added: list[str], allowed: float) -> bool:
+    few = len(missing) + len(added) <= allowed
     return few and DECISIVE_WORDS.isdisjoint(missing + added) and not any(word[0].isdigit() for word in missing)
 
 
-def _agreement(notice: Notice) -> tuple[int, float]:
-    return notice.end - notice.start - 2 * len(notice.added) - len(notice.missing), notice.saving
+def _merit(match: _Match) -> tuple[int, float]:
+    return match.agreement, match.saving
+
+
+def _differences(wording: list[str], passage: list[str]) -> tuple[list[str], list[str]]:
+    """The missing and the added words."""
+    edits = SequenceMatcher(None, wording, passage, autojunk=False).get_opcodes()
+    changes = [edit[1:] for edit in edits if edit[0] != "equal"]
+    missing = [word for first, last, _, _ in changes for word in wording[first:last]]
+    return missing, [word for _, _, first, last in changes for word in passage[first:last]]
+
+
+def _telling_places(words: list[str]) -> list[int]:
+    """The places of the words that are part of no filler."""
+    skipped = set()
+    for place in (place for place, word in enumerate(words) if word in _FILLER_STARTS):
+        for filler in _FILLERS:
+            if words[place : place + len(filler)] == filler:
+                skipped.update(range(place, place + len(filler)))
+    return [place for place in range(len(words)) if place not in skipped]
+
+
+def _without_fillers(words: list[str]) -> list[str]:
+    return [words[place] for place in _telling_places(words)]
+
+
+def _with_outer_fillers(wording: list[str], words: list[str], first: int, last: int) -> tuple[int, int]:
+    """Widen a passage by the fillers that its wording begins or ends with, where the text has them too."""
+    places = _telling_places(wording)
+    opening, closing = wording[: places[0]], wording[places[-1] + 1 :]
+    if words[max(first - len(opening), 0) : first] == opening:
+        first -= len(opening)
+    if words[last + 1 : last + 1 + len(closing)] == closing:
+        last += len(closing)
+    return first, last
 
 
 def _plain_words(words: list[str]) -> list[str]:

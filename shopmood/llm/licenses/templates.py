@@ -100,6 +100,9 @@ SYNONYMS = {
     "released": "licensed",
 }
 
+# Phrases that notices put in or leave out without meaning anything else.
+FILLERS = ("a", "an", "the", "terms of", "terms and conditions of")
+
 # Words that turn one license into another, or into its opposite, when they come or go.
 DECISIVE_WORDS = frozenset(
     """affero commercial except forbidden lesser nc nd neither never no noderivatives non noncommercial not only

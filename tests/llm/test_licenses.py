@@ -43,6 +43,35 @@ def test_differences_in_wording_are_reported_with_the_span():
     assert (notice.license, notice.missing, notice.added) == ("MIT", ["person"], ["friendly", "user"])
 
 
+@pytest.mark.parametrize(
+    ("line", "name", "missing", "added"),
+    [
+        ("Licensed under the terms of the MIT License", "MIT", [], ["of", "terms", "the"]),
+        ("Released under MIT License", "MIT", ["the"], []),
+        ("Available under an ISC license", "ISC", ["the"], ["an"]),
+        ("Licensed under the CC BY-NC 4.0", "CC-BY-NC-4.0", [], ["the"]),
+    ],
+)
+def test_fillers_are_reported_but_lose_no_notice(line, name, missing, added):
+    (notice,) = SCANNER.notices(f"The intro. {line}. The end")
+    assert (notice.start, notice.end) == (11, 11 + len(line))
+    assert (notice.license, notice.missing, sorted(notice.added)) == (name, missing, added)
+
+
+@pytest.mark.parametrize("filler", ["", "the terms of the", "the terms and conditions of the"])
+def test_every_named_license_is_told_from_its_relatives_with_other_fillers(filler):
+    for template in TEMPLATES:
+        if template.wording.startswith("Licensed under "):
+            name = template.wording.removeprefix("Licensed under ").removeprefix("the ").removeprefix("a ")
+            assert licenses(f"{prose(1, 99)} Distributed under {filler} {name}. {prose(2, 99)}") == [template.license]
+
+
+def test_a_notice_spans_the_fillers_at_the_ends_of_its_template():
+    own = Template("Harbour", "restricted", "The copyright stays with Harbour Club A")
+    (notice,) = Scanner([own]).notices(f"Note: {own.wording}.")
+    assert (notice.start, notice.end, notice.missing, notice.added) == (6, 6 + len(own.wording), [], [])
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -50,6 +79,10 @@ def test_differences_in_wording_are_reported_with_the_span():
         MIT[: len(MIT) // 2],
         "Licensed under the GNU General Public License, version 4",
         "This is not licensed under the MIT License",
+        "This is not distributed under the terms of the MIT License",
+        "Distributed under the terms of the GNU General Public License, version 4",
+        "Licensed under the terms of the License",
+        "They enjoy all the rights reserved for members",
         "He lost his driving license and all his rights",
     ],
 )
