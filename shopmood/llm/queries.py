@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmood.llm.audit import QUALITY_FILTERS, audit_orders, count_masks, flag_documents
+from shopmood.llm.embeddings import find_near_vectors
 from shopmood.llm.exact_dedup import find_exact_copies
+from shopmood.llm.fill_in_middle import LINES, move_middles, restored_text
 from shopmood.llm.jaccard import find_near_copies
 from shopmood.llm.licenses import scan_licenses
 from shopmood.llm.packing import pack_documents
@@ -118,6 +121,25 @@ def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return sampled.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "lossless", "piece_ids")
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines as a fill-in-the-middle example, with digests of it and of the restored text."""
+    examples = move_middles(read_table(spark, data_dir, "documents"), unit=LINES, percent=100, spm_percent=50, seed=7)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, what each of the five quality filters removes at its place in each of their 120 orders."""
+    flags = flag_documents(read_table(spark, data_dir, "documents"), QUALITY_FILTERS)
+    audit = audit_orders(count_masks(flags, read_table(spark, data_dir, "labels")), list(QUALITY_FILTERS))
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label with a cosine of at least 0.98."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a model may learn from."""
     return read_table(spark, data_dir, "labels").where(~_is_held_out())

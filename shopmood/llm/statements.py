@@ -1,4 +1,4 @@
-"""DuckDB SQL that states by brute force what four of the queries return. The tests hold the queries to it."""
+"""DuckDB SQL that states by brute force what seven of the queries return. The tests hold the queries to it."""
 
 EXACT_COPIES = r"""
 WITH hashed AS (
@@ -76,3 +76,84 @@ SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM lin
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+MOVED_MIDDLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256('7:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           coalesce(array_to_string(lines[1:a], ''), '') AS head,
+           coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+           coalesce(array_to_string(lines[b + 1:n], ''), '') AS tail,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+FILTER_ORDERS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), beginnings(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM beginnings JOIN letters ON NOT contains(filter_order, letter)
+), worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, quality, toxic,
+           if(len(words) < 100, 'A', '') || if(100 * len(list_distinct(words)) < 80 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 10 * length(whole), 'C', '')
+           || if(regexp_matches(whole, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '') AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)
+), followed AS (
+    SELECT *, coalesce(list_min([place FOR place IN [1, 2, 3, 4, 5] IF contains(failed, filter_order[place])]), 6) AS gone
+    FROM judged, beginnings
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INTEGER AS step,
+           count(*) FILTER (gone > step) AS kept,
+           count(*) FILTER (gone = step) AS removed,
+           count(*) FILTER (gone < step AND contains(failed, filter_order[step])) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (gone = step AND quality = 1) AS good_lost,
+           count(*) FILTER (gone = step AND toxic = 1) AS toxic_lost
+    FROM followed, range(1, 6) AS steps(step)
+    GROUP BY part, filter_order, step
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""
+
+COSINE_COMPONENTS = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), pairs AS MATERIALIZED (
+    SELECT x.vec_id AS a, y.vec_id AS b, list_cosine_similarity(x.vector, y.vector) AS cosine
+    FROM vectors x JOIN vectors y ON x.label = y.label AND len(x.vector) = len(y.vector) AND x.vec_id != y.vec_id
+), links AS (
+    SELECT a, b FROM pairs WHERE cosine >= 0.98
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT vec_id, b FROM reached JOIN links ON other = a
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+       vec_id = component_id AS kept
+FROM reached
+GROUP BY vec_id
+"""

@@ -49,7 +49,7 @@ def irregular_rows() -> list[tuple]:
 
 def stated(folder: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "pages"):
+    for name in ("documents", "embeddings", "labels", "pages"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return connection.sql(sql).to_arrow_table()
 
