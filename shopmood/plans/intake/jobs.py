@@ -6,7 +6,8 @@ from shopmood.intake import deliveries, ingest
 from shopmood.operators.cleaning import parse_times
 from shopmood.plans.inputs import output_folder
 from shopmood.reports.logs import severity_counts
-from shopmood.sources.catalog import read_table
+from shopmood.sources.catalog import plain_folder, read_table
+from shopmood.sources.folders import drop_folder_line_counts, drop_folder_manifest
 from shopmood.sources.schemas import DELIVERIES, ORDERS, REVIEWS, RUN_LOG
 from shopmood.sources.storage import store
 
@@ -35,7 +36,10 @@ def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record each file's current size, time and MD5 digest as JSON."""
-    manifest = deliveries.file_manifest(read_table(spark, data_dir, DELIVERIES))
+    if folder := plain_folder(spark, data_dir, DELIVERIES):
+        manifest = drop_folder_manifest(spark, folder)
+    else:
+        manifest = deliveries.file_manifest(read_table(spark, data_dir, DELIVERIES))
     path = f"{output_folder(spark, output_dir)}/manifest.json"
     # The default format would drop microseconds.
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -50,6 +54,8 @@ def file_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a quick size overview: the physical lines of each CSV file, less the header."""
+    if folder := plain_folder(spark, data_dir, DELIVERIES):
+        return drop_folder_line_counts(spark, folder)
     return deliveries.file_line_counts(read_table(spark, data_dir, DELIVERIES))
 
 

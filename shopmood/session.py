@@ -1,7 +1,9 @@
 """Creating a Spark session and running independent actions on it side by side."""
 
+import os
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a session like another but for some settings, so that no other thread sees them."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where this process found it, besides what they are sent."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def session_of(tables: Mapping[Hashable, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 

@@ -1,17 +1,20 @@
 """The marketplace tables as one catalog, from a folder of Parquet tables or of CSV exports."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import TypeVar
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.session import run_together, session_of
 from shopmood.sources.csv_files import read_export, write_csv
 from shopmood.sources.folders import FOLDER_READERS
 from shopmood.sources.schemas import SCHEMAS, SOURCE_TABLES
-from shopmood.sources.storage import exists, materialize
+from shopmood.sources.storage import FileStatus, Keep, exists, file_status, files_below
 
 log = logging.getLogger(__name__)
 
@@ -23,20 +26,40 @@ class TableError(RuntimeError):
     """A step failed for one table of a catalog."""
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<name>.parquet``, else ``<name>.csv``, else for deliveries and logs the plain files in ``<name>``.
+def find_table(spark: SparkSession, folder: str, name: str) -> FileStatus:
+    """Find ``<name>.parquet``, else ``<name>.csv``, else for deliveries and logs a folder ``<name>`` of plain files."""
+    for entry in (f"{name}.parquet", f"{name}.csv", *([name] if name in FOLDER_READERS else [])):
+        if found := file_status(spark, f"{folder}/{entry}"):
+            return found
+    raise FileNotFoundError(f"{folder} holds no table {name}: neither {name}.parquet nor {name}.csv")
 
-    An export is converted to Parquet first: CSV with quoted line breaks cannot be split or pruned, so it is
-    parsed only once.
-    """
-    path = f"{folder}/{name}"
-    if exists(spark, f"{path}.parquet"):
-        return spark.read.parquet(f"{path}.parquet")
-    if exists(spark, f"{path}.csv"):
-        return materialize(read_export(spark, f"{path}.csv", SCHEMAS[name]))
-    if name in FOLDER_READERS and exists(spark, path):
+
+def read_table(spark: SparkSession, folder: str, name: str, keep: Keep | None = None) -> DataFrame:
+    """Open what `find_table` finds. An export is stored as Parquet first, so that it is parsed only once."""
+    path = f"{folder}/{find_table(spark, folder, name).name}"
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    if not path.endswith(".csv"):
         return FOLDER_READERS[name](spark, path)
-    raise FileNotFoundError(f"{folder} holds no table {name}")
+    try:
+        return read_export(spark, path, SCHEMAS[name], keep)
+    except PySparkException as error:
+        raise ValueError(f"{path} is unreadable: {error}") from error
+
+
+def plain_folder(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Give the path of the deliveries or logs if they are a folder of plain files rather than a table."""
+    return f"{folder}/{name}" if find_table(spark, folder, name).name == name else None
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> list[FileStatus]:
+    """Describe the files of a table, by their paths within the folder."""
+    return files_below(spark, folder, find_table(spark, folder, name))
+
+
+def files_identity(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """Digest the names, sizes and times of some tables' files. Take it before reading them, so no change is missed."""
+    return hashlib.sha256(json.dumps([table_files(spark, folder, name) for name in names]).encode()).hexdigest()
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
@@ -53,13 +76,14 @@ def load_catalog(
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Return the tables and their row counts, or fail if any is absent, unreadable or unlike its schema."""
     tables = read_catalog(spark, folder, names)
+    return tables, for_each_table(spark, tables, lambda name: count_checked(tables[name], name), "load")
 
-    def count_rows(name: str) -> int:
-        rows = tables[name].selectExpr(*SCHEMAS[name].names).to(SCHEMAS[name]).count()
-        log.info("Loaded %s: %d rows", name, rows)
-        return rows
 
-    return tables, for_each_table(spark, tables, count_rows, "load")
+def count_checked(table: DataFrame, name: str) -> int:
+    """Count and log a table's rows, or fail if it lacks a declared column or has one of the wrong type."""
+    rows = table.selectExpr(*SCHEMAS[name].names).to(SCHEMAS[name]).count()
+    log.info("Loaded %s: %d rows", name, rows)
+    return rows
 
 
 def export_catalog(tables: Catalog, folder: str) -> None:

@@ -1,13 +1,14 @@
 """Headed RFC 4180 CSV files."""
 
-import csv
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from shopmood.functions.text import null_if_missing, quoted, strip
+from shopmood.sources.csv_splits import read_header, read_records
+from shopmood.sources.storage import Keep
 
 # Quotes are escaped by doubling, and padding belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,30 +27,34 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote with the same values and types, telling empty text from null."""
+    """Read what `write_csv` wrote with the same values and types, telling empty text from null.
+
+    Each of its files was written by one task, so none needs splitting.
+    """
     # With the default null marker, a quoted empty field would be null too. U+FFFF is not a character.
     return spark.read.options(**_STRICT_READING).csv(path, schema, lineSep="\n", nullValue="\uffff")
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: StructType, stream: DataStreamReader | None = None
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, keep: Keep | None = None
 ) -> DataFrame:
-    """Read another system's CSV export, a file or a folder of like files, with declared column types.
+    """Parse and store another system's CSV export with declared column types: a file, or a folder or list of like ones.
 
-    The header may start with a byte-order mark, use any case and order, and name further columns, which pass
-    through as text. Missing-value words are null, as are times that cannot be read. An integer may be written like
-    ``5.0``. An absent column fails at once; a record of the wrong length or a garbled number fails when it is read.
-    With ``stream``, a folder is followed, and may still be empty.
+    However large a file is, all tasks share it. The header may start with a byte-order mark, use any case and order,
+    and name further columns, which pass through as text. Missing-value words are null, as are times that cannot be
+    read. An integer may be written like ``5.0``. An absent column, a record of the wrong length, a garbled number,
+    bytes that are not UTF-8 and a quote that never closes are errors.
     """
-    names, line_end = _header(spark, path, schema.names if stream else None)
+    paths = [path] if isinstance(path, str) else path
+    names = read_header(spark, paths)
+    if names is None:
+        raise ValueError(f"{path} has no header")
     absent = [name for name in schema.names if name not in names]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    text_schema = StructType([StructField(name, StringType()) for name in names])
-    # Left to detect the line end itself, Spark would also turn a CRLF inside a quoted field into LF.
-    texts = (stream or spark.read).options(**_STRICT_READING).csv(path, text_schema, lineSep=line_end)
-    present = texts.withColumns({name: null_if_missing(F.col(quoted(name))) for name in names})
-    return present.withColumns({field.name: _typed(field) for field in schema if field.dataType != StringType()})
+    typed = {field.name: _typed(field) for field in schema if field.dataType != StringType()}
+    columns = [(typed[name] if name in typed else null_if_missing(F.col(quoted(name)))).alias(name) for name in names]
+    return read_records(spark, paths, names, columns, keep)
 
 
 def _typed(field: StructField) -> Column:
@@ -62,13 +67,3 @@ def _typed(field: StructField) -> Column:
         value = F.coalesce(value, F.when(exact == F.floor(exact), exact.try_cast("bigint")))
     complaint = F.concat(F.lit(f"Column {field.name} needs a {field.dataType.simpleString()} but holds "), text)
     return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
-
-
-def _header(spark: SparkSession, path: str, default: list[str] | None) -> tuple[list[str], str]:
-    first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    if first is None and default:
-        return default, "\n"
-    if first is None:
-        raise ValueError(f"{path} has no header")
-    line = first.value.removeprefix("\ufeff")
-    return [name.lower() for name in next(csv.reader([line]))], "\r\n" if line.endswith("\r") else "\n"

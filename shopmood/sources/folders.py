@@ -1,13 +1,16 @@
 """Folders of plain files, read as the tables of deliveries and of log lines."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopmood.sources.file_bytes import digest_files, file_table
 from shopmood.sources.schemas import DELIVERIES, FEEDS, RUN_LOG
-from shopmood.sources.storage import FileStatus, list_files, small_table
+from shopmood.sources.storage import FileStatus, list_files, literal_paths, small_table
+
+# Spark gives a file's name as in a URI, where a plus is just a plus.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus] | None = None) -> DataFrame:
@@ -24,14 +27,28 @@ def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus
     files = filled.union(empty.select("path", F.timestamp_millis("ms"), F.lit(b"")))
     name = F.substring_index("path", "/", -1)
     return files.select(
-        F.xxhash64(name, "modificationTime", "content").alias("delivery_id"),
-        name.alias("file_name"),
-        F.regexp_substr(name, F.lit(f"^(?:{'|'.join(FEEDS)})")).alias("feed"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
+        *_as_delivery(name, F.unix_millis("modificationTime"), F.md5("content")),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def drop_folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Give `file_manifest` for a folder whose files may be of any size and hold any bytes."""
+    files = digest_files(spark, folder, list_files(spark, folder))
+    deliveries = files.select(*_as_delivery(*map(F.col, ("name", "modified_ms", "md5"))), "size", "md5")
+    return deliveries.selectExpr("file_name", "delivery_id", "modified_at", "size AS size_bytes", "md5")
+
+
+def drop_folder_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Give `file_line_counts` for a folder, adding up each file's splits. A file that is not UTF-8 gets null."""
+    files = [file for file in list_files(spark, folder) if file.name.endswith(".csv")]
+    lines = spark.read.text(literal_paths(folder, files)).select(F.expr(f"{_FILE_NAME} AS name"), "value")
+    counts = lines.groupBy("name").agg(F.count("*").alias("lines"), F.every(F.is_valid_utf8("value")).alias("is_text"))
+    # Spark finds no line in a file that holds just a byte-order mark.
+    data_lines = "if(is_text IS FALSE, NULL, coalesce(lines, bigint(size > 0)) - 1) AS data_lines"
+    return file_table(spark, files).join(counts, "name", "left").selectExpr("name AS file_name", data_lines)
+
+
 def read_log_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus] | None = None) -> DataFrame:
     """Read log files, or ``only`` some, as lines whose ``line_id`` rises within each log, with gaps.
 
@@ -39,7 +56,7 @@ def read_log_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus]
     number within the block keeps the order without bringing the log into one task.
     """
     lines = spark.read.text(_paths(folder, only)).selectExpr(
-        "_metadata.file_name AS log_name",
+        f"{_FILE_NAME} AS log_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line",
@@ -51,8 +68,14 @@ def read_log_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus]
 FOLDER_READERS = {DELIVERIES: read_drop_folder, RUN_LOG: read_log_folder}
 
 
+def _as_delivery(name: Column, modified_ms: Column, md5: Column) -> list[Column]:
+    return [
+        F.xxhash64(name, modified_ms, md5).alias("delivery_id"),
+        name.alias("file_name"),
+        F.regexp_substr(name, F.lit(f"^(?:{'|'.join(FEEDS)})")).alias("feed"),
+        F.timestamp_add("MILLISECOND", modified_ms, F.expr("TIMESTAMP_NTZ '1970-01-01'")).alias("modified_at"),
+    ]
+
+
 def _paths(folder: str, only: Sequence[FileStatus] | None) -> list[str]:
-    if only is None:
-        return [folder]
-    # Spark takes a path for a pattern.
-    return [f"{folder}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.name) for file in only]
+    return [folder] if only is None else literal_paths(folder, only)

@@ -1,10 +1,11 @@
 """Parquet tables that change all at once or not at all."""
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmood.sources.storage import file_status, list_names, store, store_all, touch
+from shopmood.sources.storage import file_status, list_names, read_json, store, store_all, touch, write_json
 
 
 class Snapshots:
@@ -28,11 +29,20 @@ class Snapshots:
         marker = file_status(self._spark, f"{self.folder}/published/{self.latest()}")
         return marker and marker.modified_ms
 
-    def read(self, name: str) -> DataFrame | None:
-        """Give a table of the newest version, or None before the first."""
-        version = self.latest()
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+        """Give a table of a version, by default the newest; None before the first."""
+        version = self.latest() if version is None else version
         return self._spark.read.parquet(f"{self.folder}/version-{version}/{name}.parquet") if version >= 0 else None
 
+    def read_note(self, name: str, version: int | None = None) -> Any:
+        """Like `read`, for a small record that `write_note` left beside the tables."""
+        version = self.latest() if version is None else version
+        return read_json(self._spark, f"{self.folder}/version-{version}/{name}.json") if version >= 0 else None
+
+    def write_note(self, version: int, name: str, value: Any) -> None:
+        self._require_unpublished(version)
+        write_json(self._spark, f"{self.folder}/version-{version}/{name}.json", value)
+
     def write(self, version: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write tables of a version that is not yet published, and return the written rows."""
         self._require_unpublished(version)
@@ -61,6 +71,12 @@ class Snapshots:
     def publish(self, version: int) -> None:
         touch(self._spark, f"{self.folder}/published/{version}")
 
+    def publish_note(self, name: str, value: Any) -> None:
+        """Publish a new version that holds just one small record."""
+        version = self.latest() + 1
+        self.write_note(version, name, value)
+        self.publish(version)
+
     def _require_unpublished(self, version: int) -> None:
         if version <= self.latest():
             raise ValueError(f"Version {version} of {self.folder} is already published")

@@ -4,12 +4,14 @@ Intermediate results are written as Parquet below the folder named by ``spark.ch
 table cuts the lineage, outlives any executor, and tells the optimizer its true size.
 """
 
+import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -68,10 +70,10 @@ def store_all(
     return run_together(spark, {name: partial(store, tables[name], path, spark) for name, path in paths.items()})
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and keep it on shared storage until the application ends."""
+def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a table once and `store` it on shared storage until the application ends."""
     folder = fresh_folder(table.sparkSession, "table")
-    stored = store(table, folder, **_SHORT_LIVED)
+    stored = store(table, folder, spark, **_SHORT_LIVED)
     files, path = _locate(table.sparkSession, folder)
     files.deleteOnExit(path)
     return stored
@@ -125,6 +127,34 @@ def list_files(spark: SparkSession, folder: str) -> list[FileStatus]:
     return [file for file in map(_described, files.listStatus(path)) if not file.is_folder and file.name[0] not in "_."]
 
 
+def files_below(spark: SparkSession, folder: str, entry: FileStatus) -> list[FileStatus]:
+    """Describe the files at any depth of a folder's entry, or the entry itself, by their paths within the folder."""
+    if not entry.is_folder:
+        return [entry]
+    files, path = _locate(spark, f"{folder}/{entry.name}")
+    inner = sorted(each for each in map(_described, files.listStatus(path)) if each.name[0] not in "_.")
+    named = (each._replace(name=f"{entry.name}/{each.name}") for each in inner)
+    return [file for each in named for file in files_below(spark, folder, each)]
+
+
+def literal_paths(folder: str, files: Iterable[FileStatus]) -> list[str]:
+    """Spell out files of a folder for Spark's readers, which take a path for a pattern."""
+    return [f"{folder}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.name) for file in files]
+
+
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Write a small record, such as a job's progress, without a Spark job. It replaces an earlier one."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, True)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     files, path = _locate(spark, location)
