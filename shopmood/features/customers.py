@@ -128,8 +128,12 @@ def stored_features(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) ->
 
 def fill_features(features: DataFrame, fitted_on: DataFrame | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """Turn customer features into master rows by filling each numeric gap with its column's median."""
-    columns = [name for name in columns_of_type(features, DoubleType) if name not in (*exclude, *_NEVER_MISSING)]
-    return fill_with_medians(features, columns, fitted_on)
+    return fill_with_medians(features, [name for name in fillable_columns(features) if name not in exclude], fitted_on)
+
+
+def fillable_columns(features: DataFrame) -> list[str]:
+    """Name the customer features that can have gaps."""
+    return [name for name in columns_of_type(features, DoubleType) if name not in _NEVER_MISSING]
 
 
 def master_table(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:

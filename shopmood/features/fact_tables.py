@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from shopmood.features.assortment import PRODUCT_SIZE_COLUMNS, SELLER_INPUTS, product_features, seller_features
 from shopmood.features.facts import (
     DELIVERY_FEATURES,
+    IDENTIFIERS,
     OrderSizes,
     attach_lookups,
     clean_for_joins,
@@ -15,9 +16,10 @@ from shopmood.features.facts import (
     largest_orders,
     with_delivery_times,
 )
-from shopmood.features.keys import HotKeys, repeated_cleaned_keys
+from shopmood.features.keys import HotKeys, hot_join_keys, repeated_cleaned_keys
 from shopmood.features.payments import PAYMENT_INPUTS, payment_features, payment_mix
 from shopmood.features.weighted_fact import NEEDED_COLUMNS, WeightedFact
+from shopmood.operators.cleaning import clean_table
 from shopmood.session import run_together, session_of
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
@@ -40,6 +42,17 @@ def order_fact(tables: Catalog) -> DataFrame:
     return _fact_rows(*_prepared(tables, materialize))
 
 
+def clean_for_fact(table: DataFrame, name: str, keep: Keep = materialize) -> DataFrame:
+    """Clean those columns of one raw table that the fact table and the features are made from."""
+    return clean_table(table, _INPUTS[name], keep, IDENTIFIERS)
+
+
+def fact_of_cleaned(cleaned: Catalog) -> DataFrame:
+    """Give `order_fact` from seven tables that have been through `clean_for_fact`."""
+    steps = {"hot": partial(hot_join_keys, cleaned, cleaned=False), "largest": partial(largest_orders, cleaned)}
+    return _fact_rows(cleaned, *run_together(session_of(cleaned), steps).values())
+
+
 def write_enriched_fact(tables: Catalog, path: str, with_payment_mix: bool = False) -> DataFrame:
     """Write `order_fact` with all product, seller and payment features, which are attached before rows multiply.
 

@@ -32,7 +32,7 @@ DELIVERY_FEATURES = (
 OrderSizes = Mapping[str, Sequence[int]]
 
 # Columns that name rather than measure. Even if they are numbers, they keep their type and get no median.
-_IDENTIFIERS = ("order_id", "product_id", "seller_id", "customer_id", "order_item_id", "payment_sequential")
+IDENTIFIERS = ("order_id", "product_id", "seller_id", "customer_id", "order_item_id", "payment_sequential")
 
 
 def with_delivery_times(orders: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def clean_for_joins(
     tables: Catalog, columns: Mapping[str, Sequence[str] | None], keep: Keep = materialize
 ) -> tuple[dict[str, DataFrame], HotKeys]:
     """Clean the given columns of raw tables, None meaning all, and find their hot keys in the meantime."""
-    steps = {name: partial(clean_table, tables[name], wanted, keep, _IDENTIFIERS) for name, wanted in columns.items()}
+    steps = {name: partial(clean_table, tables[name], wanted, keep, IDENTIFIERS) for name, wanted in columns.items()}
     cleaned = run_together(session_of(tables), {**steps, "hot keys": partial(hot_join_keys, tables, cleaned=True)})
     hot = cleaned.pop("hot keys")
     return cleaned, hot

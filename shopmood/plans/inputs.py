@@ -29,6 +29,8 @@ from shopmood.sources.schemas import (
 )
 from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import file_status, fresh_folder, materialize
+from shopmood.streaming.export_refresh import ExportStore
+from shopmood.streaming.master_buckets import BucketedMaster
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +38,8 @@ log = logging.getLogger(__name__)
 LABEL_TABLES = (ORDERS, REVIEWS, ITEMS, PRODUCTS)
 BEHAVIOUR_TABLES = (*LABEL_TABLES, CUSTOMERS, PAYMENTS)
 
-# Where in an output folder the merged and the streamed master table are kept.
-MERGED_MASTER, LIVE_MASTER = "master_store", "live_master"
+# Where in an output folder the master tables from merged files, from streams and from exports are kept.
+MERGED_MASTER, LIVE_MASTER, EXPORTED_MASTER = "master_store", "live_master", "export_store"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -91,7 +93,7 @@ def master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Give the named columns of the master table, by default all.
 
     They are computed from the folder's source tables. A folder without orders, such as the output of an earlier
-    job, must hold a built, merged or streamed master table instead; of several, the latest is used.
+    job, must hold a built or a maintained master table instead; of several, the latest is used.
     """
     if has_table(spark, data_dir, ORDERS):
         return fill_features(unfilled_features(spark, data_dir, *columns))
@@ -105,10 +107,13 @@ def stored_master(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 
 def _latest_master(spark: SparkSession, folder: str) -> DataFrame:
-    stores = [Snapshots(spark, f"{folder}/{name}") for name in (MERGED_MASTER, LIVE_MASTER)]
+    stores = [Snapshots(spark, f"{folder}/{name}") for name in (MERGED_MASTER, LIVE_MASTER, EXPORTED_MASTER)]
     newest = max(stores, key=lambda store: store.published_at() or 0)
     path = f"{folder}/{MASTER_FILE}"
     built = file_status(spark, f"{path}/_SUCCESS") or file_status(spark, path)
     is_refreshed = (newest.published_at() or 0) > (built.modified_ms if built else 0)
     log.info("There are no %s, so the master table in %s is used", ORDERS, newest.folder if is_refreshed else path)
-    return newest.read("master") if is_refreshed else materialize(read_master(spark, path))
+    if not is_refreshed:
+        return materialize(read_master(spark, path))
+    is_exported = newest.folder.endswith(EXPORTED_MASTER)
+    return ExportStore(spark, newest.folder).master() if is_exported else BucketedMaster(spark, newest).rows()

@@ -5,19 +5,24 @@ least ``batches`` of them. Later runs with the same ``output_dir`` read only wha
 since. Until a first file has arrived there is no table, and the jobs give None.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.plans.inputs import LIVE_MASTER, output_folder
-from shopmood.sources.catalog import Catalog, for_each_table, read_catalog
-from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, REVIEWS, RUN_LOG
-from shopmood.streaming.arrivals import BATCH_BYTES, open_stream
+from shopmood.sources.catalog import Catalog, files_identity, for_each_table, plain_folder, read_catalog, table_files
+from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, REVIEWS, RUN_LOG, SCHEMAS
+from shopmood.streaming.arrivals import BATCH_BYTES, check_files, file_ledger, open_stream
 from shopmood.streaming.file_ingest import follow_deliveries
+from shopmood.streaming.log_tails import follow_log_files
 from shopmood.streaming.master_refresh import MasterStore, follow_feeds
 from shopmood.streaming.running_totals import follow_monthly_satisfaction, follow_run_logs
 from shopmood.streaming.seller_reviews import follow_seller_reviews
 
+log = logging.getLogger(__name__)
+
 BACKFILL_BATCHES = 3
 
 
@@ -28,10 +33,17 @@ def refresh_master_stream(
     batches: int = BACKFILL_BATCHES,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame | None:
-    """Keep the master table and its indicators current as orders, items, reviews and payments arrive."""
+    """Keep the master table and its indicators current as orders, items, reviews and payments arrive.
+
+    The rows of a file that is rewritten or removed are withdrawn, and the dimensions may change between runs.
+    """
     folder = f"{output_folder(spark, output_dir)}/{LIVE_MASTER}"
-    streams = _streams(spark, data_dir, FEEDS, folder, batches, batch_bytes)
-    return follow_feeds(streams, MasterStore(spark, folder, read_catalog(spark, data_dir, DIMENSIONS)))
+    dimension_files = files_identity(spark, data_dir, DIMENSIONS)
+    master_store = MasterStore(spark, folder, read_catalog(spark, data_dir, DIMENSIONS), dimension_files)
+    with _streams(spark, data_dir, FEEDS, folder, batches, batch_bytes, may_change=True) as streams:
+        follow_feeds(streams, master_store)
+    _withdraw_altered_files(master_store, data_dir)
+    return master_store.master()
 
 
 def stream_file_ingest(
@@ -43,8 +55,8 @@ def stream_file_ingest(
 ) -> DataFrame | None:
     """Load CSV files as they land, replacing a file's records when a newer delivery of it arrives."""
     folder = f"{output_folder(spark, output_dir)}/live_files"
-    streams = _streams(spark, data_dir, [DELIVERIES], folder, batches, batch_bytes)
-    return follow_deliveries(streams[DELIVERIES], folder)
+    with _streams(spark, data_dir, [DELIVERIES], folder, batches, batch_bytes) as streams:
+        return follow_deliveries(streams[DELIVERIES], folder)
 
 
 def stream_monthly_satisfaction(
@@ -56,8 +68,8 @@ def stream_monthly_satisfaction(
 ) -> DataFrame | None:
     """Keep monthly CSAT and NPS current over arriving reviews, late and re-sent ones included."""
     folder = f"{output_folder(spark, output_dir)}/live_months"
-    streams = _streams(spark, data_dir, [REVIEWS], folder, batches, batch_bytes)
-    return follow_monthly_satisfaction(streams[REVIEWS], folder)
+    with _streams(spark, data_dir, [REVIEWS], folder, batches, batch_bytes) as streams:
+        return follow_monthly_satisfaction(streams[REVIEWS], folder)
 
 
 def stream_seller_reviews(
@@ -69,8 +81,8 @@ def stream_seller_reviews(
 ) -> DataFrame | None:
     """Keep each seller's review features current from items and reviews, whichever arrives first."""
     folder = f"{output_folder(spark, output_dir)}/live_sellers"
-    streams = _streams(spark, data_dir, [ITEMS, REVIEWS], folder, batches, batch_bytes)
-    return follow_seller_reviews(streams[ITEMS], streams[REVIEWS], folder)
+    with _streams(spark, data_dir, [ITEMS, REVIEWS], folder, batches, batch_bytes) as streams:
+        return follow_seller_reviews(streams[ITEMS], streams[REVIEWS], folder)
 
 
 def stream_log_severity(
@@ -82,13 +94,41 @@ def stream_log_severity(
 ) -> DataFrame | None:
     """Follow the run logs as they grow: each run's errors and warnings and its latest error line."""
     folder = f"{output_folder(spark, output_dir)}/live_logs"
-    return follow_run_logs(_streams(spark, data_dir, [RUN_LOG], folder, batches, batch_bytes)[RUN_LOG], folder)
+    if logs := plain_folder(spark, data_dir, RUN_LOG):
+        return follow_log_files(spark, logs, folder)
+    with _streams(spark, data_dir, [RUN_LOG], folder, batches, batch_bytes) as streams:
+        return follow_run_logs(streams[RUN_LOG], folder)
 
 
+@contextmanager
 def _streams(
-    spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, batches: int, batch_bytes: int
-) -> Catalog:
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    folder: str,
+    batches: int,
+    batch_bytes: int,
+    may_change: bool = False,
+) -> Iterator[Catalog]:
     def open_table(name: str) -> DataFrame:
-        return open_stream(spark, data_dir, name, folder, batches, batch_bytes)
-
-    return for_each_table(spark, names, open_table, "stream")
+        return open_stream(spark, data_dir, name, folder, batches, batch_bytes, may_change)
+
+    yield for_each_table(spark, names, open_table, "stream")
+    # Spark lists a folder a moment later than the ledger, and so may have read files that this does not know yet.
+    for name in names:
+        if not plain_folder(spark, data_dir, name):
+            check_files(spark, data_dir, name, folder, may_change)
+
+
+def _withdraw_altered_files(master_store: MasterStore, data_dir: str) -> None:
+    """If a file is no longer what the streams read, make the history hold just what the tables hold now."""
+    spark = master_store.spark
+    listings = [(file_ledger(spark, master_store.folder, feed), table_files(spark, data_dir, feed)) for feed in FEEDS]
+    if altered := [name for ledger, files in listings for name in ledger.altered(files)]:
+        log.warning("Rewritten or removed after being read, and now read again: %s", ", ".join(altered))
+        filled = [feed for feed, (_, files) in zip(FEEDS, listings, strict=True) if files]
+        empty = {feed: spark.read.schema(SCHEMAS[feed]).parquet() for feed in FEEDS}
+        master_store.mirror(empty | read_catalog(spark, data_dir, filled))
+        master_store.publish()
+        for ledger, files in listings:
+            ledger.accept(files)

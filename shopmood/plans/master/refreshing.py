@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.features.customers import KEY
@@ -10,9 +10,10 @@ from shopmood.models.score_models import train_forecast
 from shopmood.models.settings import FORECAST_SEARCH, Search
 from shopmood.plans.inputs import MERGED_MASTER
 from shopmood.reports.satisfaction import kpi_scorecard, satisfaction_kpis
-from shopmood.session import run_together, session_of
-from shopmood.sources.catalog import Catalog
-from shopmood.sources.schemas import DIMENSIONS
+from shopmood.session import run_together
+from shopmood.sources.catalog import files_identity, read_catalog
+from shopmood.sources.schemas import DIMENSIONS, FEEDS
+from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import exists, small_table, store, store_all
 from shopmood.streaming.master_refresh import MasterStore
 from shopmood.streaming.merging import merge_deliveries
@@ -25,26 +26,38 @@ _SUMMARY = (
 )
 
 
-def open_master_store(tables: Catalog, folder: str) -> MasterStore:
-    """Open the master table that deliveries are merged into, first building it from the fact tables if need be."""
-    spark = session_of(tables)
-    master_store = MasterStore(spark, f"{folder}/{MERGED_MASTER}", {name: tables[name] for name in DIMENSIONS})
+def open_master_store(spark: SparkSession, data_dir: str, folder: str) -> MasterStore:
+    """Open the master table that deliveries are merged into, first building it from the source tables if need be.
+
+    If any file of the four feeds has changed since the last run, their rows are compared with the history again. That,
+    and any change of a dimension, takes effect when the table is next published.
+    """
+    feed_files, dimension_files = (files_identity(spark, data_dir, names) for names in (FEEDS, DIMENSIONS))
+    dimensions = read_catalog(spark, data_dir, DIMENSIONS)
+    master_store = MasterStore(spark, f"{folder}/{MERGED_MASTER}", dimensions, dimension_files)
+    mirrored = Snapshots(spark, f"{master_store.folder}/sources")
+    if mirrored.read_note("files") != feed_files:
+        # Should the run stop in between, the next must compare the rows even if the earlier files are back by then.
+        mirrored.publish_note("files", None)
+        master_store.mirror(read_catalog(spark, data_dir, FEEDS))
+        mirrored.publish_note("files", feed_files)
     starting = f"{master_store.folder}/{_STARTING_CUSTOMERS}"
     if not exists(spark, f"{starting}/_SUCCESS"):
-        master_store.refresh(tables)
+        master_store.publish()
         store(master_store.master().select(KEY), starting)
     return master_store
 
 
 def refresh_and_retrain(
-    tables: Catalog, deliveries: DataFrame, folder: str, search: Search = FORECAST_SEARCH
+    data_dir: str, deliveries: DataFrame, folder: str, search: Search = FORECAST_SEARCH
 ) -> DataFrame:
-    """Bring a folder's master table in line with the deliveries, and replace everything that is derived from it.
+    """Bring a folder's master table in line with source tables and deliveries, and replace all that is derived from it.
 
     The result does not depend on earlier refreshes, so one that stopped is simply run again. A one-row summary is
-    written last and returned; its ``new_customers`` are those known only from delivered files.
+    written last and returned; its ``new_customers`` are those that the first run's source tables did not have.
     """
-    spark, master_store = deliveries.sparkSession, open_master_store(tables, folder)
+    spark = deliveries.sparkSession
+    master_store = open_master_store(spark, data_dir, folder)
     master = merge_deliveries(deliveries, master_store)
     kpis = satisfaction_kpis(master)
     starting = spark.read.parquet(f"{master_store.folder}/{_STARTING_CUSTOMERS}")

@@ -36,7 +36,12 @@ def statement(name: str, folders: Sequence[Path] = (FOLDER,)) -> str:
 
     include(name)
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in texts.items())
+    return f"WITH {expanded(steps)}\nSELECT * FROM {name}"
+
+
+def expanded(sql: str) -> str:
+    """Replace the shorthands by what they stand for."""
     for shorthand, meaning in _SHORTHANDS.items():
-        for column in set(re.findall(rf"\b{shorthand}\(([\w.]+)\)", steps)):
-            steps = steps.replace(f"{shorthand}({column})", meaning.format(column))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+        for column in set(re.findall(rf"\b{shorthand}\(([\w.]+)\)", sql)):
+            sql = sql.replace(f"{shorthand}({column})", meaning.format(column))
+    return sql

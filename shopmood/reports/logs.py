@@ -1,8 +1,10 @@
 """Severity of run log lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmood.operators.ordering import sum_before
+
 
 def severity(line: str = "line") -> Column:
     """Class a line by the most severe level name in it. Case matters, so ``[WARN]`` and ``Error`` are ``other``."""
@@ -22,13 +24,26 @@ def severity_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_health(lines: DataFrame) -> DataFrame:
+def run_health(lines: DataFrame, *by: str) -> DataFrame:
     """Give each log's line, error and warning counts and its latest error. The lines may be a stream."""
     is_error = severity() == "error"
-    totals = lines.groupBy("log_name").agg(
+    totals = lines.groupBy("log_name", *by).agg(
         F.count("*").alias("line_count"),
         F.count_if(is_error).alias("errors"),
         F.count_if(severity() == "warning").alias("warnings"),
         F.max(F.when(is_error, F.struct("line_id", "line"))).alias("latest"),
     )
+    return _with_last_error(totals)
+
+
+def merge_health(parts: DataFrame, order: str, *by: str) -> DataFrame:
+    """Add up `run_health` of consecutive parts of each log, each of which numbers its own lines from 1."""
+    lines_before = sum_before("line_count", Window.partitionBy("log_name", *by).orderBy(order))
+    placed = parts.withColumns({"line_id": lines_before + F.col("last_error_line_id"), "line": F.col("last_error")})
+    sums = (F.sum(name).alias(name) for name in ("line_count", "errors", "warnings"))
+    latest = F.max(F.struct("line_id", "line")).alias("latest")
+    return _with_last_error(placed.groupBy("log_name", *by).agg(*sums, latest))
+
+
+def _with_last_error(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("* EXCEPT (latest)", "latest.line_id AS last_error_line_id", "latest.line AS last_error")

@@ -2,18 +2,29 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shopmood.sources.catalog import read_table
+from shopmood.sources.catalog import find_table, read_table, table_files
 from shopmood.sources.csv_files import read_export
-from shopmood.sources.folders import FOLDER_READERS
-from shopmood.sources.schemas import SCHEMAS
+from shopmood.sources.folders import read_drop_folder
+from shopmood.sources.ledger import FileLedger
+from shopmood.sources.schemas import DELIVERIES, SCHEMAS
 from shopmood.sources.snapshots import Snapshots
-from shopmood.sources.storage import FileStatus, exists, file_status, list_files, list_names, small_table, store, touch
+from shopmood.sources.storage import (
+    FileStatus,
+    exists,
+    list_files,
+    list_names,
+    literal_paths,
+    small_table,
+    store,
+    touch,
+)
 
 log = logging.getLogger(__name__)
 
@@ -26,44 +37,65 @@ _ANY_AGE = "36500d"
 # A batch takes files until it has about this many bytes of each table.
 BATCH_BYTES = 1 << 30
 
-# Numbers the times that a plain folder was read. A file that has changed is read again whole.
-READING = "reading"
-
 
 class SourceChangedError(RuntimeError):
     """A stream's source is no longer the one that its checkpoint describes."""
 
 
 def open_stream(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 1, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    batches: int = 1,
+    batch_bytes: int = BATCH_BYTES,
+    may_change: bool = False,
 ) -> DataFrame:
     """Open a source table as a stream for the job in ``folder``. How depends only on the kind of path.
 
-    A folder of Parquet or CSV files is followed where it lies. Of a plain folder of deliveries or logs, the new and
-    the changed files are read. A single file cannot be read in batches, so it is cut once into at least ``batches``
-    pieces; if it changes afterwards, the stream fails instead of ignoring that.
+    A folder of Parquet files is followed where it lies. Of a folder of CSV files the new ones are parsed, and of a
+    plain folder of deliveries the new and the changed ones are read. A single file cannot be read in batches, so it is
+    cut once into at least ``batches`` pieces.
+
+    A stream cannot take rows back. So if a file of a table is rewritten or removed after it was read, this fails and
+    names it, unless the job says that files ``may_change`` because it deals with that itself.
     """
-    suffixes = (".parquet", ".csv", "") if name in FOLDER_READERS else (".parquet", ".csv")
-    source = next(filter(None, (file_status(spark, f"{data_dir}/{name}{suffix}") for suffix in suffixes)), None)
-    if source is None:
-        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    source = find_table(spark, data_dir, name)
     location, arrivals = f"{data_dir}/{source.name}", f"{folder}/arrivals/{name}"
-    identity = "folder" if source.is_folder else f"{source.size}-bytes-at-{source.modified_ms}"
-    require_unchanged(spark, f"{folder}/sources/{name}", f"{source.name}-{identity}")
+    kind = "folder" if source.is_folder else "file"
+    require_unchanged(spark, f"{folder}/sources/{name}/kind", f"{source.name}-{kind}")
     log.info("Following %s", location)
-
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
+    limit = {"maxBytesPerTrigger": batch_bytes} if source.is_folder else {"maxFilesPerTrigger": 1}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge=_ANY_AGE, **limit)
+    if source.name == DELIVERIES:
+        read = partial(read_drop_folder, spark, location)
+        return _follow_files(spark, list_files(spark, location), read, arrivals, reader)
+    if source.name == name:
+        raise ValueError(f"The files in {location} grow, so they are followed by byte offset and not as a stream")
+
+    files = check_files(spark, data_dir, name, folder, may_change)
     if not source.is_folder:
         if not exists(spark, f"{arrivals}/_SUCCESS"):
             rows, pieces = read_table(spark, data_dir, name), max(batches, math.ceil(source.size / batch_bytes))
             store(rows, arrivals, maxRecordsPerFile=str(math.ceil(rows.count() / pieces)))
-        return reader.option("maxFilesPerTrigger", 1).parquet(arrivals)
-    reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(arrivals)
     if source.name.endswith(".parquet"):
         return reader.parquet(location)
-    if source.name.endswith(".csv"):
-        return read_export(spark, location, SCHEMAS[name], reader)
-    return _follow_plain_files(spark, location, name, arrivals, reader)
+    return _follow_files(spark, files, partial(_read_exports, spark, data_dir, name), arrivals, reader)
+
+
+def file_ledger(spark: SparkSession, folder: str, name: str) -> FileLedger:
+    """Open the record of the files of a source table that the job in ``folder`` has read."""
+    return FileLedger(spark, f"{folder}/sources/{name}")
+
+
+def check_files(spark: SparkSession, data_dir: str, name: str, folder: str, may_change: bool) -> list[FileStatus]:
+    """List a table's files and record the new ones. Unless they ``may_change``, fail if any other is not as it was."""
+    ledger, files = file_ledger(spark, folder, name), table_files(spark, data_dir, name)
+    if not may_change and (altered := ledger.altered(files)):
+        raise SourceChangedError(f"Rewritten or removed since read: {', '.join(altered)}; use a new output folder")
+    ledger.add_new(files)
+    return files
 
 
 def require_unchanged(spark: SparkSession, folder: str, identity: str) -> None:
@@ -111,20 +143,27 @@ def publishing(snapshots: Snapshots, write_version: ApplyBatch) -> ApplyBatch:
     return apply_batch
 
 
-def _follow_plain_files(
-    spark: SparkSession, location: str, name: str, arrivals: str, reader: DataStreamReader
+def _follow_files(
+    spark: SparkSession,
+    files: Sequence[FileStatus],
+    read: Callable[[Sequence[FileStatus]], DataFrame],
+    arrivals: str,
+    reader: DataStreamReader,
 ) -> DataFrame:
     """Store the rows of the files that are new or have changed, and stream those.
 
-    Spark's file streams know a file by its name alone, so they would miss a file delivered again or a log that grew.
+    Spark's file streams know a file by its name alone, and cannot split one that has quoted line breaks.
     """
     readings = Snapshots(spark, arrivals)
-    earlier, number = readings.read("files"), readings.latest() + 1
-    listing = small_table(spark, list_files(spark, location), "name string, size long, ms long, is_folder boolean")
-    changed = [FileStatus(*row) for row in (listing if earlier is None else listing.subtract(earlier)).collect()]
+    earlier, number = {FileStatus(*file) for file in readings.read_note("files") or ()}, readings.latest() + 1
+    changed = [file for file in files if file not in earlier]
     if changed or not number:
-        readings.append(number, "rows", FOLDER_READERS[name](spark, location, changed))
-        readings.write_one(number, "files", listing)
+        readings.append(number, "rows", read(changed))
+        readings.write_note(number, "files", files)
         readings.publish(number)
-    schema = readings.appended(number, "rows").schema
-    return reader.schema(schema).parquet(f"{arrivals}/rows").withColumnRenamed("version", READING)
+    return reader.schema(readings.appended(number, "rows").schema).parquet(f"{arrivals}/rows").drop("version")
+
+
+def _read_exports(spark: SparkSession, data_dir: str, name: str, files: Sequence[FileStatus]) -> DataFrame:
+    schema, paths = SCHEMAS[name], literal_paths(data_dir, (file for file in files if file.size))
+    return read_export(spark, paths, schema).select(schema.names) if paths else small_table(spark, [], schema.toDDL())

@@ -1,4 +1,10 @@
-"""Dividing a growing table by a hash of its key, so that looking up a few keys reads only a few of its files."""
+"""Dividing a growing table by a hash of its key, so that looking up a few keys reads only a few of its files.
+
+Every write chooses a power of two of buckets from its own size, and n buckets are numbered from n to 2n - 1. Writes of
+all sizes can thus lie in one table, and a key has one possible bucket for each size.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,26 +13,48 @@ from shopmood.sources.storage import list_names, touch
 
 BUCKET = "bucket"
 
-# The session setting overrides the default. A table keeps the number of its first run.
-BUCKETS = 8
-BUCKETS_SETTING = "spark.shopmood.historyBuckets"
+# The session setting overrides the default. It never changes a result, and may be changed between runs.
+BUCKET_ROWS = 100_000
+BUCKET_ROWS_SETTING = "spark.shopmood.bucketRows"
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 65_536
+
+
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    wanted = math.ceil(rows / int(spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS))))
+    return min(1 << (max(wanted, FEWEST_BUCKETS) - 1).bit_length(), MOST_BUCKETS)
+
+
+def bucket_of(key: str, count: int) -> Column:
+    return (count + F.pmod(F.xxhash64(key), F.lit(count))).cast("int")
+
+
+def in_buckets(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Add the ``bucket``, and gather each in a task so that it is one file. Spark splits that of a hot key."""
+    return rows.withColumn(BUCKET, bucket_of(key, count)).hint("rebalance", BUCKET)
+
+
+def buckets_with(keys: DataFrame, key: str, count: int) -> set[int]:
+    return {number for (number,) in keys.select(bucket_of(key, count)).distinct().collect()}
 
 
 class Buckets:
-    """The buckets of the tables in one folder."""
+    """The numbers of buckets that the writes to the tables of one folder have used."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        if not list_names(spark, f"{folder}/buckets"):
-            touch(spark, f"{folder}/buckets/{int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))}")
-        (self.count,) = map(int, list_names(spark, f"{folder}/buckets"))
-
-    def of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
+        self._spark, self._folder = spark, f"{folder}/buckets"
 
-    def numbers(self, keys: DataFrame, key: str) -> set[int]:
-        """The buckets in which some keys can be."""
-        return {number for (number,) in keys.select(self.of(key)).distinct().collect()}
+    def count_for(self, rows: int) -> int:
+        """Choose and record the number of buckets for a write."""
+        count = bucket_count(self._spark, rows)
+        if count not in self._counts():
+            touch(self._spark, f"{self._folder}/{count}")
+        return count
 
     def holding(self, table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
         """Narrow a table that is stored by the buckets of ``key`` to those in which some keys can be."""
-        return table.where(F.col(BUCKET).isin(self.numbers(keys, key)))
+        counts = self._counts()
+        numbers = {count + finest % count for finest in buckets_with(keys, key, max(counts)) for count in counts}
+        return table.where(f"{BUCKET} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+
+    def _counts(self) -> list[int]:
+        return list(map(int, list_names(self._spark, self._folder)))

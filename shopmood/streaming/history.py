@@ -1,35 +1,38 @@
 """The source rows behind a maintained master table, as a log of changes that only grows."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.features.customers import KEY
+from shopmood.features.keys import LOOKUPS
 from shopmood.features.weighted_fact import NEEDED_COLUMNS
 from shopmood.functions.digests import DIGEST, row_digest
 from shopmood.operators.cleaning import nan_to_null, normalize_text
 from shopmood.operators.columns import stack
+from shopmood.session import counting, run_together
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.schemas import FEEDS, ORDERS, SCHEMAS
 from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import Keep, scratch
-from shopmood.streaming.buckets import BUCKET, Buckets
+from shopmood.streaming.buckets import BUCKET, Buckets, in_buckets
 
-# The ``state`` of a row. One of the source tables stays for good; a delivered one, while some current file holds it.
-WITHDRAWN, DELIVERED, PERMANENT = 0, 1, 2
+# The bits of a row's ``state`` say who holds it. It counts for as long as the source tables or some current file do.
+SOURCES, DELIVERED_FILES = 1, 2
 
 
 class History:
-    """Entries are rows of `as_one_feed`, stored by the bucket of their order, with an index of orders by customer.
+    """Entries are rows of `as_one_feed`, stored by the bucket of their order.
 
     An entry's ``change`` is 1 if its row comes into force and -1 if it goes. It ``replaces`` the version of the row's
-    previous entry, if there is one.
+    previous entry, if there is one. Three indexes lead from a customer, a product or a seller to their orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._snapshots = Snapshots(spark, folder)
+        self._buckets = Buckets(spark, folder)
 
     def version(self) -> int:
         return self._snapshots.latest()
@@ -37,67 +40,80 @@ class History:
     def entries(self) -> DataFrame:
         return self._snapshots.appended(self.version(), "rows")
 
-    def record(self, arrived: DataFrame) -> None:
-        """Add an entry for each row whose state changes. Recording the same rows again therefore does nothing."""
+    def record(self, arrived: DataFrame, holder: int) -> None:
+        """Note which rows are now ``held`` by a holder and which no longer. Recording the same again does nothing."""
         version = self.version() + 1
         with scratch(self._spark) as keep:
-            rows = arrived.distinct()
             if version:
-                rows = keep(rows)
+                rows, size, _ = counting(keep, arrived.distinct())
+                if not size:
+                    return
                 # Matching the history first lets a small batch be broadcast, so that the history is only scanned.
                 known = self._buckets.holding(self.entries(), rows, "order_id").join(rows, DIGEST, "left_semi")
                 last = F.max("version").alias("replaces"), F.max_by("state", "version").alias("was")
-                rows = rows.join(known.groupBy(DIGEST).agg(*last), DIGEST, "left").fillna({"was": WITHDRAWN})
+                rows = rows.join(known.groupBy(DIGEST).agg(*last), DIGEST, "left").fillna({"was": 0})
             else:
-                rows = rows.selectExpr("*", "int(NULL) AS replaces", f"{WITHDRAWN} AS was")
-            change = F.expr(f"int(state != {WITHDRAWN}) - int(was != {WITHDRAWN})")
-            changed = rows.where(f"was NOT IN (state, {PERMANENT})")
-            entries = changed.withColumns({"change": change, BUCKET: self._buckets.of("order_id")}).drop("was")
-            added = self._snapshots.append(version, "rows", entries, BUCKET).where(f"version = {version}")
+                rows, size = arrived.distinct().selectExpr("*", "int(NULL) AS replaces", "0 AS was"), arrived.count()
+            state = F.expr(f"if(held, was | {holder}, was & ~{holder})")
+            changed = rows.withColumn("state", state).where("state != was")
+            entries = changed.withColumn("change", F.expr("int(state > 0) - int(was > 0)")).drop("was", "held")
+            count = self._buckets.count_for(size)
+            added = self._append(version, "rows", entries, "order_id", count).where(f"version = {version}")
         if not version or not added.isEmpty():
-            index = _orders(added).withColumn(BUCKET, self._buckets.of(KEY))
-            self._snapshots.append(version, "orders_by_customer", index, BUCKET)
+            coming = by_feed(added.where("change > 0"))
+            writes = {
+                key: partial(self._append, version, f"orders_by_{key}", coming[owner][key, "order_id"], key, count)
+                for owner, key in LOOKUPS.values()
+            }
+            run_together(self._spark, writes)
             self._snapshots.publish(version)
 
-    def of_customers(self, orders: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-        """Give the customers that some orders have ever belonged to, and the entries of all their orders."""
+    def mirror(self, rows: DataFrame, holder: int) -> None:
+        """Make some rows all that a holder holds: record those that are new, and withdraw those that are missing."""
+        with scratch(self._spark) as keep:
+            if self.version() >= 0:
+                earlier = in_force(self.entries(), keep).where(f"(state & {holder}) > 0")
+                both = rows.union(earlier.withColumn("held", F.lit(False)).select(rows.columns))
+                sides = F.max("held").alias("held"), F.min("held").alias("is_new")
+                rows = both.groupBy(rows.drop("held").columns).agg(*sides).where("is_new OR NOT held").drop("is_new")
+            self.record(rows, holder)
+
+    def orders_with(self, keys: DataFrame) -> DataFrame:
+        """Give every order that has ever named one of some stored customer, product or seller ids."""
+        (key,) = keys.columns
+        return self._look_up(self._snapshots.appended(self.version(), f"orders_by_{key}"), keys).select("order_id")
 
-        def look_up(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-            # Stored keys have a known size: Spark broadcasts a few, and otherwise splits the rows of a hot one.
-            return self._buckets.holding(table, keys, key).join(keys, key, "left_semi")
+    def of_customers(self, orders: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """Give the customers that some stored order ids have ever belonged to, and the entries of all their orders."""
+        entries = self.entries()
+        customers = keep(by_feed(self._look_up(entries, orders))[ORDERS].select(KEY).distinct())
+        return customers, keep(self._look_up(entries, keep(self.orders_with(customers).distinct())))
 
-        entries, index = self.entries(), self._snapshots.appended(self.version(), "orders_by_customer")
-        touched = keep(orders.select("order_id").distinct())
-        customers = keep(_orders(look_up(entries, touched, "order_id")).select(KEY).distinct())
-        their_orders = keep(look_up(index, customers, KEY).select("order_id").distinct())
-        return customers, keep(look_up(entries, their_orders, "order_id"))
+    def _look_up(self, table: DataFrame, keys: DataFrame) -> DataFrame:
+        # Stored keys have a known size: Spark broadcasts a few, and otherwise splits the rows of a hot one.
+        return self._buckets.holding(table, keys, *keys.columns).join(keys, keys.columns, "left_semi")
 
-    @cached_property
-    def _buckets(self) -> Buckets:
-        return Buckets(self._spark, self._snapshots.folder)
+    def _append(self, version: int, name: str, rows: DataFrame, key: str, count: int) -> DataFrame:
+        return self._snapshots.append(version, name, in_buckets(rows, key, count), BUCKET)
 
 
 def in_force(entries: DataFrame, keep: Keep) -> DataFrame:
     """Reduce all entries of some orders to the rows that count now, each once."""
     replaced = keep(entries.where("replaces IS NOT NULL").select(DIGEST, F.col("replaces").alias("version")))
-    return entries.where(f"state != {WITHDRAWN}").join(replaced, [DIGEST, "version"], "left_anti")
+    return entries.where("state > 0").join(replaced, [DIGEST, "version"], "left_anti")
 
 
 def as_one_feed(feeds: Catalog, *carried: str) -> DataFrame:
-    """Append tables or streams of the four feeds as permanent rows: their feed, a digest and what features need."""
+    """Append tables or streams of the four feeds as ``held`` rows: their feed, a digest and what features need."""
 
     def narrowed(feed: str) -> DataFrame:
         schema = SCHEMAS[feed]
         typed = nan_to_null(feeds[feed].select(*(F.col(field.name).cast(field.dataType) for field in schema), *carried))
         rows = normalize_text(typed.select(*NEEDED_COLUMNS[feed], row_digest(schema.names), *carried))
-        return rows.withColumns({"feed": F.lit(feed), "state": F.lit(PERMANENT)})
+        return rows.withColumns({"feed": F.lit(feed), "held": F.lit(True)})
 
     return stack(map(narrowed, FEEDS))
 
 
 def by_feed(rows: DataFrame) -> dict[str, DataFrame]:
     return {feed: rows.where(f"feed = '{feed}'").selectExpr(*NEEDED_COLUMNS[feed]) for feed in FEEDS}
-
-
-def _orders(entries: DataFrame) -> DataFrame:
-    return by_feed(entries)[ORDERS].select(KEY, "order_id")

@@ -1,28 +1,28 @@
-"""Keeping the master table and its indicators current as orders, items, reviews and payments arrive."""
+"""Keeping the master table and its indicators current as source rows come and go and as dimensions change."""
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmood.features.customers import KEY, customer_features, feature_inputs, fill_features
-from shopmood.features.keys import hot_join_keys, repeated_cleaned_keys
+from shopmood.features.customers import customer_features, feature_inputs
+from shopmood.features.keys import hot_join_keys
 from shopmood.features.weighted_fact import MEASURES, WeightedFact
 from shopmood.functions.aggregates import WEIGHT
-from shopmood.operators.columns import melt, stack
-from shopmood.operators.quantiles import column_medians
-from shopmood.reports.satisfaction import satisfaction_kpis
-from shopmood.session import run_together
+from shopmood.operators.columns import stack
+from shopmood.operators.running_medians import RunningMedians
+from shopmood.session import counting, run_together
 from shopmood.sources.catalog import Catalog
 from shopmood.sources.snapshots import Snapshots
-from shopmood.sources.storage import Keep, scratch, small_table
+from shopmood.sources.storage import Keep, scratch
 from shopmood.streaming.arrivals import catch_up
-from shopmood.streaming.buckets import BUCKET, Buckets
-from shopmood.streaming.history import History, as_one_feed, by_feed, in_force
+from shopmood.streaming.dimensions import DimensionChanges
+from shopmood.streaming.history import SOURCES, History, as_one_feed, by_feed, in_force
+from shopmood.streaming.master_buckets import BucketedMaster
 
 log = logging.getLogger(__name__)
 
@@ -31,115 +31,114 @@ REBUILD_SHARE = 0.05
 # While further batches are waiting, the master table is published about this often.
 BACKLOG_INTERVAL = timedelta(minutes=15)
 
-Medians = Mapping[str, float | None]
-
 
 class MasterStore:
-    """A master table in a folder that always equals a fresh build from all the rows that it covers.
+    """A master table in a folder that always equals a fresh build from its rows and the given dimensions.
+
+    `take_in` and `mirror` record what changes in a history. `publish` recomputes the customers that this touches, and
+    replaces table and indicators together. A small refresh reads only its customers' buckets of the history, and writes
+    only their buckets of the table. Only when a median moves are all rows with a gap in that measure sought.
 
-    `take_in` records what changes in a history. `publish` recomputes the customers that this touches, and replaces
-    features, master table and indicators together, under the number of the history's version. Medians come from
-    running counts, so a small refresh reads only its customers' buckets of the history, and rewrites only their buckets
-    of the features. Only when a median moves are all rows with a gap in that measure sought. The dimensions must stay
-    the same.
+    ``dimension_files`` is any text that changes whenever the dimensions do. It saves reading them at every refresh.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dimensions: Catalog, rebuild_share: float = REBUILD_SHARE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        dimensions: Catalog,
+        dimension_files: str | None = None,
+        rebuild_share: float = REBUILD_SHARE,
+    ):
         self.spark = spark
         self.folder = folder
         self._dimensions = dimensions
+        self._dimension_files = dimension_files
         self._rebuild_share = rebuild_share
         self._history = History(spark, f"{folder}/history")
         self._results = Snapshots(spark, folder)
+        self._table = BucketedMaster(spark, self._results)
 
     def version(self) -> int:
         return self._results.latest()
 
     def master(self) -> DataFrame | None:
-        return self._results.read("master")
+        return self._table.rows()
 
     def kpis(self) -> DataFrame | None:
         """Give the headline record, or None until there is a customer."""
-        master = self.master()
-        return None if master is None or master.isEmpty() else self._results.read("kpis")
+        return self._table.kpis()
 
     def refresh(self, arrivals: Catalog) -> None:
         """Take in raw rows of the four feeds and publish. Rows seen before change nothing, so repeating is safe."""
         self.take_in(as_one_feed(arrivals))
         self.publish()
 
-    def take_in(self, arrived: DataFrame) -> None:
-        """Record rows of `as_one_feed` in the history, each in its ``state``."""
-        self._history.record(arrived)
+    def take_in(self, arrived: DataFrame, holder: int = SOURCES) -> None:
+        """Record rows of `as_one_feed` in the history, each as ``held`` by a holder or no longer."""
+        self._history.record(arrived, holder)
+
+    def mirror(self, feeds: Catalog) -> None:
+        """Record that the four source tables now hold exactly these rows, whatever they held before."""
+        self._history.mirror(as_one_feed(feeds), SOURCES)
 
     def publish(self) -> None:
-        """Bring the master table and its indicators up to date with the history, if they are behind."""
-        version = self._history.version()
-        if version == self.version():
+        """Bring the master table and its indicators up to date with history and dimensions, if they are behind."""
+        if self._history.version() < 0:
             return
+        version, before = self.version() + 1, self._results.read_note("progress") or {"history": -1, "entries": 0}
         with scratch(self.spark) as keep:
-            features = self._upsert_features(version, keep)
-        # Any changed customer can move a fill median, so filling is redone for all. It is a scan, not a shuffle.
-        tables = {"master": fill_features(features)}
-        if not features.isEmpty():
-            tables["kpis"] = satisfaction_kpis(tables["master"])
-        self._results.write(version, tables)
+            new = self._history.entries().where(F.col("version") > before["history"])
+            compare = partial(DimensionChanges.since, self._results, self._dimensions, self._dimension_files, keep)
+            new_entries, dimensions = run_together(self.spark, {"size": new.count, "dimensions": compare}).values()
+            if version and not new_entries and not dimensions.changed:
+                return
+            entries = before["entries"] + new_entries
+            log.info("%d of %d changes to source rows are new", new_entries, entries)
+            is_small = version > 0 and new_entries < entries * self._rebuild_share
+            if not (is_small and self._update(version, new, entries, dimensions, keep)):
+                self._rebuild(version, entries, dimensions, keep)
+            dimensions.save(self._results, version)
+        self._results.write_note(version, "progress", {"history": self._history.version(), "entries": entries})
         self._results.publish(version)
 
-    @cached_property
-    def _repeats(self) -> Catalog:
-        return repeated_cleaned_keys(self._dimensions)
-
-    def _upsert_features(self, version: int, keep: Keep) -> DataFrame:
-        entries = self._history.entries()
-        new = entries.where(F.col("version") > self.version())
-        steps = {"size": new.count, "medians": partial(self._medians, new, version), "repeats": lambda: self._repeats}
-        new_entries, medians, repeats = run_together(self.spark, steps).values()
-        before = self._results.read("totals").first() if self.version() >= 0 else Row(entries=0)
-        all_entries = before.entries + new_entries
-        log.info("%d of %d changes to source rows are new", new_entries, all_entries)
-
-        touched = None
-        if new_entries < all_entries * self._rebuild_share:
-            moved = [name for name in MEASURES if medians[name] != before[name]]
-            refilled = [entries.where(f"feed = '{MEASURES[name]}' AND {name} IS NULL") for name in moved]
-            touched, entries = self._history.of_customers(stack([new, *refilled]), keep)
-        feeds = by_feed(in_force(entries, keep))
-        fact = WeightedFact.of(feeds, repeats, hot_join_keys(by_feed(entries), cleaned=False), feature_inputs(), keep)
-        features = customer_features(fact.filled(medians))
-        buckets = Buckets(self.spark, self.folder)
-        written_by = [version] * buckets.count
-        if touched is not None:
-            rewritten = buckets.numbers(touched, KEY)
-            written_by = [version if bucket in rewritten else old for bucket, old in enumerate(before.written_by)]
-            neighbours = self._features(before.written_by).where(F.col(BUCKET).isin(rewritten)).drop(BUCKET)
-            # A touched customer may have lost its last order, and an order id may be shared with an untouched one.
-            features = neighbours.join(touched, KEY, "left_anti").unionByName(features.join(touched, KEY, "left_semi"))
-        self._results.append(version, "features", features.withColumn(BUCKET, buckets.of(KEY)), BUCKET)
-        columns = ", ".join(["entries bigint", "written_by array<int>", *(f"{name} double" for name in medians)])
-        totals = small_table(self.spark, [(all_entries, written_by, *medians.values())], columns)
-        self._results.write_one(version, "totals", totals)
-        return self._features(written_by).drop(BUCKET)
-
-    def _features(self, written_by: Sequence[int]) -> DataFrame:
-        """Read each bucket of the features from the version that last wrote it."""
-        is_current = f"version = array({', '.join(map(str, written_by))})[{BUCKET}]"
-        return self._results.appended(max(written_by), "features").where(is_current).drop("version")
-
-    def _medians(self, new: DataFrame, version: int) -> Medians:
-        """Add new entries to the running count of each value of each measure, and take the medians from that."""
-        changes = melt(new.withColumnRenamed("change", WEIGHT), list(MEASURES), [WEIGHT]).where("value IS NOT NULL")
-        both = stack(counts for counts in (changes, self._results.read("value_counts")) if counts is not None)
-        summed = both.groupBy("column_name", "value").agg(F.sum(WEIGHT).alias(WEIGHT)).where(f"{WEIGHT} > 0")
-        measures = (F.when(F.col("column_name") == name, F.col("value")).alias(name) for name in MEASURES)
-        counts = self._results.write_one(version, "value_counts", summed).select(WEIGHT, *measures)
-        return column_medians(counts, list(MEASURES), WEIGHT)
+    def _rebuild(self, version: int, entries: int, dimensions: DimensionChanges, keep: Keep) -> None:
+        rows = in_force(self._history.entries(), keep)
+
+        def take_medians() -> Mapping[str, float | None]:
+            measures = RunningMedians.of(rows, list(MEASURES), entries)
+            measures.save(self._results, version, "measures")
+            return measures.medians
+
+        steps = {"fact": partial(_weighted_fact, rows, dimensions, keep), "medians": take_medians}
+        fact, medians = run_together(self.spark, steps).values()
+        self._table.replace_all(version, customer_features(fact.filled(medians)), keep)
+
+    def _update(self, version: int, new: DataFrame, entries: int, dimensions: DimensionChanges, keep: Keep) -> bool:
+        """Recompute only the customers that the changes reach, unless these turn out to reach too many orders."""
+        history, earlier = self._history.entries(), RunningMedians.load(self._results, "measures")
+        changes = new.withColumnRenamed("change", WEIGHT)
+        measures = earlier.updated(changes, partial(in_force, history, keep), entries, keep)
+        moved = [name for name in MEASURES if measures.medians[name] != earlier.medians[name]]
+        reached = [
+            new,
+            *(history.where(f"feed = '{MEASURES[name]}' AND {name} IS NULL") for name in moved),
+            *map(self._history.orders_with, dimensions.changed.values()),
+        ]
+        orders, size, _ = counting(keep, stack(rows.select("order_id") for rows in reached).distinct())
+        if size >= entries * self._rebuild_share:
+            return False
+        touched, their_entries = self._history.of_customers(orders, keep)
+        fact = _weighted_fact(in_force(their_entries, keep), dimensions, keep)
+        self._table.replace_some(version, touched, customer_features(fact.filled(measures.medians)), keep)
+        measures.save(self._results, version, "measures")
+        return True
 
 
 def follow_feeds(streams: Catalog, master_store: MasterStore, every: timedelta = BACKLOG_INTERVAL) -> DataFrame | None:
     """Refresh a master table from streams of the four feeds, one batch of all four at a time, and return it.
 
-    Publishing refills every customer, so in a backlog it waits for ``every`` to pass or for the last batch.
+    A large batch touches most buckets, so in a backlog publishing waits for ``every`` to pass or for the last batch.
     """
     published = time.monotonic()
 
@@ -153,3 +152,8 @@ def follow_feeds(streams: Catalog, master_store: MasterStore, every: timedelta =
     catch_up(as_one_feed(streams), master_store.folder, apply_batch)
     master_store.publish()
     return master_store.master()
+
+
+def _weighted_fact(rows: DataFrame, dimensions: DimensionChanges, keep: Keep) -> WeightedFact:
+    feeds = by_feed(rows)
+    return WeightedFact.of(feeds, dimensions.repeated, hot_join_keys(feeds, cleaned=False), feature_inputs(), keep)

@@ -9,8 +9,8 @@ from shopmood.intake.ingest import names_an_order, split_records, store_records,
 from shopmood.sources.schemas import FEEDS
 from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import Keep, scratch
-from shopmood.streaming.buckets import BUCKET, Buckets
-from shopmood.streaming.history import DELIVERED, WITHDRAWN, as_one_feed
+from shopmood.streaming.buckets import BUCKET, Buckets, in_buckets
+from shopmood.streaming.history import DELIVERED_FILES, as_one_feed
 from shopmood.streaming.master_refresh import MasterStore
 
 
@@ -33,8 +33,8 @@ def merge_deliveries(deliveries: DataFrame, master_store: MasterStore) -> DataFr
             affected = keep(rows.where(F.col("version").isin(loaded_by)).join(pending, "delivery_id", "left_semi"))
             holders = buckets.holding(rows, affected, "order_id").join(affected, DIGEST, "left_semi")
             judged = holders.join(register.select("delivery_id", "in_force"), "delivery_id")
-            state = F.when(F.max("in_force"), DELIVERED).otherwise(WITHDRAWN).alias("state")
-            master_store.take_in(judged.groupBy(*rows.drop("delivery_id", "version", BUCKET).columns).agg(state))
+            distinct = judged.groupBy(*rows.drop("delivery_id", "version", BUCKET).columns)
+            master_store.take_in(distinct.agg(F.max("in_force").alias("held")), DELIVERED_FILES)
     master_store.publish()
     applied.publish(merge)
     return master_store.master()
@@ -48,8 +48,8 @@ def _register(deliveries: DataFrame, ledger: Snapshots, buckets: Buckets, keep:
     records = keep(split_records(deliveries.join(waiting, "delivery_id", "left_semi")))
     files = store_records(records, f"{ledger.folder}/loaded-{merge}").files
     feeds = {feed: typed_records(records.where(names_an_order()), feed, ["delivery_id"]) for feed in FEEDS}
-    rows = as_one_feed(feeds, "delivery_id").drop("state")
-    ledger.append(merge, "rows", rows.withColumn(BUCKET, buckets.of("order_id")), BUCKET)
+    rows = as_one_feed(feeds, "delivery_id").drop("held")
+    ledger.append(merge, "rows", in_buckets(rows, "order_id", buckets.count_for(records.count())), BUCKET)
 
     register = files.selectExpr("*", f"{merge} AS loaded_by", "true AS in_force", f"{merge} AS merge")
     if earlier is not None:

@@ -10,7 +10,7 @@ from shopmood.functions.text import UNKNOWN
 from shopmood.functions.times import month_text, parse_time
 from shopmood.reports.logs import run_health
 from shopmood.sources.snapshots import Snapshots, upsert
-from shopmood.streaming.arrivals import READING, catch_up, first_arrivals, publishing
+from shopmood.streaming.arrivals import catch_up, first_arrivals, publishing
 from shopmood.streaming.score_counts import add_scores
 
 
@@ -35,19 +35,12 @@ def follow_monthly_satisfaction(reviews: DataFrame, folder: str) -> DataFrame |
 
 
 def follow_run_logs(lines: DataFrame, folder: str) -> DataFrame | None:
-    """Keep each run's line, error and warning counts and its latest error current.
-
-    The lines of a later reading of a log file replace those of an earlier one.
-    """
+    """Keep each run's line, error and warning counts and its latest error current."""
     snapshots = Snapshots(lines.sparkSession, folder)
-    reading = F.col(READING) if READING in lines.columns else F.lit(0)
-    totals = run_health(lines.withColumn("log_name", F.struct("log_name", reading.alias(READING))))
 
     def write_version(batch: DataFrame, version: int) -> None:
-        latest = F.max_by(F.struct(*batch.columns[1:]), F.col("log_name")[READING]).alias("latest")
-        changes = batch.groupBy("log_name.log_name").agg(latest).select("log_name", "latest.*")
-        stored = snapshots.write_one(version, "changes", changes)
+        stored = snapshots.write_one(version, "changes", batch)
         snapshots.write_one(version, "run_health", upsert(snapshots.read("run_health"), stored, "log_name"))
 
-    catch_up(totals, folder, publishing(snapshots, write_version), "update")
+    catch_up(run_health(lines), folder, publishing(snapshots, write_version), "update")
     return snapshots.read("run_health")

@@ -15,46 +15,29 @@ from shopmood.reports.logs import run_health
 from shopmood.sources.catalog import read_catalog, read_table
 from shopmood.sources.schemas import DELIVERIES, DIMENSIONS, FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, RUN_LOG
 from shopmood.sources.snapshots import Snapshots
-from shopmood.streaming import master_refresh
+from shopmood.streaming import master_buckets, master_refresh
 from shopmood.streaming.arrivals import SourceChangedError, open_stream
-from shopmood.streaming.buckets import Buckets
+from shopmood.streaming.buckets import FEWEST_BUCKETS, bucket_of
 from shopmood.streaming.master_refresh import MasterStore, follow_feeds
 from tests import marketplace, slow_ingest
-from tests.marketplace import header, row
-from tests.support import arrow_table, assert_same_rows, read_rows, spark_table, stated, tuples, write_tables
+from tests.marketplace import delivery, header, row
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    fail_once_at_publication,
+    land,
+    read_rows,
+    spark_table,
+    stated,
+    tuples,
+    write_tables,
+)
 
 TABLES = marketplace.awkward_tables()
 YEARS_AGO = datetime(2018, 1, 1).timestamp()
 ONE_TREE = Search([Boosting(trees=1, depth=2, rate=0.1)], folds=2)
 
 
-def land(data_dir, table, name, rows):
-    """Add a file to a table that is a folder."""
-    folder = Path(data_dir) / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{name}.parquet")
-    return folder / f"{name}.parquet"
-
-
-def delivery(number, name, feed, *records):
-    return row(DELIVERIES, number, name, feed, datetime(2018, 1, number), "\n".join([header(feed), *records]))
-
-
-def fail_once_at_publication(monkeypatch, version, after, folder=None):
-    """Stand in for a machine that is lost just before, or just after, it publishes a version in a folder, or any."""
-    publish = Snapshots.publish
-
-    def failing(snapshots, number):
-        is_lost = number == version and folder in (None, snapshots.folder)
-        if after or not is_lost:
-            publish(snapshots, number)
-        if is_lost:
-            monkeypatch.setattr(Snapshots, "publish", publish)
-            raise ConnectionError("made-up failure")
-
-    monkeypatch.setattr(Snapshots, "publish", failing)
-
-
 def run_in_two_parts(spark, monkeypatch, tmp_path, name, streamed, fail_after):
     """Stream the later half of the rows, then the others from an old file and with a failure, then restart."""
     static = {table: rows for table, rows in TABLES.items() if table not in streamed}
@@ -243,7 +226,7 @@ def test_a_one_order_refresh_reads_only_its_bucket_of_the_history(spark, tmp_pat
     master_store = MasterStore(spark, str(tmp_path), {})
     master_store.refresh(feeds(tables))
     arrival = {REVIEWS: [row(REVIEWS, "r9", "o2", 3)]}
-    own = feeds(arrival)[REVIEWS].select(Buckets(spark, f"{tmp_path}/history").of("order_id")).first()[0]
+    own = feeds(arrival)[REVIEWS].select(bucket_of("order_id", FEWEST_BUCKETS)).first()[0]
     # Made-up damage, so that reading another bucket fails. Spark takes the columns from the first file.
     _, *files = sorted(tmp_path.glob("history/rows/*/*/*.parquet"))
     others = [file for file in files if file.parent.name != f"bucket={own}"]
@@ -264,11 +247,11 @@ def test_a_small_refresh_rewrites_one_bucket_of_the_features_even_after_a_stop(s
     latest = row(ORDERS, "latest", "buyer7")
     arrivals = {feed: spark_table(spark, feed, [latest] if feed == ORDERS else []) for feed in FEEDS}
 
-    def stop(_features):
+    def stop(_moments, _fills):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(master_refresh, "fill_features", stop)
+        patch.setattr(master_buckets, "merged_kpis", stop)
         master_store.refresh(arrivals)
     master_store.publish()
 
