@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # A job's parameter becomes an option if it has one of these types.
 _OPTION_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Binarizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import unweighted
 from shopmood.functions.text import double_literal, quoted
+from shopmood.operators.cleaning import nan_to_null
 from shopmood.operators.columns import melt, numeric_columns, require_columns, text_columns
 from shopmood.operators.ordering import number_rows
 from shopmood.session import counting
@@ -77,26 +78,40 @@ def with_one_hot(table: DataFrame, categories: DataFrame) -> DataFrame:
     return placed.select(*map(quoted, table.columns), entries.alias("one_hot"))
 
 
-def fit_preprocessing(train: DataFrame, predictors: Sequence[str]) -> PipelineModel:
+def gappy_numbers(train: DataFrame, predictors: Sequence[str]) -> list[str]:
+    """Name the numeric predictors that are null or NaN in some training row."""
+    numbers = [name for name in predictors if name in numeric_columns(train)]
+    gaps = train.agg(F.count("*"), *(F.bool_or(F.expr(_is_gap(name))) for name in numbers)).first()[1:]
+    return [name for name, has_gap in zip(numbers, gaps, strict=True) if has_gap]
+
+
+def fit_preprocessing(train: DataFrame, predictors: Sequence[str], marked: Sequence[str] = ()) -> PipelineModel:
     """Fit the stages that turn predictors into ``features``: standardised numbers, then one-hot encoded text.
 
-    A missing number becomes the training mean and an unseen category all zeros. Only MLlib's own stages are used,
-    so a saved model loads without this package.
+    A missing number becomes the training mean and an unseen category all zeros. Each of the ``marked`` numbers gets
+    a further 0/1 feature at the end that says whether it was missing, so that trees can tell a gap from every value.
+    Only MLlib's own stages are used, so a saved model loads without this package.
     """
     texts = [name for name in text_columns(train) if name in predictors]
     numbers = [name for name in predictors if name not in texts]
     scaled, indexed, encoded = _suffixed(numbers, "scaled"), _suffixed(texts, "index"), _suffixed(texts, "one_hot")
+    gaps, missing = _suffixed(marked, "gap"), _suffixed(marked, "missing")
     stages = []
     if numbers:
-        formulas = map(Scaling.fit(train, numbers).sql, numbers)
-        columns = [f"coalesce({formula}, 0) AS {quoted(name)}" for formula, name in zip(formulas, scaled, strict=True)]
+        scaling = Scaling.fit(nan_to_null(train), numbers)
+        formulas = [f"coalesce(nanvl({scaling.sql(name)}, NULL), 0)" for name in numbers]
+        formulas += [f"double({_is_gap(name)})" for name in marked]
+        columns = [f"{formula} AS {quoted(name)}" for formula, name in zip(formulas, scaled + gaps, strict=True)]
         stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"))
+    if marked:
+        # MLlib seeks the splits of a number in a sample, which may miss a rare gap. A binary feature is always tried.
+        stages.append(Binarizer(inputCols=gaps, outputCols=missing, thresholds=[0.5] * len(marked)))
     if texts:
         stages.append(
             StringIndexer(inputCols=texts, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc")
         )
         stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded))
-    stages.append(VectorAssembler(inputCols=scaled + encoded, outputCol="features"))
+    stages.append(VectorAssembler(inputCols=scaled + encoded + missing, outputCol="features"))
     return Pipeline(stages=stages).fit(train)
 
 
@@ -111,5 +126,9 @@ def training_vectors(preprocessing: PipelineModel, train: DataFrame, keep: Seque
     return vectors.coalesce(math.ceil(rows / MIN_ROWS_PER_TRAINING_TASK))
 
 
+def _is_gap(name: str) -> str:
+    return f"isnull(nanvl(double({quoted(name)}), NULL))"
+
+
 def _suffixed(names: Sequence[str], suffix: str) -> list[str]:
     return [f"{name}__{suffix}" for name in names]

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from operator import attrgetter
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -18,7 +17,6 @@ from shopmood.models.preprocessing import leak_free_predictors, score_predictors
 from shopmood.models.settings import Boosting, LeastSquares, Search, Setting
 from shopmood.models.splits import FUTURE, HOLDOUT, TEST, TRAIN, Periods, in_split
 from shopmood.models.training import TrainingSet, best_trial, predict, save_model, tune
-from shopmood.operators.ordering import number_rows
 from shopmood.session import run_together
 from shopmood.sources.csv_files import write_csv
 from shopmood.sources.schemas import SCORE
@@ -68,9 +66,9 @@ def compare_boosting_settings(master: DataFrame, folder: str, search: Search = s
     Of equally good settings, that with the smallest column share wins, then rate, depth, trees and row share.
     """
     customers = splits.forecast_split(master)
-    train = _with_contiguous_folds(in_split(customers, TRAIN), search.folds)
+    train = splits.with_contiguous_folds(in_split(customers, TRAIN), search.folds)
     training, train_rows = TrainingSet(train, score_predictors(master)), train.count()
-    ordered = sorted(search.settings, key=attrgetter("column_share", "rate", "depth", "trees", "row_share"))
+    ordered = settings.in_tie_order(search.settings)
     log.info("Comparing on %d folds of %d customers: %s", search.folds, train_rows, ordered)
     trials = training.cross_validate(ordered, measure_fit=True)
     best = best_trial(trials)
@@ -162,7 +160,7 @@ def linear_baseline(master: DataFrame) -> DataFrame:
 
 def tune_linear_baseline(master: DataFrame, folder: str, folds: int = 5) -> DataFrame:
     """Cross-validate `linear_baseline` with and without an intercept on contiguous folds, and save the better."""
-    train = _with_contiguous_folds(in_split(splits.forecast_split(master), TRAIN), folds)
+    train = splits.with_contiguous_folds(in_split(splits.forecast_split(master), TRAIN), folds)
     rows = []
     if train.count() >= folds:
         training = TrainingSet(train, leak_free_predictors(master))
@@ -191,10 +189,6 @@ def learning_curve(master: DataFrame, setting: Boosting = settings.LEARNING_CURV
     return small_table(master.sparkSession, rows, columns)
 
 
-def _with_contiguous_folds(customers: DataFrame, folds: int) -> DataFrame:
-    return materialize(number_rows(customers, ["customer_id"]).withColumn("fold", splits.contiguous_fold(folds)))
-
-
 def _tune_test_and_save(
     customers: DataFrame, predictors: Sequence[str], search: Search, folder: str
 ) -> tuple[PipelineModel, TuningReport]:

@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
+from operator import attrgetter
 
 SEED = 42
 
@@ -48,6 +49,11 @@ def grid(family: type[Setting], **choices: Sequence) -> tuple[Setting, ...]:
     return tuple(family(**dict(zip(choices, values, strict=True))) for values in product(*choices.values()))
 
 
+def in_tie_order(settings: Sequence[Boosting]) -> list[Boosting]:
+    """Of equally good settings, that with the smallest column share wins, then rate, depth, trees and row share."""
+    return sorted(set(settings), key=attrgetter("column_share", "rate", "depth", "trees", "row_share"))
+
+
 def as_json(setting: Setting) -> str:
     return json.dumps(asdict(setting))
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shopmood.evaluation.classification import CLASSES
 from shopmood.models.settings import SEED
 from shopmood.operators.cleaning import DEFAULT_REVIEW_DATE, repair_dates
+from shopmood.operators.ordering import number_rows
 from shopmood.operators.quantiles import column_quantiles
+from shopmood.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +110,11 @@ def contiguous_fold(folds: int) -> Column:
     return F.expr(f"int(if({in_larger}, (position - 1) DIV ({size} + 1), (position - 1 - {larger}) DIV {size}))")
 
 
+def with_contiguous_folds(customers: DataFrame, folds: int) -> DataFrame:
+    """Store customers with the ``fold`` that is their block in the order of their ids."""
+    return materialize(number_rows(customers, ["customer_id"]).withColumn("fold", contiguous_fold(folds)))
+
+
 def random_fold(folds: int, key: str = "customer_id", seed: int = SEED) -> Column:
     """Deal rows into folds of about equal size, independently of `random_split` and without a sort."""
     return F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), key), F.lit(folds)).cast("int")

@@ -47,6 +47,14 @@ def best_trial(trials: Iterable[Trial]) -> Trial:
     return min(trials, key=lambda trial: math.inf if trial.mse is None else trial.mse)
 
 
+def sharing_a_fit(settings: Iterable[Boosting | Forest]) -> list[list[Boosting | Forest]]:
+    """Group settings by the one fit that answers for them: a shorter boosting run is the start of a longer one."""
+    groups = defaultdict(list)
+    for setting in settings:
+        groups[replace(setting, trees=0) if isinstance(setting, Boosting) else setting].append(setting)
+    return list(groups.values())
+
+
 def boosting_parameters(setting: Boosting) -> dict:
     """Give the arguments that MLlib's boosted regressor and classifier share."""
     return {
@@ -95,23 +103,19 @@ class TrainingSet:
         return [
             Trial(
                 setting,
-                _mean(errors[setting, fold][0] for fold in folds),
-                _mean(1 - errors[setting, fold][0] / variances[fold] for fold in folds if variances[fold]),
-                _mean(errors[setting, fold][1] for fold in folds),
+                known_mean(errors[setting, fold][0] for fold in folds),
+                known_mean(1 - errors[setting, fold][0] / variances[fold] for fold in folds if variances[fold]),
+                known_mean(errors[setting, fold][1] for fold in folds),
             )
             for setting in settings
         ]
 
     def _fold_errors(self, settings: Sequence[Setting], folds: Sequence[int], measure_fit: bool) -> _Errors:
-        """Run all fits side by side. A shorter boosting run is the start of a longer one, so they share a fit."""
+        """Run all fits side by side."""
         linear = [setting for setting in settings if isinstance(setting, LeastSquares)]
-        shared_fits = defaultdict(list)
-        for setting in settings:
-            if setting not in linear:
-                shared_fits[replace(setting, trees=0) if isinstance(setting, Boosting) else setting].append(setting)
         actions = [partial(self._linear_errors, linear)] if linear else []
-        for group in shared_fits.values():
-            actions += [partial(self._tree_errors, group, self.vectors, fold, measure_fit) for fold in folds]
+        for group in sharing_a_fit(setting for setting in settings if setting not in linear):
+            actions += [partial(self.tree_errors, group, self.vectors, fold, measure_fit) for fold in folds]
         results = run_together(self.rows.sparkSession, dict(enumerate(actions)))
         return {key: error for errors in results.values() for key, error in errors.items()}
 
@@ -124,9 +128,10 @@ class TrainingSet:
                 errors[setting, fold] = held_out.squared_error(others.solve(setting.fit_intercept)), None
         return errors
 
-    def _tree_errors(
-        self, group: Sequence[Boosting | Forest], vectors: DataFrame, fold: int, measure_fit: bool
+    def tree_errors(
+        self, group: Sequence[Boosting | Forest], vectors: DataFrame, fold: int, measure_fit: bool = False
     ) -> _Errors:
+        """Fit one group of `sharing_a_fit` on all folds of some vectors but one, and measure it on that one."""
         longest = max(group, key=lambda setting: setting.trees)
         fitted, held_out = vectors.where(f"fold != {fold}"), vectors.where(f"fold = {fold}")
         model = self._fit_trees(longest, fitted)
@@ -177,6 +182,6 @@ def save_model(model: PipelineModel, folder: str) -> str:
     return path
 
 
-def _mean(values: Iterable[float | None]) -> float | None:
+def known_mean(values: Iterable[float | None]) -> float | None:
     known = [value for value in values if value is not None]
     return fmean(known) if known else None

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.evaluation.regression import daily_comparison
-from shopmood.models import classifiers, score_models, settings
+from shopmood.models import classifiers, resumable, risk, score_models, settings
 from shopmood.models.preprocessing import score_predictors
 from shopmood.models.settings import Boosting, Search, Setting
 from shopmood.models.splits import TRAIN, forecast_split, in_split
@@ -32,6 +32,7 @@ QUICK = {
     "train_score_forecast": {"search": settings.QUICK_BOOSTING_SEARCH},
     "forecast_by_day": {"search": settings.QUICK_BOOSTING_SEARCH},
     "tune_score_model": {"search": settings.NARROW_FORECAST_SEARCH},
+    "search_score_model": {"search": settings.QUICK_BOOSTING_SEARCH},
     "train_forest_with_holdout": {"search": settings.QUICK_FOREST_SEARCH},
     "train_boosted_with_holdout": {"search": settings.QUICK_BOOSTING_SEARCH},
     "model_leaderboard": {"families": settings.QUICK_LEADERBOARD, "folds": settings.QUICK_FOLDS},
@@ -39,6 +40,8 @@ QUICK = {
     "score_with_saved_model": {"setting": settings.QUICK_SCORE_MODEL},
     "dissatisfaction_classifier": {"setting": settings.QUICK_CLASSIFIER},
     "churn_classifier": {"setting": settings.QUICK_CLASSIFIER},
+    "train_risk_models": {"setting": settings.QUICK_CLASSIFIER},
+    "flag_customers_at_risk": {"setting": settings.QUICK_CLASSIFIER},
     "dissatisfaction_feature_ranking": {"setting": settings.QUICK_CLASSIFIER},
     "churn_feature_ranking": {"setting": settings.QUICK_CLASSIFIER},
     "compare_feature_importances": {"setting": settings.QUICK_CLASSIFIER},
@@ -61,6 +64,22 @@ def tune_score_model(
     return score_models.compare_boosting_settings(master(spark, data_dir), folder, search)
 
 
+def search_score_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search: Search = settings.FORECAST_SEARCH,
+    max_fits: int | None = None,
+) -> DataFrame:
+    """Start or resume tuning the boosted score model, and give the error of every fit that has finished.
+
+    Runs with the same ``output_dir`` repeat no finished fit unless the training customers have changed. One run does at
+    most ``max_fits``. When the search is complete, the best setting is refitted and saved.
+    """
+    folder = f"{output_folder(spark, output_dir)}/search"
+    return resumable.resume_search(master(spark, data_dir), folder, search, max_fits)
+
+
 def forecast_by_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = settings.FORECAST_SEARCH
 ) -> DataFrame:
@@ -150,6 +169,24 @@ def churn_classifier(
     return _classifier(spark, data_dir, output_dir, "churn_flag", setting)
 
 
+def train_risk_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.CLASSIFIER
+) -> DataFrame:
+    """Fit and save the models of dissatisfaction and churn, and give each one's threshold and its test quality."""
+    splits = risk.split_by_target(materialize(labelled_customers(spark, data_dir)))
+    return risk.train_risks(splits, f"{output_folder(spark, output_dir)}/risk", setting=setting)
+
+
+def flag_customers_at_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, setting: Boosting = settings.CLASSIFIER
+) -> DataFrame:
+    """Flag today's customers with the risk models saved in ``output_dir``, training first if there are none."""
+    customers, folder = materialize(labelled_customers(spark, data_dir)), f"{output_folder(spark, output_dir)}/risk"
+    if not all(map(risk.RiskModels(spark, folder).was_trained, risk.RISKS)):
+        risk.train_risks(risk.split_by_target(customers), folder, setting=setting)
+    return risk.score_risks(dict.fromkeys(risk.RISKS, customers.drop(*risk.RISKS.values())), folder)
+
+
 def dissatisfaction_feature_ranking(
     spark: SparkSession, data_dir: str, top: int = 100, setting: Boosting = settings.CLASSIFIER
 ) -> DataFrame:
