@@ -64,6 +64,7 @@ def pack_documents(
     All sequences but one of each task are filled to ``min_fill``, give or take a token for each piece; at 0, no piece
     is cut to suit its class. A null or empty text is just the end id, and a long one spans several sequences. Repeated
     rows and rows without an id are packed like any other. The same partitions always give the same sequences.
+    Other columns are ignored, and an empty table gives no rows.
 
     Returns for each piece ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``, ``sequence_id``
     (unique, not consecutive), ``offset`` within the sequence, ``size_class`` and ``ids``, packed as unsigned 32-bit.

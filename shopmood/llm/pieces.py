@@ -44,6 +44,7 @@ def sample_pieces(
     At 0 all segmentations are equally likely, and a large ``alpha`` approaches the best. The same seed, id and text
     always give the same pieces, so repeated rows agree; a null id is a key like any other, and a new seed gives a new
     epoch. A null or empty text has no pieces. Texts are not normalised, and the model must have byte pieces.
+    Texts of any length are encoded whole, other columns are ignored, and an empty table gives no rows.
 
     Returns for each row ``doc_id``, ``piece_ids`` and ``lossless``: whether decoding them gave the text back.
     """

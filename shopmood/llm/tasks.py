@@ -1,9 +1,7 @@
 """Running Python on Arrow batches inside Spark tasks, a few megabytes at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shopmood.llm.ragged import list_lengths
+from shopmood.session import share_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,14 +41,6 @@ def batch_column(
     return once(F.struct(*(column.alias(f"input{place}") for place, column in enumerate(inputs))))
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where this process found it, besides what they are sent."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def _slices(batches: Iterable[pa.RecordBatch], sized_by: str, limit: int) -> Batches:
     for batch in filter(len, batches):
         if sized_by not in batch.schema.names:

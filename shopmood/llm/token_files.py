@@ -52,6 +52,7 @@ def write_token_files(
     ``folder`` is a path or a URI that PyArrow can write to from every executor, and must hold nothing yet. A null or
     empty text is just the end id. Rows that share an id are all written, in text order, and rows without one come
     last. There are at most ``shards`` shards, by default as many as shuffle partitions, and none for an empty table.
+    Texts of any length are encoded whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     if list_names(spark, folder):
@@ -92,14 +93,10 @@ def open_shard(folder: str, shard: int, width: int) -> tuple[np.ndarray, Ragged]
 
     Files of a mounted file system are mapped into memory. Other stores cannot be mapped, so the shard is fetched.
     """
-    files, stem = _locate(folder, shard)
-
-    def load(suffix: str, kind: np.dtype | str) -> np.ndarray:
-        opener = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
-        with opener(f"{stem}.{suffix}") as source:
-            return np.frombuffer(source.read_buffer(), kind)
-
-    return load("docs", DOC_ID), Ragged(load("tokens", f"<u{width}"), load("offsets", OFFSET).view("<i8"))
+    with _opened(folder, shard, "tokens") as source:
+        tokens = np.frombuffer(source.read_buffer(), f"<u{width}")
+    doc_ids, offsets = _read_index(folder, shard)
+    return doc_ids, Ragged(tokens, offsets)
 
 
 def _write_shard(batches: Batches, folder: str, definition: Broadcast, end_id: int, width: int) -> Batches:
@@ -128,24 +125,36 @@ def _write_shard(batches: Batches, folder: str, definition: Broadcast, end_id: i
 
 def _read_shards(manifests: Batches, folder: str) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifests):
-        named, tokens = open_shard(folder, entry["shard"], entry["width"])
-        doc_ids = pa.concat_arrays([pa.array(named), pa.nulls(entry["nameless"], pa.int64())])
-        if not len(doc_ids) == len(tokens) == entry["documents"] or len(tokens.values) != entry["tokens"]:
-            raise OSError(f"Shard {entry['shard']} of {folder} does not match the manifest")
-        start = 0
-        while start < len(tokens):
-            end = min(np.searchsorted(tokens.offsets, tokens.offsets[start] + _TOKENS_PER_BATCH), len(tokens))
-            offsets = tokens.offsets[start : end + 1]
-            ids = Ragged(tokens.values[offsets[0] : offsets[-1]].astype(TOKEN_ID), offsets - offsets[0])
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[start:end],
-                    "start": entry["token_base"] + offsets[:-1],
-                    "n_tokens": ids.lengths,
-                    "ids": ids.to_binary(),
-                }
-            )
-            start = end
+        with _opened(folder, entry["shard"], "tokens") as source:
+            yield from _read_documents(source, folder, entry)
+
+
+def _read_documents(source: pa.NativeFile, folder: str, entry: dict[str, int]) -> Batches:
+    """Read a shard's tokens a range at a time, so that no store has to hand over the whole file."""
+    (named, offsets), width = _read_index(folder, entry["shard"]), entry["width"]
+    doc_ids = pa.concat_arrays([pa.array(named), pa.nulls(entry["nameless"], pa.int64())])
+    if not len(doc_ids) == len(offsets) - 1 == entry["documents"] or source.size() != entry["tokens"] * width:
+        raise OSError(f"Shard {entry['shard']} of {folder} does not match the manifest")
+    start = 0
+    while start < len(doc_ids):
+        end = min(np.searchsorted(offsets, offsets[start] + _TOKENS_PER_BATCH), len(doc_ids))
+        bounds = offsets[start : end + 1]
+        tokens = np.frombuffer(source.read_buffer((bounds[-1] - bounds[0]) * width), f"<u{width}")
+        ids = Ragged(tokens.astype(TOKEN_ID), bounds - bounds[0])
+        places = {"doc_id": doc_ids[start:end], "start": entry["token_base"] + bounds[:-1], "n_tokens": ids.lengths}
+        yield pa.record_batch(places | {"ids": ids.to_binary()})
+        start = end
+
+
+def _read_index(folder: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
+    with _opened(folder, shard, "docs") as doc_ids, _opened(folder, shard, "offsets") as offsets:
+        return np.frombuffer(doc_ids.read_buffer(), DOC_ID), np.frombuffer(offsets.read_buffer(), OFFSET).view("<i8")
+
+
+def _opened(folder: str, shard: int, suffix: str) -> pa.NativeFile:
+    files, stem = _locate(folder, shard)
+    opener = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
+    return opener(f"{stem}.{suffix}")
 
 
 @contextmanager

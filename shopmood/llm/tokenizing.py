@@ -61,13 +61,12 @@ def encoder(definition: bytes) -> "Encoder":
 
 
 class Encoder:
-    """Encodes without special tokens. One that is spelled out in a text is ordinary text."""
+    """Adds no special tokens of its own. As in the library, one that is spelled out in a text gets its special id."""
 
     def __init__(self, definition: bytes):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
@@ -77,8 +76,10 @@ class Encoder:
         self._visible_bytes = np.zeros(self.largest_id + 1, np.int64)
         for token, id_ in vocabulary.items():
             self._visible_bytes[id_] = len(token.removesuffix(word_end or "").lstrip("ĠĊ"))
-        by_word = self._encode_by_word(pa.array([_PROBE, _PROBE[::-1]]))
-        self.by_word = np.array_equal(by_word.values, self._encode_whole([_PROBE, _PROBE[::-1]]).values)
+        # An added token may hold a place where texts are cut, or swallow the white space beside it.
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [_PROBE, _PROBE[::-1], *(f"a  {token}  b{token}{token}. c\n{token} d" for token in added)]
+        self.by_word = np.array_equal(self._encode_by_word(pa.array(probes)).values, self._encode_whole(probes).values)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""

@@ -61,5 +61,4 @@ def vocabulary_file(name: str) -> str:
 def plain_ids(path: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:
     """What the tokenizers library makes of whole texts."""
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]

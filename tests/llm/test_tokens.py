@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from shopmood.llm import queries, tokenizing
 from shopmood.llm.token_files import open_shard, read_token_files, write_token_files
@@ -20,7 +20,6 @@ FRAGMENTS = [*"ab Z9'.,!\n\t\r\x1c\x85\xa0\xad\u3000\u0301ÉßÿİΣ×漢😀",
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both(request):
     tokenizer = Tokenizer.from_file(vocabulary_file(request.param))
-    tokenizer.encode_special_tokens = True
     return Encoder(tokenizer.to_str().encode()), tokenizer
 
 
@@ -36,6 +35,19 @@ def test_encoding_by_word_equals_encoding_whole_texts(both, texts):
     assert_like_whole_texts(*both, texts)
 
 
+@pytest.mark.parametrize("marker", ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"])
+def test_markers_alone_inside_words_and_side_by_side_get_the_librarys_ids(both, marker):
+    forms = ["{}", "a {} b", "a{}b", "{}{}", "it{}'s", "a  {}  b", "\n{}\n", "word. {}. {} {},", "é{}\u0301", "<{}>"]
+    assert_like_whole_texts(*both, [form.replace("{}", marker) for form in forms * 2])
+
+
+@pytest.mark.parametrize("token", [AddedToken("two words"), AddedToken("<mask>", rstrip=True)])
+def test_added_tokens_that_reach_across_a_cut(token):
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens([token])
+    assert_like_whole_texts(Encoder(tokenizer.to_str().encode()), tokenizer, [f"say {token.content} again"])
+
+
 def test_forgetting_words_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     for seed in range(3):
@@ -44,7 +56,7 @@ def test_forgetting_words_changes_nothing(both, monkeypatch):
 
 def test_a_tokenizer_that_depends_on_the_cuts_gets_whole_texts():
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
-    tokenizer.pre_tokenizer, tokenizer.encode_special_tokens = pre_tokenizers.ByteLevel(add_prefix_space=True), True
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encoder = Encoder(tokenizer.to_str().encode())
     assert not encoder.by_word
     assert_like_whole_texts(encoder, tokenizer, ODD_TEXTS[1:])
