@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmood.llm.ragged import Ragged
-from shopmood.llm.tasks import share_library
+from shopmood.session import share_library
 
 # The queries and candidates whose partial scores are in memory together.
 QUERY_CHUNK, FIRST_SEGMENT, LAST_SEGMENT = 512, 32, 2048
@@ -49,7 +49,8 @@ def top_k_search(
     Both tables hold an id and an array of integers. Ties go to the smaller id, and a shorter vector counts as filled
     up with zeros. Rows with a null id, vector or component take no part. Repeated candidates are all listed, while
     queries that share an id count as the one with the smallest vector. Vectors whose scores could reach 2**61 are
-    refused. A task holds about ``block_rows`` rows of each table.
+    refused, but they may have any length. Other columns are ignored, and an empty table gives no rows. A task holds
+    about ``block_rows`` rows of each table.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
@@ -105,11 +106,17 @@ def competitive(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarra
 
 
 def _traverse(weights: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    """Accumulate whole posting lists for many queries at once, in floating point wherever that is exact."""
-    used = weights.any(axis=0)
-    weights, postings = weights[:, used], postings[used]
+    """Accumulate for each query just the posting lists that it has a weight in, in floating point if that is exact."""
     kind = np.float64 if _largest_score(weights, postings) < 2**52 else np.int64
-    return (weights.astype(kind) @ postings.astype(kind)).astype(np.int64)
+    postings, scores = postings.astype(kind), np.empty((len(weights), postings.shape[1]), np.int64)
+    for query, own in enumerate(weights.astype(kind)):
+        (terms,) = own.nonzero()
+        scores[query] = _accumulate(own[terms], postings[terms])
+    return scores
+
+
+def _accumulate(weights: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    return weights @ lists
 
 
 def _search_cell(cell: pa.Table, k: int, skip_same_id: bool) -> pa.Table:

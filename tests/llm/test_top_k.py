@@ -48,6 +48,26 @@ def test_weak_terms_are_probed_instead_of_traversed(monkeypatch):
     assert list(zip(*found)) == [(0, 0, 93)]
 
 
+def test_among_hundreds_of_queries_each_multiplies_only_its_essential_postings(monkeypatch):
+    products, accumulate = [], top_k._accumulate
+    monkeypatch.setattr(top_k, "_accumulate", lambda own, lists: products.append(lists.size) or accumulate(own, lists))
+    generator = np.random.default_rng(0)
+    # Every term matters to some query, but each query has only two strong ones.
+    weights, postings = generator.choice([-1, 1], (300, 40)), generator.integers(-9, 10, (40, 500))
+    weights[np.arange(300)[:, None], (np.arange(300)[:, None] + [0, 7]) % 40] = 100
+    scores = weights @ postings
+    thresholds = np.sort(scores, axis=1)[:, -6]
+    expected = [(*pair, scores[pair]) for pair in zip(*np.nonzero(scores > thresholds[:, None]))]
+    assert list(zip(*competitive(weights, postings, thresholds))) == expected
+    assert sum(products) == 300 * 2 * 500
+
+
+def test_very_long_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-200, 200, (8, 40_000)).tolist()))
+    found = top_k_search(vectors(spark, rows[:2]), vectors(spark, rows))
+    assert tuples(found) == sorted(brute_force(rows[:2], rows, 5))
+
+
 def test_shards_and_blocks_with_ties_copies_and_unequal_lengths(spark):
     generator = random.Random(1)
     rows = [(id_, [generator.randint(-2, 2) for _ in range(generator.randint(0, 7))]) for id_ in range(-50, 700)]
