@@ -5,6 +5,7 @@ then an equi-join on four bytes of each expression's SHA-256, however many rules
 confirm what it finds. Spark broadcasts the rules if they are small, and otherwise splits the keys of a hot host.
 """
 
+import json
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from shopmood.llm.tables import text_or_empty
 
 ALLOW, BLOCK = "allow", "block"
 
-# Longer rules are refused. This bounds the number of rule shapes, which are collected.
-MAX_RULE_LABELS, MAX_RULE_PATH = 127, 2048
+# Only so much of a rule goes into its join key, which bounds the shapes that are collected. Its digest covers all.
+KEY_LABELS, KEY_PATH = 127, 2048
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -33,7 +34,8 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, whatever their case, if
     the URL's path starts with the rule's. Of equally long rules a blocking one wins, then the last in text order. A
     rule without host or verdict is ignored, and one without path fits every path. A null URL, or one without ``://``,
-    has an empty host and path, and fits no rule. Repeated rows and rows without an id are judged like any other.
+    has an empty host and path, and fits no rule. Repeated rows and rows without an id are judged like any other. URLs
+    and rules may have any length. Other columns are ignored, and an empty table gives no rows.
 
     Returns for each row ``page_id``, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
     """
@@ -50,7 +52,9 @@ def judge_urls(
     probes = expressions.select("page", _digest("expression").alias("probe"))
     found = probes.join(rules, F.substring("probe", 1, prefix_bytes) == F.col("prefix"))
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    winners = found.groupBy("page").agg(F.max(F.when(F.col("probe") == F.col("digest"), precedence)).alias("winner"))
+    whole = _expression(*map(F.col, ("page.host", "page.path", "labels", "path_length")))
+    confirmed = (F.col("probe") == F.col("key")) & (_digest(whole) == F.col("digest"))
+    winners = found.groupBy("page").agg(F.max(F.when(confirmed, precedence)).alias("winner"))
     return urls.join(winners, "page", "left").select(
         "page_id", "host", "path", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     )
@@ -58,38 +62,38 @@ def judge_urls(
 
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     host, path = _lower_ascii(F.col("host")), text_or_empty("path")
-    digest = _digest(_expression(host, path))
+    labels, path_length = F.size(F.split(host, r"\.")), F.length(path)
+    shape = F.least(labels, F.lit(KEY_LABELS)), F.least(path_length, F.lit(KEY_PATH))
+    key = _digest(_expression(host, path, *shape))
     return rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).select(
         F.concat(host, path).alias("rule"),
         "verdict",
-        F.size(F.split(host, r"\.")).alias("labels"),
-        F.length(path).alias("path_length"),
-        digest.alias("digest"),
-        F.substring(digest, 1, prefix_bytes).alias("prefix"),
+        labels.alias("labels"),
+        path_length.alias("path_length"),
+        _digest(_expression(host, path, labels, path_length)).alias("digest"),
+        F.array(*shape).alias("shape"),
+        key.alias("key"),
+        F.substring(key, 1, prefix_bytes).alias("prefix"),
     )
 
 
 def _shapes(rules: DataFrame) -> Column:
-    """The distinct pairs of a rule's label count and path length. No expression of another shape can match."""
-    limits = {"labels": MAX_RULE_LABELS, "path_length": MAX_RULE_PATH}
-    bounded = (F.least(name, F.lit(limit + 1)).alias(name) for name, limit in limits.items())
-    shapes = sorted(rules.select(*bounded).distinct().collect())
-    if any(shape[name] > limit for shape in shapes for name, limit in limits.items()):
-        raise ValueError(f"A rule may have {MAX_RULE_LABELS} host labels and a path of {MAX_RULE_PATH} characters")
-    return F.arrays_zip(*(F.lit([shape[name] for shape in shapes]).cast("array<int>").alias(name) for name in limits))
+    """The distinct pairs of a key's label count and path length. No expression of another shape can match."""
+    shapes = sorted(shape for (shape,) in rules.select("shape").distinct().collect())
+    return F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>")
 
 
 def _expressions(shapes: Column) -> Column:
-    def cut(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return _expression(suffix, F.left(F.col("path"), shape["path_length"]))
+    fitting = F.filter(shapes, lambda shape: shape[1] <= F.length("path"))
+    cut = F.transform(fitting, lambda shape: _expression(F.col("host"), F.col("path"), shape[0], shape[1]))
+    return F.array_distinct(cut)
 
-    return F.array_distinct(F.transform(F.filter(shapes, lambda shape: shape["path_length"] <= F.length("path")), cut))
 
-
-def _expression(host: Column, path: Column) -> Column:
+def _expression(host: Column, path: Column, labels: Column, path_length: Column) -> Column:
+    """Join so many of a host's last labels with so much of the start of a path."""
+    suffix = F.call_function("substring_index", host, F.lit("."), -labels)
     # Neither part of a URL can hold the separator, so the end of a host is never taken for the start of a path.
-    return F.concat(host, F.lit("#"), path)
+    return F.concat(suffix, F.lit("#"), F.left(path, path_length))
 
 
 def _digest(expression: Column | str) -> Column:

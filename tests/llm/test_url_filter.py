@@ -1,4 +1,4 @@
-import pytest
+from itertools import product
 
 from shopmood.llm import queries, statements
 from shopmood.llm.url_filter import judge_urls
@@ -53,8 +53,19 @@ def test_ties_irregular_rules_and_repeated_rows(spark):
     assert tuples(result) == [(1, "block"), (1, "block"), (2, "allow"), (3, "review"), (None, "allow")]
 
 
-def test_empty_tables_and_oversized_rules(spark):
+def test_empty_tables(spark):
     assert judged(spark, []).collect() == []
     assert tuples(judged(spark, [(1, "s://a/")], [])) == [(1, "a", "/", None, "allow")]
-    with pytest.raises(ValueError):
-        judged(spark, [], [("a", "/" * 3000, "block")])
+
+
+def test_rules_of_any_length_equal_trying_each_in_turn(spark):
+    hosts = ["b", "a.b", "xa.b", *(f"{first}{'a.' * 200}b" for first in ("", "c.", "c"))]
+    paths = ["", "/", "/p", *(f"/{'p' * 3000}{last}" for last in ("", "q", "r/s"))]
+    rules = [(*rule, ("allow", "block")[place % 2]) for place, rule in enumerate(product(hosts[1:5:2], paths[2:5]))]
+    rules.append((hosts[4], "/", "block"))
+    addresses, expected = list(product([*hosts, "a." * 150 + "b"], [*paths, "/" + "p" * 2500])), []
+    for number, (host, path) in enumerate(addresses):
+        fitting = [(h + p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        expected.append((number, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))))
+    pages = [(number, f"s://{host}{path}") for number, (host, path) in enumerate(addresses)]
+    assert tuples(judged(spark, pages, rules)) == expected
