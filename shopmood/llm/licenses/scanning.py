@@ -3,7 +3,8 @@
 Blocks around legal words are compressed once with each template as a raw zstandard dictionary. Templates are ranked
 by the bytes that they save, and the best are then aligned with the block word by word, because a single word such as
 "not" or a version number hardly changes a size but does change the license. Fillers such as "the" do the opposite,
-so they are left out of both templates and blocks.
+so they are left out of both templates and blocks. A notice gets its template's terms only if no other word differs
+and its sentence takes nothing back.
 """
 
 import re
@@ -11,15 +12,27 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmood.llm.licenses.templates import DECISIVE_WORDS, FILLERS, SYNONYMS, TEMPLATES, TERMS, Template
+from shopmood.llm.licenses.context import is_denied, is_qualified, surroundings
+from shopmood.llm.licenses.templates import (
+    DECISIVE_WORDS,
+    FILLERS,
+    MODIFIED,
+    SYNONYMS,
+    TEMPLATES,
+    TERMS,
+    UNKNOWN,
+    Template,
+)
 from shopmood.llm.tables import text_or_empty
 from shopmood.llm.tasks import batch_column
 
@@ -28,7 +41,7 @@ CUES = (
     r"licen[cs]|copyright|rights|permission|redistribut|software|(?:available|distributed|published|released)\W+under"
 )
 
-# A template is aligned if it saves this share of what it saves on itself, and confirmed if no more than this share of
+# A template is aligned if it saves this share of what it saves on itself, and reported if no more than this share of
 # its words is missing or added. Fillers count as neither.
 MIN_SAVING, MAX_DIFFERENCE = 0.3, 0.15
 
@@ -38,9 +51,6 @@ MAX_GAP = 12
 # A template of up to this many words takes no filler, which would make plain prose of it: "all the rights reserved".
 SET_PHRASE_WORDS = 3
 
-# Characters that a word may take up on average, however it is indented or marked as a comment.
-_ROOM_PER_WORD = 12
-
 # With these settings zstandard leaves literals uncoded. A Huffman table can vary by more than a short notice saves.
 _MATCHES_ONLY = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=15, hash_log=12
@@ -48,8 +58,16 @@ _MATCHES_ONLY = zstandard.ZstdCompressionParameters(
 
 _CUE = re.compile(CUES, re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_WORD_BEFORE = regex.compile(_WORD.pattern, regex.REVERSE)
+_SPDX_TAG = re.compile(
+    r"(?P<name>SPDX-License-Identifier:)(?P<expression>[\s(]*[\w.+-]+(?:[ \t()]+(?:AND|OR|WITH)[ \t()]+[\w.+-]+)*)",
+    re.IGNORECASE,
+)
+_SPDX_OPERAND = re.compile(r"\w(?:[\w.-]*\w)?\+?")
+_SPDX_RANGE = re.compile(r"(?:-only|-or-later|\+)$", re.IGNORECASE)
 _FILLERS = [filler.split() for filler in FILLERS]
 _FILLER_STARTS = {filler[0] for filler in _FILLERS}
+_FILLER_WORDS = {word for filler in _FILLERS for word in filler}
 _WORDS = pa.list_(pa.string())
 _NOTICES = pa.list_(
     pa.struct(
@@ -93,6 +111,10 @@ def license_notices(text: Column | str, templates: Sequence[Template] = TEMPLATE
     words that are ``missing`` or ``added``. Case, punctuation and line breaks do not count. Fillers such as "the" and
     "terms of" are listed among the differences, but speak only against a set phrase of up to three words. Where
     several templates fit one passage, that with the most agreeing words wins, then the greater saving.
+
+    A passage that differs in any other word outside a slot, or whose sentence adds a condition, has the terms
+    ``modified``. One that its clause denies is no notice. Every identifier of an SPDX expression is a notice of its
+    own, with the terms ``unknown`` if it has no template.
     """
     for template in templates:
         if template.terms not in TERMS or not _CUE.search(template.wording):
@@ -106,14 +128,18 @@ def scan_licenses(
 ) -> DataFrame:
     """Give every row, repeated or without an id, its `license_notices` and what they add up to.
 
-    Returns ``doc_id``, the sorted distinct ``licenses``, the strictest ``terms`` among them (null if there is no
-    notice) and ``notices``. "All rights reserved" commonly precedes a grant, so it counts only where nothing else does.
+    Texts of any length are scanned whole. Other columns are ignored, and an empty table gives no rows.
+
+    Returns ``doc_id``, the sorted distinct ``licenses`` that are confirmed, the strictest ``terms`` of all notices
+    (null without any) and ``notices``. Unknown and modified terms count as the strictest, and a choice of licenses as
+    all of them. "All rights reserved" commonly precedes a grant, so it counts only where nothing else does.
     """
     found = docs.select(F.col(id_column).alias("doc_id"), license_notices(text_column, templates).alias("notices"))
-    by_priority = F.lit([*reversed(TERMS[:-1]), TERMS[-1]])
+    by_priority = F.lit([UNKNOWN, MODIFIED, *reversed(TERMS[:-1]), TERMS[-1]])
+    confirmed = F.filter("notices", lambda notice: notice["terms"].isin(*TERMS))
     return found.select(
         "doc_id",
-        F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
+        F.array_sort(F.array_distinct(confirmed["license"])).alias("licenses"),
         F.get(F.filter(by_priority, lambda terms: F.array_contains("notices.terms", terms)), 0).alias("terms"),
         "notices",
     )
@@ -135,21 +161,38 @@ class Scanner:
             self._by_reach[2 ** (len(words) + MAX_GAP).bit_length()].append(number)
 
     def notices(self, text: str) -> list[Notice]:
-        found = []
-        for start, end in self._regions(text):
-            tokens = list(_WORD.finditer(text, start, end))
-            words = _plain_words([token[0] for token in tokens])
-            places = _telling_places(words)
-            for match in self._search([words[place] for place in places]):
-                template, wording = self._templates[match.number], self._whole_wordings[match.number]
-                first, last = _with_outer_fillers(wording, words, places[match.start], places[match.end - 1])
-                missing, added = _differences(wording, words[first : last + 1])
-                if added and len(wording) <= SET_PHRASE_WORDS:
-                    continue
-                span = tokens[first].start(), tokens[last].end()
-                found.append(Notice(*span, template.license, template.terms, match.saving, missing, added))
+        found = [notice for tag in _SPDX_TAG.finditer(text) for notice in self._in_expression(tag)]
+        prose = _SPDX_TAG.sub(lambda tag: "." * len(tag[0]), text)
+        worded = sorted(notice for region in self._regions(prose) for notice in self._in_region(prose, *region))
+        for notice, (before, after) in zip(worded, surroundings(prose, [notice[:2] for notice in worded]), strict=True):
+            if not is_denied(before):
+                found.append(notice._replace(terms=MODIFIED) if is_qualified(before, after) else notice)
         return sorted(found)
 
+    def _in_expression(self, tag: re.Match) -> Iterator[Notice]:
+        """Scan each identifier of an SPDX expression as if it stood alone, and confirm only what is matched whole."""
+        for operand in _SPDX_OPERAND.finditer(tag.string, *tag.span("expression")):
+            if operand[0].upper() not in ("AND", "OR", "WITH"):
+                alone = f"{tag['name']} {_SPDX_RANGE.sub('', operand[0])}"
+                whole = (found for found in self._in_region(alone, 0, len(alone)) if found.end == len(alone))
+                notice = next(whole, Notice(0, 0, operand[0], UNKNOWN, 0.0, [], []))
+                yield notice._replace(start=operand.start(), end=operand.end())
+
+    def _in_region(self, text: str, start: int, end: int) -> Iterator[Notice]:
+        tokens = list(_WORD.finditer(text, start, end))
+        words = _plain_words([token[0] for token in tokens])
+        places = _telling_places(words)
+        for match in self._search([words[place] for place in places]):
+            template, wording = self._templates[match.number], self._whole_wordings[match.number]
+            first, last = _with_outer_fillers(wording, words, places[match.start], places[match.end - 1])
+            missing, added = _differences(wording, words[first : last + 1])
+            if added and len(wording) <= SET_PHRASE_WORDS:
+                continue
+            telling = [words[place] for place in places[match.start : match.end]]
+            terms = template.terms if _is_exact(self._wordings[match.number], telling, template.slots) else MODIFIED
+            span = tokens[first].start(), tokens[last].end()
+            yield Notice(*span, template.license, terms, match.saving, missing, added)
+
     def rank(self, block: list[str], numbers: Sequence[int]) -> list[tuple[float, int]]:
         """The relative savings and numbers of those templates that shrink a block enough, best first."""
         return self._rank(_without_fillers(block), numbers)
@@ -160,21 +203,29 @@ class Scanner:
         return sorted((share for share in shares if share[0] >= MIN_SAVING), key=lambda share: -share[0])
 
     def _regions(self, text: str) -> list[list[int]]:
-        regions, reach = [], _ROOM_PER_WORD * max(self._by_reach, default=0)
+        """Take as many words on each side of a cue as the largest block has, however far apart they stand."""
+
+        def furthest(words: Iterator[re.Match]) -> re.Match | None:
+            return next(islice((word for word in words if word[0].lower() not in _FILLER_WORDS), reach + 1, None), None)
+
+        regions, reach = [], max(self._by_reach, default=0)
         for cue in _CUE.finditer(text):
-            if not regions or cue.start() - reach > regions[-1][1]:
-                regions.append([max(cue.start() - reach, 0), 0])
-            regions[-1][1] = cue.end() + reach
+            first = furthest(_WORD_BEFORE.finditer(text, 0, cue.start()))
+            last = furthest(_WORD.finditer(text, cue.end()))
+            start, end = first.end() if first else 0, last.start() if last else len(text)
+            if not regions or start > regions[-1][1]:
+                regions.append([start, end])
+            regions[-1][1] = end
         return regions
 
     def _search(self, words: list[str]) -> Iterator[_Match]:
         cues = set(filter(_CUE.search, set(words)))
         for place, word in enumerate(words):
-            if word in cues and (match := max(self._confirmed(words, place), key=_merit, default=None)):
+            if word in cues and (match := max(self._aligned(words, place), key=_merit, default=None)):
                 words[match.start : match.end] = [""] * (match.end - match.start)
                 yield match
 
-    def _confirmed(self, words: list[str], cue: int) -> Iterator[_Match]:
+    def _aligned(self, words: list[str], cue: int) -> Iterator[_Match]:
         """The notices that the word at ``cue`` could be part of."""
         for reach, numbers in self._by_reach.items():
             low = max(cue - reach, 0)
@@ -185,8 +236,7 @@ class Scanner:
                 if sum(word not in present for word in wording) > allowed:
                     continue
                 for start, end, missing, added in _alignments(wording, block):
-                    denied = "not" in block[max(start - 1, 0) : start]
-                    if start <= cue - low < end and _is_harmless(missing, added, allowed) and not denied:
+                    if start <= cue - low < end and _is_close(missing, added, allowed):
                         agreement = end - start - 2 * len(added) - len(missing)
                         yield _Match(low + start, low + end, number, agreement, saving)
 
@@ -225,7 +275,12 @@ def _alignments(wording: list[str], block: list[str]) -> Iterator[tuple[int, int
         block[anchor.b : anchor.b + anchor.size] = [""] * anchor.size
 
 
-def _is_harmless(missing: list[str], added: list[str], allowed: float) -> bool:
+def _is_exact(wording: list[str], passage: list[str], slots: Sequence[str]) -> bool:
+    edits = SequenceMatcher(None, wording, passage, autojunk=False).get_opcodes()
+    return all(kind == "equal" or " ".join(wording[first:last]) in slots for kind, first, last, _, _ in edits)
+
+
+def _is_close(missing: list[str], added: list[str], allowed: float) -> bool:
     few = len(missing) + len(added) <= allowed
     return few and DECISIVE_WORDS.isdisjoint(missing + added) and not any(word[0].isdigit() for word in missing)
 

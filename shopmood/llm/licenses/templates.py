@@ -4,14 +4,24 @@ from typing import NamedTuple
 
 # What a license allows, from the most to the least.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
+# These stand for the terms of a wording that has been altered or qualified, and of an identifier without a template.
+MODIFIED, UNKNOWN = "modified", "unknown"
 
 
 class Template(NamedTuple):
-    """``license`` is an SPDX identifier where one exists, and ``terms`` one of `TERMS`."""
+    """``license`` is an SPDX identifier where one exists, and ``terms`` one of `TERMS`.
+
+    A notice may put words of its own, such as a name, in place of each of the ``slots``.
+    """
 
     license: str
     terms: str
     wording: str
+    slots: tuple[str, ...] = ("copyright holder",)
+
+
+def _short_forms(license: str) -> tuple[str, ...]:
+    return license, *(license.removesuffix(".0").replace("-", mark) for mark in ("v", " v"))
 
 
 # Each license's terms, and the names by which a one-line notice calls it.
@@ -43,7 +53,14 @@ _COMMONS = {
 _NAMES |= {
     f"CC-{code}-{version}": (terms, f"CC {code} {version}", f"a Creative Commons {name} {version}")
     for code, (terms, name) in _COMMONS.items()
-    for version in ("3.0", "4.0")
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+}
+
+# The GNU licenses also go by their initials, as in GPL-3.0, GPLv3 and GNU GPL v3.
+_NAMES |= {
+    license: (*names, *(f"the {maker}{form}" for maker in ("", "GNU ") for form in _short_forms(license)))
+    for license, names in _NAMES.items()
+    if "GPL" in license
 }
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that

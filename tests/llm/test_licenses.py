@@ -1,5 +1,7 @@
 """The altered notices here are made up for the tests."""
 
+import random
+import re
 import textwrap
 
 import pytest
@@ -90,6 +92,59 @@ def test_lookalikes_are_not_confirmed(text):
     assert licenses(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", [("MIT", "permissive"), ("GPL-3.0", "copyleft")]),
+        ("/* SPDX-License-Identifier: (MIT OR Own-1.0) */", [("MIT", "permissive"), ("Own-1.0", "unknown")]),
+        ("SPDX-License-Identifier: BSD-3-Clause-No-Military", [("BSD-3-Clause-No-Military", "unknown")]),
+        ("This isn't licensed under the MIT License", []),
+        ("It is no longer\nlicensed under the MIT License.", []),
+        ("It was never actually released under the MIT License", []),
+        ("It is not, however, licensed under the MIT License", [("MIT", "modified")]),
+        ("Licensed under the MIT License, but not for commercial use", [("MIT", "modified")]),
+        ("Licensed under the MIT License and the Harbour License", [("MIT", "modified")]),
+        (MIT.replace("free of charge", "for a fee of 500 dollars"), [("MIT", "modified")]),
+        (MIT.replace("and/or sell copies", "but excluding the right to sell copies"), [("MIT", "modified")]),
+        ("Licensed under the License, Version 2.0", [("Apache-2.0", "modified")]),
+        ("# Do not edit\n# Licensed under the MIT License\n# Not tested", [("MIT", "permissive")]),
+        ("It is not sold but released under the MIT License and kept up by us", [("MIT", "permissive")]),
+        (TEMPLATES[3].wording.replace("the copyright holder", "Harbour Club Inc."), [("BSD-3-Clause", "permissive")]),
+        ("Licensed under CC BY-NC 2.0", [("CC-BY-NC-2.0", "restricted")]),
+        ("Licensed under GPLv3", [("GPL-3.0", "copyleft")]),
+        (f"Licensed under CC BY-NC{' ' * 50_000}4.0", [("CC-BY-NC-4.0", "restricted")]),
+    ],
+    ids=lambda value: str(value)[:30],
+)
+def test_only_an_exact_and_unqualified_notice_gets_its_terms(text, expected):
+    assert [(notice.license, notice.terms) for notice in SCANNER.notices(text)] == expected
+
+
+def test_confirmed_notices_equal_trying_every_template_at_every_word():
+    def telling(text):
+        words = re.findall(r"\d+(?:\.\d+)+|[^\W_]+", re.sub(r"(?i)\bterms\s+of\b", "", text).lower())
+        return [word for word in words if word not in ("a", "an", "the")]
+
+    def damaged(wording):
+        words = wording.split(" ")
+        words.insert(draw.randrange(1, len(words)), draw.choice(["", "", "\t" * 3000, "perhaps"]))
+        return " ".join(words)
+
+    draw = random.Random(1)
+    wordings = sorted(((telling(each.wording), each.license) for each in TEMPLATES), key=lambda pair: -len(pair[0]))
+    # One of these that is damaged cannot be a shorter one that is whole.
+    short = [each.wording for each in TEMPLATES if len(each.wording) < 100 and "SPDX" not in each.wording]
+    for seed in range(40):
+        whole = [draw.choice(TEMPLATES).wording, TEMPLATES[seed % 12].wording]
+        parts = [*map(damaged, draw.sample([*short, MIT], 4)), *whole]
+        text = ". ".join(f"{part}. {prose(seed, draw.choice([1, 20, 400]))}" for part in draw.sample(parts, len(parts)))
+        words, place, expected = telling(text), 0, []
+        while place < len(words):
+            own, name = next((pair for pair in wordings if words[place : place + len(pair[0])] == pair[0]), ("x", None))
+            expected, place = expected + [name] * bool(name), place + len(own)
+        assert [notice.license for notice in SCANNER.notices(text) if notice.terms != "modified"] == expected
+
+
 def test_each_of_many_close_notices_is_found_once():
     lines = list(LINES) * 30
     assert licenses("\n".join(lines)) == [LINES[line] for line in lines]
