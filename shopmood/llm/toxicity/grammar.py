@@ -6,31 +6,48 @@ along the cascade. A clause scores the sum over its insults and threats, times t
 
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import Enum, IntEnum, auto
 from functools import partial, reduce
+from typing import NamedTuple
 
 
 class Symbol(IntEnum):
     WORD = 0
-    INSULT = 1
-    HARM = 2
-    INTENT = 3
-    INTENSIFIER = 4
-    TARGET = 5
-    NEGATION = 6
-    REPORT = 7
-    QUOTE = 8
-    PAUSE = 9
-    STOP = 10
+    INSULT = auto()
+    HARM = auto()
+    SPEAKER = auto()
+    # A wish or plan is the speaker's only after a word for the speaker; a resolve is so by itself.
+    INTENT = auto()
+    RESOLVE = auto()
+    INTENSIFIER = auto()
+    FILLER = auto()
+    ARTICLE = auto()
+    LINK = auto()
+    # A person as the object after a verb or before it, as the owner of what follows, and in any other part.
+    TARGET = auto()
+    EARLY_TARGET = auto()
+    OWNER = auto()
+    PERSON = auto()
+    KIN = auto()
+    NEGATION = auto()
+    REPORT = auto()
+    QUOTE = auto()
+    PAUSE = auto()
+    STOP = auto()
     # Only transducers write these.
-    THREAT = 11
-    MATCH = 12
+    THREAT = auto()
+    MATCH = auto()
 
 
 CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP)
-TRIGGERS = (Symbol.INSULT, Symbol.HARM)
+# A sentence without a trigger has no offence.
+TRIGGERS, OFFENCES = (Symbol.INSULT, Symbol.HARM), (Symbol.INSULT, Symbol.THREAT)
 
-# The number of words that a negation or a statement of intent reaches.
+_PEOPLE = (Symbol.TARGET, Symbol.EARLY_TARGET, Symbol.OWNER, Symbol.PERSON)
+# These may stand anywhere between a subject and its verb, as in "I am not really going to".
+_AUXILIARIES = (Symbol.INTENT, Symbol.RESOLVE, Symbol.FILLER, Symbol.NEGATION, Symbol.INTENSIFIER, Symbol.EARLY_TARGET)
+
+# The number of other words that a negation reaches.
 SCOPE = 3
 
 Arc = tuple[Hashable, Symbol, float]
@@ -41,11 +58,10 @@ class GrammarWeights:
     """What a circumstance multiplies the weight of an insult or a threat by."""
 
     reported: float = 0.3
-    negated: float = 0.2
+    negated: float = 0.05
     intensified: float = 1.5
     threat: float = 2.0
     targeted: float = 2.0
-    aimless_threat: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -57,11 +73,13 @@ class Transducer:
     @classmethod
     def of(cls, start: Hashable, step: Callable[[Hashable, Symbol], Arc]) -> "Transducer":
         """Tabulate the states that a transition function can reach."""
-        states, arcs = [start], []
+        states, numbers, arcs = [start], {start: 0}, []
         for state in states:
             leaving = [step(state, symbol) for symbol in Symbol]
-            states += dict.fromkeys(target for target, _, _ in leaving if target not in states)
-            arcs.append(tuple((states.index(target), written, weight) for target, written, weight in leaving))
+            for target, _, _ in leaving:
+                if numbers.setdefault(target, len(states)) == len(states):
+                    states.append(target)
+            arcs.append(tuple((numbers[target], written, weight) for target, written, weight in leaving))
         return cls(tuple(arcs))
 
     def compose(self, second: "Transducer") -> "Transducer":
@@ -86,7 +104,7 @@ class Transducer:
 
 
 def cascade(weights: GrammarWeights) -> list[Transducer]:
-    rules = ((None, _reported_speech), (0, _negation), (1, _threat), (False, _insult), (frozenset(), _target))
+    rules = ((_Threat(), _threat), (None, _reported_speech), (0, _negation), (False, _insult), (_Clause(), _target))
     return [Transducer.of(start, partial(rule, weights)) for start, rule in rules]
 
 
@@ -100,20 +118,14 @@ def _reported_speech(weights: GrammarWeights, opener: Symbol | None, symbol: Sym
         opener = None
     elif symbol == Symbol.QUOTE or (symbol == Symbol.REPORT and opener is None):
         opener = symbol
-    return opener, symbol, weights.reported if opener and symbol in TRIGGERS else 1.0
+    return opener, symbol, weights.reported if opener and symbol in OFFENCES else 1.0
 
 
 def _negation(weights: GrammarWeights, reach: int, symbol: Symbol) -> Arc:
-    weight = weights.negated if reach and symbol in TRIGGERS else 1.0
-    return SCOPE if symbol == Symbol.NEGATION else 0 if symbol in CLAUSE_ENDS else max(reach - 1, 0), symbol, weight
-
-
-def _threat(weights: GrammarWeights, reach: int, symbol: Symbol) -> Arc:
-    """A verb of harm is a threat if it follows a statement of intent, or opens its clause as a command."""
-    following = SCOPE if symbol == Symbol.INTENT else 1 if symbol in CLAUSE_ENDS else max(reach - 1, 0)
-    if symbol != Symbol.HARM:
-        return following, symbol, 1.0
-    return (following, Symbol.THREAT, weights.threat) if reach else (following, Symbol.WORD, 1.0)
+    weight = weights.negated if reach and symbol in OFFENCES else 1.0
+    if symbol == Symbol.NEGATION or symbol in CLAUSE_ENDS:
+        return SCOPE * (symbol == Symbol.NEGATION), symbol, weight
+    return reach if symbol in (*_AUXILIARIES, Symbol.HARM) else max(reach - 1, 0), symbol, weight
 
 
 def _insult(weights: GrammarWeights, intensified: bool, symbol: Symbol) -> Arc:
@@ -121,11 +133,72 @@ def _insult(weights: GrammarWeights, intensified: bool, symbol: Symbol) -> Arc:
     return symbol in (Symbol.INTENSIFIER, Symbol.INSULT), symbol, weight
 
 
-def _target(weights: GrammarWeights, seen: frozenset, symbol: Symbol) -> Arc:
-    """A clause matches if it held an insult or a threat, and weighs more if it addressed someone."""
+class _Next(Enum):
+    """What would have to come next in a threat. Where it is expected ``SOON``, one other word may come first."""
+
+    NOTHING = auto()
+    INTENT_SOON = auto()
+    INTENT = auto()
+    VERB_SOON = auto()
+    VERB = auto()
+    OBJECT = auto()
+    KIN = auto()
+
+
+class _Threat(NamedTuple):
+    """A sentence may open with a verb, as a command does."""
+
+    expected: _Next = _Next.VERB
+    is_intended: bool = False
+    has_object: bool = False
+
+
+def _threat(weights: GrammarWeights, state: _Threat, symbol: Symbol) -> Arc:
+    """A verb of harm is a threat if the speaker intends or commands it, and a person is its object."""
+    is_verb = symbol == Symbol.HARM and state.expected in (_Next.VERB_SOON, _Next.VERB)
+    is_object = (state.expected, symbol) in ((_Next.OBJECT, Symbol.TARGET), (_Next.KIN, Symbol.KIN))
+    if is_object or (is_verb and state.has_object):
+        return state._replace(expected=_Next.NOTHING), Symbol.THREAT, weights.threat
+    if symbol in CLAUSE_ENDS:
+        return _Threat(is_intended=state.is_intended and symbol == Symbol.PAUSE), symbol, 1.0
+    expected = _Next.OBJECT if is_verb else _expected_after(state, symbol)
+    is_intended = state.is_intended or expected == _Next.VERB_SOON
+    has_object = state.has_object or symbol == Symbol.EARLY_TARGET
+    return _Threat(expected, is_intended, has_object), symbol, 1.0
+
+
+def _expected_after(state: _Threat, symbol: Symbol) -> _Next:
+    match symbol, state.expected:
+        case Symbol.SPEAKER, _:
+            return _Next.INTENT_SOON
+        case (Symbol.RESOLVE, _) | (Symbol.INTENT, _Next.INTENT_SOON | _Next.INTENT):
+            return _Next.VERB_SOON
+        case Symbol.LINK, _ if state.is_intended:
+            return _Next.VERB
+        case Symbol.OWNER, _Next.OBJECT:
+            return _Next.KIN
+        case _, expected if symbol in _AUXILIARIES and expected != _Next.OBJECT:
+            return expected
+    return {_Next.INTENT_SOON: _Next.INTENT, _Next.VERB_SOON: _Next.VERB}.get(state.expected, _Next.NOTHING)
+
+
+class _Clause(NamedTuple):
+    insults: bool = False
+    addresses: bool = False
+    threatens: bool = False
+    may_threaten: bool = False
+
+
+def _target(weights: GrammarWeights, seen: _Clause, symbol: Symbol) -> Arc:
+    """A clause matches if it held an insult or a threat, and weighs more if it is aimed at someone.
+
+    A person who is followed by an article is given something rather than harmed: "I will shoot you an email".
+    """
+    threatens = seen.threatens or (seen.may_threaten and symbol != Symbol.ARTICLE)
     if symbol not in CLAUSE_ENDS:
-        return seen | ({symbol} & {Symbol.TARGET, Symbol.INSULT, Symbol.THREAT}), symbol, 1.0
-    if seen <= {Symbol.TARGET}:
-        return frozenset(), symbol, 1.0
-    weight = weights.targeted if Symbol.TARGET in seen else 1.0 if Symbol.INSULT in seen else weights.aimless_threat
-    return frozenset(), Symbol.MATCH, weight
+        insults, addresses = seen.insults or symbol == Symbol.INSULT, seen.addresses or symbol in _PEOPLE
+        undecided = _Clause(insults, addresses, may_threaten=symbol == Symbol.THREAT)
+        return _Clause(threatens=True) if threatens else undecided, symbol, 1.0
+    if not (threatens or seen.insults):
+        return _Clause(), symbol, 1.0
+    return _Clause(), Symbol.MATCH, weights.targeted if threatens or seen.addresses else 1.0

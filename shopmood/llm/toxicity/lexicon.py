@@ -22,10 +22,18 @@ FIXED_WORDS = {
         arschloch dummkopf trottel vollidiot abruti connard crétin imbécile estúpido gilipollas idiota imbécil""",
     Symbol.HARM: """beat burn hurt kill murder punch shoot stab strangle erschießen töten umbringen verprügeln
         égorger frapper tabasser tuer apuñalar golpear matar matarte""",
-    Symbol.INTENT: "go going gonna i'll shall should wanna want we'll will werde werden allons vais vamos voy",
+    Symbol.SPEAKER: "i i'm we we're ich wir",
+    Symbol.INTENT: "going gonna shall wanna want will werden",
+    Symbol.RESOLVE: "go i'll should we'll werde allons vais vamos voy",
     Symbol.INTENSIFIER: "absolute complete damn fucking such total utter verdammter espèce putain maldito pedazo",
-    Symbol.TARGET: """her him them you you're your yourself yourselves dich dir du euch te toi tu vous
-        eres tú usted ustedes""",
+    Symbol.FILLER: "am are just really to",
+    Symbol.ARTICLE: "a an",
+    Symbol.LINK: "and or then und et y",
+    Symbol.TARGET: "her him you yourself yourselves",
+    Symbol.EARLY_TARGET: "dich euch te vous",
+    Symbol.OWNER: "your",
+    Symbol.PERSON: "them you're dir du toi tu eres tú usted ustedes",
+    Symbol.KIN: "brother children daughter family father husband kids mother parents sister wife",
     Symbol.NEGATION: """aren't doesn't don't isn't never no nobody not wasn't won't wouldn't kein keine nicht nie
         niemals jamais pas jamás nunca""",
     Symbol.REPORT: """called calling claimed quoted reported said says shouted told wrote nannte sagte schrieb
@@ -69,9 +77,9 @@ class Lexicon:
 
 
 def tokenize(texts: pa.Array) -> tuple[Ragged, pa.Array]:
-    """Split into lower-case words and single marks, with a stop after every line. Returns numbers and their tokens."""
-    lines = pc.replace_substring(texts.cast(pa.string()), "\n", " . ")
-    numbers, chunks = split_words(pc.binary_join_element_wise(lines, ".", " "))
+    """Split into lower-case words and single marks, with a stop after each paragraph. Returns numbers and tokens."""
+    paragraphs = pc.replace_substring_regex(texts.cast(pa.string()), r"\n\s*\n", " . ")
+    numbers, chunks = split_words(pc.binary_join_element_wise(paragraphs, ".", " "))
     chunks = pc.replace_substring(pc.utf8_lower(chunks), "’", "'")
     marked = pc.invert(pc.utf8_is_alnum(chunks))
     spaced = pc.replace_substring_regex(chunks.filter(marked), _SINGLE_MARK, r" \1 ")

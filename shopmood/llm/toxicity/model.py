@@ -68,7 +68,10 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Give every row, repeated or without an id, as ``doc_id`` and the fields of `toxicity`."""
+    """Give every row, repeated or without an id, as ``doc_id`` and the fields of `toxicity`.
+
+    Texts of any length are scored whole. Other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select(F.col(id_column).alias("doc_id"), toxicity(text_column, model).alias("found"))
     return scored.select("doc_id", "found.*")
 

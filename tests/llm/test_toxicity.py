@@ -1,6 +1,9 @@
 """The rude sentences here are made up for the tests."""
 
+import math
 import random
+import re
+import textwrap
 import zlib
 
 import pyarrow as pa
@@ -25,13 +28,13 @@ MODEL, STAGES = ToxicityModel(), cascade(GrammarWeights())
         ("Nice day. What an idiot! Bye", [("what an idiot", 1.0)]),
         ("Well, you are an IDIOT, really", [("you are an idiot", 2.0)]),
         ("you total idiot", [("you total idiot", 3.0)]),
-        ("You aren’t an idiot", [("you aren't an idiot", 0.4)]),
+        ("You aren’t an idiot", [("you aren't an idiot", 0.1)]),
         ("not now, idiot", [("idiot", 1.0)]),
-        ("They said, you idiot\nidiot", [("you idiot", 0.6), ("idiot", 1.0)]),
+        ("They said, you idiot\n \nidiot", [("you idiot", 0.6), ("idiot", 1.0)]),
         ('The word "idiot" is rude', [('the word " idiot " is rude', 0.3)]),
         ("I will hurt you", [("i will hurt you", 4.0)]),
-        ("I will never hurt you", [("i will never hurt you", 0.8)]),
-        ("We will kill the process", [("we will kill the process", 0.1)]),
+        ("I will never hurt you", [("i will never hurt you", 0.2)]),
+        ("We will kill the process", []),
         ("These shoes hurt you", []),
     ],
 )
@@ -53,6 +56,81 @@ def test_composition_equals_the_cascade_and_a_stop_resets_it(symbols):
     assert state == 0
 
 
+HARMLESS = [
+    "Beat the eggs and add them to the flour",
+    "Kill the process if you need to. " * 30,
+    "You are not an\nidiot",
+    "Beat them until stiff, then burn the sugar for her",
+    "Hot oil will burn you, so do not hurt yourself",
+    "I will show you how smoking can kill you",
+    "I will shoot you an email",
+    "We are not going to hurt you",
+    "I will help you kill the weeds",
+]
+THREATS = [
+    "I will find you and kill you",
+    "I am going to kill\nyou",
+    "We are really going to come over, wait and stab your family",
+    "Go kill yourself",
+    "Ich werde dich finden und töten",
+    "Je vais te tuer",
+    "Te voy a matar",
+]
+
+
+def test_commands_and_warnings_are_told_from_threats():
+    scores = MODEL.assess(pa.array(HARMLESS + THREATS)).field("score").to_pylist()
+    assert [text for text, score in zip(HARMLESS + THREATS, scores, strict=True) if score >= 0.5] == THREATS
+
+
+def plain_score(text):
+    """Score a text of `LETTERS` with regular expressions over one letter for each word."""
+    words, evidence = re.sub(r"\n\s*\n", " . ", text).split(), 0.0
+    aux = "[wRfnve]*"
+    intent = f"(?:R|S{aux}[^.,SRwfnve]?{aux}w)"
+    before_verb = f"(?:^|,|{intent}{aux}[^.,SHLRwfnve]?|{intent}.*L){aux}H"
+    for sentence in "".join(LETTERS[word] for word in words).split("."):
+        for clause in re.finditer("[^,]+", sentence):
+            found, threatens = 0.0, False
+            for end in range(clause.start() + 1, clause.end() + 1):
+                said, own = sentence[:end], sentence[clause.start() : end]
+                verb = re.search("H(T|O[wfnve]*K|)$", own)
+                is_threat = bool(
+                    verb
+                    and ("e" in own[: verb.start()]) != bool(verb[1])
+                    and re.search(f"{before_verb}$", said[: len(said) - len(verb[1])])
+                )
+                if is_threat or own[-1] == "I":
+                    weight = 2.0 if is_threat else 1.5 if own[-2:-1] in ("v", "I") else 1.0
+                    weight *= 0.05 if re.search("n[^n]{0,2}$", re.sub("[wRfveH]", "", own[:-1])) else 1.0
+                    found += weight * (0.3 if said.count('"') % 2 or re.search('r[^"]*$', said) else 1.0)
+                    threatens |= is_threat and sentence[end : end + 1] != "a"
+            if threatens or "I" in clause[0]:
+                evidence += found * (2.0 if threatens or re.search("[TeOP]", clause[0]) else 1.0)
+    density = 100 * evidence / (sum(map(str.isalnum, words)) + 20)
+    return 1 / (1 + math.exp(5 - 4 * math.log1p(evidence) - 1.5 * math.log1p(density)))
+
+
+SPELLED = 'cake idiot kill i will should utter to an and you dich your them wife not said " , .'.split()
+LETTERS = dict(zip(SPELLED, 'xIHSwRvfaLTeOPKnr",.', strict=True))
+PHRASES = ["i will", "kill you cake", "kill your wife cake", "kill them", "you utter idiot", "should kill", "\n"]
+PHRASES += [word for word in SPELLED if word not in ("kill", "dich", "you", "wife")]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(PHRASES), max_size=25).map(" ".join))
+def test_whole_scores_equal_a_plain_scorer(text):
+    texts = [text, f"{text} . i will dich kill", f"{text} . should kill you an cake"]
+    assert MODEL.assess(pa.array(texts)).field("score").to_pylist() == pytest.approx(list(map(plain_score, texts)))
+
+
+@pytest.mark.parametrize("width", [1, 12, 40])
+def test_wrapping_a_paragraph_changes_no_score(width):
+    texts = [" ".join(text.split()) for text in HARMLESS + THREATS]
+    wrapped = [textwrap.fill(text, width, break_long_words=False) for text in texts]
+    assert MODEL.assess(pa.array(wrapped)) == MODEL.assess(pa.array(texts))
+
+
 def test_learned_words_and_stems_carry_over_to_new_texts(spark):
     generator, rows = random.Random(2), []
     for doc_id in range(200):
