@@ -44,7 +44,10 @@ def personal_data(text: Column | str, classifier: SpanClassifier, threshold: flo
 def find_personal_data(
     docs: DataFrame, classifier: SpanClassifier, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Give every row, repeated or without an id, as ``doc_id`` and the fields of `personal_data`."""
+    """Give every row, repeated or without an id, as ``doc_id`` and the fields of `personal_data`.
+
+    Texts of any length are searched whole. Other columns are ignored, and an empty table gives no rows.
+    """
     found = docs.select(F.col(id_column).alias("doc_id"), personal_data(text_column, classifier).alias("found"))
     return found.select("doc_id", "found.*")
 

@@ -42,8 +42,10 @@ PERSONAL_CUES = {
     "iban": _words("account compte cuenta iban konto transfer"),
     "birth_date": _words("birth birthday born dob geboren geburtsdatum nacida nacido naissance"),
     "address": _words("address deliver live lives living resides ship"),
-    "name": _words("dear dr frau herr madame monsieur mr mrs ms name regards señor señora signed sincerely"),
+    "name": _words("dear dr frau herr madame monsieur mr mrs ms name prof regards señor señora signed sincerely"),
 }
+# Words after which two capitalised words are nearly always a name, whether or not a gazetteer knows it.
+TITLES = _words("dr frau herr madame monsieur mr mrs ms prof regards señor señora signed sincerely")
 OTHER_CUES = _words("build chapter invoice isbn order part release section serial sku tracking version")
 
 # The words before a span that count as its context, and the characters in which they are sought.
@@ -117,11 +119,15 @@ def personal_context(mention: Mention) -> int:
     return int(not PERSONAL_CUES[mention.kind].isdisjoint(mention.context))
 
 
+def after_title(mention: Mention) -> int:
+    return int(mention.kind == "name" and not TITLES.isdisjoint(mention.context[-1:]))
+
+
 def other_context(mention: Mention) -> int:
     return -int(not OTHER_CUES.isdisjoint(mention.context))
 
 
-# Three regular-expression and checksum rules, three gazetteers, and two readers of the context.
+# Three regular-expression and checksum rules, three gazetteers, and three readers of the context.
 LABELERS = (
     usual_form,
     checksum,
@@ -130,6 +136,7 @@ LABELERS = (
     known_end,
     ordinary_words,
     personal_context,
+    after_title,
     other_context,
 )
 

@@ -91,6 +91,15 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, classifier):
     assert tuples(redacted) == [(doc_id, REDACTIONS.get(text, text), *rest) for doc_id, text, *rest in tuples(docs)]
 
 
+def test_names_outside_the_gazetteers_are_found_after_a_title_but_not_without(spark, classifier):
+    names = ["Priya Raman", "Oluwaseun Adeyemi", "Wei Zhang", "Åsa Lindqvist", "Tariq Haddad"]
+    announced = ["Ask Dr. {} today", "Signed: {}", "Kind regards,\n{}", "sagte Frau {}", "with Prof. {}", "and Mrs {}"]
+    forms = enumerate([*announced, "we met {}"])
+    docs = documents(spark, [(number, form.format(name)) for number, form in forms for name in names])
+    redacted = redact(docs, classifier).where("contains(text, '[NAME]')").select("doc_id", "text")
+    assert tuples(redacted) == [(number, form.format("[NAME]")) for number, form in enumerate(announced) for _ in names]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "Ab ", "a[at]", "AB12 "])
 def test_long_repetitive_texts_take_linear_time(unit):
     start = time.process_time()
