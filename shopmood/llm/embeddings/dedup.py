@@ -91,7 +91,8 @@ def _linked_vectors(rows: DataFrame, threshold: float, block_components: int) ->
     with stored_steps(rows.sparkSession) as keep:
         identical = rows.where(F.col(DIGEST).isNotNull()).groupBy(DIGEST, "family", "vector")
         distinct = identical.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        encoded = map_batches(distinct, tiles.encode, f"{distinct.schema.toDDL()}, code binary, scale float, error float")
+        columns = f"{distinct.schema.toDDL()}, code binary, scale float, error float"
+        encoded = map_batches(distinct, tiles.encode, columns)
         # These numbers are written before anything uses them, so a repeated task cannot change them.
         nodes, size, _ = counting(keep, encoded.withColumn("node", F.monotonically_increasing_id()))
         found = keep(_tile_results(nodes, size, threshold, block_components, keep))
@@ -124,7 +125,9 @@ def _tile_results(nodes: DataFrame, size: int, threshold: float, block_component
 
     visits = placed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     visits = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    possible = by_tile(visits).applyInArrow(lambda tile: tiles.screen(tile, threshold), "low long, high long, node long")
+    possible = by_tile(visits).applyInArrow(
+        lambda tile: tiles.screen(tile, threshold), "low long, high long, node long"
+    )
     return by_tile(keep(possible).join(placed, "node"), "vector", "copies").applyInArrow(
         lambda tile: tiles.confirm(tile, threshold), "node long, anchor long, links long"
     )

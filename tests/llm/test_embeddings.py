@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -53,7 +52,7 @@ def made_up_rows():
     cloud = centre + generator.normal(size=(330, 24)) * np.linalg.norm(centre) * 0.033
     chain = [[math.cos(step * 0.15), math.sin(step * 0.15)] for step in range(30)]
     vectors = [*cloud.tolist(), *chain, *[cloud[0].tolist()] * 120, *generator.normal(size=(150, 24)).tolist()]
-    rows = [(int(vec_id), vector, 1) for vec_id, vector in zip(generator.permutation(len(vectors)), vectors, strict=True)]
+    rows = [(vec_id, vectors[place], 1) for vec_id, place in enumerate(generator.permutation(len(vectors)))]
     rows += [(1000 + place, vector, (2, 3, None)[place % 3]) for place, vector in enumerate(cloud[:30].tolist() * 2)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [None, 1.0], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows += [(2000 + place, vector, 1) for place, vector in enumerate(unusable * 2)]

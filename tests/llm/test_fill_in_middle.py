@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, irregular_rows, prose, stated
 from tests.support import assert_same_rows, physical_plan, tuples
 
 # Made-up texts that hold sentinels, parts of sentinels, and line ends of every kind.
-TRICKY = ["a <P> b\nc", "<S>", "x\n<M>", "<\nS>\n<M\n>\n<P", "\n", "\n\n\n", "a\r\nb\rc d\n", "😀\né\n漢\n\x00\n"]
+TRICKY = ["a <P> b\nc", "<S>", "x\n<M>", "<\nS>\n<M\n>\n<P", "\n", "\n\n\n", "a\r\nb\rc\u2028d\n", "😀\né\n漢\n\x00\n"]
 ROWS = [
     *irregular_rows(),
     *((100 + number, TRICKY[number % len(TRICKY)]) for number in range(80)),
