@@ -28,7 +28,8 @@ def find_exact_copies(
 
     The longest original text stays, then the smallest id; of repeated rows exactly one does. Null, empty and blank
     texts are all equal. A null id counts as the largest, and different texts under one id are different documents.
-    ``fan_in`` runs are merged at a time.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows. ``fan_in`` runs are
+    merged at a time.
 
     Returns for each row ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``, the SHA-256 of the text
     without white space.
@@ -48,7 +49,8 @@ def find_exact_copies(
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Keep the documents that `find_exact_copies` chooses, with all their columns."""
     leaves = materialize(_fingerprints(keyed_texts(docs, id_column, text_column)))
-    return keep_rows(docs, merge_runs(leaves, FAN_IN).select("best.key"), id_column, text_column)
+    chosen = merge_runs(leaves, FAN_IN).select("best.key")
+    return keep_rows(docs, leaves.select("claim.key"), chosen, id_column, text_column)
 
 
 def merge_runs(leaves: DataFrame, fan_in: int) -> DataFrame:

@@ -16,10 +16,19 @@ from shopmood.llm.components import connected_components
 from shopmood.llm.jaccard.cores import core_links, find_cores
 from shopmood.llm.jaccard.shingles import Shingler, signed_lists
 from shopmood.llm.jaccard.skipping import partners
-from shopmood.llm.jaccard.tiles import deal_blocks, find_families, plan_tiles, prefix_lengths, shared_entries
+from shopmood.llm.jaccard.tiles import (
+    deal_blocks,
+    find_families,
+    large_groups,
+    plan_rings,
+    plan_tiles,
+    prefix_lengths,
+    shared_entries,
+)
 from shopmood.llm.ragged import Ragged
 from shopmood.llm.tables import keep_rows, keyed_texts, stored_steps, with_texts
 from shopmood.llm.tasks import Batches, map_batches
+from shopmood.operators.columns import stack
 from shopmood.session import shuffle_partitions
 from shopmood.sources.storage import Keep, materialize
 
@@ -36,6 +45,7 @@ def find_near_copies(
     text_column: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
     cell_bits: int = CELL_BITS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link all documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -43,13 +53,16 @@ def find_near_copies(
     of fewer words is one shingle. A null or blank text has none and links with nothing. A repeated row is a copy like
     any other, a null id counts as the largest, and different texts under one id are different documents. A task holds
     two blocks of about ``block_shingles`` at a time. ``cell_bits`` sizes the table of shingle frequencies; neither
-    changes the result.
+    changes the result. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
 
-    Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-    included) and ``n_links`` (the other rows that it links with directly).
+    Returns for each row ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id that links lead to, its own
+    included). With ``count_links`` there is also ``n_links``, the other rows that it links with directly. For that,
+    sets must meet although they are already connected, which can take time in the square of a family of near copies.
     """
-    found = _group_texts(keyed_texts(docs, id_column, text_column), words, threshold, block_shingles, cell_bits)
-    return found.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    texts = keyed_texts(docs, id_column, text_column)
+    found = _group_texts(texts, words, threshold, block_shingles, cell_bits, count_links)
+    groups = found.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(
@@ -59,12 +72,14 @@ def drop_near_copies(
 
     Among several texts with that id, the lowest hash decides.
     """
-    found = _group_texts(keyed_texts(docs, id_column, text_column), words, threshold, BLOCK_SHINGLES, CELL_BITS)
-    return keep_rows(docs, found.where("key = leader"), id_column, text_column)
+    found = _group_texts(keyed_texts(docs, id_column, text_column), words, threshold, BLOCK_SHINGLES, CELL_BITS, False)
+    return keep_rows(docs, found, found.where("key = leader"), id_column, text_column)
 
 
-def _group_texts(texts: DataFrame, words: int, threshold: float, block_shingles: int, cell_bits: int) -> DataFrame:
-    """Give each row's ``key``, ``n_shingles`` and ``n_links``, and the smallest key of its group as ``leader``."""
+def _group_texts(
+    texts: DataFrame, words: int, threshold: float, block_shingles: int, cell_bits: int, count_links: bool
+) -> DataFrame:
+    """Give each row's ``key``, ``n_shingles``, the ``n_links`` seen, and its group's smallest key as ``leader``."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and threshold above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
@@ -77,7 +92,7 @@ def _group_texts(texts: DataFrame, words: int, threshold: float, block_shingles:
         sets = equal.agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
         # These numbers are written before anything uses them, so a repeated task cannot change them.
         sets = keep(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        linked = keep(_link_sets(texts, sets, shingler, similarity, block_shingles, keep))
+        linked = keep(_link_sets(texts, sets, shingler, similarity, block_shingles, count_links, keep))
 
         links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
         outcomes = sets.join(links, "set_id", "left").join(_leaders(sets, linked, keep), "set_id", "left")
@@ -111,15 +126,34 @@ def _describe(batches: Batches, shingler: Shingler, threshold: Fraction) -> Batc
 
 
 def _link_sets(
-    texts: DataFrame, sets: DataFrame, shingler: Shingler, threshold: Fraction, block_shingles: int, keep: Keep
+    texts: DataFrame,
+    sets: DataFrame,
+    shingler: Shingler,
+    threshold: Fraction,
+    block_shingles: int,
+    count_links: bool,
+    keep: Keep,
 ) -> DataFrame:
-    """The links within cores, and all others from the tiles."""
+    """The links within the cores of crowded families, and all others from the tiles."""
     shared = shared_entries(sets, keep)
-    members = find_families(shared, threshold, block_shingles, keep)
-    crowd = members.where("crowded").select("set_id", "size", "family").join(sets.select("set_id", "key"), "set_id")
-    cores = keep(find_cores(keep(with_texts(crowd, texts, keep)), shingler, threshold, keep))
+    members = keep(find_families(shared, threshold, block_shingles, keep))
+    join_tiles = partial(_join_tiles, texts, sets, shingler=shingler, threshold=threshold, keep=keep)
+    crowd = members.where("crowded").select("set_id", "size", "family")
+    if crowd.isEmpty():
+        cores, settled = crowd.selectExpr("set_id", "family AS core"), []
+    elif count_links:
+        crowd = keep(with_texts(crowd.join(sets.select("set_id", "key"), "set_id"), texts, keep))
+        cliques = keep(find_cores(crowd, shingler, threshold, keep))
+        cores, settled = cliques.withColumnRenamed("family", "core"), [core_links(cliques, sets, keep)]
+    else:
+        # Two tiles for each set usually connect a whole family. What they leave out still meets all the rest.
+        found = join_tiles(plan_rings(crowd, block_shingles, keep))
+        groups = connected_components(found.selectExpr("set_id AS a", "root AS b"), keep).toDF("set_id", "core")
+        grouped = keep(groups.join(crowd, "set_id"))
+        cores = large_groups(grouped, block_shingles, keep)
+        settled = [grouped.selectExpr("set_id", "core AS root", "0L AS links")]
     visits = keep(plan_tiles(shared, deal_blocks(members, cores, block_shingles, keep), threshold, keep))
-    return core_links(cores, sets, keep).unionByName(_join_tiles(texts, sets, visits, shingler, threshold, keep))
+    return stack([*settled, join_tiles(visits)])
 
 
 def _join_tiles(

@@ -4,7 +4,8 @@ Two similar sets share several shingles early in their prefixes. Sets whose long
 family, and a family is dealt into blocks of bounded size. A set then probes its lists block by block: one summary row
 tells it whether any set of a block has a fitting size and holds the shingle early enough, and otherwise the block is
 skipped. A tile is a pair of blocks, and receives only the sets that found the other block. Any two sets can meet in
-just one tile, so nothing is counted twice. A family's core has blocks of its own, which never meet each other.
+just one tile, so nothing is counted twice. Sets that are already known to be connected form a core, whose
+blocks never meet each other.
 """
 
 from fractions import Fraction
@@ -21,6 +22,9 @@ SHARED_IN_PREFIX = 4
 # A set counts as at least so many shingles when blocks are sized, which also bounds their number of sets.
 LEAST_LOAD = 256
 
+# A ring only has to connect a family, which small blocks do with much less work.
+RING_BLOCKS_PER_BLOCK = 4
+
 
 def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -49,13 +53,27 @@ def find_families(shared: DataFrame, threshold: Fraction, block_shingles: int, k
     return members.join(usual, "shingle", "left").select("set_id", "size", family, crowded.alias("crowded"))
 
 
+def plan_rings(crowd: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
+    """Deal each family into a ring of small blocks, and list each set with the two ``other`` blocks beside its own."""
+    size = F.ceil(F.sum(_load()) * RING_BLOCKS_PER_BLOCK / block_shingles).alias("blocks")
+    placed = crowd.join(keep(crowd.groupBy("family").agg(size).where("blocks > 1")), "family")
+    place = F.hash("set_id").cast("long")
+    before, own, after = (F.xxhash64("family", F.pmod(place + step, "blocks")) for step in (-1, 0, 1))
+    return placed.select("set_id", own.alias("block"), F.explode(F.array(before, after)).alias("other"))
+
+
+def large_groups(grouped: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
+    """Of stored sets with their ``size`` and ``core``, keep those whose core is worth blocks of its own."""
+    loads = grouped.groupBy("core").agg(F.sum(_load()).alias("load"))
+    return grouped.join(keep(loads.where(2 * F.col("load") >= block_shingles)), "core").select("set_id", "core")
+
+
 def deal_blocks(members: DataFrame, cores: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
-    """Give each member its ``block``, and as ``core`` its family if it lies in that family's core."""
-    placed = keep(members.join(cores.withColumn("core", F.col("family")), ["set_id", "family"], "left"))
-    placed = placed.withColumn("outside", F.isnull("core"))
-    parts = keep(placed.groupBy("family", "outside").agg(F.ceil(F.sum(_load()) / block_shingles).alias("blocks")))
-    block = F.xxhash64("family", "outside", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return placed.join(parts, ["family", "outside"]).select("set_id", "core", block.alias("block"))
+    """Give each member its ``core``, if it lies in one, and a ``block`` whose sets share both family and core."""
+    placed = keep(members.join(cores, "set_id", "left").withColumn("part", F.xxhash64("family", "core")))
+    parts = keep(placed.groupBy("part").agg(F.ceil(F.sum(_load()) / block_shingles).alias("blocks")))
+    block = F.xxhash64("part", F.pmod(F.xxhash64("set_id"), "blocks"))
+    return placed.join(parts, "part").select("set_id", "core", block.alias("block"))
 
 
 def plan_tiles(shared: DataFrame, blocks: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:

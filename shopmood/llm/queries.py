@@ -80,7 +80,7 @@ def token_files(
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and links among those that share nine tenths of their three-word shingles."""
+    """Every document's group among those that share nine tenths of their three-word shingles."""
     return find_near_copies(read_table(spark, data_dir, "documents"), words=3, threshold=0.9)
 
 

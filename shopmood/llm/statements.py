@@ -72,7 +72,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
@@ -119,7 +119,7 @@ WITH RECURSIVE letters AS (
            || if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '') AS failed
     FROM worded LEFT JOIN labels USING (doc_id)
 ), followed AS (
-    SELECT *, coalesce(list_min([place FOR place IN [1, 2, 3, 4, 5] IF contains(failed, filter_order[place])]), 6) AS gone
+    SELECT *, coalesce(list_min([place FOR place IN range(1, 6) IF contains(failed, filter_order[place])]), 6) AS gone
     FROM judged, beginnings
     WHERE length(filter_order) = 5
 ), counted AS (

@@ -6,7 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmood.sources.storage import Keep, scratch
+from shopmood.session import counting
+from shopmood.sources.storage import Keep, materialize, scratch
 
 _STEP_SETTINGS = {
     # A written step is never recomputed, so its shuffle files can go as soon as it ends.
@@ -40,12 +41,22 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(row_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text"))
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Keep one row, with all its columns, for each ``key`` of ``keys``. Of several, the lowest hash stays."""
+def keep_rows(docs: DataFrame, keys: DataFrame, wanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Keep one row, with all its columns, for each ``wanted`` key. Of several, the lowest hash stays.
+
+    ``keys`` has the `row_key` of every row, so the exceptions are found without any text: keys that go, and keys that
+    repeat. Texts are not moved if Spark can broadcast those, and once otherwise. Only repeated rows are ranked.
+    """
+    marks = keys.selectExpr("key", "1 AS rows", "false AS stays").union(wanted.selectExpr("key", "0", "true"))
+    per_key = marks.groupBy("key").agg(F.sum("rows").alias("rows"), F.max("stays").alias("stays"))
+    exceptions, _, (repeated,) = counting(materialize, per_key.where("rows > 1 OR NOT stays"), F.col("stays"))
     rows = docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(exceptions, "key", "left_anti").select("row.*")
+    if not repeated:
+        return kept
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    single = rows.withColumn("place", place).where("place = 1")
-    return single.join(keys.select("key"), "key", "left_semi").select("row.*")
+    ranked = rows.join(exceptions.where("stays"), "key", "left_semi").withColumn("place", place)
+    return kept.union(ranked.where("place = 1").select("row.*"))
 
 
 def with_texts(rows: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:

@@ -1,12 +1,14 @@
 import hashlib
+import re
+from collections import Counter
 
 import pytest
 
 from shopmood.llm import queries, statements
 from shopmood.llm.exact_dedup import drop_exact_copies, find_exact_copies, merge_runs
-from shopmood.sources.storage import small_table
+from shopmood.sources.storage import materialize, small_table
 from tests.llm.corpus import documents, irregular_rows, stated
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, session_settings, tuples
 
 
 def test_query_matches_its_statement(spark, sample_dir):
@@ -51,4 +53,28 @@ def test_null_and_shared_ids_lose_no_text_and_save_no_copy(spark):
 
 
 def test_empty_table(spark):
-    assert drop_exact_copies(documents(spark, [])).collect() == []
+    assert drop_exact_copies(documents(spark, [])).collect() == find_exact_copies(documents(spark, [])).collect() == []
+
+
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    texts = [text for _, text in irregular_rows()]
+    rows, groups = list(enumerate([*texts, *(f"\t{text}".replace(" ", "\r\n") for text in texts), *texts])), {}
+    for doc_id, text in rows:
+        groups.setdefault(b"".join((text or "").encode().split()), []).append((-len(text or ""), doc_id))
+    expected = [
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(bare).digest())
+        for bare, group in groups.items()
+        for _, doc_id in group
+    ]
+    assert Counter(tuples(find_exact_copies(documents(spark, rows)))) == Counter(expected)
+
+
+def test_dropping_shuffles_each_text_at_most_once(spark):
+    def text_shuffles():
+        exchanged = re.findall(r"\) Exchange\nInput .*", physical_plan(kept.select("*")))
+        return sum(bool(re.search(r"(\brow|text)#", columns)) for columns in exchanged)
+
+    kept = drop_exact_copies(materialize(documents(spark, [(number, f"text {number % 30}") for number in range(40)])))
+    assert text_shuffles() == 0
+    with session_settings(spark, AS_IF_LARGE):
+        assert text_shuffles() == 1 and kept.count() == 30
