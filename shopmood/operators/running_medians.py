@@ -8,6 +8,7 @@ median. Only a column whose median leaves its bracket is scanned again.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from shopmood.functions.text import double_literal, quoted
 from shopmood.operators.columns import melt
 from shopmood.operators.ordering import sum_all, sum_before
 from shopmood.operators.quantiles import column_quantiles, ranked_quantile
+from shopmood.session import run_together
 from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import Keep
 
@@ -38,9 +40,15 @@ class RunningMedians:
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str], rows: int) -> "RunningMedians":
         """Scan a table of about so many ``rows``."""
-        reach = min(0.5, min(2 * math.sqrt(rows), MOST_RANKS) / max(rows, 1))
-        quantiles = column_quantiles(table, columns, [0.5, 0.5 - reach, 0.5 + reach])
-        brackets = {name: [-math.inf, math.inf] if None in ends else ends for name, (_, *ends) in quantiles.items()}
+        ranks = min(2 * math.sqrt(rows), MOST_RANKS)
+        reach = min(0.5, ranks / max(rows, 1))
+        steps = {
+            "quantiles": partial(column_quantiles, table, columns, [0.5, 0.5 - reach, 0.5 + reach]),
+            "sizes": table.selectExpr(*(f"count({quoted(name)}) AS {quoted(name)}" for name in columns)).first,
+        }
+        quantiles, sizes = run_together(table.sparkSession, steps).values()
+        # A single change could take the median of a nearly empty column out of any bracket, so all its values are kept.
+        brackets = {name: quantiles[name][1:] if sizes[name] > 2 * ranks else [-math.inf, math.inf] for name in columns}
         counts = _summed(_bracketed(table.withColumn(WEIGHT, F.lit(1)), brackets))
         return cls({name: median for name, (median, *_) in quantiles.items()}, brackets, counts)
 
