@@ -1,9 +1,12 @@
 """Creating a Spark session and running independent actions on it side by side."""
 
 import os
-from collections.abc import Callable, Hashable, Mapping
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +18,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_steadying, _steady_blocks = Lock(), Counter()
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -43,14 +49,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """Give a session like another but for some settings, so that no other thread sees them."""
-    other = spark.newSession()
-    inherited = other.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            other.conf.set(name, value)
-    return other
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Make Spark cut files at the same places throughout a block, which several threads may be in at once.
+
+    By default the size of a split follows the number of cores, and that changes when an executor comes or goes.
+    """
+    with _steadying:
+        is_ours = _steady_blocks[spark] > 0 or spark.conf.get(_FEWEST_SPLITS, None) is None
+        if is_ours and not _steady_blocks[spark]:
+            spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
+        _steady_blocks[spark] += is_ours
+    try:
+        yield
+    finally:
+        with _steadying:
+            _steady_blocks[spark] -= is_ours
+            if is_ours and not _steady_blocks[spark]:
+                spark.conf.unset(_FEWEST_SPLITS)
 
 
 def share_library(spark: SparkSession) -> None:

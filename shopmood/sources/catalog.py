@@ -14,7 +14,7 @@ from shopmood.session import run_together, session_of
 from shopmood.sources.csv_files import read_export, write_csv
 from shopmood.sources.folders import FOLDER_READERS
 from shopmood.sources.schemas import SCHEMAS, SOURCE_TABLES
-from shopmood.sources.storage import FileStatus, Keep, exists, file_status, files_below
+from shopmood.sources.storage import FileStatus, Keep, exists, file_status, files_below, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def find_table(spark: SparkSession, folder: str, name: str) -> FileStatus:
     raise FileNotFoundError(f"{folder} holds no table {name}: neither {name}.parquet nor {name}.csv")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, keep: Keep | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, keep: Keep = materialize) -> DataFrame:
     """Open what `find_table` finds. An export is stored as Parquet first, so that it is parsed only once."""
     path = f"{folder}/{find_table(spark, folder, name).name}"
     if path.endswith(".parquet"):

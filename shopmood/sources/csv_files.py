@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from shopmood.functions.text import null_if_missing, quoted, strip
 from shopmood.sources.csv_splits import read_header, read_records
-from shopmood.sources.storage import Keep
+from shopmood.sources.storage import Keep, materialize
 
 # Quotes are escaped by doubling, and padding belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, path: str | Sequence[str], schema: StructType, keep: Keep | None = None
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, keep: Keep = materialize
 ) -> DataFrame:
     """Parse and store another system's CSV export with declared column types: a file, or a folder or list of like ones.
 

@@ -24,7 +24,7 @@ from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmood.session import session_with, share_library
+from shopmood.session import share_library, steady_splits
 from shopmood.sources.storage import Keep, materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,22 +46,19 @@ def read_header(spark: SparkSession, paths: Sequence[str]) -> list[str] | None:
 
 
 def read_records(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str], columns: Sequence[Column], keep: Keep | None = None
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], columns: Sequence[Column], keep: Keep = materialize
 ) -> DataFrame:
     """Parse UTF-8 files whose header is ``names``, and store ``columns``, which are computed from those text fields.
 
     Each line may end in LF or CRLF, and empty lines are skipped. Another header, a record of another length, or a file
     that ends inside quotes is an error that names the file.
     """
-    keep = keep or partial(materialize, spark=spark)
     share_library(spark)
-    # By default the size of a split follows the number of cores, which may change between the two passes.
-    fewest_splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    lines = _lines(session_with(spark, {"spark.sql.files.minPartitionNum": str(fewest_splits)}), paths)
-    turns = _find_turns(lines)
-    fields = ", ".join(f"field{place} string" for place in range(len(names)))
-    parsed = lines.mapInArrow(partial(_parse_splits, names=names, turns=turns), f"{fields}, {_LOOSE_END_COLUMN}")
-    stored = keep(parsed.toDF(*names, "_loose_end").select(*columns, "_loose_end"))
+    lines, fields = _lines(spark, paths), ", ".join(f"field{place} string" for place in range(len(names)))
+    with steady_splits(spark):
+        turns = _find_turns(lines)
+        parsed = lines.mapInArrow(partial(_parse_splits, names=names, turns=turns), f"{fields}, {_LOOSE_END_COLUMN}")
+        stored = keep(parsed.toDF(*names, "_loose_end").select(*columns, "_loose_end"))
     if not turns:
         return stored.drop("_loose_end")
     crossing = _put_together(stored.where("_loose_end IS NOT NULL").select("_loose_end.*"))

@@ -54,6 +54,21 @@ def test_splits_inside_quoted_fields_give_the_rows_of_one_task(spark, tmp_path):
     assert tuples(table) == tuples(in_one_task)
 
 
+def test_executors_that_join_between_the_passes_move_no_split(spark, tmp_path, monkeypatch):
+    find_turns, rows, cores = csv_splits._find_turns, seller_rows(250), "spark.sql.leafNodeDefaultParallelism"
+
+    def find_and_grow(lines):
+        turns = find_turns(lines)
+        spark.conf.set(cores, "37")
+        return turns
+
+    monkeypatch.setattr(csv_splits, "_find_turns", find_and_grow)
+    (tmp_path / "sellers.csv").write_bytes(as_csv(rows))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1", cores: "2"}):
+        assert tuples(read_table(spark, str(tmp_path), SELLERS)) == sorted(map(tuple, rows))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_files_with_lf_and_crlf_share_a_folder(spark, tmp_path):
     first, second, stray = seller_rows(30), seller_rows(30, seed=2), ["s", '5" disk', "two\nlines", 'x"']
     (tmp_path / "a [1].csv").write_bytes(as_csv(first) + b'\ns,5" disk,"two\nlines",x"\n' * 60)
