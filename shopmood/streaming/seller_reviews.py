@@ -8,8 +8,9 @@ from shopmood.operators.cleaning import identified
 from shopmood.operators.columns import stack
 from shopmood.operators.joins import find_hot_keys, salted_join
 from shopmood.sources.snapshots import Snapshots
+from shopmood.sources.storage import scratch
 from shopmood.streaming.arrivals import catch_up, first_arrivals, publishing
-from shopmood.streaming.buckets import BUCKET, Buckets
+from shopmood.streaming.buckets import BUCKET, Buckets, in_buckets
 from shopmood.streaming.score_counts import add_scores
 
 
@@ -33,8 +34,10 @@ def follow_seller_reviews(items: DataFrame, reviews: DataFrame, folder: str) ->
     }
 
     def write_version(batch: DataFrame, version: int) -> None:
-        counts = batch.groupBy("order_id", "seller_id", "review_score").count()
-        history = snapshots.append(version, "history", counts.withColumn(BUCKET, buckets.of("order_id")), BUCKET)
+        with scratch(spark) as keep:
+            counts = keep(batch.groupBy("order_id", "seller_id", "review_score").count())
+            dealt = in_buckets(counts, "order_id", buckets.count_for(counts.count()))
+            history = snapshots.append(version, "history", dealt, BUCKET)
         nearby = buckets.holding(history, history.where(f"version = {version}"), "order_id")
         add_scores(snapshots, version, _added_pairs(nearby, version), "seller_reviews", "seller_id", **features)
 

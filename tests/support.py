@@ -65,11 +65,14 @@ def land(data_dir, table, name, rows):
 
 
 def fail_once_at_publication(monkeypatch, version, after, folder=None):
-    """Stand in for a machine that is lost just before, or just after, it publishes a version in a folder, or any."""
+    """Stand in for a machine that is lost just before, or just after, it publishes a version in a folder.
+
+    Without a folder, that is any but a ledger of source files, which is written before the first batch.
+    """
     publish = Snapshots.publish
 
     def failing(snapshots, number):
-        is_lost = number == version and folder in (None, snapshots.folder)
+        is_lost = number == version and (folder == snapshots.folder if folder else "/sources/" not in snapshots.folder)
         if after or not is_lost:
             publish(snapshots, number)
         if is_lost:
