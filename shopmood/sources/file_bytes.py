@@ -46,7 +46,8 @@ def map_files(requests: DataFrame, folder: str, files: Sequence[FileStatus], wor
                     yield from work(file, **request)
 
     if _is_reachable(location):
-        return requests.repartition(shuffle_partitions(requests)).mapInArrow(serve, columns)
+        # Unlike a hash, ranges give each of a few large files a task of its own, and start no task without work.
+        return requests.repartitionByRange(shuffle_partitions(requests), *requests.columns).mapInArrow(serve, columns)
     log.warning("PyArrow cannot open %s, so its files are fetched whole", folder)
     contents = spark.read.format("binaryFile").load(literal_paths(folder, files))
     # The slashes of a folder's URI tell how much of a file's path is not its name within that folder.
