@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Binarizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -37,15 +37,21 @@ def leak_free_predictors(master: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class Scaling:
-    """Each column's training mean and population deviation: 1 for a constant, None without values."""
+    """Each column's training mean and population deviation: 1 for a constant, None without values.
+
+    ``gappy`` names the columns in which fitting met a null.
+    """
 
     moments: Mapping[str, tuple[float | None, float | None]]
+    gappy: Sequence[str] = field(default=(), compare=False)
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Scaling":
         deviation = F.expr("if(min(value) = max(value), 1, stddev_pop(value))")
-        rows = melt(train, columns).groupBy("column_name").agg(unweighted.mean("value"), deviation).collect()
-        return cls(dict.fromkeys(columns, (None, None)) | {name: (mean, spread) for name, mean, spread in rows})
+        has_gap = F.bool_or(F.isnull("value"))
+        rows = melt(train, columns).groupBy("column_name").agg(unweighted.mean("value"), deviation, has_gap).collect()
+        moments = dict.fromkeys(columns, (None, None)) | {name: (mean, spread) for name, mean, spread, _ in rows}
+        return cls(moments, sorted(name for name, *_, gap in rows if gap))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaling":
@@ -78,34 +84,28 @@ def with_one_hot(table: DataFrame, categories: DataFrame) -> DataFrame:
     return placed.select(*map(quoted, table.columns), entries.alias("one_hot"))
 
 
-def gappy_numbers(train: DataFrame, predictors: Sequence[str]) -> list[str]:
-    """Name the numeric predictors that are null or NaN in some training row."""
-    numbers = [name for name in predictors if name in numeric_columns(train)]
-    gaps = train.agg(F.count("*"), *(F.bool_or(F.expr(_is_gap(name))) for name in numbers)).first()[1:]
-    return [name for name, has_gap in zip(numbers, gaps, strict=True) if has_gap]
-
-
-def fit_preprocessing(train: DataFrame, predictors: Sequence[str], marked: Sequence[str] = ()) -> PipelineModel:
+def fit_preprocessing(train: DataFrame, predictors: Sequence[str], mark_gaps: bool = False) -> PipelineModel:
     """Fit the stages that turn predictors into ``features``: standardised numbers, then one-hot encoded text.
 
-    A missing number becomes the training mean and an unseen category all zeros. Each of the ``marked`` numbers gets
-    a further 0/1 feature at the end that says whether it was missing, so that trees can tell a gap from every value.
+    A missing number becomes the training mean and an unseen category all zeros. With ``mark_gaps``, each number that
+    is missing in some training row gets a further 0/1 feature that says so, and trees can tell a gap from every value.
     Only MLlib's own stages are used, so a saved model loads without this package.
     """
     texts = [name for name in text_columns(train) if name in predictors]
     numbers = [name for name in predictors if name not in texts]
     scaled, indexed, encoded = _suffixed(numbers, "scaled"), _suffixed(texts, "index"), _suffixed(texts, "one_hot")
-    gaps, missing = _suffixed(marked, "gap"), _suffixed(marked, "missing")
-    stages = []
+    stages, missing = [], []
     if numbers:
         scaling = Scaling.fit(nan_to_null(train), numbers)
+        marked = scaling.gappy if mark_gaps else []
+        gaps, missing = _suffixed(marked, "gap"), _suffixed(marked, "missing")
         formulas = [f"coalesce(nanvl({scaling.sql(name)}, NULL), 0)" for name in numbers]
-        formulas += [f"double({_is_gap(name)})" for name in marked]
+        formulas += [f"double(isnull(nanvl(double({quoted(name)}), NULL)))" for name in marked]
         columns = [f"{formula} AS {quoted(name)}" for formula, name in zip(formulas, scaled + gaps, strict=True)]
         stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"))
-    if marked:
-        # MLlib seeks the splits of a number in a sample, which may miss a rare gap. A binary feature is always tried.
-        stages.append(Binarizer(inputCols=gaps, outputCols=missing, thresholds=[0.5] * len(marked)))
+        if marked:
+            # MLlib seeks a number's splits in a sample, which may miss a rare gap. A binary feature is always tried.
+            stages.append(Binarizer(inputCols=gaps, outputCols=missing, thresholds=[0.5] * len(marked)))
     if texts:
         stages.append(
             StringIndexer(inputCols=texts, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc")
@@ -126,8 +126,10 @@ def training_vectors(preprocessing: PipelineModel, train: DataFrame, keep: Seque
     return vectors.coalesce(math.ceil(rows / MIN_ROWS_PER_TRAINING_TASK))
 
 
-def _is_gap(name: str) -> str:
-    return f"isnull(nanvl(double({quoted(name)}), NULL))"
+def feature_sources(model: PipelineModel) -> list[str]:
+    """Name the predictor behind each feature of a model whose predictors are all numbers."""
+    (assembler,) = (stage for stage in model.stages if isinstance(stage, VectorAssembler))
+    return [name.rpartition("__")[0] for name in assembler.getInputCols()]
 
 
 def _suffixed(names: Sequence[str], suffix: str) -> list[str]:
