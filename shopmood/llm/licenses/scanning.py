@@ -55,8 +55,10 @@ SET_PHRASE_WORDS = 3
 _MATCHES_ONLY = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=15, hash_log=12
 )
+_COMPRESSED_LETTERS = 64
 
-_CUE = re.compile(CUES, re.IGNORECASE)
+# With the rest of its word, so that a very long word is one cue at most.
+_CUE = re.compile(rf"(?:{CUES})[^\W_]*", re.IGNORECASE)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _WORD_BEFORE = regex.compile(_WORD.pattern, regex.REVERSE)
 _SPDX_TAG = re.compile(
@@ -327,7 +329,8 @@ def _plain_words(words: list[str]) -> list[str]:
 
 
 def _as_bytes(words: list[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    # An encoded blob that passes for one word would push the dictionary out of the compressor's window.
+    return f" {' '.join(word[:_COMPRESSED_LETTERS] for word in words)} ".encode()
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:

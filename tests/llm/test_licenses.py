@@ -145,6 +145,10 @@ def test_confirmed_notices_equal_trying_every_template_at_every_word():
         assert [notice.license for notice in SCANNER.notices(text) if notice.terms != "modified"] == expected
 
 
+def test_one_very_long_word_of_cues_is_searched_once():
+    assert licenses(f"{'license' * 200_000}. Licensed under the MIT License") == ["MIT"]
+
+
 def test_each_of_many_close_notices_is_found_once():
     lines = list(LINES) * 30
     assert licenses("\n".join(lines)) == [LINES[line] for line in lines]
