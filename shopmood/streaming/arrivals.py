@@ -69,7 +69,7 @@ def open_stream(
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge=_ANY_AGE, **limit)
     if source.name == DELIVERIES:
         read = partial(read_drop_folder, spark, location)
-        return _follow_files(spark, list_files(spark, location), read, arrivals, reader)
+        return _follow_files(spark, list_files(spark, location), read, arrivals, reader, again=True)
     if source.name == name:
         raise ValueError(f"The files in {location} grow, so they are followed by byte offset and not as a stream")
 
@@ -149,14 +149,15 @@ def _follow_files(
     read: Callable[[Sequence[FileStatus]], DataFrame],
     arrivals: str,
     reader: DataStreamReader,
+    again: bool = False,
 ) -> DataFrame:
-    """Store the rows of the files that are new or have changed, and stream those.
+    """Store the rows of the files that are new, and on request ``again`` of those that have changed, and stream them.
 
     Spark's file streams know a file by its name alone, and cannot split one that has quoted line breaks.
     """
     readings = Snapshots(spark, arrivals)
-    earlier, number = {FileStatus(*file) for file in readings.read_note("files") or ()}, readings.latest() + 1
-    changed = [file for file in files if file not in earlier]
+    earlier, number = {file[0]: FileStatus(*file) for file in readings.read_note("files") or ()}, readings.latest() + 1
+    changed = [file for file in files if file.name not in earlier or (again and file != earlier[file.name])]
     if changed or not number:
         readings.append(number, "rows", read(changed))
         readings.write_note(number, "files", files)

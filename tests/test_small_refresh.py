@@ -173,8 +173,14 @@ def test_merging_follows_source_tables_that_are_exported_again(spark, tmp_path):
 
 
 def test_the_master_stream_withdraws_rewritten_and_removed_files(spark, tmp_path):
+    def export_items():
+        records = (",".join(str(value or "") for value in item.values()) for item in tables[ITEMS])
+        (tmp_path / "input" / f"{ITEMS}.csv" / "all.csv").write_text("\n".join([header(ITEMS), *records]))
+
     tables = marketplace.four_orders()
-    data_dir = write_tables(tmp_path / "input", {name: tables[name] for name in (*DIMENSIONS, ORDERS, ITEMS)})
+    data_dir = write_tables(tmp_path / "input", {name: tables[name] for name in (*DIMENSIONS, ORDERS)})
+    (tmp_path / "input" / f"{ITEMS}.csv").mkdir()
+    export_items()
     land(data_dir, REVIEWS, "all", tables[REVIEWS])
     payments = land(data_dir, PAYMENTS, "all", tables[PAYMENTS])
     JOBS["refresh_master_stream"](spark, data_dir, str(tmp_path), batches=1)
@@ -183,6 +189,8 @@ def test_the_master_stream_withdraws_rewritten_and_removed_files(spark, tmp_path
     write_tables(tmp_path / "input", {ORDERS: tables[ORDERS]})
     land(data_dir, REVIEWS, "all", tables[REVIEWS])
     payments.unlink()
+    tables[ITEMS] = [*tables[ITEMS][:3], row(ITEMS, "o4", 1, "p2", "s2", None, 7.0, 1.0)]
+    export_items()
     result = JOBS["refresh_master_stream"](spark, data_dir, str(tmp_path), batches=1)
     assert_same_rows(result, stated(write_tables(tmp_path / "fresh", tables), "build_master_table"))
 
