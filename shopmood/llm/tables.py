@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 from shopmood.session import counting
 from shopmood.sources.storage import Keep, materialize, scratch
 
-_STEP_SETTINGS = {
-    # A written step is never recomputed, so its shuffle files can go as soon as it ends.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch on its way to Python lies several times outside the heap, and is worked on in smaller slices anyway.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# A written step is never recomputed, so its shuffle files can go as soon as it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,7 +69,6 @@ def with_texts(rows: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
 def stored_steps(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that writes a step's result to shared storage, where it lasts for the ``with`` block."""
     with ExitStack() as stack:
-        for name, value in _STEP_SETTINGS.items():
-            stack.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
         yield stack.enter_context(scratch(spark))

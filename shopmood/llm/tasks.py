@@ -18,10 +18,14 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays are dozens of times larger than their text, so this decides the memory of a Python worker.
 SLICE_BYTES = 1 << 21
 
+# Spark ends a batch one row after its limit. With this one, a batch is usually a single slice.
+_BATCH_BYTES = SLICE_BYTES * 7 // 8
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """Like ``mapInArrow``, but batches with a ``text`` column arrive in slices of about `SLICE_BYTES`."""
-    share_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(_slices(batches, "text", SLICE_BYTES)), columns)
 
 
@@ -29,7 +33,7 @@ def batch_column(
     work: Callable[..., pa.Array], result_type: str | pa.DataType, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Make a column from a function of Arrow arrays. The first input, a text or a list, sizes the slices."""
-    share_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(result_type if isinstance(result_type, str) else from_arrow_type(result_type))
     def apply(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,6 +45,16 @@ def batch_column(
     return once(F.struct(*(column.alias(f"input{place}") for place, column in enumerate(inputs))))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Let workers find this library, and have Spark send them small batches unless the session names a size itself.
+
+    A batch on its way to Python lies several times outside the heap. The setting stays, since plans are run later.
+    """
+    share_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _slices(batches: Iterable[pa.RecordBatch], sized_by: str, limit: int) -> Batches:
     for batch in filter(len, batches):
         if sized_by not in batch.schema.names:
@@ -51,3 +65,5 @@ def _slices(batches: Iterable[pa.RecordBatch], sized_by: str, limit: int) -> Bat
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise hold on to the largest buffers that any task needed.
+    pa.default_memory_pool().release_unused()
