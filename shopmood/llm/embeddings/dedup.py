@@ -3,7 +3,7 @@
 1. Identical vectors become one node that counts its copies, and each node gets an eight-bit code.
 2. A label's nodes are dealt into blocks of bounded size. Each pair of blocks is a tile, so a hot label is many tasks.
 3. Tiles multiply codes only, and name the nodes whose error bounds leave a partner possible.
-4. Only those nodes bring their full vectors back to the tile, where only the possible pairs are computed again.
+4. Only those nodes fetch their full vectors. Their tile is cut again if need be, and its possible pairs are recomputed.
 5. Tiles report link counts and a spanning forest instead of pairs, and Spark merges the forests.
 
 No link is lost. The price is that the products of step 3 grow with the square of a label's distinct vectors.
@@ -19,17 +19,17 @@ from shopmood.llm.components import connected_components
 from shopmood.llm.embeddings import tiles
 from shopmood.llm.tables import stored_steps
 from shopmood.llm.tasks import map_batches
-from shopmood.session import counting, shuffle_partitions
+from shopmood.session import shuffle_partitions
 from shopmood.sources.storage import Keep, materialize
 
 THRESHOLD = 0.98
 
-# The components of a block's vectors: 2 MB as codes, and 16 MB should all of them need confirming.
-BLOCK_COMPONENTS = 1 << 21
-# Blocks shrink until every task has work, but not below this many rows.
-_SMALLEST_BLOCK = 256
+# The most that a block takes in memory, and what a row takes besides its code and vector.
+BLOCK_BYTES, _OTHER_BYTES = 1 << 25, 64
+# Blocks shrink until every task has a few tiles, so a row is copied about as often as the root of the number of tasks.
+_TILES_PER_TASK, _SMALLEST_BLOCK = 2, 128
 
-_TILE = ("family", "low", "high")
+_TILE, _CODED = ("group", "low", "high"), ("node", "code", "scale", "error")
 
 
 def find_near_vectors(
@@ -38,7 +38,7 @@ def find_near_vectors(
     vector_column: str = "embedding",
     label_column: str | None = "label",
     threshold: float = THRESHOLD,
-    block_components: int = BLOCK_COMPONENTS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link rows of equal label whose cosine, in double precision, is at least ``threshold``, and group them.
 
@@ -51,7 +51,7 @@ def find_near_vectors(
     links lead to) and ``kept`` (whether that is its own).
     """
     rows = _comparable(embeddings, id_column, vector_column, label_column)
-    judged = rows.join(_linked_vectors(rows, threshold, block_components), DIGEST, "left")
+    judged = rows.join(_linked_vectors(rows, threshold, block_bytes), DIGEST, "left")
     return judged.select("vec_id", F.zeroifnull("n_links").alias("n_links"), _component_id(), _is_kept().alias("kept"))
 
 
@@ -64,7 +64,7 @@ def drop_near_vectors(
 ) -> DataFrame:
     """Keep the rows that `find_near_vectors` marks as kept, with all their columns."""
     rows = _comparable(embeddings, id_column, vector_column, label_column)
-    judged = rows.join(_linked_vectors(rows, threshold, BLOCK_COMPONENTS), DIGEST, "left")
+    judged = rows.join(_linked_vectors(rows, threshold, BLOCK_BYTES), DIGEST, "left")
     return judged.where(_is_kept()).select("row.*")
 
 
@@ -84,7 +84,7 @@ def _comparable(embeddings: DataFrame, id_column: str, vector_column: str, label
     return rows.select("*", row_digest(["family", "vector"])).withColumn(DIGEST, F.when(usable, F.col(DIGEST)))
 
 
-def _linked_vectors(rows: DataFrame, threshold: float, block_components: int) -> DataFrame:
+def _linked_vectors(rows: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
     """Store ``n_links`` and the ``smallest_id`` of its group for the digest of every vector that has a link."""
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -94,8 +94,8 @@ def _linked_vectors(rows: DataFrame, threshold: float, block_components: int) ->
         columns = f"{distinct.schema.toDDL()}, code binary, scale float, error float"
         encoded = map_batches(distinct, tiles.encode, columns)
         # These numbers are written before anything uses them, so a repeated task cannot change them.
-        nodes, size, _ = counting(keep, encoded.withColumn("node", F.monotonically_increasing_id()))
-        found = keep(_tile_results(nodes, size, threshold, block_components, keep))
+        nodes = keep(encoded.withColumn("node", F.monotonically_increasing_id()))
+        found = keep(_tile_results(nodes, threshold, block_bytes, keep))
 
         groups = connected_components(found.selectExpr("node AS a", "anchor AS b"), keep)
         links = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
@@ -110,29 +110,36 @@ def _linked_vectors(rows: DataFrame, threshold: float, block_components: int) ->
         return materialize(linked.join(smallest, "component").select(DIGEST, "n_links", "smallest_id"))
 
 
-def _tile_results(nodes: DataFrame, size: int, threshold: float, block_components: int, keep: Keep) -> DataFrame:
-    """Screen every tile of ``size`` nodes by their codes, and give the rows of `tiles.confirm` for what remains."""
-    tasks = shuffle_partitions(nodes)
-    fitting = F.ceil(block_components / F.col("family.length"))
-    blocks = F.ceil(F.col("count") / F.least(fitting, F.lit(max(size // tasks, _SMALLEST_BLOCK)))).alias("blocks")
-    families = keep(nodes.groupBy("family").count().where("count > 1").select("family", blocks))
-    placed = nodes.join(families, "family").withColumn("block", F.pmod(f"{DIGEST}.low", "blocks"))
-
-    def by_tile(visits: DataFrame, *columns: str) -> GroupedData:
-        # A tile is small for its work, so Spark must not gather tiles into few tasks by their bytes.
-        chosen = visits.select(*_TILE, "node", "block", "code", "scale", "error", *columns)
-        return chosen.repartition(tasks, *_TILE).groupBy(*_TILE)
-
-    visits = placed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    visits = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    possible = by_tile(visits).applyInArrow(
-        lambda tile: tiles.screen(tile, threshold), "low long, high long, node long"
+def _tile_results(nodes: DataFrame, threshold: float, block_bytes: int, keep: Keep) -> DataFrame:
+    """Screen all pairs of each family by their codes, and give the rows of `tiles.confirm` for what remains."""
+    families = nodes.selectExpr("family AS group", "0L AS low", "0L AS high", "0L AS block", *_CODED)
+    screened = _split(families, block_bytes, keep).applyInArrow(
+        lambda tile: tiles.screen(tile, threshold), "group long, low long, high long, block long, node long"
     )
-    return by_tile(keep(possible).join(placed, "node"), "vector", "copies").applyInArrow(
+    possible = keep(screened).join(nodes.select(*_CODED, "vector", "copies"), "node")
+    return _split(possible, block_bytes, keep).applyInArrow(
         lambda tile: tiles.confirm(tile, threshold), "node long, anchor long, links long"
     )
 
 
+def _split(rows: DataFrame, block_bytes: int, keep: Keep) -> GroupedData:
+    """Cut tiles into smaller ones that cover each of their pairs once: few, but enough for memory and for all tasks."""
+    tasks, width = shuffle_partitions(rows), 1 + 8 * ("vector" in rows.columns)
+    fitting = F.ceil(block_bytes / (F.max(F.octet_length("code")) * width + _OTHER_BYTES)).alias("fitting")
+    sizes = rows.groupBy(*_TILE).agg(F.count("*").alias("size"), fitting).where("size > 1")
+    sizes = keep(sizes.withColumn("number", F.monotonically_increasing_id()))
+    pairs = sizes.agg(F.sum(F.pow("size", 2) / 2)).first()[0] or 0
+    even_share = max(math.sqrt(pairs / (_TILES_PER_TASK * tasks)), _SMALLEST_BLOCK)
+
+    parts = F.ceil(F.col("size") / F.least("fitting", F.lit(even_share)))
+    own = F.col("block") * parts + F.pmod(F.xxhash64("node", "group"), parts)
+    other = (F.col("low") + F.col("high") - F.col("block")) * parts + F.col("part")
+    visits = rows.join(sizes, list(_TILE)).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    places = {"group": F.col("number"), "low": F.least(own, other), "high": F.greatest(own, other), "block": own}
+    # A tile is small for its work, so Spark must not gather tiles into few tasks by their bytes.
+    return visits.withColumns(places).select(rows.columns).repartition(tasks, *_TILE).groupBy(*_TILE)
+
+
 def _component_id() -> Column:
     return F.coalesce("smallest_id", "vec_id").alias("component_id")
 

@@ -31,12 +31,12 @@ def encode(batches: Batches) -> Batches:
 
 
 def screen(tile: pa.Table, threshold: float) -> pa.Table:
-    """Name the nodes that may have a partner in the tile, going by their codes alone."""
+    """Keep the nodes that may have a partner in the tile, going by their codes alone."""
     tile = tile.sort_by("block")
     has_partner = np.zeros(len(tile), bool)
     for node, partners in _possible_partners(tile, threshold):
         has_partner[node] = has_partner[partners] = True
-    return tile.select(["low", "high", "node"]).filter(has_partner)
+    return tile.drop_columns(["code", "scale", "error"]).filter(has_partner)
 
 
 def confirm(tile: pa.Table, threshold: float) -> pa.Table:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopmood.llm import queries
 from shopmood.llm.embeddings import drop_near_vectors, find_near_vectors, tiles
 from shopmood.llm.embeddings.codes import Codes, moderated
+from shopmood.llm.embeddings.dedup import BLOCK_BYTES, _split
 from shopmood.llm.statements import COSINE_COMPONENTS
-from shopmood.sources.storage import small_table
+from shopmood.sources.storage import materialize, small_table
 from tests.llm.corpus import CLASHING, stated
 from tests.support import assert_same_rows, tuples
 
@@ -68,7 +69,7 @@ def test_links_and_groups_equal_comparing_all_pairs(spark):
 
 def test_small_blocks_and_shuffled_joins_change_nothing(spark, as_if_large):
     rows = made_up_rows()
-    assert_same_rows(find_near_vectors(table(spark, rows), block_components=24 * 40), compare_all(rows))
+    assert_same_rows(find_near_vectors(table(spark, rows), block_bytes=6000), compare_all(rows))
 
 
 def test_the_threshold_itself_links_at_any_magnitude_and_length(spark):
@@ -81,6 +82,17 @@ def test_the_threshold_itself_links_at_any_magnitude_and_length(spark):
     assert [row[1] for row in tuples(find_near_vectors(table(spark, rows)))] == [1, 1, 0, 0, 1, 1, 1, 1]
 
 
+def test_a_hot_label_is_spread_over_tiles_with_few_copies_of_each_row(spark):
+    def tile_sizes(rows):
+        family = spark.range(rows).selectExpr("0 AS group", "0L AS low", "0L AS high", "0L AS block", "id AS node")
+        split = _split(family.withColumn("code", F.lit(b"c" * 64)), BLOCK_BYTES, materialize)
+        return [tile["count"] for tile in split.count().collect()]
+
+    small, large = tile_sizes(10_000), tile_sizes(40_000)
+    assert sum(large) == 4 * sum(small) == 6 * 40_000
+    assert len(large) == 21 and max(large) < 0.35 * 40_000
+
+
 def test_dropping_keeps_whole_rows_and_can_ignore_labels(spark):
     vectors = table(spark, [(3, [1.0, 0.0], 1), (2, [1.0, 0.01], 2), (1, [0.0, 1.0], None), (0, None, 1)])
     assert_same_rows(drop_near_vectors(vectors, label_column=None), vectors.where("vec_id < 3"))
