@@ -8,6 +8,7 @@ The lattice falls apart wherever no piece can span a gap, so the forward pass ru
 batch. Every draw is a hash of the seed, the row's key and the place, so batches and partitions have no influence.
 """
 
+import math
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,6 +28,9 @@ from shopmood.llm.tokenizing import broadcast_file
 # A lattice takes about a hundred times the memory of its text.
 _SLICE_BYTES = 1 << 20
 
+# Chunks advance together for so many bytes. Few in a slice can be longer, and one step for all then saves nothing.
+_SHARED_STEPS = 1 << 12
+
 _SPACE, _SPACE_MARK = ord(" "), "▁"
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -132,9 +136,16 @@ class Vocabulary:
         place = np.cumsum(remaining) - 1
         stream = (keys - data.offsets[:-1].astype(np.uint64) * _STRIDE)[numbers.owners()]
         ending_here = np.full(len(data.values), -1, np.int32)
+        is_long = remaining > _SHARED_STEPS
+        for walker in np.flatnonzero(is_long):
+            # A draw depends only on its place, so every byte of a long chunk can choose before the path is known.
+            back = np.arange(remaining[walker])
+            edge = _choose(lattice, node[walker] - back, _draws(stream[walker], place[walker] - back))
+            path = _follow(lattice.length[edge].tolist())
+            ending_here[place[walker] - path] = lattice.piece[edge[path]]
+        remaining, node, place, stream = (each[~is_long] for each in (remaining, node, place, stream))
         while len(node):
-            draws = (scramble(stream + place.astype(np.uint64) * _STRIDE) >> np.uint64(11)) / 2.0**53
-            edge = _choose(lattice, node, draws)
+            edge = _choose(lattice, node, _draws(stream, place))
             ending_here[place], length = lattice.piece[edge], lattice.length[edge]
             going = np.flatnonzero(remaining > length)
             length, stream = length[going], stream[going]
@@ -171,7 +182,7 @@ class Vocabulary:
         # Nodes are ordered by their place in the chunk, so that each step of the recursion is one slice for all chunks.
         nodes = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
         nodes = nodes[incoming[nodes] > 0]
-        bounds, first_edge = prefix_sums(incoming[nodes]), np.empty(len(depth), np.int64)
+        bounds, first_edge = prefix_sums(incoming[nodes]), np.zeros(len(depth), np.int64)
         first_edge[nodes] = bounds[:-1]
         lattice = Lattice(first_edge, *(np.empty(bounds[-1], kind) for kind in (np.int32, np.int32, float)))
         free = first_edge.copy()
@@ -180,9 +191,13 @@ class Vocabulary:
             lattice.piece[slots], lattice.length[slots], free[firsts + length - 1] = pieces, length, slots + 1
 
         log_weights, log_sums = alpha * self.log_probabilities, np.zeros(len(depth))
-        for level, (low, high) in enumerate(pairwise(prefix_sums(np.bincount(depth[nodes])).tolist())):
+        levels = prefix_sums(np.bincount(depth[nodes])[:_SHARED_STEPS]).tolist()
+        deeper = [*range(levels[-1], len(nodes), _SHARED_STEPS), len(nodes)][1:]
+        for level, (low, high) in enumerate(pairwise(levels + deeper)):
             edges, counts = slice(bounds[low], bounds[high]), incoming[nodes[low:high]]
             group_starts, lengths = bounds[low:high] - bounds[low], lattice.length[edges]
+            if level >= _SHARED_STEPS:
+                _sum_in_turn(log_sums, nodes[low:high], counts, lengths, log_weights[lattice.piece[edges]])
             before = np.where(lengths > level, 0, log_sums[np.repeat(nodes[low:high], counts) - lengths])
             logs = before + log_weights[lattice.piece[edges]]
             peaks = np.maximum.reduceat(logs, group_starts)
@@ -194,6 +209,31 @@ class Vocabulary:
         return lattice
 
 
+def _sum_in_turn(
+    log_sums: np.ndarray, nodes: np.ndarray, counts: np.ndarray, lengths: np.ndarray, log_weights: np.ndarray
+) -> None:
+    """Fill in the forward sums of nodes that depend on one another, given ``counts`` incoming edges of each."""
+    sums = memoryview(log_sums)
+    edges = list(zip(lengths.tolist(), log_weights.tolist(), strict=True))
+    for node, (first, end) in zip(nodes.tolist(), pairwise(prefix_sums(counts).tolist()), strict=True):
+        logs = [sums[node - length] + weight for length, weight in edges[first:end]]
+        peak = max(logs)
+        sums[node] = peak + math.log(sum([math.exp(each - peak) for each in logs]))
+
+
+def _draws(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (scramble(streams + places.astype(np.uint64) * _STRIDE) >> np.uint64(11)) / 2.0**53
+
+
+def _follow(strides: list[int]) -> np.ndarray:
+    """The places that are reached from the first by always taking the stride found there."""
+    path, at = [], 0
+    while at < len(strides):
+        path.append(at)
+        at += strides[at]
+    return np.array(path)
+
+
 def _choose(lattice: Lattice, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     edges = lattice.first_edge[nodes]
     undecided, left = np.arange(len(nodes)), draws - lattice.chance[edges]

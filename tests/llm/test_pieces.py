@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -58,6 +59,18 @@ def test_any_text_decodes_losslessly_whatever_shares_its_batch(pieces, processor
     assert pieces.sample(pa.array(texts[-1:]), keys[-1:], 0.1).values.tolist() == ids[len(texts) - 1].tolist()
 
 
+@pytest.mark.parametrize("alpha", [0.0, 0.5])
+def test_long_unbroken_runs_get_the_pieces_of_the_shared_steps(pieces, monkeypatch, alpha):
+    draw = random.Random(3)
+    runs = ["a" * 9000, "".join(draw.choices("aeinrst", k=6000)), "".join(draw.choices("аеност", k=5000)), "a" * 4096]
+    texts = pa.array([*runs, "a short one", f"{runs[1]} between {runs[1]}", "a" * 4095])
+    keys = np.arange(len(texts), dtype=np.uint64)
+    ids = pieces.sample(texts, keys, alpha)
+    assert pieces.decode(ids) == texts.cast(pa.binary())
+    monkeypatch.setattr("shopmood.llm.pieces._SHARED_STEPS", 10**6)
+    assert ids.to_lists() == pieces.sample(texts, keys, alpha).to_lists()
+
+
 def test_rows_are_seeded_by_key_not_by_partition(spark, model):
     def sampled(partitions, seed):
         return tuples(sample_pieces(documents(spark, irregular_rows(), partitions), model, seed=seed))
