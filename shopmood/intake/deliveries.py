@@ -9,11 +9,28 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.scores import flag
 from shopmood.operators.ordering import SortedRanges
+from shopmood.sources.schemas import FEEDS, SCHEMAS
+
+DELIVERY = ("delivery_id", "file_name", "feed", "modified_at")
+OK, UNREADABLE = "ok", "unreadable"
 
 # Of two deliveries of one name, the greater in these columns is the later.
 RECENCY = ("modified_at", "delivery_id")
 
 
+def delivery_status(is_readable: Column, is_well_formed: Column, lines: Column) -> Column:
+    """Judge a delivery by its ``feed``, its ``header`` and what was found in it. ``lines`` counts the header too."""
+    required = F.coalesce(*(F.when(F.col("feed") == name, F.lit(SCHEMAS[name].names)) for name in FEEDS))
+    return (
+        F.when(~is_readable, UNREADABLE)
+        .when(required.isNull(), "unknown_feed")
+        .when(~is_well_formed, "malformed")
+        .when(lines < 2, "empty")
+        .when(F.size(F.array_except(required, "header")) > 0, "missing_column")
+        .otherwise(OK)
+    )
+
+
 def latest_per_file(deliveries: DataFrame, **facts: Column) -> DataFrame:
     """Describe each name's current delivery. The facts are computed first, so no content is shuffled."""
     latest = F.max(F.struct(*RECENCY, *(fact.alias(name) for name, fact in facts.items())))

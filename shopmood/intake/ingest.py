@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from shopmood.functions import csv_text
 from shopmood.functions.text import null_if_missing, parse_decimal, parse_integer
 from shopmood.functions.times import parse_time
-from shopmood.intake.deliveries import current_deliveries, latest_per_file
+from shopmood.intake.deliveries import DELIVERY, OK, current_deliveries, delivery_status, latest_per_file
+from shopmood.intake.large_files import LargeFiles
 from shopmood.operators.columns import label_and_stack, stack
 from shopmood.operators.profiles import profile_columns
 from shopmood.sources.catalog import Catalog
+from shopmood.sources.folders import PATH
 from shopmood.sources.schemas import FEEDS, INTEGER, NUMBER, SCHEMAS, TIME
-from shopmood.sources.storage import scratch, store_all
-
-OK = "ok"
+from shopmood.sources.storage import Keep, materialize, scratch, store_all
 
 _PARSERS = {INTEGER: parse_integer, NUMBER: parse_decimal, TIME: parse_time}
-_DELIVERY = ("delivery_id", "file_name", "feed", "modified_at")
 
 
 def check_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -28,16 +27,8 @@ def check_deliveries(deliveries: DataFrame) -> DataFrame:
     The status is the first that applies of ``unreadable``, ``unknown_feed``, ``malformed`` (a stray or unclosed
     quote, or a record wider than the header), ``empty``, ``missing_column`` and ``ok``.
     """
-    body, header, feed = F.col("body"), F.col("header"), F.col("feed")
-    required = F.coalesce(*(F.when(feed == name, F.lit(SCHEMAS[name].names)) for name in FEEDS))
-    status = (
-        F.when(body.isNull(), "unreadable")
-        .when(required.isNull(), "unknown_feed")
-        .when(~csv_text.is_well_formed(body, F.size(header)), "malformed")
-        .when(F.size("lines") < 2, "empty")
-        .when(F.size(F.array_except(required, header)) > 0, "missing_column")
-        .otherwise(OK)
-    )
+    body = F.col("body")
+    status = delivery_status(body.isNotNull(), csv_text.is_well_formed(body, F.size("header")), F.size("lines"))
     return (
         deliveries.withColumn("body", csv_text.without_byte_order_mark(F.col("content")))
         .withColumns({"header": csv_text.header_names(body), "lines": csv_text.records(body)})
@@ -49,29 +40,35 @@ def check_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def validation_report(deliveries: DataFrame) -> DataFrame:
     """Give every delivery's status, its number of data records if valid, and whether it is its name's latest."""
-    checked = check_deliveries(deliveries).selectExpr(
+    checked = check_deliveries(_held_whole(deliveries)).selectExpr(
         "delivery_id", "file_name", "status", "bigint(array_size(records)) AS records"
     )
+    if large := LargeFiles.among(deliveries):
+        checked = checked.union(large.checked.select(checked.columns))
     current = latest_per_file(deliveries).select("delivery_id", F.lit(True).alias("is_current"))
     return checked.join(current, "delivery_id", "left").fillna({"is_current": False})
 
 
-def split_records(deliveries: DataFrame) -> DataFrame:
+def split_records(deliveries: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Give one row per data record of a valid delivery, with its ``record_no``, ``header`` and raw ``fields``.
 
-    A faulty delivery gives a single row without a record, which keeps its ``content``.
+    A faulty delivery gives a row without a record, which keeps its ``content``. A large file gives several such rows,
+    in the order of ``piece_no``; its steps are stored with ``keep``.
     """
-    exploded = check_deliveries(deliveries).select(
-        *_DELIVERY, "status", "header", F.when(F.col("status") != OK, F.col("content")).alias("content"), "records"
+    exploded = check_deliveries(_held_whole(deliveries)).select(
+        *DELIVERY, "status", "header", F.when(F.col("status") != OK, F.col("content")).alias("content"), "records"
     )
-    return exploded.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)").select(
-        *_DELIVERY,
+    records = exploded.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)").select(
+        *DELIVERY,
         "status",
+        F.when(F.col("status") != OK, 1).alias("piece_no"),
         "content",
         F.expr("position + 1L AS record_no"),
         "header",
         csv_text.fields(F.col("record")).alias("fields"),
     )
+    large = LargeFiles.among(deliveries, keep)
+    return records.unionByName(large.records()) if large else records
 
 
 def typed_records(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -93,11 +90,11 @@ def names_an_order() -> Column:
 def rejected_records(records: DataFrame) -> DataFrame:
     """Give the records of valid files that name no order, as they were delivered."""
     orphans = records.where(F.col("record_no").isNotNull() & ~names_an_order())
-    return orphans.select(*_DELIVERY, "record_no", "header", F.array_join("fields", ",").alias("record"))
+    return orphans.select(*DELIVERY, "record_no", "header", F.array_join("fields", ",").alias("record"))
 
 
 def faulty_files(records: DataFrame) -> DataFrame:
-    return records.where(F.col("status") != OK).select(*_DELIVERY, "status", "content")
+    return records.where(F.col("status") != OK).select(*DELIVERY, "status", "piece_no", "content")
 
 
 def read_feed(deliveries: DataFrame, feed: str) -> DataFrame:
@@ -130,7 +127,7 @@ def store_records(records: DataFrame, folder: str, partition: str = "") -> Inges
     """Write `split_records` as one table per feed, with faulty files and rejected records in quarantine."""
     tables = {
         **{feed: typed_records(records.where(names_an_order()), feed) for feed in FEEDS},
-        "files": records.where("coalesce(record_no, 1) = 1").select(*_DELIVERY, "status"),
+        "files": records.where("coalesce(record_no, piece_no) = 1").select(*DELIVERY, "status"),
         "quarantined_files": faulty_files(records),
         "quarantined_records": rejected_records(records),
     }
@@ -141,7 +138,11 @@ def store_records(records: DataFrame, folder: str, partition: str = "") -> Inges
 def ingest(deliveries: DataFrame, folder: str) -> Ingested:
     """Parse each delivery once and `store_records`. The tables are replaced, so loading again doubles nothing."""
     with scratch(deliveries.sparkSession) as keep:
-        return store_records(keep(split_records(deliveries)), folder)
+        return store_records(keep(split_records(deliveries, keep)), folder)
+
+
+def _held_whole(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where(F.isnull(PATH)) if PATH in deliveries.columns else deliveries
 
 
 def _field(name: str) -> Column:

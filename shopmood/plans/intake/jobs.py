@@ -6,7 +6,7 @@ from shopmood.intake import deliveries, ingest
 from shopmood.operators.cleaning import parse_times
 from shopmood.plans.inputs import output_folder
 from shopmood.reports.logs import severity_counts
-from shopmood.sources.catalog import plain_folder, read_table
+from shopmood.sources.catalog import plain_folder, read_deliveries, read_table
 from shopmood.sources.folders import drop_folder_line_counts, drop_folder_manifest
 from shopmood.sources.schemas import DELIVERIES, ORDERS, REVIEWS, RUN_LOG
 from shopmood.sources.storage import store
@@ -14,24 +14,24 @@ from shopmood.sources.storage import store
 
 def validate_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivery's readability, structure and columns before anything is loaded, and write the report."""
-    report = ingest.validation_report(read_table(spark, data_dir, DELIVERIES))
+    report = ingest.validation_report(read_deliveries(spark, data_dir))
     return store(report, f"{output_folder(spark, output_dir)}/validation_report.parquet")
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the current, valid files into typed feed tables, quarantine the rest, and count what was stored."""
-    current = deliveries.current_deliveries(read_table(spark, data_dir, DELIVERIES))
+    current = deliveries.current_deliveries(read_deliveries(spark, data_dir))
     return ingest.ingest(current, f"{output_folder(spark, output_dir)}/ingested").report()
 
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record of the current, valid order files, with all five times parsed."""
-    return parse_times(ingest.read_feed(read_table(spark, data_dir, DELIVERIES), ORDERS))
+    return parse_times(ingest.read_feed(read_deliveries(spark, data_dir), ORDERS))
 
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record of the current, valid review files, with comments exactly as written."""
-    return parse_times(ingest.read_feed(read_table(spark, data_dir, DELIVERIES), REVIEWS))
+    return parse_times(ingest.read_feed(read_deliveries(spark, data_dir), REVIEWS))
 
 
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def file_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell new and changed files from mere re-sends, to decide whether a refresh is needed."""
-    return deliveries.file_change_history(read_table(spark, data_dir, DELIVERIES))
+    return deliveries.file_change_history(read_deliveries(spark, data_dir))
 
 
 def file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmood.session import run_together, session_of
 from shopmood.sources.csv_files import read_export, write_csv
-from shopmood.sources.folders import FOLDER_READERS
-from shopmood.sources.schemas import SCHEMAS, SOURCE_TABLES
+from shopmood.sources.folders import FOLDER_READERS, open_drop_folder
+from shopmood.sources.schemas import DELIVERIES, SCHEMAS, SOURCE_TABLES
 from shopmood.sources.storage import FileStatus, Keep, exists, file_status, files_below, materialize
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,12 @@ def read_table(spark: SparkSession, folder: str, name: str, keep: Keep = materia
         raise ValueError(f"{path} is unreadable: {error}") from error
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the deliveries for checking and loading, leaving the large files of a plain folder where they are."""
+    plain = plain_folder(spark, folder, DELIVERIES)
+    return open_drop_folder(spark, plain) if plain else read_table(spark, folder, DELIVERIES)
+
+
 def plain_folder(spark: SparkSession, folder: str, name: str) -> str | None:
     """Give the path of the deliveries or logs if they are a folder of plain files rather than a table."""
     return f"{folder}/{name}" if find_table(spark, folder, name).name == name else None

@@ -37,6 +37,7 @@ _ENDS_IN_QUOTES = rf'^(?:(?:{_OPEN_FIELD}")?(?:[^",][^,]*)?,)*{_OPEN_FIELD}$'
 
 _LOOSE_END = pa.struct({"file": pa.string(), "start": pa.int64(), "opens": pa.bool_(), "text": pa.binary()})
 _LOOSE_END_COLUMN = "_loose_end struct<file: string, start: long, opens: boolean, text: binary>"
+_PIECE_COLUMNS = "file string, start long, number long, text binary, size long, quotes long, whole array<array<long>>"
 
 
 def read_header(spark: SparkSession, paths: Sequence[str]) -> list[str] | None:
@@ -66,6 +67,16 @@ def read_records(
     return stored.where("_loose_end IS NULL").drop("_loose_end").union(keep(mended))
 
 
+def read_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Cut files into a ``text`` of whole lines for each Arrow batch, in the order of ``start`` and ``number``.
+
+    Where every quote counts, ``whole`` gives the byte range of a piece's whole records: first if it begins outside
+    quotes, then if it begins inside. Splits may differ from one reading to the next, so store the pieces before use.
+    """
+    share_library(spark)
+    return _lines(spark, paths).mapInArrow(_cut_pieces, _PIECE_COLUMNS)
+
+
 def ends_in_quotes(lines: pa.Array, begins_in_quotes: np.ndarray) -> np.ndarray:
     """Tell for each of some consecutive lines whether it ends inside a quoted field, in one row per way to begin."""
     from_outside, from_inside = np.zeros(len(lines), bool), np.ones(len(lines), bool)
@@ -115,6 +126,18 @@ def _summarise_splits(batches: Batches) -> Batches:
         yield pa.record_batch({"file": [file], "start": [start], "ends_in_quotes": [state.tolist()]})
 
 
+def _cut_pieces(batches: Batches) -> Batches:
+    for (file, start), parts in _by_split(batches):
+        for number, lines in enumerate(parts):
+            quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy())
+            ends = np.cumsum(pc.binary_length(lines).to_numpy() + 1)
+            size, is_odd = int(ends[-1]), quotes % 2 == 1
+            record_ends = [0, *ends[~is_odd].tolist()], ends[is_odd].tolist() or [size]
+            piece = {"file": file, "start": start, "number": number, "text": _joined(lines) + b"\n", "size": size}
+            whole = [[found[0], found[-1]] for found in record_ends]
+            yield pa.RecordBatch.from_pylist([piece | {"quotes": int(quotes[-1]), "whole": whole}])
+
+
 def _parse_splits(batches: Batches, names: Sequence[str], turns: Turns) -> Batches:
     def loose_end(opens: bool, lines: pa.Array) -> pa.RecordBatch:
         nulls = pa.record_batch({f"field{place}": pa.nulls(1, pa.string()) for place in range(len(names))})

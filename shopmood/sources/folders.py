@@ -5,12 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopmood.sources.csv_splits import read_pieces
 from shopmood.sources.file_bytes import digest_files, file_table
 from shopmood.sources.schemas import DELIVERIES, FEEDS, RUN_LOG
-from shopmood.sources.storage import FileStatus, list_files, literal_paths, small_table
+from shopmood.sources.storage import FileStatus, list_files, literal_paths, materialize, small_table
+
+# Where the content of a delivery lies, if it was left in its file.
+PATH = "path"
+
+# The largest delivered file that one task takes whole. The session setting overrides it, and changes no record.
+WHOLE_FILE_BYTES = 1 << 24
+WHOLE_FILE_BYTES_SETTING = "spark.shopmood.wholeFileBytes"
 
 # Spark gives a file's name as in a URI, where a plus is just a plus.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+_FILE_NAME = _DECODED.format("_metadata.file_name")
 
 
 def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus] | None = None) -> DataFrame:
@@ -32,6 +41,26 @@ def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus
     )
 
 
+def open_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Give `read_drop_folder` for files of any size: a large one has a ``path`` and ``size_bytes``, but no content."""
+    files, limit = list_files(spark, folder), int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
+    small, large = [file for file in files if file.size <= limit], [file for file in files if file.size > limit]
+    if not large:
+        return read_drop_folder(spark, folder)
+    paths = zip([file.name for file in large], literal_paths(folder, large), strict=True)
+    located = small_table(spark, paths, f"name string, {PATH} string")
+    described = digest_files(spark, folder, large).join(located, "name")
+    delivery = _as_delivery(*map(F.col, ("name", "modified_ms", "md5")))
+    unread = materialize(described.select(*delivery, F.expr("string(NULL) content"), PATH, F.expr("size size_bytes")))
+    return unread.unionByName(read_drop_folder(spark, folder, small), allowMissingColumns=True) if small else unread
+
+
+def read_file_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Give `read_pieces` of some files of one folder, by ``file_name``."""
+    name = _DECODED.format("substring_index(file, '/', -1)")
+    return read_pieces(spark, paths).selectExpr(f"{name} AS file_name", "* EXCEPT (file)")
+
+
 def drop_folder_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Give `file_manifest` for a folder whose files may be of any size and hold any bytes."""
     files = digest_files(spark, folder, list_files(spark, folder))

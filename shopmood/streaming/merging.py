@@ -45,7 +45,7 @@ def _register(deliveries: DataFrame, ledger: Snapshots, buckets: Buckets, keep:
     earlier, merge = ledger.read("deliveries"), ledger.latest() + 1
     current = keep(latest_per_file(deliveries).selectExpr("delivery_id", "true AS is_current"))
     waiting = current if earlier is None else current.join(earlier, "delivery_id", "left_anti")
-    records = keep(split_records(deliveries.join(waiting, "delivery_id", "left_semi")))
+    records = keep(split_records(deliveries.join(waiting, "delivery_id", "left_semi"), keep))
     files = store_records(records, f"{ledger.folder}/loaded-{merge}").files
     feeds = {feed: typed_records(records.where(names_an_order()), feed, ["delivery_id"]) for feed in FEEDS}
     rows = as_one_feed(feeds, "delivery_id").drop("held")
