@@ -1,7 +1,11 @@
 """A task that is lost after doing all its work is run again, and no result changes."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from shopmood.llm import queries
 from tests.support import tuples
@@ -24,3 +28,22 @@ def test_losing_the_first_attempt_of_every_python_task(spark, sample_dir, tmp_pa
     monkeypatch.setattr(frame, "mapInArrow", map_and_lose)
     assert tuples(query(spark, sample_dir)) == expected
     assert (tmp_path / "lost").exists()
+
+
+@pytest.mark.parametrize("query", [queries.fill_in_middle, queries.sampled_pieces])
+def test_a_repeated_task_draws_the_same_cuts_and_pieces(spark, sample_dir, tmp_path, monkeypatch, query):
+    expected, arrow_udf = tuples(query(spark, sample_dir)), F.arrow_udf
+
+    def losing(work):
+        def attempt(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for result in work(inputs):
+                if not TaskContext.get().attemptNumber():
+                    (tmp_path / "lost").touch()
+                    raise OSError("This failure is made up for the test")
+                yield result
+
+        return attempt
+
+    monkeypatch.setattr(F, "arrow_udf", lambda result_type: lambda work: arrow_udf(result_type)(losing(work)))
+    assert tuples(query(spark, sample_dir)) == expected
+    assert (tmp_path / "lost").exists()
