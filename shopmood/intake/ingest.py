@@ -14,7 +14,7 @@ from shopmood.intake.large_files import LargeFiles
 from shopmood.operators.columns import label_and_stack, stack
 from shopmood.operators.profiles import profile_columns
 from shopmood.sources.catalog import Catalog
-from shopmood.sources.folders import PATH
+from shopmood.sources.folders import LEFT_IN
 from shopmood.sources.schemas import FEEDS, INTEGER, NUMBER, SCHEMAS, TIME
 from shopmood.sources.storage import Keep, materialize, scratch, store_all
 
@@ -142,7 +142,7 @@ def ingest(deliveries: DataFrame, folder: str) -> Ingested:
 
 
 def _held_whole(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(F.isnull(PATH)) if PATH in deliveries.columns else deliveries
+    return deliveries.where(F.isnull(LEFT_IN)) if LEFT_IN in deliveries.columns else deliveries
 
 
 def _field(name: str) -> Column:

@@ -17,7 +17,7 @@ from shopmood.functions import csv_text
 from shopmood.intake.deliveries import DELIVERY, OK, UNREADABLE, delivery_status
 from shopmood.operators.columns import stack
 from shopmood.operators.ordering import sum_before
-from shopmood.sources.folders import PATH, read_file_pieces
+from shopmood.sources.folders import LEFT_IN, read_file_pieces
 from shopmood.sources.storage import Keep, materialize
 
 _ANY_WIDTH = 2**31 - 1
@@ -34,13 +34,17 @@ class LargeFiles:
 
     @classmethod
     def among(cls, deliveries: DataFrame, keep: Keep = materialize) -> "LargeFiles | None":
-        """Read, once, the deliveries that name a ``path`` in place of their content; None if there are none."""
-        if PATH not in deliveries.columns:
+        """Read, once, the deliveries that were ``left_in`` their drop folder; None if there are none.
+
+        A file that has gone or changed its size since it was listed is unreadable.
+        """
+        if LEFT_IN not in deliveries.columns:
             return None
-        large = keep(deliveries.where(F.col(PATH).isNotNull()).select(*DELIVERY, PATH, "size_bytes"))
-        if not (paths := [path for (path,) in large.select(PATH).collect()]):
+        large = keep(deliveries.where(F.col(LEFT_IN).isNotNull()).select(*DELIVERY, LEFT_IN, "size_bytes"))
+        if not (folder_of := dict(large.select("file_name", LEFT_IN).collect())):
             return None
-        pieces = _placed(keep(read_file_pieces(deliveries.sparkSession, paths)), keep)
+        (folder,) = set(folder_of.values())
+        pieces = _placed(keep(read_file_pieces(deliveries.sparkSession, folder, folder_of.keys())), keep)
         scanned = keep(_scanned(large, pieces))
         parts = _whole_records(pieces.join(scanned.where("is_readable AND is_quoted"), "file_name", "left_semi"), keep)
 

@@ -1,6 +1,6 @@
 """Folders of plain files, read as the tables of deliveries and of log lines."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from shopmood.sources.file_bytes import digest_files, file_table
 from shopmood.sources.schemas import DELIVERIES, FEEDS, RUN_LOG
 from shopmood.sources.storage import FileStatus, list_files, literal_paths, materialize, small_table
 
-# Where the content of a delivery lies, if it was left in its file.
-PATH = "path"
+# Where the file of a delivery lies, if its content was left there.
+LEFT_IN = "left_in"
 
 # The largest delivered file that one task takes whole. The session setting overrides it, and changes no record.
 WHOLE_FILE_BYTES = 1 << 24
@@ -41,22 +41,26 @@ def read_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus
     )
 
 
-def open_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Give `read_drop_folder` for files of any size: a large one has a ``path`` and ``size_bytes``, but no content."""
-    files, limit = list_files(spark, folder), int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
+def open_drop_folder(spark: SparkSession, folder: str, only: Sequence[FileStatus] | None = None) -> DataFrame:
+    """Give `read_drop_folder` for files of any size.
+
+    A large file has no content here, but the folder that it was ``left_in`` and its ``size_bytes``.
+    """
+    files = list_files(spark, folder) if only is None else only
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
     small, large = [file for file in files if file.size <= limit], [file for file in files if file.size > limit]
+    whole = read_drop_folder(spark, folder, small if large else only)
+    whole = whole.selectExpr("*", f"string(NULL) AS {LEFT_IN}", "bigint(NULL) AS size_bytes")
     if not large:
-        return read_drop_folder(spark, folder)
-    paths = zip([file.name for file in large], literal_paths(folder, large), strict=True)
-    located = small_table(spark, paths, f"name string, {PATH} string")
-    described = digest_files(spark, folder, large).join(located, "name")
+        return whole
     delivery = _as_delivery(*map(F.col, ("name", "modified_ms", "md5")))
-    unread = materialize(described.select(*delivery, F.expr("string(NULL) content"), PATH, F.expr("size size_bytes")))
-    return unread.unionByName(read_drop_folder(spark, folder, small), allowMissingColumns=True) if small else unread
+    described = materialize(digest_files(spark, folder, large))
+    return whole.union(described.select(*delivery, F.lit(None), F.lit(folder), "size"))
 
 
-def read_file_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Give `read_pieces` of some files of one folder, by ``file_name``."""
+def read_file_pieces(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """Give `read_pieces`, by ``file_name``, of those of the named files that are still in a folder."""
+    paths = literal_paths(folder, (file for file in list_files(spark, folder) if file.name in names))
     name = _DECODED.format("substring_index(file, '/', -1)")
     return read_pieces(spark, paths).selectExpr(f"{name} AS file_name", "* EXCEPT (file)")
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shopmood.sources.catalog import find_table, read_table, table_files
 from shopmood.sources.csv_files import read_export
-from shopmood.sources.folders import read_drop_folder
+from shopmood.sources.folders import open_drop_folder
 from shopmood.sources.ledger import FileLedger
 from shopmood.sources.schemas import DELIVERIES, SCHEMAS
 from shopmood.sources.snapshots import Snapshots
@@ -68,7 +68,7 @@ def open_stream(
     limit = {"maxBytesPerTrigger": batch_bytes} if source.is_folder else {"maxFilesPerTrigger": 1}
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge=_ANY_AGE, **limit)
     if source.name == DELIVERIES:
-        read = partial(read_drop_folder, spark, location)
+        read = partial(open_drop_folder, spark, location)
         return _follow_files(spark, list_files(spark, location), read, arrivals, reader, again=True)
     if source.name == name:
         raise ValueError(f"The files in {location} grow, so they are followed by byte offset and not as a stream")

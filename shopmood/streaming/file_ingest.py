@@ -10,7 +10,7 @@ from shopmood.intake.ingest import names_an_order, split_records, store_records
 from shopmood.operators.columns import stack
 from shopmood.session import run_together
 from shopmood.sources.snapshots import Snapshots
-from shopmood.sources.storage import list_names, touch
+from shopmood.sources.storage import list_names, scratch, touch
 from shopmood.streaming.arrivals import catch_up, publishing
 
 
@@ -24,7 +24,8 @@ def follow_deliveries(deliveries: DataFrame, folder: str) -> DataFrame | None:
     snapshots = Snapshots(deliveries.sparkSession, folder)
 
     def write_version(batch: DataFrame, version: int) -> None:
-        records = snapshots.append(version, "records", split_records(current_deliveries(batch)))
+        with scratch(deliveries.sparkSession) as keep:
+            records = snapshots.append(version, "records", split_records(current_deliveries(batch), keep))
         per_delivery = records.where(f"version = {version}").groupBy("file_name", *RECENCY, "status", "version")
         outcomes = per_delivery.agg(F.count_if(names_an_order()).alias("stored"))
         sources = [outcomes, batch.selectExpr("file_name", "1L AS deliveries"), snapshots.read("files")]

@@ -1,6 +1,7 @@
 """A delivered file that many tasks share gives what it gives whole. All files, the damaged ones too, are made up."""
 
 import gzip
+import os
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shopmood.intake import ingest
 from shopmood.intake.large_files import LargeFiles
 from shopmood.plans.intake import jobs
+from shopmood.plans.live.jobs import stream_file_ingest
 from shopmood.plans.master.jobs import merge_files_into_master
 from shopmood.sources.catalog import read_deliveries, read_table
 from shopmood.sources.folders import WHOLE_FILE_BYTES_SETTING
@@ -117,6 +119,23 @@ def test_loading_stores_the_same_tables_and_quarantines_faulty_files_in_pieces(s
         assert (None if texts == [None] else "".join(texts)) == file["content"]
 
 
+def test_a_file_that_has_gone_since_it_was_listed_is_unreadable(spark, tmp_path):
+    with session_settings(spark, IN_PIECES):
+        deliveries = read_deliveries(spark, drop(tmp_path, {f"{REVIEWS}.csv": f"{HEADER}\n{PLAIN_LINES}"}))
+    (tmp_path / DELIVERIES / f"{REVIEWS}.csv").unlink()
+    assert [file.status for file in ingest.validation_report(deliveries).collect()] == ["unreadable"]
+
+
+def test_in_a_stream_a_large_delivery_replaces_a_small_one(spark, tmp_path):
+    for second, lines in enumerate(["r,o,5\n", PLAIN_LINES], start=1):
+        data_dir = drop(tmp_path, {f"{REVIEWS}.csv": f"{HEADER}\n{lines}"})
+        os.utime(tmp_path / DELIVERIES / f"{REVIEWS}.csv", (second, second))
+        with session_settings(spark, IN_PIECES | {WHOLE_FILE_BYTES_SETTING: "500"}):
+            (file,) = stream_file_ingest(spark, data_dir, f"{tmp_path}/out").collect()
+        assert (file.deliveries, file.status, file.stored) == (second, "ok", lines.count("\n"))
+        assert len(read_rows(f"{tmp_path}/out/live_files/tables", REVIEWS)) == file.stored
+
+
 def test_large_files_merge_into_the_same_master_table(spark, tmp_path):
     tables = marketplace.awkward_tables()
     files = [file for file in slow_ingest.current(tables.pop(DELIVERIES)) if file["content"]]
