@@ -9,8 +9,7 @@ from shopmood.functions.aggregates import Weighted, unweighted, weighted
 from shopmood.functions.scores import flag
 from shopmood.operators.columns import for_every_column, melt, numeric_columns
 from shopmood.operators.joins import join_back
-from shopmood.operators.quantiles import QUARTILES, column_quantiles, group_quantiles, value_counts
-from shopmood.session import run_together
+from shopmood.operators.quantiles import QUARTILES, column_quantiles, column_summaries, group_quantiles, value_counts
 from shopmood.sources.storage import small_table
 
 # Whiskers reach at most this many interquartile ranges past the box.
@@ -28,17 +27,13 @@ def quartile_table(table: DataFrame) -> DataFrame:
     return small_table(table.sparkSession, rows, "column_name string, q1 double, median double, q3 double")
 
 
-def describe(table: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
-    """Give count, mean, sample deviation, extremes and exact quartiles. A known `quartile_table` is reused."""
-    summary = melt(table, numeric_columns(table)).groupBy("column_name").agg(
-        *_summary(), unweighted.std("value").alias("std")
-    )
-    steps = {"summary": summary.collect, "quartiles": lambda: (quartiles or quartile_table(table)).collect()}
-    summaries, quartile_rows = run_together(table.sparkSession, steps).values()
-    found, rows = {name: facts for name, *facts in summaries}, []
-    for name, *values in quartile_rows:
-        count, mean, low, high, std = found.get(name, (0, None, None, None, None))
-        rows.append((name, count, mean, std, low, *values, high))
+def describe(table: DataFrame) -> DataFrame:
+    """Give count, mean, sample deviation, extremes and exact quartiles, from the scans of the quartiles alone."""
+    summaries = column_summaries(table, numeric_columns(table), list(QUARTILES.values()))
+    rows = [
+        (name, column.size, column.mean, column.std, column.smallest, *column.quantiles, column.largest)
+        for name, column in summaries.items()
+    ]
     measures = ", ".join(f"{name} double" for name in ("mean", "std", "min_value", *QUARTILES, "max_value"))
     return small_table(table.sparkSession, rows, f"column_name string, value_count bigint, {measures}")
 
@@ -47,7 +42,10 @@ def approx_describe(table: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFr
     """Give exact counts, mean and extremes with sketched quartiles, in a single pass over the table."""
     columns = numeric_columns(table)
     summary = melt(table, columns).groupBy("column_name").agg(
-        *_summary(),
+        F.count("value").alias("value_count"),
+        unweighted.mean("value").alias("mean"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
         F.count_if(F.isnull("value")).alias("null_count"),
         F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("quartiles"),
     )
@@ -96,15 +94,6 @@ def histograms(table: DataFrame, bins: int = 30) -> DataFrame:
     )
 
 
-def _summary() -> list[Column]:
-    return [
-        F.count("value").alias("value_count"),
-        unweighted.mean("value").alias("mean"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
-
-
 def _beside(quartiles: DataFrame, summary: DataFrame) -> DataFrame:
     return quartiles.join(summary, "column_name", "left").fillna(0, ["value_count"])
 

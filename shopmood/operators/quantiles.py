@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import WEIGHT, Weighted
@@ -25,6 +25,17 @@ RESOLUTION = 65_536
 _ROWS = "_rows"
 
 
+class ColumnSummary(NamedTuple):
+    """A column's ``size`` in values, and their statistics. ``std`` is the sample deviation, None below two values."""
+
+    quantiles: list[float | None]
+    size: int = 0
+    mean: float | None = None
+    std: float | None = None
+    smallest: float | None = None
+    largest: float | None = None
+
+
 class _Cell(NamedTuple):
     """The ``size`` values of a column from ``low`` to ``high``, which follow ``before`` of its ``total``."""
 
@@ -57,29 +68,41 @@ def column_quantiles(
     column, each row stands for that many.
     """
     table = table.withColumn(_ROWS, F.col(weight) if weight else F.lit(1))
-    values: dict[tuple[str, int], float] = {}
-    totals: dict[str, int] = {}
-    cells = _first_cells(table, columns, probabilities, resolution) if columns else []
-    while cells:
-        unsettled = set()
-        for cell in cells:
-            totals[cell.column_name] = cell.total
-            for position in _positions_inside(cell, probabilities):
-                value = cell.value_at(position)
-                if value is None:
-                    unsettled.add(cell)
-                else:
-                    values[cell.column_name, position] = value
-        cells = _split_cells(table, sorted(unsettled), probabilities, resolution) if unsettled else []
+    wanted = _wanted_cells(_first_cells(table, columns, resolution), probabilities) if columns else []
+    return _settle(table, columns, _named(wanted, columns), probabilities, resolution)
 
-    def quantile(name: str, probability: float) -> float | None:
-        if name not in totals:
-            return None
-        position = probability * (totals[name] - 1)
-        low, high = values[name, math.floor(position)], values[name, math.ceil(position)]
-        return low if low == high else low * (1 - position % 1) + high * (position % 1)
 
-    return {name: [quantile(name, probability) for probability in probabilities] for name in columns}
+def column_summaries(
+    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], resolution: int = RESOLUTION
+) -> dict[str, ColumnSummary]:
+    """Give `column_quantiles` with each column's count, mean, deviation and extremes, at no further scan.
+
+    The first scan also takes the mean and variance within each cell, and a column's follow from those of its cells.
+    A constant column has exactly its value as the mean, and a deviation of 0.
+    """
+    if not columns:
+        return {}
+    table, column = table.withColumn(_ROWS, F.lit(1)), Window.partitionBy("source")
+    cells = _first_cells(table, columns, resolution, "avg(value) AS centre", "var_pop(value) AS variance")
+    cells = cells.withColumns(
+        {
+            "smallest": F.min("low").over(column),
+            "largest": F.max("high").over(column),
+            "mean": F.expr("sum(size / total * centre)").over(column),
+        }
+    )
+    varies = F.col("smallest") < F.col("largest")
+    squares = F.when(varies, F.expr("sum(size * (variance + pow(centre - mean, 2)))").over(column)).otherwise(0)
+    cells = cells.withColumns(
+        {
+            "std": F.sqrt(F.try_divide(squares, F.col("total") - 1)),
+            "mean": F.when(varies, F.col("mean")).otherwise(F.col("smallest")),
+        }
+    )
+    wanted = _wanted_cells(cells, probabilities)
+    facts = {columns[row.source]: (row.total, row.mean, row.std, row.smallest, row.largest) for row in wanted}
+    quantiles = _settle(table, columns, _named(wanted, columns), probabilities, resolution)
+    return {name: ColumnSummary(quantiles[name], *facts.get(name, ())) for name in columns}
 
 
 def column_medians(table: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, float | None]:
@@ -110,20 +133,45 @@ def ranked_quantile(probability: float) -> Column:
     return F.expr(f"if({low} = {high}, {low}, {low} * (1 - {fraction}) + {high} * {fraction})")
 
 
+def _settle(
+    table: DataFrame, columns: Sequence[str], cells: Sequence[_Cell], probabilities: Sequence[float], resolution: int
+) -> dict[str, list[float | None]]:
+    """Split the first scan's wanted cells until each reveals its values, and interpolate the quantiles."""
+    values: dict[tuple[str, int], float] = {}
+    totals: dict[str, int] = {}
+    while cells:
+        unsettled = set()
+        for cell in cells:
+            totals[cell.column_name] = cell.total
+            for position in _positions_inside(cell, probabilities):
+                value = cell.value_at(position)
+                if value is None:
+                    unsettled.add(cell)
+                else:
+                    values[cell.column_name, position] = value
+        cells = _split_cells(table, sorted(unsettled), probabilities, resolution) if unsettled else []
+
+    def quantile(name: str, probability: float) -> float | None:
+        if name not in totals:
+            return None
+        position = probability * (totals[name] - 1)
+        low, high = values[name, math.floor(position)], values[name, math.ceil(position)]
+        return low if low == high else low * (1 - position % 1) + high * (position % 1)
+
+    return {name: [quantile(name, probability) for probability in probabilities] for name in columns}
+
+
 def _positions_inside(cell: _Cell, probabilities: Sequence[float]) -> set[int]:
     wanted = {side(p * (cell.total - 1)) for p in probabilities for side in (math.floor, math.ceil)}
     return {position for position in wanted if cell.before <= position < cell.before + cell.size}
 
 
-def _first_cells(
-    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], resolution: int
-) -> list[_Cell]:
+def _first_cells(table: DataFrame, columns: Sequence[str], resolution: int, *measures: str) -> DataFrame:
     values = _numbered_values(table, columns).where("value IS NOT NULL AND NOT isnan(value)")
     # A logarithmic grid needs no earlier pass for the column's range and is not blunted by outliers.
-    cells = _count_cells(values, "value > 0", f"rint(ln(abs(value)) * {math.isqrt(resolution) / math.log(2)}D)")
-    ascending = Window.partitionBy("source").orderBy("low")
-    ranked = cells.withColumns({"before": sum_before("size", ascending), "total": sum_all("size", ascending)})
-    return _wanted_cells(ranked, columns, probabilities)
+    grid = ["value > 0", f"rint(ln(abs(value)) * {math.isqrt(resolution) / math.log(2)}D)"]
+    cells, ascending = _count_cells(values, grid, measures), Window.partitionBy("source").orderBy("low")
+    return cells.withColumns({"before": sum_before("size", ascending), "total": sum_all("size", ascending)})
 
 
 def _split_cells(
@@ -135,10 +183,10 @@ def _split_cells(
     columns = [parent.column_name for parent in parents]
     start, stop, skipped, total = map(of_parent, ("low", "high", "before", "total"))
     inside = _numbered_values(table, columns).where(f"value BETWEEN {start} AND {stop}")
-    cells = _count_cells(inside, f"floor((value - {start}) / ({stop} - {start}) * {resolution})")
+    cells = _count_cells(inside, [f"floor((value - {start}) / ({stop} - {start}) * {resolution})"])
     before = F.expr(f"bigint({skipped})") + sum_before("size", Window.partitionBy("source").orderBy("low"))
     ranked = cells.withColumns({"before": before, "total": F.expr(f"bigint({total})")})
-    return _wanted_cells(ranked, columns, probabilities)
+    return _named(_wanted_cells(ranked, probabilities), columns)
 
 
 def _numbered_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -147,15 +195,17 @@ def _numbered_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.selectExpr(f"posexplode(array({doubles})) AS (source, value)", _ROWS)
 
 
-def _count_cells(values: DataFrame, *cell_key: str) -> DataFrame:
-    return values.groupBy("source", *map(F.expr, cell_key)).agg(
-        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr(f"sum({_ROWS}) AS size")
-    )
+def _count_cells(values: DataFrame, cell_key: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    bounds = "min(value) AS low", "max(value) AS high", f"sum({_ROWS}) AS size"
+    return values.groupBy("source", *map(F.expr, cell_key)).agg(*map(F.expr, (*bounds, *measures)))
 
 
-def _wanted_cells(ranked: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> list[_Cell]:
+def _wanted_cells(ranked: DataFrame, probabilities: Sequence[float]) -> list[Row]:
     """Fetch the one or two cells around each wanted position."""
     positions = [f"{probability!r}D * (total - 1)" for probability in probabilities]
     wanted = " OR ".join(f"(before <= ceil({at}) AND floor({at}) < before + size)" for at in positions)
-    rows = ranked.where(wanted).selectExpr("source", "low", "high", "size", "before", "total").collect()
-    return [_Cell(columns[source], *bounds) for source, *bounds in rows]
+    return ranked.where(wanted).collect()
+
+
+def _named(cells: Sequence[Row], columns: Sequence[str]) -> list[_Cell]:
+    return [_Cell(columns[cell.source], cell.low, cell.high, cell.size, cell.before, cell.total) for cell in cells]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmood.operators import correlations, distributions
 from shopmood.operators.ordering import top_ranked
+from shopmood.operators.quantiles import QUARTILES
 from shopmood.reports import satisfaction
 from shopmood.reports.quality import label_and_stack, null_ranking
 from shopmood.sources.catalog import for_each_table
@@ -38,11 +39,12 @@ def write_report(master: DataFrame, features: DataFrame, folder: str) -> DataFra
     spark = master.sparkSession
     with scratch(spark) as keep:
         master = keep(master)
-        quartiles = distributions.quartile_table(master)
+        described = distributions.describe(master)
+        quartiles = described.select("column_name", *QUARTILES)
         sections = {
             "master_preview": lambda: preview(master),
             "master_null_ranking": lambda: null_ranking(features, master),
-            "describe_master": lambda: distributions.describe(master, quartiles),
+            "describe_master": lambda: described,
             "score_distribution": lambda: satisfaction.score_distribution(master),
             "box_stats": lambda: distributions.box_stats(master, quartiles),
             "target_correlations": lambda: correlations.target_correlations(master, SCORE),

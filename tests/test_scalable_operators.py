@@ -14,7 +14,15 @@ from shopmood.features.score_shape import score_shape
 from shopmood.operators.correlations import correlation_matrix
 from shopmood.operators.joins import find_hot_keys, is_hot, salted_join
 from shopmood.operators.ordering import SortedRanges, number_rows
-from shopmood.operators.quantiles import QUARTILES, column_medians, column_quantiles, group_quantiles, value_counts
+from shopmood.operators.quantiles import (
+    QUARTILES,
+    ColumnSummary,
+    column_medians,
+    column_quantiles,
+    column_summaries,
+    group_quantiles,
+    value_counts,
+)
 from shopmood.sources.storage import small_table
 from tests.support import assert_same_rows, session_settings, tuples
 
@@ -59,6 +67,33 @@ def test_quantiles_of_values_packed_into_one_cell_are_exact(spark, resolution):
     assert column_quantiles(table, table.columns, [0.25, 0.5, 0.75], resolution) == expected
 
 
+def test_summaries_merged_from_cells_equal_numpy(spark):
+    draw = np.random.default_rng(0)
+    columns = {
+        "signed": draw.normal(3, 50, 2000),
+        "far_from_zero": draw.normal(1e9, 1, 2000),
+        "long_tailed": draw.lognormal(0, 4, 2000),
+        "mostly_zero": draw.poisson(0.1, 2000).astype(float),
+    }
+    table = spark.createDataFrame(pd.DataFrame(columns))
+    for name, (quantiles, *facts) in column_summaries(table, table.columns, PROBABILITIES).items():
+        values = columns[name]
+        assert quantiles == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
+        assert facts == pytest.approx([2000, values.mean(), values.std(ddof=1), values.min(), values.max()], rel=1e-7)
+
+
+def test_summaries_of_constant_single_and_missing_values(spark):
+    rows = [(0.7, 5.0, None), *[(0.7, float("nan"), None)] * 999]
+    table = small_table(spark, rows, "constant double, single double, absent int")
+    assert column_summaries(table, table.columns, [0.5]) == {
+        "constant": ColumnSummary([0.7], 1000, 0.7, 0.0, 0.7, 0.7),
+        "single": ColumnSummary([5.0], 1, 5.0, None, 5.0, 5.0),
+        "absent": ColumnSummary([None]),
+    }
+    assert column_summaries(table.limit(0), ["single"], [0.5]) == {"single": ColumnSummary([None])}
+    assert column_summaries(table, [], [0.5]) == {}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_group_quantiles_equal_in_memory_percentiles(skewed):
     weighed = skewed.withColumn("w", F.col("n") % 3 + 1)
