@@ -16,7 +16,7 @@ from shopmood.models import settings, splits
 from shopmood.models.preprocessing import leak_free_predictors, score_predictors
 from shopmood.models.settings import Boosting, LeastSquares, Search, Setting
 from shopmood.models.splits import FUTURE, HOLDOUT, TEST, TRAIN, Periods, in_split
-from shopmood.models.training import TrainingSet, best_trial, predict, save_model, tune
+from shopmood.models.training import TrainingSet, Trial, best_trial, predict, save_model, tune
 from shopmood.session import run_together
 from shopmood.sources.csv_files import write_csv
 from shopmood.sources.schemas import SCORE
@@ -49,13 +49,23 @@ def train_forecast(
     search: Search = settings.FORECAST_SEARCH,
     periods: Periods = splits.FORECAST_PERIODS,
 ) -> Forecast:
-    """Tune on past customers, test on later ones, and write the forecast for the latest."""
-    customers = materialize(splits.forecast_split(master, periods))
-    sizes = splits.split_sizes(customers, periods)
-    model, report = _tune_test_and_save(customers, score_predictors(master), search, folder)
+    """Tune on past customers, test on later ones, and write the forecast for the latest.
+
+    Each period is a filter on ``master``, which is read several times and so should be a stored, columnar table.
+    """
+    customers = splits.forecast_split(master, periods)
+    steps = {
+        "sizes": partial(splits.split_sizes, customers, periods),
+        "tuned": partial(tune, in_split(customers, TRAIN), score_predictors(master), search),
+    }
+    sizes, (model, trial) = run_together(master.sparkSession, steps).values()
     future = predict(model, in_split(customers, FUTURE))
     rows = future.select("customer_id", day_text("review_date").alias("review_day"), "actual", "predicted")
-    written = store(rows, f"{folder}/{FORECAST_TABLE}")
+    outputs = {
+        "report": partial(_report_and_save, model, trial, customers, folder),
+        "forecast": partial(store, rows, f"{folder}/{FORECAST_TABLE}"),
+    }
+    report, written = run_together(master.sparkSession, outputs).values()
     log.info("Wrote the forecast: %d rows", sizes[FUTURE])
     return Forecast(written, sizes, report)
 
@@ -91,7 +101,8 @@ def train_with_holdout(
 ) -> DataFrame:
     """Tune and test on all numeric columns, and export the last period unscored. Give both periods' customers."""
     customers = materialize(splits.holdout_split(master, periods))
-    model, _ = _tune_test_and_save(customers, score_predictors(master, drop=()), search, folder)
+    model, trial = tune(in_split(customers, TRAIN), score_predictors(master, drop=()), search)
+    _report_and_save(model, trial, customers, folder)
     holdout = in_split(customers, HOLDOUT)
     write_csv(holdout.drop("split"), f"{folder}/holdout.csv")
     tested = predict(model, in_split(customers, TEST)).select("customer_id", "split", "actual", "predicted")
@@ -189,15 +200,12 @@ def learning_curve(master: DataFrame, setting: Boosting = settings.LEARNING_CURV
     return small_table(master.sparkSession, rows, columns)
 
 
-def _tune_test_and_save(
-    customers: DataFrame, predictors: Sequence[str], search: Search, folder: str
-) -> tuple[PipelineModel, TuningReport]:
-    model, trial = tune(in_split(customers, TRAIN), predictors, search)
+def _report_and_save(model: PipelineModel, trial: Trial, customers: DataFrame, folder: str) -> TuningReport:
     tested = _test_and_save(model, customers, folder)
     report = TuningReport(settings.as_json(trial.setting), trial.mse, trial.r2, *tested)
     columns = "best_params string, cv_mse double, cv_r2 double, test_mse double, test_r2 double"
     store(small_table(customers.sparkSession, [astuple(report)], columns), f"{folder}/tuning_report.parquet")
-    return model, report
+    return report
 
 
 def _test_and_save(model: PipelineModel, customers: DataFrame, folder: str) -> tuple[float | None, float | None]:

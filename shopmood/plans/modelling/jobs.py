@@ -53,7 +53,7 @@ def train_score_forecast(
 ) -> DataFrame:
     """Tune boosted trees for the score on past customers, test them, and forecast the latest two months."""
     folder = output_folder(spark, output_dir)
-    return score_models.train_forecast(stored_master(spark, data_dir, folder), folder, search).rows
+    return score_models.train_forecast(materialize(stored_master(spark, data_dir, folder)), folder, search).rows
 
 
 def tune_score_model(
