@@ -98,11 +98,15 @@ def stratified_split(
 def with_class_weights(table: DataFrame, label: str = "label") -> DataFrame:
     """Add the ``weight`` that gives both classes the same total in the training rows; null for other rows."""
     sizes = dict(in_split(table, TRAIN).groupBy(label).count().collect())
-    positive_weight = sizes.get(0, 0) / sizes.get(1, 1)
-    weight = F.when(F.col(label) == 1, positive_weight).otherwise(1.0)
+    weight = class_weight(sizes.get(0, 0), sizes.get(1, 0), label)
     return table.withColumn("weight", F.when(F.col("split") == TRAIN, weight))
 
 
+def class_weight(negatives: int, positives: int, label: str = "label") -> Column:
+    """Weigh a row of class 0 by 1, and one of class 1 so that both classes have the same total."""
+    return F.when(F.col(label) == 1, negatives / max(positives, 1)).otherwise(1.0)
+
+
 def contiguous_fold(folds: int) -> Column:
     """Cut the output of `number_rows` into consecutive blocks numbered from 0, the larger blocks first."""
     size, larger = f"(row_total DIV {folds})", f"(row_total % {folds})"

@@ -239,11 +239,17 @@ def test_classifier_finds_a_rare_class_in_held_out_customers(planted, tmp_path):
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_classifier_copes_with_a_single_class(planted, label):
-    train = splits.with_class_weights(planted.withColumns({"label": F.lit(label), "split": F.lit("train")}))
-    model = classifiers.fit_classifier(train, ["signal"], TINY)
+    model = classifiers.fit_classifier(planted.withColumn("label", F.lit(label)), ["signal"], TINY, balanced=True)
     assert tuples(classifiers.classify(model, planted).select("predicted").distinct()) == [(label,)]
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+def test_only_a_balanced_classifier_flags_the_group_that_holds_a_rare_class(spark, balanced):
+    train = spark.range(1000).selectExpr("double(id < 100) AS exposed", "int(id < 30) AS label")
+    scored = classifiers.classify(classifiers.fit_classifier(train, ["exposed"], TINY, balanced), train)
+    assert tuples(scored.select("exposed", "predicted").distinct()) == [(0, 0), (1, int(balanced))]
+
+
 @pytest.mark.parametrize("job", [jobs.dissatisfaction_classifier, jobs.churn_classifier])
 def test_classifier_jobs_score_every_customer_of_awkward_data(spark, awkward_dir, job):
     rows = job(spark, awkward_dir, setting=TINY).toPandas()
