@@ -1,6 +1,7 @@
 """The two passes over a corpus: one gathers the labelers' votes, the other classifies and redacts spans."""
 
 from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -10,24 +11,33 @@ from pyspark.sql import functions as F
 
 from shopmood.llm.personal_data.candidates import KINDS, Span, candidates
 from shopmood.llm.personal_data.label_model import SpanClassifier
-from shopmood.llm.personal_data.labelers import LABELERS, TRAITS, observe
-from shopmood.llm.tables import text_or_empty
+from shopmood.llm.personal_data.labelers import LABELERS, TRAITS, has_votes, observe
+from shopmood.llm.personal_data.wording import Wording, clues
+from shopmood.llm.tables import stored_steps, text_or_empty
 from shopmood.llm.tasks import Batches, batch_column, map_batches
+from shopmood.sources.storage import small_table
 
 _OBSERVED = len(LABELERS) + len(TRAITS)
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "certain": pa.bool_(), "probability": pa.float64()}
 )
+_TALLY = pa.schema({"observation": pa.list_(pa.int32()), "clues": pa.list_(pa.int32()), "candidates": pa.int64()})
 _FINDINGS = pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()})
 
 
 def fit_span_classifier(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
-    """Train on the votes for every candidate of every text. Without candidates, the starting beliefs remain."""
+    """Train on the votes for every candidate of every text. Without candidates, the starting beliefs remain.
+
+    A name that comes again in the same wording teaches that wording only once, so boilerplate does not drown the rest.
+    """
     texts = docs.select(text_or_empty(text_column).alias("text"))
-    tallies = map_batches(texts, _tally_votes, "observation array<long>, candidates long")
-    rows = sorted(tallies.groupBy("observation").sum("candidates").collect())
-    table = np.array([[*observation, count] for observation, count in rows], np.int64).reshape(-1, _OBSERVED + 2)
-    return SpanClassifier.train(table[:, 0], table[:, 1:-1], table[:, -1])
+    tallies = map_batches(texts, _tally_votes, "observation array<int>, clues array<int>, candidates long")
+    with stored_steps(docs.sparkSession) as keep:
+        mentions = keep(tallies.groupBy("observation", "clues").agg(F.sum("candidates").alias("candidates")))
+        rows = sorted(mentions.groupBy("observation").sum("candidates").collect())
+        table = np.array([[*observation, count] for observation, count in rows], np.int64).reshape(-1, _OBSERVED + 2)
+        learn_wording = partial(_learn_wording, mentions, [row.observation for row in rows])
+        return SpanClassifier.train(table[:, 0], table[:, 1:-1], table[:, -1], learn_wording)
 
 
 def personal_data(text: Column | str, classifier: SpanClassifier, threshold: float = 0.5) -> Column:
@@ -59,14 +69,26 @@ def redact(docs: DataFrame, classifier: SpanClassifier, text_column: str = "text
 
 
 def _tally_votes(batches: Batches) -> Batches:
-    tally = Counter(
-        (KINDS.index(span.kind), *observe(text, span))
-        for batch in batches
-        for text in batch["text"].to_pylist()
-        for span in candidates(text)
-    )
-    if tally:
-        yield pa.record_batch({"observation": list(map(list, tally)), "candidates": list(tally.values())})
+    for batch in batches:
+        tally = Counter(_evidence(text, span) for text in batch["text"].to_pylist() for span in candidates(text))
+        if tally:
+            yield pa.record_batch([*zip(*tally, strict=True), list(tally.values())], schema=_TALLY)
+
+
+def _evidence(text: str, span: Span) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """A candidate's kind, votes and traits, and its `clues` if it is a name whose votes can teach something."""
+    observation = observe(text, span)
+    teaches = span.kind == "name" and has_votes(observation)
+    return (KINDS.index(span.kind), *observation), clues(text, span) if teaches else ()
+
+
+def _learn_wording(mentions: DataFrame, observations: Sequence[list[int]], soft_labels: np.ndarray) -> Wording:
+    """Add up the soft labels by clue. One row for each pattern of votes is broadcast, and one per bucket collected."""
+    rows = zip(observations, soft_labels.tolist(), strict=True)
+    labels = small_table(mentions.sparkSession, rows, "observation array<int>, personal double")
+    labelled = mentions.join(F.broadcast(labels), "observation").select(F.explode("clues").alias("bucket"), "personal")
+    totals = labelled.groupBy("bucket").agg(F.count("*"), F.sum("personal")).toArrow()
+    return Wording.train(*(column.to_numpy() for column in totals.columns))
 
 
 def _inspect(batch: pa.Array, classifier: SpanClassifier, threshold: float) -> pa.Array:
@@ -81,8 +103,7 @@ def _inspect(batch: pa.Array, classifier: SpanClassifier, threshold: float) -> p
 def _classify(text: str, classifier: SpanClassifier, threshold: float) -> dict[Span, float]:
     if not (spans := list(candidates(text))):
         return {}
-    kinds = np.array([KINDS.index(span.kind) for span in spans])
-    probabilities = classifier.probabilities(kinds, np.array([observe(text, span) for span in spans])).tolist()
+    probabilities = classifier.probabilities(text, spans)
     ranked = sorted(zip(spans, probabilities), key=lambda pair: (not pair[0].certain, -pair[1], pair[0].start))
     accepted, covered = {}, np.zeros(len(text), bool)
     for span, probability in ranked:

@@ -4,13 +4,15 @@ Both work on the counts of distinct observations. Their number is bounded by the
 table stays small however large the corpus is, and every candidate of the corpus counts.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from shopmood.llm.logistic import fit_logistic, logit, sigmoid
-from shopmood.llm.personal_data.candidates import KINDS
-from shopmood.llm.personal_data.labelers import LABELERS, TRAITS
+from shopmood.llm.personal_data.candidates import KINDS, Span
+from shopmood.llm.personal_data.labelers import LABELERS, TRAITS, has_votes, observe
+from shopmood.llm.personal_data.wording import Wording
 
 # The starting beliefs, and the number of candidates that they are worth.
 START_RELIABILITY, START_SHARE, BELIEF_WEIGHT = 0.85, 0.3, 20
@@ -24,23 +26,42 @@ _MAX_STEPS = 500
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """``reliabilities`` is the estimated share of right votes of each labeler, and ``weights`` the classifier's."""
+    """``reliabilities`` is the estimated share of right votes of each labeler, and ``weights`` the classifier's.
+
+    A name without any vote is judged by its ``wording`` instead.
+    """
 
     reliabilities: dict[str, float]
     weights: tuple[float, ...]
+    wording: Wording
 
     @classmethod
-    def train(cls, kinds: np.ndarray, observations: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
-        """Turn votes into soft labels, and fit a logistic classifier to them that also sees kinds and traits."""
+    def train(
+        cls,
+        kinds: np.ndarray,
+        observations: np.ndarray,
+        counts: np.ndarray,
+        learn_wording: Callable[[np.ndarray], Wording],
+    ) -> "SpanClassifier":
+        """Turn votes into soft labels, and fit a logistic classifier to them that also sees kinds and traits.
+
+        ``learn_wording`` is given the same soft labels, one for each observation.
+        """
         reliabilities, shares, soft_labels = estimate_reliabilities(kinds, observations[:, : len(LABELERS)], counts)
         # Starting from the label model's own weights makes the classifier follow it on what the corpus never showed.
         prior = np.concatenate([logit(shares), logit(reliabilities), np.zeros(len(TRAITS))])
         weights = fit_logistic(_features(kinds, observations), soft_labels, counts, prior, stiffness=1.0)
         names = (labeler.__name__ for labeler in LABELERS)
-        return cls(dict(zip(names, reliabilities.tolist(), strict=True)), tuple(weights.tolist()))
-
-    def probabilities(self, kinds: np.ndarray, observations: np.ndarray) -> np.ndarray:
-        return sigmoid(_features(kinds, observations) @ self.weights)
+        trusted = dict(zip(names, reliabilities.tolist(), strict=True))
+        return cls(trusted, tuple(weights.tolist()), learn_wording(soft_labels))
+
+    def probabilities(self, text: str, spans: Sequence[Span]) -> list[float]:
+        kinds, observed = [KINDS.index(span.kind) for span in spans], [observe(text, span) for span in spans]
+        by_votes = sigmoid(_features(np.array(kinds), np.array(observed)) @ self.weights).tolist()
+        return [
+            self.wording.probability(text, span) if span.kind == "name" and not has_votes(observation) else probability
+            for span, observation, probability in zip(spans, observed, by_votes, strict=True)
+        ]
 
 
 def estimate_reliabilities(

@@ -152,3 +152,7 @@ def observe(text: str, span: Span) -> tuple[int, ...]:
     inside_word = before[-1:].isalnum() or text[span.end : span.end + 1].isalnum()
     traits = (last_mark in ("", ".", "!", "?", "\n"), inside_word, last_mark == ":")
     return (*(labeler(mention) for labeler in LABELERS), *map(int, traits))
+
+
+def has_votes(observation: tuple[int, ...]) -> bool:
+    return any(observation[: len(LABELERS)])

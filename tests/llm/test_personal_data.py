@@ -1,6 +1,7 @@
 """All names, numbers and addresses here are made up for the tests."""
 
 import hashlib
+import random
 import re
 import time
 
@@ -13,8 +14,9 @@ from shopmood.llm import queries
 from shopmood.llm.personal_data import find_personal_data, fit_span_classifier, redact
 from shopmood.llm.personal_data.candidates import candidates
 from shopmood.llm.personal_data.label_model import estimate_reliabilities
+from shopmood.llm.personal_data.labelers import GIVEN_NAMES, SURNAMES
 from shopmood.llm.tables import read_table
-from tests.llm.corpus import documents, irregular_rows
+from tests.llm.corpus import documents, irregular_rows, prose
 from tests.support import read_rows, tuples
 
 PATTERNS = {
@@ -36,6 +38,29 @@ REDACTIONS = {
 }
 HARMLESS = ["Use version 1.2.300.4 of New York", "order 1234567812345678", "On 2020-01-01 The The Quiet Harbour sank"]
 
+AROUND_PEOPLE = ["we met {} yesterday", "{} said that it was late", "a novel written with {}, who teaches", "thank {}!"]
+AROUND_PLACES = ["the ferry leaves near {} at noon", "{} lies on the coast", "snow fell across {}.", "north towards {}"]
+
+
+def unlisted(seed, count):
+    return [re.sub("[,.]", "", prose(seed * 1000 + number, 2)).title() for number in range(count)]
+
+
+def sentences(forms, names):
+    return [forms[number % len(forms)].format(name) for number, name in enumerate(names)]
+
+
+def partly_listed_corpus():
+    """People and places in their usual company. The labelers know a third of each, and abstain on the rest."""
+    draw = random.Random(0)
+    people = [f"{draw.choice(sorted(GIVEN_NAMES))} {draw.choice(sorted(SURNAMES))}".title() for _ in range(200)]
+    places = [f"{draw.choice(['New', 'San', 'Saint'])} {name.split()[0]}" for name in unlisted(1, 200)]
+    return sentences(AROUND_PEOPLE, people + unlisted(2, 400)) + sentences(AROUND_PLACES, places + unlisted(3, 400))
+
+
+def share_redacted(spark, classifier, texts):
+    return redact(documents(spark, enumerate(texts)), classifier).where("contains(text, '[NAME]')").count() / len(texts)
+
 
 def plain_spans(text):
     for kind, pattern in PATTERNS.items():
@@ -100,6 +125,29 @@ def test_names_outside_the_gazetteers_are_found_after_a_title_but_not_without(sp
     assert tuples(redacted) == [(number, form.format("[NAME]")) for number, form in enumerate(announced) for _ in names]
 
 
+def test_held_out_names_are_told_from_held_out_places_by_their_company(spark):
+    learned = fit_span_classifier(documents(spark, enumerate(partly_listed_corpus())))
+    assert share_redacted(spark, learned, sentences(AROUND_PEOPLE, unlisted(4, 200))) >= 0.9
+    assert share_redacted(spark, learned, sentences(AROUND_PLACES, unlisted(4, 200))) == 0
+    assert share_redacted(spark, learned, sentences(["they sell {} cheaply"], unlisted(4, 200))) == 0
+
+
+def test_a_name_that_often_follows_a_title_is_also_found_without_one(spark):
+    titled = [f"ask Dr. Priya Raman {word}" for word in prose(5, 40).split()]
+    learned = fit_span_classifier(documents(spark, enumerate(partly_listed_corpus() + titled)))
+    docs = documents(spark, [(1, "only Priya Raman knows"), (2, "only Quiet Harbour knows")])
+    assert tuples(redact(docs, learned).select("doc_id", "text")) == [
+        (1, "only [NAME] knows"),
+        (2, "only Quiet Harbour knows"),
+    ]
+
+
+def test_copies_of_one_line_teach_its_wording_only_once(spark):
+    copies = ["hosted under John Smith since 2001"] * 3000
+    learned = fit_span_classifier(documents(spark, enumerate(partly_listed_corpus() + copies)))
+    assert share_redacted(spark, learned, ["docked under Quiet Harbour since May"]) == 0
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "Ab ", "a[at]", "AB12 "])
 def test_long_repetitive_texts_take_linear_time(unit):
     start = time.process_time()
