@@ -11,7 +11,10 @@ from shopmood.llm import queries
 from tests.support import tuples
 
 
-@pytest.mark.parametrize("query", [queries.token_files, queries.packing, queries.jaccard_join, queries.embedding_dedup])
+@pytest.mark.parametrize(
+    "query",
+    [queries.token_files, queries.packing, queries.jaccard_join, queries.embedding_dedup, queries.personal_data_spans],
+)
 def test_losing_the_first_attempt_of_every_python_task(spark, sample_dir, tmp_path, monkeypatch, query):
     expected, frame = tuples(query(spark, sample_dir)), type(spark.range(0))
     map_in_arrow = frame.mapInArrow
