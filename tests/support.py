@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopmood.operators.joins import HOT_KEY_ROWS_SETTING
@@ -104,6 +104,18 @@ def physical_plan(table: DataFrame) -> str:
     return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
+def recorded_writes(monkeypatch) -> list[DataFrame]:
+    """Give a list that gathers every table that is written as Parquet from now on."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
 def tuples(table: DataFrame) -> list[tuple]:
     """Give a small table's rows in a fixed order."""
     return sorted(map(tuple, table.collect()), key=_sort_key)

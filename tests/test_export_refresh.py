@@ -13,7 +13,7 @@ from shopmood.sources.schemas import GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIE
 from shopmood.streaming.export_refresh import ExportStore
 from tests import marketplace
 from tests.marketplace import row
-from tests.support import assert_same_rows, fail_once_at_publication, stated, write_tables
+from tests.support import assert_same_rows, fail_once_at_publication, recorded_writes, stated, write_tables
 
 
 def export(folder, tables, line_end="\n"):
@@ -89,3 +89,17 @@ def test_exports_are_followed_through_changes_faults_and_stops(spark, tmp_path,
     assert_same_rows(export_store.facts(), stated(fresh, "order_fact"))
     assert_same_rows(master(spark, str(output)), stated(fresh, "build_master_table"))
     assert_same_rows(export_store.kpis(), stated(fresh, "satisfaction_kpis"))
+
+
+def test_a_changed_dimension_recomputes_the_customers_only_if_it_repeats_other_keys(spark, tmp_path, monkeypatch):
+    export_store, written = ExportStore(spark, f"{tmp_path}/output"), recorded_writes(monkeypatch)
+    tables = marketplace.four_orders() | {GEOLOCATION: [], TRANSLATIONS: []}
+    light, heavy = row(PRODUCTS, "p1", "casa", 1, 7.0), row(PRODUCTS, "p1", "casa", 1, 900.0)
+    for products, is_recomputed in (([light], True), ([heavy], False), ([light, heavy], True)):
+        written.clear()
+        exports = write_tables(tmp_path / "exports", tables | {PRODUCTS: products})
+        export_store.refresh(exports)
+        assert any("order_weight" in table.columns for table in written) == is_recomputed
+        assert (tmp_path / f"output/version-{export_store.version()}/master.parquet/_SUCCESS").exists()
+        assert_same_rows(export_store.master(), stated(exports, "build_master_table"))
+        assert_same_rows(export_store.facts(), stated(exports, "order_fact"))
