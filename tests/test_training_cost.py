@@ -5,11 +5,13 @@ from threading import Barrier
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from shopmood.models.resumable import resume_search
 from shopmood.models.score_models import compare_boosting_settings
 from shopmood.models.settings import Boosting, Search, grid
+from shopmood.models.training import TrainingSet
 from shopmood.sources.schemas import SCORE
 from shopmood.sources.storage import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +44,16 @@ def test_idle_cores_refit_during_cross_validation_with_the_same_result(spark, cu
     pretend_cores(monkeypatch, spark, 3)
     monkeypatch.setattr(GBTRegressor, "fit", waiting)
     assert_same_rows(compare_boosting_settings(customers, f"{tmp_path}/at_once", search), in_turn)
+
+
+def test_the_fits_of_a_search_share_one_shuffle_and_then_release_it(customers, monkeypatch, tmp_path):
+    seen, tree_errors = [], TrainingSet.tree_errors
+
+    def recording(training, group, vectors, fold):
+        seen.append((vectors, physical_plan(vectors.where(f"fold != {fold}"))))
+        return tree_errors(training, group, vectors, fold)
+
+    monkeypatch.setattr(TrainingSet, "tree_errors", recording)
+    resume_search(customers, str(tmp_path), Search([Boosting(1, 1, 0.1)], folds=3), max_fits=2)
+    assert ["InMemoryTableScan" in plan for _, plan in seen] == [True, True]
+    assert not any(vectors.storageLevel.useMemory for vectors, _ in seen)
