@@ -104,6 +104,11 @@ def physical_plan(table: DataFrame) -> str:
     return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
+def shuffles(table: DataFrame) -> list[str]:
+    """Describe each shuffle of a table's plan: its columns and how it deals them."""
+    return [step for step in physical_plan(table).split("\n\n") if ") Exchange\n" in step]
+
+
 def recorded_writes(monkeypatch) -> list[DataFrame]:
     """Give a list that gathers every table that is written as Parquet from now on."""
     tables, write = [], DataFrameWriter.parquet
