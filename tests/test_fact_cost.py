@@ -6,7 +6,7 @@ from shopmood.features.fact_tables import write_enriched_fact
 from shopmood.sources.catalog import read_catalog
 from shopmood.sources.schemas import FACT_TABLES
 from tests import marketplace
-from tests.support import recorded_writes, write_tables
+from tests.support import recorded_writes, session_settings, shuffles, write_tables
 
 
 @pytest.fixture
@@ -18,3 +18,10 @@ def test_payment_features_are_stored_once_and_with_their_mix(tables, monkeypatch
     written = recorded_writes(monkeypatch)
     write_enriched_fact(tables, f"{tmp_path}/fact", with_payment_mix=True)
     assert ["pay_ratios" in table.columns for table in written[:-1] if "pay_total" in table.columns] == [True]
+
+
+def test_items_are_shuffled_once_each_by_product_seller_and_order(spark, tables, monkeypatch, tmp_path):
+    written = recorded_writes(monkeypatch)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        write_enriched_fact(tables, f"{tmp_path}/fact")
+        assert sum("order_item_id" in shuffle for shuffle in shuffles(written[-1])) == 3
