@@ -2,10 +2,12 @@
 
 import pytest
 
+from shopmood.sources.schemas import FEEDS, ITEMS
 from shopmood.sources.storage import materialize
 from shopmood.streaming import history
-from shopmood.streaming.history import in_force
-from tests.support import shuffles, tuples
+from shopmood.streaming.history import SOURCES, History, as_one_feed, in_force
+from tests.marketplace import row
+from tests.support import recorded_writes, shuffles, spark_table, tuples
 
 
 @pytest.mark.parametrize("replaced", [0, 2, 5])
@@ -16,3 +18,17 @@ def test_rows_in_force_are_read_without_a_shuffle(spark, as_if_large, monkeypatc
     rows = in_force(materialize(first.union(later)), materialize).select("digest", "version")
     assert not shuffles(rows)
     assert tuples(rows) == [(key, int(key < replaced)) for key in range(10) if key >= replaced or key % 2]
+
+
+@pytest.mark.parametrize("has_hot_order", [False, True])
+def test_the_first_rows_lose_their_repeats_and_reach_their_buckets_in_one_shuffle(
+    spark, request, monkeypatch, tmp_path, has_hot_order
+):
+    if has_hot_order:
+        request.getfixturevalue("as_if_large")
+    items = [row(ITEMS, "large", number) for number in range(9)] + [row(ITEMS, "small", 1), row(ITEMS, None, 1)]
+    arrived = as_one_feed({name: spark_table(spark, name, items * 2 if name == ITEMS else []) for name in FEEDS})
+    log, written = History(spark, str(tmp_path)), recorded_writes(monkeypatch)
+    log.record(arrived, SOURCES)
+    assert len(shuffles(written[0])) == 1 + has_hot_order
+    assert tuples(log.entries().groupBy("order_id").count()) == [("large", 9), ("small", 1), ("unknown", 1)]
