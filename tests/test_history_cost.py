@@ -2,12 +2,13 @@
 
 import pytest
 
+from shopmood.operators.running_medians import RunningMedians
 from shopmood.sources.schemas import FEEDS, ITEMS
 from shopmood.sources.storage import materialize
 from shopmood.streaming import history
 from shopmood.streaming.history import SOURCES, History, as_one_feed, in_force
 from tests.marketplace import row
-from tests.support import recorded_writes, shuffles, spark_table, tuples
+from tests.support import physical_plan, recorded_writes, shuffles, spark_table, tuples
 
 
 @pytest.mark.parametrize("replaced", [0, 2, 5])
@@ -32,3 +33,18 @@ def test_the_first_rows_lose_their_repeats_and_reach_their_buckets_in_one_shuffl
     log.record(arrived, SOURCES)
     assert len(shuffles(written[0])) == 1 + has_hot_order
     assert tuples(log.entries().groupBy("order_id").count()) == [("large", 9), ("small", 1), ("unknown", 1)]
+
+
+def test_medians_of_repeating_values_take_one_scan(spark):
+    table = spark.range(1000).selectExpr("if(id % 9 = 0, NULL, id % 40 / 7) AS price", "int(id % 5) AS score")
+    table, kept = table.selectExpr("*", "double(NULL) AS absent"), []
+
+    def keep(counts):
+        kept.append(materialize(counts))
+        return kept[-1]
+
+    counted = RunningMedians.of_repeating(table, table.columns, 1000, keep)
+    scanned = RunningMedians.of(table, table.columns, 1000)
+    assert (counted.medians, counted.brackets) == (scanned.medians, scanned.brackets)
+    assert tuples(counted.counts) == tuples(scanned.counts)
+    assert [counts.count() for counts in kept] == [45] and ") Range" not in physical_plan(counted.counts)
