@@ -4,6 +4,7 @@ import csv
 import hashlib
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopmood.cli import JOBS
@@ -103,3 +104,15 @@ def test_a_changed_dimension_recomputes_the_customers_only_if_it_repeats_other_k
         assert (tmp_path / f"output/version-{export_store.version()}/master.parquet/_SUCCESS").exists()
         assert_same_rows(export_store.master(), stated(exports, "build_master_table"))
         assert_same_rows(export_store.facts(), stated(exports, "order_fact"))
+
+
+def test_a_cleaned_table_is_written_once_compressed_and_filled_as_it_is_read(spark, tmp_path, monkeypatch):
+    export_store, written = ExportStore(spark, f"{tmp_path}/output"), recorded_writes(monkeypatch)
+    tables = marketplace.four_orders() | {GEOLOCATION: [], TRANSLATIONS: []}
+    tables[ITEMS].append(row(ITEMS, "o3", 2, "p1", "s1", None, None, 1.0))
+    exports = write_tables(tmp_path / "exports", tables)
+    export_store.refresh(exports)
+    assert sum(table.columns[:2] == ["order_id", "order_item_id"] for table in written) == 1
+    files = [pq.read_metadata(file) for file in tmp_path.glob("output/version-0/*.parquet/part-*")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert_same_rows(export_store.facts(), stated(exports, "order_fact"))
