@@ -5,11 +5,13 @@ from threading import Barrier
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from shopmood.models import preprocessing
 from shopmood.models.resumable import resume_search
 from shopmood.models.score_models import compare_boosting_settings
 from shopmood.models.settings import Boosting, Search, grid
 from shopmood.models.training import TrainingSet
 from shopmood.sources.schemas import SCORE
+from shopmood.sources.snapshots import Snapshots
 from shopmood.sources.storage import materialize
 from tests.support import assert_same_rows, physical_plan
 
@@ -57,3 +59,12 @@ def test_the_fits_of_a_search_share_one_shuffle_and_then_release_it(customers, m
     resume_search(customers, str(tmp_path), Search([Boosting(1, 1, 0.1)], folds=3), max_fits=2)
     assert ["InMemoryTableScan" in plan for _, plan in seen] == [True, True]
     assert not any(vectors.storageLevel.useMemory for vectors, _ in seen)
+
+
+@pytest.mark.parametrize(("most_rows", "tasks"), [(1000, 2), (60, 5)])
+def test_the_folds_of_a_search_share_the_cores(spark, customers, monkeypatch, tmp_path, most_rows, tasks):
+    pretend_cores(monkeypatch, spark, 6)
+    monkeypatch.setattr(preprocessing, "MIN_ROWS_PER_TRAINING_TASK", 10)
+    monkeypatch.setattr(preprocessing, "MAX_ROWS_PER_TRAINING_TASK", most_rows)
+    resume_search(customers, str(tmp_path), Search([Boosting(1, 1, 0.1)], folds=3), max_fits=0)
+    assert Snapshots(spark, str(tmp_path)).read_note("layout")["tasks"] == tasks
