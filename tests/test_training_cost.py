@@ -68,3 +68,20 @@ def test_the_folds_of_a_search_share_the_cores(spark, customers, monkeypatch, tm
     monkeypatch.setattr(preprocessing, "MAX_ROWS_PER_TRAINING_TASK", most_rows)
     resume_search(customers, str(tmp_path), Search([Boosting(1, 1, 0.1)], folds=3), max_fits=0)
     assert Snapshots(spark, str(tmp_path)).read_note("layout")["tasks"] == tasks
+
+
+def test_short_cross_validation_shares_the_cores_and_writes_no_checkpoint(spark, customers, monkeypatch):
+    seen, fit = [], GBTRegressor.fit
+
+    def recording(learner, vectors):
+        seen.append((vectors.rdd.getNumPartitions(), learner.getCheckpointInterval()))
+        return fit(learner, vectors)
+
+    pretend_cores(monkeypatch, spark, 2)
+    monkeypatch.setattr(preprocessing, "MIN_ROWS_PER_TRAINING_TASK", 10)
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
+    training = TrainingSet(customers.selectExpr("*", "int(customer_id) % 2 AS fold"), ["signal", "other"])
+    training.cross_validate([Boosting(2, 1, 0.1)])
+    assert seen == [(1, -1), (1, -1)]
+    training.fit(Boosting(20, 1, 0.1))
+    assert seen[-1][1] == 10, "a long run still cuts its lineage"
