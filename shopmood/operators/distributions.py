@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmood.functions.aggregates import Weighted, unweighted, weighted
 from shopmood.functions.scores import flag
-from shopmood.operators.columns import for_every_column, melt, numeric_columns
+from shopmood.operators.columns import for_every_column, melt, melt_by_place, numeric_columns
 from shopmood.operators.joins import join_back
 from shopmood.operators.quantiles import QUARTILES, column_quantiles, column_summaries, group_quantiles, value_counts
 from shopmood.sources.storage import small_table
@@ -57,9 +57,13 @@ def approx_describe(table: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFr
 def box_stats(table: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Give exact quartiles, whiskers and the outlier count of every numeric column."""
     quartiles = quartile_table(table) if quartiles is None else quartiles
+    columns = numeric_columns(table)
+    names = F.lit(columns).cast("array<string>")
     # The quartile table has one row per column.
-    values = melt(table, numeric_columns(table)).join(F.broadcast(quartiles), "column_name")
-    boxes = _beside(quartiles, values.groupBy("column_name").agg(*_whiskers(unweighted)))
+    placed = quartiles.withColumn("place", F.array_position(names, F.col("column_name")).cast("int") - 1)
+    values = melt_by_place(table, columns).join(F.broadcast(placed), "place")
+    whiskers = values.groupBy("place").agg(*_whiskers(unweighted))
+    boxes = _beside(quartiles, whiskers.withColumn("column_name", F.get(names, "place")).drop("place"))
     return _in_box_order(boxes.fillna(0, ["outliers"]), ["column_name"])
 
 
